@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from foldwise.functions.numbers import is_finite, with_finite
 from foldwise.functions.sql import aggregate, derive, number, project, quote, quoted, rows_of, struct, text
+from foldwise.operators.groups import with_share
 
 HEX_ROW_HEIGHT = math.sqrt(3) / 2
 
@@ -68,6 +69,13 @@ def histograms(df: DataFrame, bins: Mapping[str, int], by: Sequence[str] = ()) -
     )
 
 
+def fixed_width_counts(df: DataFrame, widths: Mapping[str, float], by: Sequence[str] = ()) -> DataFrame:
+    """The count and density of each occupied bin of one or more columns, with edges at multiples of their widths."""
+    edges = {f"{c}_low": f"floor({quote(c)} / {number(width)}) * {number(width)}" for c, width in widths.items()}
+    counts = aggregate(project(df.where(is_finite(*widths)), by, **edges), [*by, *edges], n="count(*)")
+    return derive(with_share(counts, by, "density"), density=f"density / {number(math.prod(widths.values()))}")
+
+
 def grid_summary(df: DataFrame, x: str, y: str, bins: int, /, **aggregates: str) -> DataFrame:
     """The count and the given SQL aggregates for each occupied cell of a ``bins`` by ``bins`` grid."""
     rows = df.where(is_finite(x, y))

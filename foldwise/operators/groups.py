@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from foldwise.functions.sql import aggregate, derive, quote
+from foldwise.functions.sql import aggregate, derive, quote, quoted
 from foldwise.operators.joins import attach, lookup
+from foldwise.runtime import rows_per_task, ship_package
+
+
+def across(columns: Sequence[str], templates: Mapping[str, str]) -> dict[str, str]:
+    """Every SQL template, such as 'avg({})', applied to every column and named ``<template name>_<column>``."""
+    return {f"{name}_{c}": template.format(quote(c)) for c in columns for name, template in templates.items()}
 
 
 def with_group_stats(df: DataFrame, by: Sequence[str], /, **aggregates: str) -> DataFrame:
@@ -36,3 +42,12 @@ def drop_end_periods(series: DataFrame, period: str) -> DataFrame:
     column = quote(period)
     inside = f"{column} > _first AND {column} < _last"
     return filter_by_group(series, [], inside, _first=f"min({column})", _last=f"max({column})")
+
+
+def apply_per_group(df: DataFrame, by: Sequence[str], function: Callable, schema: str) -> DataFrame:
+    """Turn each group's rows into new rows with a pandas function, after checking that every group fits in a task."""
+    largest = aggregate(aggregate(df, by, n="count(*)"), n="coalesce(max(n), 0)").first().n
+    if largest > rows_per_task(df.sparkSession):
+        raise ValueError(f"A group has {largest:,} rows, too many for one task; aggregate it first.")
+    ship_package(df.sparkSession)
+    return df.groupBy(*quoted(by)).applyInPandas(function, schema)

@@ -14,9 +14,11 @@ from foldwise.functions.dates import calendar_part, midnight, week_start
 from foldwise.functions.logic import if_else
 from foldwise.functions.sql import aggregate, derive
 from foldwise.operators.binning import hexagon_summary
+from foldwise.operators.columns import TEXT
 from foldwise.operators.groups import drop_end_periods, with_share, with_total
 from foldwise.operators.levels import level_counts
-from foldwise.operators.profile import approximate_profile, column_profile
+from foldwise.operators.ordering import top_with_ties
+from foldwise.operators.profile import approximate_profile, column_profile, table_overview
 from foldwise.plans.catalog import job
 from foldwise.runtime import materialize
 from foldwise.sources.outputs import Outputs
@@ -114,6 +116,20 @@ def crash_weekly_stream(
     return outputs.read("weeks")
 
 
+@job
+def crash_table_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row on the raw feed: its size, its kinds of columns and how much of it is missing."""
+    return table_overview(read_table(spark, data_dir, "crashes"))
+
+
+@job
+def crash_top_levels(spark: SparkSession, data_dir: str, count: int = 15) -> DataFrame:
+    """The commonest levels of every text column, with their share of all crashes."""
+    columns = TEXT.of(read_table(spark, data_dir, "crashes"))
+    shares = with_share(level_counts(distinct_crashes(spark, data_dir, *columns), columns), ["feature"])
+    return top_with_ties(shares, "n", count, ["feature"])
+
+
 @job
 def crash_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every column of the raw feed exactly: completeness, distinct values, moments, quartiles and text lengths."""

@@ -13,6 +13,7 @@ from foldwise.functions.sql import aggregate, project, text
 from foldwise.models.design import Design
 from foldwise.models.kmeans import KMeans
 from foldwise.models.training import fit
+from foldwise.operators.groups import with_share, with_total
 from foldwise.operators.regression import logistic_trends, with_holm_adjustment
 from foldwise.plans.catalog import job
 from foldwise.plans.crashes import distinct_crashes
@@ -37,6 +38,15 @@ def street_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return Preprocessor.fit(streets, "street_name", FEATURES, [Standardise()]).transform(streets)
 
 
+@job
+def street_report_mix(spark: SparkSession, data_dir: str, busy_above: int = 50) -> DataFrame:
+    """How the crashes reported at the scene, and the others, spread over the busy streets."""
+    crashes = distinct_crashes(spark, data_dir, "street_name", "report_type").dropna()
+    reports = project(crashes, ["street_name"], at_scene="report_type = 'AT SCENE'")
+    counts = with_total(materialize(aggregate(reports, reports.columns, n="count(*)")), ["street_name"], "street_total")
+    return with_share(counts.where(f"street_total > {busy_above}"), ["at_scene"])
+
+
 @job
 def street_profile_clusters(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Group streets into five clusters by their mix and volume of crashes."""

@@ -10,14 +10,15 @@ from foldwise.functions.distributions import p_value
 from foldwise.functions.logic import recode
 from foldwise.functions.numbers import band, with_finite
 from foldwise.functions.sql import derive, project, rows_of, struct
-from foldwise.functions.strings import MISSING_LABEL, title_case
+from foldwise.functions.strings import MISSING_LABEL, percent, title_case
 from foldwise.operators.binning import histograms
 from foldwise.operators.columns import NUMERIC, TEXT
 from foldwise.operators.correlation import column_pairs, correlation_screen, pearson
 from foldwise.operators.groups import with_group_stats, with_share
 from foldwise.operators.joins import join
-from foldwise.operators.levels import level_counts
+from foldwise.operators.levels import level_counts, nested_shares
 from foldwise.operators.metrics import regression_metrics, two_class_metrics
+from foldwise.operators.quantiles import Distribution
 from foldwise.operators.regression import fit_lines
 from foldwise.operators.reshape import to_long
 from foldwise.operators.sampling import exact_sample
@@ -75,6 +76,21 @@ def survey_satisfaction_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_share(counts, ["feature", "level", "travel_class"])
 
 
+@job
+def survey_segment_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Break answers down by class, then type of travel, then satisfaction, with each segment's share of its parent."""
+    segments = nested_shares(labelled_answers(spark, data_dir), ["travel_class", "type_of_travel", "satisfaction"])
+    return segments.withColumn("caption", percent("share"))
+
+
+@job
+def survey_outcome_boxplots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Box plot statistics of every numeric answer per satisfaction outcome."""
+    answers = with_finite(labelled_answers(spark, data_dir))
+    values = to_long(answers, NUMERIC_ANSWERS.of(answers), ["satisfaction"], name="feature")
+    return Distribution.of(values, "value", ["feature", "satisfaction"]).box_plots()
+
+
 @job
 def survey_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairwise correlations of all numeric answers, overall and per satisfaction outcome."""

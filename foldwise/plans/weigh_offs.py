@@ -10,11 +10,13 @@ from foldwise.features.categorical import MarkMissing, PoolRare
 from foldwise.features.splines import BSpline, NaturalSpline
 from foldwise.functions.numbers import parse_number
 from foldwise.functions.sql import aggregate, derive, project
-from foldwise.functions.strings import piece
+from foldwise.functions.strings import label, piece, snake_case
 from foldwise.models.base import Learner
 from foldwise.models.hinges import HingeRegression
 from foldwise.models.linear import LinearRegression
 from foldwise.models.trees.forest import BaggedTrees, RandomForest
+from foldwise.operators.binning import extents, fixed_width_counts
+from foldwise.operators.groups import filter_by_group
 from foldwise.operators.levels import lump_to_commonest, rank_levels
 from foldwise.operators.ordering import sort_rows
 from foldwise.operators.quantiles import Distribution
@@ -23,7 +25,7 @@ from foldwise.operators.sampling import with_quartile, with_split_and_folds
 from foldwise.operators.smoothing import polynomial_trends
 from foldwise.plans.catalog import job
 from foldwise.runtime import concurrently, materialize, materialize_spread
-from foldwise.selection.explain import coefficient_tests
+from foldwise.selection.explain import coefficient_tests, with_confidence_bounds
 from foldwise.selection.grids import regular_grid
 from foldwise.selection.holdout import TRAIN, Holdout
 from foldwise.selection.resampling import Resampling
@@ -64,6 +66,33 @@ def weigh_off_country_boxplots(spark: SparkSession, data_dir: str) -> DataFrame:
     return rank_levels(boxes, "country", "median", name="median_rank")
 
 
+@job
+def weigh_off_site_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The heaviest pumpkins of each site and year, ties kept, under a machine-friendly name for that contest."""
+    weighed = weigh_off_clean(spark, data_dir).dropna(subset=["gpc_site", "contest_year", "weight_lbs"])
+    records = filter_by_group(weighed, ["gpc_site", "contest_year"], "weight_lbs = heaviest", heaviest="max(weight_lbs)")
+    return records.select(snake_case(label("gpc_site", "contest_year")).alias("contest"), "*").drop("place")
+
+
+@job
+def weigh_off_size_weight_bins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count pumpkins in bins of 10 inches of over-the-top size by 50 pounds of weight."""
+    return fixed_width_counts(measured_pumpkins(spark, data_dir), {"ott": 10, "weight_lbs": 50})
+
+
+@job
+def weigh_off_natural_splines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Natural spline curves of weight against size with growing flexibility, each with its 95% confidence band."""
+    pumpkins = materialize(with_row_key(measured_pumpkins(spark, data_dir).select("ott", "weight_lbs")))
+    grid = local_table(spark, enumerate(extents(pumpkins, ["ott"])[0].grid(80)), "point int, ott double")
+
+    def curve(deg_free: int) -> DataFrame:
+        spline = Workflow("row_key", "weight_lbs", ["ott"], LinearRegression(), [NaturalSpline(["ott"], deg_free)])
+        return with_confidence_bounds(spline.fit(pumpkins), grid.selectExpr(f"{deg_free} AS deg_free", "*"))
+
+    return stack_tables(concurrently(spark, curve, [2, 4, 6, 8, 10, 15]))
+
+
 @job
 def weigh_off_spline_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """A smooth cubic curve of weight against over-the-top size for each contest year."""
