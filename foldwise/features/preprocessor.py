@@ -72,16 +72,16 @@ class Preprocessor:
         types = dict(train.dtypes)
         return cls(key, {name: types[name] for name in predictors}, fitted), stack
 
-    @property
-    def input_schema(self) -> str:
-        return ", ".join(f"{quote(name)} {data_type}" for name, data_type in self.input_types.items())
+    def check_inputs(self, df: DataFrame) -> None:
+        schema = ", ".join(f"{quote(name)} {data_type}" for name, data_type in self.input_types.items())
+        require_columns(df, schema, "The table to score")
 
     def learned(self, kind: type[Step]) -> Any:
         """What the first step of a kind has learned."""
         return next(fitted.learned for fitted in self.steps if isinstance(fitted.step, kind))
 
     def stack_of(self, df: DataFrame) -> Stack:
-        require_columns(df, self.input_schema, "The table to score")
+        self.check_inputs(df)
         stack = Stack.for_scoring(df, self.key, list(self.input_types))
         for fitted in self.steps:
             stack = stack if fitted.step.fitting_only else fitted.apply(stack)

@@ -15,6 +15,11 @@ from foldwise.functions.sql import text
 DEFAULT_SEED = 123
 HASH_BITS = 52
 
+# The constants of SplitMix64.
+_GOLDEN_GAMMA = np.array(0x9E3779B97F4A7C15, np.uint64)
+_MULTIPLIERS = [np.array(value, np.uint64) for value in (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)]
+_SHIFTS = [np.array(value, np.uint64) for value in (30, 27, 31)]
+
 _DRAW_BITS = 16
 _POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(k) for k in range(12)])
 _POISSON_BY_DRAW = np.searchsorted(_POISSON_CDF, (np.arange(2**_DRAW_BITS) + 0.5) / 2**_DRAW_BITS).astype(np.uint8)
@@ -33,10 +38,10 @@ def uniform(*parts: str) -> str:
 
 def scramble(state: np.ndarray) -> np.ndarray:
     """One step of the SplitMix64 generator (Steele, Lea and Flood 2014) on unsigned 64-bit states."""
-    z = state + np.uint64(0x9E3779B97F4A7C15)
-    z = (z ^ (z >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    z = (z ^ (z >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return z ^ (z >> np.uint64(31))
+    z = state + _GOLDEN_GAMMA
+    z = (z ^ (z >> _SHIFTS[0])) * _MULTIPLIERS[0]
+    z = (z ^ (z >> _SHIFTS[1])) * _MULTIPLIERS[1]
+    return z ^ (z >> _SHIFTS[2])
 
 
 def stream_seeds(seed: int | np.ndarray, streams: int | np.ndarray) -> np.ndarray:

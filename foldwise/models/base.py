@@ -66,6 +66,12 @@ class Learner:
         """Whether training asks so many small questions that job latency would dominate on few rows."""
         return False
 
+    @classmethod
+    def values_per_row(cls, candidates: Sequence[Learner], encoding: Encoding) -> int:
+        """Roughly how many numbers per row a task holds while it trains."""
+        columns = len(encoding.terms) if encoding.needs.matrix else len(encoding.numeric) + len(encoding.levels)
+        return columns + len(candidates) * encoding.n_outputs
+
 
 def grouped(candidates: Sequence[Learner], shared: Callable[[Learner], Hashable]) -> list[dict[int, Learner]]:
     """Candidates by their position, in groups that agree on ``shared`` and can therefore share a procedure."""

@@ -96,7 +96,7 @@ class Encoding:
         if self.needs.max_bins:
             codes = [np.searchsorted(self.edges[name], values) for name, values in zip(self.numeric, numbers.T)]
             codes += [self.ordered_bins[name][code] if name in self.ordered_bins else code for name, code in levels.items()]
-            block.codes = np.column_stack(codes or [np.zeros(block.size)]).astype(np.uint8, order="C")
+            block.codes = np.array(codes or [np.zeros(block.size)], np.uint8)
         return block
 
     def _sparse_cells(self, inputs: pa.StructArray, levels: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:

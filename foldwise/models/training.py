@@ -35,7 +35,8 @@ from foldwise.stack import FITTED, RESAMPLE, SEED
 
 CANDIDATE = "_candidate"
 
-_TASKS_PER_CORE = 4
+_VALUES_PER_TASK_ROW = 32
+_BUSY_SHARE = 0.9
 _MIN_PARTITION_ROWS = 4096
 _HEAVY_PROCEDURES_AT_ONCE = 64
 # Contributions are rounded to this grid before Spark adds them, which makes the sum independent of its order.
@@ -60,7 +61,7 @@ def assess(design: Design, candidates: Sequence[Learner]) -> DataFrame:
     carried = [stack.key, stack.outcome]
     most_assessed = max(encoding.n_assessed for encoding in design.encodings.values())
     adjusted = any(candidate.adjusting_neighbours for candidate in candidates)
-    if work.in_tasks and not adjusted and most_assessed <= rows_per_task(stack.rows.sparkSession):
+    if work.in_tasks and not adjusted and most_assessed <= work.task_rows:
         return _assess_in_tasks(work, design, carried)
     if work.is_heavy and not work.in_tasks and len(design.encodings) > 1:
         # Large ensembles are held for one resample at a time.
@@ -80,7 +81,7 @@ class _Work:
     encodings: dict[int, Encoding]
     shards: int
     pieces: int
-    units_are_small: bool
+    task_rows: float
 
     @classmethod
     def plan(cls, design: Design, candidates: Sequence[Learner]) -> _Work:
@@ -88,9 +89,9 @@ class _Work:
         encodings = {resample: found for resample, found in design.encodings.items() if found.n_fitted}
         most_rows = max((found.n_fitted for found in encodings.values()), default=0)
         shards = candidates[0].shards(candidates, most_rows)
-        tasks_wanted = parallelism(spark) * (_TASKS_PER_CORE if len(encodings) * len(candidates) > 1 else 1)
-        pieces = math.ceil(tasks_wanted / max(len(encodings) * shards, 1))
-        return cls(list(candidates), encodings, shards, pieces, most_rows / shards <= rows_per_task(spark))
+        width = max((candidates[0].values_per_row(candidates, found) for found in encodings.values()), default=0)
+        task_rows = rows_per_task(spark) / max(width / _VALUES_PER_TASK_ROW, 1)
+        return cls(list(candidates), encodings, shards, _pieces(len(encodings) * shards, parallelism(spark)), task_rows)
 
     @property
     def resamples(self) -> list[int]:
@@ -106,7 +107,8 @@ class _Work:
 
     @property
     def in_tasks(self) -> bool:
-        return self.is_heavy and self.units_are_small and self.n_units > 0
+        sizes = [encoding.n_fitted / self.shards for encoding in self.encodings.values()]
+        return self.is_heavy and max(sizes, default=math.inf) <= self.task_rows
 
     @cached_property
     def n_procedures(self) -> int:
@@ -168,6 +170,12 @@ class _Work:
             yield pa.record_batch(columns | {f"_output_{i}": pa.array(v, from_pandas=True) for i, v in enumerate(outputs.T)})
 
 
+def _pieces(n_units: int, cores: int) -> int:
+    """The fewest tasks per unit that keep nearly all cores busy to the end; larger pieces vectorise better."""
+    waves = ((pieces, max(n_units, 1) * pieces / cores) for pieces in range(1, cores + 1))
+    return next(pieces for pieces, needed in waves if needed / math.ceil(needed) >= _BUSY_SHARE)
+
+
 def _in_tables_of(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     held = []
     for batch in batches:

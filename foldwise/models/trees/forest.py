@@ -24,7 +24,7 @@ from foldwise.models.trees.nodes import Trees
 # By default a forest on n rows deals them into sqrt(n / SHARD_SCALE) shards, so shards grow in size and in number.
 SHARD_SCALE = 400
 _ENTRIES_PER_BATCH = 250_000
-_NODE_BINS_PER_BATCH = 30_000_000
+_NODE_BINS_PER_BATCH = 15_000_000
 
 
 @dataclass(frozen=True)
@@ -33,12 +33,14 @@ class RandomForest(Learner):
 
     Rows are dealt into ``row_shards`` random shards and each tree bootstraps from one of them, so all rows are used
     while the cost grows far slower than rows times trees. One shard gives the classical forest. Nodes with fewer than
-    ``min_n`` rows do not split, nor do those that would gain less than ``cost_complexity`` of the root's impurity.
+    ``min_n`` rows do not split, nor do those that would gain less than ``cost_complexity`` of the root's impurity,
+    and no split leaves fewer than ``min_leaf`` rows on a side.
     """
 
     trees: int = 500
     mtry: int | None = None
     min_n: int = 10
+    min_leaf: int = 1
     tree_depth: int = MAX_DEPTH
     cost_complexity: float = 0.0
     row_shards: int | None = None
@@ -66,7 +68,7 @@ class RandomForest(Learner):
     @classmethod
     def procedures(cls, candidates: Sequence[RandomForest], share: Share) -> list[Procedure]:
         layout = Layout.of(share.encoding)
-        groups = grouped(candidates, lambda c: (c.predictors_per_split(layout.n_predictors), c.bootstrap, c.seed))
+        groups = grouped(candidates, lambda c: (c.predictors_per_split(layout.n_predictors), c.min_leaf, c.bootstrap, c.seed))
         return [_grow_batch(group, numbers, layout, share) for group in groups for numbers in _batches(group, layout, share)]
 
 
@@ -200,6 +202,7 @@ def _grow_batch(group: dict[int, RandomForest], numbers: np.ndarray, layout: Lay
         mtry=first.predictors_per_split(layout.n_predictors),
         ensemble_size=sizes.max(),
         min_split_weight=min_n.min(),
+        min_child_weight=first.min_leaf,
         min_gain=min_gain.min(),
         class_flags=bool(targets.class_shares),
     )

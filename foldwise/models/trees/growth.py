@@ -25,6 +25,8 @@ MAX_DEPTH = 30
 MAX_ENSEMBLE_WIDTH = 2**22
 MAX_TREE_WIDTH = 2**16
 
+_ORDER_SHIFT = np.uint64(65 - PREDICTOR_ORDERS.bit_length())
+_CELLS_AT_ONCE = 2**14
 _MIN_WEIGHT = 1e-3
 _NEGLIGIBLE_GAIN = 1e-7
 _SINGLE_PRECISION_ROWS = 2**20
@@ -59,32 +61,37 @@ def grow(layout: Layout, seeds: np.ndarray, limits: Limits, entries: Entries) ->
     Predictor draws are keyed by a node's path, so a tree does not depend on the batch it grows in.
     """
     ask = partial(_histograms, entries, layout.start, len(layout.column))
-    left = yield partial(ask, None, len(seeds))
+    left = yield partial(ask, None, np.arange(len(seeds)))
     trees = Trees.leaves(0, np.arange(len(seeds), dtype=np.int32), 0, left[:, :, : layout.bins[0]].sum(axis=2).T)
     rules = _Rules(limits, trees.totals[:, 0], layout.n_predictors)
-    nodes = np.flatnonzero(rules.may_split(trees))
+    nodes = rules.may_split(trees).nonzero()[0]
     left, seeds = layout.left_totals(left).take(nodes, axis=1), seeds[nodes]
     while len(nodes):
-        tree = trees.tree[nodes]
-        drawn = layout.draw_ranks.take((seeds % PREDICTOR_ORDERS).astype(np.intp), axis=0) < rules.mtry[tree, None]
-        split, gain = _best_splits(left, trees.totals[nodes], drawn, rules.min_child_weight[tree], limits.ridge)
-        chosen = np.flatnonzero(gain >= rules.min_gain[tree])
+        tree, totals = trees.tree.take(nodes), trees.totals.take(nodes, axis=0)
+        drawn = layout.draw_ranks.take((seeds >> _ORDER_SHIFT).view(np.int64), axis=0) < rules.mtry.take(tree)[:, None]
+        split, gain = _best_splits(left, totals, drawn, rules.min_child_weight.take(tree), limits.ridge)
+        chosen = (gain >= rules.min_gain.take(tree)).nonzero()[0]
         if not len(chosen):
             break
         parents, split = nodes[chosen], split[chosen]
         trees.gain[parents] = gain[chosen]
         children = _split(trees, layout, parents, split, left[:, chosen, split].T)
         first_child, trees = len(trees.tree), trees.extended(children)
-        growing = rules.may_split(children)
-        if not growing.any():
+
+        # Pairs of children are ordered by which of them grow on: the lighter one only, both, the heavier one only.
+        light_grows, heavy_grows = rules.may_split(children).reshape(-1, 2).T
+        pairs = (light_grows | heavy_grows).nonzero()[0]
+        if not len(pairs):
             break
-        light, heavy = np.flatnonzero(growing[0::2]), np.flatnonzero(growing[1::2])
-        light_left = layout.left_totals((yield partial(ask, trees, len(parents))))
-        heavy_left = left.take(chosen[heavy], axis=1)
-        heavy_left -= light_left.take(heavy, axis=1)
-        left = np.concatenate([light_left.take(light, axis=1), heavy_left], axis=1)
-        nodes = first_child + np.concatenate([2 * light, 2 * heavy + 1])
-        seeds = scramble(np.concatenate([seeds[chosen[light]], ~seeds[chosen[heavy]]]))
+        pairs = pairs[(heavy_grows.view(np.int8) - light_grows)[pairs].argsort(kind="stable")]
+        light, heavy = slice(np.count_nonzero(light_grows)), slice(len(pairs) - np.count_nonzero(heavy_grows), None)
+        light_left, origin = layout.left_totals((yield partial(ask, trees, pairs))), chosen[pairs]
+        heavy_left = left.take(origin[heavy], axis=1)
+        heavy_left -= light_left[:, heavy]
+        left = np.concatenate([light_left[:, light], heavy_left], axis=1)
+        nodes, seeds = first_child + 2 * pairs, seeds[origin]
+        nodes = np.concatenate([nodes[light], nodes[heavy] + 1])
+        seeds = scramble(np.concatenate([seeds[light], ~seeds[heavy]]))
     return trees
 
 
@@ -92,7 +99,7 @@ class _Rules:
     """``Limits`` spelled out per tree."""
 
     def __init__(self, limits: Limits, root_weight: np.ndarray, n_predictors: int):
-        each = partial(np.broadcast_to, shape=root_weight.shape)
+        each = partial(np.full, len(root_weight))
         self.class_flags, self.max_depth = limits.class_flags, each(np.minimum(limits.max_depth, MAX_DEPTH))
         self.mtry = each(np.minimum(limits.mtry, n_predictors)).astype(np.int16)
         self.min_gain = each(np.maximum(limits.min_gain, _NEGLIGIBLE_GAIN))
@@ -136,51 +143,62 @@ def _best_splits(
 
 def _split(trees: Trees, layout: Layout, parents: np.ndarray, split: np.ndarray, left: np.ndarray) -> Trees:
     """Record the chosen splits on ``parents`` and return their children as leaves, the lighter one first."""
-    code, nominal = layout.code[split], layout.nominal[layout.column[split]]
-    low, span = code * nominal, np.where(nominal, 1, code + 1)
-    right = trees.totals[parents] - left
+    right = trees.totals.take(parents, axis=0) - left
     flip = left[:, 0] > right[:, 0]
-    trees.column[parents] = layout.column[split]
-    trees.low[parents], trees.span[parents] = low + span * flip, np.where(flip, 256 - span, span)
-    trees.child[parents] = len(trees.tree) + 2 * np.arange(len(parents))
-    totals = np.empty((2 * len(parents), left.shape[1]), left.dtype)
-    left_slot = 2 * np.arange(len(parents)) + flip
-    totals[left_slot], totals[left_slot ^ 1] = left, right
+    trees.column[parents], trees.low[parents], trees.span[parents] = layout.sides.take(2 * split + flip, axis=1)
+    trees.child[parents] = np.arange(len(trees.tree), len(trees.tree) + 2 * len(parents), 2)
+    sides = np.concatenate([left, right], axis=1).reshape(-1, left.shape[1])
+    totals = sides.take(np.arange(len(sides)) ^ flip.repeat(2), axis=0)
     return Trees.leaves(len(trees.tree), trees.tree[parents].repeat(2), trees.depth[-1] + 1, totals)
 
 
-def _histograms(entries: Entries, start: np.ndarray, n_bins: int, trees: Trees | None, count: int, block: Block):
-    """Sums per channel, node and bin: of ``count`` roots, or of the lighter children on the trees' last level."""
+def _histograms(
+    entries: Entries, start: np.ndarray, n_bins: int, trees: Trees | None, wanted: np.ndarray, block: Block
+) -> np.ndarray:
+    """Sums per channel, node and bin: of the roots, or of the lighter children in some pairs of the last level."""
     descent = block.remembered("descent", entries, lambda: _Descent(block.codes, *entries(block)))
-    slot, row_start, channels = descent.lighter_children(trees)
-    bins = block.remembered("bins", start, lambda: (block.codes + start).astype(np.int32))
-    cell = bins.take(row_start // len(start), axis=0) + (slot * n_bins)[:, None]
-    sums = np.zeros((len(channels), count * n_bins), channels.dtype)
-    for channel, total in zip(channels, sums):
-        np.add.at(total, cell.ravel(), channel.repeat(len(start)))
-    return sums.reshape(len(channels), count, n_bins)
+    slot, row, packed = descent.lighter_children(trees, wanted)
+    bins = block.remembered("bins", start, lambda: np.add(block.codes.T, start, order="C"))
+    sums = np.zeros((len(packed), (len(wanted) + 1) * n_bins), packed.dtype)
+    at_once = _CELLS_AT_ONCE // len(start) + 1
+    for some in (slice(i, i + at_once) for i in range(0, len(row), at_once)):
+        cell = (slot[some] * n_bins).repeat(len(start))
+        cell += bins.take(row[some], axis=0).ravel()
+        for values, total in zip(packed, sums):
+            np.add.at(total, cell, values[some].repeat(len(start)))
+    unpacked = np.empty((2 * len(packed), len(wanted) * n_bins), sums.real.dtype)
+    unpacked[0::2], unpacked[1::2] = sums.real[:, :-n_bins], sums.imag[:, :-n_bins]
+    return unpacked[: descent.n_channels].reshape(descent.n_channels, len(wanted), n_bins)
 
 
 class _Descent:
-    """The rows of one block on their way down a growing batch of trees."""
+    """The rows of one block on their way down a growing batch of trees.
+
+    Channels travel in pairs as the parts of complex numbers, which halves the work of moving and summing them.
+    """
 
     def __init__(self, codes: np.ndarray, tree: np.ndarray, row: np.ndarray, channels: np.ndarray):
-        self.codes, self.depth = codes, 0
-        self.node, self.row_start, self.channels = tree, row * codes.shape[1], channels
+        self.codes, self.depth, self.n_channels = codes, 0, len(channels)
+        self.node, self.row, self.channels = tree, row, channels[0::2].astype(np.result_type(channels, np.complex64))
+        self.channels.imag[: len(channels) // 2] = channels[1::2]
 
-    def lighter_children(self, trees: Trees | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def lighter_children(self, trees: Trees | None, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The entries to sum, each with its node's place in ``wanted``; one place further for all other nodes."""
         if trees is None:
-            return self.node, self.row_start, self.channels
+            return self.node, self.row, self.channels
+        starts = trees.column_starts(self.codes)
         while self.depth < trees.depth[-1]:
-            self.node, heavier = trees.step(self.codes, self.row_start, self.node)
+            self.node, heavier = trees.step(self.codes, starts, self.row, self.node)
             self.depth += 1
-        first = np.searchsorted(trees.depth, self.depth)
-        node, row_start, channels = self._entries(~heavier)
+        first = trees.first_node_at(self.depth)
+        node, row, channels = self._entries(~heavier)
         growing = self.node >= first
         if np.count_nonzero(growing) < 0.7 * len(growing):
-            self.node, self.row_start, self.channels = self._entries(growing)
-        return (node - first) >> 1, row_start, channels
+            self.node, self.row, self.channels = self._entries(growing)
+        place = np.full(len(trees.tree) - first, len(wanted))
+        place[2 * wanted] = np.arange(len(wanted))
+        return place.take(node - first), row, channels
 
     def _entries(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        index = np.flatnonzero(chosen)
-        return self.node.take(index), self.row_start.take(index), self.channels.take(index, axis=1)
+        index = chosen.nonzero()[0]
+        return self.node.take(index), self.row.take(index), self.channels.take(index, axis=1)

@@ -43,6 +43,13 @@ class Layout:
     def code(self) -> np.ndarray:
         return np.arange(len(self.column)) - self.start[self.column]
 
+    @cached_property
+    def sides(self) -> np.ndarray:
+        """The column, first code and number of codes of each split's left side and then of its right side."""
+        low = self.code * self.nominal[self.column]
+        left, right = [self.column, low, self.code + 1 - low], [self.column, self.code + 1, 255 - self.code + low]
+        return np.stack([left, right], axis=2).reshape(3, -1)
+
     @cached_property
     def predictor(self) -> np.ndarray:
         """The predictor behind each split: a whole column or one level's indicator; -1 where there is none."""

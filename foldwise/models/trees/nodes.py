@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, fields
+from dataclasses import dataclass
 
 import numpy as np
 
-_ENTRIES_AT_ONCE = 2**16
+_ENTRIES_AT_ONCE = 2**15
 
 
 @dataclass(frozen=True)
@@ -30,43 +30,47 @@ class Trees:
     @classmethod
     def leaves(cls, first_node: int, tree: np.ndarray, depth: int, totals: np.ndarray) -> Trees:
         n = len(tree)
-        unsplit = (np.zeros(n, kind) for kind in (totals.dtype, np.intp, np.uint8, np.uint8))
-        return cls(tree, np.full(n, depth, np.int16), totals, *unsplit, np.arange(first_node - 1, first_node + n - 1))
+        unsplit = [np.zeros(n, kind) for kind in (totals.dtype, np.int16, np.uint8, np.uint8)]
+        return cls(tree, np.full(n, depth, np.int8), totals, *unsplit, np.arange(first_node - 1, first_node + n - 1))
 
     def extended(self, level: Trees) -> Trees:
-        return Trees(*(np.concatenate([getattr(self, f.name), getattr(level, f.name)]) for f in fields(self)))
+        return Trees(*map(np.concatenate, zip(vars(self).values(), vars(level).values())))
 
-    @property
-    def n_trees(self) -> int:
-        return int(np.searchsorted(self.depth, 1))
+    def first_node_at(self, depth: int) -> int:
+        return int(self.depth.searchsorted(np.int8(depth)))
 
-    def step(self, codes: np.ndarray, row_start: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def column_starts(self, codes: np.ndarray) -> np.ndarray:
+        return self.column * np.intp(codes.shape[1])
+
+    def step(self, codes: np.ndarray, starts: np.ndarray, row: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, ...]:
         """Move rows one level down; also tell which of them did not enter a lighter child."""
-        position = self.column.take(node)
-        position += row_start
+        position = starts.take(node)
+        position += row
         heavier = codes.take(position) - self.low.take(node) >= self.span.take(node)
         node = self.child.take(node)
         node += heavier
         return node, heavier
 
     def apply(self, codes: np.ndarray) -> np.ndarray:
-        """The leaf of every row in every tree, shaped (trees, rows)."""
-        pieces = np.array_split(codes, len(codes) * self.n_trees // _ENTRIES_AT_ONCE + 1)
-        return np.hstack([self._leaves_of(piece) for piece in pieces])
-
-    def _leaves_of(self, codes: np.ndarray) -> np.ndarray:
-        n, width = codes.shape
-        leaf = np.repeat(np.arange(self.n_trees), n)
-        node, row_start, moving = leaf, np.tile(np.arange(n) * width, self.n_trees), np.arange(len(leaf))
+        """The leaf of every row in every tree, shaped (trees, rows), for codes shaped (columns, rows)."""
+        roots, starts = np.arange(self.first_node_at(1)), self.column_starts(codes)
+        at_once = _ENTRIES_AT_ONCE // max(codes.shape[1], 1) + 1
+        return np.concatenate([self._leaves(codes, starts, roots[i : i + at_once]) for i in roots[::at_once]])
+
+    def _leaves(self, codes: np.ndarray, starts: np.ndarray, roots: np.ndarray) -> np.ndarray:
+        n = codes.shape[1]
+        leaf = roots.repeat(n)
+        node, row, moving = leaf, np.tile(np.arange(n), len(roots)), slice(None)
         for depth in range(1, self.depth[-1] + 1):
-            node, _ = self.step(codes, row_start, node)
-            deep = node >= np.searchsorted(self.depth, depth)
+            node, _ = self.step(codes, starts, row, node)
+            deep = node >= self.first_node_at(depth)
             if np.count_nonzero(deep) < 0.6 * len(node):
-                leaf[moving] = node
-                keep = np.flatnonzero(deep)
-                node, row_start, moving = node.take(keep), row_start.take(keep), moving.take(keep)
+                leaf[moving], keep = node, deep.nonzero()[0]
+                node, row, moving = node.take(keep), row.take(keep), keep if len(node) == len(leaf) else moving.take(keep)
+            if not len(node):
+                break
         leaf[moving] = node
-        return leaf.reshape(self.n_trees, n)
+        return leaf.reshape(len(roots), n)
 
     def stand_ins(self, stop: np.ndarray) -> np.ndarray:
         """For every node, its highest ancestor marked in ``stop``, or else the node itself."""

@@ -28,7 +28,6 @@ from foldwise.functions.sql import aggregate, array, constant, derive, project,
 from foldwise.operators.cells import Box, CellSearch, CellTree, Euclidean, Metric
 from foldwise.operators.summing import Moments, sum_batches
 from foldwise.runtime import collect_bounded, materialize, parallelism, rows_per_task, ship_package
-from foldwise.sources.tables import local_table
 
 GROUP, POINT, CELL = "_group", "_point", "_cell"
 
@@ -191,26 +190,28 @@ class _Search:
         """Search each visit among the donors of its cell. A cell with many visits is served by several tasks."""
         spark, total = visits.sparkSession, sum(loads.values())
         per_task = min(max(math.ceil(total / parallelism(spark)), _MIN_QUERIES_PER_TASK), cell_rows(visits))
-        slices = np.array([math.ceil(load / per_task) for load in loads.values()], int)
-        plan = zip(loads, np.cumsum(slices) - slices, slices)
-        tasks = F.broadcast(local_table(spark, plan, f"{CELL} int, _first int, _slices int"))
+        counts = np.zeros(max(loads, default=0) + 2, int)
+        counts[np.array(list(loads), int) + 1] = [math.ceil(load / per_task) for load in loads.values()]
+        # Tasks are numbered cell by cell, from cell -1 on; the list is as short as the cell index.
+        starts = constant([0, *np.cumsum(counts).tolist()], "array<int>")
+        first, end = f"get({starts}, {CELL} + 1)", f"get({starts}, {CELL} + 2)"
         carried = [self.key, *(name for name in donors.columns if name not in (self.key, GROUP, POINT, CELL))]
         asking = project(
-            visits.join(tasks, CELL),
+            visits,
             [],
-            _task=f"_first + int(pmod(xxhash64({', '.join(quoted(_hashable(visits)))}), _slices))",
+            _task=f"{first} + int(pmod(xxhash64({', '.join(quoted(_hashable(visits)))}), {end} - {first}))",
             _visit=f"struct({', '.join(quoted(visits.columns))})",
         )
         giving = project(
-            donors.join(tasks, CELL),
+            donors,
             [],
-            _task="explode(sequence(_first, _first + _slices - 1))",
+            _task=f"explode(if({first} < {end}, sequence({first}, {end} - 1), array()))",
             _donor=f"struct({', '.join(quoted([*carried, POINT]))})",
         )
         neighbour = struct(_order="0D", **{name: quote(name) for name in carried}, distance="0D")
         found = project(donors, [], neighbours=f"array({neighbour})").schema["neighbours"]
         schema = StructType([*visits.schema.fields, found]).toNullable()
-        n_partitions = max(min(int(slices.sum()), 4 * math.ceil(total / per_task)), 1)
+        n_partitions = max(min(int(counts.sum()), 4 * math.ceil(total / per_task)), 1)
         ship_package(spark)
         meeting = asking.unionByName(giving, allowMissingColumns=True).repartitionById(n_partitions, "_task")
         arrow_schema = to_arrow_schema(schema)

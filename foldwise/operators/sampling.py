@@ -12,6 +12,7 @@ from foldwise.operators.columns import kind_of
 from foldwise.operators.joins import join, lookup
 from foldwise.operators.ordering import Ordered
 from foldwise.operators.quantiles import quantiles
+from foldwise.operators.reshape import unnest
 from foldwise.runtime import materialize, materialize_spread, rows_per_task
 
 _RANGES_PER_PARTITION = 8
@@ -100,6 +101,8 @@ def with_balance_flag(
     df: DataFrame, key: str, label: str, by: Sequence[str] = (), name: str = "used", seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Mark a random part of every class that is as large as the smallest class of its group."""
-    smallest = aggregate(aggregate(df, [*by, label], _n="count(*)"), by, _smallest="min(_n)")
+    sizes = aggregate(df, [*by, label], _n="count(*)")
+    groups = aggregate(sizes, by, _smallest="min(_n)", _classes=f"collect_list(struct({quote(label)}))")
+    quotas = unnest(groups, "_classes")
     ranked = with_shuffled_rank(df, [*by, key], [*by, label], seed, "balance")
-    return project(lookup(ranked, smallest, by), df.columns, **{name: "_rank < _smallest"})
+    return project(lookup(ranked, quotas, [*by, label]), df.columns, **{name: "_rank < _smallest"})

@@ -83,6 +83,7 @@ class FittedWorkflow:
 
     def answer(self, requests: DataFrame) -> DataFrame:
         """Score with a ``status``: a request with a null or NaN predictor is 'rejected' and gets null predictions."""
+        self.preprocessor.check_inputs(requests)
         given = [
             f"{quote(name)} IS NOT NULL" + (f" AND NOT isnan({quote(name)})" if data_type in ("double", "float") else "")
             for name, data_type in self.preprocessor.input_types.items()

@@ -99,6 +99,9 @@ def test_interaction_grid(run):
 def test_trend_bands(run):
     for crop, observed in yields_of(run, countries_only=True).groupby("crop"):
         curve = run.rows[run.rows.crop == crop].sort_values("point")
+        if observed.obs_year.nunique() < 2:
+            assert curve.empty
+            continue
         assert_close(curve.obs_year, np.linspace(observed.obs_year.min(), observed.obs_year.max(), 80))
         assert_band(curve, ["fitted", "lower", "upper"], observed.obs_year, observed.tonnes, curve.obs_year)
 

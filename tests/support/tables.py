@@ -53,3 +53,17 @@ def _close(a, b, tolerance: float) -> bool:
     if isinstance(a, list) and isinstance(b, list):
         return len(a) == len(b) and all(_close(x, y, tolerance) for x, y in zip(a, b))
     return a == b
+
+
+def frame(spark, columns: dict | pd.DataFrame):
+    """A Spark table from columns of values. NaN stays NaN, and None is null."""
+    return spark.createDataFrame(pa.table({name: pa.array(list(values)) for name, values in dict(columns).items()}))
+
+
+def rows_of(df, *order: str) -> pd.DataFrame:
+    rows = df.toArrow().to_pandas()
+    return rows.sort_values(list(order), ignore_index=True) if order else rows
+
+
+def tuples_of(df) -> list[tuple]:
+    return sorted(map(tuple, df.collect()), key=repr)
