@@ -13,7 +13,7 @@ import numpy as np
 from foldwise.functions.sql import text
 
 DEFAULT_SEED = 123
-HASH_BITS = 52
+HASH_DIGITS = 13
 
 # The constants of SplitMix64.
 _GOLDEN_GAMMA = np.array(0x9E3779B97F4A7C15, np.uint64)
@@ -25,10 +25,15 @@ _POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(k) for k in range(12)])
 _POISSON_BY_DRAW = np.searchsorted(_POISSON_CDF, (np.arange(2**_DRAW_BITS) + 0.5) / 2**_DRAW_BITS).astype(np.uint8)
 
 
+def keyed_digest(seed: int, purpose: str, *parts: str) -> str:
+    """SQL for the first 13 hex digits of MD5('seed:purpose:part:...'), which any engine can repeat."""
+    message = ", ".join([text(f"{seed}:{purpose}"), *(f"string({part})" for part in parts)])
+    return f"left(md5(concat_ws(':', {message})), {HASH_DIGITS})"
+
+
 def keyed_hash(seed: int, purpose: str, *parts: str) -> str:
-    """SQL for the first 13 hex digits of MD5('seed:purpose:part:...') as an integer; any engine can repeat it."""
-    message = ", ".join([text(str(seed)), text(purpose), *(f"string({part})" for part in parts)])
-    return f"bigint(conv(left(md5(concat_ws(':', {message})), {HASH_BITS // 4}), 16, 10))"
+    """SQL for the ``keyed_digest`` as an integer. Both sort alike, and the digest is cheaper."""
+    return f"bigint(conv({keyed_digest(seed, purpose, *parts)}, 16, 10))"
 
 
 def uniform(*parts: str) -> str:

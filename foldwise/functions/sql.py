@@ -15,7 +15,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_PLAIN_TEXT = re.compile(r"[\w ().,+<>-]*", re.ASCII)
+_PLAIN_TEXT = re.compile(r"[\w ().,:+<>-]*", re.ASCII)
 
 
 def as_column(column: Column | str) -> Column:

@@ -17,14 +17,14 @@ from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
-from foldwise.operators.summing import Moments, Sample, sum_batches
+from foldwise.operators.summing import Moments, Sample, size_of, sum_batches
 from foldwise.runtime import materialize
 
 BLOCK_SCHEMA = "unit int, block binary"
 _UPDATES_PER_CHECKPOINT = 10
+_ANSWER_BYTES_PER_PASS = 2**25
 
 
 @dataclass
@@ -111,7 +111,7 @@ class BlockTable:
     """
 
     def __init__(self, blocks: DataFrame, n_partitions: int):
-        self.blocks, self.n_partitions, self.n_updates = blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER), n_partitions, 0
+        self.blocks, self.n_partitions, self.n_updates = blocks.persist(), n_partitions, 0
 
     def __enter__(self) -> BlockTable:
         return self
@@ -120,19 +120,25 @@ class BlockTable:
         self.blocks.unpersist()
 
     def run(self, procedures: Sequence[tuple[int, Procedure]]) -> list[Any]:
-        """Run procedures side by side, each on the blocks of its unit. One whose unit has no rows gives None."""
+        """Run procedures side by side, each on the blocks of its unit. One whose unit has no rows gives None.
+
+        When their answers grow large, as deep in a tree, the earlier procedures go ahead and the others wait.
+        """
         results, requests, answers = [None] * len(procedures), {}, dict.fromkeys(range(len(procedures)))
+        latest_bytes = np.zeros(len(procedures))
         while True:
             for index, answer in answers.items():
+                latest_bytes[index] = size_of(answer)
                 try:
                     requests[index] = procedures[index][1].send(answer)
                 except StopIteration as finished:
                     results[index] = finished.value
             if not requests:
                 return results
-            updating = [index for index, request in requests.items() if isinstance(request, Update)]
+            updating, waiting = [i for i in requests if isinstance(requests[i], Update)], sorted(requests)
+            affordable = waiting[: latest_bytes[waiting].cumsum().searchsorted(_ANSWER_BYTES_PER_PASS) + 1]
             by_unit = defaultdict(dict)
-            for index in updating or list(requests):
+            for index in updating or affordable:
                 by_unit[procedures[index][0]][index] = requests.pop(index)
             if updating:
                 self._update(by_unit)
@@ -145,7 +151,7 @@ class BlockTable:
         changed = previous.mapInArrow(partial(_change, updates), BLOCK_SCHEMA)
         if self.n_updates % _UPDATES_PER_CHECKPOINT == 0:
             changed = materialize(changed)
-        self.blocks = changed.persist(StorageLevel.MEMORY_AND_DISK_DESER)
+        self.blocks = changed.persist()
         self.blocks.count()
         previous.unpersist()
 

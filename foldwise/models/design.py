@@ -22,6 +22,7 @@ from foldwise.stack import FITTED, RESAMPLE, SEED, Stack
 
 TARGET, INPUTS = "_target", "_inputs"
 MAX_BINS = 255
+MAX_INDICATORS = 4096
 _EDGE_SAMPLE_ROWS = 20_000
 
 
@@ -51,6 +52,8 @@ class Design:
             classes = sorted({*classes, *(row.label for rows in tallies.values() for row in rows)} - {None})
         blank = Encoding(needs, numeric, dict.fromkeys(texts, ()), words, 0, 0)
         encodings = {resample: _encoding(blank, tallies[resample], classes) for resample in stack.resamples}
+        if needs.matrix and max(sum(map(len, found.levels.values())) for found in encodings.values()) > MAX_INDICATORS:
+            raise ValueError(f"The text predictors have more than {MAX_INDICATORS:,} levels; pool the rare ones first.")
         if needs.max_bins and numeric:
             edges = _bin_edges(stack, encodings, numeric, min(needs.max_bins, MAX_BINS))
             encodings = {resample: replace(found, edges=edges.get(resample, {})) for resample, found in encodings.items()}

@@ -2,24 +2,35 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from foldwise.functions.arrow import from_floats, positions_by_value, to_matrix
 from foldwise.functions.numbers import TIE_DECIMALS, is_finite, with_finite
 from foldwise.functions.sql import aggregate, array, constant, derive, number, project, quoted, text
-from foldwise.operators.joins import join, lookup
+from foldwise.operators.joins import attach, join, lookup
 from foldwise.operators.quantiles import Distribution
 from foldwise.operators.reshape import to_long
+from foldwise.runtime import materialize, ship_package
 from foldwise.sources.tables import local_table
 
+_PAIR_SUMS = ("n", "xy", "x_mean", "xx", "x_low", "x_high", "y_mean", "yy", "y_low", "y_high")
+
 
 def correlation(x: str, y: str) -> str:
     """A SQL aggregate for two expressions that are null on the same rows; null when either is constant."""
     varies = f"min({x}) < max({x}) AND min({y}) < max({y})"
     r = f"try_divide(covar_pop({x}, {y}), stddev_pop({x}) * stddev_pop({y}))"
-    return f"if({varies}, if(abs({r}) > 1, sign({r}), {r}), null)"
+    return f"if({varies}, {_within_one(r)}, null)"
+
+
+def _within_one(r: str) -> str:
+    return f"if(abs({r}) > 1, sign({r}), {r})"
 
 
 def column_pairs(columns: Sequence[str]) -> list[tuple[str, str]]:
@@ -28,20 +39,48 @@ def column_pairs(columns: Sequence[str]) -> list[tuple[str, str]]:
 
 def pearson(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Per group and pair of columns: the ``n`` rows that have both values, and the correlation ``r`` over them."""
-    pairs = column_pairs(columns)
-    places = constant([[columns.index(a), columns.index(b)] for a, b in pairs], "array<array<int>>")
-    rows = project(with_finite(df, columns), by, _values=array(f"double({c})" for c in quoted(columns)))
-    paired = rows.selectExpr("*", f"posexplode({places}) AS (_pair, _place)")
-    paired = project(paired, [*by, "_pair"], x="_values[_place[0]]", y="_values[_place[1]]")
-    paired = derive(paired, x="if(y IS NULL, null, x)", y="if(x IS NULL, null, y)")
-    names = f"{constant(pairs, 'array<array<string>>')}[_pair]"
-    found = aggregate(paired, [*by, "_pair"], n="count(x)", r=correlation("x", "y"))
-    found = project(found, by, col_a=f"{names}[0]", col_b=f"{names}[1]", n="n", r="r")
+    columns, pairs = sorted(columns), column_pairs(columns)
+    values = array(f"double({column})" for column in quoted(columns))
+    rows = project(df, by, _values=values, _group=f"to_json(struct({', '.join([*quoted(by), '0'])}))")
+    schema = project(rows, by, _pair="0", **dict.fromkeys(_PAIR_SUMS, "0D")).schema.toNullable()
+    ship_package(df.sparkSession)
+    parts = materialize(rows.mapInArrow(partial(_pair_sums, list(by)), schema))
+    means = aggregate(parts, [*by, "_pair"], **{f"{v}_overall": f"try_divide(sum(n * {v}_mean), sum(n))" for v in "xy"})
+    xx, yy, xy = (f"sum({a}{b} + n * ({a}_mean - {a}_overall) * ({b}_mean - {b}_overall))" for a, b in ("xx", "yy", "xy"))
+    varies, names = "min(x_low) < max(x_high) AND min(y_low) < max(y_high)", constant(pairs, "array<array<string>>")
+    found = aggregate(
+        attach(parts, means, [*by, "_pair"]),
+        [*by, "_pair"],
+        col_a=f"{names}[_pair][0]",
+        col_b=f"{names}[_pair][1]",
+        n="bigint(sum(n))",
+        r=f"if({varies}, {_within_one(f'try_divide({xy}, sqrt({xx}) * sqrt({yy}))')}, null)",
+    ).drop("_pair")
     if by:
         return found
     return derive(join(local_table(df.sparkSession, pairs, "col_a string, col_b string"), found), n="coalesce(n, 0)")
 
 
+def _pair_sums(by: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each group in a batch, the moments of all pairs over the rows that have both, as a few matrix products."""
+    for batch in batches:
+        table = to_matrix(batch["_values"])
+        x, y = np.triu_indices(table.shape[1], 1)
+        for _, rows in positions_by_value(batch["_group"].dictionary_encode().indices.to_numpy()):
+            known = np.isfinite(table[rows])
+            values, present = np.where(known, table[rows], np.nan), known.astype(float)
+            centre = np.nansum(values, axis=0) / np.maximum(present.sum(axis=0), 1)
+            centred, n = np.nan_to_num(values - centre), present.T @ present
+            shift = centred.T @ present / np.maximum(n, 1)
+            squares, products = (centred**2).T @ present - n * shift**2, centred.T @ centred - n * shift * shift.T
+            low, high = (np.array([f.reduce(values[k], initial=np.nan) for k in known.T]).T for f in (np.fmin, np.fmax))
+            one_sided = [centre[:, None] + shift, squares, low, high]
+            sums = [n[x, y], products[x, y], *(m[x, y] for m in one_sided), *(m[y, x] for m in one_sided)]
+            groups = {name: batch[name].take(rows[:1].repeat(len(x))) for name in by}
+            numbers = dict(zip(_PAIR_SUMS, map(from_floats, sums)))
+            yield pa.record_batch({**groups, "_pair": np.arange(len(x), dtype=np.int32), **numbers})
+
+
 def spearman(df: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """Rank correlations ``rho`` over the rows that are complete in all ``columns``; ties share their mean rank."""
     values = to_long(df.where(is_finite(*columns)), columns, [key])

@@ -6,11 +6,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, DatetimeType, NumericType, StructType
 
 from foldwise.functions.sql import aggregate, project, quote
 from foldwise.runtime import materialize, rows_per_task
 
 MAX_HOT_KEYS = 100_000
+_BROADCAST_BYTES_PER_ROW = 32
 
 
 def join(
@@ -44,13 +46,14 @@ def attach(df: DataFrame, per_group: DataFrame, by: Sequence[str]) -> DataFrame:
 def lookup(df: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
     """Left-join raw rows to a table that has one row per key, however unevenly the rows share the keys.
 
-    A table that is counted and found small is broadcast. Otherwise every key with more rows than a task should
+    A table that is measured and found small is broadcast. Otherwise every key with more rows than a task should
     hold is split into slices, and only those keys' table rows are repeated.
     """
     if not on:
         return attach(df, table, on)
     table, limit = materialize(table), rows_per_task(df.sparkSession)
-    if table.count() <= limit:
+    row_bytes = " + ".join(_bytes_of(quote(field.name), field.dataType) for field in table.schema)
+    if aggregate(table, size=f"coalesce(sum({row_bytes}), 0)").first().size <= limit * _BROADCAST_BYTES_PER_ROW:
         return join(df, F.broadcast(table), on)
     if df.isStreaming:
         return join(df, table, on)
@@ -60,3 +63,13 @@ def lookup(df: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
     sliced = project(join(df, hot, on), df.columns, _slice="spark_partition_id() % coalesce(_slices, 1)")
     repeated = project(join(table, hot, on), table.columns, _slice="explode(sequence(0, coalesce(_slices, 1) - 1))")
     return join(sliced, repeated, [*on, "_slice"]).drop("_slice")
+
+
+def _bytes_of(value: str, data_type: DataType) -> str:
+    """SQL for the approximate size of a value."""
+    if isinstance(data_type, StructType):
+        return " + ".join(["8", *(_bytes_of(f"{value}.{quote(f.name)}", f.dataType) for f in data_type)])
+    if isinstance(data_type, ArrayType):
+        item = _bytes_of("_item", data_type.elementType)
+        return f"8 + coalesce(aggregate({value}, 0L, (_sum, _item) -> _sum + {item}), 0)"
+    return "8" if isinstance(data_type, (NumericType, DatetimeType)) else f"8 + coalesce(octet_length(string({value})), 0)"

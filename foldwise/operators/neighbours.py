@@ -26,6 +26,7 @@ from foldwise.functions.numbers import TIE_DECIMALS
 from foldwise.functions.randomness import uniform
 from foldwise.functions.sql import aggregate, array, constant, derive, project, quote, quoted, struct
 from foldwise.operators.cells import Box, CellSearch, CellTree, Euclidean, Metric
+from foldwise.operators.joins import lookup
 from foldwise.operators.summing import Moments, sum_batches
 from foldwise.runtime import collect_bounded, materialize, parallelism, rows_per_task, ship_package
 
@@ -35,6 +36,7 @@ _TASK_ROWS_PER_CELL_ROW = 16
 _SAMPLE_POINTS_PER_CELL = 32
 _MAX_SAMPLE_VALUES = 2**24
 _MIN_QUERIES_PER_TASK = 512
+_FEW_COPIES = 32
 
 
 def nearest(
@@ -60,7 +62,8 @@ def nearest(
     sides = project(queries, [GROUP], _asks="true").union(project(donors, [GROUP], _asks="false"))
     sizes = collect_bounded(aggregate(sides, [GROUP], queries="count_if(_asks)", donors="count_if(NOT _asks)"), "groups")
     loads = {size[GROUP]: size.queries for size in sizes if size.queries}
-    if all(size.donors <= cell_rows(donors) for size in sizes if size.queries):
+    most_donors, most_queries = cell_rows(donors), rows_per_task(queries.sparkSession)
+    if all(s.donors <= most_donors and s.queries <= most_queries for s in sizes if s.queries and s.donors):
         visits = derive(queries, {CELL: GROUP}, _radius="double('inf')")
         found = search.in_cells(visits, derive(distinct, {CELL: GROUP}), loads)
     else:
@@ -169,27 +172,33 @@ class _Search:
     slack: float
 
     def across_cells(self, queries: DataFrame, donors: DataFrame) -> DataFrame:
+        """Search each distinct query point at home, then wherever else a nearer donor may be."""
         spark, donors = queries.sparkSession, materialize(donors)
         index = CellIndex.sampled(donors, self.key, sizes_by(donors, GROUP), cell_rows(donors), self.metric)
-        donors = materialize(index.with_cells(donors))
-        numbered = derive(queries, _query="monotonically_increasing_id()", _radius="double('inf')")
+        donors, points = materialize(index.with_cells(donors)), queries.select(GROUP, POINT).distinct()
+        numbered = derive(points, _query="monotonically_increasing_id()", _radius="double('inf')")
         at_home = materialize(index.with_cells(numbered))
-        first = materialize(self.in_cells(at_home, donors, sizes_by(at_home, CELL)))
+        found = self.in_cells(at_home, donors, sizes_by(at_home, CELL))
+        if any(len(tree.left) > 1 for tree in index.trees.values()):
+            bounded = spark.sparkContext.broadcast(index.bounded_by(donors))
+            found = self._improved(materialize(found), donors, bounded)
+        return lookup(queries, found.select(GROUP, POINT, "neighbours"), [GROUP, POINT])
 
+    def _improved(self, found: DataFrame, donors: DataFrame, index: Broadcast) -> DataFrame:
         radius = f"coalesce(get(neighbours, {self.k - 1}).distance, double('inf'))"
-        reach = partial(self._cells_in_reach, spark.sparkContext.broadcast(index.bounded_by(donors)))
-        visits = project(first, ["_query", GROUP, POINT], _radius=radius)
-        cells = batch_call(spark, reach, "array<int>", GROUP, POINT, "_radius")
+        reach = partial(self._cells_in_reach, index)
+        cells = batch_call(found.sparkSession, reach, "array<int>", GROUP, POINT, "_radius")
+        visits = project(found, ["_query", GROUP, POINT], _radius=radius)
         visits = materialize(visits.withColumn(CELL, F.explode(cells)))
-        second = self.in_cells(visits, donors, sizes_by(visits, CELL)).where("size(neighbours) > 0")
-        further = aggregate(second, ["_query"], _further="flatten(collect_list(neighbours))")
+        elsewhere = self.in_cells(visits, donors, sizes_by(visits, CELL)).where("size(neighbours) > 0")
+        further = aggregate(elsewhere, ["_query"], _further="flatten(collect_list(neighbours))")
         best = f"if(_further IS NULL, neighbours, slice(sort_array(concat(neighbours, _further)), 1, {self.k}))"
-        return derive(first.join(further.hint("merge"), "_query", "left"), neighbours=best)
+        return derive(found.join(further.hint("merge"), "_query", "left"), neighbours=best)
 
     def in_cells(self, visits: DataFrame, donors: DataFrame, loads: dict[int, int]) -> DataFrame:
         """Search each visit among the donors of its cell. A cell with many visits is served by several tasks."""
         spark, total = visits.sparkSession, sum(loads.values())
-        per_task = min(max(math.ceil(total / parallelism(spark)), _MIN_QUERIES_PER_TASK), cell_rows(visits))
+        per_task = min(max(math.ceil(total / parallelism(spark) / min(len(loads) or 1, 3)), _MIN_QUERIES_PER_TASK), cell_rows(visits))
         counts = np.zeros(max(loads, default=0) + 2, int)
         counts[np.array(list(loads), int) + 1] = [math.ceil(load / per_task) for load in loads.values()]
         # Tasks are numbered cell by cell, from cell -1 on; the list is as short as the cell index.
@@ -202,8 +211,9 @@ class _Search:
             _task=f"{first} + int(pmod(xxhash64({', '.join(quoted(_hashable(visits)))}), {end} - {first}))",
             _visit=f"struct({', '.join(quoted(visits.columns))})",
         )
+        n_partitions = max(min(int(counts.sum()), 4 * math.ceil(total / per_task)), 1)
         giving = project(
-            donors,
+            donors.repartition(n_partitions, quote(self.key)) if counts.max() > _FEW_COPIES else donors,
             [],
             _task=f"explode(if({first} < {end}, sequence({first}, {end} - 1), array()))",
             _donor=f"struct({', '.join(quoted([*carried, POINT]))})",
@@ -211,7 +221,6 @@ class _Search:
         neighbour = struct(_order="0D", **{name: quote(name) for name in carried}, distance="0D")
         found = project(donors, [], neighbours=f"array({neighbour})").schema["neighbours"]
         schema = StructType([*visits.schema.fields, found]).toNullable()
-        n_partitions = max(min(int(counts.sum()), 4 * math.ceil(total / per_task)), 1)
         ship_package(spark)
         meeting = asking.unionByName(giving, allowMissingColumns=True).repartitionById(n_partitions, "_task")
         arrow_schema = to_arrow_schema(schema)

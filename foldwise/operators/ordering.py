@@ -14,6 +14,7 @@ from foldwise.functions.sql import aggregate, as_column, derive, project, quote,
 from foldwise.runtime import materialize, rows_per_task
 
 MAX_RANGES = 20_000
+_RANGES_PER_TASK = 4
 _GROUP, _RANGE = "_ordered_group", "_ordered_range"
 
 
@@ -31,12 +32,12 @@ class Ordered:
 
     @classmethod
     def by_value(cls, df: DataFrame, by: Sequence[str], order: Sequence[str]) -> Ordered:
-        """Materialize ``df`` and cut it at quantiles of the first, numeric ``order`` column if it outgrows a task.
+        """Materialize ``df`` and cut it at quantiles of the first, numeric ``order`` column unless it is small.
 
         Rows with equal values share a range, so count repeated values before ordering them.
         """
         table = materialize(cls.by_range(df, by, order, "0").table)
-        n_ranges = min(math.ceil(table.count() / rows_per_task(df.sparkSession)), MAX_RANGES)
+        n_ranges = min(math.ceil(_RANGES_PER_TASK * table.count() / rows_per_task(df.sparkSession)), MAX_RANGES)
         if n_ranges <= 1:
             return cls(table, order, single_range=True)
         return cls(_cut_at_quantiles(table.drop(_RANGE), order[0], n_ranges), order, single_range=False)

@@ -6,7 +6,9 @@ positioned with a distributed running total, and only the few that straddle a wa
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from fractions import Fraction
 
 from pyspark.sql import DataFrame
 
@@ -16,6 +18,7 @@ from foldwise.operators.ordering import Ordered
 
 QUARTILES = (0.25, 0.5, 0.75)
 FENCE_IN_IQRS = 1.5
+_FINEST_GRID = 100_000
 
 
 class Distribution:
@@ -38,7 +41,8 @@ class Distribution:
     def summary(self, probabilities: Sequence[float] = QUARTILES) -> DataFrame:
         """Per group: n, minimum, maximum, mean, sample sd, and quantiles interpolated at position (n - 1) * p."""
         wanted = constant([float(p) for p in probabilities], "array<double>")
-        straddles = f"exists({wanted}, p -> (n_total - 1) * p > n_upto - n - 1 AND (n_total - 1) * p < n_upto)"
+        step = f"(greatest(n_total - 1, 1) / {_common_denominator(probabilities)})"
+        straddles = f"floor(n_upto / {step}) >= ceil((n_upto - n - 1) / {step})"
         groups = aggregate(
             self.ordered.sums(n="n", mass="n * value").rows,
             self.by,
@@ -88,6 +92,14 @@ class Distribution:
         return project(self.ordered.sums(n="n").rows, [*self.by, "value"], rank="n_upto - (n - 1) / 2")
 
 
+def _common_denominator(probabilities: Sequence[float]) -> int:
+    """Positions on one even grid can be recognised by a single division, however many are wanted."""
+    parts = math.lcm(*(Fraction(p).limit_denominator(_FINEST_GRID).denominator for p in probabilities))
+    if parts > _FINEST_GRID or any(abs(p - round(p * parts) / parts) > 1e-15 for p in probabilities):
+        raise ValueError(f"Probabilities must be fractions with a common denominator up to {_FINEST_GRID:,}.")
+    return parts
+
+
 def quantiles(df: DataFrame, column: str, probabilities: Sequence[float] = QUARTILES) -> list[float | None]:
     """Exact quantiles of one column; None when it has no values."""
     return Distribution.of(df, column).summary(probabilities).select("quantiles").first().quantiles

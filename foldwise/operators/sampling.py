@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from foldwise.functions.randomness import DEFAULT_SEED, HASH_BITS, keyed_hash
-from foldwise.functions.sql import aggregate, derive, number, project, quote, quoted
+from foldwise.functions.randomness import DEFAULT_SEED, keyed_digest, keyed_hash
+from foldwise.functions.sql import aggregate, derive, number, project, quote, quoted, text
 from foldwise.operators.columns import kind_of
 from foldwise.operators.joins import join, lookup
 from foldwise.operators.ordering import Ordered
@@ -18,15 +19,20 @@ from foldwise.runtime import materialize, materialize_spread, rows_per_task
 _RANGES_PER_PARTITION = 8
 
 
-def with_shuffled_rank(df: DataFrame, key: Sequence[str], by: Sequence[str], seed: int, purpose: str) -> DataFrame:
+def with_shuffled_rank(
+    df: DataFrame, key: Sequence[str], by: Sequence[str], seed: int, purpose: str, portable: bool = False
+) -> DataFrame:
     """Add ``_rank``, a row's place from 0 in a keyed shuffle of its group, and the group's ``_size``.
 
-    Hashes are uniform, so their leading bits cut even the largest group into equal ranges without a look at the data.
+    Hashes are uniform, so their leading digits cut even the largest group into equal ranges without a look at the
+    data. A ``portable`` shuffle uses a slower hash that other engines have too.
     """
-    ranges = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) * _RANGES_PER_PARTITION
-    hashed = derive(df, _hash=keyed_hash(seed, purpose, *quoted(key)))
-    ordered = Ordered.by_range(hashed, by, ["_hash", *key], f"shiftright(_hash, {HASH_BITS - ranges.bit_length()})")
-    return _numbered(ordered, df.columns)
+    bits = (int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) * _RANGES_PER_PARTITION).bit_length()
+    if portable:
+        hashed, leading = keyed_digest(seed, purpose, *quoted(key)), f"left(_hash, {math.ceil(bits / 4)})"
+    else:
+        hashed, leading = f"xxhash64({seed}, {text(purpose)}, {', '.join(quoted(key))})", f"_hash >> {64 - bits}"
+    return _numbered(Ordered.by_range(derive(df, _hash=hashed), by, ["_hash", *key], leading), df.columns)
 
 
 def _numbered(ordered: Ordered, columns: Sequence[str]) -> DataFrame:
@@ -41,9 +47,9 @@ def is_among_first(share: float) -> str:
 def exact_sample(df: DataFrame, key: str, size: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """Exactly ``size`` rows without replacement, numbered by ``draw``. A smaller sample is a prefix of a larger one."""
     if size > rows_per_task(df.sparkSession):
-        drawn = with_shuffled_rank(df, [key], [], seed, "sample").where(f"_rank < {size}")
+        drawn = with_shuffled_rank(df, [key], [], seed, "sample", portable=True).where(f"_rank < {size}")
         return project(drawn, df.columns, draw="_rank + 1")
-    drawn = derive(df, _hash=keyed_hash(seed, "sample", quote(key))).orderBy("_hash", quote(key)).limit(size)
+    drawn = derive(df, _hash=keyed_digest(seed, "sample", quote(key))).orderBy("_hash", quote(key)).limit(size)
     return project(drawn, df.columns, draw=f"bigint(row_number() OVER (ORDER BY _hash, {quote(key)}))")
 
 
@@ -57,7 +63,7 @@ def with_split(
     df: DataFrame, key: str, strata: Sequence[str] = (), train_share: float = 0.75, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Add ``split``: 'train' for exactly floor(train_share * n) random rows of each stratum, else 'test'."""
-    ranked = with_shuffled_rank(df, [key], strata, seed, "split")
+    ranked = with_shuffled_rank(df, [key], strata, seed, "split", portable=True)
     return project(ranked, df.columns, split=f"if({is_among_first(train_share)}, 'train', 'test')")
 
 
@@ -65,7 +71,7 @@ def with_folds(
     df: DataFrame, key: str, folds: int, strata: Sequence[str] = (), seed: int = DEFAULT_SEED, name: str = "fold"
 ) -> DataFrame:
     """Add a fold from 1 to ``folds``, dealt in turn along a shuffle: per stratum, sizes differ by at most one."""
-    ranked = with_shuffled_rank(df, [key], strata, seed, "fold")
+    ranked = with_shuffled_rank(df, [key], strata, seed, "fold", portable=True)
     return project(ranked, df.columns, **{name: f"int(_rank % {folds}) + 1"})
 
 

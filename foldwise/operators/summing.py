@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import pickle
-from collections.abc import Callable, Hashable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from typing import Any
@@ -13,31 +13,39 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from foldwise.runtime import ship_package
 
-FAN_IN = 32
-_SCHEMA = "source int, sums binary"
+FAN_IN = 16
+_SCHEMA = "key bigint, source int, sums binary"
 
-Summariser = Callable[[pa.RecordBatch], Iterable[tuple[Hashable, Any]]]
+Summariser = Callable[[pa.RecordBatch], Iterable[tuple[int, Any]]]
 
 
-def sum_batches(df: DataFrame, summarise: Summariser, n_partitions: int | None = None) -> dict:
+def sum_batches(df: DataFrame, summarise: Summariser, n_partitions: int | None = None) -> dict[int, Any]:
     """Add up, by key, the (key, value) pairs that ``summarise`` yields for each batch of ``df``.
 
     Values are anything with ``+``, or tuples of such things, and their size must not depend on the row count.
-    Partition totals are merged in a tree, so no process receives more than ``FAN_IN`` of them.
+    Each key's partition totals are merged in a tree of its own, so no process receives many copies of every key.
     """
     ship_package(df.sparkSession)
     n_partitions = n_partitions or df.rdd.getNumPartitions()
     totals = df.mapInArrow(partial(_sum_partition, summarise), _SCHEMA)
-    while n_partitions > FAN_IN:
-        n_partitions = math.ceil(n_partitions / FAN_IN)
-        gathered = totals.repartitionById(n_partitions, "source").sortWithinPartitions("source")
+    copies = n_partitions if n_partitions > FAN_IN else 1
+    while copies > 1:
+        n_partitions, copies = max(copies, FAN_IN), math.ceil(copies / FAN_IN)
+        place = F.expr(f"int((key * {copies} + pmod(hash(source), {copies})) % {n_partitions})")
+        gathered = totals.repartitionById(n_partitions, place).sortWithinPartitions("key", "source")
         totals = gathered.mapInArrow(partial(_sum_partition, _unpack), _SCHEMA)
     return _total(_unpack, totals.toArrow().to_batches())
 
 
+def size_of(value: Any) -> int:
+    """The bytes in the arrays of a sum."""
+    return sum(map(size_of, value)) if isinstance(value, tuple) else getattr(value, "nbytes", 0)
+
+
 def _total(summarise: Summariser, batches: Iterable[pa.RecordBatch]) -> dict:
     totals = {}
     for batch in batches:
@@ -51,13 +59,14 @@ def _add(a: Any, b: Any) -> Any:
 
 
 def _sum_partition(summarise: Summariser, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    source = pa.array([TaskContext.get().partitionId()], pa.int32())
-    yield pa.record_batch({"source": source, "sums": [pickle.dumps(_total(summarise, batches))]})
+    totals = _total(summarise, batches)
+    if totals:
+        source = np.full(len(totals), TaskContext.get().partitionId(), np.int32)
+        yield pa.record_batch({"key": list(totals), "source": source, "sums": list(map(pickle.dumps, totals.values()))})
 
 
-def _unpack(batch: pa.RecordBatch) -> Iterator[tuple[Hashable, Any]]:
-    for payload in batch["sums"]:
-        yield from pickle.loads(payload.as_buffer()).items()
+def _unpack(batch: pa.RecordBatch) -> Iterator[tuple[int, Any]]:
+    return ((key.as_py(), pickle.loads(sums.as_buffer())) for key, sums in zip(batch["key"], batch["sums"]))
 
 
 @dataclass(frozen=True)

@@ -49,7 +49,7 @@ class WideComponents:
         entries = f"collect_set(struct(_place, double({quote(value)})))"
         records = materialize(aggregate(cells.join(F.broadcast(places), row), [column], _entries=entries))
         products = sum_batches(records.select("_entries"), partial(_row_products, len(labels), fill))
-        squares, axes = leading_axes(products.get(None, np.zeros((len(labels), len(labels)))), components)
+        squares, axes = leading_axes(products.get(0, np.zeros((len(labels), len(labels)))), components)
         return cls(row, column, labels, records, fill, np.sqrt(squares), axes)
 
     def scores(self) -> DataFrame:
@@ -76,9 +76,9 @@ def _standardised(entries: pa.ListArray, n_rows: int, fill: float) -> np.ndarray
     return centred / np.where(np.ptp(values, axis=1) > 0, np.sqrt(variance), np.nan)[:, None]
 
 
-def _row_products(n_rows: int, fill: float, batch: pa.RecordBatch) -> Iterator[tuple[None, np.ndarray]]:
+def _row_products(n_rows: int, fill: float, batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
     scores = np.nan_to_num(_standardised(batch["_entries"], n_rows, fill))
-    yield None, scores.T @ scores
+    yield 0, scores.T @ scores
 
 
 def _loadings(scaled_axes: np.ndarray, fill: float, entries: pa.ListArray) -> pa.ListArray:

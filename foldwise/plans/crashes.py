@@ -24,7 +24,7 @@ from foldwise.runtime import materialize
 from foldwise.sources.outputs import Outputs
 from foldwise.sources.tables import read_table, stream_table, trailing_years
 from foldwise.streaming.counts import running_aggregates, upserting_writer
-from foldwise.streaming.scoring import catch_up
+from foldwise.streaming.running import catch_up
 
 RUN_DATE = date(2024, 7, 1)
 WINDOW_YEARS = 2
@@ -112,7 +112,7 @@ def crash_weekly_stream(
         n_unknown="count_if(injuries_total IS NULL)",
         injury_rate="try_divide(count_if(injuries_total > 0), count(injuries_total))",
     )
-    catch_up(upserting_writer(weeks, outputs.location("weeks"), ["week_start"], outputs.location("progress")))
+    catch_up(spark, upserting_writer(weeks, outputs.location("weeks"), ["week_start"], outputs.location("progress")))
     return outputs.read("weeks")
 
 

@@ -23,7 +23,6 @@ from foldwise.operators.regression import fit_lines
 from foldwise.operators.reshape import to_long
 from foldwise.operators.sampling import exact_sample
 from foldwise.plans.catalog import job
-from foldwise.runtime import spread
 from foldwise.sources.tables import local_table, read_table
 
 ARRIVAL, DEPARTURE = "arrival_delay_in_minutes", "departure_delay_in_minutes"
@@ -94,7 +93,7 @@ def survey_outcome_boxplots(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def survey_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairwise correlations of all numeric answers, overall and per satisfaction outcome."""
-    answers = spread(recoded_answers(spark, data_dir))
+    answers = recoded_answers(spark, data_dir)
     columns = NUMERIC_ANSWERS.of(answers)
     segmented = derive(answers, segment="explode(array('all', satisfaction))").where("segment IS NOT NULL")
     wanted = [(segment, *pair) for segment in ("all", *SATISFACTION.values()) for pair in column_pairs(columns)]
@@ -106,7 +105,7 @@ def survey_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def survey_correlation_screen(spark: SparkSession, data_dir: str, limit: float = 0.7) -> DataFrame:
     """Choose which numeric answers to drop so that no two remaining ones are strongly correlated."""
     answers = raw_answers(spark, data_dir)
-    return correlation_screen(spread(answers), NUMERIC_ANSWERS.of(answers), limit)
+    return correlation_screen(answers, NUMERIC_ANSWERS.of(answers), limit)
 
 
 @job

@@ -17,7 +17,7 @@ def running_aggregates(feed: DataFrame, key: str, by: Sequence[str], /, **aggreg
     """Aggregates in which each ``key`` counts once.
 
     There is no watermark, because a row or its copy may come any time later. The state therefore holds every key,
-    spread by its hash; on a large feed, configure Spark's RocksDB state store.
+    spread by its hash.
     """
     return aggregate(feed.dropDuplicates([key]), by, **aggregates)
 

@@ -103,7 +103,7 @@ def test_collecting_too_much_fails_rather_than_truncates(spark):
 
 def test_sums_of_many_partitions_are_merged_in_a_tree(spark):
     numbers = spark.range(0, 1000, numPartitions=FAN_IN + 5)
-    assert sum_batches(numbers, lambda batch: [("all", (len(batch), sum(batch["id"].to_pylist())))]) == {"all": (1000, 499_500)}
+    assert sum_batches(numbers, lambda batch: [(7, (len(batch), sum(batch["id"].to_pylist())))]) == {7: (1000, 499_500)}
 
 
 def test_the_command_line_publishes_a_result(spark, small_dir, tmp_path):
