@@ -20,7 +20,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     )
     parser.add_argument("job", choices=jobs, metavar="job", help="one of the jobs below")
     parser.add_argument("data_dir", help="the folder with the input tables, as <name>.parquet")
-    parser.add_argument("output_dir", nargs="?", help="where to publish the result and reports; without it, rows are shown")
+    parser.add_argument(
+        "output_dir", nargs="?", help="where to publish the result and reports; without it, rows are shown"
+    )
     options = parser.parse_args(arguments)
 
     logging.basicConfig()

@@ -121,7 +121,9 @@ class Indicators(Step):
         for name in columns:
             coded = {resample: set(levels[not self.one_hot :]) for resample, levels in learned[name].items()}
             for level in sorted(set().union(*coded.values())):
-                is_coded = stack.per_resample({r: int(level in levels) for r, levels in coded.items()}, "double", default=0)
+                is_coded = stack.per_resample(
+                    {r: int(level in levels) for r, levels in coded.items()}, "double", default=0
+                )
                 names.append(f"{name}_{level}")
                 flags.append(f"double({quote(name)} = {text(level)}) * {is_coded}")
         if len(names) > MAX_WIDE_COLUMNS:

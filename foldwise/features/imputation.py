@@ -143,7 +143,9 @@ class FillNeighbours(Step):
         )
         mean = "try_divide(aggregate(neighbours, 0D, (total, n) -> total + n._number), size(neighbours))"
         votes = struct(rarity="-size(filter(neighbours, other -> other._level = n._level))", level="n._level")
-        guesses = project(found, [*row, GROUP], _number=mean, _level=f"array_min(transform(neighbours, n -> {votes})).level")
+        guesses = project(
+            found, [*row, GROUP], _number=mean, _level=f"array_min(transform(neighbours, n -> {votes})).level"
+        )
         types, fills, filled = dict(stack.rows.dtypes), {}, {}
         for position, name in enumerate(columns):
             guess = "_number" if kind_of(stack.rows, name) == "numeric" else f"cast(_level AS {types[name]})"

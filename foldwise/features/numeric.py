@@ -43,7 +43,9 @@ class Standardise(Step):
 
     def apply(self, stack: Stack, columns: Sequence[str], learned: dict) -> Stack:
         def standardised(name: str) -> str:
-            mean, spread = (stack.per_resample({r: pair[i] for r, pair in learned[name].items()}, "double") for i in (0, 1))
+            mean, spread = (
+                stack.per_resample({r: pair[i] for r, pair in learned[name].items()}, "double") for i in (0, 1)
+            )
             value = f"double({quote(name)})"
             return f"if({spread} > 0, ({value} - {mean}) / {spread}, {value} * 0 + {number(self.if_constant)})"
 

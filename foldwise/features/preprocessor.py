@@ -91,5 +91,7 @@ class Preprocessor:
         """Every row of ``df`` with its other columns, followed by the processed predictors."""
         stack = self.stack_of(df)
         others = [name for name in df.columns if name not in self.input_types and name not in stack.predictors]
-        columns = {name: f"{SOURCE}.{quote(name)}" for name in others} | {name: quote(name) for name in stack.predictors}
+        columns = {name: f"{SOURCE}.{quote(name)}" for name in others} | {
+            name: quote(name) for name in stack.predictors
+        }
         return project(stack.rows, [], **columns)

@@ -133,7 +133,9 @@ class Model:
     def per_row(self, function: RowFunction, width: int, where: str = "true") -> Column:
         """An array of ``width`` values per row; nulls for rows that are incomplete, not wanted or without a fit."""
         call = partial(_per_row, self._shared, function, width)
-        return batch_call(SparkSession.active(), call, "array<double>", f"if({where}, {RESAMPLE}, -1)", self.encoding.inputs)
+        return batch_call(
+            SparkSession.active(), call, "array<double>", f"if({where}, {RESAMPLE}, -1)", self.encoding.inputs
+        )
 
     @cached_property
     def _shared(self) -> Broadcast:
@@ -141,7 +143,9 @@ class Model:
         return SparkSession.active().sparkContext.broadcast(fits)
 
 
-def _per_row(fits: Broadcast, function: RowFunction, width: int, resamples: pa.Array, inputs: pa.StructArray) -> pa.Array:
+def _per_row(
+    fits: Broadcast, function: RowFunction, width: int, resamples: pa.Array, inputs: pa.StructArray
+) -> pa.Array:
     results = np.full((len(inputs), width), np.nan)
     for resample, rows in positions_by_value(resamples.to_numpy()):
         if resample in fits.value:

@@ -56,7 +56,9 @@ class Design:
             raise ValueError(f"The text predictors have more than {MAX_INDICATORS:,} levels; pool the rare ones first.")
         if needs.max_bins and numeric:
             edges = _bin_edges(stack, encodings, numeric, min(needs.max_bins, MAX_BINS))
-            encodings = {resample: replace(found, edges=edges.get(resample, {})) for resample, found in encodings.items()}
+            encodings = {
+                resample: replace(found, edges=edges.get(resample, {})) for resample, found in encodings.items()
+            }
         return cls(stack, encodings, classes)
 
     def only(self, resamples: Iterable[int]) -> Design:
@@ -125,7 +127,9 @@ def _bin_edges(
     stack: Stack, encodings: dict[int, Encoding], numeric: Sequence[str], max_bins: int
 ) -> dict[int, dict[str, np.ndarray]]:
     """Bin edges from a keyed sample of bounded size. All rows are then binned by them and all are trained on."""
-    shares = {resample: _EDGE_SAMPLE_ROWS / max(found.n_fitted, _EDGE_SAMPLE_ROWS) for resample, found in encodings.items()}
+    shares = {
+        resample: _EDGE_SAMPLE_ROWS / max(found.n_fitted, _EDGE_SAMPLE_ROWS) for resample, found in encodings.items()
+    }
     sample = stack.fitting_rows.where(f"{uniform(SEED)} < {stack.per_resample(shares, 'double')}")
 
     def edges_of(rows):
@@ -139,7 +143,7 @@ def _bin_edges(
 
 
 def _quantile_edges(values: np.ndarray, max_bins: int) -> list[float]:
-    """Midpoints between neighbouring values at evenly spaced quantiles. Missing values sort last, into their own bin."""
+    """Midpoints between neighbouring values at evenly spaced quantiles. Missing values get a last bin."""
     distinct, counts = np.unique(values[np.isfinite(values)], return_counts=True)
     last = [math.inf] if 0 < counts.sum() < len(values) else []
     bins, after = max_bins - len(last), np.arange(len(distinct))

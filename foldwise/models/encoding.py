@@ -95,7 +95,9 @@ class Encoding:
             block.cells, block.cell_values = self._sparse_cells(inputs, levels)
         if self.needs.max_bins:
             codes = [np.searchsorted(self.edges[name], values) for name, values in zip(self.numeric, numbers.T)]
-            codes += [self.ordered_bins[name][code] if name in self.ordered_bins else code for name, code in levels.items()]
+            codes += [
+                self.ordered_bins[name][code] if name in self.ordered_bins else code for name, code in levels.items()
+            ]
             block.codes = np.array(codes or [np.zeros(block.size)], np.uint8)
         return block
 

@@ -56,7 +56,9 @@ def _closest(centres: np.ndarray, block: Block) -> np.ndarray:
 def _cluster(position: int, learner: KMeans) -> Procedure:
     rows = (yield partial(sample_rows, _START_SAMPLE_ROWS)).rows
     sample, random = Block(*rows.shape, numbers=rows), np.random.default_rng(learner.seed)
-    tries = [run_on_block(_lloyd(position, _spread_out(rows, learner.k, random)), sample) for _ in range(learner.restarts)]
+    tries = [
+        run_on_block(_lloyd(position, _spread_out(rows, learner.k, random)), sample) for _ in range(learner.restarts)
+    ]
     return (yield from _lloyd(position, min(tries, key=lambda found: found.within_ss.sum()).means))
 
 
@@ -75,7 +77,9 @@ def _lloyd(position: int, centres: np.ndarray) -> Procedure:
     for _ in range(MAX_PASSES):
         sizes, offsets, squares, moved, farthest = yield partial(_assignment_sums, centres, previous)
         shift = offsets / np.maximum(sizes, 1)[:, None]
-        found = Clusters([position], centres, centres + shift, sizes, np.maximum(squares - (shift * offsets).sum(axis=1), 0))
+        found = Clusters(
+            [position], centres, centres + shift, sizes, np.maximum(squares - (shift * offsets).sum(axis=1), 0)
+        )
         previous, centres = centres, found.means.copy()
         if not sizes.all() and farthest.priority[0] < 0:
             centres[sizes.argmin()] = farthest.rows[0]

@@ -116,7 +116,9 @@ def _elastic_net(group: dict[int, LinearRegression]) -> Procedure:
     scale, covariance = moments.scale()[:-1], moments.products / moments.n
     penalty, mixture = values_of(group, "penalty")[:, None], values_of(group, "mixture")[:, None]
     correlation = covariance[:-1, :-1] / np.outer(scale, scale)
-    slopes = _solve_penalised(correlation, covariance[:-1, -1] / scale, penalty * mixture, penalty * (1 - mixture)) / scale
+    slopes = _solve_penalised(
+        correlation, covariance[:-1, -1] / scale, penalty * mixture, penalty * (1 - mixture)
+    ) / scale
     intercepts = moments.mean[-1] - slopes @ moments.mean[:-1]
     return PenalisedFits(list(group), 0, intercepts[:, None], slopes[:, None, :], scale)
 

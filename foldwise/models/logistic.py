@@ -68,7 +68,9 @@ def _newton(group: dict[int, LogisticRegression], shares: np.ndarray) -> Procedu
             current, loss, (score, information), damping = trial, trial_loss, sums, 1.0
         else:
             damping /= 2
-    return Regression(list(group), 2, moments.n, centre, current, covariance, estimated, 2 * loss, 2 * null_loss, converged)
+    return Regression(
+        list(group), 2, moments.n, centre, current, covariance, estimated, 2 * loss, 2 * null_loss, converged
+    )
 
 
 def _newton_sums(centre: np.ndarray, coefficients: np.ndarray, block: Block) -> tuple[float, np.ndarray, np.ndarray]:
@@ -100,7 +102,9 @@ def _quasi_newton(group: dict[int, LogisticRegression], shares: np.ndarray) -> P
         return loss / moments.n + (ridge[problems] * points**2).sum(axis=1) / 2, gradient + ridge[problems] * points
 
     passes = values_of(group, "max_passes")
-    best = yield from minimise(evaluate, start.reshape(len(group), -1), penalty * mixture, passes, _QUASI_NEWTON_TOLERANCE)
+    best = yield from minimise(
+        evaluate, start.reshape(len(group), -1), penalty * mixture, passes, _QUASI_NEWTON_TOLERANCE
+    )
     return PenalisedFits(list(group), len(shares), *unscaled(best), scale)
 
 

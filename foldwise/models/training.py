@@ -70,7 +70,9 @@ def assess(design: Design, candidates: Sequence[Learner]) -> DataFrame:
     scored = model.with_scores(stack.rows.where(f"NOT {FITTED}"))
     each = derive(scored, {CANDIDATE: f"explode(sequence(0, {len(candidates) - 1}))"})
     width = model.encoding.n_outputs
-    return project(each, [RESAMPLE, CANDIDATE, *carried], **{SCORES: f"slice({SCORES}, {CANDIDATE} * {width} + 1, {width})"})
+    return project(
+        each, [RESAMPLE, CANDIDATE, *carried], **{SCORES: f"slice({SCORES}, {CANDIDATE} * {width} + 1, {width})"}
+    )
 
 
 @dataclass(frozen=True)
@@ -167,7 +169,9 @@ class _Work:
             outputs[complete] = np.round(total * _SUM_GRID) / _SUM_GRID
             columns = {name: contiguous(assessed[name]) for name in [RESAMPLE, *carried]}
             columns[CANDIDATE] = np.full(len(assessed), candidate, np.int32)
-            yield pa.record_batch(columns | {f"_output_{i}": pa.array(v, from_pandas=True) for i, v in enumerate(outputs.T)})
+            yield pa.record_batch(
+                columns | {f"_output_{i}": pa.array(v, from_pandas=True) for i, v in enumerate(outputs.T)}
+            )
 
 
 def _pieces(n_units: int, cores: int) -> int:
@@ -199,7 +203,9 @@ def _with_units(work: _Work, design: Design, carried: Sequence[str] = ()) -> Dat
 
 def _parts_from_passes(work: _Work, design: Design) -> Iterator[tuple[int, Part]]:
     spark, n_rows = design.stack.rows.sparkSession, sum(found.n_fitted for found in work.encodings.values())
-    n_partitions = max(min(n_rows // _MIN_PARTITION_ROWS, parallelism(spark)), math.ceil(n_rows / rows_per_task(spark)), 2)
+    n_partitions = max(
+        min(n_rows // _MIN_PARTITION_ROWS, parallelism(spark)), math.ceil(n_rows / rows_per_task(spark)), 2
+    )
     # A unit stays on as few partitions as balance allows, because each of them returns that unit's sums.
     per_unit = min(math.ceil(4 * n_partitions / work.n_units), n_partitions)
     place = f"int((_unit * {per_unit}L + pmod(shiftright({SEED}, 32), {per_unit})) % {n_partitions})"

@@ -68,8 +68,12 @@ class RandomForest(Learner):
     @classmethod
     def procedures(cls, candidates: Sequence[RandomForest], share: Share) -> list[Procedure]:
         layout = Layout.of(share.encoding)
-        groups = grouped(candidates, lambda c: (c.predictors_per_split(layout.n_predictors), c.min_leaf, c.bootstrap, c.seed))
-        return [_grow_batch(group, numbers, layout, share) for group in groups for numbers in _batches(group, layout, share)]
+        groups = grouped(
+            candidates, lambda c: (c.predictors_per_split(layout.n_predictors), c.min_leaf, c.bootstrap, c.seed)
+        )
+        return [
+            _grow_batch(group, numbers, layout, share) for group in groups for numbers in _batches(group, layout, share)
+        ]
 
 
 @dataclass(frozen=True)
@@ -192,7 +196,9 @@ class _Bootstrap:
 
 def _grow_batch(group: dict[int, RandomForest], numbers: np.ndarray, layout: Layout, share: Share) -> Procedure:
     users = {position: candidate for position, candidate in group.items() if candidate.trees > numbers[0]}
-    first, targets, rows = next(iter(users.values())), _Targets.of(share.encoding), share.encoding.n_fitted / share.shards
+    first, targets, rows = next(iter(users.values())), _Targets.of(
+        share.encoding
+    ), share.encoding.n_fitted / share.shards
     sizes, min_n, depths = (values_of(users, name) for name in ("trees", "min_n", "tree_depth"))
     min_gain = values_of(users, "cost_complexity") * targets.impurity_per_row * rows
     if len(numbers) > 1 and not first.bootstrap:
@@ -207,6 +213,8 @@ def _grow_batch(group: dict[int, RandomForest], numbers: np.ndarray, layout: Lay
         class_flags=bool(targets.class_shares),
     )
     seeds = stream_seeds(first.seed, numbers)
-    entries = _Bootstrap(seeds, targets, precision_for(rows)) if first.bootstrap else _Bootstrap(None, targets, np.float64)
+    entries = _Bootstrap(seeds, targets, precision_for(rows)) if first.bootstrap else _Bootstrap(
+        None, targets, np.float64
+    )
     trees = yield from grow(layout, stream_seeds(seeds, 0), limits, entries)
     return TreeBatch(list(users), trees, targets, np.searchsorted(numbers, sizes), sizes, min_n, depths, min_gain)

@@ -66,7 +66,9 @@ class Trees:
             deep = node >= self.first_node_at(depth)
             if np.count_nonzero(deep) < 0.6 * len(node):
                 leaf[moving], keep = node, deep.nonzero()[0]
-                node, row, moving = node.take(keep), row.take(keep), keep if len(node) == len(leaf) else moving.take(keep)
+                node, row, moving = node.take(keep), row.take(keep), keep if len(node) == len(leaf) else moving.take(
+                    keep
+                )
             if not len(node):
                 break
         leaf[moving] = node

@@ -116,7 +116,7 @@ class CellTree:
     def beyond_home(
         self, points: np.ndarray, radius: np.ndarray, metric: Metric, slack: float
     ) -> Iterator[tuple[int, np.ndarray]]:
-        """Each cell with the points from other cells that may have a neighbour in it. ``radius`` may shrink meanwhile."""
+        """Each cell with the outside points that may have a neighbour in it. ``radius`` may shrink meanwhile."""
         home, pending = self.home(points), [(0, np.arange(len(points)))]
         while pending:
             node, rows = pending.pop()

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from foldwise.functions.arrow import from_floats, positions_by_value, to_matrix
-from foldwise.functions.numbers import TIE_DECIMALS, is_finite, with_finite
+from foldwise.functions.numbers import TIE_DECIMALS, is_finite
 from foldwise.functions.sql import aggregate, array, constant, derive, number, project, quoted, text
 from foldwise.operators.joins import attach, join, lookup
 from foldwise.operators.quantiles import Distribution
@@ -46,7 +46,9 @@ def pearson(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> Da
     ship_package(df.sparkSession)
     parts = materialize(rows.mapInArrow(partial(_pair_sums, list(by)), schema))
     means = aggregate(parts, [*by, "_pair"], **{f"{v}_overall": f"try_divide(sum(n * {v}_mean), sum(n))" for v in "xy"})
-    xx, yy, xy = (f"sum({a}{b} + n * ({a}_mean - {a}_overall) * ({b}_mean - {b}_overall))" for a, b in ("xx", "yy", "xy"))
+    xx, yy, xy = (
+        f"sum({a}{b} + n * ({a}_mean - {a}_overall) * ({b}_mean - {b}_overall))" for a, b in ("xx", "yy", "xy")
+    )
     varies, names = "min(x_low) < max(x_high) AND min(y_low) < max(y_high)", constant(pairs, "array<array<string>>")
     found = aggregate(
         attach(parts, means, [*by, "_pair"]),

@@ -72,4 +72,6 @@ def _bytes_of(value: str, data_type: DataType) -> str:
     if isinstance(data_type, ArrayType):
         item = _bytes_of("_item", data_type.elementType)
         return f"8 + coalesce(aggregate({value}, 0L, (_sum, _item) -> _sum + {item}), 0)"
-    return "8" if isinstance(data_type, (NumericType, DatetimeType)) else f"8 + coalesce(octet_length(string({value})), 0)"
+    return "8" if isinstance(
+        data_type, (NumericType, DatetimeType)
+    ) else f"8 + coalesce(octet_length(string({value})), 0)"

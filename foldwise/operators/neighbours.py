@@ -60,7 +60,9 @@ def nearest(
     at_point = f"row_number() OVER (PARTITION BY xxhash64({POINT}), {GROUP}, {POINT} ORDER BY {quote(key)})"
     distinct = derive(donors, _at_point=at_point).where(f"_at_point <= {search.k}").drop("_at_point")
     sides = project(queries, [GROUP], _asks="true").union(project(donors, [GROUP], _asks="false"))
-    sizes = collect_bounded(aggregate(sides, [GROUP], queries="count_if(_asks)", donors="count_if(NOT _asks)"), "groups")
+    sizes = collect_bounded(
+        aggregate(sides, [GROUP], queries="count_if(_asks)", donors="count_if(NOT _asks)"), "groups"
+    )
     loads = {size[GROUP]: size.queries for size in sizes if size.queries}
     most_donors, most_queries = cell_rows(donors), rows_per_task(queries.sparkSession)
     if all(s.donors <= most_donors and s.queries <= most_queries for s in sizes if s.queries and s.donors):
@@ -139,7 +141,9 @@ class CellIndex:
     def with_cells(self, points: DataFrame) -> DataFrame:
         """Add each row's home ``CELL``; -1 for a group that has none."""
         shared = points.sparkSession.sparkContext.broadcast(self)
-        return points.withColumn(CELL, batch_call(points.sparkSession, partial(_home_cells, shared), "int", GROUP, POINT))
+        return points.withColumn(
+            CELL, batch_call(points.sparkSession, partial(_home_cells, shared), "int", GROUP, POINT)
+        )
 
     def bounded_by(self, placed: DataFrame) -> CellIndex:
         boxes = sum_batches(placed.select(CELL, POINT), _cell_boxes)
@@ -198,7 +202,10 @@ class _Search:
     def in_cells(self, visits: DataFrame, donors: DataFrame, loads: dict[int, int]) -> DataFrame:
         """Search each visit among the donors of its cell. A cell with many visits is served by several tasks."""
         spark, total = visits.sparkSession, sum(loads.values())
-        per_task = min(max(math.ceil(total / parallelism(spark) / min(len(loads) or 1, 3)), _MIN_QUERIES_PER_TASK), cell_rows(visits))
+        per_task = min(
+            max(math.ceil(total / parallelism(spark) / min(len(loads) or 1, 3)), _MIN_QUERIES_PER_TASK),
+            cell_rows(visits),
+        )
         counts = np.zeros(max(loads, default=0) + 2, int)
         counts[np.array(list(loads), int) + 1] = [math.ceil(load / per_task) for load in loads.values()]
         # Tasks are numbered cell by cell, from cell -1 on; the list is as short as the cell index.

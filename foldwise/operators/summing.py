@@ -71,7 +71,7 @@ def _unpack(batch: pa.RecordBatch) -> Iterator[tuple[int, Any]]:
 
 @dataclass(frozen=True)
 class Moments:
-    """Column means with centred cross-products, or only squares, merged without loss of precision (Chan et al. 1979)."""
+    """Column means with centred cross-products, or only squares, merged stably (Chan et al. 1979)."""
 
     n: int
     mean: np.ndarray

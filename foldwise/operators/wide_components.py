@@ -60,7 +60,9 @@ class WideComponents:
     def loadings(self) -> DataFrame:
         """(column, component, loading) for all matrix columns that are not constant."""
         onto_axes = partial(_loadings, self.axes / self.singular_values, self.fill)
-        loaded = self.records.withColumn("_all", batch_call(self.records.sparkSession, onto_axes, "array<double>", "_entries"))
+        loaded = self.records.withColumn(
+            "_all", batch_call(self.records.sparkSession, onto_axes, "array<double>", "_entries")
+        )
         long = materialize(loaded.selectExpr(quote(self.column), "posexplode_outer(_all) AS (_axis, loading)"))
         return project(long.where("loading IS NOT NULL"), [self.column], component="_axis + 1", loading="loading")
 

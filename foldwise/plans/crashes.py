@@ -93,14 +93,16 @@ def crash_injury_mix(spark: SparkSession, data_dir: str, run_date: date = RUN_DA
     crashes = recent_crashes(spark, data_dir, run_date, "crash_date", "first_crash_type")
     dated = derive(crashes, weekday=calendar_part("crash_date", "weekday"))
     shares = with_share(level_counts(dated, ["weekday", "first_crash_type"], ["injuries"]), ["feature", "injuries"])
-    return derive(with_total(shares, ["feature", "level"], "level_total"), common=f"level_total > {COMMON_LEVEL_CRASHES}")
+    return derive(
+        with_total(shares, ["feature", "level"], "level_total"), common=f"level_total > {COMMON_LEVEL_CRASHES}"
+    )
 
 
 @job
 def crash_weekly_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Bring a stored table of weekly crash and injury counts up to date with the feed. A rerun resumes where it stopped."""
+    """Bring a stored table of weekly crash and injury counts up to date with the feed; a rerun resumes."""
     outputs = Outputs(spark, output_dir, "crash_weekly_stream")
     feed = stream_table(spark, data_dir, "crashes", OUTCOME_SCHEMA, files_per_batch)
     weeks = running_aggregates(
@@ -132,7 +134,7 @@ def crash_top_levels(spark: SparkSession, data_dir: str, count: int = 15) -> Dat
 
 @job
 def crash_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every column of the raw feed exactly: completeness, distinct values, moments, quartiles and text lengths."""
+    """Profile every column of the raw feed exactly: gaps, distinct values, moments, quartiles and text lengths."""
     return column_profile(read_table(spark, data_dir, "crashes"))
 
 
@@ -140,7 +142,9 @@ def crash_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def crash_approx_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the raw feed per year from sketches, in one scan, for when the exact profile costs too much."""
     feed = read_table(spark, data_dir, "crashes")
-    return approximate_profile(derive(feed, crash_year=calendar_part("crash_date", "year")), feed.columns, ["crash_year"])
+    return approximate_profile(
+        derive(feed, crash_year=calendar_part("crash_date", "year")), feed.columns, ["crash_year"]
+    )
 
 
 @job

@@ -42,7 +42,12 @@ HAS_PRICE = f"coalesce({is_finite('sale_price')}, false)"
 # Top-quality houses that sold for less than this log price are outliers.
 CHEAP_LOG_PRICE = 12.2
 # The level that a missing value stands for.
-LEVELS_FOR_MISSING = {"mas_vnr_type": "BrkFace", "bsmt_qual": "NoBsmt", "kitchen_qual": "TA", "garage_finish": "NoGarage"}
+LEVELS_FOR_MISSING = {
+    "mas_vnr_type": "BrkFace",
+    "bsmt_qual": "NoBsmt",
+    "kitchen_qual": "TA",
+    "garage_finish": "NoGarage",
+}
 # Levels that are rare or priced alike, with the name that they share.
 MERGED_LEVELS = {
     "neighborhood": {"BrelmSovik": ["Brelm", "Sovik"], "NurrowMaldry": ["Nurrow", "Maldry"]},
@@ -99,7 +104,9 @@ def measured_houses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def with_features(houses: DataFrame) -> DataFrame:
     """Drop the outliers and add or recode the columns in ``FEATURES``. Fills and bins are learned on priced houses."""
-    kept = with_log_price(nan_to_null(houses)).where(f"(overall_qual = 10 AND log_price < {CHEAP_LOG_PRICE}) IS NOT TRUE")
+    kept = with_log_price(nan_to_null(houses)).where(
+        f"(overall_qual = 10 AND log_price < {CHEAP_LOG_PRICE}) IS NOT TRUE"
+    )
     values = Distribution.of(to_long(kept.where(TRAIN), ["total_bsmt_sf", "year_remod_add"]), "value", ["column_name"])
     learned = dict(values.summary([0, 0.5]).select("column_name", "quantiles").collect())
     _, median_basement = learned.get("total_bsmt_sf", (None, None))
@@ -154,7 +161,9 @@ def house_variance_screen(spark: SparkSession, data_dir: str) -> DataFrame:
 def house_level_price_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the levels of every categorical column by mean log price, with confidence bounds."""
     houses = priced_houses(spark, data_dir)
-    return level_means(houses, [*TEXT.but("split").of(houses), "overall_qual", "overall_cond", "fireplaces"], "log_price")
+    return level_means(
+        houses, [*TEXT.but("split").of(houses), "overall_qual", "overall_cond", "fireplaces"], "log_price"
+    )
 
 
 @job
@@ -212,13 +221,17 @@ def _projected(spark: SparkSession, data_dir: str, outputs: Outputs, projection:
 @job
 def house_pca_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Project unpriced houses on the first four principal components of the priced ones."""
-    return _projected(spark, data_dir, Outputs(spark, output_dir, "house_pca_scores"), PrincipalComponents(components=4))
+    return _projected(
+        spark, data_dir, Outputs(spark, output_dir, "house_pca_scores"), PrincipalComponents(components=4)
+    )
 
 
 @job
 def house_pls_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Project unpriced houses on the four partial least squares components that best follow log price."""
-    return _projected(spark, data_dir, Outputs(spark, output_dir, "house_pls_scores"), PartialLeastSquares(components=4))
+    return _projected(
+        spark, data_dir, Outputs(spark, output_dir, "house_pls_scores"), PartialLeastSquares(components=4)
+    )
 
 
 @job

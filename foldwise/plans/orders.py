@@ -20,7 +20,9 @@ def order_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     totals = aggregate(lines, ["l_orderkey"], qty="sum(l_quantity)", revenue="sum(l_extendedprice)").dropna()
     orders, customers = read_table(spark, data_dir, "orders"), read_table(spark, data_dir, "customer")
     segmented = orders.join(customers, orders.o_custkey == customers.c_custkey)
-    return totals.join(segmented, totals.l_orderkey == orders.o_orderkey).select("o_orderkey", "c_mktsegment", "qty", "revenue")
+    return totals.join(segmented, totals.l_orderkey == orders.o_orderkey).select(
+        "o_orderkey", "c_mktsegment", "qty", "revenue"
+    )
 
 
 @job

@@ -2,7 +2,8 @@ WITH located AS (
     SELECT DISTINCT * FROM crashes
     WHERE injuries_total IS NOT NULL AND isfinite(latitude) AND isfinite(longitude) AND latitude > 0
 ), frame AS (
-    SELECT min(longitude) AS west, max(longitude) - west AS width, min(latitude) AS south, max(latitude) - south AS height
+    SELECT min(longitude) AS west, max(longitude) - west AS width, min(latitude) AS south,
+        max(latitude) - south AS height
     FROM located
 ), centres AS (
     SELECT c::INT AS hex_col, r::INT AS hex_row, c + abs(r) % 2 / 2 AS u, r * (sqrt(3) / 2) AS v

@@ -2,7 +2,8 @@ WITH past AS (
     SELECT DISTINCT * FROM crashes WHERE crash_date < TIMESTAMP '2024-01-01'
 ), common AS (
     SELECT name, level
-    FROM past UNPIVOT (level FOR name IN (weather_condition, first_crash_type, trafficway_type, prim_contributory_cause))
+    FROM past
+        UNPIVOT (level FOR name IN (weather_condition, first_crash_type, trafficway_type, prim_contributory_cause))
     GROUP BY name, level
     QUALIFY 20 * count(*) >= sum(count(*)) OVER (PARTITION BY name)
 )

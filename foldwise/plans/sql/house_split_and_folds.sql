@@ -1,5 +1,6 @@
 WITH strata AS (
-    SELECT id, 1 + len([q FOR q IN quantile_cont(sale_price, [0.25, 0.5, 0.75]) OVER () IF q < sale_price])::INT AS stratum
+    SELECT id,
+        1 + len([q FOR q IN quantile_cont(sale_price, [0.25, 0.5, 0.75]) OVER () IF q < sale_price])::INT AS stratum
     FROM house_sales WHERE isfinite(sale_price)
 ), sides AS (
     SELECT *, CASE WHEN floor(0.75 * count(*) OVER (PARTITION BY stratum)) >= row_number() OVER (

@@ -1,7 +1,8 @@
 WITH counts AS (
     SELECT price_range, word, count(*) AS n
     FROM (
-        SELECT price_range, lower(unnest(regexp_extract_all(description, '[\p{L}\p{Nd}]+(?:''[\p{L}\p{Nd}]+)*'))) AS word
+        SELECT price_range,
+            lower(unnest(regexp_extract_all(description, '[\p{L}\p{Nd}]+(?:''[\p{L}\p{Nd}]+)*'))) AS word
         FROM home_listings WHERE price_range IS NOT NULL)
     GROUP BY ALL
 ), shrunk AS (

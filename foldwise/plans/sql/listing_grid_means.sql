@@ -7,7 +7,8 @@ WITH binned AS (
     FROM home_listings WHERE isfinite(longitude) AND isfinite(latitude)
 )
 SELECT x_bin, y_bin, count(*) AS n, avg(try_cast(regexp_extract(price_range, '[0-9]+') AS DOUBLE)) AS mean_price,
-    avg(avg_school_rating) FILTER (isfinite(avg_school_rating)) AS mean_school_rating, avg(year_built) AS mean_year_built,
+    avg(avg_school_rating) FILTER (isfinite(avg_school_rating)) AS mean_school_rating,
+        avg(year_built) AS mean_year_built,
     avg(CASE WHEN isfinite(lot_size_sq_ft) AND lot_size_sq_ft > 0 THEN ln(lot_size_sq_ft) END) AS mean_log_lot
 FROM binned
 GROUP BY ALL

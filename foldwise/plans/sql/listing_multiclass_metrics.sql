@@ -9,7 +9,8 @@ WITH used AS (
     SELECT *, truth = band AS actual, row_number() OVER (PARTITION BY uid ORDER BY chance DESC, band) = 1 AS predicted
     FROM chances
 ), per_band AS (
-    SELECT avg(predicted::INT) FILTER (actual) AS sensitivity, avg(1 - predicted::INT) FILTER (NOT actual) AS specificity,
+    SELECT avg(predicted::INT) FILTER (actual) AS sensitivity,
+        avg(1 - predicted::INT) FILTER (NOT actual) AS specificity,
         avg(actual::INT) FILTER (predicted) AS ppv
     FROM scored GROUP BY band
 ), per_pair AS (

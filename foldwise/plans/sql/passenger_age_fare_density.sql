@@ -9,7 +9,8 @@ WITH used AS (
             * pow(count(*), -0.2) AS wy
     FROM used GROUP BY ALL HAVING min(x) < max(x) AND min(y) < max(y)
 ), grid AS (
-    SELECT i::INT AS age_point, j::INT AS fare_point, x0 + i * (x1 - x0) / 99 AS age, y0 + j * (y1 - y0) / 99 AS log_fare
+    SELECT i::INT AS age_point, j::INT AS fare_point, x0 + i * (x1 - x0) / 99 AS age,
+        y0 + j * (y1 - y0) / 99 AS log_fare
     FROM (SELECT min(x) AS x0, max(x) AS x1, min(y) AS y0, max(y) AS y1 FROM used), range(100) a(i), range(100) b(j)
 )
 SELECT sex, survived, grid.*,

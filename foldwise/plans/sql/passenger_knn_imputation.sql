@@ -20,7 +20,8 @@ WITH known AS (
 ), filled AS (
     SELECT passenger_id, (age IS NULL)::INT + (fare IS NULL)::INT + (embarked IS NULL)::INT AS gaps,
         coalesce(age, near_age) AS age, coalesce(fare, near_fare) AS fare,
-        coalesce(embarked, list_min([{'rarity': -len([o FOR o IN ports IF o = p]), 'port': p} FOR p IN ports]).port) AS port
+        coalesce(embarked,
+            list_min([{'rarity': -len([o FOR o IN ports IF o = p]), 'port': p} FOR p IN ports]).port) AS port
     FROM known LEFT JOIN fills USING (passenger_id)
 )
 SELECT passenger_id, age, fare, port AS embarked,

@@ -17,5 +17,6 @@ WITH tidy AS (
     FROM tidy
 )
 SELECT * REPLACE (CASE WHEN isfinite(arrival_delay_in_minutes) THEN arrival_delay_in_minutes
-    ELSE avg(arrival_delay_in_minutes) FILTER (isfinite(arrival_delay_in_minutes)) OVER () END AS arrival_delay_in_minutes)
+    ELSE avg(arrival_delay_in_minutes) FILTER (isfinite(arrival_delay_in_minutes)) OVER ()
+        END AS arrival_delay_in_minutes)
 FROM answers

@@ -20,8 +20,10 @@ WITH tidy AS (
     FROM numbers
     WHERE satisfaction IS NOT NULL AND x IS NOT NULL AND (name IN ('age', 'flight_distance') OR name LIKE '%delay%')
 )
-SELECT feature, satisfaction, b::INT AS bin, low + b * width / bins AS bin_low, low + (b + 1) * width / bins AS bin_high,
-    count(*) FILTER (least(floor(bins * (x - low) / width), bins - 1) = b) AS n, n / (count(*) * width / bins) AS density
+SELECT feature, satisfaction, b::INT AS bin, low + b * width / bins AS bin_low,
+    low + (b + 1) * width / bins AS bin_high,
+    count(*) FILTER (least(floor(bins * (x - low) / width), bins - 1) = b) AS n,
+        n / (count(*) * width / bins) AS density
 FROM ranged JOIN range(40) r(b) ON b < bins
 WHERE width > 0
 GROUP BY feature, satisfaction, b, low, width, bins

@@ -17,7 +17,8 @@ WITH tidy AS (
 ), known AS (
     SELECT name AS feature, satisfaction, x FROM numbers WHERE satisfaction IS NOT NULL AND x IS NOT NULL
 ), quartiles AS (
-    SELECT feature, satisfaction, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median, quantile_cont(x, 0.75) AS q3
+    SELECT feature, satisfaction, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median,
+        quantile_cont(x, 0.75) AS q3
     FROM known GROUP BY ALL
 ), fenced AS (
     SELECT *, x BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1) AS inside

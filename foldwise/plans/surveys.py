@@ -71,7 +71,9 @@ def survey_satisfaction_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     traits = ["gender", "customer_type", "type_of_travel", "age_group"]
     ratings = ["gate_location", "online_boarding", "seat_comfort", "departure_arrival_time_convenient"]
     answers = labelled_answers(spark, data_dir).withColumn("age_group", band("age", AGE_LIMITS, AGE_LABELS))
-    counts = level_counts(answers.fillna(MISSING_LABEL, "travel_class"), traits + ratings, ["travel_class", "satisfaction"])
+    counts = level_counts(
+        answers.fillna(MISSING_LABEL, "travel_class"), traits + ratings, ["travel_class", "satisfaction"]
+    )
     return with_share(counts, ["feature", "level", "travel_class"])
 
 
@@ -118,7 +120,9 @@ def survey_delay_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
     tests = derive(lines, statistic="try_divide(estimate, std_error)", r_squared="1 - try_divide(rss, tss)")
     tests = tests.withColumn("p_value", p_value(spark, "statistic", "n - 2"))
     numbers = ["estimate", "std_error", "statistic", "p_value", "r_squared", "sigma"]
-    return project(tests, ["predictor", "term", "n"], **{name: f"if(n > 2 AND tss > 0, {name}, null)" for name in numbers})
+    return project(
+        tests, ["predictor", "term", "n"], **{name: f"if(n > 2 AND tss > 0, {name}, null)" for name in numbers}
+    )
 
 
 @job

@@ -42,7 +42,9 @@ def weigh_off_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the scraped results of giant pumpkin contests into typed rows, one per input row."""
     pumpkins = read_table(spark, data_dir, "weigh_offs").where(piece("id", 1) == "P")
     numbers = (parse_number(name).alias(name) for name in ("weight_lbs", "ott", "place"))
-    return pumpkins.select(parse_number(piece("id", 0)).try_cast("int").alias("contest_year"), *numbers, "country", "gpc_site")
+    return pumpkins.select(
+        parse_number(piece("id", 0)).try_cast("int").alias("contest_year"), *numbers, "country", "gpc_site"
+    )
 
 
 def measured_pumpkins(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +72,9 @@ def weigh_off_country_boxplots(spark: SparkSession, data_dir: str) -> DataFrame:
 def weigh_off_site_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The heaviest pumpkins of each site and year, ties kept, under a machine-friendly name for that contest."""
     weighed = weigh_off_clean(spark, data_dir).dropna(subset=["gpc_site", "contest_year", "weight_lbs"])
-    records = filter_by_group(weighed, ["gpc_site", "contest_year"], "weight_lbs = heaviest", heaviest="max(weight_lbs)")
+    records = filter_by_group(
+        weighed, ["gpc_site", "contest_year"], "weight_lbs = heaviest", heaviest="max(weight_lbs)"
+    )
     return records.select(snake_case(label("gpc_site", "contest_year")).alias("contest"), "*").drop("place")
 
 
@@ -105,7 +109,9 @@ def weigh_off_model_comparison(spark: SparkSession, data_dir: str, output_dir: s
     """Compare a forest, adaptive hinge regression and a spline regression of weight on shared folds."""
     keyed = with_quartile(materialize(with_row_key(measured_pumpkins(spark, data_dir))), "weight_lbs")
     pumpkins = materialize_spread(with_split_and_folds(keyed, "row_key", 10, ["stratum"]))
-    train, forest = pumpkins.where(TRAIN), _weight_model("weight_lbs", RandomForest(trees=1000, min_n=5), rare_below=0.02)
+    train, forest = pumpkins.where(TRAIN), _weight_model(
+        "weight_lbs", RandomForest(trees=1000, min_n=5), rare_below=0.02
+    )
     spline = forest.using(LinearRegression(), BSpline(["ott"]))
     models = {"forest": forest, "mars": forest.using(HingeRegression()), "spline": spline}
     compared = Resampling.given_folds(train, "row_key", 10, "fold").compare(models)
@@ -118,15 +124,19 @@ def weigh_off_model_comparison(spark: SparkSession, data_dir: str, output_dir: s
 
 @job
 def weigh_off_spline_df_tuning(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Tune a natural spline's degrees of freedom on bootstrap samples and pick the simplest adequate one by two rules."""
-    pumpkins = Holdout.by_quartile(with_row_key(measured_pumpkins(spark, data_dir).select("ott", "weight_lbs")), "row_key", "ott")
+    """Tune a natural spline's flexibility on bootstrap samples and pick the simplest adequate one by two rules."""
+    pumpkins = Holdout.by_quartile(
+        with_row_key(measured_pumpkins(spark, data_dir).select("ott", "weight_lbs")), "row_key", "ott"
+    )
     spline = Workflow("row_key", "weight_lbs", ["ott"], LinearRegression(), [NaturalSpline(["ott"], deg_free=3)])
     trials = pumpkins.bootstraps(25).tune(spline, regular_grid(deg_free=[1, 2, 3, 5, 7, 10]))
     Outputs(spark, output_dir, "weigh_off_spline_df_tuning").report(
         test_metrics=spline.fit(pumpkins.train).assess(pumpkins.test).metrics
     )
     flexibility = itemgetter("deg_free")
-    choices = trials.simplest_within_percent("rmse", 5, flexibility), trials.simplest_within_one_std_err("rmse", flexibility)
+    choices = trials.simplest_within_percent("rmse", 5, flexibility), trials.simplest_within_one_std_err(
+        "rmse", flexibility
+    )
     rsq = {standing.candidate: standing.mean for standing in trials.ranking("rsq")}
     rows = [
         (flexibility(trials.candidates[number]), mean, std_err, rsq[number], *(number == choice for choice in choices))

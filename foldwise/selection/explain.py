@@ -122,13 +122,15 @@ def with_leaf(fitted: FittedWorkflow, df: DataFrame) -> DataFrame:
 
 def leaf_regions(fitted: FittedWorkflow, df: DataFrame) -> DataFrame:
     """Per leaf of a decision tree: its rows in ``df``, its prediction, and the range of each predictor over them."""
-    ends = {f"{name}_{end}": f"{end}({quote(name)})" for name in fitted.preprocessor.input_types for end in ("min", "max")}
+    ends = {
+        f"{name}_{end}": f"{end}({quote(name)})" for name in fitted.preprocessor.input_types for end in ("min", "max")
+    }
     predicted = {name: f"max({name})" for name in (("pred_class", "prob") if fitted.outcome.classes else ("pred",))}
     return aggregate(fitted.transform(with_leaf(fitted, df)), ["leaf"], n="count(*)", **predicted, **ends)
 
 
 def tree_rules(fitted: FittedWorkflow) -> DataFrame:
-    """A decision tree's nodes: the ``rule`` that leads there from the ``parent``, its fitting rows and its prediction."""
+    """A decision tree's nodes: the ``rule`` that leads there from the ``parent``, its rows and its prediction."""
     rows, encoding = [], fitted.model.encoding
     for part in fitted.model.whole_fit:
         trees, layout, origins = part.trees, Layout.of(encoding), {0: (None, None)}

@@ -18,7 +18,7 @@ _DESIGNS_TRIED = 200
 
 @dataclass(frozen=True)
 class Range:
-    """Values from ``low`` to ``high``: whole numbers if both ends are, and evenly spread in the logarithm with ``log``."""
+    """Values from ``low`` to ``high``: whole numbers if both ends are, or even in the logarithm with ``log``."""
 
     low: float
     high: float

@@ -31,7 +31,9 @@ class Holdout:
         return cls(materialize_spread(with_split(df, key, strata, train_share, seed)), key, strata, seed)
 
     @classmethod
-    def by_quartile(cls, df: DataFrame, key: str, column: str, train_share: float = 0.75, seed: int = DEFAULT_SEED) -> Holdout:
+    def by_quartile(
+        cls, df: DataFrame, key: str, column: str, train_share: float = 0.75, seed: int = DEFAULT_SEED
+    ) -> Holdout:
         """Stratify by the quartiles of a numeric column."""
         return cls.of(with_quartile(materialize(df), column, "_quartile"), key, ["_quartile"], train_share, seed)
 

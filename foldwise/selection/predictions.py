@@ -82,10 +82,14 @@ class Predictions:
         if unknown:
             raise ValueError(f"These metrics do not exist for this kind of outcome: {', '.join(sorted(unknown))}")
         wanted = (([name for name in names if name in family], compute) for family, compute in families.items())
-        return stack_tables([to_long(compute(), some, self.by, "metric", "estimate") for some, compute in wanted if some])
+        return stack_tables(
+            [to_long(compute(), some, self.by, "metric", "estimate") for some, compute in wanted if some]
+        )
 
     def confusion(self) -> DataFrame:
-        return metrics.confusion_matrix(self.rows, quote(self.outcome.name), "pred_class", self.outcome.classes, self.by)
+        return metrics.confusion_matrix(
+            self.rows, quote(self.outcome.name), "pred_class", self.outcome.classes, self.by
+        )
 
     def mean_confusion(self) -> DataFrame:
         """The confusion matrix averaged over resamples."""

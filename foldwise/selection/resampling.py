@@ -38,7 +38,9 @@ class Resampling:
 
     @classmethod
     def folds(
-        cls, train: DataFrame, key: str, count: int = 10, strata: Sequence[str] = (), repeats: int = 1, seed: int = DEFAULT_SEED
+        cls, train: DataFrame, key: str, count: int = 10, strata: Sequence[
+            str
+        ] = (), repeats: int = 1, seed: int = DEFAULT_SEED
     ) -> Resampling:
         """Cross-validation; each of the ``repeats`` deals new folds."""
         columns = [f"_fold_{repeat}" for repeat in range(repeats)]
@@ -148,7 +150,9 @@ class Resampling:
             return self._done[key]
 
 
-def with_spatial_folds(df: DataFrame, key: str, coordinates: Sequence[str], count: int, name: str = "fold") -> DataFrame:
+def with_spatial_folds(
+    df: DataFrame, key: str, coordinates: Sequence[str], count: int, name: str = "fold"
+) -> DataFrame:
     """Add folds that are k-means clusters of the coordinates, so that assessed rows lie away from fitted ones."""
     clustered = Workflow(key, None, coordinates, KMeans(count)).fit(df).transform(df)
     return project(clustered, df.columns, **{name: "int(pred)"})

@@ -65,10 +65,12 @@ class Trials:
         return sorted(standings, key=lambda standing: _loss(metric, standing))
 
     def best(self, metric: str, among: Sequence[int] | None = None) -> int:
-        return next(standing.candidate for standing in self.ranking(metric) if among is None or standing.candidate in among)
+        return next(
+            standing.candidate for standing in self.ranking(metric) if among is None or standing.candidate in among
+        )
 
     def simplest_within_one_std_err(self, metric: str, complexity: Callable[[Candidate], float]) -> int:
-        """The least complex candidate whose mean is within the best one's standard error of it (Breiman et al. 1984)."""
+        """The least complex candidate whose mean is within one standard error of the best (Breiman et al. 1984)."""
         return self._simplest_within(metric, self.ranking(metric)[0].std_err or 0, complexity)
 
     def simplest_within_percent(self, metric: str, percent: float, complexity: Callable[[Candidate], float]) -> int:
@@ -108,12 +110,16 @@ class Trials:
         example = next(iter(self.candidates.values()))
         parameters = [f"{quote(name)} {_SQL_TYPES[type(value)]}" for name, value in example.items()]
         widened = [(number, *(self.candidates[number][name] for name in example), *rest) for number, *rest in rows]
-        return local_table(self.predictions.rows.sparkSession, widened, ", ".join(["candidate int", *parameters, schema]))
+        return local_table(
+            self.predictions.rows.sparkSession, widened, ", ".join(["candidate int", *parameters, schema])
+        )
 
 
 def _standing(number: int, values: Sequence[float]) -> Standing:
     n = len(values)
-    return Standing(number, float(np.mean(values)) if n else None, n, float(np.std(values, ddof=1) / n**0.5) if n > 1 else None)
+    return Standing(
+        number, float(np.mean(values)) if n else None, n, float(np.std(values, ddof=1) / n**0.5) if n > 1 else None
+    )
 
 
 def _loss(metric: str, standing: Standing) -> float:

@@ -57,7 +57,9 @@ class Workflow:
         return Design.learn(prepared, self.learner.needs, known)
 
     def fit(self, train: DataFrame) -> FittedWorkflow:
-        preprocessor, stack = Preprocessor.fit_with_last_input(train, self.key, self.predictors, self.steps, self.outcome)
+        preprocessor, stack = Preprocessor.fit_with_last_input(
+            train, self.key, self.predictors, self.steps, self.outcome
+        )
         design = self.design_of(preprocessor.steps[-1].apply(stack) if self.steps else stack)
         outcome = Outcome(self.outcome, design.classes, self.event)
         return FittedWorkflow(preprocessor, self.learner, fit(design, [self.learner]), outcome)
@@ -85,7 +87,9 @@ class FittedWorkflow:
         """Score with a ``status``: a request with a null or NaN predictor is 'rejected' and gets null predictions."""
         self.preprocessor.check_inputs(requests)
         given = [
-            f"{quote(name)} IS NOT NULL" + (f" AND NOT isnan({quote(name)})" if data_type in ("double", "float") else "")
+            f"{quote(name)} IS NOT NULL" + (
+                f" AND NOT isnan({quote(name)})" if data_type in ("double", "float") else ""
+            )
             for name, data_type in self.preprocessor.input_types.items()
         ]
         scored = self.transform(derive(requests, status=f"if({' AND '.join(given)}, 'scored', 'rejected')"))

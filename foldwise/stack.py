@@ -25,7 +25,7 @@ WHOLE = 0
 class Stack:
     """Rows tagged with their ``RESAMPLE``, whether they are ``FITTED`` or assessed there, and a random ``SEED``.
 
-    A plain fit is a stack with the single resample ``WHOLE``. ``vocabularies`` names the entries of sparse word columns.
+    A plain fit is a stack with the single resample ``WHOLE``. ``vocabularies`` names the words of sparse columns.
     """
 
     rows: DataFrame
@@ -36,7 +36,9 @@ class Stack:
     vocabularies: Mapping[str, Sequence[str]] = field(default_factory=dict)
 
     @classmethod
-    def of(cls, df: DataFrame, key: str, resamples: Iterable[int], resample: str, fitted: str, copy: str = "0") -> Stack:
+    def of(
+        cls, df: DataFrame, key: str, resamples: Iterable[int], resample: str, fitted: str, copy: str = "0"
+    ) -> Stack:
         """Tag rows by SQL expressions. ``copy`` tells apart the copies of a row within one resample."""
         tags = {RESAMPLE: f"int({resample})", FITTED: fitted, SEED: f"xxhash64({quote(key)}, int({copy}))"}
         return cls(derive(df, tags), key, tuple(resamples))
@@ -92,7 +94,9 @@ class Stack:
     def gather(table: DataFrame, columns: Sequence[str], value: str) -> dict[str, dict[int, list]]:
         """The sorted values in a small table (RESAMPLE, column_name, value), by column and then by resample."""
         gathered = {name: {} for name in columns}
-        for name, resample, found in sorted(collect_bounded(table.select("column_name", RESAMPLE, value), f"learned {value}s")):
+        for name, resample, found in sorted(
+            collect_bounded(table.select("column_name", RESAMPLE, value), f"learned {value}s")
+        ):
             gathered[name].setdefault(resample, []).append(found)
         return gathered
 

@@ -23,7 +23,7 @@ def running_aggregates(feed: DataFrame, key: str, by: Sequence[str], /, **aggreg
 
 
 def upsert(changes: DataFrame, table: str, by: Sequence[str]) -> None:
-    """Publish a version of ``table`` in which ``changes`` replace the rows with their keys. Repeating it changes nothing."""
+    """Publish a version of ``table`` in which ``changes`` replace the rows with their keys; safe to repeat."""
     changes, current = materialize(changes), latest_version(changes.sparkSession, table)
     if current is not None:
         changes = changes.unionByName(join(changes.sparkSession.read.parquet(current), changes, by, "anti"))
@@ -31,6 +31,6 @@ def upsert(changes: DataFrame, table: str, by: Sequence[str]) -> None:
 
 
 def upserting_writer(aggregates: DataFrame, table: str, by: Sequence[str], progress: str) -> DataStreamWriter:
-    """A writer that upserts each batch's changed groups. Started again with the same ``progress`` folder, it resumes."""
+    """A writer that upserts each batch's changed groups. It resumes from its ``progress`` folder."""
     writer = aggregates.writeStream.outputMode("update").option("checkpointLocation", progress)
     return writer.foreachBatch(lambda changes, _: upsert(changes, table, by))

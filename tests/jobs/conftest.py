@@ -13,7 +13,7 @@ JOBS_AT_ONCE = 4
 
 @pytest.fixture(scope="package")
 def started_runs(request, spark, tight_spark, data_root, rough_dir, tmp_path_factory):
-    """Starts the runs that the selected tests ask for, a few at a time: on small tables one job cannot fill the cores."""
+    """Starts the runs that the selected tests ask for, a few at a time because one cannot fill the cores."""
     other_tables = request.config.getoption("--tables")
     places = {
         CLEAN: (spark, other_tables or str(data_root / "sf0.01")),

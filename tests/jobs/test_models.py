@@ -140,7 +140,9 @@ def test_neighbours_against_tree(run):
     rows = run.rows.set_index("id").sort_index()
     train, test, used = rows[rows.split == "train"], rows[rows.split == "test"], rows[rows.used]
     assert len(train) == 3 * len(rows) // 4 and train[["prob_knn", "prob_tree"]].isna().all(axis=None)
-    assert (used.split == "train").all() and (used.satisfaction.value_counts() == train.satisfaction.value_counts().min()).all()
+    assert (used.split == "train").all() and (
+        used.satisfaction.value_counts() == train.satisfaction.value_counts().min()
+    ).all()
     answers = finite(defined_by_sql(run, "survey_clean")).set_index("id").drop(columns=["sr", "satisfaction"])
     answers["arrival_delay_in_minutes"] = finite(run.input("airline_surveys")).set_index("id").arrival_delay_in_minutes
     for name in answers.select_dtypes(object):
@@ -169,7 +171,9 @@ def test_boosting_race(run):
         freedom = (len(losses) - 1) * (done - 1)
         if freedom:
             residuals = losses - losses.mean(axis=0) - losses.mean(axis=1, keepdims=True) + losses.mean()
-            gaps = (losses.mean(axis=1) - losses.mean(axis=1).min()) / np.sqrt(2 * (residuals**2).sum() / freedom / done)
+            gaps = (losses.mean(axis=1) - losses.mean(axis=1).min()) / np.sqrt(
+                2 * (residuals**2).sum() / freedom / done
+            )
             assert [plain.student_p(gap, freedom) < 0.1 for gap in gaps] == list(running.folds_run == done)
     shares = defined_by_sql(run, "survey_clean").satisfaction.value_counts(normalize=True)
     if len(run.input("airline_surveys")) >= 3000:
@@ -192,7 +196,10 @@ def test_filled_answers(run):
     guessed = found[raw.arrival_delay_in_minutes.isna()]
     if len(guessed) >= 100 and run.job == "survey_bagged_imputation":
         assert guessed.arrival_delay_in_minutes.corr(guessed.departure_delay_in_minutes) > 0.4
-    assert run.report("missing_counts").groupby("stage").n_missing.sum().to_dict() == {"after": 0, "before": raw.isna().sum().sum()}
+    assert run.report("missing_counts").groupby("stage").n_missing.sum().to_dict() == {
+        "after": 0,
+        "before": raw.isna().sum().sum(),
+    }
 
 
 @runs("house_price_elastic_net")
@@ -201,7 +208,9 @@ def test_elastic_net_prices_minimise_the_penalised_error(run):
     train, features = houses.split == "train", houses.drop(columns=["split", "log_price"])
     features["total_area"] = np.log(features.total_area.where(features.total_area > 0))
     numbers = features[["total_area", "building_age", "age_over90", "cond_is123", "cond_is4"]].astype(float)
-    levels = features.drop(columns=numbers.columns).apply(lambda c: pd.Categorical(c, sorted(c[train].dropna().unique())))
+    levels = features.drop(columns=numbers.columns).apply(
+        lambda c: pd.Categorical(c, sorted(c[train].dropna().unique()))
+    )
     coded = numbers.fillna(numbers[train].median()).join(pd.get_dummies(levels, drop_first=True).astype(float))
     terms = plain.standardised(coded, by=coded[train]) * np.sqrt(train.sum() / (train.sum() - 1))
     gram, moment = np.cov(terms[train].T, bias=True), terms[train].T.to_numpy() @ houses.log_price[train] / train.sum()
@@ -214,7 +223,13 @@ def test_elastic_net_prices_minimise_the_penalised_error(run):
     assert_close(run.rows.set_index("id").sort_index().pred_price, expected, rtol=1e-6)
 
 
-@runs("house_price_boosting", "house_price_neural_net", "house_price_kernel_regression", "house_price_rule_committees", on=BOTH)
+@runs(
+    "house_price_boosting",
+    "house_price_neural_net",
+    "house_price_kernel_regression",
+    "house_price_rule_committees",
+    on=BOTH,
+)
 def test_price_models_beat_a_simple_line(run):
     assert sorted(run.rows.id) == sorted(defined_by_sql(run, "house_feature_table").id)
     assert (np.isfinite(run.rows.pred_price) & (run.rows.pred_price > 0)).all()
@@ -330,7 +345,9 @@ def test_summit_intervals(run):
     peaks = members.peak_id.value_counts().nlargest(15, keep="all").index.sort_values()
     grid = pd.MultiIndex.from_product([peaks, [False, True]], names=["peak_id", "hired"])
     cells = members.groupby(["peak_id", "hired"]).success.agg(s="sum", n="size").reindex(grid, fill_value=0)
-    found, s, f = run.rows.set_index(["peak_id", "hired"]).sort_index(), cells.s.replace(0, np.nan), (cells.n - cells.s).replace(0, np.nan)
+    found, s, f = run.rows.set_index(["peak_id", "hired"]).sort_index(), cells.s.replace(0, np.nan), (
+        cells.n - cells.s
+    ).replace(0, np.nan)
     bounds = [plain.sigmoid(np.log(s / f) + side * 1.959964 * np.sqrt(1 / s + 1 / f)) for side in (0, -1, 1)]
     assert_close(found[["n", "prob", "prob_lower", "prob_upper"]].T, [cells.n, *bounds])
     totals = cells.groupby("peak_id").transform("sum")
@@ -374,10 +391,15 @@ def test_survival_forest(run):
 @runs("passenger_logistic_vs_forest", on=BOTH)
 def test_logistic_against_forest(run):
     rows = run.rows.assign(events=run.rows.tp + run.rows.fn, others=run.rows.fp + run.rows.tn)
-    assert rows.groupby("model")["resample"].agg(sorted).to_dict() == {"forest": [*range(1, 26)], "logistic": [*range(26)]}
+    assert rows.groupby("model")["resample"].agg(sorted).to_dict() == {
+        "forest": [*range(1, 26)],
+        "logistic": [*range(26)],
+    }
     assert (rows.groupby("resample")[["events", "others"]].nunique() == 1).all(axis=None)
     assert_close(rows.accuracy, (rows.tp + rows.tn) / (rows.events + rows.others))
-    labelled = finite(run.input("passengers")).dropna(subset=["survived", "pclass", "sex", "age", "fare", "sib_sp", "parch"])
+    labelled = finite(run.input("passengers")).dropna(
+        subset=["survived", "pclass", "sex", "age", "fare", "sib_sp", "parch"]
+    )
     assessed = (rows.events + rows.others)[rows["resample"] > 0] / (0.75 * len(labelled))
     assert len(labelled) < 1500 or (assessed.between(0.31, 0.43).all() and (rows.roc_auc > 0.72).all())
 
@@ -392,10 +414,14 @@ def test_yield_models(run):
     usable = rows[rows.usable]
     train, terms = usable.split == "train", plain.standardised(usable[predictors])
     plain.assert_three_quarters_train(train, plain.quartile_of(usable.wheat_yield))
-    assert_close(usable.pred_ols, plain.with_intercept(terms) @ plain.least_squares(terms[train], usable.wheat_yield[train])[0])
+    assert_close(
+        usable.pred_ols, plain.with_intercept(terms) @ plain.least_squares(terms[train], usable.wheat_yield[train])[0]
+    )
     assert usable.pred_forest.between(usable.wheat_yield[train].min(), usable.wheat_yield[train].max()).all()
     for column in ("pred_ols", "pred_forest"):
-        assert (~train).sum() < 500 or plain.rmse(usable.wheat_yield[~train], usable[column][~train]) < 0.7 * usable.wheat_yield.std()
+        assert (~train).sum() < 500 or plain.rmse(
+            usable.wheat_yield[~train], usable[column][~train]
+        ) < 0.7 * usable.wheat_yield.std()
 
 
 def measured_pumpkins(run) -> pd.DataFrame:
@@ -433,7 +459,9 @@ def test_spline_tuning(run):
 def test_what_if_grid(run):
     pumpkins = measured_pumpkins(run).query("weight_lbs > 0")
     commonest = pumpkins.country.value_counts().sort_index().sort_values(ascending=False, kind="stable").index[:3]
-    assert sorted(zip(run.rows.country, run.rows.ott)) == sorted((c, o) for c in [*commonest, "Other"] for o in range(200, 441, 40))
+    assert sorted(zip(run.rows.country, run.rows.ott)) == sorted(
+        (c, o) for c in [*commonest, "Other"] for o in range(200, 441, 40)
+    )
     line = np.polyval(np.polyfit(np.log(pumpkins.ott), np.log(pumpkins.weight_lbs), 1), np.log(run.rows.ott))
     for column in ("pred_tree", "pred_mars"):
         assert (abs(run.rows[column] - line) < (0.4 if len(pumpkins) >= 2000 else 1)).all()

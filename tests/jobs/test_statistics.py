@@ -69,7 +69,9 @@ def test_sketched_profile_is_near_the_exact_one(run):
 def test_yield_trends(run):
     largest = run_sql(run.data_dir, sql_definitions()["crop_populous_countries"])["entity"].to_pylist()
     series = yields_of(run, ["wheat", "rice", "maize", "barley"])
-    series, found = series[series.entity.isin(largest)].groupby(["entity", "crop"]), run.rows.set_index(["entity", "crop"])
+    series, found = series[
+        series.entity.isin(largest)
+    ].groupby(["entity", "crop"]), run.rows.set_index(["entity", "crop"])
     assert len(found) == len(series)
     for key, rows in series:
         (intercept, slope), covariance = plain.least_squares(rows.obs_year - 2000, rows.tonnes)
@@ -111,7 +113,9 @@ def test_cubic_trend_per_year(run):
     years = [(year, rows) for year, rows in pumpkins_of(run).groupby("contest_year") if rows.ott.nunique() > 3]
     assert len(run.rows) == 80 * len(years)
     for year, rows in years:
-        curve, grid = run.rows[run.rows.contest_year == year].sort_values("point"), np.linspace(rows.ott.min(), rows.ott.max(), 80)
+        curve, grid = run.rows[run.rows.contest_year == year].sort_values("point"), np.linspace(
+            rows.ott.min(), rows.ott.max(), 80
+        )
         assert (curve.n == len(rows)).all()
         assert_close(curve.ott, grid)
         assert_close(curve.fitted_weight, np.polynomial.Polynomial.fit(rows.ott, rows.weight_lbs, 3)(grid), rtol=1e-7)
@@ -139,7 +143,9 @@ def test_delay_regressions(run):
     for predictor, found in run.rows.sort_values("term").groupby("predictor"):
         rows = answers.dropna(subset=predictor)
         coefficients, covariance = plain.least_squares(rows[predictor], rows.delay)
-        errors, residuals = np.sqrt(np.diag(covariance)), rows.delay - plain.with_intercept(rows[predictor]) @ coefficients
+        errors, residuals = np.sqrt(np.diag(covariance)), rows.delay - plain.with_intercept(
+            rows[predictor]
+        ) @ coefficients
         assert_close(found[["estimate", "std_error", "statistic"]].T, [coefficients, errors, coefficients / errors])
         assert_close(found.p_value, [plain.student_p(t, len(rows) - 2) for t in found.statistic], rtol=1e-4, atol=1e-12)
         assert_close(found.r_squared, rows.delay.corr(rows[predictor]) ** 2)
@@ -152,7 +158,9 @@ def test_normal_comparison(run):
     for measure, values in {"price": prices, "log_price": np.log(prices)}.items():
         found = run.rows[run.rows.measure == measure].set_index("pct").sort_index()
         assert_close(found.sample_quantile, values.quantile(np.arange(1, 100) / 100))
-        assert_close([plain.normal_p(z) / 2 for z in found.normal_quantile], np.minimum(found.index, 100 - found.index) / 100)
+        assert_close(
+            [plain.normal_p(z) / 2 for z in found.normal_quantile], np.minimum(found.index, 100 - found.index) / 100
+        )
         line = np.polyfit(found.normal_quantile[[25, 75]], found.sample_quantile[[25, 75]], 1)
         assert_close(found.line_value, np.polyval(line, found.normal_quantile))
 
@@ -228,7 +236,9 @@ def test_word_trends(run):
     assert found.n.to_dict() == commonest.to_dict()
     for word in found.dropna().index:
         (_, slope), covariance = plain.logistic_fit(table.columns, table.loc[word], table.sum().to_numpy())
-        assert_close([found.estimate[word] * 1e5, found.std_error[word] * 1e5], [slope, covariance[1, 1] ** 0.5], rtol=1e-6)
+        assert_close(
+            [found.estimate[word] * 1e5, found.std_error[word] * 1e5], [slope, covariance[1, 1] ** 0.5], rtol=1e-6
+        )
     assert_close(found.p_adjusted, plain.holm((found.estimate / found.std_error).map(plain.normal_p)), atol=1e-12)
     significant = found.estimate[found.p_adjusted < 0.05]
     assert set(found.index[found.higher]) == set(significant.nlargest(12, keep="all").index)
@@ -294,7 +304,9 @@ def test_death_odds_ratios(run):
     members = finite(run.input("expedition_members")).dropna(subset=["died", "climb_year", "hired", "success", *texts])
     members = members[members.season != "Unknown"].copy()
     for name in ("peak_id", "citizenship"):
-        members[name] = members[name].where(members[name].map(members[name].value_counts(normalize=True)) >= 0.05, "other")
+        members[name] = members[name].where(
+            members[name].map(members[name].value_counts(normalize=True)) >= 0.05, "other"
+        )
     numbers = members.assign(climb_year=members.climb_year - 2000, age=members.age.fillna(members.age.median()))
     terms = pd.get_dummies(numbers[["climb_year", "age", "hired", "success", *texts]], columns=texts, drop_first=True)
     found = run.rows.set_index("term")
@@ -319,14 +331,18 @@ def test_regression_after_filling(run):
         filled[row, column] = mean if column else mean > 0.5
     coefficients, covariance = plain.least_squares(filled[:, :2], members.climb_year)
     found = run.rows.set_index("term").loc[["intercept", "sex_M", "age"]]
-    assert_close(found[["n", "estimate", "std_error"]].T, [[len(members)] * 3, coefficients, np.sqrt(np.diag(covariance))])
+    assert_close(
+        found[["n", "estimate", "std_error"]].T, [[len(members)] * 3, coefficients, np.sqrt(np.diag(covariance))]
+    )
     assert run.report("sex_counts").query("stage == 'after'").sex.notna().all()
 
 
 @runs("member_smote_rows")
 def test_synthetic_members(run):
     columns = ["climb_year", "age", "highpoint_metres"]
-    members = finite(run.input("expedition_members")).dropna(subset=["died", *columns]).set_index("member_id").sort_index()
+    members = finite(run.input("expedition_members")).dropna(
+        subset=["died", *columns]
+    ).set_index("member_id").sort_index()
     real, added = run.rows[~run.rows.synthetic], run.rows[run.rows.synthetic]
     assert_close(real.set_index("member_id").sort_index()[columns], members[columns])
     assert run.rows.died.sum() * 2 == len(run.rows)

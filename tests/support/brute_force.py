@@ -99,7 +99,9 @@ def distances(a, b) -> np.ndarray:
 
 def neighbourhood_overlap(before, after, k: int, probes: int = 300) -> float:
     """The mean share of a point's k nearest others that stay among its k nearest."""
-    nearest = [np.argsort(distances(points[:probes], points))[:, 1 : k + 1] for points in map(np.asarray, (before, after))]
+    nearest = [
+        np.argsort(distances(points[:probes], points))[:, 1 : k + 1] for points in map(np.asarray, (before, after))
+    ]
     return float(np.mean([len(set(a) & set(b)) / k for a, b in zip(*nearest)]))
 
 

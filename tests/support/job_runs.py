@@ -29,7 +29,9 @@ def requests_for(job: str, tables=(CLEAN, ROUGH_AND_TIGHT), **arguments) -> list
 
 def runs(*jobs: str, on=(CLEAN, ROUGH_AND_TIGHT), **arguments):
     """Give the test a finished ``run`` of each job on each kind of tables."""
-    return pytest.mark.parametrize("run", [p for job in jobs for p in requests_for(job, on, **arguments)], indirect=True)
+    return pytest.mark.parametrize(
+        "run", [p for job in jobs for p in requests_for(job, on, **arguments)], indirect=True
+    )
 
 
 @dataclass

@@ -15,7 +15,9 @@ def planted_rows(size: int = 600, seed: int = 0) -> pd.DataFrame:
     rows = pd.DataFrame(random.normal(size=(size, 3)), columns=NUMBERS).assign(kind=random.choice(list("pqr"), size))
     rows["y"] = 2 * rows.a.abs() + rows.b + 1.5 * (rows.kind == "q") + random.normal(0, 0.3, size)
     blurred = rows.y + random.normal(0, 0.5, size)
-    return rows.assign(id=range(size), high=blurred > 2, band=np.array(["low", "mid", "top"])[np.digitize(blurred, [1, 3])])
+    return rows.assign(
+        id=range(size), high=blurred > 2, band=np.array(["low", "mid", "top"])[np.digitize(blurred, [1, 3])]
+    )
 
 
 def with_indicators(rows: pd.DataFrame) -> pd.DataFrame:

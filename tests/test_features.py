@@ -93,12 +93,20 @@ def test_numeric_steps(baked):
 
 def test_filters(baked):
     line = np.arange(100.0)
-    train = {"line": line, "twin": line + line % 3, "flat": [1] * 100, "nearly": [1] * 96 + [2] * 4, "gappy": [None] * 41 + [*"ab" * 29, "a"]}
+    train = {
+        "line": line,
+        "twin": line + line % 3,
+        "flat": [1] * 100,
+        "nearly": [1] * 96 + [2] * 4,
+        "gappy": [None] * 41 + [*"ab" * 29, "a"],
+    }
 
     def dropped(step):
         return set(train) - set(baked([step], train))
 
-    assert (dropped(DropConstant()), dropped(DropNearConstant()), dropped(DropSparse())) == ({"flat"}, {"flat", "nearly"}, {"gappy"})
+    assert (dropped(DropConstant()), dropped(DropNearConstant()), dropped(DropSparse())) == (
+        {"flat"}, {"flat", "nearly"}, {"gappy"}
+    )
     assert dropped(DropCorrelated()) in ({"line"}, {"twin"})
     with pytest.raises(PySparkException, match="gappy has missing"):
         baked([RequireComplete()], train)
@@ -119,7 +127,11 @@ def test_a_linear_fill_can_insist_on_a_unique_fit(baked):
 def test_neighbour_fills_need_a_shared_column_and_break_ties_by_byte_order(baked):
     train = {"x": [0.0, 1.0, 9.0], "level": ["b", "a", "c"], "on": [True, True, False]}
     new = {"x": [0.2, None, None], "level": [None, None, "c"], "on": [None, None, False]}
-    assert baked([FillNeighbours(neighbours=2)], train, new) == {"x": [0.2, None, 4.5], "level": ["a", None, "c"], "on": [True, None, False]}
+    assert baked([FillNeighbours(neighbours=2)], train, new) == {
+        "x": [0.2, None, 4.5],
+        "level": ["a", None, "c"],
+        "on": [True, None, False],
+    }
 
 
 def test_b_splines_span_the_cubic_splines_also_beyond_the_ends(baked):

@@ -38,7 +38,9 @@ def test_buckets_round_towards_minus_infinity(applied):
 
 
 def test_first_interval_includes_the_lowest_value(applied):
-    assert applied(numbers.interval_end("x", 5, 1950), [1940, 1950, 1955, 1956, None], "int") == [1955] * 3 + [1960, None]
+    assert applied(
+        numbers.interval_end("x", 5, 1950), [1940, 1950, 1955, 1956, None], "int"
+    ) == [1955] * 3 + [1960, None]
 
 
 def test_band_limits_are_inclusive(applied):
@@ -58,7 +60,12 @@ def test_recoding_levels(applied):
 
 
 def test_text_normalisation(applied):
-    assert applied(strings.title_case("x"), [" loyal \t CUSTOMER\n", "x-ray", " ", None]) == ["Loyal Customer", "X-ray", "", None]
+    assert applied(strings.title_case("x"), [" loyal \t CUSTOMER\n", "x-ray", " ", None]) == [
+        "Loyal Customer",
+        "X-ray",
+        "",
+        None,
+    ]
     assert applied(strings.snake_case("x"), ["Fare ($)", "SibSp"]) == ["fare", "sib_sp"]
     assert applied(strings.replace_first("x", "a+", "$"), ["b\naab a", "none", None]) == ["b\n$b a", "none", None]
 
@@ -75,12 +82,21 @@ def test_words_keep_accents_and_single_inner_apostrophes(applied):
 
 
 def test_clean_names_are_unique():
-    assert strings.clean_names(["PassengerId", "Fare ($)", "fare", "%"], taken=["X"]) == ["passenger_id", "fare", "fare_2", "x_2"]
+    assert strings.clean_names(["PassengerId", "Fare ($)", "fare", "%"], taken=["X"]) == [
+        "passenger_id",
+        "fare",
+        "fare_2",
+        "x_2",
+    ]
 
 
 def test_weeks_start_on_sunday_by_wall_clock(applied):
     times = [datetime(2024, 1, 6, 23, 59), datetime(2024, 1, 7), datetime(2024, 3, 10, 2, 30)]
-    assert applied(dates.week_start("x"), times, "timestamp_ntz") == [date(2023, 12, 31), date(2024, 1, 7), date(2024, 3, 10)]
+    assert applied(dates.week_start("x"), times, "timestamp_ntz") == [
+        date(2023, 12, 31),
+        date(2024, 1, 7),
+        date(2024, 3, 10),
+    ]
     assert applied(dates.calendar_part("x", "week"), [date(2021, 1, 7), date(2021, 1, 8)], "date") == [1, 2]
     assert applied(dates.midnight(date(2024, 2, 29), 2), ["any"]) == [datetime(2022, 2, 28)]
 
@@ -97,7 +113,9 @@ def test_keyed_hash_has_its_documented_value(applied):
 
 
 def test_bootstrap_weights_are_independent_poisson_draws():
-    weights = randomness.poisson_weights(randomness.stream_seeds(1, np.arange(20)), randomness.stream_seeds(2, np.arange(20_000)))
+    weights = randomness.poisson_weights(
+        randomness.stream_seeds(1, np.arange(20)), randomness.stream_seeds(2, np.arange(20_000))
+    )
     plain.assert_close([weights.mean(), weights.var(), (weights == 0).mean()], [1, 1, math.exp(-1)], atol=0.01)
     assert np.abs(np.corrcoef(weights) - np.eye(20)).max() < 0.04
 
@@ -109,8 +127,12 @@ def test_student_tails_match_numerical_integration(statistic, freedom):
 
 
 def test_tail_edge_cases_and_critical_values():
-    plain.assert_close(two_sided_p([0, math.inf, math.nan, 1, 1.959964], [3, 3, 3, 0, math.inf]), [1, 0, np.nan, np.nan, 0.05], 1e-6)
-    plain.assert_close(critical_value(0.95, [1, 10, 1e7, math.inf, 0]), [12.706205, 2.228139, 1.959964, 1.959964, np.nan], 1e-6)
+    plain.assert_close(
+        two_sided_p([0, math.inf, math.nan, 1, 1.959964], [3, 3, 3, 0, math.inf]), [1, 0, np.nan, np.nan, 0.05], 1e-6
+    )
+    plain.assert_close(
+        critical_value(0.95, [1, 10, 1e7, math.inf, 0]), [12.706205, 2.228139, 1.959964, 1.959964, np.nan], 1e-6
+    )
 
 
 def test_aliased_columns_are_left_out_of_the_inverse():

@@ -66,7 +66,9 @@ def test_regressors_find_the_bend_that_a_line_misses_and_survive_storage(spark,
     assert_close(predicted(spark, load_model(spark, str(tmp_path))), found, rtol=1e-12)
 
 
-@pytest.mark.parametrize("learner", [RandomForest(trees=60), BoostedTrees(tree_depth=3), NearestNeighbours(15)], ids=name_of)
+@pytest.mark.parametrize(
+    "learner", [RandomForest(trees=60), BoostedTrees(tree_depth=3), NearestNeighbours(15)], ids=name_of
+)
 def test_classifiers_separate_three_bands(spark, learner):
     chances = predicted(spark, fit(spark, learner, "band"))
     assert_close(chances.sum(axis=1), 1)
@@ -104,14 +106,20 @@ def test_logistic_regression_with_confidence_bounds(spark):
     terms = plain.with_intercept(with_indicators(TEST))
     margins = 1.959964 * np.sqrt((terms @ covariance * terms).sum(axis=1, keepdims=True)) * [0, -1, 1]
     found = rows_of(explain.with_confidence_bounds(fitted, frame(spark, TEST)), "id")
-    assert_close(found[["pred", "pred_lower", "pred_upper"]], plain.sigmoid((terms @ coefficients)[:, None] + margins), 1e-6)
+    assert_close(
+        found[["pred", "pred_lower", "pred_upper"]], plain.sigmoid((terms @ coefficients)[:, None] + margins), 1e-6
+    )
     assert explain.fit_summary(fitted).first().converged
 
 
-@pytest.mark.parametrize("learner, outcome", [(LinearRegression(0.2, 0.7), "y"), (LogisticRegression(0.05, 0.7), "high")], ids=name_of)
+@pytest.mark.parametrize(
+    "learner, outcome", [(LinearRegression(0.2, 0.7), "y"), (LogisticRegression(0.05, 0.7), "high")], ids=name_of
+)
 def test_penalised_fits_meet_the_optimality_conditions(spark, learner, outcome):
     fitted, terms = fit(spark, learner, outcome), with_indicators(TRAIN)
-    slopes = rows_of(explain.penalised_coefficients(fitted)).set_index("term").coefficient.reindex(terms.columns, fill_value=0)
+    slopes = rows_of(explain.penalised_coefficients(fitted)).set_index("term").coefficient.reindex(
+        terms.columns, fill_value=0
+    )
     errors = TRAIN[outcome] - predicted(spark, fitted, TRAIN).reshape(len(TRAIN), -1)[:, -1]
     pull = errors @ (terms / terms.std(ddof=0)) / len(TRAIN) - learner.penalty * 0.3 * slopes
     assert 0 < (slopes == 0).sum() < len(slopes) and abs(errors.mean()) < 1e-4
@@ -151,7 +159,9 @@ def test_a_tree_takes_the_best_split_at_every_node(spark):
 def test_a_boosting_stage_takes_the_penalised_newton_step(spark):
     rows = pd.DataFrame({"id": range(8), "x": [0] * 4 + [1] * 4, "high": [False] * 4 + [True] * 4})
     stump = BoostedTrees(trees=1, learn_rate=0.5, tree_depth=1)
-    assert_close(predicted(spark, fit(spark, stump, "high", rows, ["x"]), rows)[-1, 1], plain.sigmoid(0.5 * 2 / (1 + 1)))
+    assert_close(
+        predicted(spark, fit(spark, stump, "high", rows, ["x"]), rows)[-1, 1], plain.sigmoid(0.5 * 2 / (1 + 1))
+    )
     assert_close(predicted(spark, fit(spark, BoostedTrees(trees=1, min_gain=4.1), "high", rows, ["x"]), rows), 0.5)
 
 
@@ -169,7 +179,9 @@ def test_a_matrix_learner_gives_null_for_gaps_and_the_baseline_for_unseen_levels
     assert np.isnan(gap) and baseline == unseen
 
 
-@pytest.mark.parametrize("learner", [LogisticRegression(), LogisticRegression(0.1), BaggedTrees(), BoostedTrees(trees=3)], ids=name_of)
+@pytest.mark.parametrize(
+    "learner", [LogisticRegression(), LogisticRegression(0.1), BaggedTrees(), BoostedTrees(trees=3)], ids=name_of
+)
 def test_one_class_and_constant_predictors_are_no_error(spark, learner):
     rows = TRAIN[:3].assign(a=1.0, kind="p", high=True)
     assert_close(predicted(spark, fit(spark, learner, "high", rows, ["a", "kind"]), rows)[:, 1], 1, atol=1e-6)
@@ -195,5 +207,7 @@ def test_kmeans_finds_a_lone_point_that_its_starting_sample_misses(spark):
 
 def test_importance_puts_noise_last(spark):
     fitted = fit(spark, RandomForest(trees=50))
-    for ranking in (explain.gain_importance(fitted), explain.permutation_importance(fitted, frame(spark, TEST), "rmse")):
+    for ranking in (
+        explain.gain_importance(fitted), explain.permutation_importance(fitted, frame(spark, TEST), "rmse")
+    ):
         assert list(rows_of(ranking, "rank").predictor) == ["a", "b", "kind", "noise"]

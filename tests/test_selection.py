@@ -55,13 +55,18 @@ def test_ensembles_score_alike_under_both_plans(spark, tight_spark):
 
     def scores(session) -> list[float]:
         folds = Resampling.given_folds(frame(session, ROWS), "id", 2, "fold")
-        return [score.estimate for score in sorted(folds.tune(forest, regular_grid(trees=[3, 5]), ["log_loss", "kappa"]).scores)]
+        return [
+            score.estimate
+            for score in sorted(folds.tune(forest, regular_grid(trees=[3, 5]), ["log_loss", "kappa"]).scores)
+        ]
 
     plain.assert_close(scores(tight_spark), scores(spark))
 
 
 def test_unknown_parameters_and_metrics_are_refused(spark):
-    folds, workflow = Resampling.given_folds(frame(spark, ROWS), "id", 2, "fold"), Workflow("id", "y", ["a"], LinearRegression())
+    folds, workflow = Resampling.given_folds(frame(spark, ROWS), "id", 2, "fold"), Workflow(
+        "id", "y", ["a"], LinearRegression()
+    )
     with pytest.raises(ValueError, match="depth"):
         folds.tune(workflow, [{"depth": 3}])
     with pytest.raises(ValueError, match="roc_auc"):
@@ -70,7 +75,9 @@ def test_unknown_parameters_and_metrics_are_refused(spark):
 
 def test_selection_rules():
     errors = {1: [1.3, 1.5], 2: [1.0, 1.16], 3: [1.02, 1.02], 4: [0.9, 1.1], 5: [None, None]}
-    scores = [Score(number, fold, "rmse", value) for number, values in errors.items() for fold, value in enumerate(values)]
+    scores = [
+        Score(number, fold, "rmse", value) for number, values in errors.items() for fold, value in enumerate(values)
+    ]
     trials = Trials(None, {number: {"size": number} for number in errors}, None, scores)
     assert [standing.candidate for standing in trials.ranking("rmse")] == [4, 3, 2, 1, 5]
     assert trials.simplest_within_one_std_err("rmse", lambda candidate: candidate["size"]) == 2
@@ -86,7 +93,9 @@ def test_designs_cover_every_slice_of_every_range(design):
 
 def test_a_race_drops_clear_losers_and_keeps_close_rivals(spark):
     workflow = Workflow("id", "y", PREDICTORS, LinearRegression(), [Standardise()])
-    raced = race(Resampling.folds(frame(spark, ROWS), "id", 5), workflow, regular_grid(penalty=[5.0, 0.01, 0.01]), "rmse")
+    raced = race(
+        Resampling.folds(frame(spark, ROWS), "id", 5), workflow, regular_grid(penalty=[5.0, 0.01, 0.01]), "rmse"
+    )
     assert (raced.last_resample, raced.winner) == ({1: 3, 2: 5, 3: 5}, 2)
     assert rows_of(raced.log()).query("dropped")[["candidate", "resample"]].values.tolist() == [[1, 3]]
 
@@ -97,6 +106,10 @@ def test_expected_improvement_peaks_beside_the_best_point():
 
 
 def test_bayesian_search_improves_on_its_start(spark):
-    folds, workflow = Resampling.given_folds(frame(spark, ROWS), "id", 2, "fold"), Workflow("id", "y", PREDICTORS, BoostedTrees(trees=20))
-    trials = bayesian_search(folds, workflow, {"learn_rate": Range(1e-3, 0.2, log=True)}, ["rmse"], initial=3, iterations=2)
+    folds, workflow = Resampling.given_folds(frame(spark, ROWS), "id", 2, "fold"), Workflow(
+        "id", "y", PREDICTORS, BoostedTrees(trees=20)
+    )
+    trials = bayesian_search(
+        folds, workflow, {"learn_rate": Range(1e-3, 0.2, log=True)}, ["rmse"], initial=3, iterations=2
+    )
     assert len(trials.candidates) == 5 and trials.best("rmse") > 3

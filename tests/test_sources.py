@@ -24,7 +24,18 @@ from tests.support.tables import frame, tuples_of
 
 def test_csv_round_trip_keeps_awkward_values(spark, tmp_path):
     # Made-up awkward texts.
-    texts = ["#first", 'a,"b"', " padded ", "line\nbreak", "cr\rand\r\nlf", "ends\r", "back\\slash\\", '"', "naïve 🎃", " NA"]
+    texts = [
+        "#first",
+        'a,"b"',
+        " padded ",
+        "line\nbreak",
+        "cr\rand\r\nlf",
+        "ends\r",
+        "back\\slash\\",
+        '"',
+        "naïve 🎃",
+        " NA",
+    ]
     numbers = [0.1 + 0.2, 1e-300, math.inf, -math.inf, *range(6)]
     table = frame(spark, {"text": [*texts, "", "NA", None], "number": [*numbers, math.nan, None, 1]})
     write_csv(table.repartition(3), str(tmp_path / "csv"))
@@ -39,7 +50,10 @@ def test_csv_that_does_not_fit_its_schema_fails(spark, tmp_path):
     declared = read_csv(spark, str(tmp_path), "id bigint, age int")
     with pytest.raises((PySparkException, Py4JJavaError), match="people.csv"):
         declared.collect()
-    assert tuples_of(type_differences(declared, read_csv(spark, str(tmp_path)))) == [("age", "int", "string"), ("id", "bigint", "int")]
+    assert tuples_of(type_differences(declared, read_csv(spark, str(tmp_path)))) == [
+        ("age", "int", "string"),
+        ("id", "bigint", "int"),
+    ]
 
 
 def test_csv_with_foreign_line_ends(spark, tmp_path):
@@ -82,7 +96,9 @@ def test_the_window_filter_reaches_the_scan(spark, small_dir):
 
 def test_absent_and_mistyped_columns_are_named(spark, small_dir, tmp_path):
     feed = pq.read_table(f"{small_dir}/crashes.parquet")
-    broken = feed.drop_columns(["latitude", "crash_hour"]).append_column("crash_hour", feed["crash_hour"].cast("string"))
+    broken = feed.drop_columns(["latitude", "crash_hour"]).append_column(
+        "crash_hour", feed["crash_hour"].cast("string")
+    )
     pq.write_table(broken, tmp_path / "crashes.parquet")
     with pytest.raises(SchemaError, match="crash_hour is string, not int; column latitude .* is absent"):
         crash_window_extract(spark, str(tmp_path))

@@ -15,17 +15,28 @@ from tests.support.tables import frame, rows_of, tuples_of
 
 def test_holm_adjustment(any_spark):
     p = pd.Series([0.01, 0.04, 0.03, *np.random.default_rng(0).beta(0.1, 3, 200).round(4), None])
-    found = rows_of(regression.with_holm_adjustment(frame(any_spark, {"id": p.index, "p_value": p.replace(np.nan, None)})), "id")
+    found = rows_of(
+        regression.with_holm_adjustment(frame(any_spark, {"id": p.index, "p_value": p.replace(np.nan, None)})), "id"
+    )
     assert_close(found.p_adjusted, plain.holm(p))
 
 
 def test_degenerate_lines(spark):
     table = frame(
         spark,
-        {"g": ["one", *["flat"] * 3, *["exact"] * 3, *["upright"] * 2], "x": [1, 1, 2, 3, 1, 2, 3, 5, 5], "y": [1, *[0.1] * 3, 2, 4, 6, 1, 2]},
+        {
+            "g": ["one", *["flat"] * 3, *["exact"] * 3, *["upright"] * 2],
+            "x": [1, 1, 2, 3, 1, 2, 3, 5, 5],
+            "y": [1, *[0.1] * 3, 2, 4, 6, 1, 2],
+        },
     )
     found = regression.slope_tests(regression.fit_lines(table, "x", "y", ["g"]), ["g"])
-    assert tuples_of(found) == [("exact", 3, 2, None, None), ("flat", 3, 0, None, None), ("one", 1, *[None] * 3), ("upright", 2, *[None] * 3)]
+    assert tuples_of(found) == [
+        ("exact", 3, 2, None, None),
+        ("flat", 3, 0, None, None),
+        ("one", 1, *[None] * 3),
+        ("upright", 2, *[None] * 3),
+    ]
 
 
 def test_weighted_least_squares_skips_aliased_terms(spark):
@@ -37,7 +48,12 @@ def test_weighted_least_squares_skips_aliased_terms(spark):
 
 
 def test_logistic_trends_need_overlapping_outcomes(spark):
-    cells = {"g": ["steep"] * 4 + ["apart"] * 2, "x": [0, 1000, 1001, 2000, 0, 1], "hits": [0, 1, 0, 900, 0, 1], "n": [5000, 1, 1, 900, 1, 1]}
+    cells = {
+        "g": ["steep"] * 4 + ["apart"] * 2,
+        "x": [0, 1000, 1001, 2000, 0, 1],
+        "hits": [0, 1, 0, 900, 0, 1],
+        "n": [5000, 1, 1, 900, 1, 1],
+    }
     found = rows_of(regression.logistic_trends(frame(spark, cells), "x", "hits", "n", ["g"]), "g")
     (_, slope), covariance = plain.logistic_fit(cells["x"][:4], cells["hits"][:4], np.array(cells["n"][:4]))
     assert_close(found[["slope", "std_error"]], [[np.nan, np.nan], [slope, covariance[1, 1] ** 0.5]], rtol=1e-6)
@@ -88,15 +104,22 @@ def test_roc_area_counts_ties_half_and_needs_both_classes(spark):
 def test_multiclass_metrics(any_spark):
     random, classes = np.random.default_rng(0), ["a", "b", "c", "never"]
     chances = random.dirichlet(np.ones(4), 150).round(1)
-    rows = pd.DataFrame({"truth": random.choice(classes[:3], 150), "guess": random.choice(classes[:2], 150), "p": chances.tolist()})
+    rows = pd.DataFrame(
+        {"truth": random.choice(classes[:3], 150), "guess": random.choice(classes[:2], 150), "p": chances.tolist()}
+    )
     table = frame(any_spark, rows)
-    assert_close(metrics.hand_till_auc(table, "truth", "p", classes).first()[0], plain.hand_till(rows.truth, chances, classes))
+    assert_close(
+        metrics.hand_till_auc(table, "truth", "p", classes).first()[0], plain.hand_till(rows.truth, chances, classes)
+    )
     own = chances[np.arange(150), rows.truth.map(classes.index)].clip(metrics.SMALLEST_PROBABILITY)
     assert_close(metrics.log_loss(table, "truth", "p", classes).first()[0], -np.log(own).mean())
     confusion, right = metrics.confusion_matrix(table, "truth", "guess", classes), rows.truth == rows.guess
     found = metrics.macro_metrics(confusion).first()
     assert confusion.count() == 16
-    assert_close([found.accuracy, found.sensitivity, found.ppv], [right.mean(), *(right.groupby(rows[c]).mean().mean() for c in ("truth", "guess"))])
+    assert_close(
+        [found.accuracy, found.sensitivity, found.ppv],
+        [right.mean(), *(right.groupby(rows[c]).mean().mean() for c in ("truth", "guess"))],
+    )
 
 
 def test_multiclass_kappa_and_mcc_reduce_to_the_two_class_ones(spark):

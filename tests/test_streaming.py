@@ -44,7 +44,9 @@ def test_weekly_counts_survive_late_rows_copies_and_a_crash(spark, small_dir, tm
 
 
 def test_streamed_answers_equal_batch_answers_across_a_crash(spark, small_dir, tmp_path):
-    fitted, model = CLASSIFIER.with_parameters({"penalty": 0.1}).fit(labelled_reports(spark, small_dir)), str(tmp_path / "model")
+    fitted, model = CLASSIFIER.with_parameters({"penalty": 0.1}).fit(
+        labelled_reports(spark, small_dir)
+    ), str(tmp_path / "model")
     save_model(spark, fitted, model, "classifier")
     reports, data_dir = pq.read_table(f"{small_dir}/sighting_reports.parquet"), tmp_path / "in"
 
@@ -57,7 +59,9 @@ def test_streamed_answers_equal_batch_answers_across_a_crash(spark, small_dir, t
     lose_last_commit(tmp_path / "report_stream_scoring" / "progress")
     deliver(reports[50:], data_dir, "sighting_reports")
     batch = fitted.answer(read_table(spark, small_dir, "sighting_reports"))
-    expected = batch.selectExpr("report_id", "status", "prob AS prob_sighting", "probs[0] AS prob_possible", "pred_class")
+    expected = batch.selectExpr(
+        "report_id", "status", "prob AS prob_sighting", "probs[0] AS prob_possible", "pred_class"
+    )
     assert_same_table(answers().toArrow(), expected.toArrow(), tolerance=1e-12)
 
     with pytest.raises(SchemaError, match="observed"):

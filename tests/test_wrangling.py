@@ -27,7 +27,9 @@ def test_running_totals_per_group(any_spark):
     ordered = ordering.Ordered.by_value(frame(any_spark, rows), ["group"], ["x", "id"])
     found = rows_of(ordered.sums(s="id").maxima(m="id").rows, "x", "id")
     by_group = rows.groupby("group", dropna=False).id
-    assert_close(found[["s_upto", "s_total", "m_upto"]].T, [by_group.cumsum(), by_group.transform("sum"), by_group.cummax()])
+    assert_close(
+        found[["s_upto", "s_total", "m_upto"]].T, [by_group.cumsum(), by_group.transform("sum"), by_group.cummax()]
+    )
 
 
 def test_a_hot_group_is_ordered_in_many_small_ranges(tight_spark):
@@ -90,12 +92,17 @@ def test_grouped_filters_and_shares(spark):
     assert groups.filter_by_group(table, ["g"], "year = latest", latest="max(year)").count() == 3
     assert [row[-1] for row in tuples_of(groups.with_share(table, ["g"]))] == [0.25, 0.75, 0.5, 0.5]
     assert tuples_of(groups.drop_end_periods(table, "year")) == [("b", 2, 2)] * 2
-    assert aggregate(table, **groups.across(["year", "n"], {"top": "max({})"})).first().asDict() == {"top_year": 3, "top_n": 3}
+    assert aggregate(table, **groups.across(["year", "n"], {"top": "max({})"})).first().asDict() == {
+        "top_year": 3,
+        "top_n": 3,
+    }
 
 
 def test_a_function_per_group_refuses_oversized_groups(spark, tight_spark):
     rows = skewed_rows()
-    firsts = groups.apply_per_group(frame(spark, rows), ["group"], lambda group: group[["id"]].nsmallest(1, "id"), "id long")
+    firsts = groups.apply_per_group(
+        frame(spark, rows), ["group"], lambda group: group[["id"]].nsmallest(1, "id"), "id long"
+    )
     assert list(rows_of(firsts, "id").id) == sorted(rows.groupby("group", dropna=False).id.min())
     with pytest.raises(ValueError, match="too many"):
         groups.apply_per_group(frame(tight_spark, rows), ["group"], lambda group: group, "id long")
@@ -112,7 +119,12 @@ def test_widening_fills_only_absent_cells_and_rejects_repeats(spark):
 
 def test_completing_and_stacking(spark):
     counts = frame(spark, {"word": "ab", "band": [1, 2], "n": [5, 6]})
-    assert tuples_of(reshape.complete(counts, ["word"], "band", [1, 2], "n")) == [("a", 1, 5), ("a", 2, 0), ("b", 1, 0), ("b", 2, 6)]
+    assert tuples_of(reshape.complete(counts, ["word"], "band", [1, 2], "n")) == [
+        ("a", 1, 5),
+        ("a", 2, 0),
+        ("b", 1, 0),
+        ("b", 2, 6),
+    ]
     stacked = reshape.stack_tables({"x": counts.select("n").limit(1), "y": counts.select("word").limit(1)})
     assert tuples_of(stacked) == [("x", 5, None), ("y", None, "a")]
     assert reshape.what_if_grid(spark, "a int, b string", [1, 2, 2], "xy").count() == 4
@@ -150,7 +162,9 @@ def test_selecting_columns(spark):
 
 
 def test_profile_tells_huge_integers_apart_and_copes_with_empty_tables(spark):
-    table = frame(spark, {"big": [2**60, 2**60 + 1, None], "odd name": [math.nan, math.inf, None], "text": ["b", "", "b"]})
+    table = frame(
+        spark, {"big": [2**60, 2**60 + 1, None], "odd name": [math.nan, math.inf, None], "text": ["b", "", "b"]}
+    )
     found = rows_of(profile.column_profile(table)).set_index("column_name")
     assert found.n_unique.to_dict() == {"big": 2, "odd name": 0, "text": 2}
     assert list(found.loc["text", ["n_empty", "top_level"]]) == [1, "b"]
