@@ -213,8 +213,7 @@ def _grow_batch(group: dict[int, RandomForest], numbers: np.ndarray, layout: Lay
         class_flags=bool(targets.class_shares),
     )
     seeds = stream_seeds(first.seed, numbers)
-    entries = _Bootstrap(seeds, targets, precision_for(rows)) if first.bootstrap else _Bootstrap(
-        None, targets, np.float64
-    )
+    precision = precision_for(rows, limits.class_flags) if first.bootstrap else np.float64
+    entries = _Bootstrap(seeds if first.bootstrap else None, targets, precision)
     trees = yield from grow(layout, stream_seeds(seeds, 0), limits, entries)
     return TreeBatch(list(users), trees, targets, np.searchsorted(numbers, sizes), sizes, min_n, depths, min_gain)

@@ -29,7 +29,6 @@ _ORDER_SHIFT = np.uint64(65 - PREDICTOR_ORDERS.bit_length())
 _CELLS_AT_ONCE = 2**14
 _MIN_WEIGHT = 1e-3
 _NEGLIGIBLE_GAIN = 1e-7
-_SINGLE_PRECISION_ROWS = 2**20
 
 # For a block: the tree, the row and the channel values of every pair of a tree and a row that trains it.
 Entries = Callable[[Block], tuple[np.ndarray, np.ndarray, np.ndarray]]
@@ -49,9 +48,9 @@ class Limits:
     class_flags: bool = False
 
 
-def precision_for(n_rows: float) -> type:
-    """Single precision is faster, and exact for counts while they stay small."""
-    return np.float32 if n_rows <= _SINGLE_PRECISION_ROWS else np.float64
+def precision_for(n_rows: float, whole_numbers: bool = False) -> type:
+    """Single precision is faster. It adds up a million counts exactly, but only some thousand fractions well."""
+    return np.float32 if n_rows <= (2**20 if whole_numbers else 2**13) else np.float64
 
 
 def grow(layout: Layout, seeds: np.ndarray, limits: Limits, entries: Entries) -> Procedure:
@@ -60,12 +59,12 @@ def grow(layout: Layout, seeds: np.ndarray, limits: Limits, entries: Entries) ->
     Only the lighter child of a split is summed from rows; its sibling is the parent minus that child.
     Predictor draws are keyed by a node's path, so a tree does not depend on the batch it grows in.
     """
-    ask = partial(_histograms, entries, layout.start, len(layout.column))
+    ask = partial(_histograms, entries, layout)
     left = yield partial(ask, None, np.arange(len(seeds)))
-    trees = Trees.leaves(0, np.arange(len(seeds), dtype=np.int32), 0, left[:, :, : layout.bins[0]].sum(axis=2).T)
+    trees = Trees.leaves(0, np.arange(len(seeds), dtype=np.int32), 0, layout.node_totals(left).T.copy())
     rules = _Rules(limits, trees.totals[:, 0], layout.n_predictors)
     nodes = rules.may_split(trees).nonzero()[0]
-    left, seeds = layout.left_totals(left).take(nodes, axis=1), seeds[nodes]
+    left, seeds = left.take(nodes, axis=1), seeds[nodes]
     while len(nodes):
         tree, totals = trees.tree.take(nodes), trees.totals.take(nodes, axis=0)
         drawn = layout.draw_ranks.take((seeds >> _ORDER_SHIFT).view(np.int64), axis=0) < rules.mtry.take(tree)[:, None]
@@ -85,7 +84,7 @@ def grow(layout: Layout, seeds: np.ndarray, limits: Limits, entries: Entries) ->
             break
         pairs = pairs[(heavy_grows.view(np.int8) - light_grows)[pairs].argsort(kind="stable")]
         light, heavy = slice(np.count_nonzero(light_grows)), slice(len(pairs) - np.count_nonzero(heavy_grows), None)
-        light_left, origin = layout.left_totals((yield partial(ask, trees, pairs))), chosen[pairs]
+        light_left, origin = (yield partial(ask, trees, pairs)), chosen[pairs]
         heavy_left = left.take(origin[heavy], axis=1)
         heavy_left -= light_left[:, heavy]
         left = np.concatenate([light_left[:, light], heavy_left], axis=1)
@@ -152,23 +151,23 @@ def _split(trees: Trees, layout: Layout, parents: np.ndarray, split: np.ndarray,
     return Trees.leaves(len(trees.tree), trees.tree[parents].repeat(2), trees.depth[-1] + 1, totals)
 
 
-def _histograms(
-    entries: Entries, start: np.ndarray, n_bins: int, trees: Trees | None, wanted: np.ndarray, block: Block
-) -> np.ndarray:
-    """Sums per channel, node and bin: of the roots, or of the lighter children in some pairs of the last level."""
+def _histograms(entries: Entries, layout: Layout, trees: Trees | None, wanted: np.ndarray, block: Block) -> np.ndarray:
+    """Left-side sums per channel, node and split: of the roots, or of some lighter children on the last level."""
     descent = block.remembered("descent", entries, lambda: _Descent(block.codes, *entries(block)))
     slot, row, packed = descent.lighter_children(trees, wanted)
-    bins = block.remembered("bins", start, lambda: np.add(block.codes.T, start, order="C"))
-    sums = np.zeros((len(packed), (len(wanted) + 1) * n_bins), packed.dtype)
-    at_once = _CELLS_AT_ONCE // len(start) + 1
+    bins = block.remembered("bins", layout, lambda: np.add(block.codes.T, layout.start, order="C"))
+    n_columns, n_bins = len(layout.bins), len(layout.column)
+    sums, at_once = np.zeros((len(packed), len(wanted) + 1, n_bins), packed.dtype), _CELLS_AT_ONCE // n_columns + 1
     for some in (slice(i, i + at_once) for i in range(0, len(row), at_once)):
-        cell = (slot[some] * n_bins).repeat(len(start))
+        cell = (slot[some] * n_bins).repeat(n_columns)
         cell += bins.take(row[some], axis=0).ravel()
         for values, total in zip(packed, sums):
-            np.add.at(total, cell, values[some].repeat(len(start)))
-    unpacked = np.empty((2 * len(packed), len(wanted) * n_bins), sums.real.dtype)
-    unpacked[0::2], unpacked[1::2] = sums.real[:, :-n_bins], sums.imag[:, :-n_bins]
-    return unpacked[: descent.n_channels].reshape(descent.n_channels, len(wanted), n_bins)
+            np.add.at(total.ravel(), cell, values[some].repeat(n_columns))
+    sums = sums[:, :-1]
+    layout.to_left_totals(sums)
+    unpacked = np.empty((2 * len(packed), len(wanted), n_bins), sums.real.dtype)
+    unpacked[0::2], unpacked[1::2] = sums.real, sums.imag
+    return unpacked[: descent.n_channels]
 
 
 class _Descent:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 from functools import cached_property
 
 import numpy as np
@@ -69,24 +69,22 @@ class Layout:
         return np.ascontiguousarray(np.hstack([ranks, never])[:, self.predictor], dtype=np.int16)
 
     @cached_property
-    def _running_sums(self) -> list[tuple[slice, np.ndarray]]:
-        """Matrices that accumulate the bins of ordered columns; neighbouring short columns share one."""
-        ordered, runs = ~self.nominal[self.column], []
-        for start, bins in zip(self.start[~self.nominal], self.bins[~self.nominal]):
-            if runs and start + bins - runs[-1].start <= 32:
-                runs[-1] = slice(runs[-1].start, start + bins)
-            else:
-                runs.append(slice(start, start + bins))
-
-        def accumulating(run: slice) -> np.ndarray:
-            same_column = (self.column[run, None] == self.column[run]) & ordered[run]
-            return np.triu(same_column | np.eye(run.stop - run.start, dtype=bool)).astype(np.float32)
-
-        return [(run, accumulating(run)) for run in runs]
-
-    def left_totals(self, histograms: np.ndarray) -> np.ndarray:
+    def _ordered_runs(self) -> list[tuple[slice, np.ndarray]]:
+        """The bins of each stretch of ordered columns, and where its second and later columns start."""
+        ordered = np.flatnonzero(~self.nominal)
+        runs = [run for run in np.split(ordered, np.flatnonzero(np.diff(ordered) > 1) + 1) if len(run)]
+        return [(slice(self.start[r[0]], self.start[r[-1]] + self.bins[r[-1]]), self.start[r[1:]]) for r in runs]
+
+    def to_left_totals(self, sums: np.ndarray) -> None:
         """Turn per-bin sums into the sums on the left side of each split, in place."""
-        flat = histograms.reshape(-1, histograms.shape[-1])
-        for columns, running_sum in self._running_sums:
-            flat[:, columns] = flat[:, columns] @ running_sum
-        return histograms
+        # The bins of every column add up to the node's total, so subtracting that restarts a running sum.
+        total = sums[..., : self.bins[0]].sum(axis=-1, keepdims=True)
+        for run, restarts in self._ordered_runs:
+            sums[..., restarts] -= total
+            sums[..., run].cumsum(axis=-1, out=sums[..., run])
+
+    def node_totals(self, left: np.ndarray) -> np.ndarray:
+        return left[..., : self.bins[0]].sum(axis=-1) if self.nominal[0] else left[..., self.bins[0] - 1]
+
+    def __getstate__(self) -> dict:
+        return {field.name: getattr(self, field.name) for field in fields(self)}
