@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Hashable, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
-from typing import NamedTuple, Protocol
+from typing import ClassVar, NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +42,8 @@ class Share(NamedTuple):
 class Learner:
     """A model family with its parameters. Several instances of one family are trained together as *candidates*."""
 
+    takes_one_pass: ClassVar[bool] = False
+
     @property
     def needs(self) -> Needs:
         return Needs()
@@ -51,6 +53,10 @@ class Learner:
         """How many nearest fitting rows correct each prediction by their own residuals."""
         return 0
 
+    def model_bytes(self, encoding: Encoding) -> int:
+        """A generous estimate of one fit's size."""
+        return 8 * (len(encoding.terms) + 1) * max(encoding.n_outputs, min(len(encoding.terms), 256))
+
     @classmethod
     def procedures(cls, candidates: Sequence[Learner], share: Share) -> list[Procedure]:
         """Procedures that together train all candidates, the costliest first. Each returns a ``Part``."""

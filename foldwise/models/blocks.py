@@ -105,13 +105,13 @@ def as_record(unit: int, block: Block) -> pa.RecordBatch:
 
 
 class BlockTable:
-    """Cached blocks, each belonging to a numbered unit such as a fold. Use it as a context manager.
+    """Blocks that each belong to a numbered unit, such as a fold. As a context manager, it frees their cache.
 
     Lost blocks are rebuilt from their lineage, which a reliable checkpoint cuts after every few updates.
     """
 
-    def __init__(self, blocks: DataFrame, n_partitions: int):
-        self.blocks, self.n_partitions, self.n_updates = blocks.persist(), n_partitions, 0
+    def __init__(self, blocks: DataFrame, n_partitions: int | None = None):
+        self.blocks, self.n_partitions, self.n_updates = blocks, n_partitions, 0
 
     def __enter__(self) -> BlockTable:
         return self
@@ -144,7 +144,8 @@ class BlockTable:
                 self._update(by_unit)
                 answers = dict.fromkeys(updating)
             else:
-                answers = sum_batches(self.blocks, partial(_answer, by_unit), self.n_partitions)
+                asked = self.blocks.where(f"unit IN ({', '.join(map(str, by_unit))})")
+                answers = sum_batches(asked, partial(_answer, by_unit), self.n_partitions)
 
     def _update(self, updates: dict[int, dict[int, Update]]) -> None:
         previous, self.n_updates = self.blocks, self.n_updates + 1

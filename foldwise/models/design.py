@@ -33,6 +33,7 @@ class Design:
     stack: Stack
     encodings: dict[int, Encoding]
     classes: Sequence
+    most_fitted: int
 
     @classmethod
     def learn(cls, stack: Stack, needs: Needs = Needs(), classes: Sequence = ()) -> Design:
@@ -49,7 +50,7 @@ class Design:
         if kind == "flag":
             classes = [False, True]
         elif kind == "text":
-            classes = sorted({*classes, *(row.label for rows in tallies.values() for row in rows)} - {None})
+            classes = sorted({*classes, *(row.label for rows in tallies.values() for row in rows)} - {None}) or [""]
         blank = Encoding(needs, numeric, dict.fromkeys(texts, ()), words, 0, 0)
         encodings = {resample: _encoding(blank, tallies[resample], classes) for resample in stack.resamples}
         if needs.matrix and max(sum(map(len, found.levels.values())) for found in encodings.values()) > MAX_INDICATORS:
@@ -59,13 +60,13 @@ class Design:
             encodings = {
                 resample: replace(found, edges=edges.get(resample, {})) for resample, found in encodings.items()
             }
-        return cls(stack, encodings, classes)
+        return cls(stack, encodings, classes, max(found.n_fitted for found in encodings.values()))
 
     def only(self, resamples: Iterable[int]) -> Design:
         """The design of some of the resamples."""
         encodings = {resample: self.encodings[resample] for resample in resamples}
         rows = self.stack.rows.where(f"{RESAMPLE} IN ({', '.join(map(str, encodings))})")
-        return Design(replace(self.stack, rows=rows, resamples=tuple(encodings)), encodings, self.classes)
+        return replace(self, stack=replace(self.stack, rows=rows, resamples=tuple(encodings)), encodings=encodings)
 
     def training_rows(self, carried: Sequence[str] = ()) -> DataFrame:
         """The rows as tasks read them: tags, the outcome as a number, and the predictors in one struct."""
@@ -143,11 +144,15 @@ def _bin_edges(
 
 
 def _quantile_edges(values: np.ndarray, max_bins: int) -> list[float]:
-    """Midpoints between neighbouring values at evenly spaced quantiles. Missing values get a last bin."""
+    """Midpoints between neighbouring values, at quantiles that lie closer in the tails, where values are far apart.
+
+    Missing values get a last bin of their own.
+    """
     distinct, counts = np.unique(values[np.isfinite(values)], return_counts=True)
     last = [math.inf] if 0 < counts.sum() < len(values) else []
     bins, after = max_bins - len(last), np.arange(len(distinct))
     if len(distinct) > bins:
-        after = np.unique(np.searchsorted(np.cumsum(counts), np.arange(1, bins) * counts.sum() / bins))
+        shares = (1 - np.cos(np.pi * np.arange(1, bins) / bins)) / 2
+        after = np.searchsorted(np.cumsum(counts), shares * counts.sum())
     after = np.unique(np.minimum(after, len(distinct) - 2)) if len(distinct) > 1 else after[:0]
     return [*(distinct[after] / 2 + distinct[after + 1] / 2), *last]

@@ -27,6 +27,7 @@ class LinearRegression(Learner):
 
     penalty: float = 0.0
     mixture: float = 1.0
+    takes_one_pass = True
 
     @classmethod
     def procedures(cls, candidates: Sequence[LinearRegression], share: Share) -> list[Procedure]:

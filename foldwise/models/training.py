@@ -12,43 +12,34 @@ import math
 import pickle
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from functools import cached_property
-from itertools import batched, groupby
+from itertools import batched
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.group import GroupedData
 
-from foldwise.functions.arrow import contiguous, positions_by_value, to_floats
 from foldwise.functions.sql import aggregate, array, derive, project
-from foldwise.models.base import SCORES, Learner, Model, Part, Share
-from foldwise.models.blocks import BLOCK_SCHEMA, Block, BlockTable, Procedure, as_record, run_on_block
+from foldwise.models.base import SCORES, Learner, Model, Part
+from foldwise.models.blocks import BLOCK_SCHEMA, BlockTable
 from foldwise.models.design import INPUTS, TARGET, Design
-from foldwise.models.encoding import Encoding
 from foldwise.models.nearest import adjust_by_neighbours
+from foldwise.models.work import CANDIDATE, UNIT, Work
 from foldwise.operators.reshape import stack_tables
-from foldwise.runtime import materialize, parallelism, rows_per_task, ship_package
+from foldwise.runtime import materialize, parallelism, rows_per_task, ship_package, shuffle_partitions
 from foldwise.stack import FITTED, RESAMPLE, SEED
 
-CANDIDATE = "_candidate"
-
-_VALUES_PER_TASK_ROW = 32
-_BUSY_SHARE = 0.9
 _MIN_PARTITION_ROWS = 4096
-_HEAVY_PROCEDURES_AT_ONCE = 64
-# Contributions are rounded to this grid before Spark adds them, which makes the sum independent of its order.
-_SUM_GRID = 2.0**40
+_MAX_PARTITIONS_PER_CORE = 8
+_ENSEMBLE_PROCEDURES_AT_ONCE = 64
+_MODEL_BYTES_PER_TASK_ROW = 256
 
 
 def fit(design: Design, candidates: Sequence[Learner]) -> Model:
     """Train every candidate on the fitting rows of every resample."""
-    work = _Work.plan(design, candidates)
+    work = Work.of(design, candidates)
     parts = defaultdict(list, {resample: [] for resample in work.resamples if not work.n_procedures})
     if work.n_procedures:
-        for resample, part in _parts_from_tasks(work, design) if work.in_tasks else _parts_from_passes(work, design):
+        for resample, part in (_parts_from_tasks if work.trains_in_tasks else _parts_from_passes)(work, design):
             parts[resample].append(part)
     model = Model(design.encodings, dict(parts), len(candidates))
     neighbours = [candidate.adjusting_neighbours for candidate in candidates]
@@ -57,174 +48,69 @@ def fit(design: Design, candidates: Sequence[Learner]) -> Model:
 
 def assess(design: Design, candidates: Sequence[Learner]) -> DataFrame:
     """Predict each resample's assessed rows from its fitting rows: (RESAMPLE, CANDIDATE, key, outcome, SCORES)."""
-    work, stack = _Work.plan(design, candidates), design.stack
+    work, stack = Work.of(design, candidates), design.stack
     carried = [stack.key, stack.outcome]
-    most_assessed = max(encoding.n_assessed for encoding in design.encodings.values())
-    adjusted = any(candidate.adjusting_neighbours for candidate in candidates)
-    if work.in_tasks and not adjusted and most_assessed <= work.task_rows:
+    if work.scores_in_tasks:
         return _assess_in_tasks(work, design, carried)
-    if work.is_heavy and not work.in_tasks and len(design.encodings) > 1:
-        # Large ensembles are held for one resample at a time.
-        return stack_tables([materialize(assess(design.only([one]), candidates)) for one in design.encodings])
+    at_once = max(_MODEL_BYTES_PER_TASK_ROW * rows_per_task(stack.rows.sparkSession) // work.largest_model_bytes, 1)
+    if len(design.encodings) * len(candidates) > at_once:
+        return _assess_in_turns(design, candidates, at_once)
     model = fit(design, candidates)
-    scored = model.with_scores(stack.rows.where(f"NOT {FITTED}"))
+    scored, width = model.with_scores(stack.rows.where(f"NOT {FITTED}")), model.encoding.n_outputs
     each = derive(scored, {CANDIDATE: f"explode(sequence(0, {len(candidates) - 1}))"})
-    width = model.encoding.n_outputs
-    return project(
-        each, [RESAMPLE, CANDIDATE, *carried], **{SCORES: f"slice({SCORES}, {CANDIDATE} * {width} + 1, {width})"}
-    )
-
-
-@dataclass(frozen=True)
-class _Work:
-    """The units to train. Unit u is shard u % shards of the (u // shards)-th resample that has fitting rows."""
-
-    candidates: Sequence[Learner]
-    encodings: dict[int, Encoding]
-    shards: int
-    pieces: int
-    task_rows: float
-
-    @classmethod
-    def plan(cls, design: Design, candidates: Sequence[Learner]) -> _Work:
-        spark = design.stack.rows.sparkSession
-        encodings = {resample: found for resample, found in design.encodings.items() if found.n_fitted}
-        most_rows = max((found.n_fitted for found in encodings.values()), default=0)
-        shards = candidates[0].shards(candidates, most_rows)
-        width = max((candidates[0].values_per_row(candidates, found) for found in encodings.values()), default=0)
-        task_rows = rows_per_task(spark) / max(width / _VALUES_PER_TASK_ROW, 1)
-        return cls(list(candidates), encodings, shards, _pieces(len(encodings) * shards, parallelism(spark)), task_rows)
-
-    @property
-    def resamples(self) -> list[int]:
-        return list(self.encodings)
-
-    @property
-    def n_units(self) -> int:
-        return len(self.encodings) * self.shards
-
-    @property
-    def is_heavy(self) -> bool:
-        return self.candidates[0].takes_many_passes(self.candidates)
-
-    @property
-    def in_tasks(self) -> bool:
-        sizes = [encoding.n_fitted / self.shards for encoding in self.encodings.values()]
-        return self.is_heavy and max(sizes, default=math.inf) <= self.task_rows
-
-    @cached_property
-    def n_procedures(self) -> int:
-        return len(self.procedures(0)) if self.n_units else 0
-
-    @property
-    def tasks_per_unit(self) -> int:
-        return min(self.pieces, self.n_procedures)
-
-    def resample_of(self, unit: int) -> int:
-        return self.resamples[unit // self.shards]
-
-    def encoding_of(self, unit: int) -> Encoding:
-        return self.encodings[self.resample_of(unit)]
-
-    def procedures(self, unit: int) -> list[Procedure]:
-        share = Share(self.encoding_of(unit), unit % self.shards, self.shards, self.pieces)
-        return self.candidates[0].procedures(self.candidates, share)
-
-    def block_of(self, unit: int, rows: pa.Table) -> Block:
-        encoding = self.encoding_of(unit)
-        rows = rows.filter(encoding.is_complete(contiguous(rows[INPUTS])))
-        block = encoding.block(contiguous(rows[INPUTS]))
-        block.target, block.seed = to_floats(rows[TARGET]), rows[SEED].to_numpy().view(np.uint64)
-        return block
-
-    def pack(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Turn a partition, sorted by unit, into blocks of bounded size."""
-        runs = (
-            (unit, batch.slice(rows[0], len(rows)))
-            for batch in batches
-            for unit, rows in positions_by_value(batch["_unit"].to_numpy())
-        )
-        for unit, unit_runs in groupby(runs, key=lambda run: run[0]):
-            for rows in _in_tables_of(self.encoding_of(unit).block_rows, (batch for _, batch in unit_runs)):
-                block = self.block_of(unit, rows)
-                if block.size:
-                    yield as_record(unit, block)
-
-    def train_task(self, task: int, rows: pa.Table) -> Iterator[Part]:
-        unit, piece = divmod(task, self.tasks_per_unit)
-        block = self.block_of(unit, rows.filter(rows[FITTED]).sort_by(SEED))
-        for procedure in self.procedures(unit)[piece :: self.tasks_per_unit] if block.size else ():
-            yield run_on_block(procedure, block)
-
-    def assess_task(self, task: int, rows: pa.Table, carried: Sequence[str]) -> Iterator[pa.RecordBatch]:
-        """Score each part as soon as it is trained, so that the thousands of trees of a grid are never kept."""
-        encoding, assessed = self.encoding_of(task // self.tasks_per_unit), rows.filter(pc.invert(rows[FITTED]))
-        complete = encoding.is_complete(contiguous(assessed[INPUTS]))
-        block, totals = encoding.block(contiguous(assessed[INPUTS].filter(complete))), defaultdict(float)
-        for part in self.train_task(task, rows) if len(assessed) else ():
-            for candidate, contribution in zip(part.candidates, part.predict(block)):
-                totals[candidate] += contribution
-        for candidate, total in totals.items():
-            outputs = np.full((len(assessed), encoding.n_outputs), np.nan)
-            outputs[complete] = np.round(total * _SUM_GRID) / _SUM_GRID
-            columns = {name: contiguous(assessed[name]) for name in [RESAMPLE, *carried]}
-            columns[CANDIDATE] = np.full(len(assessed), candidate, np.int32)
-            yield pa.record_batch(
-                columns | {f"_output_{i}": pa.array(v, from_pandas=True) for i, v in enumerate(outputs.T)}
-            )
-
-
-def _pieces(n_units: int, cores: int) -> int:
-    """The fewest tasks per unit that keep nearly all cores busy to the end; larger pieces vectorise better."""
-    waves = ((pieces, max(n_units, 1) * pieces / cores) for pieces in range(1, cores + 1))
-    return next(pieces for pieces, needed in waves if needed / math.ceil(needed) >= _BUSY_SHARE)
-
-
-def _in_tables_of(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    held = []
-    for batch in batches:
-        rows = pa.Table.from_batches([*held, batch])
-        while len(rows) >= size:
-            yield rows.slice(0, size)
-            rows = rows.slice(size)
-        held = rows.to_batches()
-    if held:
-        yield pa.Table.from_batches(held)
-
-
-def _with_units(work: _Work, design: Design, carried: Sequence[str] = ()) -> DataFrame:
+    own_scores = f"slice({SCORES}, {CANDIDATE} * {width} + 1, {width})"
+    return project(each, [RESAMPLE, CANDIDATE, *carried], **{SCORES: own_scores})
+
+
+def _assess_in_turns(design: Design, candidates: Sequence[Learner], at_once: int) -> DataFrame:
+    """Models that are too large to broadcast together are fitted, used and dropped a few at a time."""
+    turns = []
+    for resamples in batched(design.encodings, max(at_once // len(candidates), 1)):
+        for first in range(0, len(candidates), at_once):
+            scored = assess(design.only(resamples), candidates[first : first + at_once])
+            turns.append(materialize(derive(scored, {CANDIDATE: f"{CANDIDATE} + {first}"})))
+    return stack_tables(turns)
+
+
+def _with_units(work: Work, design: Design, carried: Sequence[str] = ()) -> DataFrame:
     """Fitting rows go to one shard of their resample and assessed rows to all of them."""
     ship_package(design.stack.rows.sparkSession)
     first = design.stack.per_resample({r: i * work.shards for i, r in enumerate(work.resamples)}, "int")
     shards = f"if({FITTED}, array(int(pmod({SEED}, {work.shards}))), sequence(0, {work.shards - 1}))"
     sharded = derive(design.training_rows(carried), _shard=f"explode({shards})")
-    return derive(sharded, _unit=f"{first} + _shard").where("_unit IS NOT NULL")
+    return derive(sharded, {UNIT: f"{first} + _shard"}).where(f"{UNIT} IS NOT NULL")
 
 
-def _parts_from_passes(work: _Work, design: Design) -> Iterator[tuple[int, Part]]:
-    spark, n_rows = design.stack.rows.sparkSession, sum(found.n_fitted for found in work.encodings.values())
-    n_partitions = max(
-        min(n_rows // _MIN_PARTITION_ROWS, parallelism(spark)), math.ceil(n_rows / rows_per_task(spark)), 2
-    )
-    # A unit stays on as few partitions as balance allows, because each of them returns that unit's sums.
-    per_unit = min(math.ceil(4 * n_partitions / work.n_units), n_partitions)
-    place = f"int((_unit * {per_unit}L + pmod(shiftright({SEED}, 32), {per_unit})) % {n_partitions})"
-    rows = project(_with_units(work, design).where(FITTED), ["_unit", SEED, TARGET, INPUTS], _place=place)
-    arranged = rows.repartitionById(n_partitions, "_place").sortWithinPartitions("_unit", SEED)
+def _parts_from_passes(work: Work, design: Design) -> Iterator[tuple[int, Part]]:
     procedures = [(unit, procedure) for unit in range(work.n_units) for procedure in work.procedures(unit)]
-    with BlockTable(arranged.mapInArrow(lambda batches: work.pack(batches), BLOCK_SCHEMA), n_partitions) as blocks:
-        for wave in batched(procedures, _HEAVY_PROCEDURES_AT_ONCE if work.is_heavy else len(procedures)):
+    with _block_table(work, design) as blocks:
+        for wave in batched(procedures, _ENSEMBLE_PROCEDURES_AT_ONCE if work.takes_many_passes else len(procedures)):
             trained = zip(wave, blocks.run(wave))
             yield from ((work.resample_of(unit), part) for (unit, _), part in trained if part is not None)
 
 
-def _by_task(work: _Work, rows: DataFrame) -> GroupedData:
+def _block_table(work: Work, design: Design) -> BlockTable:
+    """One pass reads the rows where they lie. For more, they are balanced, put in a repeatable order and cached."""
+    rows = _with_units(work, design).where(FITTED).select(UNIT, SEED, TARGET, INPUTS)
+    if work.family.takes_one_pass:
+        return BlockTable(rows.mapInArrow(lambda batches: work.pack(batches), BLOCK_SCHEMA))
+    spark, n_rows = rows.sparkSession, sum(encoding.n_fitted for encoding in work.encodings.values())
+    wanted = max(min(n_rows // _MIN_PARTITION_ROWS, parallelism(spark)), math.ceil(n_rows / rows_per_task(spark)), 2)
+    n_partitions = min(wanted, max(_MAX_PARTITIONS_PER_CORE * parallelism(spark), shuffle_partitions(spark)))
+    # A unit stays on as few partitions as balance allows, because each of them returns that unit's sums.
+    per_unit = min(math.ceil(4 * n_partitions / work.n_units), n_partitions)
+    place = f"int(({UNIT} * {per_unit}L + pmod(shiftright({SEED}, 32), {per_unit})) % {n_partitions})"
+    arranged = derive(rows, _place=place).repartitionById(n_partitions, "_place").sortWithinPartitions(UNIT, SEED)
+    return BlockTable(arranged.mapInArrow(lambda batches: work.pack(batches), BLOCK_SCHEMA).persist(), n_partitions)
+
+
+def _by_task(work: Work, rows: DataFrame) -> GroupedData:
     count = work.tasks_per_unit
-    copies = derive(rows, _task=f"explode(sequence(_unit * {count}, _unit * {count} + {count - 1}))")
+    copies = derive(rows, _task=f"explode(sequence({UNIT} * {count}, {UNIT} * {count} + {count - 1}))")
     return copies.repartitionById(work.n_units * count, "_task").groupBy("_task")
 
 
-def _parts_from_tasks(work: _Work, design: Design) -> Iterator[tuple[int, Part]]:
+def _parts_from_tasks(work: Work, design: Design) -> Iterator[tuple[int, Part]]:
     def train(key, rows):
         parts = pa.array([pickle.dumps(part) for part in work.train_task(key[0].as_py(), rows)], pa.binary())
         return pa.table({RESAMPLE: pa.repeat(rows[RESAMPLE][0], len(parts)), "part": parts})
@@ -234,12 +120,11 @@ def _parts_from_tasks(work: _Work, design: Design) -> Iterator[tuple[int, Part]]
     return ((resample.as_py(), pickle.loads(part.as_buffer())) for resample, part in zip(*trained.columns))
 
 
-def _assess_in_tasks(work: _Work, design: Design, carried: Sequence[str]) -> DataFrame:
+def _assess_in_tasks(work: Work, design: Design, carried: Sequence[str]) -> DataFrame:
     def score(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return work.assess_task(key[0].as_py(), pa.Table.from_batches(list(batches)), carried)
 
-    rows = _with_units(work, design, carried)
-    outputs = [f"_output_{i}" for i in range(work.encoding_of(0).n_outputs)]
+    rows, outputs = _with_units(work, design, carried), work.output_columns
     schema = project(rows, [RESAMPLE, *carried], **{CANDIDATE: "0"}, **dict.fromkeys(outputs, "0D")).schema.toNullable()
     contributions = _by_task(work, rows).applyInArrow(score, schema)
     return aggregate(contributions, [RESAMPLE, CANDIDATE, *carried], **{SCORES: array(f"sum({o})" for o in outputs)})

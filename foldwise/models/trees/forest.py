@@ -17,7 +17,7 @@ from foldwise.functions.randomness import DEFAULT_SEED, poisson_weights, stream_
 from foldwise.models.base import Learner, Share, all_classes, class_flags, grouped, values_of
 from foldwise.models.blocks import Block, Procedure
 from foldwise.models.encoding import Encoding, Needs
-from foldwise.models.trees.growth import MAX_DEPTH, Limits, grow, precision_for
+from foldwise.models.trees.growth import MAX_DEPTH, Limits, ensemble_bytes, grow, precision_for
 from foldwise.models.trees.layout import Layout
 from foldwise.models.trees.nodes import Trees
 
@@ -56,6 +56,10 @@ class RandomForest(Learner):
     def predictors_per_split(self, n_predictors: int) -> int:
         return min(self.mtry or max(math.isqrt(n_predictors), 1), n_predictors)
 
+    def model_bytes(self, encoding: Encoding) -> int:
+        rows = encoding.n_fitted / self.shards([self], encoding.n_fitted)
+        return ensemble_bytes(self.trees, self.tree_depth, 2 * rows / max(self.min_n, 2))
+
     @classmethod
     def shards(cls, candidates: Sequence[RandomForest], n_rows: int) -> int:
         wanted = candidates[0].row_shards or max(math.isqrt(n_rows // SHARD_SCALE), 1)

@@ -26,6 +26,7 @@ MAX_ENSEMBLE_WIDTH = 2**22
 MAX_TREE_WIDTH = 2**16
 
 _ORDER_SHIFT = np.uint64(65 - PREDICTOR_ORDERS.bit_length())
+_BYTES_PER_NODE = 40
 _CELLS_AT_ONCE = 2**14
 _MIN_WEIGHT = 1e-3
 _NEGLIGIBLE_GAIN = 1e-7
@@ -48,6 +49,12 @@ class Limits:
     class_flags: bool = False
 
 
+def ensemble_bytes(trees: int, depth: int, leaves_by_rows: float) -> int:
+    """About the most bytes that trees can take, given how many leaves their rows allow."""
+    leaves = min(2 ** min(depth, MAX_DEPTH), leaves_by_rows, 2 * min(MAX_ENSEMBLE_WIDTH // trees, MAX_TREE_WIDTH))
+    return int(trees * (2 * leaves + 1) * _BYTES_PER_NODE)
+
+
 def precision_for(n_rows: float, whole_numbers: bool = False) -> type:
     """Single precision is faster. It adds up a million counts exactly, but only some thousand fractions well."""
     return np.float32 if n_rows <= (2**20 if whole_numbers else 2**13) else np.float64

@@ -14,7 +14,7 @@ from foldwise.operators.joins import join, lookup
 from foldwise.operators.ordering import Ordered
 from foldwise.operators.quantiles import quantiles
 from foldwise.operators.reshape import unnest
-from foldwise.runtime import materialize, materialize_spread, rows_per_task
+from foldwise.runtime import materialize, materialize_spread, rows_per_task, shuffle_partitions
 
 _RANGES_PER_PARTITION = 8
 
@@ -27,7 +27,7 @@ def with_shuffled_rank(
     Hashes are uniform, so their leading digits cut even the largest group into equal ranges without a look at the
     data. A ``portable`` shuffle uses a slower hash that other engines have too.
     """
-    bits = (int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) * _RANGES_PER_PARTITION).bit_length()
+    bits = (shuffle_partitions(df.sparkSession) * _RANGES_PER_PARTITION).bit_length()
     if portable:
         hashed, leading = keyed_digest(seed, purpose, *quoted(key)), f"left(_hash, {math.ceil(bits / 4)})"
     else:

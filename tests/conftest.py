@@ -9,6 +9,7 @@ from foldwise.runtime import ROWS_PER_TASK_SETTING, build_session
 from tests.support.rough_data import write_rough_copy
 
 TINY_TASK_ROWS = 40
+TASK_ATTEMPTS = 2
 
 
 def pytest_addoption(parser):
@@ -24,7 +25,7 @@ def spark(tmp_path_factory):
         # Wall-clock times must come out right far from UTC too.
         "spark.sql.session.timeZone": "America/Chicago",
     }
-    session = build_session("local[*]", settings)
+    session = build_session(f"local[*,{TASK_ATTEMPTS}]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

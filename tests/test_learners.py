@@ -156,6 +156,26 @@ def test_a_tree_takes_the_best_split_at_every_node(spark):
         assert len(rows.query(f"{node.rule} and {nodes.rule[node.parent]}".replace(" or missing", ""))) == node.n
 
 
+def test_boosting_equals_a_plain_implementation(spark):
+    rows = TRAIN.assign(**(TRAIN[NUMBERS] * 4).round())
+    cuts = np.array([rows[name] <= value for name in NUMBERS for value in np.unique(rows[name])])
+
+    def steps(errors: np.ndarray, node: np.ndarray, depth: int) -> np.ndarray:
+        def quality(sides: np.ndarray) -> np.ndarray:
+            return np.where(sides.sum(axis=-1) >= 20, (sides @ errors) ** 2 / (sides.sum(axis=-1) + 1), -np.inf)
+
+        gains = quality(cuts & node) + quality(~cuts & node) - quality(node)
+        if depth == 3 or gains.max() < 0.5:
+            return node * (node @ errors) / (node.sum() + 1)
+        return sum(steps(errors, side & node, depth + 1) for side in (cuts[gains.argmax()], ~cuts[gains.argmax()]))
+
+    expected = np.full(len(rows), rows.y.mean())
+    for _ in range(25):
+        expected += 0.2 * steps(rows.y.to_numpy() - expected, np.ones(len(rows), bool), 0)
+    learner = BoostedTrees(trees=25, learn_rate=0.2, tree_depth=3, min_n=20, min_gain=0.5)
+    assert_close(predicted(spark, fit(spark, learner, rows=rows, predictors=NUMBERS), rows), expected, atol=1e-4)
+
+
 def test_a_boosting_stage_takes_the_penalised_newton_step(spark):
     rows = pd.DataFrame({"id": range(8), "x": [0] * 4 + [1] * 4, "high": [False] * 4 + [True] * 4})
     stump = BoostedTrees(trees=1, learn_rate=0.5, tree_depth=1)

@@ -51,7 +51,7 @@ def test_a_candidate_tuned_among_others_equals_its_own_fit(spark, learner, grid)
 
 
 def test_ensembles_score_alike_under_both_plans(spark, tight_spark):
-    forest = Workflow("id", "high", PREDICTORS, RandomForest(tree_depth=3), event=True)
+    forest = Workflow("id", "high", PREDICTORS, RandomForest(tree_depth=5, min_n=2), event=True)
 
     def scores(session) -> list[float]:
         folds = Resampling.given_folds(frame(session, ROWS), "id", 2, "fold")
