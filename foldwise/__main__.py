@@ -27,7 +27,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     logging.basicConfig()
     logging.getLogger("foldwise").setLevel(logging.INFO)
-    spark, run = build_session(), jobs[options.job]
+    spark = build_session()
+    run = jobs[options.job]
     extra = {"output_dir": options.output_dir} if "output_dir" in inspect.signature(run).parameters else {}
     result = run(spark, options.data_dir, **extra)
     if options.output_dir:

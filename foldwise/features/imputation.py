@@ -17,7 +17,8 @@ from foldwise.models.trees.forest import BaggedTrees
 from foldwise.operators.cells import Gower
 from foldwise.operators.columns import ALL, NUMERIC, Columns, kind_of, resolve
 from foldwise.operators.metrics import class_array
-from foldwise.operators.neighbours import GROUP, POINT, nearest
+from foldwise.operators.neighbours import nearest
+from foldwise.operators.points import GROUP, POINT
 from foldwise.runtime import concurrently, materialize
 from foldwise.stack import RESAMPLE, SEED, Stack
 
@@ -146,7 +147,9 @@ class FillNeighbours(Step):
         guesses = project(
             found, [*row, GROUP], _number=mean, _level=f"array_min(transform(neighbours, n -> {votes})).level"
         )
-        types, fills, filled = dict(stack.rows.dtypes), {}, {}
+        types = dict(stack.rows.dtypes)
+        fills = {}
+        filled = {}
         for position, name in enumerate(columns):
             guess = "_number" if kind_of(stack.rows, name) == "numeric" else f"cast(_level AS {types[name]})"
             fills[f"_fill_{position}"] = f"max(if({GROUP} % {len(columns)} = {position}, {guess}, null))"
@@ -165,7 +168,8 @@ def _per_column(stack: Stack, rows: DataFrame, keep: Sequence[str], columns: Seq
         return f"if({span} > 0, {quote(name)} / {span}, {quote(name)} * 0D)"
 
     def cell(position: int, name: str) -> str:
-        is_number, column = kind_of(rows, name) == "numeric", quote(name)
+        is_number = kind_of(rows, name) == "numeric"
+        column = quote(name)
         return struct(
             _column=str(position),
             _axis=str(learned["using"].index(name) if name in learned["using"] else -1),

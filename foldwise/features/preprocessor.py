@@ -65,7 +65,8 @@ class Preprocessor:
         cls, train: DataFrame, key: str, predictors: Sequence[str], steps: Sequence[Step], outcome: str | None
     ) -> tuple[Preprocessor, Stack]:
         """Also return the training rows as the last step saw them; applying it is left to callers that need it."""
-        stack, fitted = Stack.for_fitting(train, key).with_roles(outcome, predictors), []
+        stack = Stack.for_fitting(train, key).with_roles(outcome, predictors)
+        fitted = []
         for step in steps:
             stack = fitted[-1].apply(stack) if fitted else stack
             fitted.append(step.fit(stack))

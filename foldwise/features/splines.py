@@ -58,7 +58,8 @@ class NaturalSpline(_Spline):
         return self.deg_free
 
     def basis(self, x: str, knot: Callable[[int], str]) -> list[str]:
-        last, width = self.n_pieces, f"({knot(self.n_pieces)} - {knot(0)})"
+        last = self.n_pieces
+        width = f"({knot(self.n_pieces)} - {knot(0)})"
 
         def bend(i: int) -> str:
             cubes = f"pow(greatest({x} - {knot(i)}, 0), 3) - pow(greatest({x} - {knot(last)}, 0), 3)"

@@ -12,7 +12,8 @@ RANK_TOLERANCE = 1e-11
 
 def independent_columns(grams: np.ndarray) -> np.ndarray:
     """For cross-product matrices (..., p, p), mark the columns that are not combinations of earlier ones."""
-    rest, size = grams.astype(float), grams.shape[-1]
+    rest = grams.astype(float)
+    size = grams.shape[-1]
     kept = np.zeros(grams.shape[:-1], bool)
     for j in range(size):
         pivot = rest[..., j, j]
@@ -40,7 +41,8 @@ def leading_axes(symmetric: np.ndarray, count: int) -> tuple[np.ndarray, np.ndar
     values, vectors = np.linalg.eigh(symmetric)
     order = np.argsort(-values)[:count]
     order = order[values[order] > RANK_TOLERANCE * max(values.max(), 0)]
-    values, vectors = values[order], vectors[:, order]
+    values = values[order]
+    vectors = vectors[:, order]
     largest = (np.abs(vectors) >= np.abs(vectors).max(axis=0) * (1 - 1e-9)).argmax(axis=0)
     return values, vectors * np.sign(vectors[largest, np.arange(len(values))])
 

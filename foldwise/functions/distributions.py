@@ -46,11 +46,13 @@ def two_sided_p(statistic: ArrayLike, freedom: ArrayLike = math.inf) -> np.ndarr
 def critical_value(level: float, freedom: ArrayLike) -> np.ndarray:
     """The t for which the interval from -t to t holds ``level`` of Student's distribution."""
     distinct, position = np.unique(np.asarray(freedom, float), return_inverse=True)
-    low, high = np.full(len(distinct), -20.0), np.full(len(distinct), 30.0)
+    low = np.full(len(distinct), -20.0)
+    high = np.full(len(distinct), 30.0)
     for _ in range(56):
         middle = (low + high) / 2
         too_small = two_sided_p(np.exp(middle), distinct) > 1 - level
-        low, high = np.where(too_small, middle, low), np.where(too_small, high, middle)
+        low = np.where(too_small, middle, low)
+        high = np.where(too_small, high, middle)
     return np.where(distinct > 0, np.exp(high), np.nan)[position]
 
 
@@ -65,24 +67,30 @@ def p_value(spark: SparkSession, statistic: str, freedom: str = "double('inf')")
 
 def _student_tails(square: np.ndarray, freedom: np.ndarray) -> np.ndarray:
     """The incomplete beta function I_x(freedom / 2, 1 / 2), expanded on the side where it converges fast."""
-    half, x, rest = freedom / 2, freedom / (freedom + square), square / (freedom + square)
+    half = freedom / 2
+    x = freedom / (freedom + square)
+    rest = square / (freedom + square)
     log_beta = _log_gamma(half) + math.lgamma(0.5) - _log_gamma(half + 0.5)
     front = np.exp(0.5 * np.log(rest) - half * np.log1p(square / freedom) - log_beta)
     direct = x < (half + 1) / (half + 2.5)
-    a, b = np.where(direct, half, 0.5), np.where(direct, 0.5, half)
+    a = np.where(direct, half, 0.5)
+    b = np.where(direct, 0.5, half)
     tail = front / a / _beta_fraction(a, b, np.where(direct, x, rest))
     return np.where(direct, tail, 1 - tail)
 
 
 def _beta_fraction(a: np.ndarray, b: np.ndarray, x: np.ndarray) -> np.ndarray:
     """The continued fraction 1 + d1 / (1 + d2 / ...) of Abramowitz and Stegun 26.5.8, by Lentz's method."""
-    value, upper, lower = np.ones_like(x), np.ones_like(x), np.zeros_like(x)
+    value = np.ones_like(x)
+    upper = np.ones_like(x)
+    lower = np.zeros_like(x)
     settled = np.zeros(x.shape, bool)
     for index in range(1, _MAX_TERMS):
         m = index // 2
         factor = -(a + m) * (a + b + m) if index % 2 else m * (b - m)
         term = factor * x / ((a + index - 1) * (a + index))
-        upper, lower = 1 + term / upper, 1 / (1 + term * lower)
+        upper = 1 + term / upper
+        lower = 1 / (1 + term * lower)
         value = np.where(settled, value, value * upper * lower)
         if index % 2:
             settled |= np.abs(upper * lower - 1) < 1e-14

@@ -67,7 +67,8 @@ def percent(column: Column | str, decimals: int = 0) -> Column:
 
 def clean_names(names: Iterable[str], taken: Iterable[str] = ()) -> list[str]:
     """Column names in snake case, numbered where they would collide with each other or with ``taken``."""
-    used, cleaned = {name.lower() for name in taken}, []
+    used = {name.lower() for name in taken}
+    cleaned = []
     for name in names:
         spaced = "".join(" " + b if a.islower() and b.isupper() else b for a, b in zip(" " + name, name))
         unique = stem = "_".join(re.findall(r"[^\W_]+", spaced)).lower() or "x"

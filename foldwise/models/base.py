@@ -63,8 +63,8 @@ class Learner:
         raise NotImplementedError
 
     @classmethod
-    def shards(cls, candidates: Sequence[Learner], n_rows: int) -> int:
-        """Into how many random shards, trained independently, the fitting rows are dealt."""
+    def shards(cls, candidates: Sequence[Learner], n_rows: int, task_rows: float) -> int:
+        """Into how many independently trained shards the fitting rows are dealt, given what a task can hold."""
         return 1
 
     @classmethod
@@ -75,8 +75,7 @@ class Learner:
     @classmethod
     def values_per_row(cls, candidates: Sequence[Learner], encoding: Encoding) -> int:
         """Roughly how many numbers per row a task holds while it trains."""
-        columns = len(encoding.terms) if encoding.needs.matrix else len(encoding.numeric) + len(encoding.levels)
-        return columns + len(candidates) * encoding.n_outputs
+        return encoding.width + len(candidates) * encoding.n_outputs
 
 
 def grouped(candidates: Sequence[Learner], shared: Callable[[Learner], Hashable]) -> list[dict[int, Learner]]:

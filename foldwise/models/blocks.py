@@ -111,7 +111,9 @@ class BlockTable:
     """
 
     def __init__(self, blocks: DataFrame, n_partitions: int | None = None):
-        self.blocks, self.n_partitions, self.n_updates = blocks, n_partitions, 0
+        self.blocks = blocks
+        self.n_partitions = n_partitions
+        self.n_updates = 0
 
     def __enter__(self) -> BlockTable:
         return self
@@ -124,7 +126,9 @@ class BlockTable:
 
         When their answers grow large, as deep in a tree, the earlier procedures go ahead and the others wait.
         """
-        results, requests, answers = [None] * len(procedures), {}, dict.fromkeys(range(len(procedures)))
+        results = [None] * len(procedures)
+        requests = {}
+        answers = dict.fromkeys(range(len(procedures)))
         latest_bytes = np.zeros(len(procedures))
         while True:
             for index, answer in answers.items():
@@ -135,7 +139,8 @@ class BlockTable:
                     results[index] = finished.value
             if not requests:
                 return results
-            updating, waiting = [i for i in requests if isinstance(requests[i], Update)], sorted(requests)
+            updating = [i for i in requests if isinstance(requests[i], Update)]
+            waiting = sorted(requests)
             affordable = waiting[: latest_bytes[waiting].cumsum().searchsorted(_ANSWER_BYTES_PER_PASS) + 1]
             by_unit = defaultdict(dict)
             for index in updating or affordable:
@@ -148,7 +153,8 @@ class BlockTable:
                 answers = sum_batches(asked, partial(_answer, by_unit), self.n_partitions)
 
     def _update(self, updates: dict[int, dict[int, Update]]) -> None:
-        previous, self.n_updates = self.blocks, self.n_updates + 1
+        previous = self.blocks
+        self.n_updates = self.n_updates + 1
         changed = previous.mapInArrow(partial(_change, updates), BLOCK_SCHEMA)
         if self.n_updates % _UPDATES_PER_CHECKPOINT == 0:
             changed = materialize(changed)

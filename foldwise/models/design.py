@@ -20,7 +20,8 @@ from foldwise.operators.metrics import class_array
 from foldwise.runtime import collect_bounded, ship_package
 from foldwise.stack import FITTED, RESAMPLE, SEED, Stack
 
-TARGET, INPUTS = "_target", "_inputs"
+TARGET = "_target"
+INPUTS = "_inputs"
 MAX_BINS = 255
 MAX_INDICATORS = 4096
 _EDGE_SAMPLE_ROWS = 20_000
@@ -38,7 +39,8 @@ class Design:
     @classmethod
     def learn(cls, stack: Stack, needs: Needs = Needs(), classes: Sequence = ()) -> Design:
         """Learn the encodings of all resamples in one pass, and bin edges in a second."""
-        numeric, texts = NUMBERS_AND_FLAGS.of(stack.rows, stack.predictors), TEXT.of(stack.rows, stack.predictors)
+        numeric = NUMBERS_AND_FLAGS.of(stack.rows, stack.predictors)
+        texts = TEXT.of(stack.rows, stack.predictors)
         words = {name: stack.vocabularies[name] for name in stack.predictors if name in stack.vocabularies}
         unusable = [name for name in stack.predictors if name not in (*numeric, *texts, *words)]
         if unusable:
@@ -100,13 +102,16 @@ def _tally(stack: Stack, texts: Sequence[str], outcome_kind: str | None) -> dict
 
 def _encoding(blank: Encoding, tallies: list[Row], classes: Sequence) -> Encoding:
     overall = [row for row in tallies if row.name is None and row[FITTED]]
-    n_fitted, class_sizes = sum(row.n for row in overall), {row.label: row.n for row in overall}
-    sizes, masses = defaultdict(Counter), defaultdict(Counter)
+    n_fitted = sum(row.n for row in overall)
+    class_sizes = {row.label: row.n for row in overall}
+    sizes = defaultdict(Counter)
+    masses = defaultdict(Counter)
     for row in tallies:
         if row.name is not None:
             sizes[row.name][row.level] += row.n
             masses[row.name][row.level] += row.n * (classes.index(row.label) if classes else row.mean)
-    levels, needs = {name: sorted(sizes[name]) for name in blank.levels}, blank.needs
+    levels = {name: sorted(sizes[name]) for name in blank.levels}
+    needs = blank.needs
     ordered_bins = {}
     for name, known in levels.items():
         if needs.max_bins and known and (needs.levels == "ordered" or len(known) > MAX_BINS):
@@ -150,7 +155,8 @@ def _quantile_edges(values: np.ndarray, max_bins: int) -> list[float]:
     """
     distinct, counts = np.unique(values[np.isfinite(values)], return_counts=True)
     last = [math.inf] if 0 < counts.sum() < len(values) else []
-    bins, after = max_bins - len(last), np.arange(len(distinct))
+    bins = max_bins - len(last)
+    after = np.arange(len(distinct))
     if len(distinct) > bins:
         shares = (1 - np.cos(np.pi * np.arange(1, bins) / bins)) / 2
         after = np.searchsorted(np.cumsum(counts), shares * counts.sum())

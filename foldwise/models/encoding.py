@@ -15,7 +15,8 @@ from foldwise.functions.sql import quoted
 from foldwise.models.blocks import Block
 
 _CELLS_PER_BLOCK = 2**22
-_MAX_BLOCK_ROWS = 2**16
+_MATRIX_BLOCK_ROWS = 2**14
+_BIN_BLOCK_ROWS = 2**19
 
 
 @dataclass(frozen=True)
@@ -66,9 +67,17 @@ class Encoding:
         indicators = [f"{name}_{level}" for name, levels in self.levels.items() for level in levels[1:]]
         return [*self.numeric, *indicators, *(word for words in self.vocabularies.values() for word in words)]
 
+    @property
+    def width(self) -> int:
+        """The values per row of a block."""
+        return len(self.terms) if self.needs.matrix else len(self.numeric) + len(self.levels)
+
     @property
     def block_rows(self) -> int:
-        return min(max(_CELLS_PER_BLOCK // max(len(self.terms), 1), 1), _MAX_BLOCK_ROWS)
+        """Every block adds a full set of histograms, so blocks for trees are the larger ones."""
+        return min(
+            _CELLS_PER_BLOCK // max(self.width, 1) + 1, _MATRIX_BLOCK_ROWS if self.needs.matrix else _BIN_BLOCK_ROWS
+        )
 
     def require_numeric_outcome(self, learner: str) -> None:
         if self.n_classes:
@@ -91,7 +100,8 @@ class Encoding:
             for name, known in self.levels.items()
         }
         if self.needs.matrix:
-            block.numbers, block.width = numbers, len(self.terms)
+            block.numbers = numbers
+            block.width = len(self.terms)
             block.cells, block.cell_values = self._sparse_cells(inputs, levels)
         if self.needs.max_bins:
             codes = [np.searchsorted(self.edges[name], values) for name, values in zip(self.numeric, numbers.T)]
@@ -103,13 +113,16 @@ class Encoding:
 
     def _sparse_cells(self, inputs: pa.StructArray, levels: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         row_start = np.arange(len(inputs)) * len(self.terms)
-        cells, values, offset = [np.zeros(0, int)], [np.zeros(0)], len(self.numeric)
+        cells = [np.zeros(0, int)]
+        values = [np.zeros(0)]
+        offset = len(self.numeric)
         for name, code in levels.items():
             cells.append((row_start + offset + code - 1)[code > 0])
             values.append(np.ones(len(cells[-1])))
             offset += len(self.levels[name][1:])
         for name, words in self.vocabularies.items():
-            index, weight = inputs.field(name).field("index"), inputs.field(name).field("weight")
+            index = inputs.field(name).field("index")
+            weight = inputs.field(name).field("weight")
             cells.append(row_start.repeat(index.value_lengths().to_numpy()) + offset + index.flatten().to_numpy())
             values.append(to_floats(weight.flatten()))
             offset += len(words)

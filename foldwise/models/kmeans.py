@@ -55,7 +55,8 @@ def _closest(centres: np.ndarray, block: Block) -> np.ndarray:
 
 def _cluster(position: int, learner: KMeans) -> Procedure:
     rows = (yield partial(sample_rows, _START_SAMPLE_ROWS)).rows
-    sample, random = Block(*rows.shape, numbers=rows), np.random.default_rng(learner.seed)
+    sample = Block(*rows.shape, numbers=rows)
+    random = np.random.default_rng(learner.seed)
     tries = [
         run_on_block(_lloyd(position, _spread_out(rows, learner.k, random)), sample) for _ in range(learner.restarts)
     ]
@@ -80,7 +81,8 @@ def _lloyd(position: int, centres: np.ndarray) -> Procedure:
         found = Clusters(
             [position], centres, centres + shift, sizes, np.maximum(squares - (shift * offsets).sum(axis=1), 0)
         )
-        previous, centres = centres, found.means.copy()
+        previous = centres
+        centres = found.means.copy()
         if not sizes.all() and farthest.priority[0] < 0:
             centres[sizes.argmin()] = farthest.rows[0]
         elif moved <= SETTLED_SHARE * sizes.sum():
@@ -91,7 +93,8 @@ def _lloyd(position: int, centres: np.ndarray) -> Procedure:
 def _assignment_sums(centres: np.ndarray, previous: np.ndarray | None, block: Block) -> tuple:
     cluster = _closest(centres, block)
     offsets = block.matrix - centres[cluster]
-    squares, members = (offsets**2).sum(axis=1), (cluster == np.arange(len(centres))[:, None]).astype(float)
+    squares = (offsets**2).sum(axis=1)
+    members = (cluster == np.arange(len(centres))[:, None]).astype(float)
     moved = block.size if previous is None else np.count_nonzero(cluster != _closest(previous, block))
     far = [squares.argmax()]
     sizes = np.bincount(cluster, minlength=len(centres))

@@ -104,9 +104,11 @@ def _least_squares(group: dict[int, LinearRegression]) -> Procedure:
     unscaled = np.pad(partial_inverse(products[:-1, :-1], kept), (1, 0))
     unscaled[0, 0] = 1 / moments.n
     slopes = unscaled[1:, 1:] @ products[:-1, -1]
-    residual, freedom = max(products[-1, -1] - slopes @ products[:-1, -1], 0), moments.n - 1 - kept.sum()
+    residual = max(products[-1, -1] - slopes @ products[:-1, -1], 0)
+    freedom = moments.n - 1 - kept.sum()
     covariance = unscaled * (residual / freedom if freedom > 0 else np.nan)
-    coefficients, estimated = np.append(moments.mean[-1], slopes), np.append(True, kept)
+    coefficients = np.append(moments.mean[-1], slopes)
+    estimated = np.append(True, kept)
     return Regression(
         list(group), 0, moments.n, moments.mean[:-1], coefficients, covariance, estimated, residual, products[-1, -1]
     )
@@ -114,8 +116,10 @@ def _least_squares(group: dict[int, LinearRegression]) -> Procedure:
 
 def _elastic_net(group: dict[int, LinearRegression]) -> Procedure:
     moments = yield joint_moments
-    scale, covariance = moments.scale()[:-1], moments.products / moments.n
-    penalty, mixture = values_of(group, "penalty")[:, None], values_of(group, "mixture")[:, None]
+    scale = moments.scale()[:-1]
+    covariance = moments.products / moments.n
+    penalty = values_of(group, "penalty")[:, None]
+    mixture = values_of(group, "mixture")[:, None]
     correlation = covariance[:-1, :-1] / np.outer(scale, scale)
     slopes = _solve_penalised(
         correlation, covariance[:-1, -1] / scale, penalty * mixture, penalty * (1 - mixture)
@@ -128,10 +132,12 @@ def _solve_penalised(gram: np.ndarray, moment: np.ndarray, l1: np.ndarray, l2: n
     """Minimise b'Gb / 2 - m'b + l1 |b| + l2 b^2 / 2 for every row of penalties, by ADMM (Boyd et al. 2011)."""
     spectrum, axes = np.linalg.eigh(gram)
     sparse, dual = np.zeros((2, len(l1), len(moment)))
-    stiffness, tolerance = np.full(l1.shape, 0.1), _SPLITTING_TOLERANCE * np.abs(moment).max(initial=0)
+    stiffness = np.full(l1.shape, 0.1)
+    tolerance = _SPLITTING_TOLERANCE * np.abs(moment).max(initial=0)
     for step in range(_MAX_SPLITTING_STEPS):
         smooth = (moment + stiffness * sparse - dual) @ axes / (np.abs(spectrum) + l2 + stiffness) @ axes.T
-        previous, sparse = sparse, shrink(smooth + dual / stiffness, l1 / stiffness)
+        previous = sparse
+        sparse = shrink(smooth + dual / stiffness, l1 / stiffness)
         dual += stiffness * (smooth - sparse)
         apart = np.abs(smooth - sparse).max(axis=1, keepdims=True, initial=0)
         moving = stiffness * np.abs(sparse - previous).max(axis=1, keepdims=True, initial=0)

@@ -51,10 +51,13 @@ def prior_scores(shares: Sequence[float]) -> np.ndarray:
 
 def _newton(group: dict[int, LogisticRegression], shares: np.ndarray) -> Procedure:
     moments = yield joint_moments
-    centre, estimated = moments.mean[:-1], np.append(True, independent_columns(moments.products[:-1, :-1]))
+    centre = moments.mean[:-1]
+    estimated = np.append(True, independent_columns(moments.products[:-1, :-1]))
     current = np.append(prior_scores(shares), np.zeros(len(centre)))
     null_loss, score, information = yield partial(_newton_sums, centre, current)
-    loss, damping, converged = null_loss, 1.0, False
+    loss = null_loss
+    damping = 1.0
+    converged = False
     for _ in range(MAX_NEWTON_STEPS):
         # Under separation some directions lose all information; they stop moving.
         covariance = partial_inverse(information, estimated & independent_columns(information))
@@ -65,7 +68,10 @@ def _newton(group: dict[int, LogisticRegression], shares: np.ndarray) -> Procedu
         converged = step @ score < _NEWTON_TOLERANCE
         trial_loss, *sums = yield partial(_newton_sums, centre, trial)
         if trial_loss <= loss * (1 + 1e-12):
-            current, loss, (score, information), damping = trial, trial_loss, sums, 1.0
+            current = trial
+            loss = trial_loss
+            (score, information) = sums
+            damping = 1.0
         else:
             damping /= 2
     return Regression(
@@ -83,11 +89,13 @@ def _newton_sums(centre: np.ndarray, coefficients: np.ndarray, block: Block) ->
 
 def _quasi_newton(group: dict[int, LogisticRegression], shares: np.ndarray) -> Procedure:
     moments = yield column_moments
-    scale, prior = moments.scale(), prior_scores(shares)
+    scale = moments.scale()
+    prior = prior_scores(shares)
     start = np.zeros((len(group), len(prior), len(scale) + 1))
     start[:, :, 0] = prior
     is_slope = np.tile(np.arange(len(scale) + 1) > 0, len(prior))
-    penalty, mixture = values_of(group, "penalty")[:, None] * is_slope, values_of(group, "mixture")[:, None]
+    penalty = values_of(group, "penalty")[:, None] * is_slope
+    mixture = values_of(group, "mixture")[:, None]
     ridge = penalty * (1 - mixture)
 
     def unscaled(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -113,12 +121,14 @@ def _gradient_sums(n_classes: int, intercepts: np.ndarray, slopes: np.ndarray, b
     scores = np.tensordot(slopes, block.matrix, axes=(2, 1)) + intercepts[:, :, None]
     flags = class_flags(block.target, n_classes)
     if n_classes == 2:
-        chances, normaliser = logistic(scores), np.logaddexp(0, scores)
+        chances = logistic(scores)
+        normaliser = np.logaddexp(0, scores)
     else:
         top = scores.max(axis=1, keepdims=True)
         odds = np.exp(scores - top)
         total = odds.sum(axis=1, keepdims=True)
-        chances, normaliser = odds / total, top + np.log(total)
+        chances = odds / total
+        normaliser = top + np.log(total)
     errors = chances - flags
     loss = normaliser.sum(axis=(1, 2)) - (scores * flags).sum(axis=(1, 2))
     return loss, errors.sum(axis=2), np.tensordot(errors, block.matrix, axes=(2, 0))

@@ -15,7 +15,8 @@ from foldwise.models.blocks import Block, Procedure
 from foldwise.models.design import Design
 from foldwise.models.encoding import Encoding
 from foldwise.operators.metrics import class_array
-from foldwise.operators.neighbours import GROUP, POINT, nearest
+from foldwise.operators.neighbours import nearest
+from foldwise.operators.points import GROUP, POINT
 from foldwise.runtime import materialize
 from foldwise.stack import RESAMPLE
 

@@ -29,30 +29,36 @@ def minimise(
 
     ``evaluate(points, problems)`` is a procedure that returns the smooth losses and gradients of those problems.
     """
-    point, active = start.copy(), np.arange(len(start))
+    point = start.copy()
+    active = np.arange(len(start))
     loss, gradient = yield from evaluate(point, active)
-    value, step = loss + _dot(l1, np.abs(point)), np.ones(len(point))
+    value = loss + _dot(l1, np.abs(point))
+    step = np.ones(len(point))
     moves, turns = np.zeros((2, MEMORY, *point.shape))
     for done in range(int(max_passes.max())):
         slope = _steepest(point, gradient, l1)
         active = active[(np.abs(slope[active]).max(axis=1) > GRADIENT_TOLERANCE) & (done < max_passes[active])]
         if not len(active):
             break
-        here, slope, penalised = point[active], slope[active], l1[active] > 0
+        here = point[active]
+        slope = slope[active]
+        penalised = l1[active] > 0
         orthant = np.where(here != 0, np.sign(here), -np.sign(slope))
         trial = here + step[active, None] * _direction(slope, moves[:, active], turns[:, active])
         trial[penalised & (trial * orthant <= 0)] = 0
         loss, trial_gradient = yield from evaluate(trial, active)
 
         gain = value[active] - loss - _dot(l1[active], np.abs(trial))
-        move, turn = trial - here, trial_gradient - gradient[active]
+        move = trial - here
+        turn = trial_gradient - gradient[active]
         turn[penalised & (move == 0)] = 0
         accepted = gain >= _SUFFICIENT_DECREASE * np.abs(_dot(slope, move))
         curved = accepted & (_dot(move, turn) > 0)
         for history, latest in ((moves, move), (turns, turn)):
             history[:, active[curved]] = np.concatenate([latest[None, curved], history[:-1, active[curved]]])
         moved = active[accepted]
-        point[moved], gradient[moved] = trial[accepted], trial_gradient[accepted]
+        point[moved] = trial[accepted]
+        gradient[moved] = trial_gradient[accepted]
         value[moved] -= gain[accepted]
         settled = accepted & (step[active] == 1) & (gain <= tolerance * value[active])
         step[active] = np.where(accepted, 1, step[active] * 0.3)

@@ -47,16 +47,21 @@ def fit(design: Design, candidates: Sequence[Learner]) -> Model:
 
 
 def assess(design: Design, candidates: Sequence[Learner]) -> DataFrame:
-    """Predict each resample's assessed rows from its fitting rows: (RESAMPLE, CANDIDATE, key, outcome, SCORES)."""
-    work, stack = Work.of(design, candidates), design.stack
+    """Predict each resample's assessed rows from its fitting rows: (RESAMPLE, CANDIDATE, key, outcome, SCORES).
+
+    The predictions are computed and stored at once, so reading them repeatedly is cheap.
+    """
+    work = Work.of(design, candidates)
+    stack = design.stack
     carried = [stack.key, stack.outcome]
     if work.scores_in_tasks:
-        return _assess_in_tasks(work, design, carried)
+        return materialize(_assess_in_tasks(work, design, carried))
     at_once = max(_MODEL_BYTES_PER_TASK_ROW * rows_per_task(stack.rows.sparkSession) // work.largest_model_bytes, 1)
     if len(design.encodings) * len(candidates) > at_once:
         return _assess_in_turns(design, candidates, at_once)
     model = fit(design, candidates)
-    scored, width = model.with_scores(stack.rows.where(f"NOT {FITTED}")), model.encoding.n_outputs
+    scored = materialize(project(model.with_scores(stack.rows.where(f"NOT {FITTED}")), [RESAMPLE, *carried, SCORES]))
+    width = model.encoding.n_outputs
     each = derive(scored, {CANDIDATE: f"explode(sequence(0, {len(candidates) - 1}))"})
     own_scores = f"slice({SCORES}, {CANDIDATE} * {width} + 1, {width})"
     return project(each, [RESAMPLE, CANDIDATE, *carried], **{SCORES: own_scores})
@@ -68,7 +73,7 @@ def _assess_in_turns(design: Design, candidates: Sequence[Learner], at_once: int
     for resamples in batched(design.encodings, max(at_once // len(candidates), 1)):
         for first in range(0, len(candidates), at_once):
             scored = assess(design.only(resamples), candidates[first : first + at_once])
-            turns.append(materialize(derive(scored, {CANDIDATE: f"{CANDIDATE} + {first}"})))
+            turns.append(derive(scored, {CANDIDATE: f"{CANDIDATE} + {first}"}))
     return stack_tables(turns)
 
 
@@ -94,7 +99,8 @@ def _block_table(work: Work, design: Design) -> BlockTable:
     rows = _with_units(work, design).where(FITTED).select(UNIT, SEED, TARGET, INPUTS)
     if work.family.takes_one_pass:
         return BlockTable(rows.mapInArrow(lambda batches: work.pack(batches), BLOCK_SCHEMA))
-    spark, n_rows = rows.sparkSession, sum(encoding.n_fitted for encoding in work.encodings.values())
+    spark = rows.sparkSession
+    n_rows = sum(encoding.n_fitted for encoding in work.encodings.values())
     wanted = max(min(n_rows // _MIN_PARTITION_ROWS, parallelism(spark)), math.ceil(n_rows / rows_per_task(spark)), 2)
     n_partitions = min(wanted, max(_MAX_PARTITIONS_PER_CORE * parallelism(spark), shuffle_partitions(spark)))
     # A unit stays on as few partitions as balance allows, because each of them returns that unit's sums.
@@ -124,7 +130,8 @@ def _assess_in_tasks(work: Work, design: Design, carried: Sequence[str]) -> Data
     def score(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return work.assess_task(key[0].as_py(), pa.Table.from_batches(list(batches)), carried)
 
-    rows, outputs = _with_units(work, design, carried), work.output_columns
+    rows = _with_units(work, design, carried)
+    outputs = work.output_columns
     schema = project(rows, [RESAMPLE, *carried], **{CANDIDATE: "0"}, **dict.fromkeys(outputs, "0D")).schema.toNullable()
     contributions = _by_task(work, rows).applyInArrow(score, schema)
     return aggregate(contributions, [RESAMPLE, CANDIDATE, *carried], **{SCORES: array(f"sum({o})" for o in outputs)})

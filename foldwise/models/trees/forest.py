@@ -56,13 +56,16 @@ class RandomForest(Learner):
     def predictors_per_split(self, n_predictors: int) -> int:
         return min(self.mtry or max(math.isqrt(n_predictors), 1), n_predictors)
 
+    def usual_shards(self, n_rows: int) -> int:
+        return max(math.isqrt(n_rows // SHARD_SCALE), 1)
+
     def model_bytes(self, encoding: Encoding) -> int:
-        rows = encoding.n_fitted / self.shards([self], encoding.n_fitted)
+        rows = encoding.n_fitted / min(self.row_shards or self.usual_shards(encoding.n_fitted), self.trees)
         return ensemble_bytes(self.trees, self.tree_depth, 2 * rows / max(self.min_n, 2))
 
     @classmethod
-    def shards(cls, candidates: Sequence[RandomForest], n_rows: int) -> int:
-        wanted = candidates[0].row_shards or max(math.isqrt(n_rows // SHARD_SCALE), 1)
+    def shards(cls, candidates: Sequence[RandomForest], n_rows: int, task_rows: float) -> int:
+        wanted = candidates[0].row_shards or max(candidates[0].usual_shards(n_rows), math.ceil(n_rows / task_rows))
         return min(wanted, *(candidate.trees for candidate in candidates))
 
     @classmethod
@@ -82,16 +85,21 @@ class RandomForest(Learner):
 
 @dataclass(frozen=True)
 class BaggedTrees(RandomForest):
-    """The mean of a few trees on bootstrap samples of all rows, each split choosing among all predictors."""
+    """The mean of a few trees on bootstrap samples of all rows, each split choosing among all predictors.
+
+    Rows are dealt into shards only when there are more than a task can hold.
+    """
 
     trees: int = 25
     min_n: int = 2
-    row_shards: int | None = 1
     max_bins: int = 64
 
     def predictors_per_split(self, n_predictors: int) -> int:
         return n_predictors
 
+    def usual_shards(self, n_rows: int) -> int:
+        return 1
+
 
 @dataclass(frozen=True)
 class DecisionTree(BaggedTrees):
@@ -159,7 +167,8 @@ class TreeBatch:
 
     @cached_property
     def _values(self) -> list[np.ndarray]:
-        trees, values = self.trees, self.targets.node_values(self.trees.totals)
+        trees = self.trees
+        values = self.targets.node_values(self.trees.totals)
         if len(self.candidates) == 1:
             return [values]
         stops = (
@@ -200,9 +209,9 @@ class _Bootstrap:
 
 def _grow_batch(group: dict[int, RandomForest], numbers: np.ndarray, layout: Layout, share: Share) -> Procedure:
     users = {position: candidate for position, candidate in group.items() if candidate.trees > numbers[0]}
-    first, targets, rows = next(iter(users.values())), _Targets.of(
-        share.encoding
-    ), share.encoding.n_fitted / share.shards
+    first = next(iter(users.values()))
+    targets = _Targets.of(share.encoding)
+    rows = share.encoding.n_fitted / share.shards
     sizes, min_n, depths = (values_of(users, name) for name in ("trees", "min_n", "tree_depth"))
     min_gain = values_of(users, "cost_complexity") * targets.impurity_per_row * rows
     if len(numbers) > 1 and not first.bootstrap:

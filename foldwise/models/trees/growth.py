@@ -23,7 +23,7 @@ MAX_DEPTH = 30
 # An ensemble splits at most this many nodes per level over all its trees, and one tree at most MAX_TREE_WIDTH.
 # That bounds the size of histograms and models whatever the number of rows.
 MAX_ENSEMBLE_WIDTH = 2**22
-MAX_TREE_WIDTH = 2**16
+MAX_TREE_WIDTH = 2**14
 
 _ORDER_SHIFT = np.uint64(65 - PREDICTOR_ORDERS.bit_length())
 _BYTES_PER_NODE = 40
@@ -71,18 +71,22 @@ def grow(layout: Layout, seeds: np.ndarray, limits: Limits, entries: Entries) ->
     trees = Trees.leaves(0, np.arange(len(seeds), dtype=np.int32), 0, layout.node_totals(left).T.copy())
     rules = _Rules(limits, trees.totals[:, 0], layout.n_predictors)
     nodes = rules.may_split(trees).nonzero()[0]
-    left, seeds = left.take(nodes, axis=1), seeds[nodes]
+    left = left.take(nodes, axis=1)
+    seeds = seeds[nodes]
     while len(nodes):
-        tree, totals = trees.tree.take(nodes), trees.totals.take(nodes, axis=0)
+        tree = trees.tree.take(nodes)
+        totals = trees.totals.take(nodes, axis=0)
         drawn = layout.draw_ranks.take((seeds >> _ORDER_SHIFT).view(np.int64), axis=0) < rules.mtry.take(tree)[:, None]
         split, gain = _best_splits(left, totals, drawn, rules.min_child_weight.take(tree), limits.ridge)
         chosen = (gain >= rules.min_gain.take(tree)).nonzero()[0]
         if not len(chosen):
             break
-        parents, split = nodes[chosen], split[chosen]
+        parents = nodes[chosen]
+        split = split[chosen]
         trees.gain[parents] = gain[chosen]
         children = _split(trees, layout, parents, split, left[:, chosen, split].T)
-        first_child, trees = len(trees.tree), trees.extended(children)
+        first_child = len(trees.tree)
+        trees = trees.extended(children)
 
         # Pairs of children are ordered by which of them grow on: the lighter one only, both, the heavier one only.
         light_grows, heavy_grows = rules.may_split(children).reshape(-1, 2).T
@@ -90,12 +94,15 @@ def grow(layout: Layout, seeds: np.ndarray, limits: Limits, entries: Entries) ->
         if not len(pairs):
             break
         pairs = pairs[(heavy_grows.view(np.int8) - light_grows)[pairs].argsort(kind="stable")]
-        light, heavy = slice(np.count_nonzero(light_grows)), slice(len(pairs) - np.count_nonzero(heavy_grows), None)
-        light_left, origin = (yield partial(ask, trees, pairs)), chosen[pairs]
+        light = slice(np.count_nonzero(light_grows))
+        heavy = slice(len(pairs) - np.count_nonzero(heavy_grows), None)
+        light_left = yield partial(ask, trees, pairs)
+        origin = chosen[pairs]
         heavy_left = left.take(origin[heavy], axis=1)
         heavy_left -= light_left[:, heavy]
         left = np.concatenate([light_left[:, light], heavy_left], axis=1)
-        nodes, seeds = first_child + 2 * pairs, seeds[origin]
+        nodes = first_child + 2 * pairs
+        seeds = seeds[origin]
         nodes = np.concatenate([nodes[light], nodes[heavy] + 1])
         seeds = scramble(np.concatenate([seeds[light], ~seeds[heavy]]))
     return trees
@@ -106,7 +113,8 @@ class _Rules:
 
     def __init__(self, limits: Limits, root_weight: np.ndarray, n_predictors: int):
         each = partial(np.full, len(root_weight))
-        self.class_flags, self.max_depth = limits.class_flags, each(np.minimum(limits.max_depth, MAX_DEPTH))
+        self.class_flags = limits.class_flags
+        self.max_depth = each(np.minimum(limits.max_depth, MAX_DEPTH))
         self.mtry = each(np.minimum(limits.mtry, n_predictors)).astype(np.int16)
         self.min_gain = each(np.maximum(limits.min_gain, _NEGLIGIBLE_GAIN))
         self.min_child_weight = each(np.maximum(limits.min_child_weight, _MIN_WEIGHT)).astype(root_weight.dtype)
@@ -115,7 +123,8 @@ class _Rules:
         self.min_split_weight = np.maximum(np.maximum(limits.min_split_weight, within_width), 2 * self.min_child_weight)
 
     def may_split(self, level: Trees) -> np.ndarray:
-        weight, targets = level.totals[:, 0], level.totals[:, 1:]
+        weight = level.totals[:, 0]
+        targets = level.totals[:, 1:]
         allowed = (level.depth < self.max_depth[level.tree]) & (weight >= self.min_split_weight[level.tree])
         if self.class_flags:
             allowed &= ((targets > 0) & (targets < weight[:, None])).any(axis=1)
@@ -126,7 +135,8 @@ def _best_splits(
     left: np.ndarray, totals: np.ndarray, allowed: np.ndarray, min_child_weight: np.ndarray, ridge: float
 ) -> tuple[np.ndarray, np.ndarray]:
     """The allowed split of each node that lowers the ridge-penalised squared error most, and that gain."""
-    weight, least = totals[:, :1] + 2 * ridge, min_child_weight[:, None] + ridge
+    weight = totals[:, :1] + 2 * ridge
+    least = min_child_weight[:, None] + ridge
     left_weight = left[0] + ridge if ridge else left[0]
     balance = weight - left_weight
     balance *= left_weight
@@ -140,7 +150,8 @@ def _best_splits(
         score = excess if score is None else score + excess
     score *= allowed
     score /= np.maximum(balance, least_balance, out=balance)
-    split, weight = score.argmax(axis=1), weight[:, 0]
+    split = score.argmax(axis=1)
+    weight = weight[:, 0]
     gain = score[np.arange(len(split)), split] * weight
     if ridge:
         gain -= (totals[:, 1:] ** 2).sum(axis=1) * ridge / (weight * (weight - ridge))
@@ -163,8 +174,10 @@ def _histograms(entries: Entries, layout: Layout, trees: Trees | None, wanted: n
     descent = block.remembered("descent", entries, lambda: _Descent(block.codes, *entries(block)))
     slot, row, packed = descent.lighter_children(trees, wanted)
     bins = block.remembered("bins", layout, lambda: np.add(block.codes.T, layout.start, order="C"))
-    n_columns, n_bins = len(layout.bins), len(layout.column)
-    sums, at_once = np.zeros((len(packed), len(wanted) + 1, n_bins), packed.dtype), _CELLS_AT_ONCE // n_columns + 1
+    n_columns = len(layout.bins)
+    n_bins = len(layout.column)
+    sums = np.zeros((len(packed), len(wanted) + 1, n_bins), packed.dtype)
+    at_once = _CELLS_AT_ONCE // n_columns + 1
     for some in (slice(i, i + at_once) for i in range(0, len(row), at_once)):
         cell = (slot[some] * n_bins).repeat(n_columns)
         cell += bins.take(row[some], axis=0).ravel()
@@ -173,7 +186,8 @@ def _histograms(entries: Entries, layout: Layout, trees: Trees | None, wanted: n
     sums = sums[:, :-1]
     layout.to_left_totals(sums)
     unpacked = np.empty((2 * len(packed), len(wanted), n_bins), sums.real.dtype)
-    unpacked[0::2], unpacked[1::2] = sums.real, sums.imag
+    unpacked[0::2] = sums.real
+    unpacked[1::2] = sums.imag
     return unpacked[: descent.n_channels]
 
 
@@ -184,8 +198,12 @@ class _Descent:
     """
 
     def __init__(self, codes: np.ndarray, tree: np.ndarray, row: np.ndarray, channels: np.ndarray):
-        self.codes, self.depth, self.n_channels = codes, 0, len(channels)
-        self.node, self.row, self.channels = tree, row, channels[0::2].astype(np.result_type(channels, np.complex64))
+        self.codes = codes
+        self.depth = 0
+        self.n_channels = len(channels)
+        self.node = tree
+        self.row = row
+        self.channels = channels[0::2].astype(np.result_type(channels, np.complex64))
         self.channels.imag[: len(channels) // 2] = channels[1::2]
 
     def lighter_children(self, trees: Trees | None, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

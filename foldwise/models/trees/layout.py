@@ -47,7 +47,8 @@ class Layout:
     def sides(self) -> np.ndarray:
         """The column, first code and number of codes of each split's left side and then of its right side."""
         low = self.code * self.nominal[self.column]
-        left, right = [self.column, low, self.code + 1 - low], [self.column, self.code + 1, 255 - self.code + low]
+        left = [self.column, low, self.code + 1 - low]
+        right = [self.column, self.code + 1, 255 - self.code + low]
         return np.stack([left, right], axis=2).reshape(3, -1)
 
     @cached_property

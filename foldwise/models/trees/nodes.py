@@ -53,14 +53,17 @@ class Trees:
 
     def apply(self, codes: np.ndarray) -> np.ndarray:
         """The leaf of every row in every tree, shaped (trees, rows), for codes shaped (columns, rows)."""
-        roots, starts = np.arange(self.first_node_at(1)), self.column_starts(codes)
+        roots = np.arange(self.first_node_at(1))
+        starts = self.column_starts(codes)
         at_once = _ENTRIES_AT_ONCE // max(codes.shape[1], 1) + 1
         return np.concatenate([self._leaves(codes, starts, roots[i : i + at_once]) for i in roots[::at_once]])
 
     def _leaves(self, codes: np.ndarray, starts: np.ndarray, roots: np.ndarray) -> np.ndarray:
         n = codes.shape[1]
         leaf = roots.repeat(n)
-        node, row, moving = leaf, np.tile(np.arange(n), len(roots)), slice(None)
+        node = leaf
+        row = np.tile(np.arange(n), len(roots))
+        moving = slice(None)
         for depth in range(1, self.depth[-1] + 1):
             node, _ = self.step(codes, starts, row, node)
             deep = node >= self.first_node_at(depth)
@@ -76,10 +79,12 @@ class Trees:
 
     def stand_ins(self, stop: np.ndarray) -> np.ndarray:
         """For every node, its highest ancestor marked in ``stop``, or else the node itself."""
-        stand_in, stopped = np.arange(len(stop)), stop.copy()
+        stand_in = np.arange(len(stop))
+        stopped = stop.copy()
         inner = np.flatnonzero(self.span)
         for level in np.split(inner, np.flatnonzero(np.diff(self.depth[inner])) + 1):
             cut = level[stopped[level]]
             for child in (self.child[cut], self.child[cut] + 1):
-                stand_in[child], stopped[child] = stand_in[cut], True
+                stand_in[child] = stand_in[cut]
+                stopped[child] = True
         return stand_in

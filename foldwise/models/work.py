@@ -21,7 +21,8 @@ from foldwise.models.encoding import Encoding
 from foldwise.runtime import parallelism, rows_per_task
 from foldwise.stack import FITTED, RESAMPLE, SEED
 
-CANDIDATE, UNIT = "_candidate", "_unit"
+CANDIDATE = "_candidate"
+UNIT = "_unit"
 
 _VALUES_PER_TASK_ROW = 32
 _BUSY_SHARE = 0.9
@@ -41,11 +42,12 @@ class Work:
 
     @classmethod
     def of(cls, design: Design, candidates: Sequence[Learner]) -> Work:
-        spark, family = design.stack.rows.sparkSession, type(candidates[0])
+        spark = design.stack.rows.sparkSession
+        family = type(candidates[0])
         encodings = {resample: found for resample, found in design.encodings.items() if found.n_fitted}
-        shards = family.shards(candidates, design.most_fitted)
         width = max((family.values_per_row(candidates, found) for found in encodings.values()), default=0)
         task_rows = rows_per_task(spark) / max(width / _VALUES_PER_TASK_ROW, 1)
+        shards = family.shards(candidates, design.most_fitted, task_rows)
         return cls(list(candidates), encodings, shards, _pieces(len(encodings) * shards, parallelism(spark)), task_rows)
 
     @property
@@ -105,7 +107,8 @@ class Work:
         encoding = self.encoding_of(unit)
         rows = rows.filter(encoding.is_complete(contiguous(rows[INPUTS])))
         block = encoding.block(contiguous(rows[INPUTS]))
-        block.target, block.seed = to_floats(rows[TARGET]), rows[SEED].to_numpy().view(np.uint64)
+        block.target = to_floats(rows[TARGET])
+        block.seed = rows[SEED].to_numpy().view(np.uint64)
         return block
 
     def pack(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,9 +128,11 @@ class Work:
 
     def assess_task(self, task: int, rows: pa.Table, carried: Sequence[str]) -> Iterator[pa.RecordBatch]:
         """Score each part as soon as it is trained, so that the thousands of trees of a grid are never kept."""
-        encoding, assessed = self.encoding_of(task // self.tasks_per_unit), rows.filter(pc.invert(rows[FITTED]))
+        encoding = self.encoding_of(task // self.tasks_per_unit)
+        assessed = rows.filter(pc.invert(rows[FITTED]))
         complete = encoding.is_complete(contiguous(assessed[INPUTS]))
-        block, totals = encoding.block(contiguous(assessed[INPUTS].filter(complete))), defaultdict(float)
+        block = encoding.block(contiguous(assessed[INPUTS].filter(complete)))
+        totals = defaultdict(float)
         for part in self.train_task(task, rows) if len(assessed) else ():
             for candidate, contribution in zip(part.candidates, part.predict(block)):
                 totals[candidate] += contribution

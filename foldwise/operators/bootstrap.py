@@ -64,7 +64,8 @@ def percentile_intervals(
 
     ``originals`` names further expressions to report from the fit on the table itself.
     """
-    redrawn, tail = f"if(resample = {ORIGINAL}, null, {estimate})", (1 - level) / 2
+    redrawn = f"if(resample = {ORIGINAL}, null, {estimate})"
+    tail = (1 - level) / 2
     return aggregate(
         fits,
         by,

@@ -21,6 +21,8 @@ _QUERIES_AT_ONCE = 1024
 class Euclidean:
     """Straight-line distance between points without missing values."""
 
+    allows_gaps = False
+
     def gaps(self, differences: np.ndarray) -> np.ndarray:
         return np.abs(differences)
 
@@ -42,6 +44,7 @@ class Gower:
     """
 
     nominal: Sequence[bool]
+    allows_gaps = True
 
     def gaps(self, differences: np.ndarray) -> np.ndarray:
         return np.minimum(np.abs(differences), np.where(self.nominal, 1, np.inf))
@@ -50,7 +53,8 @@ class Gower:
         return _mean_gap(np.nansum(self.gaps(differences), axis=1), (~np.isnan(differences)).sum(axis=1))
 
     def table(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        total, mismatches = np.zeros((len(a), len(b))), np.zeros((len(a), len(b)), np.int16)
+        total = np.zeros((len(a), len(b)))
+        mismatches = np.zeros((len(a), len(b)), np.int16)
         for left, right, nominal in zip(a.T[:, :, None], np.ascontiguousarray(b.T), self.nominal):
             if nominal:
                 mismatches += (left < right) | (left > right)
@@ -82,42 +86,56 @@ class CellTree:
     high: np.ndarray | None = None
 
     @classmethod
-    def build(cls, points: np.ndarray, leaf_size: float, metric: Metric) -> CellTree:
-        """Halve the points along their widest column until no more than ``leaf_size`` are left."""
-        filled = np.where(np.isnan(points), np.fmin.reduce(points, axis=0, initial=0) - 1, points)
-        members, nodes = [np.arange(len(points))], []
-        for rows in members:
-            cut = _median_cut(filled[rows], metric) if len(rows) > leaf_size else None
-            nodes.append((*cut, len(members)) if cut else (0, 0.0, 0))
-            if cut:
-                above = filled[rows, cut[0]] > cut[1]
-                members += [rows[~above], rows[above]]
+    def build(cls, points: np.ndarray, leaf_size: float, metric: Metric, is_sample: bool = False) -> CellTree:
+        """Halve the points along their widest column until no more than ``leaf_size`` are left.
+
+        Before a column is first cut, the points that lack it go to a branch of their own: one of them would
+        keep a cell from ever being ruled out by that column. A sample may not show that there are such points.
+        """
+        pending = [(np.arange(len(points)), frozenset())]
+        nodes = []
+        for rows, complete in pending:
+            cut = _median_cut(points[rows], metric) if len(rows) > leaf_size else None
+            if cut is None:
+                nodes.append((0, 0.0, 0))
+                continue
+            axis, threshold = cut
+            values = points[rows, axis]
+            if axis not in complete and (np.isnan(values).any() or (is_sample and metric.allows_gaps)):
+                threshold = -np.inf
+            nodes.append((axis, threshold, len(pending)))
+            pending += [(rows[side], complete | {axis}) for side in (~(values > threshold), values > threshold)]
         return cls(*map(np.array, zip(*nodes)))
 
-    def home(self, points: np.ndarray) -> np.ndarray:
-        """The cell of each point. Missing values go left."""
-        node, rows = np.zeros(len(points), np.intp), np.arange(len(points))
+    def home(self, points: np.ndarray, as_queries: bool = False) -> np.ndarray:
+        """The cell of each point. Missing values go left, but queries stay out of the thin branches made for them."""
+        node = np.zeros(len(points), np.intp)
+        rows = np.arange(len(points))
         while len(rows := rows[self.left[node[rows]] > 0]):
             here = node[rows]
-            node[rows] = self.left[here] + (points[rows, self.axis[here]] > self.threshold[here])
+            right = points[rows, self.axis[here]] > self.threshold[here]
+            node[rows] = self.left[here] + (right | (as_queries & np.isneginf(self.threshold[here])))
         return node
 
     def bounded(self, boxes: dict[int, Box]) -> CellTree:
         """The tree with the boxes around its cells' points; cells without a box are empty."""
         width = len(next(iter(boxes.values())).low) if boxes else 1
-        low, high = np.full((len(self.left), width), np.inf), np.full((len(self.left), width), -np.inf)
+        low = np.full((len(self.left), width), np.inf)
+        high = np.full((len(self.left), width), -np.inf)
         for cell, box in boxes.items():
             low[cell], high[cell] = box.low, box.high
         for node in np.flatnonzero(self.left)[::-1]:
             children = slice(self.left[node], self.left[node] + 2)
-            low[node], high[node] = low[children].min(axis=0), high[children].max(axis=0)
+            low[node] = low[children].min(axis=0)
+            high[node] = high[children].max(axis=0)
         return replace(self, low=low, high=high)
 
     def beyond_home(
         self, points: np.ndarray, radius: np.ndarray, metric: Metric, slack: float
     ) -> Iterator[tuple[int, np.ndarray]]:
         """Each cell with the outside points that may have a neighbour in it. ``radius`` may shrink meanwhile."""
-        home, pending = self.home(points), [(0, np.arange(len(points)))]
+        home = self.home(points, as_queries=True)
+        pending = [(0, np.arange(len(points)))]
         while pending:
             node, rows = pending.pop()
             if not len(rows) or (self.low[node] > self.high[node]).any():
@@ -132,13 +150,16 @@ class CellTree:
 
 
 def _median_cut(points: np.ndarray, metric: Metric) -> tuple[int, float] | None:
-    middle = np.partition(points, (len(points) - 1) // 2, axis=0)[(len(points) - 1) // 2]
-    spread = metric.gaps(points - middle).mean(axis=0)
+    """The column in which the points spread most, and a value near its median with known values on both sides."""
+    ordered = np.sort(points.T)
+    n_known = np.count_nonzero(~np.isnan(ordered), axis=1)
+    middle = ordered[np.arange(len(ordered)), (n_known - 1) // 2]
+    spread = np.nansum(metric.gaps(points - middle), axis=0)
     axis = int(spread.argmax())
     if spread[axis] == 0:
         return None
-    values = points[:, axis]
-    return axis, middle[axis] if middle[axis] < values.max() else values[values < middle[axis]].max()
+    values = ordered[axis, : n_known[axis]]
+    return axis, middle[axis] if middle[axis] < values[-1] else values[values < middle[axis]][-1]
 
 
 @dataclass(frozen=True)
@@ -160,14 +181,18 @@ class CellSearch:
     """Nearest neighbours among the donors of one task. Equally near donors are taken in the order given."""
 
     def __init__(self, donors: np.ndarray, k: int, metric: Metric, slack: float):
-        self.donors, self.k, self.metric, self.slack = donors, k, metric, slack
+        self.donors = donors
+        self.k = k
+        self.metric = metric
+        self.slack = slack
         tree = CellTree.build(donors, _LEAF_POINTS, metric)
         self.members = dict(positions_by_value(tree.home(donors)))
         self.tree = tree.bounded({cell: Box.around(donors[rows]) for cell, rows in self.members.items()})
 
     def nearest(self, queries: np.ndarray, radius: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(query, donor, distance) for up to k donors within each query's radius, by query and then nearest first."""
-        by_home, found = np.argsort(self.tree.home(queries), kind="stable"), []
+        by_home = np.argsort(self.tree.home(queries, as_queries=True), kind="stable")
+        found = []
         for rows in np.array_split(by_home, len(by_home) // _QUERIES_AT_ONCE + 1):
             query, donor, distance = self._search(queries[rows], radius[rows])
             found.append((rows[query], donor, distance))
@@ -176,8 +201,9 @@ class CellSearch:
         return query[order], donor[order], distance[order]
 
     def _search(self, queries: np.ndarray, radius: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        pairs, n_pairs = [(np.zeros(0, np.intp), np.zeros(0, np.intp))], 0
-        at_home = positions_by_value(self.tree.home(queries))
+        pairs = [(np.zeros(0, np.intp), np.zeros(0, np.intp))]
+        n_pairs = 0
+        at_home = positions_by_value(self.tree.home(queries, as_queries=True))
         for cell, rows in chain(at_home, self.tree.beyond_home(queries, radius, self.metric, self.slack)):
             distances, error = self.metric.table(queries[rows], self.donors[self.members[cell]])
             near = distances <= (radius[rows] + error + TIE_WIDTH)[:, None]
@@ -190,7 +216,8 @@ class CellSearch:
             pairs.append((rows[row], self.members[cell][member]))
             n_pairs += len(row)
             if n_pairs > 2 * self.k * len(queries):
-                pairs, n_pairs = [self._keep_best(queries, pairs, radius)[:2]], 0
+                pairs = [self._keep_best(queries, pairs, radius)[:2]]
+                n_pairs = 0
         return self._keep_best(queries, pairs, radius)
 
     def _keep_best(self, queries: np.ndarray, pairs: list, radius: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -199,6 +226,7 @@ class CellSearch:
         distance = self.metric.length(queries[query] - self.donors[donor])
         order = np.lexsort((donor, distance.round(TIE_DECIMALS), query))
         rank = np.arange(len(order)) - np.searchsorted(query[order], query[order])
-        last, best = order[rank == self.k - 1], order[rank < self.k]
+        last = order[rank == self.k - 1]
+        best = order[rank < self.k]
         radius[query[last]] = np.minimum(radius[query[last]], distance[last])
         return query[best], donor[best], distance[best]

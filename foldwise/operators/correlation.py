@@ -49,7 +49,8 @@ def pearson(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> Da
     xx, yy, xy = (
         f"sum({a}{b} + n * ({a}_mean - {a}_overall) * ({b}_mean - {b}_overall))" for a, b in ("xx", "yy", "xy")
     )
-    varies, names = "min(x_low) < max(x_high) AND min(y_low) < max(y_high)", constant(pairs, "array<array<string>>")
+    varies = "min(x_low) < max(x_high) AND min(y_low) < max(y_high)"
+    names = constant(pairs, "array<array<string>>")
     found = aggregate(
         attach(parts, means, [*by, "_pair"]),
         [*by, "_pair"],
@@ -70,11 +71,14 @@ def _pair_sums(by: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
         x, y = np.triu_indices(table.shape[1], 1)
         for _, rows in positions_by_value(batch["_group"].dictionary_encode().indices.to_numpy()):
             known = np.isfinite(table[rows])
-            values, present = np.where(known, table[rows], np.nan), known.astype(float)
+            values = np.where(known, table[rows], np.nan)
+            present = known.astype(float)
             centre = np.nansum(values, axis=0) / np.maximum(present.sum(axis=0), 1)
-            centred, n = np.nan_to_num(values - centre), present.T @ present
+            centred = np.nan_to_num(values - centre)
+            n = present.T @ present
             shift = centred.T @ present / np.maximum(n, 1)
-            squares, products = (centred**2).T @ present - n * shift**2, centred.T @ centred - n * shift * shift.T
+            squares = (centred**2).T @ present - n * shift**2
+            products = centred.T @ centred - n * shift * shift.T
             low, high = (np.array([f.reduce(values[k], initial=np.nan) for k in known.T]).T for f in (np.fmin, np.fmax))
             one_sided = [centre[:, None] + shift, squares, low, high]
             sums = [n[x, y], products[x, y], *(m[x, y] for m in one_sided), *(m[y, x] for m in one_sided)]

@@ -74,7 +74,9 @@ def _bandwidths(counts: DataFrame, columns: Sequence[str], by: Sequence[str], fa
 def _kernel_sums(group: list[str], grids: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each group in a batch, its summed kernels at all grid cells; for a product kernel, one matrix product."""
     for batch in batches:
-        points, widths, copies = to_matrix(batch["_point"]), to_matrix(batch["_widths"]), to_floats(batch["_copies"])
+        points = to_matrix(batch["_point"])
+        widths = to_matrix(batch["_widths"])
+        copies = to_floats(batch["_copies"])
         for _, rows in positions_by_value(batch["_group"].dictionary_encode().indices.to_numpy()):
             kernels = [
                 np.exp(-0.5 * ((values[:, None] - grid) / width) ** 2) / (width * math.sqrt(2 * math.pi))
@@ -88,7 +90,8 @@ def normal_comparison(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each column's percentiles 1 to 99 beside those of the normal, with the line through both quartiles."""
     probabilities = [percentile / 100 for percentile in range(1, 100)]
     normal = [normal_quantile(p) for p in probabilities]
-    lower, upper = probabilities.index(0.25), probabilities.index(0.75)
+    lower = probabilities.index(0.25)
+    upper = probabilities.index(0.75)
     values = to_long(df, columns, name="measure").where(is_finite("value"))
     summary = Distribution.of(values, "value", ["measure"]).summary(probabilities)
     points = summary.selectExpr("measure", "quantiles", f"posexplode({constant(normal, 'array<double>')}) AS (i, z)")

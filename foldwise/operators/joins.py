@@ -51,7 +51,8 @@ def lookup(df: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
     """
     if not on:
         return attach(df, table, on)
-    table, limit = materialize(table), rows_per_task(df.sparkSession)
+    table = materialize(table)
+    limit = rows_per_task(df.sparkSession)
     row_bytes = " + ".join(_bytes_of(quote(field.name), field.dataType) for field in table.schema)
     if aggregate(table, size=f"coalesce(sum({row_bytes}), 0)").first().size <= limit * _BROADCAST_BYTES_PER_ROW:
         return join(df, F.broadcast(table), on)

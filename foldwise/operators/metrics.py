@@ -18,7 +18,8 @@ from foldwise.operators.ordering import Ordered
 
 SMALLEST_PROBABILITY = sys.float_info.epsilon
 
-_SENSITIVITY, _SPECIFICITY = "try_divide(tp, tp + fn)", "try_divide(tn, tn + fp)"
+_SENSITIVITY = "try_divide(tp, tp + fn)"
+_SPECIFICITY = "try_divide(tn, tn + fp)"
 _AGREEMENT = "(double(tp) * tn - double(fp) * fn)"
 TWO_CLASS_METRICS = {
     "accuracy": "try_divide(tp + tn, tp + fp + fn + tn)",
@@ -69,7 +70,8 @@ def confusion_matrix(
     df: DataFrame, truth: str, prediction: str, classes: Sequence, by: Sequence[str] = (), weight: str = "1"
 ) -> DataFrame:
     """The count ``n`` of every pair of ``truth`` and ``prediction`` among ``classes``, zero cells included."""
-    labels, size = class_array(classes), len(classes)
+    labels = class_array(classes)
+    size = len(classes)
     row, column = (f"array_position({labels}, {label}) - 1" for label in (truth, prediction))
     places = project(df, by, _t=row, _p=column, _weight=weight).where("_t >= 0 AND _p >= 0")
     counts = aggregate(derive(places, _cell=f"int(_t * {size} + _p)"), [*by, "_cell"], n="sum(_weight)")
@@ -140,7 +142,8 @@ def hand_till_auc(
     df: DataFrame, truth: str, probabilities: str, classes: Sequence, by: Sequence[str] = (), weight: str = "1"
 ) -> DataFrame:
     """The multiclass ``roc_auc`` of Hand and Till (2001): the mean area over all ordered pairs of classes present."""
-    labels, places = class_array(classes), range(max(len(classes), 1))
+    labels = class_array(classes)
+    places = range(max(len(classes), 1))
     counts = aggregate(
         _per_class(df, truth, probabilities, classes, by, weight).where("_score IS NOT NULL"),
         [*by, "_place", "_score"],

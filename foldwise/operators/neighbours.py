@@ -8,34 +8,30 @@ without comparing all pairs. In many dimensions few cells can be ruled out, and
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from foldwise.functions.arrow import batch_call, contiguous, grouped_into, positions_by_value, to_floats, to_matrix
+from foldwise.functions.arrow import contiguous, grouped_into, to_floats, to_matrix
 from foldwise.functions.numbers import TIE_DECIMALS
-from foldwise.functions.randomness import uniform
-from foldwise.functions.sql import aggregate, array, constant, derive, project, quote, quoted, struct
-from foldwise.operators.cells import Box, CellSearch, CellTree, Euclidean, Metric
+from foldwise.functions.sql import aggregate, constant, derive, project, quote, quoted, struct
+from foldwise.operators.cells import CellSearch, Euclidean, Metric
 from foldwise.operators.joins import lookup
-from foldwise.operators.summing import Moments, sum_batches
+from foldwise.operators.points import CELL, GROUP, NO_CELL, POINT, CellIndex, as_point, cell_rows
 from foldwise.runtime import collect_bounded, materialize, parallelism, rows_per_task, ship_package
 
-GROUP, POINT, CELL = "_group", "_point", "_cell"
-
-_TASK_ROWS_PER_CELL_ROW = 16
-_SAMPLE_POINTS_PER_CELL = 32
-_MAX_SAMPLE_VALUES = 2**24
+_RADIUS = "_radius"
+_UNBOUNDED = "double('inf')"
 _MIN_QUERIES_PER_TASK = 512
+_TASKS_PER_CORE = 2
 _FEW_COPIES = 32
 
 
@@ -48,33 +44,31 @@ def nearest(
     exclude_self: bool = False,
     slack: float = 0.0,
 ) -> DataFrame:
-    """Add to each query row its ``neighbours``: an array of its k nearest donors, nearest first.
+    """Add to each query row its ``neighbours``: an array of its k nearest donors of the same group, nearest first.
 
-    Both tables hold coordinates in the array column ``POINT`` and a small non-negative integer in ``GROUP``; a query
-    only meets donors of its group. Each neighbour has its ``distance`` and the donor's other columns. Distances compare
-    at nine decimals and ties go to the smaller ``key``. With ``slack`` above 0, a returned neighbour may be up to
+    Both are tables of points. Each neighbour has its ``distance`` and the donor's other columns. Distances compare at
+    nine decimals and ties go to the smaller ``key``. With ``slack`` above 0, a returned neighbour may be up to
     1 + slack times as far as the true one of its rank.
     """
-    search = _Search(key, k + exclude_self, metric, slack)
-    # Of many donors at one point only the first few can ever be chosen, so a hot point shrinks before the shuffle.
-    at_point = f"row_number() OVER (PARTITION BY xxhash64({POINT}), {GROUP}, {POINT} ORDER BY {quote(key)})"
-    distinct = derive(donors, _at_point=at_point).where(f"_at_point <= {search.k}").drop("_at_point")
     sides = project(queries, [GROUP], _asks="true").union(project(donors, [GROUP], _asks="false"))
-    sizes = collect_bounded(
-        aggregate(sides, [GROUP], queries="count_if(_asks)", donors="count_if(NOT _asks)"), "groups"
-    )
-    loads = {size[GROUP]: size.queries for size in sizes if size.queries}
-    most_donors, most_queries = cell_rows(donors), rows_per_task(queries.sparkSession)
-    if all(s.donors <= most_donors and s.queries <= most_queries for s in sizes if s.queries and s.donors):
-        visits = derive(queries, {CELL: GROUP}, _radius="double('inf')")
-        found = search.in_cells(visits, derive(distinct, {CELL: GROUP}), loads)
+    counts = aggregate(sides, [GROUP], queries="count_if(_asks)", donors="count_if(NOT _asks)")
+    groups = collect_bounded(counts.where("queries > 0"), "groups")
+    loads = {group[GROUP]: group.queries for group in groups}
+
+    search = _Search(key, k + exclude_self, metric, slack)
+    donors = search.eligible(donors.where(F.col(GROUP).isin(*loads)))
+    most_donors = cell_rows(donors)
+    most_queries = rows_per_task(queries.sparkSession)
+    if all(group.donors <= most_donors and group.queries <= most_queries for group in groups if group.donors):
+        visits = derive(queries, {CELL: GROUP, _RADIUS: _UNBOUNDED})
+        found = search.in_cells(visits, derive(donors, {CELL: GROUP}), loads)
     else:
-        found = search.across_cells(queries, distinct.where(F.col(GROUP).isin(*loads)))
+        found = search.across_cells(queries, donors)
     others = f"slice(filter(neighbours, n -> n.{quote(key)} != {quote(key)}), 1, {k})"
     return project(found, queries.columns, neighbours=others if exclude_self else "neighbours")
 
 
-def neighbour_graph(df: DataFrame, key: str, columns: list[str], k: int, slack: float = 0.0) -> DataFrame:
+def neighbour_graph(df: DataFrame, key: str, columns: Sequence[str], k: int, slack: float = 0.0) -> DataFrame:
     """Each row's k nearest other rows by Euclidean distance: (key, neighbour_rank, neighbour_<key>, distance)."""
     points = project(df, [key], **{GROUP: "0", POINT: as_point(columns)})
     found = nearest(points, points, key, k, exclude_self=True, slack=slack)
@@ -83,91 +77,6 @@ def neighbour_graph(df: DataFrame, key: str, columns: list[str], k: int, slack:
     return project(pairs, [key], neighbour_rank="_place + 1", **neighbour, distance="_other.distance")
 
 
-def as_point(columns: list[str]) -> str:
-    return array(f"double({column})" for column in quoted(columns))
-
-
-def cell_rows(df: DataFrame) -> int:
-    return max(rows_per_task(df.sparkSession) // _TASK_ROWS_PER_CELL_ROW, _SAMPLE_POINTS_PER_CELL)
-
-
-def sizes_by(df: DataFrame, column: str) -> dict[int, int]:
-    return dict(collect_bounded(aggregate(df, [column], n="count(*)"), "groups or cells"))
-
-
-def point_moments(points: DataFrame) -> dict[int, Moments]:
-    """The means and cross-products of each group's points."""
-
-    def by_group(batch: pa.RecordBatch) -> Iterator[tuple[int, Moments]]:
-        coordinates = to_matrix(batch[POINT])
-        for group, rows in positions_by_value(batch[GROUP].to_numpy()):
-            yield group, Moments.of(coordinates[rows])
-
-    return sum_batches(points.select(GROUP, POINT), by_group)
-
-
-def sample_points(points: DataFrame, key: str, shares: Mapping[int, float], salt: int = 0) -> dict[int, np.ndarray]:
-    """A keyed share of each group's points. The caller chooses shares that bound the sample's size."""
-    by_group = constant([shares.get(group, 0) for group in range(max(shares, default=0) + 1)], "array<double>")
-    drawn = project(points, [GROUP, POINT], _draw=uniform(str(salt), quote(key))).where(f"_draw < {by_group}[{GROUP}]")
-    sample = drawn.toArrow().sort_by("_draw")
-    coordinates = to_matrix(sample[POINT])
-    return {group: coordinates[rows] for group, rows in positions_by_value(sample[GROUP].to_numpy())}
-
-
-@dataclass(frozen=True)
-class CellIndex:
-    """One cell tree per group, with cells numbered across groups. Its size is bounded by that of its sample."""
-
-    trees: dict[int, CellTree]
-    first: dict[int, int]
-
-    @classmethod
-    def sampled(cls, points: DataFrame, key: str, sizes: dict[int, int], rows: int, metric: Metric) -> CellIndex:
-        """Cut each group into cells of about ``rows`` points, or more if the sample would otherwise be too large."""
-        width = project(points, [], width=f"size({POINT})").first().width
-        share = min(_SAMPLE_POINTS_PER_CELL / rows, _MAX_SAMPLE_VALUES / (sum(sizes.values()) * width), 1)
-        samples = sample_points(points, key, dict.fromkeys(sizes, share))
-        empty = np.zeros((0, width))
-        trees = {g: CellTree.build(samples.get(g, empty), 1.5 * _SAMPLE_POINTS_PER_CELL, metric) for g in sorted(sizes)}
-        ends = np.cumsum([len(tree.left) for tree in trees.values()])
-        return cls(trees, {group: int(end) - len(trees[group].left) for group, end in zip(trees, ends)})
-
-    def by_group(self, groups: pa.Array) -> Iterator[tuple[CellTree, int, np.ndarray]]:
-        for group, rows in positions_by_value(groups.to_numpy()):
-            if group in self.trees:
-                yield self.trees[group], self.first[group], rows
-
-    def with_cells(self, points: DataFrame) -> DataFrame:
-        """Add each row's home ``CELL``; -1 for a group that has none."""
-        shared = points.sparkSession.sparkContext.broadcast(self)
-        return points.withColumn(
-            CELL, batch_call(points.sparkSession, partial(_home_cells, shared), "int", GROUP, POINT)
-        )
-
-    def bounded_by(self, placed: DataFrame) -> CellIndex:
-        boxes = sum_batches(placed.select(CELL, POINT), _cell_boxes)
-
-        def bounded(group: int, tree: CellTree) -> CellTree:
-            cells = ((node, self.first[group] + node) for node in range(len(tree.left)))
-            return tree.bounded({node: boxes[cell] for node, cell in cells if cell in boxes})
-
-        return CellIndex({group: bounded(group, tree) for group, tree in self.trees.items()}, self.first)
-
-
-def _home_cells(index: Broadcast, groups: pa.Array, points: pa.Array) -> pa.Array:
-    cells, coordinates = np.full(len(groups), -1, np.int32), to_matrix(points)
-    for tree, first, rows in index.value.by_group(groups):
-        cells[rows] = first + tree.home(coordinates[rows])
-    return pa.array(cells)
-
-
-def _cell_boxes(batch: pa.RecordBatch) -> Iterator[tuple[int, Box]]:
-    coordinates = to_matrix(batch[POINT])
-    for cell, rows in positions_by_value(batch[CELL].to_numpy()):
-        yield cell, Box.around(coordinates[rows])
-
-
 @dataclass(frozen=True)
 class _Search:
     key: str
@@ -175,86 +84,81 @@ class _Search:
     metric: Metric
     slack: float
 
+    def eligible(self, donors: DataFrame) -> DataFrame:
+        """Of many donors at one point only the first k can be chosen, so a hot point shrinks before the shuffle."""
+        place = f"row_number() OVER (PARTITION BY xxhash64({POINT}), {GROUP}, {POINT} ORDER BY {quote(self.key)})"
+        return derive(donors, _at_point=place).where(f"_at_point <= {self.k}").drop("_at_point")
+
     def across_cells(self, queries: DataFrame, donors: DataFrame) -> DataFrame:
         """Search each distinct query point at home, then wherever else a nearer donor may be."""
-        spark, donors = queries.sparkSession, materialize(donors)
-        index = CellIndex.sampled(donors, self.key, sizes_by(donors, GROUP), cell_rows(donors), self.metric)
-        donors, points = materialize(index.with_cells(donors)), queries.select(GROUP, POINT).distinct()
-        numbered = derive(points, _query="monotonically_increasing_id()", _radius="double('inf')")
-        at_home = materialize(index.with_cells(numbered))
-        found = self.in_cells(at_home, donors, sizes_by(at_home, CELL))
-        if any(len(tree.left) > 1 for tree in index.trees.values()):
-            bounded = spark.sparkContext.broadcast(index.bounded_by(donors))
-            found = self._improved(materialize(found), donors, bounded)
+        donors = materialize(donors)
+        index = CellIndex.sampled(donors, self.key, _sizes(donors, GROUP), cell_rows(donors), self.metric)
+        donors = materialize(index.with_cells(donors))
+        points = queries.select(GROUP, POINT).distinct()
+        numbered = derive(points, {"_query": "monotonically_increasing_id()", _RADIUS: _UNBOUNDED})
+        at_home = materialize(index.with_cells(numbered, as_queries=True))
+        found = self.in_cells(at_home, donors, _sizes(at_home, CELL))
+        if index.is_divided:
+            found = self._improved_elsewhere(materialize(found), donors, index.bounded_by(donors))
         return lookup(queries, found.select(GROUP, POINT, "neighbours"), [GROUP, POINT])
 
-    def _improved(self, found: DataFrame, donors: DataFrame, index: Broadcast) -> DataFrame:
-        radius = f"coalesce(get(neighbours, {self.k - 1}).distance, double('inf'))"
-        reach = partial(self._cells_in_reach, index)
-        cells = batch_call(found.sparkSession, reach, "array<int>", GROUP, POINT, "_radius")
-        visits = project(found, ["_query", GROUP, POINT], _radius=radius)
-        visits = materialize(visits.withColumn(CELL, F.explode(cells)))
-        elsewhere = self.in_cells(visits, donors, sizes_by(visits, CELL)).where("size(neighbours) > 0")
+    def _improved_elsewhere(self, found: DataFrame, donors: DataFrame, index: CellIndex) -> DataFrame:
+        kth_distance = f"coalesce(get(neighbours, {self.k - 1}).distance, {_UNBOUNDED})"
+        bounded = project(found, ["_query", GROUP, POINT], **{_RADIUS: kth_distance})
+        visits = materialize(index.with_other_cells(bounded, _RADIUS, self.slack))
+        elsewhere = self.in_cells(visits, donors, _sizes(visits, CELL)).where("size(neighbours) > 0")
         further = aggregate(elsewhere, ["_query"], _further="flatten(collect_list(neighbours))")
         best = f"if(_further IS NULL, neighbours, slice(sort_array(concat(neighbours, _further)), 1, {self.k}))"
         return derive(found.join(further.hint("merge"), "_query", "left"), neighbours=best)
 
-    def in_cells(self, visits: DataFrame, donors: DataFrame, loads: dict[int, int]) -> DataFrame:
-        """Search each visit among the donors of its cell. A cell with many visits is served by several tasks."""
-        spark, total = visits.sparkSession, sum(loads.values())
-        per_task = min(
-            max(math.ceil(total / parallelism(spark) / min(len(loads) or 1, 3)), _MIN_QUERIES_PER_TASK),
-            cell_rows(visits),
-        )
-        counts = np.zeros(max(loads, default=0) + 2, int)
-        counts[np.array(list(loads), int) + 1] = [math.ceil(load / per_task) for load in loads.values()]
-        # Tasks are numbered cell by cell, from cell -1 on; the list is as short as the cell index.
-        starts = constant([0, *np.cumsum(counts).tolist()], "array<int>")
-        first, end = f"get({starts}, {CELL} + 1)", f"get({starts}, {CELL} + 2)"
+    def in_cells(self, visits: DataFrame, donors: DataFrame, loads: Mapping[int, int]) -> DataFrame:
+        """Search each visit among the donors of its cell, given the number of visits per cell."""
         carried = [self.key, *(name for name in donors.columns if name not in (self.key, GROUP, POINT, CELL))]
-        asking = project(
-            visits,
-            [],
-            _task=f"{first} + int(pmod(xxhash64({', '.join(quoted(_hashable(visits)))}), {end} - {first}))",
-            _visit=f"struct({', '.join(quoted(visits.columns))})",
-        )
-        n_partitions = max(min(int(counts.sum()), 4 * math.ceil(total / per_task)), 1)
-        giving = project(
-            donors.repartition(n_partitions, quote(self.key)) if counts.max() > _FEW_COPIES else donors,
-            [],
-            _task=f"explode(if({first} < {end}, sequence({first}, {end} - 1), array()))",
-            _donor=f"struct({', '.join(quoted([*carried, POINT]))})",
-        )
+        # Neighbours sort by their first two fields: the distance as compared, then the key.
         neighbour = struct(_order="0D", **{name: quote(name) for name in carried}, distance="0D")
         found = project(donors, [], neighbours=f"array({neighbour})").schema["neighbours"]
         schema = StructType([*visits.schema.fields, found]).toNullable()
-        ship_package(spark)
-        meeting = asking.unionByName(giving, allowMissingColumns=True).repartitionById(n_partitions, "_task")
         arrow_schema = to_arrow_schema(schema)
-        return meeting.groupBy("_task").applyInArrow(lambda task: self._search_task(task).cast(arrow_schema), schema)
+        ship_package(visits.sparkSession)
+        tasks = _meeting(visits, project(donors, [*carried, POINT, CELL]), loads).groupBy("_task")
+        return tasks.applyInArrow(lambda task: self._search_task(task).cast(arrow_schema), schema)
 
     def _search_task(self, task: pa.Table) -> pa.Table:
         visits = pa.Table.from_struct_array(contiguous(task["_visit"].drop_null()))
         donors = contiguous(task["_donor"].drop_null())
         donors = donors.take(pc.sort_indices(donors.field(self.key)))
-        query, donor, distance = np.zeros(0, int), np.zeros(0, int), np.zeros(0)
+        query = np.zeros(0, int)
+        donor = np.zeros(0, int)
+        distance = np.zeros(0)
         if len(donors) and len(visits):
             search = CellSearch(to_matrix(donors.field(POINT)), self.k, self.metric, self.slack)
-            query, donor, distance = search.nearest(to_matrix(visits[POINT]), to_floats(visits["_radius"]))
-        carried = {field.name: donors.field(field.name).take(donor) for field in donors.type if field.name != POINT}
+            query, donor, distance = search.nearest(to_matrix(visits[POINT]), to_floats(visits[_RADIUS]))
+        carried = {f.name: donors.field(f.name).take(donor) for f in donors.type if f.name not in (POINT, CELL)}
         fields = {"_order": pa.array(distance.round(TIE_DECIMALS)), **carried, "distance": pa.array(distance)}
         found = pa.StructArray.from_arrays(fields.values(), list(fields))
         return visits.append_column("neighbours", grouped_into(found, np.bincount(query, minlength=len(visits))))
 
-    def _cells_in_reach(self, index: Broadcast, groups: pa.Array, points: pa.Array, radii: pa.Array) -> pa.Array:
-        coordinates, radius, visits = to_matrix(points), to_floats(radii), [(np.zeros(0, int), np.zeros(0, int))]
-        for tree, first, rows in index.value.by_group(groups):
-            for cell, visitors in tree.beyond_home(coordinates[rows], radius[rows], self.metric, self.slack):
-                visits.append((rows[visitors], np.full(len(visitors), first + cell)))
-        row, cell = map(np.concatenate, zip(*visits))
-        cells = pa.array(cell[np.argsort(row, kind="stable")], pa.int32())
-        return grouped_into(cells, np.bincount(row, minlength=len(groups)))
+
+def _sizes(df: DataFrame, column: str) -> dict[int, int]:
+    return dict(collect_bounded(aggregate(df, [column], n="count(*)"), "groups or cells"))
 
 
-def _hashable(df: DataFrame) -> list[str]:
-    return [name for name, data_type in df.dtypes if "map<" not in data_type]
+def _meeting(visits: DataFrame, donors: DataFrame, loads: Mapping[int, int]) -> DataFrame:
+    """Visits and donors, partitioned by ``_task``. A busy cell has several tasks, each with a copy of its donors."""
+    total = sum(loads.values())
+    even_share = math.ceil(total / (_TASKS_PER_CORE * parallelism(visits.sparkSession)))
+    per_task = min(max(even_share, _MIN_QUERIES_PER_TASK), cell_rows(visits))
+    n_tasks = [math.ceil(loads.get(cell, 0) / per_task) for cell in range(NO_CELL, max(loads, default=0) + 1)]
+    n_partitions = max(min(sum(n_tasks), 2 * math.ceil(total / per_task)), 1)
+    if max(n_tasks) > _FEW_COPIES:
+        donors = donors.repartition(n_partitions, F.xxhash64(POINT))
+
+    starts = constant([0, *accumulate(n_tasks)], "array<int>")
+    first = f"get({starts}, {CELL} - ({NO_CELL}))"
+    end = f"get({starts}, {CELL} - ({NO_CELL}) + 1)"
+    hashable = quoted(name for name, data_type in visits.dtypes if "map<" not in data_type)
+    one_task = f"{first} + int(pmod(xxhash64({', '.join(hashable)}), {end} - {first}))"
+    all_tasks = f"explode(if({first} < {end}, sequence({first}, {end} - 1), array()))"
+    asking = project(visits, [], _task=one_task, _visit="struct(*)")
+    giving = project(donors, [], _task=all_tasks, _donor="struct(*)")
+    return asking.unionByName(giving, allowMissingColumns=True).repartitionById(n_partitions, "_task")

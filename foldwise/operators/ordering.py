@@ -15,7 +15,8 @@ from foldwise.runtime import materialize, rows_per_task
 
 MAX_RANGES = 20_000
 _RANGES_PER_TASK = 4
-_GROUP, _RANGE = "_ordered_group", "_ordered_range"
+_GROUP = "_ordered_group"
+_RANGE = "_ordered_range"
 
 
 @dataclass(frozen=True)

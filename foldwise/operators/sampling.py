@@ -29,9 +29,11 @@ def with_shuffled_rank(
     """
     bits = (shuffle_partitions(df.sparkSession) * _RANGES_PER_PARTITION).bit_length()
     if portable:
-        hashed, leading = keyed_digest(seed, purpose, *quoted(key)), f"left(_hash, {math.ceil(bits / 4)})"
+        hashed = keyed_digest(seed, purpose, *quoted(key))
+        leading = f"left(_hash, {math.ceil(bits / 4)})"
     else:
-        hashed, leading = f"xxhash64({seed}, {text(purpose)}, {', '.join(quoted(key))})", f"_hash >> {64 - bits}"
+        hashed = f"xxhash64({seed}, {text(purpose)}, {', '.join(quoted(key))})"
+        leading = f"_hash >> {64 - bits}"
     return _numbered(Ordered.by_range(derive(df, _hash=hashed), by, ["_hash", *key], leading), df.columns)
 
 

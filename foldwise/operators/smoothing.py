@@ -25,7 +25,8 @@ def polynomial_trends(
     pairs = project(df.where(is_finite(x, y)), by, _x=f"double({quote(x)})", _y=f"double({quote(y)})")
     cells = aggregate(pairs, [*by, "_x"], _n="count(*)", _mean="avg(_y)", _scatter="var_pop(_y) * count(*)")
     ranged = with_group_stats(materialize(cells), by, _low="min(_x)", _high="max(_x)", _steps="count(*)")
-    unit, powers = "(2 * (_x - _low) / (_high - _low) - 1)", range(degree + 1)
+    unit = "(2 * (_x - _low) / (_high - _low) - 1)"
+    powers = range(degree + 1)
     fits = least_squares(
         ranged.where(f"_steps > {degree}"),
         "_mean",
@@ -58,7 +59,8 @@ def local_trend(df: DataFrame, x: str, y: str, span: float = 0.75, points: int =
     size = aggregate(cells.rows, n="sum(_n)", near=near, low="min(_x)", high="max(_x)").first()
     grid = Extent(size.low, size.high).grid(points) if size.n and size.n > 1 else []
     reaches = _reaches(cells, grid, max(int(size.near), 1)) if grid else []
-    centres, reach = constant(grid, "array<double>"), f"{constant(reaches, 'array<double>')}[point]"
+    centres = constant(grid, "array<double>")
+    reach = f"{constant(reaches, 'array<double>')}[point]"
     nearby = cells.rows.selectExpr("*", f"posexplode({centres}) AS (point, _centre)")
     nearby = derive(nearby, _offset=f"if(abs(_x - _centre) < {reach}, (_x - _centre) / {reach}, 1)")
     fits = least_squares(

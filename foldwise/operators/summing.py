@@ -34,7 +34,8 @@ def sum_batches(df: DataFrame, summarise: Summariser, n_partitions: int | None =
     totals = df.mapInArrow(partial(_sum_partition, summarise), _SCHEMA)
     copies = n_partitions if n_partitions > FAN_IN else 1
     while copies > 1:
-        n_partitions, copies = max(copies, FAN_IN), math.ceil(copies / FAN_IN)
+        n_partitions = max(copies, FAN_IN)
+        copies = math.ceil(copies / FAN_IN)
         place = F.expr(f"int((key * {copies} + pmod(hash(source), {copies})) % {n_partitions})")
         gathered = totals.repartitionById(n_partitions, place).sortWithinPartitions("key", "source")
         totals = gathered.mapInArrow(partial(_sum_partition, _unpack), _SCHEMA)
@@ -87,7 +88,8 @@ class Moments:
         return cls(len(values), mean, scatter, values.min(axis=0), values.max(axis=0))
 
     def __add__(self, other: Moments) -> Moments:
-        n, shift = self.n + other.n, other.mean - self.mean
+        n = self.n + other.n
+        shift = other.mean - self.mean
         between = np.outer(shift, shift) if self.scatter.ndim == 2 else shift * shift
         scatter = self.scatter + other.scatter + between * (self.n * other.n / n)
         ends = np.minimum(self.low, other.low), np.maximum(self.high, other.high)

@@ -237,7 +237,8 @@ def house_pls_scores(spark: SparkSession, data_dir: str, output_dir: str | None
 @job
 def house_umap_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Embed priced houses in four dimensions by UMAP and place the unpriced ones among them."""
-    houses, steps = measured_houses(spark, data_dir), [Standardise(), Umap(components=4, slack=NEIGHBOUR_SLACK)]
+    houses = measured_houses(spark, data_dir)
+    steps = [Standardise(), Umap(components=4, slack=NEIGHBOUR_SLACK)]
     return Preprocessor.fit(houses.where(TRAIN), "id", MEASUREMENTS, steps).transform(houses).drop("log_price")
 
 

@@ -18,7 +18,8 @@ def order_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's summed quantity and revenue with its customer's market segment."""
     lines = with_finite(read_table(spark, data_dir, "lineitem").select("l_orderkey", "l_quantity", "l_extendedprice"))
     totals = aggregate(lines, ["l_orderkey"], qty="sum(l_quantity)", revenue="sum(l_extendedprice)").dropna()
-    orders, customers = read_table(spark, data_dir, "orders"), read_table(spark, data_dir, "customer")
+    orders = read_table(spark, data_dir, "orders")
+    customers = read_table(spark, data_dir, "customer")
     segmented = orders.join(customers, orders.o_custkey == customers.c_custkey)
     return totals.join(segmented, totals.l_orderkey == orders.o_orderkey).select(
         "o_orderkey", "c_mktsegment", "qty", "revenue"
@@ -30,8 +31,10 @@ def order_revenue_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit revenue on quantity for three quarters of each segment's orders and report the error on the rest."""
     orders = materialize(with_split(order_facts(spark, data_dir), "o_orderkey", ["c_mktsegment"]))
     lines = {row.split: row.asDict() for row in fit_lines(orders, "qty", "revenue", ["split"]).collect()}
-    train, test = lines.get("train", {}), lines.get("test", {})
-    intercept, slope = number(train.get("intercept")), number(train.get("slope"))
+    train = lines.get("train", {})
+    test = lines.get("test", {})
+    intercept = number(train.get("intercept"))
+    slope = number(train.get("slope"))
     return project(
         regression_metrics(orders.where("split = 'test'"), "revenue", f"{intercept} + {slope} * qty"),
         [],

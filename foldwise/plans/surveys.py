@@ -25,7 +25,8 @@ from foldwise.operators.sampling import exact_sample
 from foldwise.plans.catalog import job
 from foldwise.sources.tables import local_table, read_table
 
-ARRIVAL, DEPARTURE = "arrival_delay_in_minutes", "departure_delay_in_minutes"
+ARRIVAL = "arrival_delay_in_minutes"
+DEPARTURE = "departure_delay_in_minutes"
 ARRIVAL_PREDICTORS = (DEPARTURE, "flight_distance", "age")
 NUMERIC_ANSWERS = NUMERIC.but("id", "sr")
 SATISFACTION = {"Satisfied": "Yes", "Neutral Or Dissatisfied": "No"}

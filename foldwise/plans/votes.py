@@ -9,8 +9,8 @@ from foldwise.functions.logic import level_code
 from foldwise.functions.numbers import TIE_DECIMALS
 from foldwise.functions.sql import aggregate, project
 from foldwise.operators import umap
-from foldwise.operators.neighbours import GROUP, POINT
 from foldwise.operators.ordering import top_with_ties
+from foldwise.operators.points import GROUP, POINT
 from foldwise.operators.wide_components import MAX_MATRIX_ROWS, WideComponents
 from foldwise.plans.catalog import job
 from foldwise.sources.tables import read_table

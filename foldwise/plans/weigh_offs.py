@@ -109,9 +109,8 @@ def weigh_off_model_comparison(spark: SparkSession, data_dir: str, output_dir: s
     """Compare a forest, adaptive hinge regression and a spline regression of weight on shared folds."""
     keyed = with_quartile(materialize(with_row_key(measured_pumpkins(spark, data_dir))), "weight_lbs")
     pumpkins = materialize_spread(with_split_and_folds(keyed, "row_key", 10, ["stratum"]))
-    train, forest = pumpkins.where(TRAIN), _weight_model(
-        "weight_lbs", RandomForest(trees=1000, min_n=5), rare_below=0.02
-    )
+    train = pumpkins.where(TRAIN)
+    forest = _weight_model("weight_lbs", RandomForest(trees=1000, min_n=5), rare_below=0.02)
     spline = forest.using(LinearRegression(), BSpline(["ott"]))
     models = {"forest": forest, "mars": forest.using(HingeRegression()), "spline": spline}
     compared = Resampling.given_folds(train, "row_key", 10, "fold").compare(models)

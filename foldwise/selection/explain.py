@@ -47,7 +47,8 @@ def coefficient_tests(fitted: FittedWorkflow) -> DataFrame:
 
 def fit_summary(fitted: FittedWorkflow) -> DataFrame:
     """One row of fit statistics for an unpenalised linear or logistic regression."""
-    fits, spark = fitted.model.whole_fit, SparkSession.active()
+    fits = fitted.model.whole_fit
+    spark = SparkSession.active()
     terms = sum(int(fit.estimated.sum()) for fit in fits)
     rows = [(fit.n, fit.deviance, fit.null_deviance, fit.converged) for fit in fits]
     if fitted.outcome.classes:
@@ -73,7 +74,9 @@ def penalised_coefficients(fitted: FittedWorkflow) -> DataFrame:
 
     ``level`` is the class whose odds a positive slope raises.
     """
-    classes, terms, rows = fitted.outcome.classes, fitted.model.encoding.terms, []
+    classes = fitted.outcome.classes
+    terms = fitted.model.encoding.terms
+    rows = []
     for fit in fitted.model.whole_fit:
         for level, slopes in zip(classes[len(classes) == 2 :] or [None], fit.slopes[0]):
             rows += [(terms[i], level and str(level), slopes[i] * fit.scale[i]) for i in np.flatnonzero(slopes)]
@@ -98,7 +101,8 @@ def permutation_importance(fitted: FittedWorkflow, df: DataFrame, metric: str, s
     Rows are ranked by two independent hashes and joined on their ranks, which is a uniformly random permutation.
     All predictors are then scored in one pass.
     """
-    key, predictors = fitted.preprocessor.key, list(fitted.preprocessor.input_types)
+    key = fitted.preprocessor.key
+    predictors = list(fitted.preprocessor.input_types)
     rows = project(df, [key, fitted.outcome.name, *predictors])
     takers, givers = (with_shuffled_rank(rows, [key], [], seed, purpose) for purpose in ("take", "give"))
     given = project(givers, ["_rank"], _given=f"struct({', '.join(quoted(predictors))})")
@@ -107,7 +111,8 @@ def permutation_importance(fitted: FittedWorkflow, df: DataFrame, metric: str, s
     swaps = {name: f"if(_shuffled = {text(name)}, _given.{quote(name)}, {quote(name)})" for name in predictors}
     scored = fitted.transform(project(variants, [fitted.outcome.name, "_shuffled"], **swaps))
     measured = Predictions(scored, fitted.outcome, ["_shuffled"]).metrics([metric]).dropna().collect()
-    scores, sign = {row[0]: row.estimate for row in measured}, 1 if metric in LOSSES else -1
+    scores = {row[0]: row.estimate for row in measured}
+    sign = 1 if metric in LOSSES else -1
     losses = {name: sign * (scores[name] - scores[""]) for name in predictors if name in scores and "" in scores}
     ranks = {name: rank for rank, name in enumerate(sorted(losses, key=lambda name: (-losses[name], name)), start=1)}
     table = [(name, scores.get(""), losses.get(name), ranks.get(name)) for name in predictors]
@@ -133,7 +138,9 @@ def tree_rules(fitted: FittedWorkflow) -> DataFrame:
     """A decision tree's nodes: the ``rule`` that leads there from the ``parent``, its rows and its prediction."""
     rows, encoding = [], fitted.model.encoding
     for part in fitted.model.whole_fit:
-        trees, layout, origins = part.trees, Layout.of(encoding), {0: (None, None)}
+        trees = part.trees
+        layout = Layout.of(encoding)
+        origins = {0: (None, None)}
         for parent in np.flatnonzero(trees.span):
             for offset, rule in enumerate(_branch_rules(trees, parent, layout, encoding)):
                 origins[trees.child[parent] + offset] = parent, rule
@@ -147,13 +154,15 @@ def tree_rules(fitted: FittedWorkflow) -> DataFrame:
 
 def _branch_rules(trees: Trees, node: int, layout: Layout, encoding: Encoding) -> Sequence[str]:
     """The conditions that lead to a node's lighter and heavier child."""
-    name, n_bins = layout.names[trees.column[node]], layout.bins[trees.column[node]]
+    name = layout.names[trees.column[node]]
+    n_bins = layout.bins[trees.column[node]]
     lighter = (np.arange(n_bins) - int(trees.low[node])) % 256 < trees.span[node]
     if name in encoding.edges:
         edge = encoding.edges[name][np.count_nonzero(lighter == lighter[0]) - 1]
         sides = f"{name} <= {edge:.10g}", f"{name} > {edge:.10g} or missing"
         return sides if lighter[0] else sides[::-1]
-    levels, chosen = np.array(encoding.levels[name]), lighter[encoding.ordered_bins.get(name, slice(None))]
+    levels = np.array(encoding.levels[name])
+    chosen = lighter[encoding.ordered_bins.get(name, slice(None))]
     return [f"{name} in {levels[side].tolist()}" for side in (chosen, ~chosen)]
 
 

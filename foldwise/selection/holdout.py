@@ -12,7 +12,8 @@ from foldwise.operators.sampling import with_quartile, with_split
 from foldwise.runtime import materialize, materialize_spread
 from foldwise.selection.resampling import Resampling
 
-TRAIN, TEST = "split = 'train'", "split = 'test'"
+TRAIN = "split = 'train'"
+TEST = "split = 'test'"
 
 
 @dataclass(frozen=True)

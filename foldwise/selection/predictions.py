@@ -45,9 +45,11 @@ class Outcome:
         """
         if not self.classes:
             return derive(scored, pred=f"{SCORES}[0]").drop(SCORES)
-        labels, raw = metrics.class_array(self.classes), [f"{SCORES}[{i}]" for i in range(len(self.classes))]
+        labels = metrics.class_array(self.classes)
+        raw = [f"{SCORES}[{i}]" for i in range(len(self.classes))]
         clipped = derive(scored, probs=array(f"CASE WHEN {p} < 0 THEN 0 WHEN {p} > 1 THEN 1 ELSE {p} END" for p in raw))
-        chance, position = f"probs[{self.event_position}]", "int(array_position(probs, array_max(probs))) - 1"
+        chance = f"probs[{self.event_position}]"
+        position = "int(array_position(probs, array_max(probs))) - 1"
         if len(self.classes) == 2:
             position = f"abs({self.event_position} - int({chance} < 0.5))"
         return derive(clipped, prob=chance, pred_class=f"get({labels}, {position})").drop(SCORES)
@@ -69,7 +71,9 @@ class Predictions:
 
     def metrics(self, names: Sequence[str] = ()) -> DataFrame:
         """Rows (by..., metric, estimate). With more than two classes, metrics take their multiclass or macro form."""
-        names, classes, truth = names or self.outcome.default_metrics, self.outcome.classes, quote(self.outcome.name)
+        names = names or self.outcome.default_metrics
+        classes = self.outcome.classes
+        truth = quote(self.outcome.name)
         if classes:
             families = {
                 CONFUSION_METRICS: self.confusion_summary,

@@ -19,7 +19,7 @@ from foldwise.models.kmeans import KMeans
 from foldwise.models.training import CANDIDATE, assess
 from foldwise.models.trees.layout import Layout
 from foldwise.operators.sampling import bootstrap_counts, is_among_first, with_folds, with_shuffled_rank
-from foldwise.runtime import concurrently, materialize, materialize_spread
+from foldwise.runtime import concurrently, materialize_spread
 from foldwise.selection.grids import Candidate
 from foldwise.selection.predictions import Outcome, Predictions
 from foldwise.selection.trials import Score, Trials
@@ -34,7 +34,9 @@ class Resampling:
     """
 
     def __init__(self, stack: Stack):
-        self.stack, self._done, self._locks = stack, {}, {}
+        self.stack = stack
+        self._done = {}
+        self._locks = {}
 
     @classmethod
     def folds(
@@ -126,7 +128,7 @@ class Resampling:
         numbers = f"array({', '.join(map(str, variants))})[{CANDIDATE}]"
         labelled = project(scored, [first.key, first.outcome, SCORES], candidate=numbers, resample=RESAMPLE)
         outcome = Outcome(first.outcome, design.classes, first.event)
-        return Predictions(outcome.read_scores(materialize(labelled)), outcome)
+        return Predictions(outcome.read_scores(labelled), outcome)
 
     def _design(self, workflow: Workflow) -> Design:
         identity = (workflow.outcome, workflow.predictors, [*workflow.steps], workflow.learner.needs, workflow.classes)

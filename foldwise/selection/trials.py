@@ -49,7 +49,8 @@ class Trials:
 
     def __add__(self, other: Trials) -> Trials:
         rows = self.predictions.rows.unionByName(other.predictions.rows)
-        predictions, scores = replace(self.predictions, rows=rows), [*self.scores, *other.scores]
+        predictions = replace(self.predictions, rows=rows)
+        scores = [*self.scores, *other.scores]
         return Trials(self.workflow, {**self.candidates, **other.candidates}, predictions, scores)
 
     def estimates(self, metric: str) -> dict[int, dict[int, float]]:

@@ -45,7 +45,8 @@ def read_csv(
         reader = reader.option("lineSep", line_end)
     if schema is None:
         return reader.csv(path, inferSchema=True, samplingRatio=inference_share)
-    schema, header = as_schema(schema), reader.csv(path).columns
+    schema = as_schema(schema)
+    header = reader.csv(path).columns
     if header != schema.names:
         raise SchemaError(f"{path}: the header is {header}, but {schema.names} was declared")
     return reader.schema(schema).csv(path)

@@ -20,16 +20,22 @@ def started_runs(request, spark, tight_spark, data_root, rough_dir, tmp_path_fac
         ROUGH: (spark, rough_dir),
         ROUGH_AND_TIGHT: (tight_spark, rough_dir),
     }
-    jobs, root = all_jobs(), tmp_path_factory.mktemp("outputs")
+    jobs = all_jobs()
+    root = tmp_path_factory.mktemp("outputs")
 
     def execute(wanted: Request) -> Run:
-        (session, data_dir), job, output_dir = places[wanted.tables], jobs[wanted.job], root / wanted.tables
+        (session, data_dir) = places[wanted.tables]
+        job = jobs[wanted.job]
+        output_dir = root / wanted.tables
         outputs = {"output_dir": str(output_dir)} if "output_dir" in inspect.signature(job).parameters else {}
         result = job(session, data_dir, **outputs, **dict(wanted.arguments))
-        table, plan = result.toArrow(), result._jdf.queryExecution().sparkPlan().toString()
+        table = result.toArrow()
+        plan = result._jdf.queryExecution().sparkPlan().toString()
         return Run(wanted.job, data_dir, output_dir, table, plan)
 
-    pool, futures, started = ThreadPoolExecutor(JOBS_AT_ONCE), {}, {}
+    pool = ThreadPoolExecutor(JOBS_AT_ONCE)
+    futures = {}
+    started = {}
     for item in request.session.items:
         if wanted := getattr(item, "callspec", None) and item.callspec.params.get("run"):
             actual = wanted._replace(tables=CLEAN) if other_tables else wanted

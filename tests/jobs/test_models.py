@@ -30,7 +30,9 @@ def assert_classifies(rows: pd.DataFrame, is_event: pd.Series, auc_above: float,
 
 
 def assert_classifies_bands(rows: pd.DataFrame, auc_above: float) -> None:
-    classes, chances, test = sorted(rows.price_range.unique()), np.vstack(rows.probs), rows[rows.split == "test"]
+    classes = sorted(rows.price_range.unique())
+    chances = np.vstack(rows.probs)
+    test = rows[rows.split == "test"]
     plain.assert_three_quarters_train(rows.split == "train", rows.price_range)
     assert_close(chances.sum(axis=1), 1)
     assert chances.shape[1] == len(classes) and (np.array(classes)[chances.argmax(axis=1)] == rows.pred_class).all()
@@ -69,7 +71,8 @@ def test_stored_injury_model_scores_every_crash(run):
 
 @runs("crash_imbalance_comparison", on=BOTH)
 def test_imbalance_comparison(run):
-    labelled, unlabelled = run.rows[run.rows.injured.notna()], run.rows[run.rows.injured.isna()]
+    labelled = run.rows[run.rows.injured.notna()]
+    unlabelled = run.rows[run.rows.injured.isna()]
     assert sorted(run.rows.crash_id) == sorted(run.input("crashes").crash_id.unique())
     plain.assert_even_folds(labelled.fold, labelled.injured, 5)
     assert unlabelled.prob_plain.notna().all() and unlabelled[["fold", "prob_smote"]].isna().all(axis=None)
@@ -138,7 +141,9 @@ def test_loyalty_boosting(run):
 @runs("survey_knn_vs_tree", on=BOTH)
 def test_neighbours_against_tree(run):
     rows = run.rows.set_index("id").sort_index()
-    train, test, used = rows[rows.split == "train"], rows[rows.split == "test"], rows[rows.used]
+    train = rows[rows.split == "train"]
+    test = rows[rows.split == "test"]
+    used = rows[rows.used]
     assert len(train) == 3 * len(rows) // 4 and train[["prob_knn", "prob_tree"]].isna().all(axis=None)
     assert (used.split == "train").all() and (
         used.satisfaction.value_counts() == train.satisfaction.value_counts().min()
@@ -152,7 +157,8 @@ def test_neighbours_against_tree(run):
     points = plain.standardised(coded, by=coded.loc[used.index])
     gaps = plain.distances(points.loc[test.index[:200]], points.loc[used.index])
     five = np.argsort(gaps.round(9), kind="stable")[:, :5]
-    votes, weights = (used.satisfaction == "Yes").to_numpy()[five], 1 / (np.take_along_axis(gaps, five, 1) + 0.5)
+    votes = (used.satisfaction == "Yes").to_numpy()[five]
+    weights = 1 / (np.take_along_axis(gaps, five, 1) + 0.5)
     assert_close(test.prob_knn[:200], np.average(votes, 1, weights), atol=1e-9)
     for column in ("prob_knn", "prob_tree"):
         assert len(test) < 800 or plain.auc(test.satisfaction == "Yes", test[column]) > 0.7
@@ -205,7 +211,8 @@ def test_filled_answers(run):
 @runs("house_price_elastic_net")
 def test_elastic_net_prices_minimise_the_penalised_error(run):
     houses = finite(defined_by_sql(run, "house_feature_table")).set_index("id").sort_index()
-    train, features = houses.split == "train", houses.drop(columns=["split", "log_price"])
+    train = houses.split == "train"
+    features = houses.drop(columns=["split", "log_price"])
     features["total_area"] = np.log(features.total_area.where(features.total_area > 0))
     numbers = features[["total_area", "building_age", "age_over90", "cond_is123", "cond_is4"]].astype(float)
     levels = features.drop(columns=numbers.columns).apply(
@@ -213,8 +220,10 @@ def test_elastic_net_prices_minimise_the_penalised_error(run):
     )
     coded = numbers.fillna(numbers[train].median()).join(pd.get_dummies(levels, drop_first=True).astype(float))
     terms = plain.standardised(coded, by=coded[train]) * np.sqrt(train.sum() / (train.sum() - 1))
-    gram, moment = np.cov(terms[train].T, bias=True), terms[train].T.to_numpy() @ houses.log_price[train] / train.sum()
-    l1, l2 = ELASTIC_NET.penalty * ELASTIC_NET.mixture, ELASTIC_NET.penalty * (1 - ELASTIC_NET.mixture)
+    gram = np.cov(terms[train].T, bias=True)
+    moment = terms[train].T.to_numpy() @ houses.log_price[train] / train.sum()
+    l1 = ELASTIC_NET.penalty * ELASTIC_NET.mixture
+    l2 = ELASTIC_NET.penalty * (1 - ELASTIC_NET.mixture)
     slopes = np.linalg.solve(gram + l2 * np.eye(len(gram)), moment)
     for j in np.tile(np.arange(len(slopes)), 3000):
         pull = moment[j] - gram[j] @ slopes + slopes[j]
@@ -236,8 +245,10 @@ def test_price_models_beat_a_simple_line(run):
     exported = run.exported("prices").sort_values("id")
     assert_close(exported, run.rows[run.rows.split == "test"].sort_values("id")[["id", "pred_price"]])
     houses = run.rows.merge(finite(run.input("house_sales"))).dropna(subset="overall_qual").query("gr_liv_area > 0")
-    train, terms = houses.split == "train", np.column_stack([np.log(houses.gr_liv_area), houses.overall_qual])
-    truth, found = np.log(houses.sale_price[train]), np.log(houses.pred_price)
+    train = houses.split == "train"
+    terms = np.column_stack([np.log(houses.gr_liv_area), houses.overall_qual])
+    truth = np.log(houses.sale_price[train])
+    found = np.log(houses.pred_price)
     line = plain.with_intercept(terms) @ plain.least_squares(terms[train], truth)[0]
     assert plain.rmse(truth, found[train]) < plain.rmse(truth, line[train])
     assert np.corrcoef(found[~train], line[~train])[0, 1] > (0.8 if train.sum() >= 2000 else 0.6)
@@ -246,7 +257,8 @@ def test_price_models_beat_a_simple_line(run):
 @runs("house_price_bayes_boosting", on=[ROUGH])
 def test_bayesian_search(run):
     houses = run.rows.merge(finite(run.input("house_sales")), how="outer")
-    train, test = houses[houses.split == "train"], houses[houses.split == "test"]
+    train = houses[houses.split == "train"]
+    test = houses[houses.split == "test"]
     assert ((houses.split == "train") == (houses.sale_price > 0)).all() and (houses.pred_price > 0).all()
     assert plain.rmse(np.log(train.sale_price), np.log(train.pred_price)) < 0.7 * np.log(train.sale_price).std()
     assert np.log(test.pred_price).corr(test.overall_qual) > 0.6
@@ -268,7 +280,8 @@ def test_model_comparison(run):
 
 @runs("house_price_tree_tuning", on=BOTH)
 def test_price_tree(run):
-    train, test = run.rows[run.rows.split == "train"], run.rows[run.rows.split == "test"]
+    train = run.rows[run.rows.split == "train"]
+    test = run.rows[run.rows.split == "test"]
     plain.assert_three_quarters_train(run.rows.split == "train", plain.quartile_of(run.rows.sale_price))
     assert_close(run.rows.pred_price, run.rows.leaf.map(finite(train).groupby("leaf").sale_price.mean()), atol=1e-6)
     assert train.leaf.nunique() <= 2 ** run.rows.tree_depth[0]
@@ -329,7 +342,8 @@ def test_location_forest(run):
 
 @runs("member_death_smote_models", on=BOTH)
 def test_death_models(run):
-    train, test = run.rows[run.rows.split == "train"], run.rows[run.rows.split == "test"]
+    train = run.rows[run.rows.split == "train"]
+    test = run.rows[run.rows.split == "test"]
     plain.assert_three_quarters_train(run.rows.split == "train", run.rows.died)
     plain.assert_even_folds(train.fold, train.died, 10)
     assert run.rows.member_id.is_unique and train.notna().all(axis=None)
@@ -345,14 +359,15 @@ def test_summit_intervals(run):
     peaks = members.peak_id.value_counts().nlargest(15, keep="all").index.sort_values()
     grid = pd.MultiIndex.from_product([peaks, [False, True]], names=["peak_id", "hired"])
     cells = members.groupby(["peak_id", "hired"]).success.agg(s="sum", n="size").reindex(grid, fill_value=0)
-    found, s, f = run.rows.set_index(["peak_id", "hired"]).sort_index(), cells.s.replace(0, np.nan), (
-        cells.n - cells.s
-    ).replace(0, np.nan)
+    found = run.rows.set_index(["peak_id", "hired"]).sort_index()
+    s = cells.s.replace(0, np.nan)
+    f = (cells.n - cells.s).replace(0, np.nan)
     bounds = [plain.sigmoid(np.log(s / f) + side * 1.959964 * np.sqrt(1 / s + 1 / f)) for side in (0, -1, 1)]
     assert_close(found[["n", "prob", "prob_lower", "prob_upper"]].T, [cells.n, *bounds])
     totals = cells.groupby("peak_id").transform("sum")
     mixed = (totals.s > 0) & (totals.s < totals.n)
-    terms, seen = pd.get_dummies(cells[mixed].index.to_frame(), drop_first=True), cells[mixed & (cells.n > 0)]
+    terms = pd.get_dummies(cells[mixed].index.to_frame(), drop_first=True)
+    seen = cells[mixed & (cells.n > 0)]
     coefficients, _ = plain.logistic_fit(terms.loc[seen.index], seen.s, seen.n.to_numpy())
     assert_close(found.prob_additive[mixed], plain.sigmoid(plain.with_intercept(terms) @ coefficients), atol=1e-6)
     assert found.prob_additive[~mixed].isna().all() and len(run.report("fold_metrics")) == 4
@@ -379,7 +394,8 @@ def test_simplest_tree(run):
 @runs("passenger_survival_forest", on=[ROUGH])
 def test_survival_forest(run):
     passengers = run.rows.merge(run.input("passengers"), how="outer", validate="one_to_one")
-    train, test = passengers[passengers.split == "train"], passengers[passengers.split == "test"]
+    train = passengers[passengers.split == "train"]
+    test = passengers[passengers.split == "test"]
     assert ((passengers.split == "train") == passengers.survived.isin([0, 1])).all()
     assert (passengers.pred_survived == (passengers.prob > 0.5)).all() and plain.auc(train.survived, train.prob) > 0.8
     gaps = test.groupby("sex").prob.mean() - train.groupby("sex").survived.mean()
@@ -412,7 +428,8 @@ def test_yield_models(run):
     for known in (rows[predictors], rows[["split"]], rows[["pred_ols"]], rows[["pred_forest"]]):
         assert (rows.usable == known.notna().all(axis=1)).all()
     usable = rows[rows.usable]
-    train, terms = usable.split == "train", plain.standardised(usable[predictors])
+    train = usable.split == "train"
+    terms = plain.standardised(usable[predictors])
     plain.assert_three_quarters_train(train, plain.quartile_of(usable.wheat_yield))
     assert_close(
         usable.pred_ols, plain.with_intercept(terms) @ plain.least_squares(terms[train], usable.wheat_yield[train])[0]
@@ -431,7 +448,8 @@ def measured_pumpkins(run) -> pd.DataFrame:
 @runs("weigh_off_model_comparison", on=BOTH)
 def test_weight_models(run):
     assert sorted(run.rows.weight_lbs) == sorted(measured_pumpkins(run).weight_lbs)
-    quartile, train = plain.quartile_of(run.rows.weight_lbs), run.rows[run.rows.fold.notna()]
+    quartile = plain.quartile_of(run.rows.weight_lbs)
+    train = run.rows[run.rows.fold.notna()]
     plain.assert_three_quarters_train(run.rows.fold.notna(), quartile)
     plain.assert_even_folds(train.fold, quartile, 10)
     for column in ("pred_forest", "pred_mars", "pred_spline"):
@@ -441,7 +459,8 @@ def test_weight_models(run):
 
 @runs("weigh_off_spline_df_tuning", on=BOTH)
 def test_spline_tuning(run):
-    rows, pumpkins = run.rows.set_index("deg_free").sort_index(), measured_pumpkins(run)
+    rows = run.rows.set_index("deg_free").sort_index()
+    pumpkins = measured_pumpkins(run)
     best = rows.loc[rows.rmse.idxmin()]
     assert list(rows.index) == [1, 2, 3, 5, 7, 10]
     assert list(rows.index[rows.by_pct_loss]) == [rows.index[rows.rmse <= 1.05 * best.rmse].min()]

@@ -69,9 +69,8 @@ def test_sketched_profile_is_near_the_exact_one(run):
 def test_yield_trends(run):
     largest = run_sql(run.data_dir, sql_definitions()["crop_populous_countries"])["entity"].to_pylist()
     series = yields_of(run, ["wheat", "rice", "maize", "barley"])
-    series, found = series[
-        series.entity.isin(largest)
-    ].groupby(["entity", "crop"]), run.rows.set_index(["entity", "crop"])
+    series = series[series.entity.isin(largest)].groupby(["entity", "crop"])
+    found = run.rows.set_index(["entity", "crop"])
     assert len(found) == len(series)
     for key, rows in series:
         (intercept, slope), covariance = plain.least_squares(rows.obs_year - 2000, rows.tonnes)
@@ -113,9 +112,8 @@ def test_cubic_trend_per_year(run):
     years = [(year, rows) for year, rows in pumpkins_of(run).groupby("contest_year") if rows.ott.nunique() > 3]
     assert len(run.rows) == 80 * len(years)
     for year, rows in years:
-        curve, grid = run.rows[run.rows.contest_year == year].sort_values("point"), np.linspace(
-            rows.ott.min(), rows.ott.max(), 80
-        )
+        curve = run.rows[run.rows.contest_year == year].sort_values("point")
+        grid = np.linspace(rows.ott.min(), rows.ott.max(), 80)
         assert (curve.n == len(rows)).all()
         assert_close(curve.ott, grid)
         assert_close(curve.fitted_weight, np.polynomial.Polynomial.fit(rows.ott, rows.weight_lbs, 3)(grid), rtol=1e-7)
@@ -143,9 +141,8 @@ def test_delay_regressions(run):
     for predictor, found in run.rows.sort_values("term").groupby("predictor"):
         rows = answers.dropna(subset=predictor)
         coefficients, covariance = plain.least_squares(rows[predictor], rows.delay)
-        errors, residuals = np.sqrt(np.diag(covariance)), rows.delay - plain.with_intercept(
-            rows[predictor]
-        ) @ coefficients
+        errors = np.sqrt(np.diag(covariance))
+        residuals = rows.delay - plain.with_intercept(rows[predictor]) @ coefficients
         assert_close(found[["estimate", "std_error", "statistic"]].T, [coefficients, errors, coefficients / errors])
         assert_close(found.p_value, [plain.student_p(t, len(rows) - 2) for t in found.statistic], rtol=1e-4, atol=1e-12)
         assert_close(found.r_squared, rows.delay.corr(rows[predictor]) ** 2)
@@ -178,7 +175,8 @@ def test_principal_component_scores(run):
 @runs("house_pls_scores")
 def test_partial_least_squares_scores(run):
     houses, prices = measured_houses(run)
-    rest, found = plain.standardised(houses, by=houses.loc[prices.index]), run.rows.set_index("id").sort_index()
+    rest = plain.standardised(houses, by=houses.loc[prices.index])
+    found = run.rows.set_index("id").sort_index()
     for column in found:
         weights = rest.loc[prices.index].T @ (prices - prices.mean())
         scores = rest @ (weights / np.linalg.norm(weights))
@@ -213,7 +211,8 @@ def test_approximate_neighbours_are_nearly_all_true_ones(run):
 @runs("house_permutation_importance")
 def test_permutation_importance_is_near_its_expectation(run):
     houses, prices = measured_houses(run)
-    houses, found = houses.loc[prices.index], run.rows.set_index("predictor").loc[MEASUREMENTS]
+    houses = houses.loc[prices.index]
+    found = run.rows.set_index("predictor").loc[MEASUREMENTS]
     coefficients, _ = plain.least_squares(houses, prices)
     error = plain.rmse(prices, plain.with_intercept(houses) @ coefficients) ** 2
     expected = 2 * coefficients[1:] ** 2 * houses.var()
@@ -270,7 +269,8 @@ def street_features(run) -> pd.DataFrame:
 
 @runs("street_profile_clusters")
 def test_street_clusters(run):
-    features, found = street_features(run), run.rows.set_index("street_name").sort_index()
+    features = street_features(run)
+    found = run.rows.set_index("street_name").sort_index()
     assert_close(found.filter(like="z_"), features, atol=1e-9)
     centres = features.groupby(found.cluster).mean()
     assert list(centres.index) == [1, 2, 3, 4, 5]
@@ -282,7 +282,8 @@ def test_street_clusters(run):
 
 @runs("street_cluster_elbow")
 def test_cluster_sweep_is_as_good_as_random_restarts(run):
-    points, random = street_features(run).to_numpy(), np.random.default_rng(1)
+    points = street_features(run).to_numpy()
+    random = np.random.default_rng(1)
 
     def converged_sum(k: int) -> float:
         centres = points[random.choice(len(points), k, replace=False)]
@@ -323,7 +324,8 @@ def test_regression_after_filling(run):
     members = finite(run.input("expedition_members")).dropna(subset="climb_year").sort_values("member_id")
     height = members.highpoint_metres.fillna(members.highpoint_metres.mean())
     known = np.column_stack([members.sex.map({"M": 1.0, "F": 0.0}), members.age, height])
-    filled, spans = known.copy(), np.nanmax(known, axis=0) - np.nanmin(known, axis=0)
+    filled = known.copy()
+    spans = np.nanmax(known, axis=0) - np.nanmin(known, axis=0)
     for row, column in zip(*np.nonzero(np.isnan(known))):
         donors = known[~np.isnan(known[:, column])]
         gaps = np.nanmean(np.abs(donors - known[row]) / spans, axis=1).round(9)
@@ -343,11 +345,13 @@ def test_synthetic_members(run):
     members = finite(run.input("expedition_members")).dropna(
         subset=["died", *columns]
     ).set_index("member_id").sort_index()
-    real, added = run.rows[~run.rows.synthetic], run.rows[run.rows.synthetic]
+    real = run.rows[~run.rows.synthetic]
+    added = run.rows[run.rows.synthetic]
     assert_close(real.set_index("member_id").sort_index()[columns], members[columns])
     assert run.rows.died.sum() * 2 == len(run.rows)
     minority = members[members.died == added.died.iloc[0]][columns]
-    start, end = minority.loc[added.member_id].to_numpy(), minority.loc[added.neighbour_id].to_numpy()
+    start = minority.loc[added.member_id].to_numpy()
+    end = minority.loc[added.neighbour_id].to_numpy()
     assert_close(added[columns], start + added.fraction.to_numpy()[:, None] * (end - start))
     fifth = pd.Series(np.sort(plain.distances(minority, minority))[:, 5], minority.index)
     assert (np.linalg.norm(end - start, axis=1) <= fifth[added.member_id] + 1e-9).all()
@@ -372,8 +376,10 @@ def test_bootstrapped_odds_agree_with_wald_intervals(run):
 @runs("member_trait_bootstrap_intervals")
 def test_bootstrapped_slopes_agree_with_robust_intervals(run):
     members = run.input("expedition_members").dropna(subset=["climb_year", *TRAITS])
-    terms, found = plain.with_intercept(members[TRAITS]), run.rows.set_index("term").loc[TRAITS]
-    solver, years = np.linalg.pinv(terms), members.climb_year.to_numpy()
+    terms = plain.with_intercept(members[TRAITS])
+    found = run.rows.set_index("term").loc[TRAITS]
+    solver = np.linalg.pinv(terms)
+    years = members.climb_year.to_numpy()
     errors = np.sqrt((solver**2) @ (years - terms @ (solver @ years)) ** 2)
     for trait, slope, error, flags in zip(TRAITS, (solver @ years)[1:], errors[1:], terms.T[1:]):
         assert_close(found.estimate[trait], slope if np.ptp(flags) else np.nan, rtol=1e-6)
@@ -392,7 +398,8 @@ def test_voting_axes(run):
 
 @runs("vote_pca_issue_loadings")
 def test_issue_loadings(run):
-    matrix, issues = vote_matrix(run), run.input("roll_call_issues").dropna().drop_duplicates()
+    matrix = vote_matrix(run)
+    issues = run.input("roll_call_issues").dropna().drop_duplicates()
     for number, axis in enumerate(np.linalg.svd(matrix, full_matrices=False).Vh[:4], start=1):
         loaded = issues.assign(size=issues.rcid.map(dict(zip(matrix.columns, np.abs(axis).round(9))))).dropna()
         expected = loaded.nlargest(8, "size", keep="all").sort_values(["rcid", "issue"])

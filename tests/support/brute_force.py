@@ -26,7 +26,8 @@ def standardised(x: pd.DataFrame, by: pd.DataFrame | None = None) -> pd.DataFram
 
 def least_squares(x, y) -> tuple[np.ndarray, np.ndarray]:
     """Coefficients, the intercept first, and their covariance."""
-    x, y = with_intercept(x), np.asarray(y, float)
+    x = with_intercept(x)
+    y = np.asarray(y, float)
     solver = np.linalg.pinv(x)
     residuals = y - x @ (solver @ y)
     return solver @ y, solver @ solver.T * (residuals @ residuals) / max(len(y) - x.shape[1], 1)
@@ -34,7 +35,8 @@ def least_squares(x, y) -> tuple[np.ndarray, np.ndarray]:
 
 def logistic_fit(x, successes, trials=1.0) -> tuple[np.ndarray, np.ndarray]:
     """Maximum-likelihood coefficients, the intercept first, and their covariance."""
-    x, successes = with_intercept(x), np.asarray(successes, float)
+    x = with_intercept(x)
+    successes = np.asarray(successes, float)
     log_odds = np.log((successes + 0.5) / (trials - successes + 0.5))
     for _ in range(60):
         chance = sigmoid(np.clip(log_odds, -30, 30))
@@ -74,13 +76,16 @@ def holm(p: pd.Series) -> pd.Series:
 
 
 def auc(is_event, score) -> float:
-    is_event, ranks = np.asarray(is_event, bool), pd.Series(np.asarray(score, float)).rank().to_numpy()
+    is_event = np.asarray(is_event, bool)
+    ranks = pd.Series(np.asarray(score, float)).rank().to_numpy()
     events = is_event.sum()
     return (ranks[is_event].sum() - events * (events + 1) / 2) / (events * (len(ranks) - events))
 
 
 def hand_till(truth, probabilities, classes) -> float:
-    truth, probabilities, areas = np.asarray(truth), np.vstack(probabilities), []
+    truth = np.asarray(truth)
+    probabilities = np.vstack(probabilities)
+    areas = []
     for position, one in enumerate(classes):
         for other in set(truth) - {one} if one in truth else ():
             pair = np.isin(truth, [one, other])

@@ -14,7 +14,9 @@ import pytest
 from tests.support.tables import read_input
 
 # The tables a job can be checked on: clean ones, damaged ones, or damaged ones under the plans for huge tables.
-CLEAN, ROUGH, ROUGH_AND_TIGHT = "clean", "rough", "rough_and_tight"
+CLEAN = "clean"
+ROUGH = "rough"
+ROUGH_AND_TIGHT = "rough_and_tight"
 
 
 class Request(NamedTuple):

@@ -61,7 +61,9 @@ def baked(spark):
 )
 def test_each_fold_learns_what_a_fit_on_its_own_rows_learns(spark, step):
     rows = planted_rows(120).assign(fold=np.arange(120) % 3 + 1)
-    rows.loc[::7, "a"], rows.loc[::11, "kind"], rows.loc[1, "kind"] = math.nan, None, "only in fold 2"
+    rows.loc[::7, "a"] = math.nan
+    rows.loc[::11, "kind"] = None
+    rows.loc[1, "kind"] = "only in fold 2"
     table = frame(spark, rows)
     stack = Resampling.given_folds(table, "id", 3, "fold").stack.with_roles("y", PREDICTORS)
     together = rows_of(step.fit(stack).apply(stack).rows.where(f"{RESAMPLE} = 2"), "id")
@@ -71,13 +73,15 @@ def test_each_fold_learns_what_a_fit_on_its_own_rows_learns(spark, step):
 
 
 def test_indicators_drop_the_first_level_and_get_safe_names(baked):
-    train, new = {"x": ["b", "a", "c+", "C"]}, {"x": ["b", "unseen", None]}
+    train = {"x": ["b", "a", "c+", "C"]}
+    new = {"x": ["b", "unseen", None]}
     assert baked([Indicators()], train, new) == {"x_a": [0, 0, None], "x_b": [1, 0, None], "x_c": [0, 0, None]}
     assert list(baked([Indicators(one_hot=True)], train)) == ["x_c", "x_a", "x_b", "x_c_2"]
 
 
 def test_rare_unseen_and_missing_levels(baked):
-    train, new = {"x": [*"a" * 56, *"bbb", "c", None]}, {"x": ["a", "b", "c", "d", None]}
+    train = {"x": [*"a" * 56, *"bbb", "c", None]}
+    new = {"x": ["a", "b", "c", "d", None]}
     assert baked([PoolRare(), MarkMissing()], train, new)["x"] == ["a", "b", "other", "other", "unknown"]
     assert baked([MarkUnseen()], train, new)["x"] == ["a", "b", "c", "new", None]
 
@@ -135,7 +139,8 @@ def test_neighbour_fills_need_a_shared_column_and_break_ties_by_byte_order(baked
 
 
 def test_b_splines_span_the_cubic_splines_also_beyond_the_ends(baked):
-    x, grid = np.linspace(0, 3, 31), np.linspace(-1, 4, 41)
+    x = np.linspace(0, 3, 31)
+    grid = np.linspace(-1, 4, 41)
     basis = pd.DataFrame(baked([BSpline(["x"], 5)], {"x": x}, {"x": grid}))
     curve = grid**3 - 2 * np.maximum(grid - 1, 0) ** 3 + np.maximum(grid - 2, 0) ** 3
     assert_close(plain.with_intercept(basis) @ plain.least_squares(basis, curve)[0], curve, atol=1e-9)

@@ -26,7 +26,8 @@ from tests.support.brute_force import assert_close
 from tests.support.planted import NUMBERS, PREDICTORS, planted_rows, with_indicators
 from tests.support.tables import frame, rows_of
 
-TRAIN, TEST = planted_rows(), planted_rows(300, seed=1)
+TRAIN = planted_rows()
+TEST = planted_rows(300, seed=1)
 
 
 def fit(spark, learner, outcome="y", rows=TRAIN, predictors=PREDICTORS):
@@ -116,7 +117,8 @@ def test_logistic_regression_with_confidence_bounds(spark):
     "learner, outcome", [(LinearRegression(0.2, 0.7), "y"), (LogisticRegression(0.05, 0.7), "high")], ids=name_of
 )
 def test_penalised_fits_meet_the_optimality_conditions(spark, learner, outcome):
-    fitted, terms = fit(spark, learner, outcome), with_indicators(TRAIN)
+    fitted = fit(spark, learner, outcome)
+    terms = with_indicators(TRAIN)
     slopes = rows_of(explain.penalised_coefficients(fitted)).set_index("term").coefficient.reindex(
         terms.columns, fill_value=0
     )

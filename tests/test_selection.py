@@ -42,7 +42,8 @@ ROWS = planted_rows(400).assign(fold=np.arange(400) % 2 + 1)
     ids=lambda value: type(value).__name__,
 )
 def test_a_candidate_tuned_among_others_equals_its_own_fit(spark, learner, grid):
-    table, workflow = frame(spark, ROWS), Workflow("id", "y", PREDICTORS, learner, [NaturalSpline(["a"], 1)])
+    table = frame(spark, ROWS)
+    workflow = Workflow("id", "y", PREDICTORS, learner, [NaturalSpline(["a"], 1)])
     trials = Resampling.given_folds(table, "id", 2, "fold").tune(workflow, grid)
     alone = rows_of(trials.refit(1, table.where("fold = 1")).transform(table.where("fold = 2")), "id")
     plain.assert_close(rows_of(trials.predictions_of(1).rows.where("resample = 2"), "id").pred, alone.pred, atol=1e-5)
@@ -64,9 +65,8 @@ def test_ensembles_score_alike_under_both_plans(spark, tight_spark):
 
 
 def test_unknown_parameters_and_metrics_are_refused(spark):
-    folds, workflow = Resampling.given_folds(frame(spark, ROWS), "id", 2, "fold"), Workflow(
-        "id", "y", ["a"], LinearRegression()
-    )
+    folds = Resampling.given_folds(frame(spark, ROWS), "id", 2, "fold")
+    workflow = Workflow("id", "y", ["a"], LinearRegression())
     with pytest.raises(ValueError, match="depth"):
         folds.tune(workflow, [{"depth": 3}])
     with pytest.raises(ValueError, match="roc_auc"):
@@ -101,14 +101,14 @@ def test_a_race_drops_clear_losers_and_keeps_close_rivals(spark):
 
 
 def test_expected_improvement_peaks_beside_the_best_point():
-    points, proposals = np.array([[0], [0.2], [0.5], [0.9], [1]]), np.linspace(0, 1, 101)[:, None]
+    points = np.array([[0], [0.2], [0.5], [0.9], [1]])
+    proposals = np.linspace(0, 1, 101)[:, None]
     assert 0.55 < proposals[expected_improvement(points, (points[:, 0] - 0.68) ** 2, proposals).argmax(), 0] < 0.8
 
 
 def test_bayesian_search_improves_on_its_start(spark):
-    folds, workflow = Resampling.given_folds(frame(spark, ROWS), "id", 2, "fold"), Workflow(
-        "id", "y", PREDICTORS, BoostedTrees(trees=20)
-    )
+    folds = Resampling.given_folds(frame(spark, ROWS), "id", 2, "fold")
+    workflow = Workflow("id", "y", PREDICTORS, BoostedTrees(trees=20))
     trials = bayesian_search(
         folds, workflow, {"learn_rate": Range(1e-3, 0.2, log=True)}, ["rmse"], initial=3, iterations=2
     )

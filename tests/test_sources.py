@@ -72,7 +72,8 @@ def test_readers_see_the_latest_finished_version(spark, tmp_path):
 
 
 def test_a_stored_model_cannot_name_foreign_classes(spark, tmp_path):
-    stored, forged = Path(save_model(spark, [1], str(tmp_path), "honest")), Path(next_version(spark, str(tmp_path)))
+    stored = Path(save_model(spark, [1], str(tmp_path), "honest"))
+    forged = Path(next_version(spark, str(tmp_path)))
     shutil.copytree(stored / "arrays", forged / "arrays")
     # A hostile description, made up for the test.
     hostile = {"format": 1, "name": "forged", "model": {"class": "subprocess.Popen", "fields": {"args": ["true"]}}}

@@ -102,7 +102,8 @@ def test_roc_area_counts_ties_half_and_needs_both_classes(spark):
 
 
 def test_multiclass_metrics(any_spark):
-    random, classes = np.random.default_rng(0), ["a", "b", "c", "never"]
+    random = np.random.default_rng(0)
+    classes = ["a", "b", "c", "never"]
     chances = random.dirichlet(np.ones(4), 150).round(1)
     rows = pd.DataFrame(
         {"truth": random.choice(classes[:3], 150), "guess": random.choice(classes[:2], 150), "p": chances.tolist()}
@@ -113,7 +114,8 @@ def test_multiclass_metrics(any_spark):
     )
     own = chances[np.arange(150), rows.truth.map(classes.index)].clip(metrics.SMALLEST_PROBABILITY)
     assert_close(metrics.log_loss(table, "truth", "p", classes).first()[0], -np.log(own).mean())
-    confusion, right = metrics.confusion_matrix(table, "truth", "guess", classes), rows.truth == rows.guess
+    confusion = metrics.confusion_matrix(table, "truth", "guess", classes)
+    right = rows.truth == rows.guess
     found = metrics.macro_metrics(confusion).first()
     assert confusion.count() == 16
     assert_close(

@@ -28,7 +28,9 @@ def lose_last_commit(progress: Path) -> None:
 
 
 def test_weekly_counts_survive_late_rows_copies_and_a_crash(spark, small_dir, tmp_path):
-    feed, data_dir, output_dir = pq.read_table(f"{small_dir}/crashes.parquet"), tmp_path / "in", tmp_path / "out"
+    feed = pq.read_table(f"{small_dir}/crashes.parquet")
+    data_dir = tmp_path / "in"
+    output_dir = tmp_path / "out"
 
     def assert_current() -> None:
         found = crash_weekly_stream(spark, str(data_dir), str(output_dir), files_per_batch=1).toArrow()
@@ -44,11 +46,11 @@ def test_weekly_counts_survive_late_rows_copies_and_a_crash(spark, small_dir, tm
 
 
 def test_streamed_answers_equal_batch_answers_across_a_crash(spark, small_dir, tmp_path):
-    fitted, model = CLASSIFIER.with_parameters({"penalty": 0.1}).fit(
-        labelled_reports(spark, small_dir)
-    ), str(tmp_path / "model")
+    fitted = CLASSIFIER.with_parameters({"penalty": 0.1}).fit(labelled_reports(spark, small_dir))
+    model = str(tmp_path / "model")
     save_model(spark, fitted, model, "classifier")
-    reports, data_dir = pq.read_table(f"{small_dir}/sighting_reports.parquet"), tmp_path / "in"
+    reports = pq.read_table(f"{small_dir}/sighting_reports.parquet")
+    data_dir = tmp_path / "in"
 
     def answers():
         return report_stream_scoring(spark, str(data_dir), str(tmp_path), model_location=model, files_per_batch=1)

@@ -39,7 +39,8 @@ def test_a_hot_group_is_ordered_in_many_small_ranges(tight_spark):
 
 
 def test_exact_quantiles(any_spark):
-    rows, wanted = skewed_rows(), [0, 0.01, 0.25, 0.5, 0.9, 1]
+    rows = skewed_rows()
+    wanted = [0, 0.01, 0.25, 0.5, 0.9, 1]
     found = rows_of(Distribution.of(frame(any_spark, rows), "x", ["group"]).summary(wanted), "group")
     by_group = rows.groupby("group", dropna=False).x
     assert_close(np.vstack(found.quantiles), [values.quantile(wanted) for _, values in by_group], atol=1e-12)
@@ -65,7 +66,8 @@ def test_missing_values_sort_last_both_ways(spark):
 
 
 def test_missing_keys_match_in_joins(spark):
-    left, right = frame(spark, {"k": [1, 2, None], "v": "abc"}), frame(spark, {"k": [1, 1, None], "v": "xyz"})
+    left = frame(spark, {"k": [1, 2, None], "v": "abc"})
+    right = frame(spark, {"k": [1, 1, None], "v": "xyz"})
     joined = joins.join(left, right, ["k"])
     assert joined.columns == ["k", "v", "v_right"]
     assert tuples_of(joined) == [(1, "a", "x"), (1, "a", "y"), (2, "b", None), (None, "c", "z")]
