@@ -48,6 +48,11 @@ class Learner:
     def needs(self) -> Needs:
         return Needs()
 
+    @property
+    def row_handling(self) -> Hashable:
+        """Candidates can be trained together when they agree on this."""
+        return self.needs
+
     @property
     def adjusting_neighbours(self) -> int:
         """How many nearest fitting rows correct each prediction by their own residuals."""
@@ -57,6 +62,11 @@ class Learner:
         """A generous estimate of one fit's size."""
         return 8 * (len(encoding.terms) + 1) * max(encoding.n_outputs, min(len(encoding.terms), 256))
 
+    @classmethod
+    def joint_bytes(cls, candidates: Sequence[Learner], encoding: Encoding) -> int:
+        """The same for several candidates trained together."""
+        return sum(candidate.model_bytes(encoding) for candidate in candidates)
+
     @classmethod
     def procedures(cls, candidates: Sequence[Learner], share: Share) -> list[Procedure]:
         """Procedures that together train all candidates, the costliest first. Each returns a ``Part``."""

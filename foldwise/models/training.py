@@ -56,9 +56,10 @@ def assess(design: Design, candidates: Sequence[Learner]) -> DataFrame:
     carried = [stack.key, stack.outcome]
     if work.scores_in_tasks:
         return materialize(_assess_in_tasks(work, design, carried))
-    at_once = max(_MODEL_BYTES_PER_TASK_ROW * rows_per_task(stack.rows.sparkSession) // work.largest_model_bytes, 1)
-    if len(design.encodings) * len(candidates) > at_once:
-        return _assess_in_turns(design, candidates, at_once)
+    budget = _MODEL_BYTES_PER_TASK_ROW * rows_per_task(stack.rows.sparkSession)
+    n_resamples = len(design.encodings)
+    if n_resamples * work.resample_bytes(candidates) > budget and n_resamples * len(candidates) > 1:
+        return _assess_in_turns(work, design, budget)
     model = fit(design, candidates)
     scored = materialize(project(model.with_scores(stack.rows.where(f"NOT {FITTED}")), [RESAMPLE, *carried, SCORES]))
     width = model.encoding.n_outputs
@@ -67,12 +68,15 @@ def assess(design: Design, candidates: Sequence[Learner]) -> DataFrame:
     return project(each, [RESAMPLE, CANDIDATE, *carried], **{SCORES: own_scores})
 
 
-def _assess_in_turns(design: Design, candidates: Sequence[Learner], at_once: int) -> DataFrame:
+def _assess_in_turns(work: Work, design: Design, budget: int) -> DataFrame:
     """Models that are too large to broadcast together are fitted, used and dropped a few at a time."""
+    resamples_at_once = budget // work.resample_bytes(work.candidates)
+    largest = max(work.resample_bytes([candidate]) for candidate in work.candidates)
+    candidates_at_once = len(work.candidates) if resamples_at_once else max(budget // largest, 1)
     turns = []
-    for resamples in batched(design.encodings, max(at_once // len(candidates), 1)):
-        for first in range(0, len(candidates), at_once):
-            scored = assess(design.only(resamples), candidates[first : first + at_once])
+    for resamples in batched(design.encodings, max(resamples_at_once, 1)):
+        for first in range(0, len(work.candidates), candidates_at_once):
+            scored = assess(design.only(resamples), work.candidates[first : first + candidates_at_once])
             turns.append(derive(scored, {CANDIDATE: f"{CANDIDATE} + {first}"}))
     return stack_tables(turns)
 

@@ -10,6 +10,7 @@ import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from typing import ClassVar
 
 import numpy as np
 
@@ -28,87 +29,111 @@ _NODE_BINS_PER_BATCH = 15_000_000
 
 
 @dataclass(frozen=True)
-class RandomForest(Learner):
-    """The mean of ``trees`` trees on Poisson bootstrap samples, each split choosing among ``mtry`` random predictors.
+class TreeAverage(Learner):
+    """The mean of ``trees`` independently grown trees.
 
-    Rows are dealt into ``row_shards`` random shards and each tree bootstraps from one of them, so all rows are used
-    while the cost grows far slower than rows times trees. One shard gives the classical forest. Nodes with fewer than
-    ``min_n`` rows do not split, nor do those that would gain less than ``cost_complexity`` of the root's impurity,
-    and no split leaves fewer than ``min_leaf`` rows on a side.
+    Nodes with fewer than ``min_n`` rows do not split, nor do those that would gain less than ``cost_complexity`` of
+    the root's impurity, and no split leaves fewer than ``min_leaf`` rows on a side. Rows are dealt into ``row_shards``
+    random shards and each tree takes a Poisson bootstrap of one of them. By default there are at least enough shards
+    for each to fit in a task, and never more than trees.
     """
 
-    trees: int = 500
-    mtry: int | None = None
-    min_n: int = 10
+    trees: int = 1
+    min_n: int = 2
     min_leaf: int = 1
     tree_depth: int = MAX_DEPTH
     cost_complexity: float = 0.0
     row_shards: int | None = None
-    bootstrap: bool = True
     levels: str = "ordered"
-    max_bins: int = 32
+    max_bins: int = 64
     seed: int = DEFAULT_SEED
 
+    bootstrap: ClassVar[bool] = True
+
     @property
     def needs(self) -> Needs:
         return Needs(matrix=False, max_bins=self.max_bins, levels=self.levels)
 
+    @property
+    def row_handling(self) -> tuple:
+        return self.needs, self.row_shards
+
     def predictors_per_split(self, n_predictors: int) -> int:
-        return min(self.mtry or max(math.isqrt(n_predictors), 1), n_predictors)
+        return n_predictors
 
     def usual_shards(self, n_rows: int) -> int:
-        return max(math.isqrt(n_rows // SHARD_SCALE), 1)
+        return 1
 
     def model_bytes(self, encoding: Encoding) -> int:
         rows = encoding.n_fitted / min(self.row_shards or self.usual_shards(encoding.n_fitted), self.trees)
         return ensemble_bytes(self.trees, self.tree_depth, 2 * rows / max(self.min_n, 2))
 
     @classmethod
-    def shards(cls, candidates: Sequence[RandomForest], n_rows: int, task_rows: float) -> int:
+    def joint_bytes(cls, candidates: Sequence[TreeAverage], encoding: Encoding) -> int:
+        groups = _sharing_trees(candidates, Layout.of(encoding))
+        return sum(max(candidate.model_bytes(encoding) for candidate in group.values()) for group in groups)
+
+    @classmethod
+    def shards(cls, candidates: Sequence[TreeAverage], n_rows: int, task_rows: float) -> int:
         wanted = candidates[0].row_shards or max(candidates[0].usual_shards(n_rows), math.ceil(n_rows / task_rows))
         return min(wanted, *(candidate.trees for candidate in candidates))
 
     @classmethod
-    def takes_many_passes(cls, candidates: Sequence[RandomForest]) -> bool:
+    def takes_many_passes(cls, candidates: Sequence[TreeAverage]) -> bool:
         return any(candidate.trees > 1 for candidate in candidates)
 
     @classmethod
-    def procedures(cls, candidates: Sequence[RandomForest], share: Share) -> list[Procedure]:
+    def procedures(cls, candidates: Sequence[TreeAverage], share: Share) -> list[Procedure]:
         layout = Layout.of(share.encoding)
-        groups = grouped(
-            candidates, lambda c: (c.predictors_per_split(layout.n_predictors), c.min_leaf, c.bootstrap, c.seed)
-        )
         return [
-            _grow_batch(group, numbers, layout, share) for group in groups for numbers in _batches(group, layout, share)
+            _grow_batch(group, numbers, layout, share)
+            for group in _sharing_trees(candidates, layout)
+            for numbers in _batches(group, layout, share)
         ]
 
 
 @dataclass(frozen=True)
-class BaggedTrees(RandomForest):
-    """The mean of a few trees on bootstrap samples of all rows, each split choosing among all predictors.
+class DecisionTree(TreeAverage):
+    """One tree on all rows. A leaf predicts the mean outcome, or the class shares, of its fitting rows."""
 
-    Rows are dealt into shards only when there are more than a task can hold.
-    """
+    cost_complexity: float = 0.01
+    max_bins: int = 128
+    bootstrap = False
+
+    def __post_init__(self):
+        if self.trees != 1:
+            raise ValueError("Use BaggedTrees for more than one tree.")
+
+
+@dataclass(frozen=True)
+class BaggedTrees(TreeAverage):
+    """A few trees on bootstrap samples, each split choosing among all predictors."""
 
     trees: int = 25
-    min_n: int = 2
-    max_bins: int = 64
+
+
+@dataclass(frozen=True)
+class RandomForest(TreeAverage):
+    """Many trees on bootstrap samples, each split choosing among ``mtry`` random predictors.
+
+    The number of shards grows with the rows, so all rows are used while the cost grows far slower than rows times
+    trees. ``row_shards=1`` gives the classical forest.
+    """
+
+    trees: int = 500
+    min_n: int = 10
+    max_bins: int = 32
+    mtry: int | None = None
 
     def predictors_per_split(self, n_predictors: int) -> int:
-        return n_predictors
+        return min(self.mtry or max(math.isqrt(n_predictors), 1), n_predictors)
 
     def usual_shards(self, n_rows: int) -> int:
-        return 1
+        return max(math.isqrt(n_rows // SHARD_SCALE), 1)
 
 
-@dataclass(frozen=True)
-class DecisionTree(BaggedTrees):
-    """One tree on all rows. A leaf predicts the mean outcome, or the class shares, of its fitting rows."""
-
-    trees: int = 1
-    cost_complexity: float = 0.01
-    bootstrap: bool = False
-    max_bins: int = 128
+def _sharing_trees(candidates: Sequence[TreeAverage], layout: Layout) -> list[dict[int, TreeAverage]]:
+    return grouped(candidates, lambda c: (c.predictors_per_split(layout.n_predictors), c.min_leaf, c.seed))
 
 
 @dataclass(frozen=True)
@@ -183,7 +208,7 @@ class TreeBatch:
         return self.targets.predictions(means) * (self.counts / self.sizes)[:, None, None]
 
 
-def _batches(group: dict[int, RandomForest], layout: Layout, share: Share) -> Iterator[np.ndarray]:
+def _batches(group: dict[int, TreeAverage], layout: Layout, share: Share) -> Iterator[np.ndarray]:
     """The numbers of this shard's trees, in batches whose rows and histograms stay cache-sized."""
     numbers = np.arange(share.shard, values_of(group, "trees").max(), share.shards)
     rows = share.encoding.n_fitted / share.shards
@@ -207,15 +232,13 @@ class _Bootstrap:
         return tree, row, self.targets.channels(block).astype(self.precision).take(row, axis=1) * weights.take(drawn)
 
 
-def _grow_batch(group: dict[int, RandomForest], numbers: np.ndarray, layout: Layout, share: Share) -> Procedure:
+def _grow_batch(group: dict[int, TreeAverage], numbers: np.ndarray, layout: Layout, share: Share) -> Procedure:
     users = {position: candidate for position, candidate in group.items() if candidate.trees > numbers[0]}
     first = next(iter(users.values()))
     targets = _Targets.of(share.encoding)
     rows = share.encoding.n_fitted / share.shards
     sizes, min_n, depths = (values_of(users, name) for name in ("trees", "min_n", "tree_depth"))
     min_gain = values_of(users, "cost_complexity") * targets.impurity_per_row * rows
-    if len(numbers) > 1 and not first.bootstrap:
-        raise ValueError("Several trees need bootstrap samples to differ.")
     limits = Limits(
         max_depth=depths.max(),
         mtry=first.predictors_per_split(layout.n_predictors),

@@ -77,9 +77,9 @@ class Work:
         few = all(encoding.n_assessed * self.shards <= self.task_rows for encoding in self.encodings.values())
         return self.trains_in_tasks and few and not any(c.adjusting_neighbours for c in self.candidates)
 
-    @property
-    def largest_model_bytes(self) -> int:
-        return max((c.model_bytes(found) for c in self.candidates for found in self.encodings.values()), default=1)
+    def resample_bytes(self, candidates: Sequence[Learner]) -> int:
+        """The most that the models of some candidates take on any one resample."""
+        return max((self.family.joint_bytes(candidates, found) for found in self.encodings.values()), default=1)
 
     @cached_property
     def n_procedures(self) -> int:

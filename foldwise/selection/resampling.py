@@ -86,10 +86,18 @@ class Resampling:
         """Fit and assess one workflow on every resample."""
         return self.tune(workflow, [{}], metrics)
 
-    def compare(self, workflows: Mapping[str, Workflow], metrics: Sequence[str] = ()) -> dict[str, Trials]:
-        """Evaluate several workflows on the same resamples."""
-        spark = self.stack.rows.sparkSession
-        return dict(zip(workflows, concurrently(spark, lambda one: self.evaluate(one, metrics), workflows.values())))
+    def compare(
+        self,
+        workflows: Mapping[str, Workflow],
+        metrics: Sequence[str] = (),
+        candidates: Mapping[str, Sequence[Candidate]] | None = None,
+    ) -> dict[str, Trials]:
+        """Evaluate several workflows on the same resamples, tuning those that have ``candidates`` under their name."""
+
+        def tried(name: str) -> Trials:
+            return self.tune(workflows[name], (candidates or {}).get(name, [{}]), metrics)
+
+        return dict(zip(workflows, concurrently(self.stack.rows.sparkSession, tried, workflows)))
 
     def tune(
         self,
@@ -103,7 +111,7 @@ class Resampling:
         alike = {}
         for number, candidate in numbered.items():
             variant = workflow.with_parameters(candidate)
-            alike.setdefault(repr((variant.steps, variant.learner.needs)), {})[number] = variant
+            alike.setdefault(repr((variant.steps, variant.learner.row_handling)), {})[number] = variant
 
         def try_together(variants: dict[int, Workflow]) -> Trials:
             predictions = self._predict(variants, resamples)

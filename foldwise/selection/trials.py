@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
@@ -135,6 +136,17 @@ def summaries(models: Mapping[str, Trials], label: str = "model") -> DataFrame:
     return stack_tables({name: trials.summary() for name, trials in models.items()}, label)
 
 
+def leaderboard(models: Mapping[str, Trials], metric: str) -> DataFrame:
+    """Each workflow's best candidate, with its ``parameters`` as JSON, ranked from 1; ties go by name."""
+    bests = {name: models[name].ranking(metric)[0] for name in sorted(models)}
+    rows = []
+    for name in sorted(bests, key=lambda name: _loss(metric, bests[name])):
+        parameters = json.dumps(models[name].candidates[bests[name].candidate])
+        rows.append((name, parameters, bests[name].mean, bests[name].std_err, len(rows) + 1))
+    spark = next(iter(models.values())).predictions.rows.sparkSession
+    return local_table(spark, rows, "model string, parameters string, mean double, std_err double, rank int")
+
+
 def pooled_predictions(models: Mapping[str, Trials]) -> Predictions:
     """The predictions of several workflows, summarised per ``model``."""
     rows = stack_tables({name: trials.predictions.rows for name, trials in models.items()})
