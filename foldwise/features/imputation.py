@@ -111,6 +111,51 @@ class FillBagged(_FillByModel):
         return BaggedTrees(trees=self.trees, min_n=20, max_bins=32)
 
 
+@dataclass(frozen=True)
+class Donors:
+    """The fitting rows, the columns that distances use, and the range of each numeric one by resample."""
+
+    rows: DataFrame
+    using: Sequence[str]
+    ranges: dict[str, dict[int, float]]
+
+    @property
+    def metric(self) -> Gower:
+        return Gower([name not in self.ranges for name in self.using])
+
+    def as_points(self, stack: Stack, rows: DataFrame, keep: Sequence[str], columns: Sequence[str]) -> DataFrame:
+        """One point per row and column to fill, grouped by resample and column.
+
+        The point leaves that column out. Its value, if ``_known``, is in ``_number`` or ``_level``.
+        """
+        placed = derive(rows, _everything=array(self._coordinate(stack, name) for name in self.using))
+        cells = placed.selectExpr("*", rows_of(self._cell(rows, place, name) for place, name in enumerate(columns)))
+        search = {
+            GROUP: f"{RESAMPLE} * {len(columns)} + _column",
+            POINT: "transform(_everything, (_value, _place) -> if(_place = _axis, null, _value))",
+        }
+        return project(cells, [*keep, "_known", "_number", "_level"], **search)
+
+    def _coordinate(self, stack: Stack, name: str) -> str:
+        """A number in units of its range, or a level as a hash that a double holds exactly."""
+        column = quote(name)
+        if name not in self.ranges:
+            return f"if({column} IS NULL, null, double(shiftright(xxhash64({column}), 12)))"
+        span = stack.per_resample(self.ranges[name], "double")
+        return f"if({span} > 0, {column} / {span}, {column} * 0D)"
+
+    def _cell(self, rows: DataFrame, place: int, name: str) -> str:
+        column = quote(name)
+        is_number = kind_of(rows, name) == "numeric"
+        return struct(
+            _column=str(place),
+            _axis=str(self.using.index(name) if name in self.using else -1),
+            _known=f"{column} IS NOT NULL",
+            _number=f"double({column if is_number else 'null'})",
+            _level=f"string({'null' if is_number else column})",
+        )
+
+
 @dataclass(frozen=True)
 class FillNeighbours(Step):
     """Fill from the Gower-nearest fitting rows that have the value: their mean, or their commonest level.
@@ -122,66 +167,36 @@ class FillNeighbours(Step):
     using: Columns = ALL
     neighbours: int = 5
 
-    def learn(self, stack: Stack, columns: Sequence[str]) -> dict:
+    def learn(self, stack: Stack, columns: Sequence[str]) -> Donors:
         using = resolve(stack.rows, self.using, among=stack.predictors)
         spans = {c: f"double(max({quote(c)})) - min({quote(c)})" for c in NUMERIC.of(stack.rows, using)}
-        ranges = stack.summarise(spans) if spans else {}
-        donors = project(stack.fitting_rows, [stack.key, RESAMPLE, *dict.fromkeys([*using, *columns])])
-        return {"using": using, "ranges": ranges, "donors": materialize(donors)}
+        rows = project(stack.fitting_rows, [stack.key, RESAMPLE, *dict.fromkeys([*using, *columns])])
+        return Donors(materialize(rows), using, stack.summarise(spans) if spans else {})
 
-    def apply(self, stack: Stack, columns: Sequence[str], learned: dict) -> Stack:
-        row = [stack.key, RESAMPLE, SEED]
+    def apply(self, stack: Stack, columns: Sequence[str], learned: Donors) -> Stack:
+        identity = [stack.key, RESAMPLE, SEED]
         has_gap = " OR ".join(f"{column} IS NULL" for column in quoted(columns))
         gapped = stack.rows.where(has_gap)
-        queries = _per_column(stack, gapped, row, columns, learned).where("NOT _known")
-        donors = _per_column(stack, learned["donors"], [stack.key], columns, learned).where("_known")
-        found = nearest(
-            queries.select(*quoted(row), GROUP, POINT),
-            donors.drop("_known"),
-            stack.key,
-            self.neighbours,
-            Gower([name not in learned["ranges"] for name in learned["using"]]),
-        )
-        mean = "try_divide(aggregate(neighbours, 0D, (total, n) -> total + n._number), size(neighbours))"
-        votes = struct(rarity="-size(filter(neighbours, other -> other._level = n._level))", level="n._level")
-        guesses = project(
-            found, [*row, GROUP], _number=mean, _level=f"array_min(transform(neighbours, n -> {votes})).level"
-        )
-        types = dict(stack.rows.dtypes)
-        fills = {}
-        filled = {}
-        for position, name in enumerate(columns):
-            guess = "_number" if kind_of(stack.rows, name) == "numeric" else f"cast(_level AS {types[name]})"
-            fills[f"_fill_{position}"] = f"max(if({GROUP} % {len(columns)} = {position}, {guess}, null))"
-            filled[name] = f"coalesce({quote(name)}, _fill_{position})"
-        completed = derive(gapped.join(aggregate(guesses, row, **fills).hint("merge"), row, "left"), filled)
-        return stack.with_rows(stack.rows.where(f"NOT ({has_gap})").unionByName(materialize(completed.drop(*fills))))
-
-
-def _per_column(stack: Stack, rows: DataFrame, keep: Sequence[str], columns: Sequence[str], learned: dict) -> DataFrame:
-    """One search point per row and column to fill, grouped by resample and column, with the row's own value."""
-
-    def coordinate(name: str) -> str:
-        if name not in learned["ranges"]:
-            return f"if({quote(name)} IS NULL, null, double(shiftright(xxhash64({quote(name)}), 12)))"
-        span = stack.per_resample(learned["ranges"][name], "double")
-        return f"if({span} > 0, {quote(name)} / {span}, {quote(name)} * 0D)"
-
-    def cell(position: int, name: str) -> str:
-        is_number = kind_of(rows, name) == "numeric"
-        column = quote(name)
-        return struct(
-            _column=str(position),
-            _axis=str(learned["using"].index(name) if name in learned["using"] else -1),
-            _known=f"{column} IS NOT NULL",
-            _number=f"double({column if is_number else 'null'})",
-            _level=f"string({'null' if is_number else column})",
-        )
-
-    placed = derive(rows, _everything=array(map(coordinate, learned["using"])))
-    cells = placed.selectExpr("*", rows_of(cell(position, name) for position, name in enumerate(columns)))
-    search = {
-        GROUP: f"{RESAMPLE} * {len(columns)} + _column",
-        POINT: "transform(_everything, (value, axis) -> if(axis = _axis, null, value))",
-    }
-    return project(cells, [*keep, "_known", "_number", "_level"], **search)
+        gaps = learned.as_points(stack, gapped, identity, columns).where("NOT _known")
+        queries = project(gaps, [*identity, GROUP, POINT])
+        donors = learned.as_points(stack, learned.rows, [stack.key], columns).where("_known").drop("_known")
+        found = nearest(queries, donors, stack.key, self.neighbours, learned.metric)
+
+        fills = _fills_per_row(found, identity, columns, stack.rows)
+        filled = {name: f"coalesce({quote(name)}, _fills.{quote(name)})" for name in columns}
+        completed = derive(gapped.join(fills.hint("merge"), identity, "left"), filled).drop("_fills")
+        return stack.with_rows(stack.rows.where(f"NOT ({has_gap})").unionByName(materialize(completed)))
+
+
+def _fills_per_row(found: DataFrame, identity: Sequence[str], columns: Sequence[str], source: DataFrame) -> DataFrame:
+    """A struct ``_fills`` with the neighbours' verdict on each column that the row lacks."""
+    mean = "try_divide(aggregate(neighbours, 0D, (total, n) -> total + n._number), size(neighbours))"
+    votes = struct(rarity="-size(filter(neighbours, other -> other._level = n._level))", level="n._level")
+    commonest = f"array_min(transform(neighbours, n -> {votes})).level"
+    verdicts = project(found, identity, _column=f"{GROUP} % {len(columns)}", _number=mean, _level=commonest)
+    types = dict(source.dtypes)
+    fills = {}
+    for place, name in enumerate(columns):
+        verdict = "_number" if kind_of(source, name) == "numeric" else f"cast(_level AS {types[name]})"
+        fills[name] = f"max(if(_column = {place}, {verdict}, null))"
+    return aggregate(verdicts, identity, _fills=struct(**fills))

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any, ClassVar
 
 from pyspark.sql import DataFrame
 
 from foldwise.functions.sql import project, quote
-from foldwise.operators.columns import ALL, Columns, resolve
+from foldwise.operators.columns import ALL, Columns, column_types, resolve
 from foldwise.sources.tables import require_columns
 from foldwise.stack import SOURCE, Stack
 
@@ -58,20 +58,19 @@ class Preprocessor:
         cls, train: DataFrame, key: str, predictors: Sequence[str], steps: Sequence[Step], outcome: str | None = None
     ) -> Preprocessor:
         """Learn the steps in order, each from the output of the earlier ones."""
-        return cls.fit_with_last_input(train, key, predictors, steps, outcome)[0]
+        return cls(key, column_types(train, predictors), []).extended(train, steps, outcome)
 
-    @classmethod
-    def fit_with_last_input(
-        cls, train: DataFrame, key: str, predictors: Sequence[str], steps: Sequence[Step], outcome: str | None
-    ) -> tuple[Preprocessor, Stack]:
-        """Also return the training rows as the last step saw them; applying it is left to callers that need it."""
-        stack = Stack.for_fitting(train, key).with_roles(outcome, predictors)
-        fitted = []
+    def extended(self, train: DataFrame, steps: Sequence[Step], outcome: str | None = None) -> Preprocessor:
+        """Learn further steps behind the fitted ones, which stay as they are."""
+        stack = Stack.for_fitting(train, self.key).with_roles(outcome, list(self.input_types))
+        fitted = list(self.steps)
+        applied = 0
         for step in steps:
-            stack = fitted[-1].apply(stack) if fitted else stack
+            for earlier in fitted[applied:]:
+                stack = earlier.apply(stack)
+            applied = len(fitted)
             fitted.append(step.fit(stack))
-        types = dict(train.dtypes)
-        return cls(key, {name: types[name] for name in predictors}, fitted), stack
+        return replace(self, steps=fitted)
 
     def check_inputs(self, df: DataFrame) -> None:
         schema = ", ".join(f"{quote(name)} {data_type}" for name, data_type in self.input_types.items())

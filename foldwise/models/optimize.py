@@ -15,6 +15,7 @@ from foldwise.models.blocks import Procedure
 MEMORY = 10
 GRADIENT_TOLERANCE = 1e-6
 _SUFFICIENT_DECREASE = 1e-4
+_SHORTENING = 0.3
 _SHORTEST_STEP = 1e-10
 
 
@@ -25,47 +26,50 @@ def minimise(
     max_passes: np.ndarray,
     tolerance: float,
 ) -> Procedure:
-    """Minimise one problem per row of ``start``, each until a step gains less than ``tolerance`` of its value.
+    """Minimise one problem per row of ``start``, each until a full step gains less than ``tolerance`` of its value.
 
     ``evaluate(points, problems)`` is a procedure that returns the smooth losses and gradients of those problems.
     """
     point = start.copy()
     active = np.arange(len(start))
+    step = np.ones(len(start))
+    history = _History(start.shape)
     loss, gradient = yield from evaluate(point, active)
     value = loss + _dot(l1, np.abs(point))
-    step = np.ones(len(point))
-    moves, turns = np.zeros((2, MEMORY, *point.shape))
-    for done in range(int(max_passes.max())):
+    for passes in range(int(max_passes.max())):
         slope = _steepest(point, gradient, l1)
-        active = active[(np.abs(slope[active]).max(axis=1) > GRADIENT_TOLERANCE) & (done < max_passes[active])]
+        active = active[(np.abs(slope[active]).max(axis=1) > GRADIENT_TOLERANCE) & (passes < max_passes[active])]
         if not len(active):
             break
+
+        # A penalised coordinate stops at zero rather than change its sign within a step.
         here = point[active]
-        slope = slope[active]
         penalised = l1[active] > 0
-        orthant = np.where(here != 0, np.sign(here), -np.sign(slope))
-        trial = here + step[active, None] * _direction(slope, moves[:, active], turns[:, active])
+        orthant = np.where(here != 0, np.sign(here), -np.sign(slope[active]))
+        trial = here + step[active, None] * history.direction(slope[active], active)
         trial[penalised & (trial * orthant <= 0)] = 0
         loss, trial_gradient = yield from evaluate(trial, active)
 
-        gain = value[active] - loss - _dot(l1[active], np.abs(trial))
         move = trial - here
-        turn = trial_gradient - gradient[active]
-        turn[penalised & (move == 0)] = 0
-        accepted = gain >= _SUFFICIENT_DECREASE * np.abs(_dot(slope, move))
-        curved = accepted & (_dot(move, turn) > 0)
-        for history, latest in ((moves, move), (turns, turn)):
-            history[:, active[curved]] = np.concatenate([latest[None, curved], history[:-1, active[curved]]])
+        gain = value[active] - loss - _dot(l1[active], np.abs(trial))
+        accepted = gain >= _SUFFICIENT_DECREASE * np.abs(_dot(slope[active], move))
+        turn = np.where(penalised & (move == 0), 0, trial_gradient - gradient[active])
         moved = active[accepted]
+        history.record(moved, move[accepted], turn[accepted])
         point[moved] = trial[accepted]
         gradient[moved] = trial_gradient[accepted]
         value[moved] -= gain[accepted]
+
         settled = accepted & (step[active] == 1) & (gain <= tolerance * value[active])
-        step[active] = np.where(accepted, 1, step[active] * 0.3)
+        step[active] = np.where(accepted, 1, step[active] * _SHORTENING)
         active = active[~settled & (step[active] > _SHORTEST_STEP)]
     return point
 
 
+def shrink(values: np.ndarray, by: np.ndarray) -> np.ndarray:
+    return np.sign(values) * np.maximum(np.abs(values) - by, 0)
+
+
 def _dot(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.einsum("...i,...i->...", a, b)
 
@@ -75,20 +79,30 @@ def _steepest(point: np.ndarray, gradient: np.ndarray, l1: np.ndarray) -> np.nda
     return np.where(point != 0, gradient + l1 * np.sign(point), shrink(gradient, l1))
 
 
-def shrink(values: np.ndarray, by: np.ndarray) -> np.ndarray:
-    return np.sign(values) * np.maximum(np.abs(values) - by, 0)
-
-
-def _direction(slope: np.ndarray, moves: np.ndarray, turns: np.ndarray) -> np.ndarray:
-    """The two-loop recursion over the history, newest first. Unused history is zero and has no effect."""
-    curvature = _dot(moves, turns)
-    inverse = np.divide(1, curvature, out=np.zeros_like(curvature), where=curvature > 0)
-    direction, weights = -slope, []
-    for move, turn, factor in zip(moves, turns, inverse):
-        weights.append(factor * _dot(move, direction))
-        direction -= weights[-1][:, None] * turn
-    first_scale = 1 / np.maximum(np.sqrt(_dot(slope, slope)), 1)
-    direction *= np.divide(curvature[0], _dot(turns[0], turns[0]), out=first_scale, where=curvature[0] > 0)[:, None]
-    for move, turn, factor, weight in zip(moves[::-1], turns[::-1], inverse[::-1], weights[::-1]):
-        direction += (weight - factor * _dot(turn, direction))[:, None] * move
-    return direction
+class _History:
+    """Each problem's latest moves and the turns of its gradient, newest first. Unused places hold harmless zeros."""
+
+    def __init__(self, shape: tuple[int, int]):
+        self.moves = np.zeros((MEMORY, *shape))
+        self.turns = np.zeros((MEMORY, *shape))
+
+    def record(self, problems: np.ndarray, move: np.ndarray, turn: np.ndarray) -> None:
+        curved = _dot(move, turn) > 0
+        for earlier, latest in ((self.moves, move), (self.turns, turn)):
+            earlier[:, problems[curved]] = np.concatenate([latest[None, curved], earlier[:-1, problems[curved]]])
+
+    def direction(self, slope: np.ndarray, problems: np.ndarray) -> np.ndarray:
+        """The two-loop recursion (Nocedal 1980)."""
+        moves = self.moves[:, problems]
+        turns = self.turns[:, problems]
+        curvature = _dot(moves, turns)
+        inverse = np.divide(1, curvature, out=np.zeros_like(curvature), where=curvature > 0)
+        direction, weights = -slope, []
+        for move, turn, factor in zip(moves, turns, inverse):
+            weights.append(factor * _dot(move, direction))
+            direction -= weights[-1][:, None] * turn
+        first_scale = 1 / np.maximum(np.sqrt(_dot(slope, slope)), 1)
+        direction *= np.divide(curvature[0], _dot(turns[0], turns[0]), out=first_scale, where=curvature[0] > 0)[:, None]
+        for move, turn, factor, weight in zip(moves[::-1], turns[::-1], inverse[::-1], weights[::-1]):
+            direction += (weight - factor * _dot(turn, direction))[:, None] * move
+        return direction

@@ -15,6 +15,7 @@ from foldwise.functions.numbers import TIE_DECIMALS
 TIE_WIDTH = 2 * 10.0**-TIE_DECIMALS
 _LEAF_POINTS = 256
 _QUERIES_AT_ONCE = 1024
+_MANY_TIES = 32 * _QUERIES_AT_ONCE
 
 
 @dataclass(frozen=True)
@@ -201,32 +202,27 @@ class CellSearch:
         return query[order], donor[order], distance[order]
 
     def _search(self, queries: np.ndarray, radius: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Gather candidates cell by cell. A query's radius shrinks by its own finds only, so batches leave no trace."""
+        closest = np.full((len(queries), self.k), np.inf)
         pairs = [(np.zeros(0, np.intp), np.zeros(0, np.intp))]
-        n_pairs = 0
         at_home = positions_by_value(self.tree.home(queries, as_queries=True))
         for cell, rows in chain(at_home, self.tree.beyond_home(queries, radius, self.metric, self.slack)):
             distances, error = self.metric.table(queries[rows], self.donors[self.members[cell]])
-            near = distances <= (radius[rows] + error + TIE_WIDTH)[:, None]
-            crowded = np.flatnonzero(np.count_nonzero(near, axis=1) >= self.k)
-            if len(crowded):
-                kth = np.partition(distances[crowded], self.k - 1, axis=1)[:, self.k - 1] + error[crowded]
-                radius[rows[crowded]] = np.minimum(radius[rows[crowded]], kth)
-                near[crowded] &= distances[crowded] <= (kth + error[crowded] + TIE_WIDTH)[:, None]
-            row, member = np.divmod(np.flatnonzero(near), near.shape[1])
+            hit = np.fmin.reduce(distances, axis=1) <= radius[rows] + error + TIE_WIDTH
+            rows, distances, error = rows[hit], distances[hit], error[hit, None]
+            closest[rows] = np.partition(np.hstack([closest[rows], distances + error]), self.k - 1)[:, : self.k]
+            radius[rows] = np.minimum(radius[rows], closest[rows, -1])
+            row, member = np.nonzero(distances <= radius[rows, None] + error + TIE_WIDTH)
             pairs.append((rows[row], self.members[cell][member]))
-            n_pairs += len(row)
-            if n_pairs > 2 * self.k * len(queries):
-                pairs = [self._keep_best(queries, pairs, radius)[:2]]
-                n_pairs = 0
-        return self._keep_best(queries, pairs, radius)
-
-    def _keep_best(self, queries: np.ndarray, pairs: list, radius: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The k best candidate pairs of each query by exact distance; ``radius`` shrinks to the k-th."""
+            if len(row) > _MANY_TIES:
+                pairs = [self._keep_best(queries, pairs)[:2]]
+        return self._keep_best(queries, pairs)
+
+    def _keep_best(self, queries: np.ndarray, pairs: list) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The k best candidate pairs of each query by exact distance."""
         query, donor = map(np.concatenate, zip(*pairs))
         distance = self.metric.length(queries[query] - self.donors[donor])
         order = np.lexsort((donor, distance.round(TIE_DECIMALS), query))
         rank = np.arange(len(order)) - np.searchsorted(query[order], query[order])
-        last = order[rank == self.k - 1]
         best = order[rank < self.k]
-        radius[query[last]] = np.minimum(radius[query[last]], distance[last])
         return query[best], donor[best], distance[best]

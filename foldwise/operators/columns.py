@@ -67,6 +67,11 @@ def resolve(df: DataFrame, columns: Columns, among: Sequence[str] | None = None)
     return names
 
 
+def column_types(df: DataFrame, columns: Sequence[str]) -> dict[str, str]:
+    types = dict(df.dtypes)
+    return {name: types[name] for name in resolve(df, columns)}
+
+
 def column_range(df: DataFrame, first: str, last: str) -> list[str]:
     """The columns from ``first`` through ``last``, in table order."""
     return df.columns[df.columns.index(first) : df.columns.index(last) + 1]

@@ -65,26 +65,38 @@ def pearson(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> Da
 
 
 def _pair_sums(by: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each group in a batch, the moments of all pairs over the rows that have both, as a few matrix products."""
+    """One row of moments per batch, group and pair of columns."""
     for batch in batches:
         table = to_matrix(batch["_values"])
-        x, y = np.triu_indices(table.shape[1], 1)
         for _, rows in positions_by_value(batch["_group"].dictionary_encode().indices.to_numpy()):
-            known = np.isfinite(table[rows])
-            values = np.where(known, table[rows], np.nan)
-            present = known.astype(float)
-            centre = np.nansum(values, axis=0) / np.maximum(present.sum(axis=0), 1)
-            centred = np.nan_to_num(values - centre)
-            n = present.T @ present
-            shift = centred.T @ present / np.maximum(n, 1)
-            squares = (centred**2).T @ present - n * shift**2
-            products = centred.T @ centred - n * shift * shift.T
-            low, high = (np.array([f.reduce(values[k], initial=np.nan) for k in known.T]).T for f in (np.fmin, np.fmax))
-            one_sided = [centre[:, None] + shift, squares, low, high]
-            sums = [n[x, y], products[x, y], *(m[x, y] for m in one_sided), *(m[y, x] for m in one_sided)]
-            groups = {name: batch[name].take(rows[:1].repeat(len(x))) for name in by}
-            numbers = dict(zip(_PAIR_SUMS, map(from_floats, sums)))
-            yield pa.record_batch({**groups, "_pair": np.arange(len(x), dtype=np.int32), **numbers})
+            moments = _pair_moments(table[rows])
+            pairs = np.arange(len(moments["n"]), dtype=np.int32)
+            groups = {name: batch[name].take(rows[:1].repeat(len(pairs))) for name in by}
+            yield pa.record_batch({**groups, "_pair": pairs, **{m: from_floats(moments[m]) for m in _PAIR_SUMS}})
+
+
+def _pair_moments(table: np.ndarray) -> dict[str, np.ndarray]:
+    """The moments of all pairs as a few matrix products. Entry (i, j) describes column i on the rows that have j."""
+    known = np.isfinite(table)
+    present = known.astype(float)
+    values = np.where(known, table, np.nan)
+    centre = np.nansum(values, axis=0) / np.maximum(present.sum(axis=0), 1)
+    centred = np.nan_to_num(values - centre)
+    n = present.T @ present
+    shift = centred.T @ present / np.maximum(n, 1)
+    squares = (centred**2).T @ present - n * shift**2
+    products = centred.T @ centred - n * shift * shift.T
+    low = np.column_stack([np.fmin.reduce(values[rows], initial=np.nan) for rows in known.T])
+    high = np.column_stack([np.fmax.reduce(values[rows], initial=np.nan) for rows in known.T])
+
+    first, second = np.triu_indices(table.shape[1], 1)
+    moments = {"n": n[first, second], "xy": products[first, second]}
+    for side, entry in (("x", (first, second)), ("y", (second, first))):
+        moments[f"{side}_mean"] = centre[entry[0]] + shift[entry]
+        moments[side + side] = squares[entry]
+        moments[f"{side}_low"] = low[entry]
+        moments[f"{side}_high"] = high[entry]
+    return moments
 
 
 def spearman(df: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:

@@ -13,6 +13,7 @@ from foldwise.functions.sql import derive, quote
 from foldwise.models.base import SCORES, Learner, Model, RowFunction
 from foldwise.models.design import Design
 from foldwise.models.training import fit
+from foldwise.operators.columns import column_types
 from foldwise.runtime import materialize
 from foldwise.selection.predictions import Outcome, Predictions
 from foldwise.stack import SOURCE, Stack
@@ -57,10 +58,14 @@ class Workflow:
         return Design.learn(prepared, self.learner.needs, known)
 
     def fit(self, train: DataFrame) -> FittedWorkflow:
-        preprocessor, stack = Preprocessor.fit_with_last_input(
-            train, self.key, self.predictors, self.steps, self.outcome
-        )
-        design = self.design_of(preprocessor.steps[-1].apply(stack) if self.steps else stack)
+        input_types = column_types(train, self.predictors)
+        stack = Stack.for_fitting(train, self.key).with_roles(self.outcome, self.predictors)
+        fitted_steps = []
+        for step in self.steps:
+            fitted_steps.append(step.fit(stack))
+            stack = fitted_steps[-1].apply(stack)
+        preprocessor = Preprocessor(self.key, input_types, fitted_steps)
+        design = self.design_of(stack)
         outcome = Outcome(self.outcome, design.classes, self.event)
         return FittedWorkflow(preprocessor, self.learner, fit(design, [self.learner]), outcome)
 

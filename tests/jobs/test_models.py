@@ -276,6 +276,9 @@ def test_model_comparison(run):
     assert (folds.count() == 5).all()
     best = folds.agg(["mean", "sem"]).sort_values("mean").groupby(["predictor_set", "model"]).first()
     assert_close(ranked.set_index(["predictor_set", "model"]).sort_index()[["mean_rmse", "std_err"]], best)
+    prices = defined_by_sql(run, "house_feature_table").log_price.dropna()
+    if len(prices) >= 2000 and len(folds) >= 10 * len(ranked):
+        assert (ranked.mean_rmse < 0.7 * prices.std()).all()
 
 
 @runs("house_price_tree_tuning", on=BOTH)

@@ -180,6 +180,13 @@ def test_each_fold_has_its_own_vocabulary(spark):
     assert_close(rows_of(weights, RESAMPLE, "word").tfidf, np.log(3) * np.array([0, 1, 2 / 3, 1 / 3]))
 
 
+def test_a_fitted_preprocessor_can_be_extended_without_relearning(spark):
+    first = frame(spark, {"id": [1, 2], "x": [1.0, 3.0]})
+    second = frame(spark, {"id": [3, 4], "x": [12.0, None]})
+    extended = Preprocessor.fit(first, "id", ["x"], [Standardise(scale=False)]).extended(second, [FillMean()])
+    assert list(rows_of(extended.transform(second)).x) == [10, 10]
+
+
 def test_scoring_checks_the_input_schema(baked):
     with pytest.raises(SchemaError, match="column x is string, not bigint"):
         baked([Standardise()], {"x": [1, 2]}, {"x": ["1"]})
