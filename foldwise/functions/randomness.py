@@ -36,6 +36,11 @@ def keyed_hash(seed: int, purpose: str, *parts: str) -> str:
     return f"bigint(conv({keyed_digest(seed, purpose, *parts)}, 16, 10))"
 
 
+def fast_hash(seed: int, purpose: str, *parts: str) -> str:
+    """SQL for a 64-bit keyed hash, for draws that no other engine needs to repeat."""
+    return f"xxhash64({seed}, {text(purpose)}, {', '.join(parts)})"
+
+
 def uniform(*parts: str) -> str:
     """SQL for a cheap draw from [0, 1), keyed by the given expressions."""
     return f"(shiftrightunsigned(xxhash64({', '.join(parts)}), 11) / {2**53}D)"

@@ -73,8 +73,8 @@ class Learner:
         raise NotImplementedError
 
     @classmethod
-    def shards(cls, candidates: Sequence[Learner], n_rows: int, task_rows: float) -> int:
-        """Into how many independently trained shards the fitting rows are dealt, given what a task can hold."""
+    def shards(cls, candidates: Sequence[Learner], n_rows: int) -> int:
+        """Into how many independently trained shards the fitting rows are dealt."""
         return 1
 
     @classmethod

@@ -22,6 +22,7 @@ from foldwise.models.trees.growth import MAX_DEPTH, Limits, ensemble_bytes, grow
 from foldwise.models.trees.layout import Layout
 from foldwise.models.trees.nodes import Trees
 
+BAGGING_SHARD_ROWS = 400_000
 # By default a forest on n rows deals them into sqrt(n / SHARD_SCALE) shards, so shards grow in size and in number.
 SHARD_SCALE = 400
 _ENTRIES_PER_BATCH = 250_000
@@ -34,8 +35,8 @@ class TreeAverage(Learner):
 
     Nodes with fewer than ``min_n`` rows do not split, nor do those that would gain less than ``cost_complexity`` of
     the root's impurity, and no split leaves fewer than ``min_leaf`` rows on a side. Rows are dealt into ``row_shards``
-    random shards and each tree takes a Poisson bootstrap of one of them. By default there are at least enough shards
-    for each to fit in a task, and never more than trees.
+    random shards and each tree takes a Poisson bootstrap of one of them. By default a shard has up to
+    ``BAGGING_SHARD_ROWS`` rows, but there are never more shards than trees.
     """
 
     trees: int = 1
@@ -62,7 +63,7 @@ class TreeAverage(Learner):
         return n_predictors
 
     def usual_shards(self, n_rows: int) -> int:
-        return 1
+        return max(math.ceil(n_rows / BAGGING_SHARD_ROWS), 1)
 
     def model_bytes(self, encoding: Encoding) -> int:
         rows = encoding.n_fitted / min(self.row_shards or self.usual_shards(encoding.n_fitted), self.trees)
@@ -74,8 +75,8 @@ class TreeAverage(Learner):
         return sum(max(candidate.model_bytes(encoding) for candidate in group.values()) for group in groups)
 
     @classmethod
-    def shards(cls, candidates: Sequence[TreeAverage], n_rows: int, task_rows: float) -> int:
-        wanted = candidates[0].row_shards or max(candidates[0].usual_shards(n_rows), math.ceil(n_rows / task_rows))
+    def shards(cls, candidates: Sequence[TreeAverage], n_rows: int) -> int:
+        wanted = candidates[0].row_shards or candidates[0].usual_shards(n_rows)
         return min(wanted, *(candidate.trees for candidate in candidates))
 
     @classmethod

@@ -7,14 +7,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from foldwise.functions.randomness import DEFAULT_SEED, keyed_digest, keyed_hash
-from foldwise.functions.sql import aggregate, derive, number, project, quote, quoted, text
+from foldwise.functions.randomness import DEFAULT_SEED, fast_hash, keyed_digest, keyed_hash
+from foldwise.functions.sql import aggregate, constant, derive, number, project, quote, quoted
 from foldwise.operators.columns import kind_of
 from foldwise.operators.joins import join, lookup
 from foldwise.operators.ordering import Ordered
 from foldwise.operators.quantiles import quantiles
 from foldwise.operators.reshape import unnest
-from foldwise.runtime import materialize, materialize_spread, rows_per_task, shuffle_partitions
+from foldwise.runtime import collect_bounded, materialize, materialize_spread, rows_per_task, shuffle_partitions
 
 _RANGES_PER_PARTITION = 8
 
@@ -32,7 +32,7 @@ def with_shuffled_rank(
         hashed = keyed_digest(seed, purpose, *quoted(key))
         leading = f"left(_hash, {math.ceil(bits / 4)})"
     else:
-        hashed = f"xxhash64({seed}, {text(purpose)}, {', '.join(quoted(key))})"
+        hashed = fast_hash(seed, purpose, *quoted(key))
         leading = f"_hash >> {64 - bits}"
     return _numbered(Ordered.by_range(derive(df, _hash=hashed), by, ["_hash", *key], leading), df.columns)
 
@@ -105,12 +105,18 @@ def bootstrap_counts(
     return project(counted, ["resample", *df.columns], times_drawn="int(coalesce(_drawn, 0))")
 
 
-def with_balance_flag(
-    df: DataFrame, key: str, label: str, by: Sequence[str] = (), name: str = "used", seed: int = DEFAULT_SEED
-) -> DataFrame:
-    """Mark a random part of every class that is as large as the smallest class of its group."""
-    sizes = aggregate(df, [*by, label], _n="count(*)")
-    groups = aggregate(sizes, by, _smallest="min(_n)", _classes=f"collect_list(struct({quote(label)}))")
-    quotas = unnest(groups, "_classes")
-    ranked = with_shuffled_rank(df, [*by, key], [*by, label], seed, "balance")
-    return project(lookup(ranked, quotas, [*by, label]), df.columns, **{name: "_rank < _smallest"})
+def balance_condition(df: DataFrame, key: str, label: str, by: Sequence[str] = (), seed: int = DEFAULT_SEED) -> str:
+    """SQL that holds for a random part of every class, exactly as large as the smallest class of its group.
+
+    Only the keys are shuffled, to find the last hash that each class admits; the rows themselves stay where they are.
+    """
+    keys = project(df, [*by, label, key])
+    sizes = aggregate(keys, [*by, label], _n="count(*)")
+    quotas = unnest(aggregate(sizes, by, _quota="min(_n)", _all=f"collect_list(struct({quote(label)}))"), "_all")
+    ranked = lookup(with_shuffled_rank(keys, [*by, key], [*by, label], seed, "balance"), quotas, [*by, label])
+    draw = fast_hash(seed, "balance", *quoted([*by, key]))
+    place = "xxhash64(" + ", ".join(f"{column}, {column} IS NULL" for column in quoted([*by, label])) + ")"
+    limits = collect_bounded(project(ranked.where("_rank = _quota - 1"), [], place=place, draw=draw), "classes")
+    places = constant([limit.place for limit in limits], "array<bigint>")
+    draws = constant([limit.draw for limit in limits], "array<bigint>")
+    return f"{draw} <= get({draws}, int(array_position({places}, {place})) - 1)"

@@ -24,7 +24,7 @@ def table(spark):
         lambda df: sampling.with_split_and_folds(df, "id", 4, ["kind"]),
         lambda df: sampling.bootstrap_counts(df, "id", 3, ["kind"]),
         lambda df: sampling.bootstrap_counts(df, "name", 3),
-        lambda df: sampling.with_balance_flag(df, "id", "kind"),
+        lambda df: df.where(sampling.balance_condition(df, "id", "kind")),
     ],
 )
 def test_draws_depend_on_neither_row_order_nor_plan(table, tight_spark, draw):
