@@ -101,12 +101,27 @@ def top_with_ties(df: DataFrame, score: str, k: int, by: Sequence[str] = ()) ->
     """The rows with the ``k`` highest non-null values of a SQL expression, and all rows tied with the k-th."""
     scored = derive(df, _score=score).where("_score IS NOT NULL")
     if by:
-        # Spark trims each input partition to its own leaders before it shuffles for this window.
-        ranked = derive(scored, _rank=f"rank() OVER (PARTITION BY {', '.join(quoted(by))} ORDER BY _score DESC)")
-        return ranked.where(f"_rank <= {k}").drop("_score", "_rank")
+        return top_per_group(scored, "_score DESC", k, by).drop("_score")
     return scored.where(as_column("_score") >= kth_highest(scored, "_score", k).scalar()).drop("_score")
 
 
+def top_per_group(df: DataFrame, order: str, k: int, by: Sequence[str]) -> DataFrame:
+    """The rows of each group that rank ``k`` or better in a SQL sort order.
+
+    For a small k, Spark trims every input partition to its own leaders before it shuffles. For a larger one it would
+    sort the whole group in one task, so the group is first cut into slices that each send on only their leaders.
+    """
+
+    def leaders(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        ranked = derive(rows, _rank=f"rank() OVER (PARTITION BY {', '.join(keys)} ORDER BY {order})")
+        return ranked.where(f"_rank <= {k}").drop("_rank")
+
+    if k > int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        slices = max(rows_per_task(df.sparkSession) // k, 2)
+        df = leaders(df, [*quoted(by), f"pmod(xxhash64({', '.join(quoted(df.columns))}), {slices})"])
+    return leaders(df, quoted(by))
+
+
 def kth_highest(df: DataFrame, score: str, k: int) -> DataFrame:
     """A one-cell table with the k-th highest value of a SQL expression, or the lowest if there are fewer."""
     leaders = sort_rows(project(df, [], score=score), "score DESC").limit(k)

@@ -59,6 +59,12 @@ def test_top_rows_keep_ties(spark):
     assert tuples_of(ordering.top_with_ties(table, "-x", 1, ["g"])) == [("a", 1), ("b", 0)]
 
 
+def test_a_long_top_list_is_first_trimmed_in_slices(any_spark):
+    top = ordering.top_with_ties(any_spark.range(9000).selectExpr("id % 2 AS g", "id div 4 AS x"), "x", 1501, ["g"])
+    assert rows_of(top).groupby("g").x.agg(["size", "min"]).values.tolist() == [[1502, 1499]] * 2
+    assert "xxhash64" in top._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_missing_values_sort_last_both_ways(spark):
     table = frame(spark, {"x": [None, -2, 1]})
     assert [row.x for row in ordering.sort_rows(table, "x").collect()] == [-2, 1, None]
