@@ -80,6 +80,13 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def store(df: DataFrame) -> DataFrame:
+    """Like ``materialize``, as Parquet: later reads skip unused columns, and Spark knows the table's size."""
+    folder = fresh_folder(df.sparkSession, "table")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Give a scanned or materialized table one partition per core if it has fewer; large tables pass untouched."""
     cores = parallelism(df.sparkSession)
