@@ -11,7 +11,6 @@ each hash to its bucket only once, so a passage that a third of all documents ha
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
@@ -31,7 +30,7 @@ from foldwise.llm.batches import enumerate_groups, map_slices, offsets_of, split
 from foldwise.llm.columns import text_of
 from foldwise.runtime import shuffle_partitions
 
-TEXT_BYTES_PER_BUCKET = 12 << 20
+TEXT_BYTES_PER_BUCKET = 20 << 20
 MAX_PERIOD = 31
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -58,7 +57,8 @@ def remove_repeated_passages(
         raise ValueError(f"The period must be from 1 to the window length, and at most {MAX_PERIOD}.")
     rows = docs.select(as_column(id_column).cast("long").alias("id"), text_of(text_column).alias("text"))
     text_bytes = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_buckets = max(math.ceil(text_bytes / TEXT_BYTES_PER_BUCKET), shuffle_partitions(docs.sparkSession))
+    n_partitions = shuffle_partitions(docs.sparkSession)
+    n_buckets = n_partitions * (text_bytes // (n_partitions * TEXT_BYTES_PER_BUCKET) + 1)
     # A chance match of anchors costs only a needless extension, so their keys are half as wide.
     anchors = _Comparison(window_words - period + 1, "int", n_buckets, tell_earliest=True)
     windows = _Comparison(window_words, "bigint", n_buckets, tell_earliest=False)
@@ -114,12 +114,10 @@ class _Comparison:
 
     def matches(self, rows: DataFrame, choose: Callable[[_Words], np.ndarray]) -> DataFrame:
         """Compare the sequences that start at the chosen positions, and return ``id`` with its matched ``keys``."""
-        blocks = f"bucket long, settled boolean, keys array<{self.key_type}>, ids array<bigint>"
-        dealt = map_slices(rows, partial(self._deal, choose), blocks)
-        told = dealt.groupBy("bucket").applyInArrow(
-            lambda bucket: self._judge_bucket(bucket), f"id long, keys array<{self.key_type}>"
-        )
-        return told.groupBy("id").agg(F.flatten(F.collect_list("keys")).alias("keys"))
+        blocks = f"bucket int, settled boolean, keys array<{self.key_type}>, ids array<bigint>"
+        by_sequence = map_slices(rows, partial(self._deal, choose), blocks)
+        by_document = _per_bucket(by_sequence, self._judge_bucket, blocks)
+        return _per_bucket(by_document, _keys_per_document, f"id long, keys array<{self.key_type}>")
 
     def matched(self, words: _Words, starts: np.ndarray) -> np.ndarray:
         """Those of ``starts`` whose sequence is among the ``keys`` that its document was told."""
@@ -156,20 +154,23 @@ class _Comparison:
         return masks[0], masks[1]
 
     def _deal(self, choose: Callable[[_Words], np.ndarray], batch: pa.RecordBatch) -> pa.RecordBatch:
-        """Pack a slice's occurrences by bucket. Matches within the slice are settled, and travel by document."""
+        """Pack a slice's occurrences by bucket. Matches within the slice are settled at once."""
         words = _Words(batch)
         starts = choose(words)
-        buckets = (self._hashes(words.bucket_hashes, starts) % self.n_buckets).astype(np.int64)
+        buckets = (self._hashes(words.bucket_hashes, starts) % self.n_buckets).astype(np.int32)
         found = _Occurrences(buckets, self._keys(words, starts), batch["id"].to_numpy()[words.document[starts]])
         earliest, told = map(found.select, self._judge(found))
-        by_document = ((told.ids.astype(np.uint64) * _MULTIPLIER >> 32) % self.n_buckets).astype(np.int64)
-        return pa.concat_batches([_pack(earliest, False), _pack(told._replace(buckets=by_document), True)])
+        return pa.concat_batches([_pack(earliest, settled=False), self._settle(told)])
 
     def _judge_bucket(self, blocks: pa.Table) -> pa.Table:
         settled, pending = (_unpack(blocks.filter(pc.equal(blocks["settled"], flag))) for flag in (True, False))
         told = pending.select(self._judge(pending)[1])
-        ids, keys = _group_by(np.concatenate([settled.ids, told.ids]), np.concatenate([settled.keys, told.keys]))
-        return pa.table({"id": ids, "keys": keys})
+        return pa.Table.from_batches([self._settle(settled), self._settle(told)])
+
+    def _settle(self, told: _Occurrences) -> pa.RecordBatch:
+        """Pack matches for the buckets of their documents."""
+        homes = ((told.ids.astype(np.uint64) * _MULTIPLIER >> 32) % self.n_buckets).astype(np.int32)
+        return _pack(told._replace(buckets=homes), settled=True)
 
 
 @dataclass(frozen=True)
@@ -189,6 +190,17 @@ class _Cover:
         return np.flatnonzero(reached & words.has_room(self.anchors.length + self.period - 1))
 
 
+def _per_bucket(blocks: DataFrame, function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    """Map each bucket's blocks. Buckets are dealt to partitions in turn, since hashing so few would be uneven."""
+    dealt = blocks.repartitionById(shuffle_partitions(blocks.sparkSession), "bucket")
+    return dealt.groupBy("bucket").applyInArrow(lambda bucket: function(bucket), schema)
+
+
+def _keys_per_document(blocks: pa.Table) -> pa.Table:
+    told = _unpack(blocks)
+    return pa.table(_group_by(told.ids, told.keys), names=["id", "keys"])
+
+
 def _with_keys(rows: DataFrame, matches: DataFrame) -> DataFrame:
     """Each row with the ``keys`` of its id, or null. Rows without an id are spread by their text."""
     addressed = rows.withColumn("address", F.coalesce("id", F.xxhash64("text")))
