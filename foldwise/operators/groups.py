@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from foldwise.functions.sql import aggregate, derive, quote, quoted
 from foldwise.operators.joins import attach, lookup
-from foldwise.runtime import rows_per_task, ship_package
+from foldwise.runtime import rows_per_task, ship_package, shuffle_partitions
 
 
 def across(columns: Sequence[str], templates: Mapping[str, str]) -> dict[str, str]:
@@ -16,6 +16,11 @@ def across(columns: Sequence[str], templates: Mapping[str, str]) -> dict[str, st
     return {f"{name}_{c}": template.format(quote(c)) for c in columns for name, template in templates.items()}
 
 
+def if_all_known(column: str, statistic: str) -> str:
+    """A SQL aggregate that is null as soon as the column has a null in the group, where SQL's own would skip it."""
+    return f"if(count({quote(column)}) = count(*), {statistic}, null)"
+
+
 def with_group_stats(df: DataFrame, by: Sequence[str], /, **aggregates: str) -> DataFrame:
     """Add SQL aggregates of each row's group, such as its size, or of the whole table when ``by`` is empty."""
     return lookup(df, aggregate(df, by, **aggregates), by)
@@ -50,4 +55,6 @@ def apply_per_group(df: DataFrame, by: Sequence[str], function: Callable, schema
     if largest > rows_per_task(df.sparkSession):
         raise ValueError(f"A group has {largest:,} rows, too many for one task; aggregate it first.")
     ship_package(df.sparkSession)
-    return df.groupBy(*quoted(by)).applyInPandas(function, schema)
+    # A stated number of partitions keeps Spark from merging them by their bytes, which say little about the work.
+    dealt = df.repartition(shuffle_partitions(df.sparkSession), *quoted(by))
+    return dealt.groupBy(*quoted(by)).applyInPandas(function, schema)

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DatetimeType, NumericType, StructType
 
-from foldwise.functions.sql import aggregate, project, quote
+from foldwise.functions.sql import aggregate, derive, quote, quoted
 from foldwise.runtime import materialize, rows_per_task
 
 MAX_HOT_KEYS = 100_000
+STREAM_SLICES = 8
 _BROADCAST_BYTES_PER_ROW = 32
 
 
@@ -47,7 +48,8 @@ def lookup(df: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
     """Left-join raw rows to a table that has one row per key, however unevenly the rows share the keys.
 
     A table that is measured and found small is broadcast. Otherwise every key with more rows than a task should
-    hold is split into slices, and only those keys' table rows are repeated.
+    hold is split into slices, and only those keys' table rows are repeated. A stream cannot be counted ahead, so all
+    its keys are split a few ways.
     """
     if not on:
         return attach(df, table, on)
@@ -57,12 +59,18 @@ def lookup(df: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
     if aggregate(table, size=f"coalesce(sum({row_bytes}), 0)").first().size <= limit * _BROADCAST_BYTES_PER_ROW:
         return join(df, F.broadcast(table), on)
     if df.isStreaming:
-        return join(df, table, on)
+        return _join_in_slices(df, table, on, str(STREAM_SLICES))
     loads = aggregate(df, on, _slices=f"int(ceil(count(*) / {limit}))").where("_slices > 1")
     # A key outside the heaviest ones holds a tiny share of the rows and is joined in one piece.
     hot = F.broadcast(materialize(loads.orderBy(F.desc("_slices")).limit(MAX_HOT_KEYS)))
-    sliced = project(join(df, hot, on), df.columns, _slice="spark_partition_id() % coalesce(_slices, 1)")
-    repeated = project(join(table, hot, on), table.columns, _slice="explode(sequence(0, coalesce(_slices, 1) - 1))")
+    return _join_in_slices(join(df, hot, on), join(table, hot, on), on, "coalesce(_slices, 1)")
+
+
+def _join_in_slices(df: DataFrame, table: DataFrame, on: Sequence[str], slices: str) -> DataFrame:
+    """Deal the rows of each key into ``slices`` by a hash of the row, and give each slice the key's table row."""
+    hashable = quoted(name for name, data_type in df.dtypes if "map<" not in data_type)
+    sliced = derive(df, _slice=f"int(pmod(xxhash64({', '.join(hashable)}), {slices}))").drop("_slices")
+    repeated = derive(table, _slice=f"explode(sequence(0, {slices} - 1))").drop("_slices")
     return join(sliced, repeated, [*on, "_slice"]).drop("_slice")
 
 

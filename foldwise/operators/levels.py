@@ -55,6 +55,25 @@ def rank_levels(
     return project(ranked, summary.columns, **{name: f"int({quote(name)})"})
 
 
+def levels_in_order(df: DataFrame, columns: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Rows (column_name, level, code) that number each column's non-null values from 1 as they first appear.
+
+    Rows are taken by ascending ``order`` columns, with nulls last.
+    """
+    place = ", ".join(f"{column} IS NULL, {column}" for column in quoted(order))
+    cells = to_long(derive(df, _place=f"struct({place})"), columns, ["_place"], value="level", as_type="string")
+    firsts = aggregate(cells.where("level IS NOT NULL"), ["column_name", "level"], _place="min(_place)")
+    return with_position(firsts, ["_place", "level"], ["column_name"], "code").drop("_place")
+
+
+def with_codes(df: DataFrame, dictionary: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Replace text columns by ``<column>_code`` from a table like that of ``levels_in_order``; null if it has none."""
+    for name in columns:
+        codes = project(dictionary.where(f"column_name = {text(name)}"), [], **{name: "level", f"{name}_code": "code"})
+        df = lookup(df, codes, [name]).drop(name)
+    return df
+
+
 def lump_to_commonest(df: DataFrame, column: str, keep: int, other: str = "Other", weight: str = "1") -> DataFrame:
     """Keep the ``keep`` commonest levels and any tied with the last of them; rename the rest. Nulls stay."""
     return _lump(df, column, top_with_ties(_counted(df, column, weight), "_n", keep), other)

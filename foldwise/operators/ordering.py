@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.functions.sql import aggregate, as_column, derive, project, quote, quoted
-from foldwise.runtime import materialize, rows_per_task
+from foldwise.runtime import materialize, rows_per_task, store
 
 MAX_RANGES = 20_000
 _RANGES_PER_TASK = 4
@@ -24,7 +24,7 @@ class Ordered:
     """A table whose groups are cut into consecutive ranges of their sort order.
 
     A running aggregate is a window within each range plus the aggregate of all earlier ranges,
-    so a group that holds most of the table still spreads over the whole cluster.
+    so a group that holds most of the table still spreads over the whole cluster. ``order`` holds SQL sort keys.
     """
 
     table: DataFrame
@@ -40,14 +40,21 @@ class Ordered:
         table = materialize(cls.by_range(df, by, order, "0").table)
         n_ranges = min(math.ceil(_RANGES_PER_TASK * table.count() / rows_per_task(df.sparkSession)), MAX_RANGES)
         if n_ranges <= 1:
-            return cls(table, order, single_range=True)
-        return cls(_cut_at_quantiles(table.drop(_RANGE), order[0], n_ranges), order, single_range=False)
+            return cls(table, quoted(order), single_range=True)
+        return cls(_cut_at_quantiles(table.drop(_RANGE), order[0], n_ranges), quoted(order), single_range=False)
 
     @classmethod
     def by_range(cls, df: DataFrame, by: Sequence[str], order: Sequence[str], range_number: str) -> Ordered:
         """Use a known cut: ``range_number`` is a SQL expression that never decreases along the order."""
         group = f"struct({', '.join(quoted(by))})" if by else "0"
-        return cls(derive(df, {_GROUP: group, _RANGE: range_number}), order, single_range=False)
+        return cls(derive(df, {_GROUP: group, _RANGE: range_number}), quoted(order), single_range=False)
+
+    @classmethod
+    def by_rows(cls, df: DataFrame, by: Sequence[str], order: Sequence[str], descending: Sequence[str] = ()) -> Ordered:
+        """Store ``df`` in sampled ranges of all its sort columns, which spreads rows that tie on the first one too."""
+        keys = [as_column(name).desc() if name in descending else as_column(name) for name in (*by, *order)]
+        table = store(cls.by_range(df.repartitionByRange(*keys), by, order, "spark_partition_id()").table)
+        return cls(table, [quote(name) + " DESC" * (name in descending) for name in order], single_range=False)
 
     @property
     def rows(self) -> DataFrame:
@@ -62,7 +69,7 @@ class Ordered:
         return self._running("max", "greatest({}, {})", values)
 
     def _running(self, function: str, combine: str, values: dict[str, str]) -> Ordered:
-        in_range = f"PARTITION BY {_GROUP}, {_RANGE} ORDER BY {', '.join(quoted(self.order))}"
+        in_range = f"PARTITION BY {_GROUP}, {_RANGE} ORDER BY {', '.join(self.order)}"
 
         def over(value: str, window: str, end: str) -> str:
             return f"{function}({value}) OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND {end})"
@@ -91,12 +98,19 @@ def _cut_at_quantiles(table: DataFrame, column: str, n_ranges: int) -> DataFrame
     return Bucketizer(splits=splits, inputCol="_cut", outputCol=_RANGE).transform(valued).drop("_cut")
 
 
-def with_position(df: DataFrame, order: Sequence[str], by: Sequence[str] = (), name: str = "position") -> DataFrame:
-    """Number each group's rows from 1 along ascending ``order`` columns, of which the first is numeric."""
-    numbered = Ordered.by_value(df, by, order).sums(_row="1").rows
+def with_position(
+    df: DataFrame, order: Sequence[str], by: Sequence[str] = (), name: str = "position", descending: Sequence[str] = ()
+) -> DataFrame:
+    """Number each group's rows from 1 along the ``order`` columns, which ascend unless listed in ``descending``."""
+    numbered = Ordered.by_rows(df, by, order, descending).sums(_row="1").rows
     return project(numbered, df.columns, **{name: "_row_upto"})
 
 
+def rows_at(numbered: DataFrame, first: int, last: int | None = None, position: str = "position") -> DataFrame:
+    """The row at one position, or those of an inclusive range. Positions past the end give no rows."""
+    return numbered.where(as_column(position).between(first, first if last is None else last))
+
+
 def top_with_ties(df: DataFrame, score: str, k: int, by: Sequence[str] = ()) -> DataFrame:
     """The rows with the ``k`` highest non-null values of a SQL expression, and all rows tied with the k-th."""
     scored = derive(df, _score=score).where("_score IS NOT NULL")

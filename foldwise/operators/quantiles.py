@@ -12,8 +12,9 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame
 
+from foldwise.functions.numbers import TIE_DECIMALS
 from foldwise.functions.sql import aggregate, constant, derive, number, project, quote, struct
-from foldwise.operators.joins import attach
+from foldwise.operators.joins import attach, lookup
 from foldwise.operators.ordering import Ordered
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -103,3 +104,13 @@ def _common_denominator(probabilities: Sequence[float]) -> int:
 def quantiles(df: DataFrame, column: str, probabilities: Sequence[float] = QUARTILES) -> list[float | None]:
     """Exact quantiles of one column; None when it has no values."""
     return Distribution.of(df, column).summary(probabilities).select("quantiles").first().quantiles
+
+
+def outliers(df: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
+    """The rows beyond their group's box plot fences, with the group's size ``n``, the ``side`` and that ``fence``."""
+    value, reach = quote(column), f"{number(FENCE_IN_IQRS)} * (quantiles[1] - quantiles[0])"
+    boxes = Distribution.of(df, column, by).summary([0.25, 0.75])
+    fences = project(boxes, [*by, "n"], _low=f"quantiles[0] - {reach}", _high=f"quantiles[1] + {reach}")
+    beyond = lookup(df, fences, by).where(f"greatest(_low - {value}, {value} - _high) > {number(10**-TIE_DECIMALS)}")
+    is_low = f"{value} < _low"
+    return project(beyond, [*df.columns, "n"], side=f"if({is_low}, 'low', 'high')", fence=f"if({is_low}, _low, _high)")

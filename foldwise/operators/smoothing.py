@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame
 
 from foldwise.functions.numbers import is_finite
@@ -88,3 +89,20 @@ def _reaches(cells: Ordered, grid: list[float], count: int) -> list[float]:
     options = stretches.selectExpr("*", f"posexplode({constant(grid, 'array<double>')}) AS (point, centre)")
     best = aggregate(options, ["point"], reach="min(greatest(centre - _x, last_upto - centre))")
     return [row.reach for row in sorted(best.collect())]
+
+
+def smooth_series(x: np.ndarray, y: np.ndarray, span: float = 0.75) -> np.ndarray:
+    """The local quadratic trend of one short series at each of its distinct ``x``; NaN where under three have weight.
+
+    Weights are tricubes that reach zero at the distance which takes in a share ``span`` of the points.
+    """
+    offsets = x - x[:, None]
+    reach = np.sort(np.abs(offsets))[:, max(int(span * len(x)) - 1, 0), None]
+    defined = (np.abs(offsets) < reach).sum(axis=1) >= 3
+    scaled = offsets[defined] / reach[defined]
+    powers = scaled[:, :, None] ** np.arange(3)
+    weighted = (powers * np.maximum(1 - np.abs(scaled) ** 3, 0)[:, :, None] ** 3).transpose(0, 2, 1)
+    trend = np.full(len(x), np.nan)
+    rises = (y - y[defined, None])[:, :, None]
+    trend[defined] = y[defined] + np.linalg.solve(weighted @ powers, weighted @ rises)[:, 0, 0]
+    return trend

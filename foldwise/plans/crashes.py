@@ -12,15 +12,15 @@ from foldwise.features.numeric import DateParts
 from foldwise.features.preprocessor import Preprocessor
 from foldwise.functions.dates import calendar_part, midnight, week_start
 from foldwise.functions.logic import if_else
-from foldwise.functions.sql import aggregate, derive
+from foldwise.functions.sql import aggregate, derive, project
 from foldwise.operators.binning import hexagon_summary
 from foldwise.operators.columns import TEXT
 from foldwise.operators.groups import drop_end_periods, with_share, with_total
-from foldwise.operators.levels import level_counts
-from foldwise.operators.ordering import top_with_ties
+from foldwise.operators.levels import level_counts, levels_in_order, with_codes
+from foldwise.operators.ordering import rows_at, top_with_ties, with_position
 from foldwise.operators.profile import approximate_profile, column_profile, table_overview
 from foldwise.plans.catalog import job
-from foldwise.runtime import materialize
+from foldwise.runtime import materialize, store
 from foldwise.sources.outputs import Outputs
 from foldwise.sources.tables import read_table, stream_table, trailing_years
 from foldwise.streaming.counts import running_aggregates, upserting_writer
@@ -73,6 +73,48 @@ def crash_window_extract(
     return outputs.read("window")
 
 
+@job
+def crash_recency_split(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    spot_check: int = 222,
+    positions: tuple[int] | tuple[int, int] | None = None,
+) -> DataFrame:
+    """Number the crashes from newest to oldest and deliver the newest quarter as a holdout, the rest for training.
+
+    The holdout's row number ``spot_check`` is delivered on its own, as is one position or range in ``positions``.
+    """
+    crashes = read_table(spark, data_dir, "crashes").distinct()
+    numbered = store(with_position(crashes, ["crash_date", "crash_id"], descending=["crash_date"]))
+    n_rows = numbered.count()
+    n_test = n_rows - 3 * n_rows // 4
+    test = rows_at(numbered, 1, n_test)
+    tables = {"test": test, "train": rows_at(numbered, n_test + 1, n_rows), "spot_check": rows_at(test, spot_check)}
+    if positions:
+        tables["requested"] = rows_at(numbered, *positions)
+    Outputs(spark, output_dir, "crash_recency_split").report(**tables)
+    is_test = f"position <= {n_test}"
+    return project(
+        numbered,
+        ["crash_id", "crash_date"],
+        row_position="position",
+        split=f"if({is_test}, 'test', 'train')",
+        split_position=f"position - if({is_test}, 0, {n_test})",
+        spot_check=f"{is_test} AND position = {spot_check}",
+    )
+
+
+@job
+def crash_level_codes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Encode the text columns by a dictionary in order of first arrival, so that later crashes change no code."""
+    feed = read_table(spark, data_dir, "crashes")
+    texts = TEXT.of(feed)
+    outputs = Outputs(spark, output_dir, "crash_level_codes")
+    outputs.report(dictionary=levels_in_order(feed, texts, ["notified_at", "crash_id"]))
+    return with_codes(distinct_crashes(spark, data_dir, *texts), outputs.read("dictionary"), texts)
+
+
 @job
 def crash_weekly_injury_rate(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Recent crashes with and without injuries per week, leaving out the partial first and last weeks."""

@@ -14,10 +14,10 @@ from foldwise.functions.numbers import interval_end, is_finite, nan_to_null
 from foldwise.functions.sql import derive, number, project, quote, rows_of, struct, text
 from foldwise.operators.columns import ALL, NUMERIC, TEXT
 from foldwise.operators.density import kernel_density, normal_comparison
-from foldwise.operators.levels import level_means
+from foldwise.operators.levels import feature_levels, level_means
 from foldwise.operators.neighbours import neighbour_graph
 from foldwise.operators.profile import compare_sides, missing_bands, numeric_diagnostics, variance_screen
-from foldwise.operators.quantiles import Distribution
+from foldwise.operators.quantiles import Distribution, outliers
 from foldwise.operators.reshape import to_long
 from foldwise.operators.sampling import with_quartile, with_split_and_folds
 from foldwise.operators.smoothing import local_trend
@@ -130,6 +130,17 @@ def house_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_features(all_houses(spark, data_dir)).select("id", "split", "log_price", *FEATURES)
 
 
+@job
+def house_price_outlier_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The houses priced unusually for one of their levels, once per such level, with the facts to review them by."""
+    houses = priced_houses(spark, data_dir)
+    features = [*TEXT.but("split").of(houses), "overall_qual", "overall_cond", "fireplaces"]
+    facts = ["lot_area", "neighborhood", "overall_qual", "gr_liv_area"]
+    unusual = outliers(feature_levels(houses, features, ["id", "log_price", *facts]), "log_price", ["feature", "level"])
+    flagged = derive(unusual, n_level="n", n_flags="int(count(*) OVER (PARTITION BY id))")
+    return flagged.select("id", "feature", "level", "n_level", "log_price", "side", "fence", "n_flags", *facts)
+
+
 @job
 def house_train_test_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare priced and unpriced houses column by column for missing values and levels that only one side has."""

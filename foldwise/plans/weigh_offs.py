@@ -31,6 +31,7 @@ from foldwise.selection.holdout import TRAIN, Holdout
 from foldwise.selection.resampling import Resampling
 from foldwise.selection.trials import summaries, with_out_of_fold
 from foldwise.selection.workflow import Workflow
+from foldwise.sources.delimited import on_single_lines, read_csv, with_checked_numbers
 from foldwise.sources.outputs import Outputs
 from foldwise.sources.tables import local_table, read_table
 
@@ -47,6 +48,21 @@ def weigh_off_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
+def weigh_off_csv_bulk_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load a dirty CSV export in parallel pieces into a typed table, and quarantine the cells that are no numbers."""
+    outputs = Outputs(spark, output_dir, "weigh_off_csv_bulk_load")
+    scraped = read_table(spark, data_dir, "weigh_offs")
+    records = read_csv(spark, outputs.export_csv("export", on_single_lines(scraped)), scraped.schema, multiline=False)
+    checked = with_checked_numbers(records, ["place", "weight_lbs", "ott"])
+    listed = "if(size(problems) > 0, array_join(problems.column_name, ','), '(none)')"
+    outputs.report(
+        typed=project(checked, scraped.columns, problem_columns=listed),
+        quarantine=checked.selectExpr("inline(problems)"),
+    )
+    return outputs.read("typed")
+
+
 def measured_pumpkins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pumpkins with a year, a weight and a plausible over-the-top size."""
     plausible = "contest_year IS NOT NULL AND weight_lbs IS NOT NULL AND ott > 20 AND ott < 1000"

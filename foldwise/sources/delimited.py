@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from foldwise.functions.numbers import nan_to_null
+from foldwise.functions.sql import array, derive, quote, quoted, struct, text
 from foldwise.sources.tables import SchemaError, as_schema, local_table
 from foldwise.sources.versions import marking_writer
 
 MISSING = "NA"
+DECIMAL_NUMBER = r"\A *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
 
 _DIALECT = {
     "header": True,
@@ -33,14 +37,16 @@ def read_csv(
     schema: StructType | str | None = None,
     inference_share: float = 1.0,
     line_end: str | None = "\n",
+    multiline: bool = True,
 ) -> DataFrame:
     """Read headered CSV, with empty fields and NA as nulls.
 
     With a ``schema``, a different header fails at once and a value of the wrong type fails the query.
     Without one, types are inferred from ``inference_share`` of the rows. Pass ``line_end=None`` for files
     with unknown line ends; line breaks inside quoted text are then normalised too.
+    Such line breaks make a file unsplittable. Where there are none, ``multiline=False`` reads it in parallel pieces.
     """
-    reader = spark.read.options(**_DIALECT, multiLine=True, mode="FAILFAST", enforceSchema=False)
+    reader = spark.read.options(**_DIALECT, multiLine=multiline, mode="FAILFAST", enforceSchema=False)
     if line_end:
         reader = reader.option("lineSep", line_end)
     if schema is None:
@@ -52,6 +58,30 @@ def read_csv(
     return reader.schema(schema).csv(path)
 
 
+def on_single_lines(df: DataFrame) -> DataFrame:
+    """Replace each carriage return and line feed in the text columns by a space, so that a record is one line."""
+    texts = [name for name, data_type in df.dtypes if data_type == "string"]
+    return derive(df, {name: f"translate({quote(name)}, {text('\r\n')}, '  ')" for name in texts})
+
+
+def with_checked_numbers(raw: DataFrame, numeric: Sequence[str]) -> DataFrame:
+    """Turn text columns into doubles, keeping every row. A cell that is no finite decimal number becomes null.
+
+    ``problems`` lists those cells in table order, each with its ``column_name``, ``raw_text`` and whole ``record``.
+    """
+
+    def parsed(column: str) -> str:
+        value = f"try_cast({column} AS double)"
+        return f"if({column} RLIKE {text(DECIMAL_NUMBER)} AND abs({value}) < double('inf'), {value}, null)"
+
+    def problem(name: str) -> str:
+        cell = struct(column_name=text(name), raw_text=quote(name), record=f"struct({', '.join(quoted(raw.columns))})")
+        return f"if({quote(name)} IS NOT NULL AND {parsed(quote(name))} IS NULL, {cell}, null)"
+
+    problems = f"array_compact({array(problem(name) for name in raw.columns if name in numeric)})"
+    return derive(raw, {name: parsed(quote(name)) for name in numeric}, problems=problems)
+
+
 def type_differences(declared: DataFrame, inferred: DataFrame) -> DataFrame:
     """The columns whose inferred type is not the declared one."""
     guessed = dict(inferred.dtypes)

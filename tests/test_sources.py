@@ -15,7 +15,7 @@ from foldwise.__main__ import main
 from foldwise.operators.summing import FAN_IN, sum_batches
 from foldwise.plans.crashes import crash_window_extract, recent_crashes
 from foldwise.runtime import CHECKPOINT_SETTING, collect_bounded, materialize, shared_folder
-from foldwise.sources.delimited import read_csv, type_differences, write_csv
+from foldwise.sources.delimited import read_csv, type_differences, with_checked_numbers, write_csv
 from foldwise.sources.model_store import load_model, save_model
 from foldwise.sources.tables import SchemaError
 from foldwise.sources.versions import next_version, publish, read_published
@@ -127,3 +127,22 @@ def test_the_command_line_publishes_a_result(spark, small_dir, tmp_path):
     main(["order_revenue_holdout", small_dir, str(tmp_path)])
     result = read_published(spark, f"{tmp_path}/order_revenue_holdout/result").first()
     assert result.n_train > 2 * result.n_test > 0 and result.rsq > 0.4
+
+
+def test_one_large_file_of_single_line_records_is_read_in_pieces(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 1000)
+    (tmp_path / "big.csv").write_text("id,note\n" + "".join(f'{n}," é, ""{n}"" "\n' for n in range(500)), "utf-8")
+    loaded = read_csv(session, str(tmp_path), "id int, note string", multiline=False)
+    assert loaded.rdd.getNumPartitions() > 5
+    assert dict(loaded.collect()) == {n: f' é, "{n}" ' for n in range(500)}
+    with pytest.raises(SchemaError, match="header"):
+        read_csv(session, str(tmp_path), "id int, remark string", multiline=False)
+
+
+def test_only_finite_decimal_numbers_fit_a_numeric_column(spark):
+    fitting = {" 12 ": 12.0, "-.5": -0.5, "+3.": 3.0, "1E2": 100.0, None: None}
+    misfits = ["1,234.5", "80.5 lb", "1e999", "NaN", "Infinity", "1d", "0x1p3", "٣", "1\t", " ", "."]
+    checked = with_checked_numbers(frame(spark, {"x": [*fitting, *misfits]}), ["x"]).collect()
+    assert [row.x for row in checked] == [*fitting.values(), *[None] * len(misfits)]
+    assert [problem.raw_text for row in checked for problem in row.problems] == misfits

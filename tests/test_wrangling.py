@@ -6,11 +6,13 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from foldwise.functions.sql import aggregate
 from foldwise.operators import binning, groups, joins, levels, ordering, profile, reshape
 from foldwise.operators.columns import NUMERIC, TEXT, Select, column_range, resolve
 from foldwise.operators.quantiles import Distribution, quantiles
+from foldwise.runtime import ROWS_PER_TASK_SETTING
 from tests.support.brute_force import assert_close
 from tests.support.tables import frame, rows_of, tuples_of
 
@@ -188,3 +190,14 @@ def test_constant_columns_on_grids(spark):
     assert binning.histograms(table, {"x": 3}).count() == 0
     assert tuples_of(binning.grid_summary(table, "x", "y", 10)) == [(0, 0, 1), (0, 9, 1)]
     assert rows_of(binning.hexagon_summary(table, "x", "y", 12)).centre_x.tolist() == [1, 1]
+
+
+def test_a_hot_key_from_one_input_partition_is_looked_up_in_many_tasks(spark):
+    session = spark.newSession()
+    session.conf.set(ROWS_PER_TASK_SETTING, 40)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    rows = session.range(0, 2000, 1, 1).selectExpr("id", "0L AS key")
+    found = joins.lookup(rows, session.range(500).selectExpr("id AS key", "id + 1 AS value"), ["key"])
+    loads = [row["count"] for row in found.where("value = 1").groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(loads) == 2000 and max(loads) < 700
