@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Hashable, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
@@ -15,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from foldwise.functions.arrow import batch_call, from_matrix, positions_by_value
 from foldwise.models.blocks import Block, Procedure
 from foldwise.models.encoding import Encoding, Needs
+from foldwise.runtime import check_model_size
 from foldwise.stack import RESAMPLE, WHOLE
 
 SCORES = "_scores"
@@ -33,8 +35,6 @@ class Share(NamedTuple):
     """The rows that procedures will train on, and into how many similar ``pieces`` Spark would like their work cut."""
 
     encoding: Encoding
-    shard: int = 0
-    shards: int = 1
     pieces: int = 1
 
 
@@ -46,12 +46,8 @@ class Learner:
 
     @property
     def needs(self) -> Needs:
-        return Needs()
-
-    @property
-    def row_handling(self) -> Hashable:
         """Candidates can be trained together when they agree on this."""
-        return self.needs
+        return Needs()
 
     @property
     def adjusting_neighbours(self) -> int:
@@ -72,11 +68,6 @@ class Learner:
         """Procedures that together train all candidates, the costliest first. Each returns a ``Part``."""
         raise NotImplementedError
 
-    @classmethod
-    def shards(cls, candidates: Sequence[Learner], n_rows: int) -> int:
-        """Into how many independently trained shards the fitting rows are dealt."""
-        return 1
-
     @classmethod
     def takes_many_passes(cls, candidates: Sequence[Learner]) -> bool:
         """Whether training asks so many small questions that job latency would dominate on few rows."""
@@ -118,12 +109,19 @@ def predict_all(n_candidates: int, encoding: Encoding, parts: Sequence[Part], bl
     return total.transpose(1, 0, 2).reshape(block.size, -1)
 
 
+def measured_bytes(fits: object) -> int:
+    """The size of some fits when serialized, found without copying their arrays."""
+    arrays = []
+    structure = pickle.dumps(fits, protocol=5, buffer_callback=arrays.append)
+    return len(structure) + sum(array.raw().nbytes for array in arrays)
+
+
 RowFunction = Callable[[Encoding, Sequence[Part], Block], np.ndarray]
 
 
 @dataclass(frozen=True)
 class Model:
-    """The fits of some candidates on every resample. Their size follows from the parameters, not from the row count."""
+    """The fits of some candidates on every resample. They are measured before they are broadcast for scoring."""
 
     encodings: dict[int, Encoding]
     parts: dict[int, Sequence[Part]]
@@ -155,6 +153,7 @@ class Model:
     @cached_property
     def _shared(self) -> Broadcast:
         fits = {resample: (self.encodings[resample], parts) for resample, parts in self.parts.items()}
+        check_model_size(SparkSession.active(), measured_bytes(fits))
         return SparkSession.active().sparkContext.broadcast(fits)
 
 

@@ -19,11 +19,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from foldwise.operators.summing import Moments, Sample, size_of, sum_batches
+from foldwise.operators.summing import Moments, Sample, ValueCounts, size_of, sum_batches
 from foldwise.runtime import materialize
 
 BLOCK_SCHEMA = "unit int, block binary"
 _UPDATES_PER_CHECKPOINT = 10
+_SPARSE_SHARE = 0.05
 _ANSWER_BYTES_PER_PASS = 2**25
 
 
@@ -57,6 +58,27 @@ class Block:
         matrix.ravel()[self.cells] = self.cell_values
         return matrix
 
+    def row_scores(self, weights: np.ndarray) -> np.ndarray:
+        """``weights @ matrix.T``. A matrix of mostly zeros, as from text, is never built."""
+        if not self._is_sparse:
+            return weights @ self.matrix.T
+        rows, columns = np.divmod(self.cells, self.width)
+        sparse = [np.bincount(rows, own.take(columns) * self.cell_values, self.size) for own in weights]
+        return weights[:, : self.numbers.shape[1]] @ self.numbers.T + sparse
+
+    def column_sums(self, weights: np.ndarray) -> np.ndarray:
+        """``weights @ matrix``, likewise."""
+        if not self._is_sparse:
+            return weights @ self.matrix
+        rows, columns = np.divmod(self.cells, self.width)
+        sums = np.array([np.bincount(columns, own.take(rows) * self.cell_values, self.width) for own in weights], float)
+        sums[:, : self.numbers.shape[1]] = weights @ self.numbers
+        return sums
+
+    @property
+    def _is_sparse(self) -> bool:
+        return self.numbers.size + len(self.cells) < _SPARSE_SHARE * self.size * self.width
+
     def remembered(self, slot: str, owner: Any, compute: Callable[[], Any]) -> Any:
         """The value that ``owner`` last put into a slot of the memo, computed anew if it is gone."""
         if slot not in self.memo or self.memo[slot][0] is not owner:
@@ -85,6 +107,10 @@ def joint_moments(block: Block) -> Moments:
     return Moments.of(np.column_stack([block.matrix, block.target]))
 
 
+def value_counts(block: Block) -> tuple[ValueCounts, ...]:
+    return tuple(map(ValueCounts.of, block.numbers.T))
+
+
 def sample_rows(size: int, block: Block) -> Sample:
     return Sample.of(size, block.seed, block.matrix)
 

@@ -2,29 +2,32 @@
 
 from __future__ import annotations
 
+import logging
 import math
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 
-from foldwise.functions.arrow import to_floats
-from foldwise.functions.randomness import uniform
+from foldwise.functions.arrow import positions_by_value, to_floats
 from foldwise.functions.sql import aggregate, project, quote, rows_of, struct, text
 from foldwise.models.encoding import Encoding, Needs
 from foldwise.operators.columns import NUMBERS_AND_FLAGS, TEXT, kind_of
 from foldwise.operators.metrics import class_array
-from foldwise.runtime import collect_bounded, ship_package
+from foldwise.operators.summing import ValueCounts, sum_batches
+from foldwise.runtime import collect_bounded
 from foldwise.stack import FITTED, RESAMPLE, SEED, Stack
 
 TARGET = "_target"
 INPUTS = "_inputs"
 MAX_BINS = 255
 MAX_INDICATORS = 4096
-_EDGE_SAMPLE_ROWS = 20_000
+
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -34,7 +37,6 @@ class Design:
     stack: Stack
     encodings: dict[int, Encoding]
     classes: Sequence
-    most_fitted: int
 
     @classmethod
     def learn(cls, stack: Stack, needs: Needs = Needs(), classes: Sequence = ()) -> Design:
@@ -58,11 +60,11 @@ class Design:
         if needs.matrix and max(sum(map(len, found.levels.values())) for found in encodings.values()) > MAX_INDICATORS:
             raise ValueError(f"The text predictors have more than {MAX_INDICATORS:,} levels; pool the rare ones first.")
         if needs.max_bins and numeric:
-            edges = _bin_edges(stack, encodings, numeric, min(needs.max_bins, MAX_BINS))
+            edges = _bin_edges(stack, numeric, min(needs.max_bins, MAX_BINS))
             encodings = {
                 resample: replace(found, edges=edges.get(resample, {})) for resample, found in encodings.items()
             }
-        return cls(stack, encodings, classes, max(found.n_fitted for found in encodings.values()))
+        return cls(stack, encodings, classes)
 
     def only(self, resamples: Iterable[int]) -> Design:
         """The design of some of the resamples."""
@@ -115,6 +117,8 @@ def _encoding(blank: Encoding, tallies: list[Row], classes: Sequence) -> Encodin
     ordered_bins = {}
     for name, known in levels.items():
         if needs.max_bins and known and (needs.levels == "ordered" or len(known) > MAX_BINS):
+            if needs.levels != "ordered":
+                log.warning("%s has %d levels, too many for indicators; trees order them by outcome.", name, len(known))
             ranks = np.argsort([masses[name][level] / sizes[name][level] for level in known], kind="stable").argsort()
             ordered_bins[name] = ranks * min(len(known), needs.max_bins, MAX_BINS) // len(known)
     return replace(
@@ -129,36 +133,31 @@ def _encoding(blank: Encoding, tallies: list[Row], classes: Sequence) -> Encodin
     )
 
 
-def _bin_edges(
-    stack: Stack, encodings: dict[int, Encoding], numeric: Sequence[str], max_bins: int
-) -> dict[int, dict[str, np.ndarray]]:
-    """Bin edges from a keyed sample of bounded size. All rows are then binned by them and all are trained on."""
-    shares = {
-        resample: _EDGE_SAMPLE_ROWS / max(found.n_fitted, _EDGE_SAMPLE_ROWS) for resample, found in encodings.items()
+def _bin_edges(stack: Stack, numeric: Sequence[str], max_bins: int) -> dict[int, dict[str, np.ndarray]]:
+    """Bin edges from the value counts of all fitting rows."""
+    counts = sum_batches(project(stack.fitting_rows, [RESAMPLE, *numeric]), partial(_value_counts, numeric))
+    return {
+        resample: {name: _quantile_edges(values, max_bins) for name, values in zip(numeric, columns)}
+        for resample, columns in counts.items()
     }
-    sample = stack.fitting_rows.where(f"{uniform(SEED)} < {stack.per_resample(shares, 'double')}")
 
-    def edges_of(rows):
-        edges = [_quantile_edges(to_floats(rows[name]), max_bins) for name in numeric]
-        return pa.table({RESAMPLE: rows[RESAMPLE][:1], "edges": pa.array([edges], pa.list_(pa.list_(pa.float64())))})
 
-    ship_package(stack.rows.sparkSession)
-    by_resample = project(sample, [RESAMPLE, *numeric]).groupBy(RESAMPLE)
-    found = by_resample.applyInArrow(edges_of, f"{RESAMPLE} int, edges array<array<double>>").collect()
-    return {resample: {name: np.array(cuts) for name, cuts in zip(numeric, edges)} for resample, edges in found}
+def _value_counts(numeric: Sequence[str], rows: pa.RecordBatch) -> Iterator[tuple[int, tuple[ValueCounts, ...]]]:
+    columns = [to_floats(rows[name]) for name in numeric]
+    for resample, positions in positions_by_value(rows[RESAMPLE].to_numpy()):
+        yield resample, tuple(ValueCounts.of(values[positions]) for values in columns)
 
 
-def _quantile_edges(values: np.ndarray, max_bins: int) -> list[float]:
-    """Midpoints between neighbouring values, at quantiles that lie closer in the tails, where values are far apart.
+def _quantile_edges(values: ValueCounts, max_bins: int) -> np.ndarray:
+    """Midpoints between all neighbouring values, or if those are too many, at quantiles that lie closer in the tails.
 
     Missing values get a last bin of their own.
     """
-    distinct, counts = np.unique(values[np.isfinite(values)], return_counts=True)
-    last = [math.inf] if 0 < counts.sum() < len(values) else []
+    n_cells = len(values.counts)
+    last = [math.inf] if n_cells and values.n_missing else []
     bins = max_bins - len(last)
-    after = np.arange(len(distinct))
-    if len(distinct) > bins:
+    after = np.arange(n_cells - 1)
+    if n_cells > bins:
         shares = (1 - np.cos(np.pi * np.arange(1, bins) / bins)) / 2
-        after = np.searchsorted(np.cumsum(counts), shares * counts.sum())
-    after = np.unique(np.minimum(after, len(distinct) - 2)) if len(distinct) > 1 else after[:0]
-    return [*(distinct[after] / 2 + distinct[after + 1] / 2), *last]
+        after = np.unique(np.minimum(values.cells_at(shares), n_cells - 2))
+    return np.append(values.high[after] / 2 + values.low[after + 1] / 2, last)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -14,14 +15,15 @@ from foldwise.models.base import Learner, Share
 from foldwise.models.blocks import Block, Procedure, run_on_block, sample_rows
 from foldwise.operators.summing import Sample
 
-MAX_PASSES = 300
-SETTLED_SHARE = 0.0005
+MAX_PASSES = 1000
 _START_SAMPLE_ROWS = 2048
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class KMeans(Learner):
-    """Lloyd's algorithm on all rows, until hardly any row changes its cluster.
+    """Lloyd's algorithm on all rows, until no row changes its cluster.
 
     It starts from the best of ``restarts`` k-means++ runs on a small keyed sample. Predictions number clusters from 1.
     """
@@ -85,8 +87,10 @@ def _lloyd(position: int, centres: np.ndarray) -> Procedure:
         centres = found.means.copy()
         if not sizes.all() and farthest.priority[0] < 0:
             centres[sizes.argmin()] = farthest.rows[0]
-        elif moved <= SETTLED_SHARE * sizes.sum():
+        elif not moved:
             break
+    else:
+        log.warning("K-means stopped after %d passes, while %d rows still moved.", MAX_PASSES, moved)
     return found
 
 

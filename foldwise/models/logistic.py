@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -20,18 +21,21 @@ _NEWTON_TOLERANCE = 1e-7
 _QUASI_NEWTON_TOLERANCE = 1e-7
 _SMALLEST_SHARE = 1e-10
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class LogisticRegression(Learner):
     """Minimises the mean log loss plus penalty * (mixture * |b| + (1 - mixture) * b^2 / 2) on standardised slopes.
 
     Two classes without a penalty are fitted by Newton's method, which also gives standard errors;
-    the coefficients then describe the second class.
+    the coefficients then describe the second class. Other fits run until they converge, and warn if that takes more
+    than ``max_passes`` passes over the rows.
     """
 
     penalty: float = 0.0
     mixture: float = 1.0
-    max_passes: int = 100
+    max_passes: int = 5000
 
     @classmethod
     def procedures(cls, candidates: Sequence[LogisticRegression], share: Share) -> list[Procedure]:
@@ -110,15 +114,17 @@ def _quasi_newton(group: dict[int, LogisticRegression], shares: np.ndarray) -> P
         return loss / moments.n + (ridge[problems] * points**2).sum(axis=1) / 2, gradient + ridge[problems] * points
 
     passes = values_of(group, "max_passes")
-    best = yield from minimise(
+    best, converged = yield from minimise(
         evaluate, start.reshape(len(group), -1), penalty * mixture, passes, _QUASI_NEWTON_TOLERANCE
     )
+    if not converged.all():
+        log.warning("The fits with penalties %s did not converge.", values_of(group, "penalty")[~converged].tolist())
     return PenalisedFits(list(group), len(shares), *unscaled(best), scale)
 
 
 def _gradient_sums(n_classes: int, intercepts: np.ndarray, slopes: np.ndarray, block: Block) -> tuple[np.ndarray, ...]:
     """Per candidate: the summed log loss, and the summed errors per score, alone and times each column."""
-    scores = np.tensordot(slopes, block.matrix, axes=(2, 1)) + intercepts[:, :, None]
+    scores = block.row_scores(np.concatenate(slopes)).reshape(*intercepts.shape, -1) + intercepts[:, :, None]
     flags = class_flags(block.target, n_classes)
     if n_classes == 2:
         chances = logistic(scores)
@@ -131,4 +137,4 @@ def _gradient_sums(n_classes: int, intercepts: np.ndarray, slopes: np.ndarray, b
         normaliser = top + np.log(total)
     errors = chances - flags
     loss = normaliser.sum(axis=(1, 2)) - (scores * flags).sum(axis=(1, 2))
-    return loss, errors.sum(axis=2), np.tensordot(errors, block.matrix, axes=(2, 0))
+    return loss, errors.sum(axis=2), block.column_sums(np.concatenate(errors)).reshape(slopes.shape)

@@ -7,6 +7,7 @@ and a problem whose trial fails shortens its step while the others move on.
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import count
 
 import numpy as np
 
@@ -29,6 +30,7 @@ def minimise(
     """Minimise one problem per row of ``start``, each until a full step gains less than ``tolerance`` of its value.
 
     ``evaluate(points, problems)`` is a procedure that returns the smooth losses and gradients of those problems.
+    The result is the points, and for each whether it converged before its ``max_passes`` were used up.
     """
     point = start.copy()
     active = np.arange(len(start))
@@ -36,9 +38,12 @@ def minimise(
     history = _History(start.shape)
     loss, gradient = yield from evaluate(point, active)
     value = loss + _dot(l1, np.abs(point))
-    for passes in range(int(max_passes.max())):
+    converged = np.ones(len(start), bool)
+    for passes in count():
         slope = _steepest(point, gradient, l1)
-        active = active[(np.abs(slope[active]).max(axis=1) > GRADIENT_TOLERANCE) & (passes < max_passes[active])]
+        active = active[np.abs(slope[active]).max(axis=1) > GRADIENT_TOLERANCE]
+        converged[active] = passes < max_passes[active]
+        active = active[converged[active]]
         if not len(active):
             break
 
@@ -63,7 +68,7 @@ def minimise(
         settled = accepted & (step[active] == 1) & (gain <= tolerance * value[active])
         step[active] = np.where(accepted, 1, step[active] * _SHORTENING)
         active = active[~settled & (step[active] > _SHORTEST_STEP)]
-    return point
+    return point, converged
 
 
 def shrink(values: np.ndarray, by: np.ndarray) -> np.ndarray:

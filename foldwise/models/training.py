@@ -1,6 +1,6 @@
 """Training all candidates on all resamples.
 
-The rows of one resample, or of one shard of it, form a *unit*. Normally a unit is spread over the cluster as cached
+The rows of one resample form a *unit*. Normally a unit is spread over the cluster as cached
 blocks and every step of training is one Spark pass. Tree ensembles and large grids need thousands of such steps. When
 their units are counted and found to fit in a task, Spark instead spreads the fits: each task gets one unit and a
 piece of the candidates or trees. Both plans run the same procedures and give the same models.
@@ -19,13 +19,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql.group import GroupedData
 
 from foldwise.functions.sql import aggregate, array, derive, project
-from foldwise.models.base import SCORES, Learner, Model, Part
+from foldwise.models.base import SCORES, Learner, Model, Part, measured_bytes
 from foldwise.models.blocks import BLOCK_SCHEMA, BlockTable
 from foldwise.models.design import INPUTS, TARGET, Design
 from foldwise.models.nearest import adjust_by_neighbours
 from foldwise.models.work import CANDIDATE, UNIT, Work
 from foldwise.operators.reshape import stack_tables
-from foldwise.runtime import materialize, parallelism, rows_per_task, ship_package, shuffle_partitions
+from foldwise.runtime import check_model_size, materialize, parallelism, rows_per_task, ship_package, shuffle_partitions
 from foldwise.stack import FITTED, RESAMPLE, SEED
 
 _MIN_PARTITION_ROWS = 4096
@@ -82,20 +82,20 @@ def _assess_in_turns(work: Work, design: Design, budget: int) -> DataFrame:
 
 
 def _with_units(work: Work, design: Design, carried: Sequence[str] = ()) -> DataFrame:
-    """Fitting rows go to one shard of their resample and assessed rows to all of them."""
     ship_package(design.stack.rows.sparkSession)
-    first = design.stack.per_resample({r: i * work.shards for i, r in enumerate(work.resamples)}, "int")
-    shards = f"if({FITTED}, array(int(pmod({SEED}, {work.shards}))), sequence(0, {work.shards - 1}))"
-    sharded = derive(design.training_rows(carried), _shard=f"explode({shards})")
-    return derive(sharded, {UNIT: f"{first} + _shard"}).where(f"{UNIT} IS NOT NULL")
+    unit = design.stack.per_resample({resample: unit for unit, resample in enumerate(work.resamples)}, "int")
+    return derive(design.training_rows(carried), {UNIT: unit}).where(f"{UNIT} IS NOT NULL")
 
 
 def _parts_from_passes(work: Work, design: Design) -> Iterator[tuple[int, Part]]:
     procedures = [(unit, procedure) for unit in range(work.n_units) for procedure in work.procedures(unit)]
+    n_bytes = 0
     with _block_table(work, design) as blocks:
         for wave in batched(procedures, _ENSEMBLE_PROCEDURES_AT_ONCE if work.takes_many_passes else len(procedures)):
-            trained = zip(wave, blocks.run(wave))
-            yield from ((work.resample_of(unit), part) for (unit, _), part in trained if part is not None)
+            parts = blocks.run(wave)
+            n_bytes += measured_bytes(parts)
+            check_model_size(design.stack.rows.sparkSession, n_bytes)
+            yield from ((work.resample_of(unit), part) for (unit, _), part in zip(wave, parts) if part is not None)
 
 
 def _block_table(work: Work, design: Design) -> BlockTable:
@@ -121,13 +121,15 @@ def _by_task(work: Work, rows: DataFrame) -> GroupedData:
 
 
 def _parts_from_tasks(work: Work, design: Design) -> Iterator[tuple[int, Part]]:
-    def train(key, rows):
-        parts = pa.array([pickle.dumps(part) for part in work.train_task(key[0].as_py(), rows)], pa.binary())
-        return pa.table({RESAMPLE: pa.repeat(rows[RESAMPLE][0], len(parts)), "part": parts})
+    def train(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(list(batches))
+        for part in work.train_task(key[0].as_py(), rows):
+            yield pa.record_batch({RESAMPLE: pa.repeat(rows[RESAMPLE][0], 1), "part": [pickle.dumps(part)]})
 
     tasks = _by_task(work, _with_units(work, design).where(FITTED))
-    trained = tasks.applyInArrow(train, f"{RESAMPLE} int, part binary").toArrow()
-    return ((resample.as_py(), pickle.loads(part.as_buffer())) for resample, part in zip(*trained.columns))
+    trained = materialize(tasks.applyInArrow(train, f"{RESAMPLE} int, part binary"))
+    check_model_size(trained.sparkSession, aggregate(trained, size="coalesce(sum(length(part)), 0)").first().size)
+    return ((resample, pickle.loads(part)) for resample, part in trained.toLocalIterator())
 
 
 def _assess_in_tasks(work: Work, design: Design, carried: Sequence[str]) -> DataFrame:

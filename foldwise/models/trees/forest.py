@@ -18,13 +18,10 @@ from foldwise.functions.randomness import DEFAULT_SEED, poisson_weights, stream_
 from foldwise.models.base import Learner, Share, all_classes, class_flags, grouped, values_of
 from foldwise.models.blocks import Block, Procedure
 from foldwise.models.encoding import Encoding, Needs
-from foldwise.models.trees.growth import MAX_DEPTH, Limits, ensemble_bytes, grow, precision_for
+from foldwise.models.trees.growth import UNLIMITED_DEPTH, Limits, ensemble_bytes, grow
 from foldwise.models.trees.layout import Layout
 from foldwise.models.trees.nodes import Trees
 
-BAGGING_SHARD_ROWS = 400_000
-# By default a forest on n rows deals them into sqrt(n / SHARD_SCALE) shards, so shards grow in size and in number.
-SHARD_SCALE = 400
 _ENTRIES_PER_BATCH = 250_000
 _NODE_BINS_PER_BATCH = 15_000_000
 
@@ -34,17 +31,15 @@ class TreeAverage(Learner):
     """The mean of ``trees`` independently grown trees.
 
     Nodes with fewer than ``min_n`` rows do not split, nor do those that would gain less than ``cost_complexity`` of
-    the root's impurity, and no split leaves fewer than ``min_leaf`` rows on a side. Rows are dealt into ``row_shards``
-    random shards and each tree takes a Poisson bootstrap of one of them. By default a shard has up to
-    ``BAGGING_SHARD_ROWS`` rows, but there are never more shards than trees.
+    the root's impurity, and no split leaves fewer than ``min_leaf`` rows on a side. Every tree takes its own
+    Poisson bootstrap of all rows.
     """
 
     trees: int = 1
     min_n: int = 2
     min_leaf: int = 1
-    tree_depth: int = MAX_DEPTH
+    tree_depth: int = UNLIMITED_DEPTH
     cost_complexity: float = 0.0
-    row_shards: int | None = None
     levels: str = "ordered"
     max_bins: int = 64
     seed: int = DEFAULT_SEED
@@ -55,30 +50,17 @@ class TreeAverage(Learner):
     def needs(self) -> Needs:
         return Needs(matrix=False, max_bins=self.max_bins, levels=self.levels)
 
-    @property
-    def row_handling(self) -> tuple:
-        return self.needs, self.row_shards
-
     def predictors_per_split(self, n_predictors: int) -> int:
         return n_predictors
 
-    def usual_shards(self, n_rows: int) -> int:
-        return max(math.ceil(n_rows / BAGGING_SHARD_ROWS), 1)
-
     def model_bytes(self, encoding: Encoding) -> int:
-        rows = encoding.n_fitted / min(self.row_shards or self.usual_shards(encoding.n_fitted), self.trees)
-        return ensemble_bytes(self.trees, self.tree_depth, 2 * rows / max(self.min_n, 2))
+        return ensemble_bytes(self.trees, self.tree_depth, 2 * encoding.n_fitted / max(self.min_n, 2))
 
     @classmethod
     def joint_bytes(cls, candidates: Sequence[TreeAverage], encoding: Encoding) -> int:
         groups = _sharing_trees(candidates, Layout.of(encoding))
         return sum(max(candidate.model_bytes(encoding) for candidate in group.values()) for group in groups)
 
-    @classmethod
-    def shards(cls, candidates: Sequence[TreeAverage], n_rows: int) -> int:
-        wanted = candidates[0].row_shards or candidates[0].usual_shards(n_rows)
-        return min(wanted, *(candidate.trees for candidate in candidates))
-
     @classmethod
     def takes_many_passes(cls, candidates: Sequence[TreeAverage]) -> bool:
         return any(candidate.trees > 1 for candidate in candidates)
@@ -115,11 +97,7 @@ class BaggedTrees(TreeAverage):
 
 @dataclass(frozen=True)
 class RandomForest(TreeAverage):
-    """Many trees on bootstrap samples, each split choosing among ``mtry`` random predictors.
-
-    The number of shards grows with the rows, so all rows are used while the cost grows far slower than rows times
-    trees. ``row_shards=1`` gives the classical forest.
-    """
+    """Many trees on bootstrap samples, each split choosing among ``mtry`` random predictors."""
 
     trees: int = 500
     min_n: int = 10
@@ -129,9 +107,6 @@ class RandomForest(TreeAverage):
     def predictors_per_split(self, n_predictors: int) -> int:
         return min(self.mtry or max(math.isqrt(n_predictors), 1), n_predictors)
 
-    def usual_shards(self, n_rows: int) -> int:
-        return max(math.isqrt(n_rows // SHARD_SCALE), 1)
-
 
 def _sharing_trees(candidates: Sequence[TreeAverage], layout: Layout) -> list[dict[int, TreeAverage]]:
     return grouped(candidates, lambda c: (c.predictors_per_split(layout.n_predictors), c.min_leaf, c.seed))
@@ -210,9 +185,9 @@ class TreeBatch:
 
 
 def _batches(group: dict[int, TreeAverage], layout: Layout, share: Share) -> Iterator[np.ndarray]:
-    """The numbers of this shard's trees, in batches whose rows and histograms stay cache-sized."""
-    numbers = np.arange(share.shard, values_of(group, "trees").max(), share.shards)
-    rows = share.encoding.n_fitted / share.shards
+    """The numbers of the trees, in batches whose rows and histograms stay cache-sized."""
+    numbers = np.arange(values_of(group, "trees").max())
+    rows = share.encoding.n_fitted
     node_bins = rows / max(values_of(group, "min_n").min(), 2) * len(layout.column) * max(share.encoding.n_classes, 2)
     size = max(min(_ENTRIES_PER_BATCH / rows, _NODE_BINS_PER_BATCH / node_bins), 1)
     return iter(np.array_split(numbers, math.ceil(len(numbers) / size)))
@@ -224,33 +199,29 @@ class _Bootstrap:
 
     seeds: np.ndarray | None
     targets: _Targets
-    precision: type
 
     def __call__(self, block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         weights = np.ones((1, block.size), np.uint8) if self.seeds is None else poisson_weights(self.seeds, block.seed)
         drawn = np.flatnonzero(weights > 0)
         tree, row = np.divmod(drawn, block.size)
-        return tree, row, self.targets.channels(block).astype(self.precision).take(row, axis=1) * weights.take(drawn)
+        return tree, row, self.targets.channels(block).take(row, axis=1) * weights.take(drawn)
 
 
 def _grow_batch(group: dict[int, TreeAverage], numbers: np.ndarray, layout: Layout, share: Share) -> Procedure:
     users = {position: candidate for position, candidate in group.items() if candidate.trees > numbers[0]}
     first = next(iter(users.values()))
     targets = _Targets.of(share.encoding)
-    rows = share.encoding.n_fitted / share.shards
     sizes, min_n, depths = (values_of(users, name) for name in ("trees", "min_n", "tree_depth"))
-    min_gain = values_of(users, "cost_complexity") * targets.impurity_per_row * rows
+    min_gain = values_of(users, "cost_complexity") * targets.impurity_per_row * share.encoding.n_fitted
     limits = Limits(
         max_depth=depths.max(),
         mtry=first.predictors_per_split(layout.n_predictors),
-        ensemble_size=sizes.max(),
         min_split_weight=min_n.min(),
         min_child_weight=first.min_leaf,
         min_gain=min_gain.min(),
         class_flags=bool(targets.class_shares),
     )
     seeds = stream_seeds(first.seed, numbers)
-    precision = precision_for(rows, limits.class_flags) if first.bootstrap else np.float64
-    entries = _Bootstrap(seeds if first.bootstrap else None, targets, precision)
+    entries = _Bootstrap(seeds if first.bootstrap else None, targets)
     trees = yield from grow(layout, stream_seeds(seeds, 0), limits, entries)
     return TreeBatch(list(users), trees, targets, np.searchsorted(numbers, sizes), sizes, min_n, depths, min_gain)

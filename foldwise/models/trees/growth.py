@@ -19,11 +19,8 @@ from foldwise.models.blocks import Block, Procedure
 from foldwise.models.trees.layout import PREDICTOR_ORDERS, Layout
 from foldwise.models.trees.nodes import Trees
 
-MAX_DEPTH = 30
-# An ensemble splits at most this many nodes per level over all its trees, and one tree at most MAX_TREE_WIDTH.
-# That bounds the size of histograms and models whatever the number of rows.
-MAX_ENSEMBLE_WIDTH = 2**22
-MAX_TREE_WIDTH = 2**14
+UNLIMITED_DEPTH = np.iinfo(np.int16).max
+MAX_LEVEL_BYTES = 2**30
 
 _ORDER_SHIFT = np.uint64(65 - PREDICTOR_ORDERS.bit_length())
 _BYTES_PER_NODE = 40
@@ -41,7 +38,6 @@ class Limits:
 
     max_depth: ArrayLike
     mtry: ArrayLike
-    ensemble_size: ArrayLike = 1
     min_split_weight: ArrayLike = 0
     min_child_weight: ArrayLike = 1
     min_gain: ArrayLike = 0
@@ -51,15 +47,10 @@ class Limits:
 
 def ensemble_bytes(trees: int, depth: int, leaves_by_rows: float) -> int:
     """About the most bytes that trees can take, given how many leaves their rows allow."""
-    leaves = min(2 ** min(depth, MAX_DEPTH), leaves_by_rows, 2 * min(MAX_ENSEMBLE_WIDTH // trees, MAX_TREE_WIDTH))
+    leaves = min(2 ** min(int(depth), 64), leaves_by_rows)
     return int(trees * (2 * leaves + 1) * _BYTES_PER_NODE)
 
 
-def precision_for(n_rows: float, whole_numbers: bool = False) -> type:
-    """Single precision is faster. It adds up a million counts exactly, but only some thousand fractions well."""
-    return np.float32 if n_rows <= (2**20 if whole_numbers else 2**13) else np.float64
-
-
 def grow(layout: Layout, seeds: np.ndarray, limits: Limits, entries: Entries) -> Procedure:
     """Grow one tree per seed, asking for one set of histograms per level.
 
@@ -69,7 +60,7 @@ def grow(layout: Layout, seeds: np.ndarray, limits: Limits, entries: Entries) ->
     ask = partial(_histograms, entries, layout)
     left = yield partial(ask, None, np.arange(len(seeds)))
     trees = Trees.leaves(0, np.arange(len(seeds), dtype=np.int32), 0, layout.node_totals(left).T.copy())
-    rules = _Rules(limits, trees.totals[:, 0], layout.n_predictors)
+    rules = _Rules(limits, len(seeds), layout.n_predictors)
     nodes = rules.may_split(trees).nonzero()[0]
     left = left.take(nodes, axis=1)
     seeds = seeds[nodes]
@@ -94,6 +85,8 @@ def grow(layout: Layout, seeds: np.ndarray, limits: Limits, entries: Entries) ->
         if not len(pairs):
             break
         pairs = pairs[(heavy_grows.view(np.int8) - light_grows)[pairs].argsort(kind="stable")]
+        if 2 * len(pairs) * left[:, 0].nbytes > MAX_LEVEL_BYTES:
+            raise ValueError(f"A tree level of {2 * len(pairs):,} nodes is too wide; raise min_n or lower tree_depth.")
         light = slice(np.count_nonzero(light_grows))
         heavy = slice(len(pairs) - np.count_nonzero(heavy_grows), None)
         light_left = yield partial(ask, trees, pairs)
@@ -111,16 +104,14 @@ def grow(layout: Layout, seeds: np.ndarray, limits: Limits, entries: Entries) ->
 class _Rules:
     """``Limits`` spelled out per tree."""
 
-    def __init__(self, limits: Limits, root_weight: np.ndarray, n_predictors: int):
-        each = partial(np.full, len(root_weight))
+    def __init__(self, limits: Limits, n_trees: int, n_predictors: int):
+        each = partial(np.full, n_trees)
         self.class_flags = limits.class_flags
-        self.max_depth = each(np.minimum(limits.max_depth, MAX_DEPTH))
+        self.max_depth = each(limits.max_depth)
         self.mtry = each(np.minimum(limits.mtry, n_predictors)).astype(np.int16)
         self.min_gain = each(np.maximum(limits.min_gain, _NEGLIGIBLE_GAIN))
-        self.min_child_weight = each(np.maximum(limits.min_child_weight, _MIN_WEIGHT)).astype(root_weight.dtype)
-        width = np.minimum(MAX_ENSEMBLE_WIDTH // np.asarray(limits.ensemble_size), MAX_TREE_WIDTH)
-        within_width = np.where(2.0 ** (self.max_depth - 1) > width, root_weight / width, 0)
-        self.min_split_weight = np.maximum(np.maximum(limits.min_split_weight, within_width), 2 * self.min_child_weight)
+        self.min_child_weight = each(np.maximum(limits.min_child_weight, _MIN_WEIGHT))
+        self.min_split_weight = np.maximum(limits.min_split_weight, 2 * self.min_child_weight)
 
     def may_split(self, level: Trees) -> np.ndarray:
         weight = level.totals[:, 0]

@@ -31,13 +31,13 @@ class Trees:
     def leaves(cls, first_node: int, tree: np.ndarray, depth: int, totals: np.ndarray) -> Trees:
         n = len(tree)
         unsplit = [np.zeros(n, kind) for kind in (totals.dtype, np.int16, np.uint8, np.uint8)]
-        return cls(tree, np.full(n, depth, np.int8), totals, *unsplit, np.arange(first_node - 1, first_node + n - 1))
+        return cls(tree, np.full(n, depth, np.int16), totals, *unsplit, np.arange(first_node - 1, first_node + n - 1))
 
     def extended(self, level: Trees) -> Trees:
         return Trees(*map(np.concatenate, zip(vars(self).values(), vars(level).values())))
 
     def first_node_at(self, depth: int) -> int:
-        return int(self.depth.searchsorted(np.int8(depth)))
+        return int(self.depth.searchsorted(np.int16(depth)))
 
     def column_starts(self, codes: np.ndarray) -> np.ndarray:
         return self.column * np.intp(codes.shape[1])
@@ -69,9 +69,8 @@ class Trees:
             deep = node >= self.first_node_at(depth)
             if np.count_nonzero(deep) < 0.6 * len(node):
                 leaf[moving], keep = node, deep.nonzero()[0]
-                node, row, moving = node.take(keep), row.take(keep), keep if len(node) == len(leaf) else moving.take(
-                    keep
-                )
+                moving = keep if len(node) == len(leaf) else moving.take(keep)
+                node, row = node.take(keep), row.take(keep)
             if not len(node):
                 break
         leaf[moving] = node

@@ -32,11 +32,10 @@ _SUM_GRID = 2.0**40
 
 @dataclass(frozen=True)
 class Work:
-    """The units to train. Unit u is shard u % shards of the (u // shards)-th resample that has fitting rows."""
+    """The units to train. Unit u is the u-th resample that has fitting rows."""
 
     candidates: Sequence[Learner]
     encodings: dict[int, Encoding]
-    shards: int
     pieces: int
     task_rows: float
 
@@ -47,8 +46,7 @@ class Work:
         encodings = {resample: found for resample, found in design.encodings.items() if found.n_fitted}
         width = max((family.values_per_row(candidates, found) for found in encodings.values()), default=0)
         task_rows = rows_per_task(spark) / max(width / _VALUES_PER_TASK_ROW, 1)
-        shards = family.shards(candidates, design.most_fitted)
-        return cls(list(candidates), encodings, shards, _pieces(len(encodings) * shards, parallelism(spark)), task_rows)
+        return cls(list(candidates), encodings, _pieces(len(encodings), parallelism(spark)), task_rows)
 
     @property
     def family(self) -> type[Learner]:
@@ -60,7 +58,7 @@ class Work:
 
     @property
     def n_units(self) -> int:
-        return len(self.encodings) * self.shards
+        return len(self.encodings)
 
     @property
     def takes_many_passes(self) -> bool:
@@ -68,13 +66,13 @@ class Work:
 
     @property
     def trains_in_tasks(self) -> bool:
-        sizes = [encoding.n_fitted / self.shards for encoding in self.encodings.values()]
+        sizes = [encoding.n_fitted for encoding in self.encodings.values()]
         return self.takes_many_passes and max(sizes, default=math.inf) <= self.task_rows
 
     @property
     def scores_in_tasks(self) -> bool:
-        """Whether the assessed rows are so few that every shard can have a copy."""
-        few = all(encoding.n_assessed * self.shards <= self.task_rows for encoding in self.encodings.values())
+        """Whether the assessed rows are so few that every task of their unit can have a copy."""
+        few = all(encoding.n_assessed <= self.task_rows for encoding in self.encodings.values())
         return self.trains_in_tasks and few and not any(c.adjusting_neighbours for c in self.candidates)
 
     def resample_bytes(self, candidates: Sequence[Learner]) -> int:
@@ -94,14 +92,13 @@ class Work:
         return [f"_output_{i}" for i in range(self.encoding_of(0).n_outputs)]
 
     def resample_of(self, unit: int) -> int:
-        return self.resamples[unit // self.shards]
+        return self.resamples[unit]
 
     def encoding_of(self, unit: int) -> Encoding:
         return self.encodings[self.resample_of(unit)]
 
     def procedures(self, unit: int) -> list[Procedure]:
-        share = Share(self.encoding_of(unit), unit % self.shards, self.shards, self.pieces)
-        return self.family.procedures(self.candidates, share)
+        return self.family.procedures(self.candidates, Share(self.encoding_of(unit), self.pieces))
 
     def block_of(self, unit: int, rows: pa.Table) -> Block:
         encoding = self.encoding_of(unit)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from foldwise.runtime import ship_package
 
 FAN_IN = 16
+MAX_VALUE_CELLS = 4096
 _SCHEMA = "key bigint, source int, sums binary"
 
 Summariser = Callable[[pa.RecordBatch], Iterable[tuple[int, Any]]]
@@ -125,3 +126,44 @@ class Sample:
 
     def __add__(self, other: Sample) -> Sample:
         return Sample.of(self.size, np.append(self.priority, other.priority), np.vstack([self.rows, other.rows]))
+
+
+@dataclass(frozen=True)
+class ValueCounts:
+    """The distribution of a column over all its rows, as ascending cells with their count, lowest and highest value.
+
+    Up to ``MAX_VALUE_CELLS`` distinct values, each is a cell. Beyond that, values share a cell when they agree but for
+    their ``dropped_bits`` last bits, as few as the limit allows. The cells do not depend on how the rows are split up.
+    """
+
+    counts: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+    n_missing: int
+    dropped_bits: int = 0
+
+    @classmethod
+    def of(cls, values: np.ndarray) -> ValueCounts:
+        distinct, counts = np.unique(values[np.isfinite(values)] + 0.0, return_counts=True)
+        return cls(counts, distinct, distinct, len(values) - counts.sum())._merged()
+
+    def __add__(self, other: ValueCounts) -> ValueCounts:
+        order = np.argsort(np.append(self.low, other.low))
+        cells = (np.append(getattr(self, name), getattr(other, name))[order] for name in ("counts", "low", "high"))
+        dropped_bits = max(self.dropped_bits, other.dropped_bits)
+        return ValueCounts(*cells, self.n_missing + other.n_missing, dropped_bits)._merged()
+
+    def cells_at(self, shares: np.ndarray) -> np.ndarray:
+        """The cells in which the given shares of the known values are reached."""
+        return np.searchsorted(np.cumsum(self.counts), shares * self.counts.sum())
+
+    def _merged(self) -> ValueCounts:
+        if not len(self.counts):
+            return self
+        bits = self.low.view(np.uint64)
+        changes, dropped_bits = bits[1:] ^ bits[:-1], self.dropped_bits
+        if len(changes) >= MAX_VALUE_CELLS:
+            dropped_bits = max(dropped_bits, int(np.sort(changes)[-MAX_VALUE_CELLS]).bit_length())
+        starts = np.append(0, np.flatnonzero(changes >> dropped_bits) + 1)
+        counts, high = np.add.reduceat(self.counts, starts), np.maximum.reduceat(self.high, starts)
+        return ValueCounts(counts, self.low[starts], high, self.n_missing, dropped_bits)

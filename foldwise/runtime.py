@@ -16,8 +16,10 @@ from pyspark import SparkFiles, inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 
 ROWS_PER_TASK_SETTING = "spark.foldwise.rowsPerTask"
+MODEL_BYTES_SETTING = "spark.foldwise.maxModelBytes"
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 DEFAULT_ROWS_PER_TASK = 1_000_000
+DEFAULT_MODEL_BYTES = 2**31
 MAX_COLLECTED_ROWS = 1_000_000
 MAX_CONCURRENT_JOBS = 8
 
@@ -49,6 +51,16 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
 
 
+def check_model_size(spark: SparkSession, n_bytes: int) -> None:
+    """Refuse to gather or broadcast a model that is too large. No model is ever made smaller to fit."""
+    limit = int(spark.conf.get(MODEL_BYTES_SETTING, str(DEFAULT_MODEL_BYTES)))
+    if n_bytes > limit:
+        raise ValueError(
+            f"The model takes at least {n_bytes:,} bytes, but {MODEL_BYTES_SETTING} is {limit:,}. "
+            "Raise that, or use fewer trees or larger nodes."
+        )
+
+
 def parallelism(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 

@@ -40,9 +40,13 @@ class Resampling:
 
     @classmethod
     def folds(
-        cls, train: DataFrame, key: str, count: int = 10, strata: Sequence[
-            str
-        ] = (), repeats: int = 1, seed: int = DEFAULT_SEED
+        cls,
+        train: DataFrame,
+        key: str,
+        count: int = 10,
+        strata: Sequence[str] = (),
+        repeats: int = 1,
+        seed: int = DEFAULT_SEED,
     ) -> Resampling:
         """Cross-validation; each of the ``repeats`` deals new folds."""
         columns = [f"_fold_{repeat}" for repeat in range(repeats)]
@@ -111,7 +115,7 @@ class Resampling:
         alike = {}
         for number, candidate in numbered.items():
             variant = workflow.with_parameters(candidate)
-            alike.setdefault(repr((variant.steps, variant.learner.row_handling)), {})[number] = variant
+            alike.setdefault(repr((variant.steps, variant.learner.needs)), {})[number] = variant
 
         def try_together(variants: dict[int, Workflow]) -> Trials:
             predictions = self._predict(variants, resamples)

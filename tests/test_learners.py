@@ -18,6 +18,7 @@ from foldwise.models.network import NeuralNetwork
 from foldwise.models.trees.boosting import BoostedTrees
 from foldwise.models.trees.forest import BaggedTrees, DecisionTree, RandomForest
 from foldwise.models.trees.rules import RuleCommittees
+from foldwise.runtime import MODEL_BYTES_SETTING
 from foldwise.selection import explain
 from foldwise.selection.workflow import Workflow
 from foldwise.sources.model_store import load_model, save_model
@@ -48,7 +49,7 @@ def name_of(value) -> str:
     [
         (DecisionTree(cost_complexity=1e-4, min_n=5), 0.8),
         (BaggedTrees(), 0.6),
-        (RandomForest(trees=100, mtry=3, min_n=5, row_shards=2), 0.65),
+        (RandomForest(trees=100, mtry=3, min_n=5), 0.65),
         (BoostedTrees(trees=200, tree_depth=3, row_share=0.7), 0.5),
         (HingeRegression(), 0.35),
         (HingeRegression(degree=2, bags=5), 0.35),
@@ -79,7 +80,7 @@ def test_classifiers_separate_three_bands(spark, learner):
 @pytest.mark.parametrize(
     "learner, outcome",
     [
-        (RandomForest(trees=6, tree_depth=5, row_shards=2), "band"),
+        (RandomForest(trees=6, tree_depth=5), "band"),
         (BoostedTrees(trees=11, tree_depth=2, row_share=0.8, mtry=3), "high"),
         (RuleCommittees(committees=2, max_rules=4, neighbours=3), "y"),
     ],
@@ -233,3 +234,46 @@ def test_importance_puts_noise_last(spark):
         explain.gain_importance(fitted), explain.permutation_importance(fitted, frame(spark, TEST), "rmse")
     ):
         assert list(rows_of(ranking, "rank").predictor) == ["a", "b", "kind", "noise"]
+
+
+def grown_trees(fitted) -> list:
+    return [trees for part in fitted.model.whole_fit for trees in part.tree_batches]
+
+
+def test_every_tree_of_a_forest_takes_a_bootstrap_of_all_rows(spark):
+    batches = grown_trees(fit(spark, RandomForest(trees=16), rows=planted_rows(20_000)))
+    roots = np.concatenate([trees.totals[trees.depth == 0, 0] for trees in batches])
+    assert len(set(roots)) > 10
+    assert_close(roots, [20_000] * 16, rtol=0.03)
+
+
+def test_the_node_size_holds_in_a_large_table(spark):
+    (trees,) = grown_trees(fit(spark, BaggedTrees(trees=1, min_n=10, max_bins=32), rows=planted_rows(200_000)))
+    assert trees.totals[trees.span > 0, 0].min() == 10
+
+
+def test_a_tree_finds_flags_that_few_of_many_rows_have(spark):
+    flags = [f"flag_{n}" for n in range(6)]
+    marks = (f"int(id % 40000 = {n + 1}) AS {name}" for n, name in enumerate(flags))
+    rows = spark.range(400_000).selectExpr("id", *marks, "if(id % 40000 BETWEEN 1 AND 6, 1000D, 0D) AS y")
+    assert Workflow("id", "y", flags, DecisionTree()).fit(rows).transform(rows).where("abs(pred - y) > 1e-6").isEmpty()
+
+
+@pytest.mark.parametrize("learner", [BaggedTrees(tree_depth=2), LinearRegression()], ids=name_of)
+def test_a_model_over_the_size_limit_is_refused(spark, learner):
+    spark.conf.set(MODEL_BYTES_SETTING, 500)
+    try:
+        with pytest.raises(ValueError, match=MODEL_BYTES_SETTING):
+            predicted(spark, fit(spark, learner))
+    finally:
+        spark.conf.unset(MODEL_BYTES_SETTING)
+
+
+def test_the_weakest_multinomial_penalty_is_fitted_to_optimality(spark, caplog):
+    rows, penalty = TRAIN.assign(twin=TRAIN.b + 0.1 * TRAIN.a.abs()), 1e-5
+    fitted = fit(spark, LogisticRegression(penalty), "band", rows, [*NUMBERS, "twin"])
+    errors = pd.get_dummies(rows.band).to_numpy() - predicted(spark, fitted, rows)
+    assert np.abs(errors.T @ plain.standardised(rows[[*NUMBERS, "twin"]]).to_numpy()).max() / len(rows) < penalty + 1e-4
+    assert "converge" not in caplog.text
+    fit(spark, LogisticRegression(penalty, max_passes=2), "band")
+    assert "did not converge" in caplog.text

@@ -31,7 +31,7 @@ ROWS = planted_rows(400).assign(fold=np.arange(400) % 2 + 1)
     [
         (LinearRegression(), regular_grid(penalty=[0.3, 0.0], deg_free=[1, 4])),
         (DecisionTree(), regular_grid(cost_complexity=[0.01, 0.0], tree_depth=[4, 9], min_n=[25, 2])),
-        (RandomForest(row_shards=2), regular_grid(trees=[5, 20], min_n=[30, 2])),
+        (RandomForest(), regular_grid(trees=[5, 20], min_n=[30, 2])),
         (BoostedTrees(row_share=0.5, min_n=10), regular_grid(trees=[4, 9], tree_depth=[2, 4], mtry=[2, 3])),
         (RuleCommittees(), regular_grid(committees=[2, 3], neighbours=[1, 4])),
         (HingeRegression(), regular_grid(max_terms=[3, 9])),

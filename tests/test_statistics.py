@@ -8,6 +8,7 @@ import pytest
 
 from foldwise.operators import bootstrap, correlation, density, metrics, regression, smoothing
 from foldwise.operators.wide_components import WideComponents
+from foldwise.operators.summing import MAX_VALUE_CELLS, ValueCounts
 from tests.support import brute_force as plain
 from tests.support.brute_force import assert_close
 from tests.support.tables import frame, rows_of, tuples_of
@@ -129,3 +130,14 @@ def test_multiclass_kappa_and_mcc_reduce_to_the_two_class_ones(spark):
     general = metrics.macro_metrics(metrics.confusion_matrix(table, "truth", "guess", [False, True])).first()
     binary = metrics.two_class_metrics(table, "truth", "guess").first()
     assert_close([general.kappa, general.mcc], [binary.kappa, binary.mcc])
+
+
+def test_value_counts_are_the_same_however_the_rows_are_split():
+    random = np.random.default_rng(0)
+    values = random.permutation([*random.normal(size=50_000), *[7.0] * 20_000, 1e300, -0.0, 0.0, np.nan, np.inf])
+    whole = ValueCounts.of(values)
+    merged = sum(map(ValueCounts.of, np.array_split(values, 37)), ValueCounts.of(values[:0]))
+    assert all(np.array_equal(a, b) for a, b in zip(vars(whole).values(), vars(merged).values()))
+    assert whole.n_missing == 2 and 2000 < len(whole.counts) <= MAX_VALUE_CELLS
+    shares = np.arange(1, 20) / 20
+    np.testing.assert_allclose(whole.low[whole.cells_at(shares)], np.nanquantile(values, shares), atol=0.02)
