@@ -3,10 +3,11 @@ from __future__ import annotations
 import inspect
 from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow.parquet as pq
 import pytest
 
 from foldwise.plans.catalog import all_jobs
-from tests.support.job_runs import CLEAN, ROUGH, ROUGH_AND_TIGHT, Request, Run
+from tests.support.job_runs import CLEAN, LONGER, LONGER_ROWS, ROUGH, ROUGH_AND_TIGHT, Request, Run
 
 JOBS_AT_ONCE = 4
 
@@ -15,7 +16,11 @@ JOBS_AT_ONCE = 4
 def started_runs(request, spark, tight_spark, data_root, rough_dir, tmp_path_factory):
     """Starts the runs that the selected tests ask for, a few at a time because one cannot fill the cores."""
     other_tables = request.config.getoption("--tables")
+    longer_dir = tmp_path_factory.mktemp("longer")
+    for name, n_rows in LONGER_ROWS.items():
+        pq.write_table(pq.read_table(data_root / f"sf0.1/{name}.parquet")[:n_rows], longer_dir / f"{name}.parquet")
     places = {
+        LONGER: (spark, str(longer_dir)),
         CLEAN: (spark, other_tables or str(data_root / "sf0.01")),
         ROUGH: (spark, rough_dir),
         ROUGH_AND_TIGHT: (tight_spark, rough_dir),
@@ -31,7 +36,7 @@ def started_runs(request, spark, tight_spark, data_root, rough_dir, tmp_path_fac
         result = job(session, data_dir, **outputs, **dict(wanted.arguments))
         table = result.toArrow()
         plan = result._jdf.queryExecution().sparkPlan().toString()
-        return Run(wanted.job, data_dir, output_dir, table, plan)
+        return Run(wanted.job, data_dir, output_dir, table, plan, wanted.tables)
 
     pool = ThreadPoolExecutor(JOBS_AT_ONCE)
     futures = {}

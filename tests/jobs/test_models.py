@@ -1,4 +1,7 @@
-"""Modelling jobs: exact splits, consistent outputs, the promised reports, and held-out accuracy where rows suffice."""
+"""Modelling jobs: exact splits, consistent outputs, the promised reports, and held-out accuracy.
+
+The largest searches run in full on the small damaged tables, and with fewer trees on tables long enough to judge them.
+"""
 
 from __future__ import annotations
 
@@ -7,13 +10,16 @@ import json
 import numpy as np
 import pandas as pd
 
+from foldwise.models.trees.boosting import BoostedTrees
+from foldwise.models.trees.forest import RandomForest
 from foldwise.plans.catalog import sql_definitions
 from foldwise.plans.crashes import SCENE
-from foldwise.plans.house_models import ELASTIC_NET
+from foldwise.plans.house_models import ELASTIC_NET, family_candidates, with_predictor_sets
+from foldwise.plans.houses import FEATURES, all_houses
 from tests.support import brute_force as plain
 from tests.support.brute_force import assert_close, finite
-from tests.support.job_runs import CLEAN, ROUGH, runs
-from tests.support.tables import run_sql
+from tests.support.job_runs import CLEAN, LONGER, ROUGH, ROUGH_AND_TIGHT, requests_for, runs, runs_of
+from tests.support.tables import read_input, rows_of, run_sql
 
 BOTH = (CLEAN, ROUGH)
 
@@ -22,21 +28,24 @@ def defined_by_sql(run, job: str) -> pd.DataFrame:
     return run_sql(run.data_dir, sql_definitions()[job]).to_pandas()
 
 
-def assert_classifies(rows: pd.DataFrame, is_event: pd.Series, auc_above: float, from_test_rows: int) -> None:
+def assert_classifies(run, is_event: pd.Series, auc_above: float, from_test_rows: int) -> None:
+    rows = run.rows
     plain.assert_three_quarters_train(rows.split == "train", is_event)
     assert rows.iloc[:, 0].is_unique and rows.prob.between(0, 1).all()
     test = rows.split == "test"
-    assert plain.auc(is_event[test], rows.prob[test]) > (auc_above if test.sum() >= from_test_rows else 0.4)
+    assert plain.auc(is_event, rows.prob) > 0.6
+    assert not run.is_judged(test.sum(), from_test_rows) or plain.auc(is_event[test], rows.prob[test]) > auc_above
 
 
-def assert_classifies_bands(rows: pd.DataFrame, auc_above: float) -> None:
+def assert_classifies_bands(run, auc_above: float) -> None:
+    rows = run.rows
     classes = sorted(rows.price_range.unique())
     chances = np.vstack(rows.probs)
     test = rows[rows.split == "test"]
     plain.assert_three_quarters_train(rows.split == "train", rows.price_range)
     assert_close(chances.sum(axis=1), 1)
     assert chances.shape[1] == len(classes) and (np.array(classes)[chances.argmax(axis=1)] == rows.pred_class).all()
-    assert len(test) < 400 or plain.hand_till(test.price_range, test.probs, classes) > auc_above
+    assert not run.is_judged(len(test), 400) or plain.hand_till(test.price_range, test.probs, classes) > auc_above
 
 
 def assert_best_is_reported(run, candidates: pd.DataFrame, metric: str, parameters: list[str]) -> None:
@@ -45,10 +54,10 @@ def assert_best_is_reported(run, candidates: pd.DataFrame, metric: str, paramete
     assert_close(chosen["mean"].item(), scored["mean"].min() if metric == "rmse" else scored["mean"].max())
 
 
-@runs("crash_injury_bagged_trees", on=BOTH)
+@runs("crash_injury_bagged_trees", on=[*BOTH, ROUGH_AND_TIGHT])
 def test_injury_model(run):
     assert sorted(run.rows.crash_id) == sorted(defined_by_sql(run, "crash_window_extract").crash_id)
-    assert_classifies(run.rows, run.rows.injuries == "injuries", 0.8, 2000)
+    assert_classifies(run, run.rows.injuries == "injuries", 0.8, 2000)
     assert ((run.rows.prob >= 0.5) == (run.rows.pred_class == "injuries")).all()
     assert run.outputs == {"fold_metrics", "test_metrics", "test_roc", "importance", "model"}
     assert run.exported("fold_metrics").set_index("metric").n.to_dict() == {"accuracy": 10, "roc_auc": 10}
@@ -81,9 +90,12 @@ def test_imbalance_comparison(run):
     assert len(run.report("fold_metrics").dropna()) == 8
 
 
-@runs("crash_two_stage_forest_tuning", on=[ROUGH])
+@runs_of(
+    requests_for("crash_two_stage_forest_tuning", [ROUGH]),
+    requests_for("crash_two_stage_forest_tuning", [CLEAN], learner=RandomForest(trees=30, levels="indicators")),
+)
 def test_two_stage_tuning(run):
-    assert_classifies(run.rows, run.rows.at_scene, 0.66, 2000)
+    assert_classifies(run, run.rows.at_scene, 0.66, 2000)
     assert (run.rows.correct == ((run.rows.prob >= 0.5) == run.rows.at_scene)).all()
     candidates = run.report("candidates")
     assert candidates.stage.value_counts().to_dict() == {"fine": 25, "coarse": 20} and (candidates.n == 10).all()
@@ -109,31 +121,38 @@ def test_spatial_and_random_folds(run):
 
 @runs("survey_satisfaction_lasso", on=BOTH)
 def test_satisfaction_lasso(run):
-    assert_classifies(run.rows, run.rows.satisfaction == "Yes", 0.8, 800)
+    assert_classifies(run, run.rows.satisfaction == "Yes", 0.8, 800)
     assert_close(sorted(run.report("candidates").penalty), np.logspace(-3, -1, 60))
     assert_best_is_reported(run, run.report("candidates"), "roc_auc", ["penalty"])
     assert run.report("test_confusion").n.sum() == (run.rows.split == "test").sum()
 
 
-@runs("survey_satisfaction_forest", on=[ROUGH])
+@runs_of(
+    requests_for("survey_satisfaction_forest", [ROUGH]),
+    requests_for("survey_satisfaction_forest", [CLEAN], max_trees=60),
+    requests_for("survey_satisfaction_forest", [ROUGH_AND_TIGHT], max_trees=10),
+)
 def test_satisfaction_forest(run):
-    assert_classifies(run.rows, run.rows.satisfaction == "Yes", 0.8, 800)
+    assert_classifies(run, run.rows.satisfaction == "Yes", 0.8, 800)
     assert_best_is_reported(run, run.report("candidates"), "roc_auc", ["mtry", "min_n", "trees"])
     assert run.outputs == {"candidates", "out_of_fold_roc", "test_confusion", "test_metrics", "importance"}
 
 
 @runs("survey_loyalty_tree_tuning", on=BOTH)
 def test_loyalty_tree(run):
-    assert_classifies(run.rows, run.rows.disloyal, 0.7, 800)
+    assert_classifies(run, run.rows.disloyal, 0.7, 800)
     leaves = run.rows[run.rows.split == "train"].groupby("leaf").disloyal
     assert_close(run.rows.prob, run.rows.leaf.map(leaves.mean()), atol=1e-12)
     assert len(leaves) <= 2 ** run.rows.tree_depth[0]
     assert run.report("rules").query("is_leaf").set_index("node").n.to_dict() == leaves.size().to_dict()
 
 
-@runs("survey_loyalty_smote_boosting", on=[ROUGH])
+@runs_of(
+    requests_for("survey_loyalty_smote_boosting", [ROUGH]),
+    requests_for("survey_loyalty_smote_boosting", [CLEAN], learner=BoostedTrees(trees=20)),
+)
 def test_loyalty_boosting(run):
-    assert_classifies(run.rows, run.rows.disloyal, 0.7, 800)
+    assert_classifies(run, run.rows.disloyal, 0.7, 800)
     assert len(run.report("candidates").dropna()) == 30
     assert run.outputs == {"candidates", "importance", "test_roc", "test_confusion"}
 
@@ -161,11 +180,14 @@ def test_neighbours_against_tree(run):
     weights = 1 / (np.take_along_axis(gaps, five, 1) + 0.5)
     assert_close(test.prob_knn[:200], np.average(votes, 1, weights), atol=1e-9)
     for column in ("prob_knn", "prob_tree"):
-        assert len(test) < 800 or plain.auc(test.satisfaction == "Yes", test[column]) > 0.7
+        assert not run.is_judged(len(test), 800) or plain.auc(test.satisfaction == "Yes", test[column]) > 0.7
     assert (run.report("split_metrics").n == 25).all()
 
 
-@runs("survey_boosting_race", on=[ROUGH])
+@runs_of(
+    requests_for("survey_boosting_race", [ROUGH]),
+    requests_for("survey_boosting_race", [CLEAN], max_trees=150),
+)
 def test_boosting_race(run):
     rows = run.rows.set_index("candidate").sort_index()
     assert list(rows.index) == list(range(1, 16)) and (rows.fold_losses.map(len) == rows.folds_run).all()
@@ -182,15 +204,33 @@ def test_boosting_race(run):
             )
             assert [plain.student_p(gap, freedom) < 0.1 for gap in gaps] == list(running.folds_run == done)
     shares = defined_by_sql(run, "survey_clean").satisfaction.value_counts(normalize=True)
-    if len(run.input("airline_surveys")) >= 3000:
+    if run.is_judged(len(run.input("airline_surveys")), 3000):
         assert rows.mean_log_loss[rows.selected].item() < -0.85 * (shares * np.log(shares)).sum()
 
 
-@runs("survey_bagged_imputation", "survey_neighbour_imputation", on=BOTH)
-def test_filled_answers(run):
+def raw_answers(run) -> pd.DataFrame:
     raw = finite(run.input("airline_surveys")).set_index("id").sort_index().drop(columns="sr")
     for name in raw.select_dtypes(object):
         raw[name] = raw[name].map(lambda text: " ".join(map(str.capitalize, text.split())), na_action="ignore")
+    return raw
+
+
+@runs("survey_neighbour_imputation", on=BOTH)
+def test_filled_answers_come_from_the_five_nearest_by_gower_distance(run):
+    found = run.rows.set_index("id")
+    for _, raw in raw_answers(run).groupby(found.subset):
+        numbers, texts = raw.select_dtypes("number"), raw.select_dtypes(object)
+        scaled = numbers / (numbers.max() - numbers.min()).replace(0, 1)
+        for key, name in raw.isna().stack().loc[lambda missing: missing].index:
+            unlike = (texts != texts.loc[key]).astype(float).where(texts.notna() & texts.loc[key].notna())
+            distance = (scaled - scaled.loc[key]).abs().join(unlike).mean(axis=1)[raw[name].notna()]
+            nearest = raw[name][distance.round(9).sort_values(kind="stable").index[:5]]
+            assert found[name][key] == (round(nearest.mean()) if name in numbers else nearest.mode().min())
+
+
+@runs("survey_bagged_imputation", "survey_neighbour_imputation", on=BOTH)
+def test_filled_answers(run):
+    raw = raw_answers(run)
     found = run.rows.set_index("id").sort_index()
     assert found.notna().all(axis=None) and len(run.exported("answers")) == len(raw)
     assert ((found.subset == 1) == (raw.travel_class.isna() | (raw.travel_class == "Business"))).all()
@@ -232,12 +272,12 @@ def test_elastic_net_prices_minimise_the_penalised_error(run):
     assert_close(run.rows.set_index("id").sort_index().pred_price, expected, rtol=1e-6)
 
 
-@runs(
-    "house_price_boosting",
-    "house_price_neural_net",
-    "house_price_kernel_regression",
-    "house_price_rule_committees",
-    on=BOTH,
+@runs_of(
+    requests_for("house_price_boosting", BOTH),
+    requests_for("house_price_boosting", [ROUGH_AND_TIGHT], learner=BoostedTrees(12, learn_rate=0.5, tree_depth=3)),
+    requests_for("house_price_neural_net", BOTH),
+    requests_for("house_price_kernel_regression", BOTH),
+    requests_for("house_price_rule_committees", BOTH),
 )
 def test_price_models_beat_a_simple_line(run):
     assert sorted(run.rows.id) == sorted(defined_by_sql(run, "house_feature_table").id)
@@ -267,7 +307,21 @@ def test_bayesian_search(run):
     assert len(run.report("out_of_fold")) == 10 * len(train) and len(run.exported("prices")) == len(test)
 
 
-@runs("house_model_comparison", on=[ROUGH], candidates=2)
+def test_compared_families_get_equal_budgets_and_every_raw_column(spark, small_dir):
+    budgets = {family: len(grid) for family, grid in family_candidates().items()}
+    # Hinge regression has only 22 different settings.
+    assert budgets.pop("mars") >= 20 and set(budgets.values()) == {60}
+    houses, predictors = with_predictor_sets(all_houses(spark, small_dir))
+    assert predictors["all"][: len(FEATURES)] == predictors["compact"] == FEATURES
+    added = rows_of(houses.select("id", *predictors["all"][len(FEATURES) :])).set_index("id")
+    raw = read_input(small_dir, "house_sales").drop(columns="sale_price").set_index("id")
+    assert added.rename(columns=lambda name: name.removeprefix("raw_")).equals(raw.loc[added.index])
+
+
+@runs_of(
+    requests_for("house_model_comparison", [ROUGH], candidates=2),
+    requests_for("house_model_comparison", [CLEAN], candidates=3),
+)
 def test_model_comparison(run):
     ranked = run.rows.sort_values("model_rank")
     assert list(ranked.model_rank) == list(range(1, 15)) and ranked.mean_rmse.is_monotonic_increasing
@@ -277,7 +331,7 @@ def test_model_comparison(run):
     best = folds.agg(["mean", "sem"]).sort_values("mean").groupby(["predictor_set", "model"]).first()
     assert_close(ranked.set_index(["predictor_set", "model"]).sort_index()[["mean_rmse", "std_err"]], best)
     prices = defined_by_sql(run, "house_feature_table").log_price.dropna()
-    if len(prices) >= 2000 and len(folds) >= 10 * len(ranked):
+    if run.is_judged(len(prices), 2000):
         assert (ranked.mean_rmse < 0.7 * prices.std()).all()
 
 
@@ -288,21 +342,22 @@ def test_price_tree(run):
     plain.assert_three_quarters_train(run.rows.split == "train", plain.quartile_of(run.rows.sale_price))
     assert_close(run.rows.pred_price, run.rows.leaf.map(finite(train).groupby("leaf").sale_price.mean()), atol=1e-6)
     assert train.leaf.nunique() <= 2 ** run.rows.tree_depth[0]
-    assert len(test) < 500 or plain.rmse(test.sale_price, test.pred_price) < 0.75 * run.rows.sale_price.std()
+    if run.is_judged(len(test), 500):
+        assert plain.rmse(test.sale_price, test.pred_price) < 0.75 * run.rows.sale_price.std()
     assert_best_is_reported(run, run.report("candidates"), "rmse", ["cost_complexity", "tree_depth", "min_n"])
     assert len(run.report("candidates")) == 4 * 64 and run.report("leaf_regions").n.sum() == len(train)
 
 
-@runs("report_lasso_classifier", on=BOTH)
+@runs("report_lasso_classifier", on=[LONGER, ROUGH])
 def test_report_classifier(run):
-    assert_classifies(run.rows, run.rows.label == "sighting", 0.78, 1000)
+    assert_classifies(run, run.rows.label == "sighting", 0.78, 1000)
     areas = run.report("candidates").query("metric == 'roc_auc'")
     assert (run.rows.penalty == areas.penalty[areas["mean"] >= 0.98 * areas["mean"].max()].max()).all()
     assert run.report("words").sort_values("rank").coefficient.abs().is_monotonic_decreasing
     assert run.outputs == {"candidates", "test_metrics", "test_confusion", "words", "model"}
 
 
-@runs("report_stream_scoring", on=[ROUGH])
+@runs("report_stream_scoring", on=BOTH)
 def test_streamed_answers(run):
     reports = run.rows.merge(run.input("sighting_reports"), how="outer", validate="one_to_one")
     scored = reports[reports.observed.notna()]
@@ -312,20 +367,24 @@ def test_streamed_answers(run):
     assert ((scored.prob_sighting >= 0.5) == (scored.pred_class == "sighting")).all()
     assert (scored.groupby(scored.observed.str.lower()).prob_sighting.nunique() == 1).all()
     graded = scored[scored.classification.isin(["Class A", "Class B"])]
-    assert len(graded) < 1000 or plain.auc(graded.classification == "Class A", graded.prob_sighting) > 0.78
+    if run.is_judged(len(graded), 1000):
+        assert plain.auc(graded.classification == "Class A", graded.prob_sighting) > 0.78
 
 
-@runs("listing_price_boosting_race", on=[ROUGH])
+@runs_of(
+    requests_for("listing_price_boosting_race", [ROUGH]),
+    requests_for("listing_price_boosting_race", [CLEAN], learner=BoostedTrees(trees=25)),
+)
 def test_price_band_race(run):
     assert len(run.rows) == run.input("home_listings").price_range.count()
-    assert_classifies_bands(run.rows, 0.68)
+    assert_classifies_bands(run, 0.68)
     log = run.report("race_log").groupby("candidate")
     assert len(log) == 20 and log.size().between(3, 5).all() and (log.dropped.sum() == (log.size() < 5)).all()
 
 
 @runs("listing_multinomial_lasso", on=BOTH)
 def test_multinomial_lasso(run):
-    assert_classifies_bands(run.rows, 0.6)
+    assert_classifies_bands(run, 0.6)
     candidates = run.report("candidates").sort_values("rank")
     adequate = candidates["mean"] >= candidates["mean"].iloc[0] - candidates.std_err.iloc[0]
     assert len(candidates) == 20 and (run.rows.penalty == candidates.penalty[adequate].max()).all()
@@ -343,7 +402,10 @@ def test_location_forest(run):
     assert len(bands) < 1500 or accuracy > bands.value_counts(normalize=True).max()
 
 
-@runs("member_death_smote_models", on=BOTH)
+@runs_of(
+    requests_for("member_death_smote_models", [ROUGH]),
+    requests_for("member_death_smote_models", [LONGER], learner=RandomForest(trees=30)),
+)
 def test_death_models(run):
     train = run.rows[run.rows.split == "train"]
     test = run.rows[run.rows.split == "test"]
@@ -352,7 +414,7 @@ def test_death_models(run):
     assert run.rows.member_id.is_unique and train.notna().all(axis=None)
     assert test.prob_logistic.notna().all() and test[["fold", "prob_forest"]].isna().all(axis=None)
     for rows, column in [(train, "prob_logistic"), (train, "prob_forest"), (test, "prob_logistic")]:
-        assert len(run.rows) < 10_000 or plain.auc(rows.died, rows[column]) > 0.6
+        assert not run.is_judged(len(run.rows), 10_000) or plain.auc(rows.died, rows[column]) > 0.6
     assert_close(run.report("mean_confusion").groupby("model").mean_n.sum(), len(train) / 10)
 
 
@@ -379,7 +441,7 @@ def test_summit_intervals(run):
 @runs("member_success_forest", on=BOTH)
 def test_summit_forest(run):
     assert len(run.rows) == run.input("expedition_members").success.count()
-    assert_classifies(run.rows, run.rows.success, 0.66, 1000)
+    assert_classifies(run, run.rows.success, 0.66, 1000)
     assert (run.rows.pred_success == (run.rows.prob >= 0.5)).all() and len(run.report("importance").dropna()) == 8
 
 
@@ -394,7 +456,10 @@ def test_simplest_tree(run):
     assert len(run.input("expedition_members")) < 4500 or chosen.roc_auc > 0.58
 
 
-@runs("passenger_survival_forest", on=[ROUGH])
+@runs_of(
+    requests_for("passenger_survival_forest", [ROUGH]),
+    requests_for("passenger_survival_forest", [CLEAN], tree_counts=(30, 100)),
+)
 def test_survival_forest(run):
     passengers = run.rows.merge(run.input("passengers"), how="outer", validate="one_to_one")
     train = passengers[passengers.split == "train"]
@@ -402,7 +467,7 @@ def test_survival_forest(run):
     assert ((passengers.split == "train") == passengers.survived.isin([0, 1])).all()
     assert (passengers.pred_survived == (passengers.prob > 0.5)).all() and plain.auc(train.survived, train.prob) > 0.8
     gaps = test.groupby("sex").prob.mean() - train.groupby("sex").survived.mean()
-    assert len(train) < 1500 or (gaps.abs() < 0.1).all()
+    assert not run.is_judged(len(train), 1500) or (gaps.abs() < 0.1).all()
     assert_best_is_reported(run, run.report("candidates"), "roc_auc", ["mtry", "trees"])
     assert len(run.exported("predictions")) == len(test)
 

@@ -17,6 +17,9 @@ from tests.support.tables import read_input
 CLEAN = "clean"
 ROUGH = "rough"
 ROUGH_AND_TIGHT = "rough_and_tight"
+# Longer clean tables, for the models whose accuracy cannot be judged on the usual ones.
+LONGER = "longer"
+LONGER_ROWS = {"sighting_reports": 5000, "expedition_members": 12_000}
 
 
 class Request(NamedTuple):
@@ -31,9 +34,12 @@ def requests_for(job: str, tables=(CLEAN, ROUGH_AND_TIGHT), **arguments) -> list
 
 def runs(*jobs: str, on=(CLEAN, ROUGH_AND_TIGHT), **arguments):
     """Give the test a finished ``run`` of each job on each kind of tables."""
-    return pytest.mark.parametrize(
-        "run", [p for job in jobs for p in requests_for(job, on, **arguments)], indirect=True
-    )
+    return runs_of(*(requests_for(job, on, **arguments) for job in jobs))
+
+
+def runs_of(*requests: list):
+    """Like ``runs``, for runs that differ in their arguments."""
+    return pytest.mark.parametrize("run", [request for some in requests for request in some], indirect=True)
 
 
 @dataclass
@@ -43,6 +49,12 @@ class Run:
     output_dir: Path
     table: pa.Table
     plan: str
+    tables: str
+
+    def is_judged(self, n_rows: int, needed: int) -> bool:
+        """Whether accuracy is held to its bound. Clean tables must have the rows for that, so it is never skipped."""
+        assert n_rows >= needed or self.tables in (ROUGH, ROUGH_AND_TIGHT)
+        return n_rows >= needed
 
     @cached_property
     def rows(self) -> pd.DataFrame:
