@@ -25,6 +25,9 @@ def _level_counts(stack: Stack, columns: Sequence[str]) -> DataFrame:
 
 
 def _is_among(stack: Stack, name: str, levels: dict[int, Sequence[str]]) -> str:
+    """A membership test. With a single resample it is an IN list, which Spark looks up in a hash set."""
+    if len(stack.resamples) == 1 and (own := levels.get(stack.resamples[0])):
+        return f"({quote(name)} IN ({', '.join(map(text, own))}))"
     return f"array_contains({stack.per_resample(levels, 'array<string>', default=[])}, {quote(name)})"
 
 

@@ -22,6 +22,8 @@ class Step:
 
     # Steps that add or remove rows shape what a model learns from and are skipped when rows are scored.
     fitting_only: ClassVar[bool] = False
+    # Costly steps that learn nothing run before the rows are copied into resamples, if they lead the workflow.
+    before_resampling: ClassVar[bool] = False
 
     def learn(self, stack: Stack, columns: Sequence[str]) -> Any:
         """Whatever ``apply`` needs to know about each resample's fitting rows."""

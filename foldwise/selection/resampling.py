@@ -33,8 +33,10 @@ class Resampling:
     Every step is relearned on each resample's fitting rows. Workflows that begin with the same steps share that work.
     """
 
-    def __init__(self, stack: Stack):
-        self.stack = stack
+    def __init__(self, table: DataFrame, stack_of: Callable[[DataFrame], Stack]):
+        self.stack = stack_of(table)
+        self._table = table
+        self._stack_of = stack_of
         self._done = {}
         self._locks = {}
 
@@ -58,18 +60,25 @@ class Resampling:
     def given_folds(cls, train: DataFrame, key: str, count: int, *columns: str) -> Resampling:
         """Cross-validation on fold numbers from 1 that the table holds, with ``count`` resamples per column in turn."""
         total = count * len(columns)
-        copies = derive(train, _number=f"explode(sequence(1, {total}))")
         assessed = ", ".join(f"{quote(column)} + {position * count}" for position, column in enumerate(columns))
-        return cls(Stack.of(copies, key, range(1, total + 1), "_number", f"_number NOT IN ({assessed})"))
+
+        def stack_of(rows: DataFrame) -> Stack:
+            copies = derive(rows, _number=f"explode(sequence(1, {total}))")
+            return Stack.of(copies, key, range(1, total + 1), "_number", f"_number NOT IN ({assessed})")
+
+        return cls(train, stack_of)
 
     @classmethod
     def bootstraps(
         cls, train: DataFrame, key: str, times: int = 25, strata: Sequence[str] = (), seed: int = DEFAULT_SEED
     ) -> Resampling:
         """Samples with replacement of each stratum's own size; the rows left out are assessed."""
-        drawn = materialize_spread(bootstrap_counts(train, key, times, strata, seed))
-        copies = derive(drawn, _copy="explode(sequence(least(times_drawn, 1), times_drawn))")
-        return cls(Stack.of(copies, key, range(1, times + 1), "resample", "_copy > 0", copy="_copy"))
+
+        def stack_of(drawn: DataFrame) -> Stack:
+            copies = derive(drawn, _copy="explode(sequence(least(times_drawn, 1), times_drawn))")
+            return Stack.of(copies, key, range(1, times + 1), "resample", "_copy > 0", copy="_copy")
+
+        return cls(materialize_spread(bootstrap_counts(train, key, times, strata, seed)), stack_of)
 
     @classmethod
     def random_splits(
@@ -84,7 +93,8 @@ class Resampling:
         """Independent splits that each fit on an exact share of every stratum."""
         copies = derive(train, _number=f"explode(sequence(1, {times}))")
         ranked = with_shuffled_rank(copies, ["_number", key], ["_number", *strata], seed, "resplit")
-        return cls(Stack.of(materialize_spread(ranked), key, range(1, times + 1), "_number", is_among_first(share)))
+        tags = key, range(1, times + 1), "_number", is_among_first(share)
+        return cls(materialize_spread(ranked), lambda rows: Stack.of(rows, *tags))
 
     def evaluate(self, workflow: Workflow, metrics: Sequence[str] = ()) -> Trials:
         """Fit and assess one workflow on every resample."""
@@ -147,8 +157,11 @@ class Resampling:
         return self._once(identity, lambda: workflow.design_of(self._prepared(workflow)))
 
     def _prepared(self, workflow: Workflow) -> Stack:
-        if not workflow.steps:
-            return self.stack.with_roles(workflow.outcome, workflow.predictors)
+        if all(step.before_resampling for step in workflow.steps):
+            single = Stack(self._table, workflow.key, predictors=workflow.predictors)
+            for step in workflow.steps:
+                single = step.fit(single).apply(single)
+            return self._stack_of(single.rows).with_roles(workflow.outcome, single.predictors)
 
         def last_step() -> Stack:
             earlier = self._prepared(replace(workflow, steps=workflow.steps[:-1]))
