@@ -6,6 +6,7 @@ decoding map each row on its own, so nothing is shuffled.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 from functools import lru_cache
 from pathlib import Path
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from foldwise.functions.arrow import grouped_into
 from foldwise.functions.sql import as_column, quote
 from foldwise.llm.batches import cut_bytes, map_slices, offsets_of, raw_bytes
-from foldwise.llm.bpe_automaton import compile_vocabulary
+from foldwise.llm.bpe_automaton import Vocabulary, has_word_ends
 from foldwise.llm.columns import text_of
 
 ID_TYPE = np.dtype("<u4")
@@ -64,9 +65,9 @@ def decode(
 
 
 def shared_codec(spark: SparkSession, tokenizer_file: str) -> Callable[[], Codec]:
-    """Check a tokenizer file, broadcast it, and return a function that gives a worker its codec."""
+    """Check the kind of a tokenizer file, broadcast it, and return a function that gives a worker its codec."""
     definition = Path(tokenizer_file).read_text("utf-8")
-    compile_vocabulary(definition)
+    has_word_ends(json.loads(definition))
     shared = spark.sparkContext.broadcast(definition)
     return lambda: _codec_of(shared.value)
 
@@ -75,7 +76,7 @@ class Codec:
     """Encodes and decodes whole columns. Each distinct chunk of text runs through the automaton once."""
 
     def __init__(self, definition: str):
-        self._vocabulary = compile_vocabulary(definition)
+        self._vocabulary = Vocabulary(definition)
         self._labels = pa.array([*self._vocabulary.labels, None], pa.binary())
         self._forget()
 

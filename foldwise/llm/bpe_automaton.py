@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterable, Sequence
-from functools import lru_cache
 
 import regex
 from tokenizers import Tokenizer
@@ -70,7 +69,7 @@ class Vocabulary:
     def __init__(self, definition: str):
         config = json.loads(definition)
         model, ids = config["model"], config["model"]["vocab"]
-        self._lowercases = _has_word_ends(config)
+        self._lowercases = has_word_ends(config)
         self._words = regex.compile(WORD_END_PATTERN if self._lowercases else BYTE_LEVEL_PATTERN).findall
         self._splitter = Tokenizer.from_str(json.dumps(config | {"model": model | {"vocab": {}, "merges": []}}))
         self._special_ids = {token["content"]: token["id"] for token in config["added_tokens"]}
@@ -113,19 +112,13 @@ class Vocabulary:
         return bytes(map(self._byte_of.__getitem__, name))
 
 
-@lru_cache(maxsize=2)
-def compile_vocabulary(definition: str) -> Vocabulary:
-    """The vocabulary of a tokenizer file's text, compiled once per process."""
-    return Vocabulary(definition)
-
-
 def _byte_alphabet() -> list[str]:
     """The character that stands for each byte: itself if it is visible, and else the next one from U+0100."""
     stand_ins = iter(range(0x100, 0x200))
     return [chr(byte if chr(byte).isprintable() and byte != 0x20 else next(stand_ins)) for byte in range(0x100)]
 
 
-def _has_word_ends(config: dict) -> bool:
+def has_word_ends(config: dict) -> bool:
     """Which of the two supported kinds a tokenizer is. Any other raises an error, since its ids would be wrong."""
 
     def like(settings: dict | None, **wanted) -> bool:

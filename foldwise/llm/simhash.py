@@ -66,7 +66,8 @@ class SimHash:
             own = F.col("fingerprint")
             return (F.col("flipped") | (member < own)) & (F.bit_count(member.bitwiseXOR(own)) <= self.max_distance)
 
-        matches = slicing.repeat(probes).join(index, ["bucket", "slice"])
+        # Spark's size estimate ignores that there are many probes per fingerprint, so it must not broadcast them.
+        matches = slicing.repeat(probes).join(index.hint("merge"), ["bucket", "slice"])
         verified = matches.select(F.col("fingerprint").alias("node"), F.filter("members", is_link).alias("neighbours"))
         return verified.where(F.size("neighbours") > 0)
 
