@@ -5,15 +5,15 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from foldwise.plans.catalog import all_jobs
+from foldwise.plans.catalog import Job, all_jobs
 from foldwise.runtime import build_session
 from foldwise.sources.outputs import Outputs
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    jobs = all_jobs()
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
+    jobs = jobs or all_jobs()
     listing = "\n".join(f"  {name}\n      {inspect.getdoc(run).splitlines()[0]}" for name, run in jobs.items())
     parser = argparse.ArgumentParser(
         prog="foldwise", epilog=f"jobs:\n{listing}", formatter_class=argparse.RawDescriptionHelpFormatter
