@@ -1,6 +1,10 @@
 from __future__ import annotations
 
+import re
+from pathlib import Path
+
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from corpus_pipeline import STAGES, run
@@ -46,3 +50,21 @@ def test_stages_take_odd_rows_and_clashing_columns(spark, tmp_path, stage, n_row
 
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     assert run(spark, write_corpus(tmp_path, [])).count() == 0
+
+
+def test_the_readme_example_runs_and_survives_failing_tasks(spark, small_dir, tmp_path, tokenizer_file):
+    def fail_once_then_reverse(batches):
+        if TaskContext.get().partitionId() == TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("A failure made up for the test.")
+        for batch in reversed(list(batches)):
+            yield batch[::-1]
+
+    def sequences(docs, folder: str) -> list[tuple]:
+        examples = re.findall(r"```python\n(.*?)```", (Path(__file__).parents[2] / "README.md").read_text(), re.DOTALL)
+        names = {"documents": docs, "labels": read_table(spark, small_dir, "labels"), "tokenizer_file": tokenizer_file}
+        exec(next(code for code in examples if "foldwise.llm" in code), names | {"output_dir": tmp_path / folder})
+        return tuples_of(spark.read.parquet(f"{tmp_path / folder}/sequences"))
+
+    docs = read_table(spark, small_dir, "documents")
+    unreliable = docs.repartition(3).mapInArrow(fail_once_then_reverse, docs.schema)
+    assert sequences(unreliable, "retried") == sequences(docs, "plain") != []
