@@ -23,7 +23,7 @@ from foldwise.models.trees.layout import Layout
 from foldwise.models.trees.nodes import Trees
 
 _ENTRIES_PER_BATCH = 250_000
-_NODE_BINS_PER_BATCH = 15_000_000
+_NODE_BINS_PER_BATCH = 6_000_000
 
 
 @dataclass(frozen=True)
