@@ -33,6 +33,7 @@ def map_slices(
         for batch in batches:
             for bounds in slice_bounds(batch["text"], max_bytes):
                 yield function(batch[bounds])
+                pa.default_memory_pool().release_unused()
 
     ship_package(rows.sparkSession)
     return rows.mapInArrow(on_partition, schema)
