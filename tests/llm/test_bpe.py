@@ -20,7 +20,8 @@ FRAGMENTS = [
     *map(chr, range(0x250)),
     *["'s", "'LL", "'re", " ", "  ", "\n", "\r\n", "aaaa", "the"] * 30,
     *["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>"] * 30,
-    *["\u0301", "\u00a0", "\u0085", "\u1680", "\u2003", "\u205f", "\u3000", "\u200b", "Σ", "中", "😀", "٣", "</w>"] * 8,
+    *["\u0301", "\u00a0", "\u0085", "\u1680", "\u2003", "\u205f", "\u3000", "\u200b"] * 8,
+    *["Σ", "中", "😀", "٣", "</w>"] * 8,
 ]
 
 
