@@ -27,6 +27,8 @@ _BYTES_PER_NODE = 40
 _CELLS_AT_ONCE = 2**14
 _MIN_WEIGHT = 1e-3
 _NEGLIGIBLE_GAIN = 1e-7
+# Values that reach this share of each other are tied, so that the order in which rows are summed decides nothing.
+_TIED = 1 - 1e-9
 
 # For a block: the tree, the row and the channel values of every pair of a tree and a row that trains it.
 Entries = Callable[[Block], tuple[np.ndarray, np.ndarray, np.ndarray]]
@@ -110,7 +112,7 @@ class _Rules:
         self.max_depth = each(limits.max_depth)
         self.mtry = each(np.minimum(limits.mtry, n_predictors)).astype(np.int16)
         self.min_gain = each(np.maximum(limits.min_gain, _NEGLIGIBLE_GAIN))
-        self.min_child_weight = each(np.maximum(limits.min_child_weight, _MIN_WEIGHT))
+        self.min_child_weight = each(np.maximum(limits.min_child_weight, _MIN_WEIGHT) * _TIED)
         self.min_split_weight = np.maximum(limits.min_split_weight, 2 * self.min_child_weight)
 
     def may_split(self, level: Trees) -> np.ndarray:
@@ -125,7 +127,7 @@ class _Rules:
 def _best_splits(
     left: np.ndarray, totals: np.ndarray, allowed: np.ndarray, min_child_weight: np.ndarray, ridge: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The allowed split of each node that lowers the ridge-penalised squared error most, and that gain."""
+    """The first allowed split of each node that lowers the ridge-penalised squared error most, and that gain."""
     weight = totals[:, :1] + 2 * ridge
     least = min_child_weight[:, None] + ridge
     left_weight = left[0] + ridge if ridge else left[0]
@@ -141,7 +143,7 @@ def _best_splits(
         score = excess if score is None else score + excess
     score *= allowed
     score /= np.maximum(balance, least_balance, out=balance)
-    split = score.argmax(axis=1)
+    split = (score >= score.max(axis=1, keepdims=True) * _TIED).argmax(axis=1)
     weight = weight[:, 0]
     gain = score[np.arange(len(split)), split] * weight
     if ridge:
@@ -152,7 +154,7 @@ def _best_splits(
 def _split(trees: Trees, layout: Layout, parents: np.ndarray, split: np.ndarray, left: np.ndarray) -> Trees:
     """Record the chosen splits on ``parents`` and return their children as leaves, the lighter one first."""
     right = trees.totals.take(parents, axis=0) - left
-    flip = left[:, 0] > right[:, 0]
+    flip = left[:, 0] * _TIED > right[:, 0]
     trees.column[parents], trees.low[parents], trees.span[parents] = layout.sides.take(2 * split + flip, axis=1)
     trees.child[parents] = np.arange(len(trees.tree), len(trees.tree) + 2 * len(parents), 2)
     sides = np.concatenate([left, right], axis=1).reshape(-1, left.shape[1])
