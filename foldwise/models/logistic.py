@@ -128,7 +128,7 @@ def _gradient_sums(n_classes: int, intercepts: np.ndarray, slopes: np.ndarray, b
     flags = class_flags(block.target, n_classes)
     if n_classes == 2:
         chances = logistic(scores)
-        normaliser = np.logaddexp(0, scores)
+        normaliser = np.maximum(scores, 0) - np.log(np.maximum(chances, 1 - chances))
     else:
         top = scores.max(axis=1, keepdims=True)
         odds = np.exp(scores - top)

@@ -33,13 +33,14 @@ class Ordered:
 
     @classmethod
     def by_value(cls, df: DataFrame, by: Sequence[str], order: Sequence[str]) -> Ordered:
-        """Materialize ``df`` and cut it at quantiles of the first, numeric ``order`` column unless it is small.
+        """Materialize ``df`` and cut it at quantiles of the first, numeric ``order`` column if any group is large.
 
         Rows with equal values share a range, so count repeated values before ordering them.
         """
         table = materialize(cls.by_range(df, by, order, "0").table)
-        n_ranges = min(math.ceil(_RANGES_PER_TASK * table.count() / rows_per_task(df.sparkSession)), MAX_RANGES)
-        if n_ranges <= 1:
+        range_rows = rows_per_task(df.sparkSession) / _RANGES_PER_TASK
+        n_ranges = min(math.ceil(table.count() / range_rows), MAX_RANGES)
+        if n_ranges <= 1 or (by and table.groupBy(_GROUP).count().where(F.col("count") > range_rows).isEmpty()):
             return cls(table, quoted(order), single_range=True)
         return cls(_cut_at_quantiles(table.drop(_RANGE), order[0], n_ranges), quoted(order), single_range=False)
 

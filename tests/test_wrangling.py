@@ -40,6 +40,15 @@ def test_a_hot_group_is_ordered_in_many_small_ranges(tight_spark):
     assert len(sizes) >= 40 and sizes.max() <= 80
 
 
+@pytest.mark.parametrize("group, whole", [("id % 20", True), ("if(id < 30, null, id)", False)])
+def test_groups_are_cut_into_ranges_only_if_one_is_large(tight_spark, group, whole):
+    table = tight_spark.range(100).selectExpr("id", f"{group} AS g")
+    ordered = ordering.Ordered.by_value(table, ["g"], ["id"])
+    assert ordered.single_range == whole
+    found = rows_of(ordered.sums(n="1").rows, "id")
+    assert list(found.n_upto) == list(found.groupby("g", dropna=False).cumcount() + 1)
+
+
 def test_exact_quantiles(any_spark):
     rows = skewed_rows()
     wanted = [0, 0.01, 0.25, 0.5, 0.9, 1]
