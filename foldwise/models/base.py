@@ -43,6 +43,8 @@ class Learner:
     """A model family with its parameters. Several instances of one family are trained together as *candidates*."""
 
     takes_one_pass: ClassVar[bool] = False
+    # Whether a fit on one training set takes few enough passes to leave its rows spread out, however few they are.
+    spreads_single_fit: ClassVar[bool] = False
 
     @property
     def needs(self) -> Needs:

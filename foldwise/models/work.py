@@ -66,6 +66,8 @@ class Work:
 
     @property
     def trains_in_tasks(self) -> bool:
+        if self.n_units == 1 and self.family.spreads_single_fit:
+            return False
         sizes = [encoding.n_fitted for encoding in self.encodings.values()]
         return self.takes_many_passes and max(sizes, default=math.inf) <= self.task_rows
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark.ml.classification import LogisticRegression as SparkLogisticRegression
 from pyspark.ml.feature import VectorAssembler
 
+from foldwise.models.blocks import BlockTable
 from foldwise.models.hinges import HingeRegression
 from foldwise.models.kernel import KernelRegression
 from foldwise.models.kmeans import KMeans
@@ -86,11 +87,26 @@ def test_classifiers_separate_three_bands(spark, learner):
     ],
     ids=name_of,
 )
-def test_training_across_the_cluster_gives_the_model_of_training_in_tasks(spark, tight_spark, learner, outcome):
+def test_training_across_the_cluster_gives_the_model_of_training_in_tasks(
+    spark, tight_spark, monkeypatch, learner, outcome
+):
     spread = predicted(tight_spark, fit(tight_spark, learner, outcome, TRAIN[::-1]))
+    monkeypatch.setattr(type(learner), "spreads_single_fit", False)
     assert_close(spread, predicted(spark, fit(spark, learner, outcome)), atol=1e-5)
 
 
+def test_no_task_holds_all_rows_of_a_single_committee_fit(spark, monkeypatch):
+    run, filled = BlockTable.run, []
+
+    def watched(table: BlockTable, procedures):
+        filled.append(table.blocks.selectExpr("spark_partition_id()").distinct().count())
+        return run(table, procedures)
+
+    monkeypatch.setattr(BlockTable, "run", watched)
+    fit(spark, RuleCommittees(committees=2, max_rules=2))
+    assert filled and min(filled) > 1
+
+
 def test_least_squares_with_tests_intervals_and_an_aliased_term(any_spark):
     fitted = fit(any_spark, LinearRegression(), rows=TRAIN.assign(twin=2 * TRAIN.a), predictors=[*PREDICTORS, "twin"])
     found = rows_of(explain.coefficient_tests(fitted)).set_index("term")
