@@ -32,8 +32,14 @@ class Slicing:
         return cls(key, F.broadcast(heavy))
 
     def deal(self, rows: DataFrame, by: str) -> DataFrame:
-        """Add the ``slices`` of each row's key, and the row's own ``slice`` from a hash of column ``by``."""
-        return self._with_slices(rows).withColumn("slice", F.pmod(F.xxhash64(by), F.col("slices")))
+        """Add the ``slices`` of each row's key, and the row's own ``slice``.
+
+        That follows from a hash of column ``by`` and from the partition in which the row arrives, so rows whose ``by``
+        is null or repeated are spread too. A retried task reads the same partition and deals the same way.
+        """
+        draw = F.xxhash64(F.struct(by, F.spark_partition_id()))
+        drawn = self._with_slices(rows.withColumn("slice", draw))
+        return drawn.withColumn("slice", F.pmod("slice", "slices"))
 
     def repeat(self, rows: DataFrame) -> DataFrame:
         """Each row once for every ``slice`` of its key."""

@@ -60,6 +60,15 @@ def test_a_heavy_key_is_cut_into_light_slices(spark):
     assert slicing.deal(rows, by="id").groupBy("key", "slice").count().agg(F.max("count")).first()[0] < 9000 / 8
 
 
+@pytest.mark.parametrize("doc_id", [None, 7])
+def test_copies_that_share_their_id_are_spread_and_get_one_verdict(spark, doc_id):
+    docs = spark.range(0, 640, 1, 16).select(F.lit(doc_id).cast("long").alias("doc_id"), F.lit("again").alias("text"))
+    slices = Slicing.even(docs, "text").deal(docs, by="doc_id").groupBy("slice").count()
+    assert slices.agg(F.max("count")).first()[0] <= 640 / 4
+    verdicts = find_copies(docs).groupBy("keep_id", "group_size", "kept").count()
+    assert tuples_of(verdicts) == [(doc_id, 640, False, 639), (doc_id, 640, True, 1)]
+
+
 def test_job_matches_its_sql(spark, corpus_dir):
     expected = run_sql(corpus_dir, jobs.sql_definition("document_exact_copies"))
     assert_same_table(jobs.document_exact_copies(spark, corpus_dir).toArrow(), expected)
