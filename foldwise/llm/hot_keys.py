@@ -38,13 +38,14 @@ class Slicing:
         is null or repeated are spread too. A retried task reads the same partition and deals the same way.
         """
         draw = F.xxhash64(F.struct(by, F.spark_partition_id()))
-        drawn = self._with_slices(rows.withColumn("slice", draw))
+        drawn = self.with_slices(rows.withColumn("slice", draw))
         return drawn.withColumn("slice", F.pmod("slice", "slices"))
 
     def repeat(self, rows: DataFrame) -> DataFrame:
         """Each row once for every ``slice`` of its key."""
         every_slice = F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
-        return self._with_slices(rows).withColumn("slice", every_slice).drop("slices")
+        return self.with_slices(rows).withColumn("slice", every_slice).drop("slices")
 
-    def _with_slices(self, rows: DataFrame) -> DataFrame:
+    def with_slices(self, rows: DataFrame) -> DataFrame:
+        """Add the ``slices`` of each row's key: 1 unless it is heavy."""
         return rows.join(self.heavy, self.key, "left").fillna({"slices": 1})

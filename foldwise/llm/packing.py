@@ -19,6 +19,7 @@ from foldwise.functions.sql import as_column, constant
 from foldwise.llm.batches import cut_bytes, enumerate_groups, map_slices, offsets_of
 from foldwise.llm.bpe import ID_TYPE, SLICE_BYTES, shared_codec
 from foldwise.llm.columns import text_of
+from foldwise.llm.hot_keys import Slicing
 from foldwise.llm.packing_plan import plan_sequences
 from foldwise.operators.ordering import Ordered
 from foldwise.runtime import shuffle_partitions, store
@@ -26,6 +27,7 @@ from foldwise.sources.tables import local_table
 
 MAX_CAPACITY = 1 << 16
 MAX_SLOTS = 2_000_000
+_IDENTITY = ("id", "piece", "ids_crc32")
 _SLOTS = "length long, first_rank long, last_rank long, first_sequence long, first_offset long, per_sequence long"
 
 
@@ -56,7 +58,7 @@ def pack_documents(
 
     schema = f"id {dict(rows.dtypes)['id']}, piece int, start long, length long, ids_crc32 long"
     pieces = map_slices(rows, on_slice, schema + (", token_ids binary" if with_ids else ""), SLICE_BYTES)
-    return _place(store(pieces), capacity).withColumnRenamed("id", id_column)
+    return _place(pieces, capacity).withColumnRenamed("id", id_column)
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
@@ -84,17 +86,15 @@ def _cut(doc_ids: pa.Array, ids: np.ndarray, offsets: np.ndarray, end_id: int, c
 
 
 def _place(pieces: DataFrame, capacity: int) -> DataFrame:
-    """Add ``sequence_id`` and ``offset``. A common length is ranked in slices, each lighter than a partition."""
+    """Add ``sequence_id`` and ``offset``."""
     spark = pieces.sparkSession
-    histogram = dict(pieces.groupBy("length").count().collect())
+    stored = store(pieces.withColumn("arrival", F.monotonically_increasing_id()))
+    histogram = dict(stored.groupBy("length").count().collect())
     slots = list(_slots(histogram, capacity))
     if len(slots) > MAX_SLOTS:
         raise ValueError(f"The packing plan has more than {MAX_SLOTS:,} slots.")
 
-    per_slice = max(sum(histogram.values()) // (2 * shuffle_partitions(spark)), 1)
-    slices = constant([histogram.get(length, 0) // per_slice + 1 for length in range(capacity + 1)], "array<bigint>")
-    own_slice = f"pmod(xxhash64(id, piece, ids_crc32), {slices}[int(length)])"
-    ranked = Ordered.by_range(pieces, ["length"], ["id", "piece", "ids_crc32"], own_slice).sums(rank="1").rows
+    ranked = _in_ranges(stored, histogram, capacity).sums(rank="1").rows
     reserved = F.col("rank_upto").between(F.col("first_rank"), F.col("last_rank"))
     placed = ranked.join(F.broadcast(local_table(spark, slots, _SLOTS)), "length").where(reserved)
     return placed.selectExpr(
@@ -104,6 +104,21 @@ def _place(pieces: DataFrame, capacity: int) -> DataFrame:
     )
 
 
+def _in_ranges(pieces: DataFrame, histogram: Mapping[int, int], capacity: int) -> Ordered:
+    """The pieces of each length, cut by hash into ranges that are lighter than a partition.
+
+    No hash splits the copies of one piece, so very many of them get adjacent ranges of their own and are dealt to
+    those by ``arrival``. Together they take the same ranks however they arrive.
+    """
+    per_range = max(sum(histogram.values()) // (2 * shuffle_partitions(pieces.sparkSession)), 1)
+    n_ranges = constant([histogram.get(length, 0) // per_range + 1 for length in range(capacity + 1)], "array<bigint>")
+    keyed = pieces.withColumn("digest", F.xxhash64(*_IDENTITY))
+    sliced = Slicing.even(keyed, "digest").with_slices(keyed)
+    part = f"if(slices > 1, digest, pmod(digest, {n_ranges}[int(length)]))"
+    own_range = f"struct({part} AS part, pmod(xxhash64(arrival), slices) AS slice)"
+    return Ordered.by_range(sliced, ["length"], _IDENTITY, own_range)
+
+
 def _slots(histogram: Mapping[int, int], capacity: int) -> Iterator[tuple[int, ...]]:
     """For each length in each pattern, the ranks of the pieces that go there and where the first of them lands."""
     ranked, first_sequence = Counter(), 0

@@ -71,6 +71,18 @@ def digest(value: str | bytes | None) -> str:
     return hashlib.sha256(value if isinstance(value, bytes) else (value or "").encode()).hexdigest()
 
 
+def results_of(monkeypatch, module, name: str) -> list:
+    """A list that fills with whatever a function of a module returns from now on."""
+    function, results = getattr(module, name), []
+
+    def recording(*arguments):
+        results.append(function(*arguments))
+        return results[-1]
+
+    monkeypatch.setattr(module, name, recording)
+    return results
+
+
 def plan_of(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 

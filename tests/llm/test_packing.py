@@ -9,10 +9,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from foldwise.llm import jobs
+from foldwise.llm import jobs, packing
 from foldwise.llm.packing import assemble_sequences, pack_documents
 from foldwise.llm.packing_plan import plan_sequences
-from tests.llm.support import ODD_TEXTS, documents, prose, read_documents, with_clashing_columns
+from tests.llm.support import ODD_TEXTS, documents, prose, read_documents, results_of, with_clashing_columns
 from tests.support.tables import tuples_of
 
 
@@ -67,6 +67,15 @@ def test_odd_documents_are_packed_whole_in_any_order(spark, tokenizer_file, toke
     assert tuples_of(pack_documents(documents(spark, rows[::-1]), tokenizer_file, 1, 64)) == tuples_of(packed)
 
 
+def test_a_row_that_fills_most_of_the_table_is_ranked_in_several_ranges(spark, tokenizer_file, tokenizer, monkeypatch):
+    cuts = results_of(monkeypatch, packing, "_in_ranges")
+    rows = [(7, "a b c")] * 600 + [(100 + n, "a " * (n % 9)) for n in range(200)]
+    packed = pack_documents(documents(spark, rows), tokenizer_file, 1, 64)
+    assert_packed(packed.collect(), rows, tokenizer, 64)
+    assert max(Counter((row.length, row["_ordered_range"]) for row in cuts[0].table.collect()).values()) <= 800 / 8
+    assert tuples_of(pack_documents(documents(spark, rows[::-1]), tokenizer_file, 1, 64)) == tuples_of(packed)
+
+
 def test_sequences_hold_their_pieces_at_the_stated_offsets(spark, tokenizer_file):
     docs = documents(spark, [(n, prose(n, n)) for n in range(40)])
     pieces = pack_documents(docs, tokenizer_file, 1, 50, with_ids=True)
