@@ -28,11 +28,14 @@ from foldwise.functions.arrow import contiguous, grouped_into
 from foldwise.functions.sql import as_column
 from foldwise.llm.batches import enumerate_groups, map_slices, offsets_of, split_words
 from foldwise.llm.columns import text_of
-from foldwise.runtime import shuffle_partitions
+from foldwise.llm.hot_keys import Slicing
+from foldwise.runtime import shuffle_partitions, store
 
 TEXT_BYTES_PER_BUCKET = 20 << 20
 MAX_PERIOD = 31
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_ID_CELLS = 1 << 18
+_LISTS = ("keys", "ids", "variants")
 
 
 def difference_cover(period: int) -> tuple[int, ...]:
@@ -64,12 +67,14 @@ def remove_repeated_passages(
     windows = _Comparison(window_words, "bigint", n_buckets, tell_earliest=False)
     cover = _Cover(period, difference_cover(period), anchors)
 
+    rows = _with_variants(rows)
+    with_keys = partial(_with_keys, rows, Slicing.even(_addressed(rows), "address", F.octet_length("text") + 1))
     shared_anchors = anchors.matches(rows.where("id IS NOT NULL"), cover.anchor_starts)
     # Texts without matches are blanked, not filtered out, so that both joins reuse one shuffle of the texts.
-    suspects = _with_keys(rows, shared_anchors).withColumn("text", F.nvl2("keys", "text", F.lit("")))
+    suspects = with_keys(shared_anchors).withColumn("text", F.nvl2("keys", "text", F.lit("")))
     repeats = windows.matches(suspects.fillna({"id": 0}), cover.extended_starts)
     schema = "id long, n_words long, n_removed long, text string"
-    cleaned = map_slices(_with_keys(rows, repeats), partial(_remove, windows), schema)
+    cleaned = map_slices(with_keys(repeats), partial(_remove, windows), schema)
     return cleaned.withColumnRenamed("id", id_column)
 
 
@@ -94,6 +99,7 @@ class _Occurrences(NamedTuple):
     buckets: np.ndarray
     keys: np.ndarray
     ids: np.ndarray
+    variants: np.ndarray
 
     def select(self, chosen: np.ndarray) -> _Occurrences:
         return _Occurrences(*(values[chosen] for values in self))
@@ -113,11 +119,11 @@ class _Comparison:
     tell_earliest: bool
 
     def matches(self, rows: DataFrame, choose: Callable[[_Words], np.ndarray]) -> DataFrame:
-        """Compare the sequences that start at the chosen positions, and return ``id`` with its matched ``keys``."""
-        blocks = f"bucket int, settled boolean, keys array<{self.key_type}>, ids array<bigint>"
+        """Compare the sequences that start at the chosen positions, and return each document's matched ``keys``."""
+        blocks = f"bucket int, settled boolean, keys array<{self.key_type}>, ids array<bigint>, variants array<int>"
         by_sequence = map_slices(rows, partial(self._deal, choose), blocks)
         by_document = _per_bucket(by_sequence, self._judge_bucket, blocks)
-        return _per_bucket(by_document, _keys_per_document, f"id long, keys array<{self.key_type}>")
+        return _per_bucket(by_document, _keys_per_document, f"id long, variant int, keys array<{self.key_type}>")
 
     def matched(self, words: _Words, starts: np.ndarray) -> np.ndarray:
         """Those of ``starts`` whose sequence is among the ``keys`` that its document was told."""
@@ -142,15 +148,16 @@ class _Comparison:
         return self._hashes(words.key_hashes, starts).astype(np.int32 if self.key_type == "int" else np.int64)
 
     def _judge(self, found: _Occurrences) -> tuple[np.ndarray, np.ndarray]:
-        """Masks of each sequence's earliest occurrence, and of one occurrence per document that is to be told."""
-        order = np.lexsort((found.ids, found.keys, found.buckets))
-        buckets, keys, ids = found.select(order)
-        earliest = _differs_from_previous(buckets) | _differs_from_previous(keys)
-        told = _differs_from_previous(ids) & ~earliest
-        if self.tell_earliest:
-            told[earliest] = np.logical_or.reduceat(told, np.flatnonzero(earliest))
+        """Masks of one occurrence per sequence and document: of those with the earliest id, and of those to be told."""
+        order = np.lexsort(found[::-1])
+        new_sequence = _differs_from_previous(found.buckets[order]) | _differs_from_previous(found.keys[order])
+        new_id = new_sequence | _differs_from_previous(found.ids[order])
+        new_document = new_id | _differs_from_previous(found.variants[order])
+        earliest = new_sequence[new_id]
+        told = ~(earliest & np.roll(earliest, -1)) if self.tell_earliest else ~earliest
+        id_run = np.cumsum(new_id, dtype=np.int32) - 1
         masks = np.empty((2, len(order)), bool)
-        masks[:, order] = earliest, told
+        masks[:, order] = earliest[id_run] & new_document, told[id_run] & new_document
         return masks[0], masks[1]
 
     def _deal(self, choose: Callable[[_Words], np.ndarray], batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -158,7 +165,8 @@ class _Comparison:
         words = _Words(batch)
         starts = choose(words)
         buckets = (self._hashes(words.bucket_hashes, starts) % self.n_buckets).astype(np.int32)
-        found = _Occurrences(buckets, self._keys(words, starts), batch["id"].to_numpy()[words.document[starts]])
+        owners = (batch[name].to_numpy()[words.document[starts]] for name in ("id", "variant"))
+        found = _Occurrences(buckets, self._keys(words, starts), *owners)
         earliest, told = map(found.select, self._judge(found))
         return pa.concat_batches([_pack(earliest, settled=False), self._settle(told)])
 
@@ -169,7 +177,7 @@ class _Comparison:
 
     def _settle(self, told: _Occurrences) -> pa.RecordBatch:
         """Pack matches for the buckets of their documents."""
-        homes = ((told.ids.astype(np.uint64) * _MULTIPLIER >> 32) % self.n_buckets).astype(np.int32)
+        homes = (((told.ids ^ told.variants).astype(np.uint64) * _MULTIPLIER >> 32) % self.n_buckets).astype(np.int32)
         return _pack(told._replace(buckets=homes), settled=True)
 
 
@@ -198,14 +206,29 @@ def _per_bucket(blocks: DataFrame, function: Callable[[pa.Table], pa.Table], sch
 
 def _keys_per_document(blocks: pa.Table) -> pa.Table:
     told = _unpack(blocks)
-    return pa.table(_group_by(told.ids, told.keys), names=["id", "keys"])
+    return pa.table(_group_by([told.ids, told.variants], told.keys), names=["id", "variant", "keys"])
 
 
-def _with_keys(rows: DataFrame, matches: DataFrame) -> DataFrame:
-    """Each row with the ``keys`` of its id, or null. Rows without an id are spread by their text."""
-    addressed = rows.withColumn("address", F.coalesce("id", F.xxhash64("text")))
-    joined = addressed.join(matches.withColumnRenamed("id", "address"), "address", "left")
-    return joined.select("id", "text", F.when(F.col("id").isNotNull(), F.col("keys")).alias("keys"))
+def _with_variants(rows: DataFrame) -> DataFrame:
+    """Add ``variant``, a hash that tells apart the texts under a repeated id, so that each learns only its matches.
+
+    It is 0, which takes next to no room in a shuffle, unless the id shares one of a fixed number of cells with a
+    repeated one. Texts whose hashes collide merely share a list of matches.
+    """
+    cell = F.pmod(F.xxhash64("id"), F.lit(_ID_CELLS)).alias("cell")
+    crowded = store(rows.groupBy("id").count().where("count > 1").groupBy(cell).count())
+    variant = F.nvl2("count", F.hash("text"), F.lit(0)).alias("variant")
+    return rows.select("*", cell).join(F.broadcast(crowded), "cell", "left").select("id", variant, "text")
+
+
+def _addressed(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("address", F.xxhash64("id", "variant"))
+
+
+def _with_keys(rows: DataFrame, slicing: Slicing, matches: DataFrame) -> DataFrame:
+    """Each row with its matched ``keys``, or null. A row that is repeated very often is joined in slices."""
+    dealt, repeated = slicing.deal(_addressed(rows), by="id"), slicing.repeat(_addressed(matches))
+    return dealt.join(repeated, ["id", "variant", "slice"], "left").select("id", "variant", "text", "keys")
 
 
 def _remove(windows: _Comparison, batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -229,19 +252,21 @@ def _differs_from_previous(values: np.ndarray) -> np.ndarray:
     return differs
 
 
-def _group_by(by: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, *tuple[pa.ListArray, ...]]:
-    """The distinct values of ``by``, and for each the lists of its rows' values, in their order."""
-    order = np.argsort(by, kind="stable")
-    distinct, counts = np.unique(by, return_counts=True)
-    return distinct, *(grouped_into(pa.array(values[order]), counts) for values in columns)
+def _group_by(by: list[np.ndarray], *columns: np.ndarray) -> list[np.ndarray | pa.ListArray]:
+    """The distinct combinations of ``by``, and for each the lists of its rows' values, in their order."""
+    order = np.lexsort(by[::-1])
+    firsts = np.flatnonzero(np.any([_differs_from_previous(values[order]) for values in by], axis=0))
+    counts = np.diff(firsts, append=len(order))
+    lists = [grouped_into(pa.array(values[order]), counts) for values in columns]
+    return [values[order[firsts]] for values in by] + lists
 
 
 def _pack(found: _Occurrences, settled: bool) -> pa.RecordBatch:
-    buckets, keys, ids = _group_by(*found)
-    return pa.record_batch({"bucket": buckets, "settled": np.full(len(buckets), settled), "keys": keys, "ids": ids})
+    buckets, *lists = _group_by([found.buckets], found.keys, found.ids, found.variants)
+    return pa.record_batch([buckets, np.full(len(buckets), settled), *lists], names=["bucket", "settled", *_LISTS])
 
 
 def _unpack(blocks: pa.Table) -> _Occurrences:
     """The occurrences in the blocks of one bucket."""
-    keys, ids = (contiguous(blocks[name]).flatten().to_numpy() for name in ("keys", "ids"))
-    return _Occurrences(np.zeros(len(keys), np.int8), keys, ids)
+    keys, ids, variants = (contiguous(blocks[name]).flatten().to_numpy() for name in _LISTS)
+    return _Occurrences(np.zeros(len(keys), np.int8), keys, ids, variants)

@@ -1,12 +1,14 @@
 from __future__ import annotations
 
 import random
+import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from foldwise.llm import jobs
+from foldwise.llm import jobs, substring_dedup
 from foldwise.llm.substring_dedup import difference_cover, remove_repeated_passages
-from tests.llm.support import ODD_TEXTS, documents, prose, with_clashing_columns, words_of
+from tests.llm.support import ODD_TEXTS, documents, plan_of, prose, results_of, with_clashing_columns, words_of
 from tests.support.tables import assert_same_table, run_sql, tuples_of
 
 
@@ -59,6 +61,30 @@ def test_result_equals_comparing_every_window(any_spark, size, period):
     assert tuples_of(found) == expected_rows(rows, size)
 
 
+def test_texts_under_one_id_each_learn_only_their_own_matches(spark, monkeypatch):
+    joins = results_of(monkeypatch, substring_dedup, "_with_keys")
+    rows = [(doc_id, f"{prose(20, n)} {prose(15, 999)}") for n in range(100) for doc_id in (10 * n, 505)]
+    assert tuples_of(remove_repeated_passages(documents(spark, rows))) == expected_rows(rows, 13)
+    assert all(joined.agg(F.max(F.size("keys"))).first()[0] <= 35 for joined in joins)
+
+
+@pytest.mark.parametrize("doc_id", [None, 7])
+def test_a_row_that_fills_most_of_the_table_is_joined_in_several_tasks(spark, monkeypatch, doc_id):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    joins = results_of(monkeypatch, substring_dedup, "_with_keys")
+    rows = [(doc_id, prose(20, 0))] * 640 + [(1, prose(15, 0))]
+    assert tuples_of(remove_repeated_passages(documents(session, rows))) == expected_rows(rows, 13)
+    assert joins[-1].groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 0.6 * len(rows)
+
+
+def test_texts_are_shuffled_once(tight_spark, corpus_dir):
+    cleaned = jobs.document_repeated_passages(tight_spark, corpus_dir)
+    cleaned.collect()
+    assert re.search(r"ReusedExchange \[[^]]*text#", plan_of(cleaned))
+
+
 def test_no_rows_give_no_rows(spark):
     assert remove_repeated_passages(documents(spark, [])).count() == 0
 
