@@ -75,6 +75,19 @@ def test_correlations_use_the_rows_of_each_pair(spark):
     assert tuples_of(correlation.spearman(table.limit(0), "a", ["b", "c"])) == [("b", "c", 0, None)]
 
 
+def test_grouped_correlations_of_large_values_with_gaps_match_numpy(spark):
+    draw = np.random.default_rng(0)
+    values = np.where(draw.random((12, 80)) < 0.2, np.nan, 1e6 + draw.normal(size=(12, 80)))
+    columns, groups = {f"c{n:02}": column for n, column in enumerate(values)}, np.arange(80) % 2
+    expected = []
+    for group in (0, 1):
+        for a, b in correlation.column_pairs(columns):
+            used = (groups == group) & np.isfinite(columns[a] + columns[b])
+            expected.append([used.sum(), np.corrcoef(columns[a][used], columns[b][used])[0, 1]])
+    found = correlation.pearson(frame(spark, {"g": groups, **columns}), list(columns), ["g"])
+    assert_close(rows_of(found, "g", "col_a", "col_b")[["n", "r"]], expected, atol=1e-8)
+
+
 def test_smoothers_without_enough_rows(spark):
     table = frame(spark, {"x": [1.0, 1.0, 2.0], "y": [1.0, 2.0, 3.0]})
     assert rows_of(smoothing.local_trend(table, "x", "y")).fitted.isna().tolist() == [True] * 80
