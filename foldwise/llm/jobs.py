@@ -1,7 +1,8 @@
-"""Ready-made jobs over a folder with the tables ``documents`` (doc_id, text) and ``labels`` (doc_id, quality, toxic).
+"""Ready-made jobs over a folder of corpus tables.
 
-Each takes a session and the folder, reads every document in full and returns an auditable table: verdicts, counts and
-digests in place of bulky texts and ids, which the operators themselves return.
+The tables are ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality, toxic) and ``embeddings``
+(vec_id, embedding, label). Each job takes a session and the folder, reads every row in full and returns an auditable
+table: verdicts, counts and digests in place of bulky texts and ids, which the operators themselves return.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ from importlib import resources
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foldwise.functions.sql import aggregate, project, text
+from foldwise.llm import byte_bpe
 from foldwise.llm.bpe import round_trip
 from foldwise.llm.classifiers import LabelledSample, TextClassifier
 from foldwise.llm.columns import hex64, sha256
@@ -20,17 +23,24 @@ from foldwise.llm.packing import pack_documents
 from foldwise.llm.quality import ByteConvNet, QualityModel
 from foldwise.llm.secrets import RULES, find_secrets
 from foldwise.llm.simhash import SimHash, find_near_copies
+from foldwise.llm.source_divergence import SourceProfiles
 from foldwise.llm.substring_dedup import remove_repeated_passages
 from foldwise.llm.toxicity import NgramClassifier
+from foldwise.llm.vector_codes import ProductQuantizer
+from foldwise.operators.joins import lookup
+from foldwise.runtime import store
 from foldwise.sources.tables import read_table
 
 QUALITY_THRESHOLD = 0.5
 TOXICITY_THRESHOLD = 0.7
 NEAR_COPIES = SimHash(shingle_words=3, max_distance=3, seed=42)
 TOKENIZER_NAME = "word_bpe_49k.json"
+RANK_FILE_NAME = "byte_bpe_multi_50k.tiktoken"
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT_ID = 1
 PASSAGE_WORDS = 13
+TYPICAL_TERMS = 50
+VECTOR_CODES = ProductQuantizer(parts=4, entries=256, rounds=4, scale=1024)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,9 +56,32 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
     """Each document's token count, with digests of its ids and of the text that they decode to."""
-    coded = round_trip(_documents(spark, data_dir), tokenizer_file or default_tokenizer())
-    return coded.select(
-        "doc_id", "n_tokens", sha256("token_ids").alias("ids_sha256"), sha256("decoded").alias("decoded_sha256")
+    return _token_digests(round_trip(_documents(spark, data_dir), tokenizer_file or default_tokenizer()))
+
+
+def document_byte_tokens(spark: SparkSession, data_dir: str, rank_file: str | None = None) -> DataFrame:
+    """Each document's count of byte-level tokens, with digests of its ids and of the bytes that they decode to."""
+    rank_file = rank_file or default_tokenizer(RANK_FILE_NAME)
+    return _token_digests(byte_bpe.round_trip(_documents(spark, data_dir), rank_file))
+
+
+def document_source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source's wording lies from every other source of its language, and the terms that set it apart."""
+    profiles = SourceProfiles.of(read_table(spark, data_dir, "documents"))
+    group = ["lang", "source"]
+    pairs = project(profiles.distances(), group, part="'pair'", item="other", value="distance", rank="rank")
+    terms = profiles.typical_terms(TYPICAL_TERMS)
+    return pairs.unionByName(project(terms, group, part="'term'", item="term", value="excess", rank="rank"))
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding as a four-byte code, with the squared error that this costs it and all vectors of its label."""
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding", "label")
+    codebooks = VECTOR_CODES.fit(vectors)
+    coded = store(codebooks.encode(vectors))
+    with_totals = lookup(coded, aggregate(coded, ["label"], label_error="sum(error)"), ["label"])
+    return with_totals.selectExpr(
+        "vec_id", "lower(hex(code)) AS code", "error", "label_error", f"{text(codebooks.digest)} AS codebooks_sha256"
     )
 
 
@@ -96,11 +129,11 @@ def fit_quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
     return ByteConvNet().fit(_training_sample(spark, data_dir, "quality"))
 
 
-def default_tokenizer() -> str:
-    """The jobs' tokenizer file in the folder that the environment variable ``TOKENIZER_DIR`` names."""
+def default_tokenizer(name: str = TOKENIZER_NAME) -> str:
+    """A tokenizer file in the folder that the environment variable ``TOKENIZER_DIR`` names."""
     if "TOKENIZER_DIR" not in os.environ:
-        raise ValueError(f"Pass a tokenizer file, or set TOKENIZER_DIR to the folder that holds {TOKENIZER_NAME}.")
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
+        raise ValueError(f"Pass a tokenizer file, or set TOKENIZER_DIR to the folder that holds {name}.")
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def sql_definition(job_name: str) -> str:
@@ -112,6 +145,12 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")
 
 
+def _token_digests(coded: DataFrame) -> DataFrame:
+    return coded.select(
+        "doc_id", "n_tokens", sha256("token_ids").alias("ids_sha256"), sha256("decoded").alias("decoded_sha256")
+    )
+
+
 def _is_held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
 
