@@ -19,9 +19,10 @@ from foldwise.runtime import materialize
 from foldwise.stack import RESAMPLE, Stack
 
 
-def _level_counts(stack: Stack, columns: Sequence[str]) -> DataFrame:
+def _level_counts(stack: Stack, columns: Sequence[str], with_null: bool = False) -> DataFrame:
     long = to_long(stack.fitting_rows, columns, [RESAMPLE], value="level", as_type="string")
-    return aggregate(long.where("level IS NOT NULL"), [RESAMPLE, "column_name", "level"], n="count(*)")
+    counted = long if with_null else long.where("level IS NOT NULL")
+    return aggregate(counted, [RESAMPLE, "column_name", "level"], n="count(*)")
 
 
 def _is_among(stack: Stack, name: str, levels: dict[int, Sequence[str]]) -> str:
@@ -62,15 +63,19 @@ class _Pooling(Step):
 
 @dataclass(frozen=True)
 class PoolRare(_Pooling):
-    """Pool unseen levels and those with less than ``threshold`` of the non-null fitting rows. Nulls stay."""
+    """Pool unseen levels and those with less than ``threshold`` of the fitting rows. Nulls stay.
+
+    Shares are of the rows that have a level, or with ``of_all_rows`` of the others too.
+    """
 
     columns: Columns = TEXT
     threshold: float = 0.05
     label: str = "other"
+    of_all_rows: bool = False
 
     def learn(self, stack: Stack, columns: Sequence[str]) -> dict:
-        shares = with_share(_level_counts(stack, columns), [RESAMPLE, "column_name"])
-        return stack.gather(shares.where(f"share >= {number(self.threshold)}"), columns, "level")
+        shares = with_share(_level_counts(stack, columns, self.of_all_rows), [RESAMPLE, "column_name"])
+        return stack.gather(shares.where(f"level IS NOT NULL AND share >= {number(self.threshold)}"), columns, "level")
 
 
 @dataclass(frozen=True)

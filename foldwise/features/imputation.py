@@ -8,7 +8,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 
 from foldwise.features.preprocessor import Step
-from foldwise.functions.sql import aggregate, array, derive, project, quote, quoted, rows_of, struct
+from foldwise.functions.sql import aggregate, array, derive, number, project, quote, quoted, rows_of, struct
 from foldwise.models.base import Learner, Model
 from foldwise.models.design import Design
 from foldwise.models.linear import LinearRegression
@@ -25,16 +25,18 @@ from foldwise.stack import RESAMPLE, SEED, Stack
 
 @dataclass(frozen=True)
 class FillMean(Step):
-    """Fill with the mean. Flags become numbers."""
+    """Fill with the mean, or with ``otherwise`` if no fitting row has a value. Flags become numbers."""
 
     columns: Columns = NUMERIC
+    otherwise: float | None = None
 
     def learn(self, stack: Stack, columns: Sequence[str]) -> dict:
         return stack.summarise({name: f"avg(double({quote(name)}))" for name in columns})
 
     def apply(self, stack: Stack, columns: Sequence[str], learned: dict) -> Stack:
         fills = {name: stack.per_resample(learned[name], "double") for name in columns}
-        return stack.derive({name: f"coalesce(double({quote(name)}), {fill})" for name, fill in fills.items()})
+        last = number(self.otherwise)
+        return stack.derive({name: f"coalesce(double({quote(name)}), {fill}, {last})" for name, fill in fills.items()})
 
 
 @dataclass(frozen=True)

@@ -56,6 +56,11 @@ class Learner:
         """How many nearest fitting rows correct each prediction by their own residuals."""
         return 0
 
+    @property
+    def neighbour_recall(self) -> float:
+        """The least share of those rows that the search must find."""
+        return 1.0
+
     def model_bytes(self, encoding: Encoding) -> int:
         """A generous estimate of one fit's size."""
         return 8 * (len(encoding.terms) + 1) * max(encoding.n_outputs, min(len(encoding.terms), 256))

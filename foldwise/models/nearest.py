@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -15,6 +15,7 @@ from foldwise.models.blocks import Block, Procedure
 from foldwise.models.design import Design
 from foldwise.models.encoding import Encoding
 from foldwise.operators.metrics import class_array
+from foldwise.operators.neighbour_index import NeighbourIndex, slack_for
 from foldwise.operators.neighbours import nearest
 from foldwise.operators.points import GROUP, POINT
 from foldwise.runtime import materialize
@@ -26,14 +27,22 @@ DISTANCE_OFFSET = 0.5
 
 @dataclass(frozen=True)
 class NearestNeighbours(Learner):
-    """The distance-weighted mean outcome, or class shares, of the nearest fitting rows. Standardise first."""
+    """The distance-weighted mean outcome, or class shares, of the nearest fitting rows. Standardise first.
+
+    With many predictors, ask for a ``recall`` below 1: neighbours then come from an approximate index.
+    """
 
     neighbours: int = 5
+    recall: float = 1.0
 
     @property
     def adjusting_neighbours(self) -> int:
         return self.neighbours
 
+    @property
+    def neighbour_recall(self) -> float:
+        return self.recall
+
     @classmethod
     def procedures(cls, candidates: Sequence[Learner], share: Share) -> list[Procedure]:
         """There is nothing to train: a model that predicts zero, corrected by its neighbours, is this model."""
@@ -42,14 +51,18 @@ class NearestNeighbours(Learner):
 
 @dataclass(frozen=True)
 class AdjustedModel(Model):
-    """A model whose predictions move by the weighted mean residual of the nearest ``donors``, its fitting rows."""
+    """A model whose predictions move by the weighted mean residual of the nearest ``donors``, its fitting rows.
 
-    donors: DataFrame
+    Indexed donors are searched with the ``slack`` that was found to suit them, whatever rows are scored.
+    """
+
+    donors: DataFrame | NeighbourIndex
     neighbours: Sequence[int]
+    slack: float = 0.0
 
     def with_scores(self, rows: DataFrame) -> DataFrame:
         placed = materialize(_with_points(self, rows))
-        found = nearest(placed.where(f"{POINT}[0] IS NOT NULL"), self.donors, "_donor", max(self.neighbours))
+        found = self._with_neighbours(placed.where(f"{POINT}[0] IS NOT NULL"))
         counts = constant(np.repeat(self.neighbours, self.encoding.n_outputs).tolist(), "array<int>")
 
         def weighted(value: str) -> str:
@@ -60,8 +73,13 @@ class AdjustedModel(Model):
         adjusted = project(found, rows.columns, **{SCORES: f"transform({SCORES}, (score, i) -> score + {shift})"})
         return adjusted.unionByName(project(placed.where(f"{POINT}[0] IS NULL"), adjusted.columns))
 
+    def _with_neighbours(self, queries: DataFrame) -> DataFrame:
+        if isinstance(self.donors, NeighbourIndex):
+            return self.donors.nearest(queries, self.slack)
+        return nearest(queries, self.donors, "_donor", max(self.neighbours))
+
 
-def adjust_by_neighbours(model: Model, design: Design, neighbours: Sequence[int]) -> AdjustedModel:
+def adjust_by_neighbours(model: Model, design: Design, neighbours: Sequence[int], recall: float) -> AdjustedModel:
     stack = design.stack
     truth = quote(stack.outcome)
     if design.classes:
@@ -73,7 +91,12 @@ def adjust_by_neighbours(model: Model, design: Design, neighbours: Sequence[int]
         _residuals=f"transform({SCORES}, (_score, i) -> double({truth}) - _score)",
     )
     complete = materialize(donors).where(f"{POINT}[0] IS NOT NULL")
-    return AdjustedModel(model.encodings, model.parts, model.n_candidates, complete, list(neighbours))
+    exact = AdjustedModel(model.encodings, model.parts, model.n_candidates, complete, list(neighbours))
+    if recall == 1:
+        return exact
+    # The donors stand in for the rows to come, so while the recall is measured they must not find themselves.
+    index = NeighbourIndex.of(complete, "_donor", max(neighbours), exclude_self=True)
+    return replace(exact, donors=replace(index, exclude_self=False), slack=slack_for(index.recalls(complete), recall))
 
 
 def _with_points(model: Model, rows: DataFrame) -> DataFrame:

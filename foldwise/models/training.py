@@ -43,7 +43,8 @@ def fit(design: Design, candidates: Sequence[Learner]) -> Model:
             parts[resample].append(part)
     model = Model(design.encodings, dict(parts), len(candidates))
     neighbours = [candidate.adjusting_neighbours for candidate in candidates]
-    return adjust_by_neighbours(model, design, neighbours) if any(neighbours) else model
+    recall = max(candidate.neighbour_recall for candidate in candidates)
+    return adjust_by_neighbours(model, design, neighbours, recall) if any(neighbours) else model
 
 
 def assess(design: Design, candidates: Sequence[Learner]) -> DataFrame:

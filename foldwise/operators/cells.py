@@ -108,6 +108,11 @@ class CellTree:
             pending += [(rows[side], complete | {axis}) for side in (~(values > threshold), values > threshold)]
         return cls(*map(np.array, zip(*nodes)))
 
+    @property
+    def n_cells(self) -> int:
+        """One more than the highest number that a cell can have."""
+        return len(self.left)
+
     def home(self, points: np.ndarray, as_queries: bool = False) -> np.ndarray:
         """The cell of each point. Missing values go left, but queries stay out of the thin branches made for them."""
         node = np.zeros(len(points), np.intp)
@@ -179,14 +184,17 @@ class Box:
 
 
 class CellSearch:
-    """Nearest neighbours among the donors of one task. Equally near donors are taken in the order given."""
+    """Nearest neighbours among the donors of one task. Equally near donors are taken in the order given.
+
+    ``division`` is the class that cuts the donors into cells.
+    """
 
-    def __init__(self, donors: np.ndarray, k: int, metric: Metric, slack: float):
+    def __init__(self, donors: np.ndarray, k: int, metric: Metric, slack: float, division: type = CellTree):
         self.donors = donors
         self.k = k
         self.metric = metric
         self.slack = slack
-        tree = CellTree.build(donors, _LEAF_POINTS, metric)
+        tree = division.build(donors, _LEAF_POINTS, metric)
         self.members = dict(positions_by_value(tree.home(donors)))
         self.tree = tree.bounded({cell: Box.around(donors[rows]) for cell, rows in self.members.items()})
 
@@ -207,6 +215,8 @@ class CellSearch:
         pairs = [(np.zeros(0, np.intp), np.zeros(0, np.intp))]
         at_home = positions_by_value(self.tree.home(queries, as_queries=True))
         for cell, rows in chain(at_home, self.tree.beyond_home(queries, radius, self.metric, self.slack)):
+            if cell not in self.members:
+                continue
             distances, error = self.metric.table(queries[rows], self.donors[self.members[cell]])
             hit = np.fmin.reduce(distances, axis=1) <= radius[rows] + error + TIE_WIDTH
             rows, distances, error = rows[hit], distances[hit], error[hit, None]

@@ -2,7 +2,8 @@
 
 Space is cut into cells of equally many donors. Each query is first searched in its own cell, which bounds the distance
 to its k-th neighbour, and is then sent to just those other cells whose box lies within that bound. The result is exact
-without comparing all pairs. In many dimensions few cells can be ruled out, and ``slack`` trades exactness for speed.
+without comparing all pairs. In many dimensions few boxes can be ruled out: ``slack`` trades exactness for speed, and
+``foldwise.operators.neighbour_index`` runs the same search on cells that suit such points.
 """
 
 from __future__ import annotations
@@ -22,12 +23,14 @@ from pyspark.sql.types import StructType
 
 from foldwise.functions.arrow import contiguous, grouped_into, to_floats, to_matrix
 from foldwise.functions.numbers import TIE_DECIMALS
-from foldwise.functions.sql import aggregate, constant, derive, project, quote, quoted, struct
-from foldwise.operators.cells import CellSearch, Euclidean, Metric
+from foldwise.functions.sql import aggregate, constant, derive, number, project, quote, quoted, struct
+from foldwise.operators.cells import CellSearch, CellTree, Euclidean, Metric
 from foldwise.operators.joins import lookup
-from foldwise.operators.points import CELL, GROUP, NO_CELL, POINT, CellIndex, as_point, cell_rows
+from foldwise.operators.points import CELL, GROUP, NO_CELL, POINT, CellIndex, as_point, cell_rows, positions_by_slack
 from foldwise.runtime import collect_bounded, materialize, parallelism, rows_per_task, ship_package
 
+SLACK = "_slack"
+
 _RADIUS = "_radius"
 _UNBOUNDED = "double('inf')"
 _MIN_QUERIES_PER_TASK = 512
@@ -55,17 +58,17 @@ def nearest(
     groups = collect_bounded(counts.where("queries > 0"), "groups")
     loads = {group[GROUP]: group.queries for group in groups}
 
-    search = _Search(key, k + exclude_self, metric, slack)
+    search = Search(key, k + exclude_self, metric)
     donors = search.eligible(donors.where(F.col(GROUP).isin(*loads)))
     most_donors = cell_rows(donors)
     most_queries = rows_per_task(queries.sparkSession)
     if all(group.donors <= most_donors and group.queries <= most_queries for group in groups if group.donors):
-        visits = derive(queries, {CELL: GROUP, _RADIUS: _UNBOUNDED})
+        visits = derive(queries, {CELL: GROUP, _RADIUS: _UNBOUNDED, SLACK: number(slack)})
         found = search.in_cells(visits, derive(donors, {CELL: GROUP}), loads)
     else:
-        found = search.across_cells(queries, donors)
-    others = f"slice(filter(neighbours, n -> n.{quote(key)} != {quote(key)}), 1, {k})"
-    return project(found, queries.columns, neighbours=others if exclude_self else "neighbours")
+        index, donors = search.indexed(donors, most_donors)
+        found = search.across_cells(queries, index.bounded_by(donors) if index.is_divided else index, donors, slack)
+    return project(search.without_self(found) if exclude_self else found, [*queries.columns, "neighbours"])
 
 
 def neighbour_graph(df: DataFrame, key: str, columns: Sequence[str], k: int, slack: float = 0.0) -> DataFrame:
@@ -78,34 +81,47 @@ def neighbour_graph(df: DataFrame, key: str, columns: Sequence[str], k: int, sla
 
 
 @dataclass(frozen=True)
-class _Search:
+class Search:
+    """The steps of a search for ``k`` neighbours, in cells of the kind that the class ``division`` cuts."""
+
     key: str
     k: int
     metric: Metric
-    slack: float
+    division: type = CellTree
 
     def eligible(self, donors: DataFrame) -> DataFrame:
         """Of many donors at one point only the first k can be chosen, so a hot point shrinks before the shuffle."""
         place = f"row_number() OVER (PARTITION BY xxhash64({POINT}), {GROUP}, {POINT} ORDER BY {quote(self.key)})"
         return derive(donors, _at_point=place).where(f"_at_point <= {self.k}").drop("_at_point")
 
-    def across_cells(self, queries: DataFrame, donors: DataFrame) -> DataFrame:
-        """Search each distinct query point at home, then wherever else a nearer donor may be."""
+    def without_self(self, found: DataFrame) -> DataFrame:
+        """One neighbour fewer for each query: not itself, or else not the farthest."""
+        key = quote(self.key)
+        return derive(found, neighbours=f"slice(filter(neighbours, n -> n.{key} != {key}), 1, {self.k - 1})")
+
+    def indexed(self, donors: DataFrame, rows_per_cell: int) -> tuple[CellIndex, DataFrame]:
+        """Cells that are learned from a sample of the donors, and all donors with their ``CELL``."""
         donors = materialize(donors)
-        index = CellIndex.sampled(donors, self.key, _sizes(donors, GROUP), cell_rows(donors), self.metric)
-        donors = materialize(index.with_cells(donors))
-        points = queries.select(GROUP, POINT).distinct()
+        index = CellIndex.sampled(donors, self.key, _sizes(donors, GROUP), rows_per_cell, self.metric, self.division)
+        return index, materialize(index.with_cells(donors))
+
+    def across_cells(self, queries: DataFrame, index: CellIndex, donors: DataFrame, slack: float) -> DataFrame:
+        """Add the ``neighbours`` to any number of queries, searching each distinct point once."""
+        points = derive(queries.select(GROUP, POINT).distinct(), {SLACK: number(slack)})
+        found = self.from_points(points, index, donors)
+        return lookup(queries, found.select(GROUP, POINT, "neighbours"), [GROUP, POINT])
+
+    def from_points(self, points: DataFrame, index: CellIndex, donors: DataFrame) -> DataFrame:
+        """Search each point at home, then wherever else a nearer donor may be, given the point's own ``SLACK``."""
         numbered = derive(points, {"_query": "monotonically_increasing_id()", _RADIUS: _UNBOUNDED})
         at_home = materialize(index.with_cells(numbered, as_queries=True))
         found = self.in_cells(at_home, donors, _sizes(at_home, CELL))
-        if index.is_divided:
-            found = self._improved_elsewhere(materialize(found), donors, index.bounded_by(donors))
-        return lookup(queries, found.select(GROUP, POINT, "neighbours"), [GROUP, POINT])
+        return self._improved_elsewhere(materialize(found), donors, index) if index.is_divided else found
 
     def _improved_elsewhere(self, found: DataFrame, donors: DataFrame, index: CellIndex) -> DataFrame:
         kth_distance = f"coalesce(get(neighbours, {self.k - 1}).distance, {_UNBOUNDED})"
-        bounded = project(found, ["_query", GROUP, POINT], **{_RADIUS: kth_distance})
-        visits = materialize(index.with_other_cells(bounded, _RADIUS, self.slack))
+        bounded = project(found, ["_query", GROUP, POINT, SLACK], **{_RADIUS: kth_distance})
+        visits = materialize(index.with_other_cells(bounded, _RADIUS, SLACK))
         elsewhere = self.in_cells(visits, donors, _sizes(visits, CELL)).where("size(neighbours) > 0")
         further = aggregate(elsewhere, ["_query"], _further="flatten(collect_list(neighbours))")
         best = f"if(_further IS NULL, neighbours, slice(sort_array(concat(neighbours, _further)), 1, {self.k}))"
@@ -127,12 +143,17 @@ class _Search:
         visits = pa.Table.from_struct_array(contiguous(task["_visit"].drop_null()))
         donors = contiguous(task["_donor"].drop_null())
         donors = donors.take(pc.sort_indices(donors.field(self.key)))
-        query = np.zeros(0, int)
-        donor = np.zeros(0, int)
-        distance = np.zeros(0)
+        pairs = [(np.zeros(0, int), np.zeros(0, int), np.zeros(0))]
         if len(donors) and len(visits):
-            search = CellSearch(to_matrix(donors.field(POINT)), self.k, self.metric, self.slack)
-            query, donor, distance = search.nearest(to_matrix(visits[POINT]), to_floats(visits[_RADIUS]))
+            search = CellSearch(to_matrix(donors.field(POINT)), self.k, self.metric, 0.0, self.division)
+            points, radius = to_matrix(visits[POINT]), to_floats(visits[_RADIUS])
+            for slack, rows in positions_by_slack(to_floats(visits[SLACK])):
+                search.slack = slack
+                query, donor, distance = search.nearest(points[rows], radius[rows])
+                pairs.append((rows[query], donor, distance))
+        query, donor, distance = map(np.concatenate, zip(*pairs))
+        by_query = np.argsort(query, kind="stable")
+        donor, distance = donor[by_query], distance[by_query]
         carried = {f.name: donors.field(f.name).take(donor) for f in donors.type if f.name not in (POINT, CELL)}
         fields = {"_order": pa.array(distance.round(TIE_DECIMALS)), **carried, "distance": pa.array(distance)}
         found = pa.StructArray.from_arrays(fields.values(), list(fields))

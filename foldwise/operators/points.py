@@ -70,21 +70,25 @@ class CellIndex:
     first_cell: dict[int, int]
 
     @classmethod
-    def sampled(cls, points: DataFrame, key: str, sizes: dict[int, int], rows: int, metric: Metric) -> CellIndex:
+    def sampled(
+        cls, points: DataFrame, key: str, sizes: dict[int, int], rows: int, metric: Metric, division: type = CellTree
+    ) -> CellIndex:
         """Cut each group into cells of about ``rows`` points, or more if the sample would otherwise be too large."""
+        if not sizes:
+            return cls(metric, {}, {})
         width = project(points, [], width=f"size({POINT})").first().width
         share = min(_SAMPLE_POINTS_PER_CELL / rows, _MAX_SAMPLE_VALUES / (sum(sizes.values()) * width), 1)
         samples = sample_points(points, key, dict.fromkeys(sizes, share))
         trees, first_cell = {}, {}
         for group in sorted(sizes):
-            first_cell[group] = sum(len(tree.left) for tree in trees.values())
+            first_cell[group] = sum(tree.n_cells for tree in trees.values())
             sample = samples.get(group, np.zeros((0, width)))
-            trees[group] = CellTree.build(sample, 1.5 * _SAMPLE_POINTS_PER_CELL, metric, is_sample=True)
+            trees[group] = division.build(sample, 1.5 * _SAMPLE_POINTS_PER_CELL, metric, is_sample=True)
         return cls(metric, trees, first_cell)
 
     @property
     def is_divided(self) -> bool:
-        return any(len(tree.left) > 1 for tree in self.trees.values())
+        return any(tree.n_cells > 1 for tree in self.trees.values())
 
     def cells_of(self, group: int, coordinates: np.ndarray, as_queries: bool = False) -> np.ndarray:
         return self.first_cell[group] + self.trees[group].home(coordinates, as_queries)
@@ -104,11 +108,17 @@ class CellIndex:
             trees[group] = tree.bounded({node: boxes[cell] for node, cell in cells.items() if cell in boxes})
         return CellIndex(self.metric, trees, self.first_cell)
 
-    def with_other_cells(self, queries: DataFrame, radius: str, slack: float) -> DataFrame:
-        """One row per query and ``CELL``, other than its home, whose box lies within the query's ``radius``."""
+    def with_other_cells(self, queries: DataFrame, radius: str, slack: str) -> DataFrame:
+        """One row per query and ``CELL``, other than its home, within the query's ``radius`` less its ``slack``."""
         spark = queries.sparkSession
-        in_reach = partial(_cells_in_reach, spark.sparkContext.broadcast(self), slack)
-        return queries.withColumn(CELL, F.explode(batch_call(spark, in_reach, "array<int>", GROUP, POINT, radius)))
+        in_reach = partial(_cells_in_reach, spark.sparkContext.broadcast(self))
+        cells = batch_call(spark, in_reach, "array<int>", GROUP, POINT, radius, slack)
+        return queries.withColumn(CELL, F.explode(cells))
+
+
+def positions_by_slack(slacks: np.ndarray) -> Iterator[tuple[float, np.ndarray]]:
+    """Each distinct slack with the positions of the queries that allow it."""
+    return ((slack, np.flatnonzero(slacks == slack)) for slack in np.unique(slacks))
 
 
 def _indexed_groups(index: CellIndex, groups: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
@@ -123,14 +133,18 @@ def _home_cells(shared: Broadcast, as_queries: bool, groups: pa.Array, points: p
     return pa.array(cells)
 
 
-def _cells_in_reach(shared: Broadcast, slack: float, groups: pa.Array, points: pa.Array, radii: pa.Array) -> pa.Array:
+def _cells_in_reach(
+    shared: Broadcast, groups: pa.Array, points: pa.Array, radii: pa.Array, slacks: pa.Array
+) -> pa.Array:
     index = shared.value
     coordinates = to_matrix(points)
     radius = to_floats(radii)
     visits = [(np.zeros(0, int), np.zeros(0, int))]
-    for group, rows in _indexed_groups(index, groups):
-        for node, visitors in index.trees[group].beyond_home(coordinates[rows], radius[rows], index.metric, slack):
-            visits.append((rows[visitors], np.full(len(visitors), index.first_cell[group] + node)))
+    for group, members in _indexed_groups(index, groups):
+        for slack, alike in positions_by_slack(to_floats(slacks)[members]):
+            rows = members[alike]
+            for node, visitors in index.trees[group].beyond_home(coordinates[rows], radius[rows], index.metric, slack):
+                visits.append((rows[visitors], np.full(len(visitors), index.first_cell[group] + node)))
     row, cell = map(np.concatenate, zip(*visits))
     cells = pa.array(cell[np.argsort(row, kind="stable")], pa.int32())
     return grouped_into(cells, np.bincount(row, minlength=len(groups)))

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from foldwise.features.categorical import Indicators, MarkMissing, PoolRare
 from foldwise.features.imputation import FillLinear, FillMedian
+from foldwise.features.numeric import Standardise
 from foldwise.features.preprocessor import Preprocessor
 from foldwise.functions.distributions import p_value
 from foldwise.functions.logic import recode
@@ -18,11 +20,15 @@ from foldwise.operators.groups import with_group_stats, with_share
 from foldwise.operators.joins import join
 from foldwise.operators.levels import level_counts, nested_shares
 from foldwise.operators.metrics import regression_metrics, two_class_metrics
+from foldwise.operators.neighbour_index import NeighbourIndex, slack_for
+from foldwise.operators.points import GROUP, POINT, as_point
 from foldwise.operators.quantiles import Distribution
 from foldwise.operators.regression import fit_lines
 from foldwise.operators.reshape import to_long
 from foldwise.operators.sampling import exact_sample
 from foldwise.plans.catalog import job
+from foldwise.runtime import store
+from foldwise.sources.outputs import Outputs
 from foldwise.sources.tables import local_table, read_table
 
 ARRIVAL = "arrival_delay_in_minutes"
@@ -164,3 +170,39 @@ def survey_confusion_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     answers = labelled_answers(spark, data_dir).where("online_boarding IS NOT NULL")
     grouped = answers.fillna(MISSING_LABEL, "type_of_travel")
     return two_class_metrics(grouped, "satisfaction = 'Yes'", "online_boarding >= 4", ["type_of_travel"])
+
+
+def traveller_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each traveller's outcome, and all other answers as one point: standardised numbers and 0/1 indicators."""
+    answers = recoded_answers(spark, data_dir).drop("sr")
+    traits = [name for name in answers.columns if name not in ("id", "satisfaction")]
+    steps = [FillMedian(otherwise=0), Standardise(), PoolRare(threshold=0.01), MarkMissing(), Indicators(one_hot=True)]
+    encoded = Preprocessor.fit(answers, "id", traits, steps).transform(answers)
+    point = as_point([name for name in encoded.columns if name not in ("id", "satisfaction")])
+    return project(encoded, ["id", "satisfaction"], **{GROUP: "0", POINT: point})
+
+
+@job
+def survey_lookalike_travellers(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: int = 100, recall: float = 0.95
+) -> DataFrame:
+    """For a panel of every hundredth traveller, the ten most alike among all others, and whether they were satisfied.
+
+    The search runs on an approximate index in some twenty dimensions. Its measured recall is reported.
+    """
+    travellers = store(traveller_points(spark, data_dir))
+    panel = travellers.where(f"id % {every} = 0")
+    index = NeighbourIndex.of(travellers, "id", 10, exclude_self=True)
+    recalls = index.recalls(panel)
+    slack = slack_for(recalls, recall)
+    trials = [(tried, found, tried == slack) for tried, found in recalls.items()]
+    outputs = Outputs(spark, output_dir, "survey_lookalike_travellers")
+    outputs.report(recall=local_table(spark, trials, "slack double, recall double, used boolean"))
+    return project(
+        index.nearest(panel, slack).selectExpr("id", "posexplode(neighbours) AS (place, other)"),
+        ["id"],
+        neighbour_rank="place + 1",
+        neighbour_id="other.id",
+        distance="other.distance",
+        neighbour_satisfaction="other.satisfaction",
+    )
