@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from foldwise.features.categorical import MarkMissing, MarkUnseen, PoolRare
 from foldwise.features.numeric import DateParts
 from foldwise.features.preprocessor import Preprocessor
-from foldwise.functions.dates import calendar_part, midnight, week_start
+from foldwise.functions.dates import calendar_part, midnight, week_start, years_before
 from foldwise.functions.logic import if_else
 from foldwise.functions.sql import aggregate, derive, project
 from foldwise.operators.binning import hexagon_summary
@@ -21,12 +21,14 @@ from foldwise.operators.ordering import rows_at, top_with_ties, with_position
 from foldwise.operators.profile import approximate_profile, column_profile, table_overview
 from foldwise.plans.catalog import job
 from foldwise.runtime import materialize, store
+from foldwise.sources.archive import MonthlyArchive
 from foldwise.sources.outputs import Outputs
 from foldwise.sources.tables import read_table, stream_table, trailing_years
 from foldwise.streaming.counts import running_aggregates, upserting_writer
 from foldwise.streaming.running import catch_up
 
 RUN_DATE = date(2024, 7, 1)
+DELIVERY_CUTOFF = datetime(2024, 6, 1)
 WINDOW_YEARS = 2
 COMMON_LEVEL_CRASHES = 10_000
 
@@ -73,6 +75,36 @@ def crash_window_extract(
     return outputs.read("window")
 
 
+@job
+def crash_archive_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_date: date = RUN_DATE,
+    cutoff: datetime = DELIVERY_CUTOFF,
+) -> DataFrame:
+    """Keep the feed in a monthly archive, add the latest delivery, and summarise the trailing two years by month.
+
+    The delivery is what was reported from ``cutoff`` on. It replaces only the months that it touches, and the summary
+    opens no month before its window.
+    """
+    feed = read_table(spark, data_dir, "crashes", f"{OUTCOME_SCHEMA}, notified_at timestamp_ntz")
+    location = Outputs(spark, output_dir, "crash_archive_refresh").location("archive")
+    archive = MonthlyArchive(spark, location, feed.schema, "crash_date", ["crash_id"])
+    is_delivered = f"coalesce(notified_at >= timestamp_ntz'{cutoff.isoformat()}', false)"
+    archive.add(feed.where(f"NOT {is_delivered}"))
+    archive.add(feed.where(is_delivered))
+    return aggregate(
+        derive(archive.after(years_before(run_date, WINDOW_YEARS)), month_start="trunc(date(crash_date), 'month')"),
+        ["month_start"],
+        n_crashes="count(*)",
+        n_added=f"count_if({is_delivered})",
+        n_injuries="count_if(injuries_total > 0)",
+        first_crash="min(crash_date)",
+        last_crash="max(crash_date)",
+    )
+
+
 @job
 def crash_recency_split(
     spark: SparkSession,

@@ -6,6 +6,8 @@ version in place, and nothing is ever deleted. One writer per table is assumed.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 _DIGITS = 8
@@ -18,11 +20,18 @@ def next_version(spark: SparkSession, table: str) -> str:
 
 def latest_version(spark: SparkSession, table: str, marker: str = "_SUCCESS") -> str | None:
     """The path of the newest version that holds the file ``marker``, or None."""
-    for version in sorted(_versions(spark, table), reverse=True):
-        files, path = _open(spark, f"{_version_path(table, version)}/{marker}")
-        if files.exists(path):
-            return _version_path(table, version)
-    return None
+    return next(_newest_first(spark, table, marker), None)
+
+
+def finished_versions(spark: SparkSession, table: str) -> list[str]:
+    """The paths of all finished versions, the oldest first."""
+    return list(_newest_first(spark, table, "_SUCCESS"))[::-1]
+
+
+def entries(spark: SparkSession, folder: str) -> list[str]:
+    """The names in a folder; none if it does not exist."""
+    files, path = _open(spark, folder)
+    return [entry.getPath().getName() for entry in files.listStatus(path)] if files.exists(path) else []
 
 
 def marking_writer(df: DataFrame) -> DataFrameWriter:
@@ -50,9 +59,14 @@ def _version_path(table: str, version: int) -> str:
 
 
 def _versions(spark: SparkSession, table: str) -> list[int]:
-    files, folder = _open(spark, table)
-    names = [entry.getPath().getName() for entry in files.listStatus(folder)] if files.exists(folder) else []
-    return [int(name[1:]) for name in names if name.startswith("v") and name[1:].isdecimal()]
+    return [int(name[1:]) for name in entries(spark, table) if name.startswith("v") and name[1:].isdecimal()]
+
+
+def _newest_first(spark: SparkSession, table: str, marker: str) -> Iterator[str]:
+    for version in sorted(_versions(spark, table), reverse=True):
+        files, path = _open(spark, f"{_version_path(table, version)}/{marker}")
+        if files.exists(path):
+            yield _version_path(table, version)
 
 
 def _open(spark: SparkSession, location: str):
