@@ -9,7 +9,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from foldwise.features.preprocessor import Preprocessor, Step
-from foldwise.functions.sql import derive, quote
+from foldwise.functions.sql import derive, quote, quoted
 from foldwise.models.base import SCORES, Learner, Model, RowFunction
 from foldwise.models.design import Design
 from foldwise.models.training import fit
@@ -72,17 +72,21 @@ class Workflow:
 
 @dataclass(frozen=True)
 class FittedWorkflow:
-    """Scores any table or stream that has the predictors. A row's result does not depend on the other rows."""
+    """Scores any table that has the predictors. A row's result does not depend on the other rows."""
 
     preprocessor: Preprocessor
     learner: Learner
     model: Model
     outcome: Outcome
 
-    def transform(self, df: DataFrame) -> DataFrame:
-        """Every row of ``df`` with ``pred``, or with ``probs``, ``prob`` and ``pred_class``."""
+    def transform(self, df: DataFrame, prepared: Sequence[str] = ()) -> DataFrame:
+        """Every row of ``df`` with ``pred``, or with ``probs``, ``prob`` and ``pred_class``.
+
+        The predictors named in ``prepared`` are added in a struct of that name, as the steps have left them.
+        """
         scored = self.model.with_scores(self.preprocessor.stack_of(df).rows)
-        return self.outcome.read_scores(scored.select(f"{SOURCE}.*", SCORES))
+        shown = [f"struct({', '.join(quoted(prepared))}) AS prepared"] if prepared else []
+        return self.outcome.read_scores(scored.selectExpr(f"{SOURCE}.*", *shown, SCORES))
 
     def assess(self, df: DataFrame) -> Predictions:
         """Score rows with a known outcome once, for any number of summaries."""

@@ -7,10 +7,12 @@ import pytest
 
 from foldwise.plans.catalog import sql_definitions
 from foldwise.plans.crashes import crash_weekly_stream
+from foldwise.plans.passengers import SERVED_MODEL, passenger_stream_scoring, survival_answers
 from foldwise.plans.sightings import CLASSIFIER, labelled_reports, report_stream_scoring
 from foldwise.sources.model_store import save_model
 from foldwise.sources.tables import SchemaError, read_table, stream_table
-from foldwise.streaming.scoring import answer_requests
+from foldwise.streaming.batches import read_batches
+from foldwise.streaming.scoring import answer_requests, serving_writer
 from tests.support.tables import assert_same_table, run_sql
 
 
@@ -68,3 +70,32 @@ def test_streamed_answers_equal_batch_answers_across_a_crash(spark, small_dir, t
 
     with pytest.raises(SchemaError, match="observed"):
         answer_requests(stream_table(spark, str(data_dir), "sighting_reports", "report_id bigint"), model)
+
+
+def test_a_workflow_with_a_neighbour_step_answers_each_request_once_across_crashes(spark, small_dir, tmp_path):
+    passengers = read_table(spark, small_dir, "passengers")
+    labelled = passengers.where("survived IS NOT NULL").selectExpr("*", "survived = 1 AS lived")
+    fitted = SERVED_MODEL.with_parameters({"trees": 20}).fit(labelled)
+    model = str(tmp_path / "model")
+    save_model(spark, fitted, model, "survival")
+    requests = pq.read_table(f"{small_dir}/passengers.parquet")
+    data_dir, outputs = tmp_path / "in", tmp_path / "passenger_stream_scoring"
+
+    def answers():
+        return passenger_stream_scoring(spark, str(data_dir), str(tmp_path), model_location=model, files_per_batch=1)
+
+    deliver(requests[200:], data_dir, "passengers")
+    assert answers().count() == len(requests) - 200
+    # The stream dies while it writes a batch, and later once more between writing one and recording that.
+    lose_last_commit(outputs / "progress")
+    next(outputs.glob("answers/*/*/_SUCCESS")).unlink()
+    assert read_batches(spark, str(outputs / "answers"), "passenger_id bigint").isEmpty()
+    assert answers().count() == len(requests) - 200
+    lose_last_commit(outputs / "progress")
+    deliver(requests[:1], data_dir, "passengers")
+    deliver(requests[1:200], data_dir, "passengers")
+    assert_same_table(answers().toArrow(), survival_answers(fitted, passengers).toArrow(), tolerance=1e-12)
+    assert len(list(outputs.glob("answers/*/*/_SUCCESS"))) == 3
+
+    with pytest.raises(SchemaError, match="fare"):
+        serving_writer(stream_table(spark, str(data_dir), "passengers", "passenger_id bigint"), model, "", "")
