@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from foldwise.features.preprocessor import Step
 from foldwise.functions.sql import aggregate, array, derive, number, project, quote, quoted, rows_of, struct
-from foldwise.models.base import Learner, Model
+from foldwise.models.base import SCORES, Learner, Model
 from foldwise.models.design import Design
 from foldwise.models.linear import LinearRegression
 from foldwise.models.training import fit
@@ -72,14 +72,14 @@ class _FillByModel(Step):
         return dict(zip(columns, concurrently(stack.rows.sparkSession, model_of, columns)))
 
     def apply(self, stack: Stack, columns: Sequence[str], learned: dict) -> Stack:
-        scores, fills = {}, {}
+        rows, fills = stack.rows, {}
         for name, (model, classes) in learned.items():
-            found = f"_fill_{len(scores)}"
-            scores[found] = model.scores(where=f"{quote(name)} IS NULL")
+            found = f"_fill_{len(fills)}"
+            rows = model.with_scores(rows, where=f"{quote(name)} IS NULL").withColumnRenamed(SCORES, found)
             likeliest = f"get({class_array(classes)}, int(array_position({found}, array_max({found}))) - 1)"
             is_number = kind_of(stack.rows, name) == "numeric"
             fills[name] = f"coalesce({quote(name)}, {f'{found}[0]' if is_number else likeliest})"
-        filled = derive(stack.rows.withColumns(scores), fills).drop(*scores)
+        filled = project(derive(rows, fills), stack.rows.columns)
         return stack.with_rows(filled if filled.isStreaming else materialize(filled))
 
 

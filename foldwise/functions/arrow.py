@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -58,3 +58,16 @@ def positions_by_value(values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     for positions in np.split(order, np.flatnonzero(np.diff(values[order])) + 1):
         if len(positions):
             yield int(values[positions[0]]), positions
+
+
+def in_tables_of(size: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The same rows in tables of ``size`` rows each, and a last one with the rest."""
+    held = []
+    for batch in batches:
+        rows = pa.Table.from_batches([*held, batch])
+        while len(rows) >= size:
+            yield rows.slice(0, size)
+            rows = rows.slice(size)
+        held = rows.to_batches()
+    if held:
+        yield pa.Table.from_batches(held)

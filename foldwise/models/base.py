@@ -36,6 +36,7 @@ class Share(NamedTuple):
 
     encoding: Encoding
     pieces: int = 1
+    in_one_block: bool = False
 
 
 @dataclass(frozen=True)
@@ -143,9 +144,14 @@ class Model:
         """The parts of a fit that used no resampling; none if there were no usable rows."""
         return self.parts.get(WHOLE, ())
 
-    def with_scores(self, rows: DataFrame) -> DataFrame:
-        """Add ``SCORES``: each candidate's outputs in turn, from the fit of the row's resample."""
-        return rows.withColumn(SCORES, self.scores())
+    def split_gains(self, n_columns: int) -> np.ndarray:
+        """What the splits on each column gain in a tree model that used no resampling."""
+        batches = (trees for part in self.whole_fit for trees in part.tree_batches)
+        return sum((trees.gains_by_column(n_columns) for trees in batches), np.zeros(n_columns))
+
+    def with_scores(self, rows: DataFrame, where: str = "true") -> DataFrame:
+        """Add ``SCORES``: each candidate's outputs in turn, from the fit of the row's resample, where wanted."""
+        return rows.withColumn(SCORES, self.scores(where))
 
     def scores(self, where: str = "true") -> Column:
         return self.per_row(partial(predict_all, self.n_candidates), self.n_candidates * self.encoding.n_outputs, where)

@@ -189,12 +189,12 @@ class BlockTable:
         previous.unpersist()
 
 
-def _blocks_in(batch: pa.RecordBatch) -> Iterator[tuple[int, pa.Buffer]]:
+def blocks_in(batch: pa.RecordBatch) -> Iterator[tuple[int, pa.Buffer]]:
     return ((unit.as_py(), payload.as_buffer()) for unit, payload in zip(batch["unit"], batch["block"]))
 
 
 def _answer(questions: dict[int, dict[int, Callable]], batch: pa.RecordBatch) -> Iterator[tuple[int, Any]]:
-    for unit, payload in _blocks_in(batch):
+    for unit, payload in blocks_in(batch):
         if unit in questions:
             block = pickle.loads(payload)
             for index, question in questions[unit].items():
@@ -203,7 +203,7 @@ def _answer(questions: dict[int, dict[int, Callable]], batch: pa.RecordBatch) ->
 
 def _change(updates: dict[int, dict[int, Update]], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for unit, payload in _blocks_in(batch):
+        for unit, payload in blocks_in(batch):
             block = pickle.loads(payload)
             for update in updates.get(unit, {}).values():
                 update.change(block)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 import math
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Sequence
@@ -15,20 +14,18 @@ from pyspark.sql import DataFrame, Row
 
 from foldwise.functions.arrow import positions_by_value, to_floats
 from foldwise.functions.sql import aggregate, project, quote, rows_of, struct, text
-from foldwise.models.encoding import Encoding, Needs
+from foldwise.models.encoding import N_CODES, Encoding, Needs
 from foldwise.operators.columns import NUMBERS_AND_FLAGS, TEXT, kind_of
 from foldwise.operators.metrics import class_array
-from foldwise.operators.summing import ValueCounts, sum_batches
+from foldwise.operators.summing import MAX_VALUE_CELLS, ValueCounts, sum_batches
 from foldwise.runtime import collect_bounded
 from foldwise.stack import FITTED, RESAMPLE, SEED, Stack
 
 TARGET = "_target"
 INPUTS = "_inputs"
-MAX_BINS = 255
+MAX_BINS = MAX_VALUE_CELLS
 MAX_INDICATORS = 4096
 
-log = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class Design:
@@ -41,6 +38,8 @@ class Design:
     @classmethod
     def learn(cls, stack: Stack, needs: Needs = Needs(), classes: Sequence = ()) -> Design:
         """Learn the encodings of all resamples in one pass, and bin edges in a second."""
+        if needs.max_bins > MAX_BINS:
+            raise ValueError(f"Trees can use at most {MAX_BINS:,} bins per numeric column.")
         numeric = NUMBERS_AND_FLAGS.of(stack.rows, stack.predictors)
         texts = TEXT.of(stack.rows, stack.predictors)
         words = {name: stack.vocabularies[name] for name in stack.predictors if name in stack.vocabularies}
@@ -59,8 +58,10 @@ class Design:
         encodings = {resample: _encoding(blank, tallies[resample], classes) for resample in stack.resamples}
         if needs.matrix and max(sum(map(len, found.levels.values())) for found in encodings.values()) > MAX_INDICATORS:
             raise ValueError(f"The text predictors have more than {MAX_INDICATORS:,} levels; pool the rare ones first.")
+        if any(len(levels) >= N_CODES for found in encodings.values() for levels in found.levels.values()):
+            raise ValueError(f"A text predictor has {N_CODES:,} levels or more; pool the rare ones first.")
         if needs.max_bins and numeric:
-            edges = _bin_edges(stack, numeric, min(needs.max_bins, MAX_BINS))
+            edges = _bin_edges(stack, numeric, needs.max_bins)
             encodings = {
                 resample: replace(found, edges=edges.get(resample, {})) for resample, found in encodings.items()
             }
@@ -113,14 +114,11 @@ def _encoding(blank: Encoding, tallies: list[Row], classes: Sequence) -> Encodin
             sizes[row.name][row.level] += row.n
             masses[row.name][row.level] += row.n * (classes.index(row.label) if classes else row.mean)
     levels = {name: sorted(sizes[name]) for name in blank.levels}
-    needs = blank.needs
-    ordered_bins = {}
-    for name, known in levels.items():
-        if needs.max_bins and known and (needs.levels == "ordered" or len(known) > MAX_BINS):
-            if needs.levels != "ordered":
-                log.warning("%s has %d levels, too many for indicators; trees order them by outcome.", name, len(known))
-            ranks = np.argsort([masses[name][level] / sizes[name][level] for level in known], kind="stable").argsort()
-            ordered_bins[name] = ranks * min(len(known), needs.max_bins, MAX_BINS) // len(known)
+    ordered_bins = {
+        name: np.argsort([masses[name][level] / sizes[name][level] for level in known], kind="stable").argsort()
+        for name, known in levels.items()
+        if known and blank.needs.max_bins and blank.needs.levels == "ordered"
+    }
     return replace(
         blank,
         levels=levels,

@@ -14,6 +14,9 @@ from foldwise.functions.arrow import to_floats
 from foldwise.functions.sql import quoted
 from foldwise.models.blocks import Block
 
+CODE_TYPE = np.uint16
+N_CODES = 2**16
+
 _CELLS_PER_BLOCK = 2**22
 _MATRIX_BLOCK_ROWS = 2**14
 _BIN_BLOCK_ROWS = 2**19
@@ -108,7 +111,7 @@ class Encoding:
             codes += [
                 self.ordered_bins[name][code] if name in self.ordered_bins else code for name, code in levels.items()
             ]
-            block.codes = np.array(codes or [np.zeros(block.size)], np.uint8)
+            block.codes = np.array(codes or [np.zeros(block.size)], CODE_TYPE)
         return block
 
     def _sparse_cells(self, inputs: pa.StructArray, levels: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:

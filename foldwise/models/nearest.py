@@ -60,8 +60,8 @@ class AdjustedModel(Model):
     neighbours: Sequence[int]
     slack: float = 0.0
 
-    def with_scores(self, rows: DataFrame) -> DataFrame:
-        placed = materialize(_with_points(self, rows))
+    def with_scores(self, rows: DataFrame, where: str = "true") -> DataFrame:
+        placed = materialize(_with_points(self, rows, where))
         found = self._with_neighbours(placed.where(f"{POINT}[0] IS NOT NULL"))
         counts = constant(np.repeat(self.neighbours, self.encoding.n_outputs).tolist(), "array<int>")
 
@@ -99,9 +99,9 @@ def adjust_by_neighbours(model: Model, design: Design, neighbours: Sequence[int]
     return replace(exact, donors=replace(index, exclude_self=False), slack=slack_for(index.recalls(complete), recall))
 
 
-def _with_points(model: Model, rows: DataFrame) -> DataFrame:
+def _with_points(model: Model, rows: DataFrame, where: str = "true") -> DataFrame:
     width = max(1, *(len(encoding.terms) for encoding in model.encodings.values()))
-    columns = {SCORES: model.scores(), POINT: model.per_row(partial(_padded_matrix, width), width)}
+    columns = {SCORES: model.scores(where), POINT: model.per_row(partial(_padded_matrix, width), width, where)}
     return derive(rows, {GROUP: RESAMPLE}).withColumns(columns)
 
 

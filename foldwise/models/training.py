@@ -4,6 +4,9 @@ The rows of one resample form a *unit*. Normally a unit is spread over the clust
 blocks and every step of training is one Spark pass. Tree ensembles and large grids need thousands of such steps. When
 their units are counted and found to fit in a task, Spark instead spreads the fits: each task gets one unit and a
 piece of the candidates or trees. Both plans run the same procedures and give the same models.
+
+Forests and bagged trees grow with their rows, so those that are kept take neither plan: they are grown and held as a
+table (see ``foldwise.models.trees.forest_growth``).
 """
 
 from __future__ import annotations
@@ -23,6 +26,8 @@ from foldwise.models.base import SCORES, Learner, Model, Part, measured_bytes
 from foldwise.models.blocks import BLOCK_SCHEMA, BlockTable
 from foldwise.models.design import INPUTS, TARGET, Design
 from foldwise.models.nearest import adjust_by_neighbours
+from foldwise.models.trees.forest import TreeAverage
+from foldwise.models.trees.forest_growth import grow_forest
 from foldwise.models.work import CANDIDATE, UNIT, Work
 from foldwise.operators.reshape import stack_tables
 from foldwise.runtime import check_model_size, materialize, parallelism, rows_per_task, ship_package, shuffle_partitions
@@ -37,6 +42,9 @@ _MODEL_BYTES_PER_TASK_ROW = 256
 def fit(design: Design, candidates: Sequence[Learner]) -> Model:
     """Train every candidate on the fitting rows of every resample."""
     work = Work.of(design, candidates)
+    if _is_forest(work):
+        with _block_table(work, design) as blocks:
+            return grow_forest(blocks, work.resamples, design.encodings, candidates)
     parts = defaultdict(list, {resample: [] for resample in work.resamples if not work.n_procedures})
     if work.n_procedures:
         for resample, part in (_parts_from_tasks if work.trains_in_tasks else _parts_from_passes)(work, design):
@@ -59,7 +67,8 @@ def assess(design: Design, candidates: Sequence[Learner]) -> DataFrame:
         return materialize(_assess_in_tasks(work, design, carried))
     budget = _MODEL_BYTES_PER_TASK_ROW * rows_per_task(stack.rows.sparkSession)
     n_resamples = len(design.encodings)
-    if n_resamples * work.resample_bytes(candidates) > budget and n_resamples * len(candidates) > 1:
+    is_too_large = not _is_forest(work) and n_resamples * work.resample_bytes(candidates) > budget
+    if is_too_large and n_resamples * len(candidates) > 1:
         return _assess_in_turns(work, design, budget)
     model = fit(design, candidates)
     scored = materialize(project(model.with_scores(stack.rows.where(f"NOT {FITTED}")), [RESAMPLE, *carried, SCORES]))
@@ -69,6 +78,10 @@ def assess(design: Design, candidates: Sequence[Learner]) -> DataFrame:
     return project(each, [RESAMPLE, CANDIDATE, *carried], **{SCORES: own_scores})
 
 
+def _is_forest(work: Work) -> bool:
+    return work.n_units > 0 and issubclass(work.family, TreeAverage) and work.family.bootstrap
+
+
 def _assess_in_turns(work: Work, design: Design, budget: int) -> DataFrame:
     """Models that are too large to broadcast together are fitted, used and dropped a few at a time."""
     resamples_at_once = budget // work.resample_bytes(work.candidates)

@@ -18,12 +18,12 @@ from foldwise.functions.randomness import DEFAULT_SEED, poisson_weights, stream_
 from foldwise.models.base import Learner, Share, all_classes, class_flags, grouped, values_of
 from foldwise.models.blocks import Block, Procedure
 from foldwise.models.encoding import Encoding, Needs
-from foldwise.models.trees.growth import UNLIMITED_DEPTH, Limits, ensemble_bytes, grow
+from foldwise.models.trees.growth import UNLIMITED_DEPTH, Entries, Limits, ensemble_bytes, grow
 from foldwise.models.trees.layout import Layout
 from foldwise.models.trees.nodes import Trees
+from foldwise.models.trees.splitting import on_grid
 
-_ENTRIES_PER_BATCH = 250_000
-_NODE_BINS_PER_BATCH = 6_000_000
+_ENTRIES_PER_BATCH = 80_000
 
 
 @dataclass(frozen=True)
@@ -67,11 +67,15 @@ class TreeAverage(Learner):
 
     @classmethod
     def procedures(cls, candidates: Sequence[TreeAverage], share: Share) -> list[Procedure]:
-        layout = Layout.of(share.encoding)
+        return [planting.grow(share.in_one_block) for planting in cls.plantings(candidates, share.encoding)]
+
+    @classmethod
+    def plantings(cls, candidates: Sequence[TreeAverage], encoding: Encoding) -> list[Planting]:
+        layout = Layout.of(encoding)
         return [
-            _grow_batch(group, numbers, layout, share)
+            Planting.of(group, numbers, layout, encoding)
             for group in _sharing_trees(candidates, layout)
-            for numbers in _batches(group, layout, share)
+            for numbers in _batches(group, encoding)
         ]
 
 
@@ -113,7 +117,7 @@ def _sharing_trees(candidates: Sequence[TreeAverage], layout: Layout) -> list[di
 
 
 @dataclass(frozen=True)
-class _Targets:
+class Targets:
     """Class flags or the standardised outcome, and the way back from their node sums to predictions."""
 
     class_shares: Sequence[float]
@@ -121,7 +125,7 @@ class _Targets:
     scale: float
 
     @classmethod
-    def of(cls, encoding: Encoding) -> _Targets:
+    def of(cls, encoding: Encoding) -> Targets:
         return cls(encoding.class_shares, encoding.target_mean, encoding.target_scale)
 
     @property
@@ -135,7 +139,7 @@ class _Targets:
     def channels(self, block: Block) -> np.ndarray:
         if self.class_shares:
             return np.vstack([np.ones(block.size), class_flags(block.target, len(self.class_shares))])
-        return np.vstack([np.ones(block.size), (block.target - self.mean) / self.scale])
+        return np.vstack([np.ones(block.size), on_grid((block.target - self.mean) / self.scale)])
 
     def node_values(self, totals: np.ndarray) -> np.ndarray:
         weight = totals[:, :1].astype(float)
@@ -146,51 +150,57 @@ class _Targets:
 
 
 @dataclass(frozen=True)
-class TreeBatch:
-    """Some of the trees of several candidates.
+class Users:
+    """The ``candidates`` that share a batch of trees.
 
     Per candidate, ``counts`` tells how many of these trees it uses and ``sizes`` how many it has in all;
     ``min_n``, ``max_depth`` and ``min_gain`` tell where it stops descending.
     """
 
     candidates: Sequence[int]
-    trees: Trees
-    targets: _Targets
     counts: np.ndarray
     sizes: np.ndarray
     min_n: np.ndarray
     max_depth: np.ndarray
     min_gain: np.ndarray
 
+    def stand_ins(self, trees: Trees, depth: np.ndarray) -> list[np.ndarray]:
+        """Per candidate, the node whose value each node takes. ``depth`` counts from the roots of the whole trees."""
+        limits = zip(self.min_n, self.max_depth, self.min_gain)
+        return [trees.stand_ins((trees.totals[:, 0] < n) | (depth >= most) | (trees.gain < g)) for n, most, g in limits]
+
+
+@dataclass(frozen=True)
+class TreeBatch:
+    """Some of the trees of several candidates."""
+
+    users: Users
+    trees: Trees
+    targets: Targets
+
+    @property
+    def candidates(self) -> Sequence[int]:
+        return self.users.candidates
+
     @property
     def tree_batches(self) -> list[Trees]:
         return [self.trees]
 
     @cached_property
     def _values(self) -> list[np.ndarray]:
-        trees = self.trees
         values = self.targets.node_values(self.trees.totals)
-        if len(self.candidates) == 1:
-            return [values]
-        stops = (
-            (trees.totals[:, 0] < min_n) | (trees.depth >= depth) | (trees.gain < gain)
-            for min_n, depth, gain in zip(self.min_n, self.max_depth, self.min_gain)
-        )
-        return [values[trees.stand_ins(stop)] if (stop & (trees.span > 0)).any() else values for stop in stops]
+        return [values.take(stand_ins, axis=0) for stand_ins in self.users.stand_ins(self.trees, self.trees.depth)]
 
     def predict(self, block: Block) -> np.ndarray:
-        leaves = self.trees.apply(block.codes)
-        means = np.stack([values.take(leaves[:n], axis=0).mean(axis=0) for values, n in zip(self._values, self.counts)])
-        return self.targets.predictions(means) * (self.counts / self.sizes)[:, None, None]
+        leaves, counts = self.trees.apply(block.codes), self.users.counts
+        means = np.stack([values.take(leaves[:n], axis=0).mean(axis=0) for values, n in zip(self._values, counts)])
+        return self.targets.predictions(means) * (counts / self.users.sizes)[:, None, None]
 
 
-def _batches(group: dict[int, TreeAverage], layout: Layout, share: Share) -> Iterator[np.ndarray]:
-    """The numbers of the trees, in batches whose rows and histograms stay cache-sized."""
+def _batches(group: dict[int, TreeAverage], encoding: Encoding) -> Iterator[np.ndarray]:
+    """The numbers of the trees, in batches whose rows stay cache-sized."""
     numbers = np.arange(values_of(group, "trees").max())
-    rows = share.encoding.n_fitted
-    node_bins = rows / max(values_of(group, "min_n").min(), 2) * len(layout.column) * max(share.encoding.n_classes, 2)
-    size = max(min(_ENTRIES_PER_BATCH / rows, _NODE_BINS_PER_BATCH / node_bins), 1)
-    return iter(np.array_split(numbers, math.ceil(len(numbers) / size)))
+    return iter(np.array_split(numbers, math.ceil(len(numbers) / max(_ENTRIES_PER_BATCH / encoding.n_fitted, 1))))
 
 
 @dataclass(frozen=True)
@@ -198,7 +208,7 @@ class _Bootstrap:
     """Every tree's rows with their bootstrap weights; without ``seeds``, every row once for one tree."""
 
     seeds: np.ndarray | None
-    targets: _Targets
+    targets: Targets
 
     def __call__(self, block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         weights = np.ones((1, block.size), np.uint8) if self.seeds is None else poisson_weights(self.seeds, block.seed)
@@ -207,21 +217,37 @@ class _Bootstrap:
         return tree, row, self.targets.channels(block).take(row, axis=1) * weights.take(drawn)
 
 
-def _grow_batch(group: dict[int, TreeAverage], numbers: np.ndarray, layout: Layout, share: Share) -> Procedure:
-    users = {position: candidate for position, candidate in group.items() if candidate.trees > numbers[0]}
-    first = next(iter(users.values()))
-    targets = _Targets.of(share.encoding)
-    sizes, min_n, depths = (values_of(users, name) for name in ("trees", "min_n", "tree_depth"))
-    min_gain = values_of(users, "cost_complexity") * targets.impurity_per_row * share.encoding.n_fitted
-    limits = Limits(
-        max_depth=depths.max(),
-        mtry=first.predictors_per_split(layout.n_predictors),
-        min_split_weight=min_n.min(),
-        min_child_weight=first.min_leaf,
-        min_gain=min_gain.min(),
-        class_flags=bool(targets.class_shares),
-    )
-    seeds = stream_seeds(first.seed, numbers)
-    entries = _Bootstrap(seeds if first.bootstrap else None, targets)
-    trees = yield from grow(layout, stream_seeds(seeds, 0), limits, entries)
-    return TreeBatch(list(users), trees, targets, np.searchsorted(numbers, sizes), sizes, min_n, depths, min_gain)
+@dataclass(frozen=True)
+class Planting:
+    """All that it takes to grow one batch of trees, wherever their rows lie."""
+
+    users: Users
+    targets: Targets
+    layout: Layout
+    limits: Limits
+    seeds: np.ndarray
+    entries: Entries
+
+    @classmethod
+    def of(cls, group: dict[int, TreeAverage], numbers: np.ndarray, layout: Layout, encoding: Encoding) -> Planting:
+        group = {position: candidate for position, candidate in group.items() if candidate.trees > numbers[0]}
+        first = next(iter(group.values()))
+        targets = Targets.of(encoding)
+        sizes, min_n, depths = (values_of(group, name) for name in ("trees", "min_n", "tree_depth"))
+        min_gain = values_of(group, "cost_complexity") * targets.impurity_per_row * encoding.n_fitted
+        limits = Limits(
+            max_depth=depths.max(),
+            mtry=first.predictors_per_split(layout.n_predictors),
+            min_split_weight=min_n.min(),
+            min_child_weight=first.min_leaf,
+            min_gain=min_gain.min(),
+            class_flags=bool(targets.class_shares),
+        )
+        seeds = stream_seeds(first.seed, numbers)
+        users = Users(list(group), np.searchsorted(numbers, sizes), sizes, min_n, depths, min_gain)
+        entries = _Bootstrap(seeds if first.bootstrap else None, targets)
+        return cls(users, targets, layout, limits, stream_seeds(seeds, 0), entries)
+
+    def grow(self, in_one_block: bool) -> Procedure:
+        trees = yield from grow(self.layout, self.seeds, self.limits, self.entries, in_one_block)
+        return TreeBatch(self.users, trees, self.targets)

@@ -1,8 +1,7 @@
-"""Level-by-level growth of a batch of trees from additive histograms.
+"""Level-by-level growth of a batch of trees.
 
-Growth never touches rows. It asks for the histograms of the current nodes, which are sums over rows and so add up
-across partitions, and turns them into splits. Channel 0 of a histogram is the row weight (the Hessian when boosting).
-The other channels are weighted targets; for class flags, their squared error is the Gini impurity.
+Growth asks for the histograms of the current nodes, which are sums over rows and so add up across partitions, and turns
+them into splits. Where one block holds all rows of the trees, levels of small nodes are split from the rows themselves.
 """
 
 from __future__ import annotations
@@ -14,21 +13,21 @@ from functools import partial
 import numpy as np
 from numpy.typing import ArrayLike
 
-from foldwise.functions.randomness import scramble
 from foldwise.models.blocks import Block, Procedure
 from foldwise.models.trees.layout import PREDICTOR_ORDERS, Layout
-from foldwise.models.trees.nodes import Trees
+from foldwise.models.trees.nodes import Trees, child_seeds
+from foldwise.models.trees.splitting import GRID_STEPS, TIED, Candidates, Choice, from_histograms, from_rows
 
 UNLIMITED_DEPTH = np.iinfo(np.int16).max
 MAX_LEVEL_BYTES = 2**30
 
 _ORDER_SHIFT = np.uint64(65 - PREDICTOR_ORDERS.bit_length())
-_BYTES_PER_NODE = 40
+_BYTES_PER_NODE = 44
 _CELLS_AT_ONCE = 2**14
 _MIN_WEIGHT = 1e-3
 _NEGLIGIBLE_GAIN = 1e-7
-# Values that reach this share of each other are tied, so that the order in which rows are summed decides nothing.
-_TIED = 1 - 1e-9
+# Sorting one row of a node by one column takes about as long as scoring this many bins.
+_BINS_PER_SORTED_CELL = 1.5
 
 # For a block: the tree, the row and the channel values of every pair of a tree and a row that trains it.
 Entries = Callable[[Block], tuple[np.ndarray, np.ndarray, np.ndarray]]
@@ -53,66 +52,66 @@ def ensemble_bytes(trees: int, depth: int, leaves_by_rows: float) -> int:
     return int(trees * (2 * leaves + 1) * _BYTES_PER_NODE)
 
 
-def grow(layout: Layout, seeds: np.ndarray, limits: Limits, entries: Entries) -> Procedure:
+def grow(layout: Layout, seeds: np.ndarray, limits: Limits, entries: Entries, in_one_block: bool = False) -> Procedure:
     """Grow one tree per seed, asking for one set of histograms per level.
 
     Only the lighter child of a split is summed from rows; its sibling is the parent minus that child.
     Predictor draws are keyed by a node's path, so a tree does not depend on the batch it grows in.
     """
+    rules = Rules(layout, limits, len(seeds))
     ask = partial(_histograms, entries, layout)
     left = yield partial(ask, None, np.arange(len(seeds)))
-    trees = Trees.leaves(0, np.arange(len(seeds), dtype=np.int32), 0, layout.node_totals(left).T.copy())
-    rules = _Rules(limits, len(seeds), layout.n_predictors)
+    trees = roots_of(layout, left)
     nodes = rules.may_split(trees).nonzero()[0]
     left = left.take(nodes, axis=1)
     seeds = seeds[nodes]
     while len(nodes):
-        tree = trees.tree.take(nodes)
-        totals = trees.totals.take(nodes, axis=0)
-        drawn = layout.draw_ranks.take((seeds >> _ORDER_SHIFT).view(np.int64), axis=0) < rules.mtry.take(tree)[:, None]
-        split, gain = _best_splits(left, totals, drawn, rules.min_child_weight.take(tree), limits.ridge)
-        chosen = (gain >= rules.min_gain.take(tree)).nonzero()[0]
+        candidates = rules.candidates(trees, nodes, seeds)
+        chosen, children = rules.split(trees, nodes, from_histograms(layout, candidates, left, limits.ridge))
         if not len(chosen):
             break
-        parents = nodes[chosen]
-        split = split[chosen]
-        trees.gain[parents] = gain[chosen]
-        children = _split(trees, layout, parents, split, left[:, chosen, split].T)
         first_child = len(trees.tree)
         trees = trees.extended(children)
 
         # Pairs of children are ordered by which of them grow on: the lighter one only, both, the heavier one only.
-        light_grows, heavy_grows = rules.may_split(children).reshape(-1, 2).T
+        grows = rules.may_split(children)
+        light_grows, heavy_grows = grows.reshape(-1, 2).T
         pairs = (light_grows | heavy_grows).nonzero()[0]
         if not len(pairs):
             break
+        seeds = child_seeds(seeds[chosen]).ravel()
+        if in_one_block and rules.are_small(children, grows):
+            return (yield partial(_finish_from_rows, entries, rules, trees, seeds))
         pairs = pairs[(heavy_grows.view(np.int8) - light_grows)[pairs].argsort(kind="stable")]
         if 2 * len(pairs) * left[:, 0].nbytes > MAX_LEVEL_BYTES:
             raise ValueError(f"A tree level of {2 * len(pairs):,} nodes is too wide; raise min_n or lower tree_depth.")
         light = slice(np.count_nonzero(light_grows))
         heavy = slice(len(pairs) - np.count_nonzero(heavy_grows), None)
         light_left = yield partial(ask, trees, pairs)
-        origin = chosen[pairs]
-        heavy_left = left.take(origin[heavy], axis=1)
+        heavy_left = left.take(chosen[pairs[heavy]], axis=1)
         heavy_left -= light_left[:, heavy]
         left = np.concatenate([light_left[:, light], heavy_left], axis=1)
-        nodes = first_child + 2 * pairs
-        seeds = seeds[origin]
-        nodes = np.concatenate([nodes[light], nodes[heavy] + 1])
-        seeds = scramble(np.concatenate([seeds[light], ~seeds[heavy]]))
+        growing = np.concatenate([2 * pairs[light], 2 * pairs[heavy] + 1])
+        nodes, seeds = first_child + growing, seeds[growing]
     return trees
 
 
-class _Rules:
+def roots_of(layout: Layout, left: np.ndarray) -> Trees:
+    """One unsplit tree for each histogram."""
+    return Trees.leaves(0, np.arange(left.shape[1], dtype=np.int32), 0, layout.node_totals(left).T.copy())
+
+
+class Rules:
     """``Limits`` spelled out per tree."""
 
-    def __init__(self, limits: Limits, n_trees: int, n_predictors: int):
+    def __init__(self, layout: Layout, limits: Limits, n_trees: int):
         each = partial(np.full, n_trees)
+        self.layout = layout
         self.class_flags = limits.class_flags
         self.max_depth = each(limits.max_depth)
-        self.mtry = each(np.minimum(limits.mtry, n_predictors)).astype(np.int16)
+        self.mtry = each(np.minimum(limits.mtry, layout.n_predictors)).astype(layout.rank_type)
         self.min_gain = each(np.maximum(limits.min_gain, _NEGLIGIBLE_GAIN))
-        self.min_child_weight = each(np.maximum(limits.min_child_weight, _MIN_WEIGHT) * _TIED)
+        self.min_child_weight = each(np.maximum(limits.min_child_weight, _MIN_WEIGHT) * TIED)
         self.min_split_weight = np.maximum(limits.min_split_weight, 2 * self.min_child_weight)
 
     def may_split(self, level: Trees) -> np.ndarray:
@@ -123,72 +122,109 @@ class _Rules:
             allowed &= ((targets > 0) & (targets < weight[:, None])).any(axis=1)
         return allowed
 
-
-def _best_splits(
-    left: np.ndarray, totals: np.ndarray, allowed: np.ndarray, min_child_weight: np.ndarray, ridge: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """The first allowed split of each node that lowers the ridge-penalised squared error most, and that gain."""
-    weight = totals[:, :1] + 2 * ridge
-    least = min_child_weight[:, None] + ridge
-    left_weight = left[0] + ridge if ridge else left[0]
-    balance = weight - left_weight
-    balance *= left_weight
-    least_balance = (weight - least) * least
-    allowed &= balance >= least_balance
-    score = None
-    for channel in range(1, len(left)):
-        excess = left_weight * (totals[:, channel, None] / weight)
-        excess -= left[channel]
-        excess *= excess
-        score = excess if score is None else score + excess
-    score *= allowed
-    score /= np.maximum(balance, least_balance, out=balance)
-    split = (score >= score.max(axis=1, keepdims=True) * _TIED).argmax(axis=1)
-    weight = weight[:, 0]
-    gain = score[np.arange(len(split)), split] * weight
-    if ridge:
-        gain -= (totals[:, 1:] ** 2).sum(axis=1) * ridge / (weight * (weight - ridge))
-    return split, gain
-
-
-def _split(trees: Trees, layout: Layout, parents: np.ndarray, split: np.ndarray, left: np.ndarray) -> Trees:
-    """Record the chosen splits on ``parents`` and return their children as leaves, the lighter one first."""
-    right = trees.totals.take(parents, axis=0) - left
-    flip = left[:, 0] * _TIED > right[:, 0]
-    trees.column[parents], trees.low[parents], trees.span[parents] = layout.sides.take(2 * split + flip, axis=1)
-    trees.child[parents] = np.arange(len(trees.tree), len(trees.tree) + 2 * len(parents), 2)
-    sides = np.concatenate([left, right], axis=1).reshape(-1, left.shape[1])
-    totals = sides.take(np.arange(len(sides)) ^ flip.repeat(2), axis=0)
-    return Trees.leaves(len(trees.tree), trees.tree[parents].repeat(2), trees.depth[-1] + 1, totals)
+    def are_small(self, level: Trees, marked: np.ndarray) -> bool:
+        """Whether sorting the rows of the marked nodes takes less work than scoring all their bins."""
+        cells = level.totals[marked, 0].mean() * min(self.mtry.max(), len(self.layout.bins))
+        return cells * _BINS_PER_SORTED_CELL < len(self.layout.column)
+
+    def candidates(self, trees: Trees, nodes: np.ndarray, seeds: np.ndarray) -> Candidates:
+        tree, order = trees.tree.take(nodes), (seeds >> _ORDER_SHIFT).view(np.int64)
+        return Candidates(trees.totals.take(nodes, axis=0), order, self.mtry[tree], self.min_child_weight[tree])
+
+    def split(self, trees: Trees, nodes: np.ndarray, choice: Choice) -> tuple[np.ndarray, Trees]:
+        """Record the splits that gain enough. Returns their places in ``nodes``, and their children, lighter first."""
+        chosen = (choice.gain >= self.min_gain.take(trees.tree.take(nodes))).nonzero()[0]
+        parents, left = nodes[chosen], choice.left.take(chosen, axis=0)
+        right = trees.totals.take(parents, axis=0) - left
+        flip = left[:, 0] * TIED > right[:, 0]
+        side = 2 * choice.split[chosen] + flip
+        trees.column[parents], trees.low[parents], trees.span[parents] = self.layout.sides.take(side, axis=1)
+        trees.child[parents] = np.arange(len(trees.tree), len(trees.tree) + 2 * len(parents), 2)
+        trees.gain[parents] = choice.gain[chosen]
+        sides = np.concatenate([left, right], axis=1).reshape(-1, left.shape[1])
+        totals = sides.take(np.arange(len(sides)) ^ flip.repeat(2), axis=0)
+        return chosen, Trees.leaves(len(trees.tree), trees.tree[parents].repeat(2), trees.depth[-1] + 1, totals)
+
+
+def left_sums(
+    layout: Layout, block: Block, slot: np.ndarray, row: np.ndarray, channels: np.ndarray, n_slots: int
+) -> np.ndarray:
+    """Left-side sums per channel, slot and split, of entries that each belong to a numbered slot."""
+    return _left_sums(layout, block, slot, row, _paired(channels), n_slots)[: len(channels)]
+
+
+def _finish_from_rows(entries: Entries, rules: Rules, trees: Trees, seeds: np.ndarray, block: Block) -> Trees:
+    """Grow on from the last level, whose nodes have the given seeds. All channel values must lie on the grid."""
+    descent = _descent_of(entries, block)
+    row, steps = descent.row, (_unpaired(descent.channels)[: descent.n_channels] * GRID_STEPS).astype(np.int64)
+    node = trees.descend(block.codes, row, descent.node)
+    first = len(trees.tree) - len(seeds)
+    grows = rules.may_split(trees)[first:]
+    while grows.any():
+        places = np.full(len(grows) + 1, -1)
+        places[1:][grows] = np.arange(np.count_nonzero(grows))
+        place = places.take(node - first + 1, mode="clip")
+        staying = np.flatnonzero(place >= 0)
+        place, node, row, steps = (values.take(staying, axis=-1) for values in (place, node, row, steps))
+        nodes, seeds = first + grows.nonzero()[0], seeds[grows]
+        bins = _bins_of(rules.layout, block).take(row, axis=0)
+        choice = from_rows(rules.layout, rules.candidates(trees, nodes, seeds), place, bins, steps)
+        chosen, children = rules.split(trees, nodes, choice)
+        node, _ = trees.step(block.codes, trees.column_starts(block.codes), row, node)
+        first, grows, seeds = len(trees.tree), rules.may_split(children), child_seeds(seeds[chosen]).ravel()
+        trees = trees.extended(children)
+    return trees
 
 
 def _histograms(entries: Entries, layout: Layout, trees: Trees | None, wanted: np.ndarray, block: Block) -> np.ndarray:
     """Left-side sums per channel, node and split: of the roots, or of some lighter children on the last level."""
-    descent = block.remembered("descent", entries, lambda: _Descent(block.codes, *entries(block)))
-    slot, row, packed = descent.lighter_children(trees, wanted)
-    bins = block.remembered("bins", layout, lambda: np.add(block.codes.T, layout.start, order="C"))
+    descent = _descent_of(entries, block)
+    return _left_sums(layout, block, *descent.lighter_children(trees, wanted), len(wanted))[: descent.n_channels]
+
+
+def _left_sums(
+    layout: Layout, block: Block, slot: np.ndarray, row: np.ndarray, paired: np.ndarray, n_slots: int
+) -> np.ndarray:
+    """Entries in the slot after the last are ignored."""
+    bins = _bins_of(layout, block)
     n_columns = len(layout.bins)
     n_bins = len(layout.column)
-    sums = np.zeros((len(packed), len(wanted) + 1, n_bins), packed.dtype)
+    sums = np.zeros((len(paired), n_slots + 1, n_bins), paired.dtype)
     at_once = _CELLS_AT_ONCE // n_columns + 1
     for some in (slice(i, i + at_once) for i in range(0, len(row), at_once)):
         cell = (slot[some] * n_bins).repeat(n_columns)
         cell += bins.take(row[some], axis=0).ravel()
-        for values, total in zip(packed, sums):
+        for values, total in zip(paired, sums):
             np.add.at(total.ravel(), cell, values[some].repeat(n_columns))
     sums = sums[:, :-1]
     layout.to_left_totals(sums)
-    unpacked = np.empty((2 * len(packed), len(wanted), n_bins), sums.real.dtype)
-    unpacked[0::2] = sums.real
-    unpacked[1::2] = sums.imag
-    return unpacked[: descent.n_channels]
+    return _unpaired(sums)
 
 
-class _Descent:
-    """The rows of one block on their way down a growing batch of trees.
+def _bins_of(layout: Layout, block: Block) -> np.ndarray:
+    return block.remembered("bins", layout, lambda: np.add(block.codes.T, layout.start, order="C"))
 
-    Channels travel in pairs as the parts of complex numbers, which halves the work of moving and summing them.
-    """
+
+def _descent_of(entries: Entries, block: Block) -> _Descent:
+    return block.remembered("descent", entries, lambda: _Descent(block.codes, *entries(block)))
+
+
+def _paired(channels: np.ndarray) -> np.ndarray:
+    """Channels in pairs as the parts of complex numbers, which halves the work of moving and summing them."""
+    paired = channels[0::2].astype(np.result_type(channels, np.complex64))
+    paired.imag[: len(channels) // 2] = channels[1::2]
+    return paired
+
+
+def _unpaired(paired: np.ndarray) -> np.ndarray:
+    channels = np.empty((2 * len(paired), *paired.shape[1:]), paired.real.dtype)
+    channels[0::2] = paired.real
+    channels[1::2] = paired.imag
+    return channels
+
+
+class _Descent:
+    """The rows of one block on their way down a growing batch of trees."""
 
     def __init__(self, codes: np.ndarray, tree: np.ndarray, row: np.ndarray, channels: np.ndarray):
         self.codes = codes
@@ -196,8 +232,7 @@ class _Descent:
         self.n_channels = len(channels)
         self.node = tree
         self.row = row
-        self.channels = channels[0::2].astype(np.result_type(channels, np.complex64))
-        self.channels.imag[: len(channels) // 2] = channels[1::2]
+        self.channels = _paired(channels)
 
     def lighter_children(self, trees: Trees | None, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The entries to sum, each with its node's place in ``wanted``; one place further for all other nodes."""

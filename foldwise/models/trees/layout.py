@@ -8,7 +8,7 @@ from functools import cached_property
 
 import numpy as np
 
-from foldwise.models.encoding import Encoding
+from foldwise.models.encoding import N_CODES, Encoding
 
 PREDICTOR_ORDERS = 1024
 
@@ -48,7 +48,7 @@ class Layout:
         """The column, first code and number of codes of each split's left side and then of its right side."""
         low = self.code * self.nominal[self.column]
         left = [self.column, low, self.code + 1 - low]
-        right = [self.column, self.code + 1, 255 - self.code + low]
+        right = [self.column, self.code + 1, N_CODES - 1 - self.code + low]
         return np.stack([left, right], axis=2).reshape(3, -1)
 
     @cached_property
@@ -58,16 +58,30 @@ class Layout:
         usable = (self.bins[self.column] > 1) & (~nominal | (self.code > 0) | self.one_hot)
         return np.where(usable, np.cumsum(usable & (nominal | (self.code == 0))) - 1, -1)
 
-    @property
+    @cached_property
     def n_predictors(self) -> int:
         return int(self.predictor.max()) + 1
 
+    @cached_property
+    def run(self) -> np.ndarray:
+        """A number that the bins share whose sums build on each other: an ordered column's, or a level's own."""
+        return np.cumsum(self.nominal[self.column] | (self.code == 0), dtype=np.int32)
+
+    @property
+    def rank_type(self) -> type:
+        return np.int16 if self.n_predictors < np.iinfo(np.int16).max else np.int32
+
     @cached_property
     def draw_ranks(self) -> np.ndarray:
         """Random orders of the predictors, given as the rank of each split's predictor."""
         ranks = np.random.default_rng(0).random((PREDICTOR_ORDERS, self.n_predictors)).argsort(axis=1)
-        never = np.full((PREDICTOR_ORDERS, 1), np.iinfo(np.int16).max)
-        return np.ascontiguousarray(np.hstack([ranks, never])[:, self.predictor], dtype=np.int16)
+        never = np.full((PREDICTOR_ORDERS, 1), np.iinfo(self.rank_type).max)
+        return np.ascontiguousarray(np.hstack([ranks, never]).astype(self.rank_type)[:, self.predictor])
+
+    @cached_property
+    def column_ranks(self) -> np.ndarray:
+        """In each of those orders, the rank of every column's first predictor."""
+        return np.minimum.reduceat(self.draw_ranks, self.start, axis=1)
 
     @cached_property
     def _ordered_runs(self) -> list[tuple[slice, np.ndarray]]:

@@ -2,43 +2,32 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
+from foldwise.functions.randomness import scramble
+from foldwise.models.encoding import CODE_TYPE
+
 _ENTRIES_AT_ONCE = 2**15
+_STEPS_PER_SWEEP = 3
 
 
 @dataclass(frozen=True)
-class Trees:
-    """A batch of trees as flat node arrays in level order; node i is the root of tree i.
+class Splits:
+    """The nodes of some trees, as far as they decide where a row goes.
 
-    A row whose code in ``column`` lies in the ``span`` codes from ``low`` on (wrapping at 256) moves to
+    A row whose code in ``column`` lies in the ``span`` codes from ``low`` on (wrapping around) moves to
     node ``child``, the lighter of the two children, and any other row to ``child + 1``. A leaf has an empty
     span and is its own ``child + 1``, so rows that reach it stay there.
     """
 
-    tree: np.ndarray
-    depth: np.ndarray
-    totals: np.ndarray
-    gain: np.ndarray
     column: np.ndarray
     low: np.ndarray
     span: np.ndarray
     child: np.ndarray
 
-    @classmethod
-    def leaves(cls, first_node: int, tree: np.ndarray, depth: int, totals: np.ndarray) -> Trees:
-        n = len(tree)
-        unsplit = [np.zeros(n, kind) for kind in (totals.dtype, np.int16, np.uint8, np.uint8)]
-        return cls(tree, np.full(n, depth, np.int16), totals, *unsplit, np.arange(first_node - 1, first_node + n - 1))
-
-    def extended(self, level: Trees) -> Trees:
-        return Trees(*map(np.concatenate, zip(vars(self).values(), vars(level).values())))
-
-    def first_node_at(self, depth: int) -> int:
-        return int(self.depth.searchsorted(np.int16(depth)))
-
     def column_starts(self, codes: np.ndarray) -> np.ndarray:
         return self.column * np.intp(codes.shape[1])
 
@@ -51,6 +40,42 @@ class Trees:
         node += heavier
         return node, heavier
 
+    def descend(self, codes: np.ndarray, row: np.ndarray, node: np.ndarray) -> np.ndarray:
+        """The leaf that each row reaches from its own node, for codes shaped (columns, rows)."""
+        starts = self.column_starts(codes)
+        leaf = node.astype(np.intp)
+        moving = np.flatnonzero(self.span.take(leaf))
+        while len(moving):
+            node, own_row = leaf.take(moving), row.take(moving)
+            for _ in range(_STEPS_PER_SWEEP):
+                node, _ = self.step(codes, starts, own_row, node)
+            leaf[moving] = node
+            moving = moving[self.span.take(node) > 0]
+        return leaf
+
+
+@dataclass(frozen=True)
+class Trees(Splits):
+    """A batch of trees in level order, with each node's sums and its split's gain. Node i is the root of tree i."""
+
+    tree: np.ndarray
+    depth: np.ndarray
+    totals: np.ndarray
+    gain: np.ndarray
+
+    @classmethod
+    def leaves(cls, first_node: int, tree: np.ndarray, depth: int, totals: np.ndarray) -> Trees:
+        n = len(tree)
+        unsplit = [np.zeros(n, kind) for kind in (np.int16, CODE_TYPE, CODE_TYPE)]
+        own = np.arange(first_node - 1, first_node + n - 1)
+        return cls(*unsplit, own, tree, np.full(n, depth, np.int16), totals, np.zeros(n, totals.dtype))
+
+    def extended(self, level: Trees) -> Trees:
+        return Trees(*map(np.concatenate, zip(vars(self).values(), vars(level).values())))
+
+    def first_node_at(self, depth: int) -> int:
+        return int(self.depth.searchsorted(np.int16(depth)))
+
     def apply(self, codes: np.ndarray) -> np.ndarray:
         """The leaf of every row in every tree, shaped (trees, rows), for codes shaped (columns, rows)."""
         roots = np.arange(self.first_node_at(1))
@@ -79,11 +104,29 @@ class Trees:
     def stand_ins(self, stop: np.ndarray) -> np.ndarray:
         """For every node, its highest ancestor marked in ``stop``, or else the node itself."""
         stand_in = np.arange(len(stop))
-        stopped = stop.copy()
-        inner = np.flatnonzero(self.span)
-        for level in np.split(inner, np.flatnonzero(np.diff(self.depth[inner])) + 1):
+        stopped = stop & (self.span > 0)
+        for level in self._inner_levels() if stopped.any() else ():
             cut = level[stopped[level]]
             for child in (self.child[cut], self.child[cut] + 1):
                 stand_in[child] = stand_in[cut]
                 stopped[child] = True
         return stand_in
+
+    def node_seeds(self, root_seeds: np.ndarray) -> np.ndarray:
+        """The seed of every node. It follows from the path alone, so a tree can be grown on from any of its nodes."""
+        seeds = np.resize(root_seeds, len(self.tree))
+        for level in self._inner_levels():
+            seeds[self.child[level, None] + [0, 1]] = child_seeds(seeds[level])
+        return seeds
+
+    def gains_by_column(self, n_columns: int) -> np.ndarray:
+        return np.bincount(self.column, self.gain, n_columns)
+
+    def _inner_levels(self) -> Iterator[np.ndarray]:
+        inner = np.flatnonzero(self.span)
+        return iter(np.split(inner, np.flatnonzero(np.diff(self.depth[inner])) + 1))
+
+
+def child_seeds(seeds: np.ndarray) -> np.ndarray:
+    """For each node's seed, those of its lighter and its heavier child."""
+    return scramble(np.column_stack([seeds, ~seeds]))

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from foldwise.functions.arrow import contiguous, from_floats, positions_by_value, to_floats
+from foldwise.functions.arrow import contiguous, from_floats, in_tables_of, positions_by_value, to_floats
 from foldwise.models.base import Learner, Part, Share
 from foldwise.models.blocks import Block, Procedure, as_record, run_on_block
 from foldwise.models.design import INPUTS, TARGET, Design
@@ -100,7 +100,7 @@ class Work:
         return self.encodings[self.resample_of(unit)]
 
     def procedures(self, unit: int) -> list[Procedure]:
-        return self.family.procedures(self.candidates, Share(self.encoding_of(unit), self.pieces))
+        return self.family.procedures(self.candidates, Share(self.encoding_of(unit), self.pieces, self.trains_in_tasks))
 
     def block_of(self, unit: int, rows: pa.Table) -> Block:
         encoding = self.encoding_of(unit)
@@ -114,7 +114,7 @@ class Work:
         """Turn a partition's rows into blocks of bounded size; they come out largest if the rows are sorted by unit."""
         runs = ((unit, b.take(rows)) for b in batches for unit, rows in positions_by_value(b[UNIT].to_numpy()))
         for unit, unit_runs in groupby(runs, key=lambda run: run[0]):
-            for rows in _in_tables_of(self.encoding_of(unit).block_rows, (batch for _, batch in unit_runs)):
+            for rows in in_tables_of(self.encoding_of(unit).block_rows, (batch for _, batch in unit_runs)):
                 block = self.block_of(unit, rows)
                 if block.size:
                     yield as_record(unit, block)
@@ -147,15 +147,3 @@ def _pieces(n_units: int, cores: int) -> int:
     """The fewest tasks per unit that keep nearly all cores busy to the end; larger pieces vectorise better."""
     waves = ((pieces, max(n_units, 1) * pieces / cores) for pieces in range(1, cores + 1))
     return next(pieces for pieces, needed in waves if needed / math.ceil(needed) >= _BUSY_SHARE)
-
-
-def _in_tables_of(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    held = []
-    for batch in batches:
-        rows = pa.Table.from_batches([*held, batch])
-        while len(rows) >= size:
-            yield rows.slice(0, size)
-            rows = rows.slice(size)
-        held = rows.to_batches()
-    if held:
-        yield pa.Table.from_batches(held)

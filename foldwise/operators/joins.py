@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DatetimeType, NumericType, StructType
 
 from foldwise.functions.sql import aggregate, derive, quote, quoted
-from foldwise.runtime import materialize, rows_per_task
+from foldwise.runtime import broadcast_bytes, materialize, rows_per_task
 
 MAX_HOT_KEYS = 100_000
 STREAM_SLICES = 8
-_BROADCAST_BYTES_PER_ROW = 32
 
 
 def join(
@@ -54,9 +53,19 @@ def lookup(df: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
     if not on:
         return attach(df, table, on)
     table = materialize(table)
-    limit = rows_per_task(df.sparkSession)
+    return sized_lookup(df, table, on, table_bytes(table))
+
+
+def table_bytes(table: DataFrame) -> int:
+    """The approximate size of a table, measured in one pass; 0 if it has no rows."""
     row_bytes = " + ".join(_bytes_of(quote(field.name), field.dataType) for field in table.schema)
-    if aggregate(table, size=f"coalesce(sum({row_bytes}), 0)").first().size <= limit * _BROADCAST_BYTES_PER_ROW:
+    return aggregate(table, size=f"coalesce(sum({row_bytes}), 0)").first().size
+
+
+def sized_lookup(df: DataFrame, table: DataFrame, on: Sequence[str], n_bytes: int) -> DataFrame:
+    """``lookup`` for a table that is known to take at most ``n_bytes``."""
+    limit = rows_per_task(df.sparkSession)
+    if n_bytes <= broadcast_bytes(df.sparkSession):
         return join(df, F.broadcast(table), on)
     if df.isStreaming:
         return _join_in_slices(df, table, on, str(STREAM_SLICES))
@@ -67,8 +76,11 @@ def lookup(df: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
 
 
 def _join_in_slices(df: DataFrame, table: DataFrame, on: Sequence[str], slices: str) -> DataFrame:
-    """Deal the rows of each key into ``slices`` by a hash of the row, and give each slice the key's table row."""
-    hashable = quoted(name for name, data_type in df.dtypes if "map<" not in data_type)
+    """Deal the rows of each key into ``slices``, and give each slice the key's table row.
+
+    A row's slice follows from its values and the partition that it arrives in, which spreads identical rows too.
+    """
+    hashable = [*quoted(name for name, data_type in df.dtypes if "map<" not in data_type), "spark_partition_id()"]
     sliced = derive(df, _slice=f"int(pmod(xxhash64({', '.join(hashable)}), {slices}))").drop("_slices")
     repeated = derive(table, _slice=f"explode(sequence(0, {slices} - 1))").drop("_slices")
     return join(sliced, repeated, [*on, "_slice"]).drop("_slice")

@@ -15,31 +15,36 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldwise.runtime import ship_package
+from foldwise.runtime import parallelism, ship_package
 
 FAN_IN = 16
 MAX_VALUE_CELLS = 4096
 _SCHEMA = "key bigint, source int, sums binary"
 
 Summariser = Callable[[pa.RecordBatch], Iterable[tuple[int, Any]]]
+Finisher = Callable[[int, Any], Any]
 
 
-def sum_batches(df: DataFrame, summarise: Summariser, n_partitions: int | None = None) -> dict[int, Any]:
+def sum_batches(
+    df: DataFrame, summarise: Summariser, n_partitions: int | None = None, finish: Finisher | None = None
+) -> dict[int, Any]:
     """Add up, by key, the (key, value) pairs that ``summarise`` yields for each batch of ``df``.
 
     Values are anything with ``+``, or tuples of such things, and their size must not depend on the row count.
     Each key's partition totals are merged in a tree of its own, so no process receives many copies of every key.
+    With ``finish``, a total stays on the executor that completes it, and only ``finish(key, total)`` is returned.
     """
     ship_package(df.sparkSession)
-    n_partitions = n_partitions or df.rdd.getNumPartitions()
-    totals = df.mapInArrow(partial(_sum_partition, summarise), _SCHEMA)
-    copies = n_partitions if n_partitions > FAN_IN else 1
-    while copies > 1:
-        n_partitions = max(copies, FAN_IN)
-        copies = math.ceil(copies / FAN_IN)
+    copies = n_partitions or df.rdd.getNumPartitions()
+    totals = df.mapInArrow(partial(_sum_partition, summarise, None), _SCHEMA)
+    is_merged = copies <= FAN_IN and not finish
+    while not is_merged:
+        n_partitions = max(copies, min(FAN_IN, parallelism(df.sparkSession)))
+        copies = max(math.ceil(copies / FAN_IN), 1)
+        is_merged = copies == 1
         place = F.expr(f"int((key * {copies} + pmod(hash(source), {copies})) % {n_partitions})")
         gathered = totals.repartitionById(n_partitions, place).sortWithinPartitions("key", "source")
-        totals = gathered.mapInArrow(partial(_sum_partition, _unpack), _SCHEMA)
+        totals = gathered.mapInArrow(partial(_sum_partition, _unpack, finish if is_merged else None), _SCHEMA)
     return _total(_unpack, totals.toArrow().to_batches())
 
 
@@ -60,8 +65,10 @@ def _add(a: Any, b: Any) -> Any:
     return tuple(map(_add, a, b)) if isinstance(a, tuple) else a + b
 
 
-def _sum_partition(summarise: Summariser, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    totals = _total(summarise, batches)
+def _sum_partition(
+    summarise: Summariser, finish: Finisher | None, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    totals = {key: finish(key, total) if finish else total for key, total in _total(summarise, batches).items()}
     if totals:
         source = np.full(len(totals), TaskContext.get().partitionId(), np.int32)
         yield pa.record_batch({"key": list(totals), "source": source, "sums": list(map(pickle.dumps, totals.values()))})

@@ -22,6 +22,7 @@ DEFAULT_ROWS_PER_TASK = 1_000_000
 DEFAULT_MODEL_BYTES = 2**31
 MAX_COLLECTED_ROWS = 1_000_000
 MAX_CONCURRENT_JOBS = 8
+_BROADCAST_BYTES_PER_ROW = 32
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -51,9 +52,18 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
 
 
+def broadcast_bytes(spark: SparkSession) -> int:
+    """The largest table that is broadcast where a join by shuffle could do the same."""
+    return rows_per_task(spark) * _BROADCAST_BYTES_PER_ROW
+
+
+def max_model_bytes(spark: SparkSession) -> int:
+    return int(spark.conf.get(MODEL_BYTES_SETTING, str(DEFAULT_MODEL_BYTES)))
+
+
 def check_model_size(spark: SparkSession, n_bytes: int) -> None:
     """Refuse to gather or broadcast a model that is too large. No model is ever made smaller to fit."""
-    limit = int(spark.conf.get(MODEL_BYTES_SETTING, str(DEFAULT_MODEL_BYTES)))
+    limit = max_model_bytes(spark)
     if n_bytes > limit:
         raise ValueError(
             f"The model takes at least {n_bytes:,} bytes, but {MODEL_BYTES_SETTING} is {limit:,}. "

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from foldwise.functions.distributions import two_sided_p
 from foldwise.functions.randomness import DEFAULT_SEED
 from foldwise.functions.sql import aggregate, array, derive, project, quote, quoted, text
-from foldwise.models.encoding import Encoding
+from foldwise.models.encoding import N_CODES, Encoding
 from foldwise.models.trees.layout import Layout
 from foldwise.models.trees.nodes import Trees
 from foldwise.operators.regression import fit_statistics
@@ -86,10 +86,8 @@ def penalised_coefficients(fitted: FittedWorkflow) -> DataFrame:
 
 def gain_importance(fitted: FittedWorkflow, count: int | None = None) -> DataFrame:
     """The ``count`` predictors whose splits gain most in a tree model, each with its share of the total gain."""
-    names = Layout.of(fitted.model.encoding).names if fitted.model.whole_fit else ()
-    gains = np.zeros(len(names))
-    for trees in (trees for part in fitted.model.whole_fit for trees in part.tree_batches):
-        gains += np.bincount(trees.column, trees.gain, len(names))
+    names = Layout.of(fitted.model.encoding).names if fitted.model.encoding.n_fitted else ()
+    gains = fitted.model.split_gains(len(names))
     order = np.argsort(-gains, kind="stable")[:count]
     rows = [(names[i], gains[i] / (gains.sum() or 1), rank) for rank, i in enumerate(order, start=1)]
     return local_table(SparkSession.active(), rows, "predictor string, importance double, rank int")
@@ -156,7 +154,7 @@ def _branch_rules(trees: Trees, node: int, layout: Layout, encoding: Encoding) -
     """The conditions that lead to a node's lighter and heavier child."""
     name = layout.names[trees.column[node]]
     n_bins = layout.bins[trees.column[node]]
-    lighter = (np.arange(n_bins) - int(trees.low[node])) % 256 < trees.span[node]
+    lighter = (np.arange(n_bins) - int(trees.low[node])) % N_CODES < trees.span[node]
     if name in encoding.edges:
         edge = encoding.edges[name][np.count_nonzero(lighter == lighter[0]) - 1]
         sides = f"{name} <= {edge:.10g}", f"{name} > {edge:.10g} or missing"

@@ -5,13 +5,15 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 
+from foldwise.models.trees.forest import RandomForest
 from foldwise.operators.points import POINT
 from foldwise.plans.crashes import SCENE
+from foldwise.plans.crops import LAND_FACTS, YIELD_SUFFIX
 from foldwise.plans.passengers import FILLED, passenger_knn_imputation
 from foldwise.plans.surveys import traveller_points
 from tests.support import brute_force as plain
 from tests.support.brute_force import assert_close, finite
-from tests.support.job_runs import CLEAN, ROUGH, runs
+from tests.support.job_runs import CLEAN, ROUGH, ROUGH_AND_TIGHT, requests_for, runs, runs_of
 from tests.support.tables import assert_same_table, rows_of
 
 
@@ -67,3 +69,26 @@ def test_served_passengers_are_filled_as_in_a_batch_and_scored_well(run, spark):
     train = run.rows.merge(run.input("passengers")[["passenger_id", "survived"]].dropna())
     if run.is_judged(len(train), 1500):
         assert plain.auc(train.survived == 1, train.prob) > 0.8
+
+
+@runs_of(
+    requests_for("crop_yield_gap_estimates", [CLEAN]),
+    requests_for("crop_yield_gap_estimates", [ROUGH_AND_TIGHT], learner=RandomForest(trees=8, mtry=2, min_n=5)),
+)
+def test_gaps_are_estimated_from_the_stored_forest(run):
+    yields = finite(run.input("crop_yields").drop(columns="code")).melt(["entity", "obs_year"], value_name="tonnes")
+    yields = yields[yields.groupby(["entity", "variable"]).tonnes.transform("count") > 0]
+    yields = yields.merge(finite(run.input("land_use")), "left")
+    yields["crop"] = yields.variable.str.removesuffix(YIELD_SUFFIX)
+    rows = yields.merge(run.rows, "outer", ["entity", "obs_year", "crop", "tonnes"], validate="one_to_one")
+    usable = rows[list(LAND_FACTS)].notna().all(axis=1)
+    assert len(rows) == len(yields) == len(run.rows)
+    assert (rows.split == "unusable").equals(~usable) and (rows.split == "gap").equals(usable & rows.tonnes.isna())
+    known = rows[usable & rows.tonnes.notna()]
+    plain.assert_three_quarters_train(known.split == "train", known.crop)
+    train, test = known[known.split == "train"], known[known.split == "test"]
+    assert rows.pred_tonnes.between(train.tonnes.min() - 1e-9, train.tonnes.max() + 1e-9).equals(usable)
+    errors = run.report("errors").set_index("split").estimate
+    assert_close(errors[["train", "test"]], [plain.rmse(part.tonnes, part.pred_tonnes) for part in (train, test)])
+    if run.is_judged(len(test), 500):
+        assert errors["test"] < 0.7 * plain.rmse(test.tonnes, test.crop.map(train.groupby("crop").tonnes.mean()))

@@ -18,6 +18,7 @@ from foldwise.models.nearest import NearestNeighbours
 from foldwise.models.network import NeuralNetwork
 from foldwise.models.trees.boosting import BoostedTrees
 from foldwise.models.trees.forest import BaggedTrees, DecisionTree, RandomForest
+from foldwise.models.trees.pieces import Piece
 from foldwise.models.trees.rules import RuleCommittees
 from foldwise.runtime import MODEL_BYTES_SETTING
 from foldwise.selection import explain
@@ -204,11 +205,14 @@ def test_a_boosting_stage_takes_the_penalised_newton_step(spark):
     assert_close(predicted(spark, fit(spark, BoostedTrees(trees=1, min_gain=4.1), "high", rows, ["x"]), rows), 0.5)
 
 
-def test_trees_learn_from_missing_values_and_from_hundreds_of_levels(spark):
+@pytest.mark.parametrize("levels, complexity", [("ordered", 1e-4), ("indicators", 0)])
+def test_trees_learn_from_missing_values_and_from_hundreds_of_levels(spark, monkeypatch, levels, complexity):
     ids = np.arange(1200)
     rows = pd.DataFrame({"id": ids, "x": np.where(ids % 7 < 2, math.nan, ids % 5), "shop": (ids % 400).astype(str)})
     rows["y"] = 10 * rows.x.isna() + 100 * (ids % 2)
-    fitted = fit(spark, DecisionTree(cost_complexity=1e-4, levels="indicators"), rows=rows, predictors=["x", "shop"])
+    # Indicators peel the levels off one by one, which would take some two hundred passes.
+    monkeypatch.setattr(DecisionTree, "takes_many_passes", lambda candidates: levels == "indicators")
+    fitted = fit(spark, DecisionTree(cost_complexity=complexity, levels=levels), rows=rows, predictors=["x", "shop"])
     assert_close(predicted(spark, fitted, rows), rows.y, atol=1e-9)
 
 
@@ -252,20 +256,39 @@ def test_importance_puts_noise_last(spark):
         assert list(rows_of(ranking, "rank").predictor) == ["a", "b", "kind", "noise"]
 
 
-def grown_trees(fitted) -> list:
-    return [trees for part in fitted.model.whole_fit for trees in part.tree_batches]
+def grown_pieces(fitted) -> list[Piece]:
+    return list(map(Piece.read, fitted.model.pieces.toArrow().to_pylist()))
 
 
 def test_every_tree_of_a_forest_takes_a_bootstrap_of_all_rows(spark):
-    batches = grown_trees(fit(spark, RandomForest(trees=16), rows=planted_rows(20_000)))
-    roots = np.concatenate([trees.totals[trees.depth == 0, 0] for trees in batches])
+    pieces = grown_pieces(fit(spark, RandomForest(trees=16), rows=planted_rows(20_000)))
+    roots = np.concatenate([piece.weight[: piece.n_roots] for piece in pieces if len(piece.link)])
     assert len(set(roots)) > 10
     assert_close(roots, [20_000] * 16, rtol=0.03)
 
 
 def test_the_node_size_holds_in_a_large_table(spark):
-    (trees,) = grown_trees(fit(spark, BaggedTrees(trees=1, min_n=10, max_bins=32), rows=planted_rows(200_000)))
-    assert trees.totals[trees.span > 0, 0].min() == 10
+    pieces = grown_pieces(fit(spark, BaggedTrees(trees=1, min_n=10, max_bins=32), rows=planted_rows(200_000)))
+    assert min(piece.weight[piece.span > 0].min() for piece in pieces) == 10
+
+
+@pytest.mark.parametrize("n_levels", [255, 256, 1000])
+def test_trees_keep_every_level_apart(spark, n_levels):
+    ids = np.arange(2 * n_levels)
+    rows = pd.DataFrame({"id": ids, "shop": [f"{i % n_levels:04d}" for i in ids], "y": ids * 37.0 % n_levels})
+    ordered = fit(spark, DecisionTree(cost_complexity=0), rows=rows, predictors=["shop"])
+    assert_close(predicted(spark, ordered, rows), rows.y, atol=1e-6)
+    # An indicator sets one level against all others, which no cut of the ordered levels would choose here.
+    stump = fit(spark, DecisionTree(cost_complexity=0, tree_depth=1, levels="indicators"), "y", rows, ["shop"])
+    assert sorted(pd.Series(predicted(spark, stump, rows)).value_counts()) == [2, len(rows) - 2]
+
+
+def test_the_number_of_bins_is_honoured_or_refused(spark):
+    rows = pd.DataFrame({"id": range(1000), "x": np.arange(1000.0), "y": np.arange(1000.0)})
+    fitted = fit(spark, DecisionTree(cost_complexity=0, max_bins=1000), rows=rows, predictors=["x"])
+    assert_close(predicted(spark, fitted, rows), rows.y, atol=1e-6)
+    with pytest.raises(ValueError, match="bins"):
+        fit(spark, DecisionTree(max_bins=5000))
 
 
 def test_a_tree_finds_flags_that_few_of_many_rows_have(spark):
@@ -275,7 +298,7 @@ def test_a_tree_finds_flags_that_few_of_many_rows_have(spark):
     assert Workflow("id", "y", flags, DecisionTree()).fit(rows).transform(rows).where("abs(pred - y) > 1e-6").isEmpty()
 
 
-@pytest.mark.parametrize("learner", [BaggedTrees(tree_depth=2), LinearRegression()], ids=name_of)
+@pytest.mark.parametrize("learner", [BoostedTrees(trees=5, tree_depth=2), LinearRegression()], ids=name_of)
 def test_a_model_over_the_size_limit_is_refused(spark, learner):
     spark.conf.set(MODEL_BYTES_SETTING, 500)
     try:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import operator
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -24,7 +27,10 @@ def run_on_blocks(procedure: Procedure, blocks: list[Block]):
     try:
         while True:
             request = procedure.send(answer)
-            answer = list(map(request.change, blocks)) if isinstance(request, Update) else sum(map(request, blocks))
+            if isinstance(request, Update):
+                answer = list(map(request.change, blocks))
+            else:
+                answer = reduce(operator.add, map(request, blocks))
     except StopIteration as finished:
         return finished.value
 
@@ -35,10 +41,11 @@ def run_on_blocks(procedure: Procedure, blocks: list[Block]):
         (DecisionTree(cost_complexity=0), "y"),
         (BaggedTrees(trees=10), "y"),
         (RandomForest(trees=50, mtry=3, min_n=2), "y"),
+        (RandomForest(trees=50, mtry=2, min_n=2, min_leaf=2, levels="indicators"), "high"),
         (BoostedTrees(trees=150, tree_depth=8, row_share=0.7, mtry=3), "y"),
         (BoostedTrees(trees=150, tree_depth=8, min_n=0.1, mtry=3), "high"),
     ],
-    ids=["tree", "bagging", "forest", "boosted numbers", "boosted classes"],
+    ids=["tree", "bagging", "forest", "forest of indicators", "boosted numbers", "boosted classes"],
 )
 def test_deep_trees_are_the_same_however_the_rows_are_split(learner, outcome):
     target = TRAIN[outcome].astype(float)
@@ -60,9 +67,12 @@ def test_deep_trees_are_the_same_however_the_rows_are_split(learner, outcome):
         block.target, block.seed = rows[outcome].to_numpy(float), stream_seeds(0, rows.id.to_numpy())
         return block
 
-    def predictions(n_blocks: int) -> np.ndarray:
+    def predictions(n_blocks: int, from_rows: bool = False) -> np.ndarray:
         blocks = [block_of(TRAIN[first::n_blocks]) for first in range(n_blocks)]
-        parts = [run_on_blocks(procedure, blocks) for procedure in learner.procedures([learner], Share(encoding))]
+        share = Share(encoding, in_one_block=from_rows)
+        parts = [run_on_blocks(procedure, blocks) for procedure in learner.procedures([learner], share)]
         return predict_all(1, encoding, parts, block_of(TEST))
 
-    assert_close(predictions(3), predictions(1), atol=1e-9)
+    from_histograms = predictions(1)
+    assert_close(predictions(3), from_histograms, atol=1e-9)
+    assert np.array_equal(predictions(1, from_rows=True), from_histograms)
