@@ -123,3 +123,62 @@ def assert_even_folds(folds: pd.Series, strata, count: int) -> None:
     for _, dealt in folds.groupby(strata):
         sizes = dealt.value_counts().reindex(range(1, count + 1), fill_value=0)
         assert sizes.sum() == len(dealt) and sizes.max() - sizes.min() <= 1
+
+
+def ridge_logistic_fit(x, is_event, ridge: float) -> np.ndarray:
+    """The minimiser of the summed log loss plus ``ridge`` times the squared slopes, by dense Newton steps."""
+    x, y = with_intercept(x), np.asarray(is_event, float)
+    penalty = 2 * ridge * (np.arange(x.shape[1]) > 0)
+    coefficients = np.zeros(x.shape[1])
+    for _ in range(10):
+        chance = sigmoid(x @ coefficients)
+        hessian = (x.T * (chance * (1 - chance))) @ x + np.diag(penalty)
+        coefficients -= np.linalg.solve(hessian, (chance - y) @ x + penalty * coefficients)
+    return coefficients
+
+
+def has_finite_maximum(x: pd.DataFrame, is_event) -> bool:
+    """Whether a logistic fit is unique and finite. Under separation, its variances grow without bound."""
+    x = standardised(x)
+    if np.linalg.matrix_rank(with_intercept(x), tol=1e-8) <= x.shape[1]:
+        return False
+    return np.diag(logistic_fit(x, is_event)[1]).max() < 1e8
+
+
+def pruned_tree(rows: pd.DataFrame, outcome: str, predictors: list[str], min_n: int, max_depth: int) -> pd.DataFrame:
+    """A regression tree from trying every midpoint, with the price at which each split is the weakest link."""
+    nodes, errors = {}, {}
+
+    def error(y: np.ndarray) -> float:
+        return ((y - y.mean()) ** 2).sum()
+
+    def grow(node: int, own: pd.DataFrame) -> None:
+        y, depth = own[outcome].to_numpy(), node.bit_length() - 1
+        nodes[node], errors[node] = {"depth": depth, "n": len(y), "pred": y.mean(), "split_column": None}, error(y)
+        gains = {}
+        for name in predictors if len(y) >= min_n and depth < max_depth else ():
+            x, values = own[name].to_numpy(), np.unique(own[name])
+            for cut in (values[1:] + values[:-1]) / 2:
+                gains[name, cut] = errors[node] - error(y[x < cut]) - error(y[x >= cut])
+        if (most := max(gains.values(), default=0)) > 1e-12 * errors[1]:
+            name, cut = next(split for split, gain in gains.items() if gain >= most * (1 - 1e-9))
+            nodes[node] |= {"split_column": name, "threshold": cut}
+            grow(2 * node, own[own[name] < cut])
+            grow(2 * node + 1, own[own[name] >= cut])
+
+    grow(1, rows)
+    splits = {node for node in nodes if 2 * node in nodes}
+
+    def subtree(node: int) -> list[int]:
+        return [node, *subtree(2 * node), *subtree(2 * node + 1)] if node in splits else [node]
+
+    def link(node: int) -> float:
+        leaves = [errors[below] for below in subtree(node) if below not in splits]
+        return (errors[node] - sum(leaves)) / (len(leaves) - 1) / errors[1]
+
+    while splits:
+        price, weakest = min((link(node), node) for node in splits)
+        for node in splits.intersection(subtree(weakest)):
+            nodes[node]["pruned_at"] = price
+            splits.remove(node)
+    return pd.DataFrame.from_dict(nodes, "index").sort_index().reset_index(names="node")
