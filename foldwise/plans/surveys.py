@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from foldwise.features.categorical import Indicators, MarkMissing, PoolRare
@@ -13,8 +15,9 @@ from foldwise.functions.logic import recode
 from foldwise.functions.numbers import band, with_finite
 from foldwise.functions.sql import derive, project, rows_of, struct
 from foldwise.functions.strings import MISSING_LABEL, percent, title_case
+from foldwise.operators.aggregates import ENTROPY, MEAN_DIFFERENCE, N_MISSING, Aggregate, aggregate_columns
 from foldwise.operators.binning import histograms
-from foldwise.operators.columns import NUMERIC, TEXT
+from foldwise.operators.columns import ALL, NUMERIC, TEXT, Columns
 from foldwise.operators.correlation import column_pairs, correlation_screen, pearson
 from foldwise.operators.groups import with_group_stats, with_share
 from foldwise.operators.joins import join
@@ -35,6 +38,7 @@ ARRIVAL = "arrival_delay_in_minutes"
 DEPARTURE = "departure_delay_in_minutes"
 ARRIVAL_PREDICTORS = (DEPARTURE, "flight_distance", "age")
 NUMERIC_ANSWERS = NUMERIC.but("id", "sr")
+COLUMN_AGGREGATES = {"n_missing": N_MISSING, "entropy": ENTROPY, "mean_difference": MEAN_DIFFERENCE}
 SATISFACTION = {"Satisfied": "Yes", "Neutral Or Dissatisfied": "No"}
 
 # Age groups: the inclusive upper limits, and the label of each group and of the ages above them.
@@ -206,3 +210,14 @@ def survey_lookalike_travellers(
         distance="other.distance",
         neighbour_satisfaction="other.satisfaction",
     )
+
+
+@job
+def survey_column_aggregates(
+    spark: SparkSession,
+    data_dir: str,
+    columns: Columns = ALL.but("id", "sr"),
+    aggregates: Mapping[str, Aggregate] = COLUMN_AGGREGATES,
+) -> DataFrame:
+    """Run named aggregates over every answer column: by default missing values, entropy and mean difference."""
+    return aggregate_columns(raw_answers(spark, data_dir), aggregates, columns)
