@@ -11,7 +11,7 @@ from foldwise.functions.numbers import TIE_DECIMALS
 from foldwise.functions.sql import aggregate, derive, number, project, quote, quoted, text
 from foldwise.functions.strings import MISSING_LABEL
 from foldwise.operators.groups import with_share
-from foldwise.operators.joins import lookup
+from foldwise.operators.joins import lookup, sized_lookup, table_bytes
 from foldwise.operators.ordering import top_with_ties, with_position
 from foldwise.operators.reshape import to_long
 from foldwise.runtime import materialize
@@ -68,9 +68,11 @@ def levels_in_order(df: DataFrame, columns: Sequence[str], order: Sequence[str])
 
 def with_codes(df: DataFrame, dictionary: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Replace text columns by ``<column>_code`` from a table like that of ``levels_in_order``; null if it has none."""
+    dictionary = materialize(dictionary)
+    n_bytes = table_bytes(dictionary)
     for name in columns:
         codes = project(dictionary.where(f"column_name = {text(name)}"), [], **{name: "level", f"{name}_code": "code"})
-        df = lookup(df, codes, [name]).drop(name)
+        df = sized_lookup(df, codes, [name], n_bytes).drop(name)
     return df
 
 

@@ -13,6 +13,7 @@ from foldwise.functions.sql import aggregate, project, text
 from foldwise.models.design import Design
 from foldwise.models.kmeans import KMeans
 from foldwise.models.training import fit
+from foldwise.models.wide_logistic import WideLogistic
 from foldwise.operators.groups import with_share, with_total
 from foldwise.operators.regression import logistic_trends, with_holm_adjustment
 from foldwise.plans.catalog import job
@@ -74,3 +75,16 @@ def street_injury_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     trends = logistic_trends(dated, "years", "int(injuries_total > 0)", "1", ["street_name"])
     tests = trends.selectExpr("street_name", "trials AS n", "successes AS n_injured", "slope", "std_error", "p_value")
     return with_holm_adjustment(tests)
+
+
+@job
+def street_adjusted_injury_risk(spark: SparkSession, data_dir: str, ridge: float = 5.0) -> DataFrame:
+    """Every street's own injury odds, adjusted for speed limit and kind of crash, from one model with all levels.
+
+    The ``ridge`` penalty pulls streets with few crashes towards the average, so that none has to be pooled.
+    """
+    numbers = ["posted_speed_limit", "num_units"]
+    texts = ["street_name", "first_crash_type", "lighting_condition", "prim_contributory_cause"]
+    crashes = distinct_crashes(spark, data_dir, "injuries_total", *numbers, *texts).dropna()
+    fitted = WideLogistic(numbers, texts, ridge).fit(crashes, "injuries_total > 0")
+    return project(fitted.coefficient_table(), ["term", "n"], odds_ratio="exp(coefficient)")
