@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import regex
 
+from foldwise.functions.strings import WORD_PATTERN
 from foldwise.models.trees.forest import RandomForest
 from foldwise.operators.points import POINT
 from foldwise.plans.crashes import SCENE
@@ -92,3 +94,26 @@ def test_gaps_are_estimated_from_the_stored_forest(run):
     assert_close(errors[["train", "test"]], [plain.rmse(part.tonnes, part.pred_tonnes) for part in (train, test)])
     if run.is_judged(len(test), 500):
         assert errors["test"] < 0.7 * plain.rmse(test.tonnes, test.crop.map(train.groupby("crop").tonnes.mean()))
+
+
+@runs("report_word_components", on=[CLEAN, ROUGH])
+def test_report_scores_are_the_leading_components_of_all_words(run):
+    reports = run.input("sighting_reports").dropna(subset="observed").set_index("report_id").observed
+    words = reports.map(lambda text: [word.lower() for word in regex.findall(WORD_PATTERN, text)]).explode().dropna()
+    column, vocabulary = pd.factorize(words)
+    matrix = np.zeros((len(reports), len(vocabulary)))
+    np.add.at(matrix, (reports.index.get_indexer(words.index), column), 1)
+    matrix *= np.log(1 + len(matrix) / (matrix > 0).sum(axis=0)) / np.maximum(matrix.sum(axis=1, keepdims=True), 1)
+    matrix -= matrix.mean(axis=0)
+    gram = matrix @ matrix.T
+    scores = run.rows.set_index("report_id").loc[reports.index].to_numpy()
+    squares = (scores**2).sum(axis=0)
+    assert len(run.rows) == len(reports)
+    assert_close(squares, np.linalg.eigvalsh(gram)[:-6:-1], 1e-3)
+    assert (np.linalg.norm(gram @ scores - scores * squares, axis=0) < 4e-3 * squares**1.5).all()
+    assert_close(np.corrcoef(scores.T), np.eye(5), atol=1e-3)
+    assert pd.DataFrame(scores).groupby(reports.to_numpy()).nunique().max(axis=None) == 1
+    loadings = pd.DataFrame(matrix.T @ scores / squares, vocabulary, range(1, 6))
+    for component, top in run.report("top_words").groupby("component"):
+        assert_close(top.loading, loadings[component][top.word], atol=5e-3)
+        assert_close(top.loading.abs().sort_values(), loadings[component].abs().nlargest(8)[::-1], atol=5e-3)
