@@ -32,13 +32,17 @@ class Ordered:
     single_range: bool
 
     @classmethod
-    def by_value(cls, df: DataFrame, by: Sequence[str], order: Sequence[str]) -> Ordered:
+    def by_value(cls, df: DataFrame, by: Sequence[str], order: Sequence[str], most_rows: float = math.inf) -> Ordered:
         """Materialize ``df`` and cut it at quantiles of the first, numeric ``order`` column if any group is large.
 
-        Rows with equal values share a range, so count repeated values before ordering them.
+        Rows with equal values share a range, so count repeated values before ordering them. A caller who knows the
+        ``most_rows`` that a group can have may spare the counting.
         """
-        table = materialize(cls.by_range(df, by, order, "0").table)
+        table = cls.by_range(df, by, order, "0").table
         range_rows = rows_per_task(df.sparkSession) / _RANGES_PER_TASK
+        if most_rows <= range_rows:
+            return cls(table, quoted(order), single_range=True)
+        table = materialize(table)
         n_ranges = min(math.ceil(table.count() / range_rows), MAX_RANGES)
         if n_ranges <= 1 or (by and table.groupBy(_GROUP).count().where(F.col("count") > range_rows).isEmpty()):
             return cls(table, quoted(order), single_range=True)
