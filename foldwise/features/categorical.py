@@ -20,9 +20,9 @@ from foldwise.stack import RESAMPLE, Stack
 
 
 def _level_counts(stack: Stack, columns: Sequence[str], with_null: bool = False) -> DataFrame:
-    long = to_long(stack.fitting_rows, columns, [RESAMPLE], value="level", as_type="string")
+    long = to_long(stack.fitting_rows, columns, [RESAMPLE, *stack.weight_columns], value="level", as_type="string")
     counted = long if with_null else long.where("level IS NOT NULL")
-    return aggregate(counted, [RESAMPLE, "column_name", "level"], n="count(*)")
+    return aggregate(counted, [RESAMPLE, "column_name", "level"], n=f"sum({stack.weight or 1})")
 
 
 def _is_among(stack: Stack, name: str, levels: dict[int, Sequence[str]]) -> str:
@@ -51,7 +51,11 @@ class MarkMissing(Step):
         return stack.derive({name: f"coalesce({quote(name)}, {text(self.label)})" for name in columns})
 
 
-class _Pooling(Step):
+class _CountingLevels(Step):
+    takes_weights = True
+
+
+class _Pooling(_CountingLevels):
     label: str
 
     def apply(self, stack: Stack, columns: Sequence[str], learned: dict) -> Stack:
@@ -92,7 +96,7 @@ class KeepCommonest(_Pooling):
 
 
 @dataclass(frozen=True)
-class MarkUnseen(Step):
+class MarkUnseen(_CountingLevels):
     """Rename levels that no fitting row has. The known levels stay in a table, so there may be any number of them."""
 
     columns: Columns = TEXT
@@ -111,7 +115,7 @@ class MarkUnseen(Step):
 
 
 @dataclass(frozen=True)
-class Indicators(Step):
+class Indicators(_CountingLevels):
     """Replace text by 0/1 columns ``<column>_<level>`` in snake case. Null stays null and unseen levels give zeros.
 
     The first level in byte order is the baseline and gets no column, unless ``one_hot`` is set. Learners do this by
@@ -140,7 +144,7 @@ class Indicators(Step):
 
 
 @dataclass(frozen=True)
-class IndicatorNames(Step):
+class IndicatorNames(_CountingLevels):
     """The sparse form of ``Indicators``: a level becomes the exact name of the one indicator that it sets.
 
     The baseline sets none and becomes empty text, an unseen level sets ``<column>_<unseen>``, and null stays null.

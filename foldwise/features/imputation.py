@@ -8,6 +8,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 
 from foldwise.features.preprocessor import Step
+from foldwise.functions import weights
 from foldwise.functions.sql import aggregate, array, derive, number, project, quote, quoted, rows_of, struct
 from foldwise.models.base import SCORES, Learner, Model
 from foldwise.models.design import Design
@@ -29,9 +30,10 @@ class FillMean(Step):
 
     columns: Columns = NUMERIC
     otherwise: float | None = None
+    takes_weights = True
 
     def learn(self, stack: Stack, columns: Sequence[str]) -> dict:
-        return stack.summarise({name: f"avg(double({quote(name)}))" for name in columns})
+        return stack.summarise({name: weights.mean(f"double({quote(name)})", stack.weight) for name in columns})
 
     def apply(self, stack: Stack, columns: Sequence[str], learned: dict) -> Stack:
         fills = {name: stack.per_resample(learned[name], "double") for name in columns}
@@ -53,6 +55,7 @@ class _FillByModel(Step):
     """Learns one model per column from the rows where it is known, with the ``using`` columns as predictors."""
 
     using: Columns = ALL
+    takes_weights = True
 
     @property
     def learner(self) -> Learner:

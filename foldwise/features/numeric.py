@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from foldwise.features.preprocessor import Step
+from foldwise.functions import weights
 from foldwise.functions.dates import calendar_part
 from foldwise.functions.sql import number, quote
 from foldwise.operators.columns import NUMERIC, Columns, Select, resolve
@@ -33,11 +34,13 @@ class Standardise(Step):
     columns: Columns = NUMERIC
     scale: bool = True
     if_constant: float | None = 0.0
+    takes_weights = True
 
     def learn(self, stack: Stack, columns: Sequence[str]) -> dict:
         def mean_and_spread(value: str) -> str:
-            spread = f"if(min({value}) < max({value}), stddev_samp({value}), null)" if self.scale else "1D"
-            return f"array(avg({value}), {spread})"
+            deviation = weights.deviation(value, stack.weight, sample=True)
+            spread = f"if(min({value}) < max({value}), {deviation}, null)" if self.scale else "1D"
+            return f"array({weights.mean(value, stack.weight)}, {spread})"
 
         return stack.summarise({name: mean_and_spread(f"double({quote(name)})") for name in columns})
 

@@ -24,6 +24,8 @@ class Step:
     fitting_only: ClassVar[bool] = False
     # Costly steps that learn nothing run before the rows are copied into resamples, if they lead the workflow.
     before_resampling: ClassVar[bool] = False
+    # Other steps learn from weighted rows by seeing one row per case.
+    takes_weights: ClassVar[bool] = False
 
     def learn(self, stack: Stack, columns: Sequence[str]) -> Any:
         """Whatever ``apply`` needs to know about each resample's fitting rows."""
@@ -34,7 +36,8 @@ class Step:
 
     def fit(self, stack: Stack) -> FittedStep:
         columns = resolve(stack.rows, self.columns, among=stack.predictors)
-        return FittedStep(self, columns, self.learn(stack, columns) if columns else None)
+        seen = stack if self.takes_weights else stack.expanded()
+        return FittedStep(self, columns, self.learn(seen, columns) if columns else None)
 
 
 @dataclass(frozen=True)
@@ -44,7 +47,9 @@ class FittedStep:
     learned: Any
 
     def apply(self, stack: Stack) -> Stack:
-        return self.step.apply(stack, self.columns, self.learned) if self.columns else stack
+        if not self.columns:
+            return stack
+        return self.step.apply(stack.expanded() if self.step.fitting_only else stack, self.columns, self.learned)
 
 
 @dataclass(frozen=True)

@@ -19,6 +19,7 @@ class _Spline(Step):
     """Replaces a column by ``deg_free`` basis columns ``<column>_1``, ``<column>_2`` and so on."""
 
     deg_free: int = 3
+    takes_weights = True
 
     @property
     def n_pieces(self) -> int:

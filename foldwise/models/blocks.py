@@ -43,6 +43,7 @@ class Block:
     codes: np.ndarray | None = None
     target: np.ndarray | None = None
     seed: np.ndarray | None = None
+    weight: np.ndarray | None = None
     state: dict = field(default_factory=dict)
 
     @cached_property
@@ -58,6 +59,10 @@ class Block:
         matrix.ravel()[self.cells] = self.cell_values
         return matrix
 
+    def per_case(self, values: np.ndarray) -> np.ndarray:
+        """Values of the rows along the last axis, times the cases that each row stands for."""
+        return values if self.weight is None else values * self.weight
+
     def row_scores(self, weights: np.ndarray) -> np.ndarray:
         """``weights @ matrix.T``. A matrix of mostly zeros, as from text, is never built."""
         if not self._is_sparse:
@@ -99,12 +104,12 @@ Procedure = Generator[Callable[[Block], Any] | Update, Any, Any]
 
 
 def column_moments(block: Block) -> Moments:
-    return Moments.of(block.matrix, crossed=False)
+    return Moments.of(block.matrix, crossed=False, weights=block.weight)
 
 
 def joint_moments(block: Block) -> Moments:
     """Moments of the matrix with the target as one more, last column."""
-    return Moments.of(np.column_stack([block.matrix, block.target]))
+    return Moments.of(np.column_stack([block.matrix, block.target]), weights=block.weight)
 
 
 def value_counts(block: Block) -> tuple[ValueCounts, ...]:

@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 
+from foldwise.functions import weights
 from foldwise.functions.arrow import positions_by_value, to_floats
 from foldwise.functions.sql import aggregate, project, quote, rows_of, struct, text
 from foldwise.models.encoding import N_CODES, Encoding, Needs
@@ -19,7 +20,7 @@ from foldwise.operators.columns import NUMBERS_AND_FLAGS, TEXT, kind_of
 from foldwise.operators.metrics import class_array
 from foldwise.operators.summing import MAX_VALUE_CELLS, ValueCounts, sum_batches
 from foldwise.runtime import collect_bounded
-from foldwise.stack import FITTED, RESAMPLE, SEED, Stack
+from foldwise.stack import FITTED, RESAMPLE, SEED, WEIGHT, Stack
 
 TARGET = "_target"
 INPUTS = "_inputs"
@@ -40,6 +41,7 @@ class Design:
         """Learn the encodings of all resamples in one pass, and bin edges in a second."""
         if needs.max_bins > MAX_BINS:
             raise ValueError(f"Trees can use at most {MAX_BINS:,} bins per numeric column.")
+        stack = stack if needs.weights else stack.expanded()
         numeric = NUMBERS_AND_FLAGS.of(stack.rows, stack.predictors)
         texts = TEXT.of(stack.rows, stack.predictors)
         words = {name: stack.vocabularies[name] for name in stack.predictors if name in stack.vocabularies}
@@ -79,7 +81,8 @@ class Design:
         if self.classes:
             target = f"array_position({class_array(self.classes)}, {target}) - 1"
         encoded = {TARGET: f"double({target})", INPUTS: next(iter(self.encodings.values())).inputs}
-        return project(self.stack.rows, [RESAMPLE, FITTED, SEED, *carried], **encoded)
+        kept = dict.fromkeys([RESAMPLE, FITTED, SEED, *self.stack.weight_columns, *carried])
+        return project(self.stack.rows, kept, **encoded)
 
 
 def _tally(stack: Stack, texts: Sequence[str], outcome_kind: str | None) -> dict[int, list[Row]]:
@@ -88,14 +91,15 @@ def _tally(stack: Stack, texts: Sequence[str], outcome_kind: str | None) -> dict
     label, value = (outcome, "0D") if outcome_kind in ("text", "flag") else ("string(null)", f"double({outcome})")
     cells = [struct(name=text(name), level=quote(name)) for name in texts]
     everything = struct(name="string(null)", level="string(null)")
-    long = stack.rows.selectExpr(RESAMPLE, FITTED, f"{label} AS label", f"{value} AS y", rows_of([everything, *cells]))
+    tags = RESAMPLE, FITTED, *stack.weight_columns
+    long = stack.rows.selectExpr(*tags, f"{label} AS label", f"{value} AS y", rows_of([everything, *cells]))
     counts = aggregate(
         long.where(f"name IS NULL OR ({FITTED} AND level IS NOT NULL)"),
         [RESAMPLE, FITTED, "name", "level", "label"],
-        n="count(*)",
+        n=f"sum({stack.weight or 1})",
         # Single precision hides the order of summation, which would otherwise leak into the fits.
-        mean="double(float(avg(y)))",
-        sd="double(float(stddev_pop(y)))",
+        mean=f"double(float({weights.mean('y', stack.weight)}))",
+        sd=f"double(float({weights.deviation('y', stack.weight)}))",
     )
     tallies = defaultdict(list)
     for row in collect_bounded(counts, "levels in the text predictors; pool the rare ones first"):
@@ -133,7 +137,8 @@ def _encoding(blank: Encoding, tallies: list[Row], classes: Sequence) -> Encodin
 
 def _bin_edges(stack: Stack, numeric: Sequence[str], max_bins: int) -> dict[int, dict[str, np.ndarray]]:
     """Bin edges from the value counts of all fitting rows."""
-    counts = sum_batches(project(stack.fitting_rows, [RESAMPLE, *numeric]), partial(_value_counts, numeric))
+    rows = project(stack.fitting_rows, [RESAMPLE, *numeric, *stack.weight_columns])
+    counts = sum_batches(rows, partial(_value_counts, numeric))
     return {
         resample: {name: _quantile_edges(values, max_bins) for name, values in zip(numeric, columns)}
         for resample, columns in counts.items()
@@ -143,7 +148,8 @@ def _bin_edges(stack: Stack, numeric: Sequence[str], max_bins: int) -> dict[int,
 def _value_counts(numeric: Sequence[str], rows: pa.RecordBatch) -> Iterator[tuple[int, tuple[ValueCounts, ...]]]:
     columns = [to_floats(rows[name]) for name in numeric]
     for resample, positions in positions_by_value(rows[RESAMPLE].to_numpy()):
-        yield resample, tuple(ValueCounts.of(values[positions]) for values in columns)
+        cases = rows[WEIGHT].to_numpy()[positions] if WEIGHT in rows.schema.names else None
+        yield resample, tuple(ValueCounts.of(values[positions], cases) for values in columns)
 
 
 def _quantile_edges(values: ValueCounts, max_bins: int) -> np.ndarray:

@@ -27,12 +27,14 @@ class Needs:
     """What a learner wants of its rows: a numeric matrix, bins for trees, or both.
 
     Trees see a text column as 'indicators' of all levels but the first, as 'one_hot' indicators of all levels,
-    or as one column with its levels 'ordered' by mean outcome.
+    or as one column with its levels 'ordered' by mean outcome. A learner that cannot use ``weights`` gets one row for
+    every case that a weighted row stands for.
     """
 
     matrix: bool = True
     max_bins: int = 0
     levels: str = "indicators"
+    weights: bool = False
 
 
 @dataclass(frozen=True)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -12,11 +13,14 @@ from foldwise.functions.algebra import independent_columns, partial_inverse
 from foldwise.functions.distributions import critical_value, logistic, softmax
 from foldwise.models.base import Learner, Share, all_classes, grouped, values_of
 from foldwise.models.blocks import Block, Procedure, joint_moments
+from foldwise.models.encoding import Needs
 from foldwise.models.optimize import shrink
 
 _MAX_SPLITTING_STEPS = 5000
 _SPLITTING_TOLERANCE = 1e-10
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class LinearRegression(Learner):
@@ -29,6 +33,10 @@ class LinearRegression(Learner):
     mixture: float = 1.0
     takes_one_pass = True
 
+    @property
+    def needs(self) -> Needs:
+        return Needs(weights=True)
+
     @classmethod
     def procedures(cls, candidates: Sequence[LinearRegression], share: Share) -> list[Procedure]:
         share.encoding.require_numeric_outcome(cls.__name__)
@@ -49,6 +57,7 @@ class Regression:
 
     ``coefficients`` and ``covariance`` refer to an intercept and the matrix columns minus ``centre``. Columns that
     earlier ones explain are not ``estimated`` and have a zero. ``deviance`` is the residual sum of squares of a line.
+    Where a logistic fit's outcomes are ``separated``, its coefficients would grow without end.
     """
 
     candidates: Sequence[int]
@@ -61,6 +70,7 @@ class Regression:
     deviance: float
     null_deviance: float
     converged: bool = True
+    separated: bool = False
 
     @property
     def freedom(self) -> float:
@@ -145,4 +155,6 @@ def _solve_penalised(gram: np.ndarray, moment: np.ndarray, l1: np.ndarray, l2: n
             break
         if step % 10 == 0 and step < 500:
             stiffness = np.clip(stiffness * 2.0 ** (1 * (apart > 10 * moving) - (moving > 10 * apart)), 1e-4, 1e2)
+    else:
+        log.warning("An elastic net did not converge in %d steps.", _MAX_SPLITTING_STEPS)
     return sparse

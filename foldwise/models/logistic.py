@@ -13,6 +13,7 @@ from foldwise.functions.algebra import independent_columns, partial_inverse
 from foldwise.functions.distributions import logistic
 from foldwise.models.base import Learner, Share, class_flags, grouped, values_of
 from foldwise.models.blocks import Block, Procedure, column_moments, joint_moments
+from foldwise.models.encoding import Needs
 from foldwise.models.linear import PenalisedFits, Regression
 from foldwise.models.optimize import minimise
 
@@ -20,6 +21,7 @@ MAX_NEWTON_STEPS = 25
 _NEWTON_TOLERANCE = 1e-7
 _QUASI_NEWTON_TOLERANCE = 1e-7
 _SMALLEST_SHARE = 1e-10
+_SEPARATING_MOVES = 0.25
 
 log = logging.getLogger(__name__)
 
@@ -37,6 +39,10 @@ class LogisticRegression(Learner):
     mixture: float = 1.0
     max_passes: int = 5000
 
+    @property
+    def needs(self) -> Needs:
+        return Needs(weights=True)
+
     @classmethod
     def procedures(cls, candidates: Sequence[LogisticRegression], share: Share) -> list[Procedure]:
         shares = np.array(share.encoding.class_shares)
@@ -78,8 +84,13 @@ def _newton(group: dict[int, LogisticRegression], shares: np.ndarray) -> Procedu
             damping = 1.0
         else:
             damping /= 2
+    # At a finite maximum the next step moves no log odds. Under separation it moves some by about 1, again and again.
+    moves = moments.n * step[0] ** 2 + step[1:] @ moments.products[:-1, :-1] @ step[1:]
+    separated = bool(moves > _SEPARATING_MOVES or (estimated & ~independent_columns(information)).any())
+    if not (converged or separated):
+        log.warning("A logistic fit did not converge in %d steps.", MAX_NEWTON_STEPS)
     return Regression(
-        list(group), 2, moments.n, centre, current, covariance, estimated, 2 * loss, 2 * null_loss, converged
+        list(group), 2, moments.n, centre, current, covariance, estimated, 2 * loss, 2 * null_loss, converged, separated
     )
 
 
@@ -87,8 +98,9 @@ def _newton_sums(centre: np.ndarray, coefficients: np.ndarray, block: Block) ->
     terms = np.column_stack([np.ones(block.size), block.matrix - centre])
     log_odds = terms @ coefficients
     chance = logistic(log_odds)
-    loss = np.logaddexp(0, np.where(block.target > 0, -log_odds, log_odds)).sum()
-    return loss, (block.target - chance) @ terms, (terms.T * (chance * (1 - chance))) @ terms
+    loss = block.per_case(np.logaddexp(0, np.where(block.target > 0, -log_odds, log_odds))).sum()
+    residual, variance = block.per_case(block.target - chance), block.per_case(chance * (1 - chance))
+    return loss, residual @ terms, (terms.T * variance) @ terms
 
 
 def _quasi_newton(group: dict[int, LogisticRegression], shares: np.ndarray) -> Procedure:
@@ -135,6 +147,6 @@ def _gradient_sums(n_classes: int, intercepts: np.ndarray, slopes: np.ndarray, b
         total = odds.sum(axis=1, keepdims=True)
         chances = odds / total
         normaliser = top + np.log(total)
-    errors = chances - flags
-    loss = normaliser.sum(axis=(1, 2)) - (scores * flags).sum(axis=(1, 2))
+    errors = block.per_case(chances - flags)
+    loss = block.per_case(normaliser).sum(axis=(1, 2)) - (scores * block.per_case(flags)).sum(axis=(1, 2))
     return loss, errors.sum(axis=2), block.column_sums(np.concatenate(errors)).reshape(slopes.shape)

@@ -31,7 +31,7 @@ from foldwise.models.trees.forest_growth import grow_forest
 from foldwise.models.work import CANDIDATE, UNIT, Work
 from foldwise.operators.reshape import stack_tables
 from foldwise.runtime import check_model_size, materialize, parallelism, rows_per_task, ship_package, shuffle_partitions
-from foldwise.stack import FITTED, RESAMPLE, SEED
+from foldwise.stack import FITTED, RESAMPLE, SEED, WEIGHT
 
 _MIN_PARTITION_ROWS = 4096
 _MAX_PARTITIONS_PER_CORE = 8
@@ -58,11 +58,11 @@ def fit(design: Design, candidates: Sequence[Learner]) -> Model:
 def assess(design: Design, candidates: Sequence[Learner]) -> DataFrame:
     """Predict each resample's assessed rows from its fitting rows: (RESAMPLE, CANDIDATE, key, outcome, SCORES).
 
-    The predictions are computed and stored at once, so reading them repeatedly is cheap.
+    Weighted rows keep their WEIGHT. The predictions are computed and stored at once, so reading them is cheap.
     """
     work = Work.of(design, candidates)
     stack = design.stack
-    carried = [stack.key, stack.outcome]
+    carried = [name for name in (stack.key, stack.outcome, WEIGHT) if name in stack.rows.columns]
     if work.scores_in_tasks:
         return materialize(_assess_in_tasks(work, design, carried))
     budget = _MODEL_BYTES_PER_TASK_ROW * rows_per_task(stack.rows.sparkSession)
@@ -114,7 +114,7 @@ def _parts_from_passes(work: Work, design: Design) -> Iterator[tuple[int, Part]]
 
 def _block_table(work: Work, design: Design) -> BlockTable:
     """One pass reads the rows where they lie. For more, they are balanced, put in a repeatable order and cached."""
-    rows = _with_units(work, design).where(FITTED).select(UNIT, SEED, TARGET, INPUTS)
+    rows = _with_units(work, design).where(FITTED).select(UNIT, SEED, TARGET, INPUTS, *design.stack.weight_columns)
     if work.family.takes_one_pass:
         return BlockTable(rows.mapInArrow(lambda batches: work.pack(batches), BLOCK_SCHEMA))
     spark = rows.sparkSession

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 from typing import ClassVar
 
@@ -21,6 +21,7 @@ from foldwise.models.encoding import Encoding, Needs
 from foldwise.models.trees.growth import UNLIMITED_DEPTH, Entries, Limits, ensemble_bytes, grow
 from foldwise.models.trees.layout import Layout
 from foldwise.models.trees.nodes import Trees
+from foldwise.models.trees.pruning import cut_back
 from foldwise.models.trees.splitting import on_grid
 
 _ENTRIES_PER_BATCH = 80_000
@@ -48,11 +49,15 @@ class TreeAverage(Learner):
 
     @property
     def needs(self) -> Needs:
-        return Needs(matrix=False, max_bins=self.max_bins, levels=self.levels)
+        return Needs(matrix=False, max_bins=self.max_bins, levels=self.levels, weights=not self.bootstrap)
 
     def predictors_per_split(self, n_predictors: int) -> int:
         return n_predictors
 
+    def growth_key(self, n_predictors: int) -> tuple:
+        """Candidates that agree on this can be read off the same trees."""
+        return self.predictors_per_split(n_predictors), self.min_leaf, self.seed
+
     def model_bytes(self, encoding: Encoding) -> int:
         return ensemble_bytes(self.trees, self.tree_depth, 2 * encoding.n_fitted / max(self.min_n, 2))
 
@@ -67,7 +72,7 @@ class TreeAverage(Learner):
 
     @classmethod
     def procedures(cls, candidates: Sequence[TreeAverage], share: Share) -> list[Procedure]:
-        return [planting.grow(share.in_one_block) for planting in cls.plantings(candidates, share.encoding)]
+        return [planting.grow(share) for planting in cls.plantings(candidates, share.encoding)]
 
     @classmethod
     def plantings(cls, candidates: Sequence[TreeAverage], encoding: Encoding) -> list[Planting]:
@@ -81,16 +86,31 @@ class TreeAverage(Learner):
 
 @dataclass(frozen=True)
 class DecisionTree(TreeAverage):
-    """One tree on all rows. A leaf predicts the mean outcome, or the class shares, of its fitting rows."""
+    """One tree on all rows. A leaf predicts the mean outcome, or the class shares, of its fitting rows.
+
+    A ``pruned`` tree does not stop at a weak split. It is grown in full and cut back to the subtree that best trades
+    impurity against ``cost_complexity`` per leaf, which keeps weak splits that lead to strong ones.
+    """
 
     cost_complexity: float = 0.01
     max_bins: int = 128
+    pruned: bool = False
     bootstrap = False
 
     def __post_init__(self):
         if self.trees != 1:
             raise ValueError("Use BaggedTrees for more than one tree.")
 
+    @classmethod
+    def procedures(cls, candidates: Sequence[DecisionTree], share: Share) -> list[Procedure]:
+        return [
+            (planting.grow_and_prune if candidates[planting.users.candidates[0]].pruned else planting.grow)(share)
+            for planting in cls.plantings(candidates, share.encoding)
+        ]
+
+    def growth_key(self, n_predictors: int) -> tuple:
+        return *super().growth_key(n_predictors), self.pruned and (self.min_n, self.tree_depth)
+
 
 @dataclass(frozen=True)
 class BaggedTrees(TreeAverage):
@@ -113,7 +133,7 @@ class RandomForest(TreeAverage):
 
 
 def _sharing_trees(candidates: Sequence[TreeAverage], layout: Layout) -> list[dict[int, TreeAverage]]:
-    return grouped(candidates, lambda c: (c.predictors_per_split(layout.n_predictors), c.min_leaf, c.seed))
+    return grouped(candidates, lambda candidate: candidate.growth_key(layout.n_predictors))
 
 
 @dataclass(frozen=True)
@@ -214,7 +234,7 @@ class _Bootstrap:
         weights = np.ones((1, block.size), np.uint8) if self.seeds is None else poisson_weights(self.seeds, block.seed)
         drawn = np.flatnonzero(weights > 0)
         tree, row = np.divmod(drawn, block.size)
-        return tree, row, self.targets.channels(block).take(row, axis=1) * weights.take(drawn)
+        return tree, row, block.per_case(self.targets.channels(block)).take(row, axis=1) * weights.take(drawn)
 
 
 @dataclass(frozen=True)
@@ -248,6 +268,10 @@ class Planting:
         entries = _Bootstrap(seeds if first.bootstrap else None, targets)
         return cls(users, targets, layout, limits, stream_seeds(seeds, 0), entries)
 
-    def grow(self, in_one_block: bool) -> Procedure:
-        trees = yield from grow(self.layout, self.seeds, self.limits, self.entries, in_one_block)
+    def grow(self, share: Share) -> Procedure:
+        trees = yield from grow(self.layout, self.seeds, self.limits, self.entries, share.in_one_block)
         return TreeBatch(self.users, trees, self.targets)
+
+    def grow_and_prune(self, share: Share) -> Procedure:
+        full = yield from replace(self, limits=replace(self.limits, min_gain=0)).grow(share)
+        return replace(full, trees=cut_back(full.trees, self.limits.min_gain))

@@ -19,7 +19,7 @@ from foldwise.models.blocks import Block, Procedure, as_record, run_on_block
 from foldwise.models.design import INPUTS, TARGET, Design
 from foldwise.models.encoding import Encoding
 from foldwise.runtime import parallelism, rows_per_task
-from foldwise.stack import FITTED, RESAMPLE, SEED
+from foldwise.stack import FITTED, RESAMPLE, SEED, WEIGHT
 
 CANDIDATE = "_candidate"
 UNIT = "_unit"
@@ -108,6 +108,8 @@ class Work:
         block = encoding.block(contiguous(rows[INPUTS]))
         block.target = to_floats(rows[TARGET])
         block.seed = rows[SEED].to_numpy().view(np.uint64)
+        if encoding.needs.weights and WEIGHT in rows.schema.names:
+            block.weight = to_floats(rows[WEIGHT])
         return block
 
     def pack(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

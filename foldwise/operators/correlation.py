@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from foldwise.functions.arrow import from_floats, positions_by_value, to_matrix
 from foldwise.functions.numbers import TIE_DECIMALS, is_finite
 from foldwise.functions.sql import aggregate, array, constant, derive, number, project, quoted, text
+from foldwise.functions.weights import covariance, deviation
 from foldwise.operators.joins import attach, join, lookup
 from foldwise.operators.quantiles import Distribution
 from foldwise.operators.reshape import to_long
@@ -22,10 +23,10 @@ from foldwise.sources.tables import local_table
 _PAIR_SUMS = ("n", "xy", "x_mean", "xx", "x_low", "x_high", "y_mean", "yy", "y_low", "y_high")
 
 
-def correlation(x: str, y: str) -> str:
+def correlation(x: str, y: str, weight: str | None = None) -> str:
     """A SQL aggregate for two expressions that are null on the same rows; null when either is constant."""
     varies = f"min({x}) < max({x}) AND min({y}) < max({y})"
-    r = f"try_divide(covar_pop({x}, {y}), stddev_pop({x}) * stddev_pop({y}))"
+    r = f"try_divide({covariance(x, y, weight)}, {deviation(x, weight)} * {deviation(y, weight)})"
     return f"if({varies}, {_within_one(r)}, null)"
 
 

@@ -1,6 +1,7 @@
 """Metrics of numeric and class predictions, for any number of groups in one pass.
 
-Truths, predictions and scores are given as SQL expressions. A metric that is undefined is null.
+Truths, predictions and scores are given as SQL expressions. So is a ``weight``, which counts the equal cases that a row
+stands for. A metric that is undefined is null.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame
 
 from foldwise.functions.numbers import is_finite
 from foldwise.functions.sql import aggregate, array, constant, derive, number, project, quoted, rows_of, struct
+from foldwise.functions.weights import count_where, mean
 from foldwise.operators.correlation import correlation
 from foldwise.operators.joins import attach
 from foldwise.operators.ordering import Ordered
@@ -37,43 +39,47 @@ TWO_CLASS_METRICS = {
 _AREA = "try_divide(sum(events * (others_upto - others / 2)), double(sum(events)) * sum(others))"
 
 
-def regression_metrics(df: DataFrame, truth: str, estimate: str, by: Sequence[str] = ()) -> DataFrame:
+def regression_metrics(
+    df: DataFrame, truth: str, estimate: str, by: Sequence[str] = (), weight: str | None = None
+) -> DataFrame:
     """mse, rmse, mae, rsq (the squared correlation) and mape (in percent, over the ``n_nonzero`` non-zero truths)."""
-    pairs = project(df, by, _truth=f"double({truth})", _estimate=f"double({estimate})")
+    pairs = derive(_cases(df, weight), _truth=f"double({truth})", _estimate=f"double({estimate})")
     return aggregate(
         derive(pairs.where(is_finite("_truth", "_estimate")), _error="_truth - _estimate"),
         by,
-        n="count(*)",
-        n_nonzero="count_if(_truth != 0)",
-        mse="avg(_error * _error)",
-        rmse="sqrt(avg(_error * _error))",
-        mae="avg(abs(_error))",
-        rsq=f"pow({correlation('_truth', '_estimate')}, 2)",
-        mape="100 * avg(abs(try_divide(_error, _truth)))",
+        n=count_where("true", weight),
+        n_nonzero=count_where("_truth != 0", weight),
+        mse=mean("_error * _error", weight),
+        rmse=f"sqrt({mean('_error * _error', weight)})",
+        mae=mean("abs(_error)", weight),
+        rsq=f"pow({correlation('_truth', '_estimate', weight)}, 2)",
+        mape=f"100 * {mean('abs(try_divide(_error, _truth))', weight)}",
     )
 
 
-def two_class_metrics(df: DataFrame, is_event: str, is_predicted: str, by: Sequence[str] = ()) -> DataFrame:
+def two_class_metrics(
+    df: DataFrame, is_event: str, is_predicted: str, by: Sequence[str] = (), weight: str | None = None
+) -> DataFrame:
     """The confusion counts tp, fp, fn and tn with every metric of ``TWO_CLASS_METRICS``."""
     counts = aggregate(
-        project(df, by, _event=is_event, _predicted=is_predicted),
+        derive(df, _event=is_event, _predicted=is_predicted),
         by,
-        tp="count_if(_event AND _predicted)",
-        fp="count_if(NOT _event AND _predicted)",
-        fn="count_if(_event AND NOT _predicted)",
-        tn="count_if(NOT _event AND NOT _predicted)",
+        tp=count_where("_event AND _predicted", weight),
+        fp=count_where("NOT _event AND _predicted", weight),
+        fn=count_where("_event AND NOT _predicted", weight),
+        tn=count_where("NOT _event AND NOT _predicted", weight),
     )
     return derive(counts, TWO_CLASS_METRICS)
 
 
 def confusion_matrix(
-    df: DataFrame, truth: str, prediction: str, classes: Sequence, by: Sequence[str] = (), weight: str = "1"
+    df: DataFrame, truth: str, prediction: str, classes: Sequence, by: Sequence[str] = (), weight: str | None = None
 ) -> DataFrame:
     """The count ``n`` of every pair of ``truth`` and ``prediction`` among ``classes``, zero cells included."""
     labels = class_array(classes)
     size = len(classes)
     row, column = (f"array_position({labels}, {label}) - 1" for label in (truth, prediction))
-    places = project(df, by, _t=row, _p=column, _weight=weight).where("_t >= 0 AND _p >= 0")
+    places = project(df, by, _t=row, _p=column, _weight=weight or "1").where("_t >= 0 AND _p >= 0")
     counts = aggregate(derive(places, _cell=f"int(_t * {size} + _p)"), [*by, "_cell"], n="sum(_weight)")
     known = aggregate(counts, by, _known="map_from_entries(collect_list(struct(_cell, n)))")
     grid = known.selectExpr("*", f"posexplode({labels}) AS (_t, truth)")
@@ -105,18 +111,18 @@ def macro_metrics(confusion: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def log_loss(
-    df: DataFrame, truth: str, probabilities: str, classes: Sequence, by: Sequence[str] = (), weight: str = "1"
+    df: DataFrame, truth: str, probabilities: str, classes: Sequence, by: Sequence[str] = (), weight: str | None = None
 ) -> DataFrame:
     """The mean of -ln(probability of the true class); ``probabilities`` is an array in the order of ``classes``."""
     chance = f"get({probabilities}, int(array_position({class_array(classes)}, {truth})) - 1)"
     scored = df.where(f"{truth} IS NOT NULL AND get({probabilities}, 0) IS NOT NULL")
     loss = f"-ln(greatest({chance}, {number(SMALLEST_PROBABILITY)}))"
-    return aggregate(scored, by, log_loss=f"try_divide(sum({weight} * {loss}), sum({weight}))")
+    return aggregate(scored, by, log_loss=mean(loss, weight))
 
 
-def roc_curve(df: DataFrame, is_event: str, score: str, by: Sequence[str] = ()) -> DataFrame:
+def roc_curve(df: DataFrame, is_event: str, score: str, by: Sequence[str] = (), weight: str | None = None) -> DataFrame:
     """Sensitivity and specificity of 'score >= threshold' at every distinct score, with the group's ``roc_auc``."""
-    steps = _score_steps(df, is_event, score, by)
+    steps = _score_steps(df, is_event, score, by, weight)
     return project(
         attach(steps, aggregate(steps, by, roc_auc=_AREA), by),
         [*by, "threshold"],
@@ -126,20 +132,21 @@ def roc_curve(df: DataFrame, is_event: str, score: str, by: Sequence[str] = ())
     )
 
 
-def roc_auc(df: DataFrame, is_event: str, score: str, by: Sequence[str] = ()) -> DataFrame:
+def roc_auc(df: DataFrame, is_event: str, score: str, by: Sequence[str] = (), weight: str | None = None) -> DataFrame:
     """The chance that an event scores higher than a non-event, ties counting half."""
-    return aggregate(_score_steps(df, is_event, score, by), by, roc_auc=_AREA)
+    return aggregate(_score_steps(df, is_event, score, by, weight), by, roc_auc=_AREA)
 
 
 def class_roc_curves(
-    df: DataFrame, truth: str, probabilities: str, classes: Sequence, by: Sequence[str] = ()
+    df: DataFrame, truth: str, probabilities: str, classes: Sequence, by: Sequence[str] = (), weight: str | None = None
 ) -> DataFrame:
     """The ROC curve of every class, named in ``level``, against the rest."""
-    return roc_curve(_per_class(df, truth, probabilities, classes, by), "_truth = level", "_score", [*by, "level"])
+    rows = _per_class(df, truth, probabilities, classes, by, weight)
+    return roc_curve(rows, "_truth = level", "_score", [*by, "level"], weight and "_weight")
 
 
 def hand_till_auc(
-    df: DataFrame, truth: str, probabilities: str, classes: Sequence, by: Sequence[str] = (), weight: str = "1"
+    df: DataFrame, truth: str, probabilities: str, classes: Sequence, by: Sequence[str] = (), weight: str | None = None
 ) -> DataFrame:
     """The multiclass ``roc_auc`` of Hand and Till (2001): the mean area over all ordered pairs of classes present."""
     labels = class_array(classes)
@@ -162,17 +169,22 @@ def class_array(classes: Sequence) -> str:
     return constant(list(classes), f"array<{kind}>")
 
 
+def _cases(df: DataFrame, weight: str | None) -> DataFrame:
+    return df.where(f"{weight} > 0") if weight else df
+
+
 def _per_class(
-    df: DataFrame, truth: str, probabilities: str, classes: Sequence, by: Sequence[str], weight: str = "1"
+    df: DataFrame, truth: str, probabilities: str, classes: Sequence, by: Sequence[str], weight: str | None = None
 ) -> DataFrame:
-    rows = project(df, by, _truth=truth, _chances=probabilities, _weight=weight)
+    rows = project(df, by, _truth=truth, _chances=probabilities, _weight=weight or "1")
     rows = rows.selectExpr("*", f"posexplode({class_array(classes)}) AS (_place, level)")
     return derive(rows, _score="get(_chances, _place)").drop("_chances")
 
 
-def _score_steps(df: DataFrame, is_event: str, score: str, by: Sequence[str]) -> DataFrame:
+def _score_steps(df: DataFrame, is_event: str, score: str, by: Sequence[str], weight: str | None) -> DataFrame:
     """Counts of events and of other rows at each distinct score, with their running totals."""
-    scored = project(df, by, _event=is_event, threshold=f"double({score})")
+    scored = derive(_cases(df, weight), _event=is_event, threshold=f"double({score})")
     scored = scored.where("_event IS NOT NULL AND NOT isnan(threshold) AND threshold IS NOT NULL")
-    counts = aggregate(scored, [*by, "threshold"], events="count_if(_event)", others="count_if(NOT _event)")
+    sides = {"events": count_where("_event", weight), "others": count_where("NOT _event", weight)}
+    counts = aggregate(scored, [*by, "threshold"], **sides)
     return Ordered.by_value(counts, by, ["threshold"]).sums(events="events", others="others").rows

@@ -95,6 +95,13 @@ def repeat_rows(df: DataFrame, times: str, name: str = "copy") -> DataFrame:
     return derive(runs.repartition(F.xxhash64(*quoted(runs.columns))), {name: copies}).drop("_run")
 
 
+def cases_of_counts(counts: DataFrame, key: str, successes: str, failures: str) -> DataFrame:
+    """Turn each row of two counts into two weighted rows: ``success`` or not, its ``cases``, and a ``case_key``."""
+    sides = {"true": successes, "false": failures}
+    rows = counts.selectExpr("*", rows_of(struct(success=side, cases=quote(name)) for side, name in sides.items()))
+    return derive(rows, case_key=f"concat_ws(':', success, {quote(key)})")
+
+
 def with_row_key(df: DataFrame, name: str = "row_key") -> DataFrame:
     """Give a table without a key one that depends only on its values. Repeated rows stay and get different keys."""
     copies = repeat_rows(aggregate(df, df.columns, _copies="count(*)"), "_copies", "_copy")

@@ -89,11 +89,12 @@ class Moments:
     high: np.ndarray
 
     @classmethod
-    def of(cls, values: np.ndarray, crossed: bool = True) -> Moments:
-        mean = values.mean(axis=0)
-        centred = values - mean
+    def of(cls, values: np.ndarray, crossed: bool = True, weights: np.ndarray | None = None) -> Moments:
+        n = len(values) if weights is None else int(weights.sum())
+        mean = values.mean(axis=0) if weights is None else weights @ values / n
+        centred = values - mean if weights is None else (values - mean) * np.sqrt(weights)[:, None]
         scatter = centred.T @ centred if crossed else np.einsum("ij,ij->j", centred, centred)
-        return cls(len(values), mean, scatter, values.min(axis=0), values.max(axis=0))
+        return cls(n, mean, scatter, values.min(axis=0), values.max(axis=0))
 
     def __add__(self, other: Moments) -> Moments:
         n = self.n + other.n
@@ -150,9 +151,13 @@ class ValueCounts:
     dropped_bits: int = 0
 
     @classmethod
-    def of(cls, values: np.ndarray) -> ValueCounts:
-        distinct, counts = np.unique(values[np.isfinite(values)] + 0.0, return_counts=True)
-        return cls(counts, distinct, distinct, len(values) - counts.sum())._merged()
+    def of(cls, values: np.ndarray, weights: np.ndarray | None = None) -> ValueCounts:
+        known = np.isfinite(values)
+        distinct, counts = np.unique(values[known] + 0.0, return_counts=True)
+        if weights is not None:
+            counts = np.bincount(distinct.searchsorted(values[known]), weights[known]).astype(np.int64)
+        n = len(values) if weights is None else weights.sum()
+        return cls(counts, distinct, distinct, n - counts.sum())._merged()
 
     def __add__(self, other: ValueCounts) -> ValueCounts:
         order = np.argsort(np.append(self.low, other.low))

@@ -22,8 +22,8 @@ from foldwise.sources.tables import local_table
 
 
 def has_unique_fit(fitted: FittedWorkflow) -> bool:
-    """Whether an unpenalised regression could estimate every term."""
-    return any(fit.estimated.all() for fit in fitted.model.whole_fit)
+    """Whether an unpenalised regression has one finite estimate for every term."""
+    return any(fit.estimated.all() and not fit.separated for fit in fitted.model.whole_fit)
 
 
 def coefficient_tests(fitted: FittedWorkflow) -> DataFrame:

@@ -20,11 +20,15 @@ LOSSES = ("mse", "rmse", "mae", "mape", "log_loss")
 
 @dataclass(frozen=True)
 class Outcome:
-    """What is predicted: a number, or one of ``classes``, of which ``event`` is the one that metrics look for."""
+    """What is predicted: a number, or one of ``classes``, of which ``event`` is the one that metrics look for.
+
+    Metrics count each row as often as its column ``weight`` says.
+    """
 
     name: str | None
     classes: Sequence = ()
     event: Any = None
+    weight: str | None = None
 
     @property
     def event_position(self) -> int:
@@ -73,15 +77,15 @@ class Predictions:
         """Rows (by..., metric, estimate). With more than two classes, metrics take their multiclass or macro form."""
         names = names or self.outcome.default_metrics
         classes = self.outcome.classes
-        truth = quote(self.outcome.name)
+        truth, per_group = quote(self.outcome.name), self._per_group
         if classes:
             families = {
                 CONFUSION_METRICS: self.confusion_summary,
                 ("roc_auc",): self._area,
-                ("log_loss",): lambda: metrics.log_loss(self.rows, truth, "probs", classes, self.by),
+                ("log_loss",): lambda: metrics.log_loss(self.rows, truth, "probs", classes, *per_group),
             }
         else:
-            families = {REGRESSION_METRICS: lambda: metrics.regression_metrics(self.rows, truth, "pred", self.by)}
+            families = {REGRESSION_METRICS: lambda: metrics.regression_metrics(self.rows, truth, "pred", *per_group)}
         unknown = set(names).difference(*families)
         if unknown:
             raise ValueError(f"These metrics do not exist for this kind of outcome: {', '.join(sorted(unknown))}")
@@ -92,7 +96,7 @@ class Predictions:
 
     def confusion(self) -> DataFrame:
         return metrics.confusion_matrix(
-            self.rows, quote(self.outcome.name), "pred_class", self.outcome.classes, self.by
+            self.rows, quote(self.outcome.name), "pred_class", self.outcome.classes, *self._per_group
         )
 
     def mean_confusion(self) -> DataFrame:
@@ -103,18 +107,25 @@ class Predictions:
         """All the metrics of the confusion matrix, one column each."""
         if len(self.outcome.classes) != 2:
             return metrics.macro_metrics(self.confusion(), self.by)
-        return metrics.two_class_metrics(self.rows, self._is_event, f"pred_class = {self.outcome.event_label}", self.by)
+        is_predicted = f"pred_class = {self.outcome.event_label}"
+        return metrics.two_class_metrics(self.rows, self._is_event, is_predicted, *self._per_group)
 
     def roc_curves(self) -> DataFrame:
         """The event's ROC curve, or with more than two classes that of each class against the rest."""
         if len(self.outcome.classes) == 2:
-            return metrics.roc_curve(self.rows, self._is_event, "prob", self.by)
-        return metrics.class_roc_curves(self.rows, quote(self.outcome.name), "probs", self.outcome.classes, self.by)
+            return metrics.roc_curve(self.rows, self._is_event, "prob", *self._per_group)
+        truth = quote(self.outcome.name)
+        return metrics.class_roc_curves(self.rows, truth, "probs", self.outcome.classes, *self._per_group)
 
     def _area(self) -> DataFrame:
         if len(self.outcome.classes) == 2:
-            return metrics.roc_auc(self.rows, self._is_event, "prob", self.by)
-        return metrics.hand_till_auc(self.rows, quote(self.outcome.name), "probs", self.outcome.classes, self.by)
+            return metrics.roc_auc(self.rows, self._is_event, "prob", *self._per_group)
+        truth = quote(self.outcome.name)
+        return metrics.hand_till_auc(self.rows, truth, "probs", self.outcome.classes, *self._per_group)
+
+    @property
+    def _per_group(self) -> tuple[Sequence[str], str | None]:
+        return self.by, self.outcome.weight and quote(self.outcome.weight)
 
     @property
     def _is_event(self) -> str:

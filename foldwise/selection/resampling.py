@@ -21,10 +21,10 @@ from foldwise.models.trees.layout import Layout
 from foldwise.operators.sampling import bootstrap_counts, is_among_first, with_folds, with_shuffled_rank
 from foldwise.runtime import concurrently, materialize_spread
 from foldwise.selection.grids import Candidate
-from foldwise.selection.predictions import Outcome, Predictions
+from foldwise.selection.predictions import Predictions
 from foldwise.selection.trials import Score, Trials
 from foldwise.selection.workflow import Workflow
-from foldwise.stack import RESAMPLE, Stack
+from foldwise.stack import RESAMPLE, WEIGHT, Stack
 
 
 class Resampling:
@@ -72,11 +72,14 @@ class Resampling:
     def bootstraps(
         cls, train: DataFrame, key: str, times: int = 25, strata: Sequence[str] = (), seed: int = DEFAULT_SEED
     ) -> Resampling:
-        """Samples with replacement of each stratum's own size; the rows left out are assessed."""
+        """Samples with replacement of each stratum's own size; the rows left out are assessed.
+
+        A row that is drawn several times gets a weight rather than copies.
+        """
 
         def stack_of(drawn: DataFrame) -> Stack:
-            copies = derive(drawn, _copy="explode(sequence(least(times_drawn, 1), times_drawn))")
-            return Stack.of(copies, key, range(1, times + 1), "resample", "_copy > 0", copy="_copy")
+            once = Stack.of(drawn, key, range(1, times + 1), "resample", "times_drawn > 0", "least(times_drawn, 1)")
+            return once.times("greatest(times_drawn, 1)")
 
         return cls(materialize_spread(bootstrap_counts(train, key, times, strata, seed)), stack_of)
 
@@ -148,12 +151,13 @@ class Resampling:
         design = self._design(first) if resamples is None else self._design(first).only(resamples)
         scored = assess(design, [variant.learner for variant in variants.values()])
         numbers = f"array({', '.join(map(str, variants))})[{CANDIDATE}]"
-        labelled = project(scored, [first.key, first.outcome, SCORES], candidate=numbers, resample=RESAMPLE)
-        outcome = Outcome(first.outcome, design.classes, first.event)
+        weight = {first.weight: WEIGHT} if first.weight else {}
+        labelled = project(scored, [first.key, first.outcome, SCORES], candidate=numbers, resample=RESAMPLE, **weight)
+        outcome = first.outcome_of(design)
         return Predictions(outcome.read_scores(labelled), outcome)
 
     def _design(self, workflow: Workflow) -> Design:
-        identity = (workflow.outcome, workflow.predictors, [*workflow.steps], workflow.learner.needs, workflow.classes)
+        identity = (*_preparation(workflow), workflow.learner.needs, workflow.classes)
         return self._once(identity, lambda: workflow.design_of(self._prepared(workflow)))
 
     def _prepared(self, workflow: Workflow) -> Stack:
@@ -161,13 +165,13 @@ class Resampling:
             single = Stack(self._table, workflow.key, predictors=workflow.predictors)
             for step in workflow.steps:
                 single = step.fit(single).apply(single)
-            return self._stack_of(single.rows).with_roles(workflow.outcome, single.predictors)
+            return self._stack_of(single.rows).with_roles(workflow.outcome, single.predictors, workflow.weight)
 
         def last_step() -> Stack:
             earlier = self._prepared(replace(workflow, steps=workflow.steps[:-1]))
             return workflow.steps[-1].fit(earlier).apply(earlier)
 
-        return self._once((workflow.outcome, workflow.predictors, [*workflow.steps]), last_step)
+        return self._once(_preparation(workflow), last_step)
 
     def _once(self, identity: tuple, compute: Callable[[], Any]) -> Any:
         key = repr(identity)
@@ -177,6 +181,11 @@ class Resampling:
             return self._done[key]
 
 
+def _preparation(workflow: Workflow) -> tuple:
+    """All that decides which rows a workflow's learner is given."""
+    return workflow.outcome, workflow.predictors, workflow.weight, [*workflow.steps]
+
+
 def with_spatial_folds(
     df: DataFrame, key: str, coordinates: Sequence[str], count: int, name: str = "fold"
 ) -> DataFrame:

@@ -25,6 +25,8 @@ class Workflow:
 
     A text or boolean outcome is classified and a numeric one regressed; clustering has none. ``event`` is the class
     whose probability is reported, by default the first. ``classes`` lists any that the fitting rows may lack.
+    A ``weight`` column counts the equal cases that each row stands for: steps, learners and metrics then give what they
+    would give on one row per case.
     """
 
     key: str
@@ -34,6 +36,7 @@ class Workflow:
     steps: Sequence[Step] = ()
     event: Any = None
     classes: Sequence = ()
+    weight: str | None = None
 
     def with_parameters(self, parameters: Mapping[str, Any]) -> Workflow:
         """Set each parameter on the learner if it has one of that name, or else on the steps that do."""
@@ -57,17 +60,19 @@ class Workflow:
         known = [*self.classes, *([] if self.event is None else [self.event])]
         return Design.learn(prepared, self.learner.needs, known)
 
+    def outcome_of(self, design: Design) -> Outcome:
+        return Outcome(self.outcome, design.classes, self.event, self.weight)
+
     def fit(self, train: DataFrame) -> FittedWorkflow:
         input_types = column_types(train, self.predictors)
-        stack = Stack.for_fitting(train, self.key).with_roles(self.outcome, self.predictors)
+        stack = Stack.for_fitting(train, self.key).with_roles(self.outcome, self.predictors, self.weight)
         fitted_steps = []
         for step in self.steps:
             fitted_steps.append(step.fit(stack))
             stack = fitted_steps[-1].apply(stack)
         preprocessor = Preprocessor(self.key, input_types, fitted_steps)
         design = self.design_of(stack)
-        outcome = Outcome(self.outcome, design.classes, self.event)
-        return FittedWorkflow(preprocessor, self.learner, fit(design, [self.learner]), outcome)
+        return FittedWorkflow(preprocessor, self.learner, fit(design, [self.learner]), self.outcome_of(design))
 
 
 @dataclass(frozen=True)

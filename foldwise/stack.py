@@ -7,9 +7,10 @@ from dataclasses import dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import IntegralType
 
 from foldwise.functions.numbers import with_finite
-from foldwise.functions.sql import aggregate, constant, derive, project, quote, quoted
+from foldwise.functions.sql import aggregate, constant, derive, project, quote, quoted, text
 from foldwise.operators.quantiles import Distribution
 from foldwise.operators.reshape import to_long
 from foldwise.runtime import collect_bounded
@@ -18,14 +19,18 @@ RESAMPLE = "_resample"
 FITTED = "_fitted"
 SEED = "_seed"
 SOURCE = "_source"
+WEIGHT = "_case_weight"
 WHOLE = 0
 
+_COPIES_PER_RUN = 4096
+
 
 @dataclass(frozen=True)
 class Stack:
     """Rows tagged with their ``RESAMPLE``, whether they are ``FITTED`` or assessed there, and a random ``SEED``.
 
     A plain fit is a stack with the single resample ``WHOLE``. ``vocabularies`` names the words of sparse columns.
+    In a ``weighted`` stack, each row stands for as many equal cases as its ``WEIGHT`` says.
     """
 
     rows: DataFrame
@@ -34,6 +39,7 @@ class Stack:
     outcome: str | None = None
     predictors: Sequence[str] = ()
     vocabularies: Mapping[str, Sequence[str]] = field(default_factory=dict)
+    weighted: bool = False
 
     @classmethod
     def of(
@@ -54,11 +60,45 @@ class Stack:
         rows = project(df, predictors, **{key: identity, SOURCE: "struct(*)"})
         return replace(cls.of(with_finite(rows, predictors), key, [WHOLE], str(WHOLE), "false"), predictors=predictors)
 
-    def with_roles(self, outcome: str | None, predictors: Sequence[str]) -> Stack:
-        """Keep only the columns that a model needs, with non-finite numbers as nulls."""
+    def with_roles(self, outcome: str | None, predictors: Sequence[str], weight: str | None = None) -> Stack:
+        """Keep only the columns that a model needs, with non-finite numbers as nulls.
+
+        The column ``weight`` counts the cases that each row stands for. Rows where it is null or 0 are left out.
+        """
+        stack = self._counted_by(weight) if weight else self
         used = [*([outcome] if outcome else []), *predictors]
-        rows = project(self.rows, [self.key, RESAMPLE, FITTED, SEED, *used])
-        return replace(self, rows=with_finite(rows, used), outcome=outcome, predictors=tuple(predictors))
+        rows = project(stack.rows, [self.key, RESAMPLE, FITTED, SEED, *used, *stack.weight_columns])
+        return replace(stack, rows=with_finite(rows, used), outcome=outcome, predictors=tuple(predictors))
+
+    def times(self, factor: str) -> Stack:
+        """Let every row stand for a multiple of its cases, given as a SQL expression."""
+        rows = derive(self.rows, {WEIGHT: f"bigint({factor}) * {self.weight or 1}"})
+        return replace(self, rows=rows, weighted=True)
+
+    def _counted_by(self, name: str) -> Stack:
+        if not isinstance(self.rows.schema[name].dataType, IntegralType):
+            raise ValueError(f"The weight {name} must be a whole number of cases.")
+        count = f"if({quote(name)} < 0, raise_error({text(f'The weight {name} is negative.')}), {quote(name)})"
+        return self.with_rows(self.rows.where(f"{count} > 0")).times(quote(name))
+
+    @property
+    def weight(self) -> str | None:
+        return WEIGHT if self.weighted else None
+
+    @property
+    def weight_columns(self) -> list[str]:
+        return [WEIGHT] if self.weighted else []
+
+    def expanded(self) -> Stack:
+        """One fitting row per case, for work that cannot use weights. Assessed rows keep their ``WEIGHT``."""
+        if not self.weighted:
+            return self
+        copies = f"if({FITTED}, {WEIGHT}, 1)"
+        runs = derive(self.rows, _first=f"explode(sequence(1L, {copies}, {_COPIES_PER_RUN}L))")
+        cases = derive(runs, _copy=f"explode(sequence(_first, least(_first + {_COPIES_PER_RUN - 1}, {copies})))")
+        seed = f"if(_copy = 1, {SEED}, xxhash64({quote(self.key)}, int(_copy)))"
+        rows = derive(cases, {SEED: seed, WEIGHT: f"if({FITTED}, 1, {WEIGHT})"}).drop("_first", "_copy")
+        return replace(self, rows=rows, weighted=False)
 
     @property
     def fitting_rows(self) -> DataFrame:
@@ -86,7 +126,9 @@ class Stack:
 
     def quantiles(self, columns: Sequence[str], probabilities: Sequence[float]) -> dict[str, dict[int, list[float]]]:
         """Exact quantiles of each resample's fitting rows, by column and then by resample."""
-        values = Distribution.of(to_long(self.fitting_rows, columns, [RESAMPLE]), "value", [RESAMPLE, "column_name"])
+        cells = to_long(self.fitting_rows, columns, [RESAMPLE, *self.weight_columns]).where("value IS NOT NULL")
+        by = [RESAMPLE, "column_name"]
+        values = Distribution(aggregate(cells, [*by, "value"], n=f"sum({self.weight or 1})"), by)
         found = self.gather(values.summary(probabilities), columns, "quantiles")
         return {name: {resample: lists[0] for resample, lists in found[name].items()} for name in columns}
 

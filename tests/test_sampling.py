@@ -55,7 +55,9 @@ def test_every_row_is_assessed_once_per_repeat(table):
 
 
 def test_bootstraps_assess_exactly_the_rows_left_out(table):
-    for _, rows in rows_of(Resampling.bootstraps(table, "id", 4, ["kind"]).stack.rows).groupby(RESAMPLE):
+    stack = Resampling.bootstraps(table, "id", 4, ["kind"]).stack
+    assert stack.rows.count() == 4 * SIZE
+    for _, rows in rows_of(stack.expanded().rows).groupby(RESAMPLE):
         fitted = rows[rows[FITTED]]
         assert fitted.kind.value_counts().to_dict() == {"a": 180, "b": 22} and rows[SEED].is_unique
         assert sorted(rows.id[~rows[FITTED]]) == np.setdiff1d(range(SIZE), fitted.id).tolist()
