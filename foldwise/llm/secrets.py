@@ -1,8 +1,8 @@
 """Finding and redacting secrets, with built-in functions only.
 
 Rules find the secrets that have a known shape. The others give themselves away by being random: a window slides over
-each candidate string, and stretches whose Shannon entropy is high for their character class are reported, unless the
-candidate is on an allow-list. Each step updates two character counts and the entropy; no window is counted afresh.
+each candidate string, and stretches whose Shannon entropy is high for their character class are reported, except for
+what an allow-list clears. Each step updates two character counts and the entropy; no window is counted afresh.
 """
 
 from __future__ import annotations
@@ -18,12 +18,16 @@ from pyspark.sql import functions as F
 from foldwise.functions.sql import as_column
 from foldwise.llm.columns import bind, running_sums, text_of
 
+# Long runs and texts are worked on in pieces, so that no step copies more than one piece.
+PIECE_CHARACTERS = 2048
+
 _RANGES = "array<struct<start:int,end:int>>"
+_NO_CHARACTER = 127
 
 
 @dataclass(frozen=True)
 class Rule:
-    """Secrets of a known shape. The secret is ``group``, which ends the match, if it has ``min_length`` characters."""
+    """Secrets of a known shape. A match counts if its value, the ``group`` that ends it, reaches ``min_length``."""
 
     kind: str
     pattern: str
@@ -33,7 +37,7 @@ class Rule:
 
 @dataclass(frozen=True)
 class CharacterClass:
-    """``window`` consecutive characters of ``alphabet`` look random when their entropy reaches ``min_bits``."""
+    """``window`` characters in a row of an ASCII ``alphabet`` look random when their entropy reaches ``min_bits``."""
 
     kind: str
     alphabet: str
@@ -63,30 +67,33 @@ CLASSES = (
 # Strings that look random and are no secrets: UUIDs, integrity digests, placeholders and spelled-out alphabets.
 ALLOW_LIST = (
     r"^\p{XDigit}{8}(-\p{XDigit}{4}){3}-\p{XDigit}{12}$",
-    r"^sha(1|256|384|512)-",
-    r"(?i)example|placeholder|changeme",
-    r"(?i)abcdefgh|01234567",
+    r"^sha(1|256|384|512)-.*",
+    r"(?<![A-Za-z0-9])[A-Za-z0-9]{0,64}?(?i:example|placeholder|changeme|abcdefgh|01234567)[A-Za-z0-9]{0,64}",
 )
 
 
 @dataclass(frozen=True)
 class Scanner:
-    """What to look for. ``allow_list`` holds Java patterns that clear a candidate string; findings of rules stay."""
+    """What to look for. The Java patterns of ``allow_list`` clear what they match within a candidate string.
+
+    The rest of that candidate is still scanned, and findings of rules always stay.
+    """
 
     rules: tuple[Rule, ...] = RULES
     classes: tuple[CharacterClass, ...] = CLASSES
     allow_list: tuple[str, ...] = ALLOW_LIST
 
-    def spans(self, text: Column | str) -> Column:
+    def spans(self, text: Column | str, values_only: bool = False) -> Column:
         """All findings in a whole text, as an array of ``kind``, ``start`` and ``end``; none in a null text.
 
         Positions are code points from 0, with the end excluded. Spans are ordered by start, then by kind as listed.
-        Those of one kind do not overlap; those of different kinds may.
+        Those of one kind do not overlap; those of different kinds may. A rule's span is its whole match, or with
+        ``values_only`` just the value in it.
         """
         kinds = F.array(*(F.lit(finder.kind) for finder in (*self.rules, *self.classes)))
 
         def ranked(whole: Column) -> Column:
-            found = [_tagged(_rule_ranges(whole, rule), rank) for rank, rule in enumerate(self.rules)]
+            found = [_tagged(_rule_ranges(whole, rule, values_only), rank) for rank, rule in enumerate(self.rules)]
             return F.sort_array(F.concat(*found, *([self._random_spans(whole)] if self.classes else [])))
 
         def named(span: Column) -> Column:
@@ -106,14 +113,15 @@ class Scanner:
 
         any_class = _run_of("".join(c.alphabet for c in self.classes), min(c.window for c in self.classes))
         allowed = "|".join(f"(?:{pattern})" for pattern in self.allow_list) or "(?!)"
-        candidates = F.filter(_matches(text, any_class), lambda candidate: ~candidate.text.rlike(allowed))
-        return F.flatten(F.transform(candidates, of_candidate))
+        cleared = F.transform(_matches(text, any_class), lambda run: run.withField("text", _blanked(run.text, allowed)))
+        return F.flatten(F.transform(cleared, of_candidate))
 
 
 def find_secrets(docs: DataFrame, scanner: Scanner = Scanner(), text_column: str = "text") -> DataFrame:
     """Add ``secrets``, the spans of ``Scanner.spans``, to every row, in place of any column with that name.
 
-    Rows are independent of each other, so nothing is shuffled and repeated rows get equal findings.
+    Rows are independent of each other, so nothing is shuffled and repeated rows get equal findings. No rows give no
+    rows. Time and memory grow in proportion to a text's length, also where it holds megabytes of random characters.
     """
     return docs.withColumn("secrets", scanner.spans(text_column))
 
@@ -123,14 +131,15 @@ def redact_secrets(
 ) -> DataFrame:
     """Put one ``marker`` in place of each stretch of overlapping or touching findings.
 
-    Every row stays. Texts without findings, null ones included, and all other columns are unchanged.
+    The name that a value is assigned to stays, and so does every row. Texts without findings, null ones included, and
+    all other columns are unchanged.
     """
     text = as_column(text_column)
 
     def redacted(spans: Column) -> Column:
         return F.when(F.size(spans) > 0, F.array_join(_between(text, spans), marker)).otherwise(text)
 
-    return docs.withColumn(text_column, bind(scanner.spans(text), redacted))
+    return docs.withColumn(text_column, bind(scanner.spans(text, values_only=True), redacted))
 
 
 def _run_of(alphabet: str, min_length: int) -> str:
@@ -155,53 +164,87 @@ def _matches(text: Column, pattern: str) -> Column:
     return bind(F.regexp_extract_all(text, F.lit(pattern), 0), locate)
 
 
-def _rule_ranges(text: Column, rule: Rule) -> Column:
-    def secret(match: Column) -> Column:
-        value = F.regexp_extract(match.text, rule.pattern, rule.group) if rule.group else match.text
-        return _range(match.end - F.length(value), match.end)
+def _blanked(text: Column, pattern: str) -> Column:
+    """The text with as many blanks in place of each match."""
+    blanks = F.transform(F.regexp_extract_all(text, F.lit(pattern), 0), lambda m: F.repeat(F.lit(" "), F.length(m)))
+    return F.array_join(F.zip_with(F.split(text, pattern), blanks, lambda gap, blank: F.concat_ws("", gap, blank)), "")
+
+
+def _rule_ranges(text: Column, rule: Rule, values_only: bool) -> Column:
+    def value_length(match: Column) -> Column:
+        return F.length(F.regexp_extract(match.text, rule.pattern, rule.group) if rule.group else match.text)
+
+    def span(match: Column) -> Column:
+        return _range(match.end - value_length(match) if values_only else match.start, match.end)
 
-    secrets = F.transform(_matches(text, rule.pattern), secret)
-    return F.filter(secrets, lambda found: found.end - found.start >= rule.min_length)
+    return F.transform(F.filter(_matches(text, rule.pattern), lambda m: value_length(m) >= rule.min_length), span)
 
 
 def _random_ranges(run: Column, chars: CharacterClass) -> Column:
-    """The stretches of a run of one class that are covered by windows of high entropy.
+    """The stretches of a run of one class that are covered by windows of high entropy. Every window is in one piece."""
+    overlapping = f"(?=(.{{{chars.window},{PIECE_CHARACTERS + chars.window - 1}}})).{{1,{PIECE_CHARACTERS}}}"
+    pieces = F.regexp_extract_all(run, F.lit(overlapping), 1)
+    return _joined(F.flatten(F.transform(pieces, lambda piece, n: _slide(piece, n * PIECE_CHARACTERS, chars))))
+
+
+def _slide(piece: Column, offset: Column, chars: CharacterClass) -> Column:
+    """The ranges that random windows cover in one piece of a run, which begins at ``offset``.
 
     With counts c in a window of w characters, the entropy is log2(w) - sum(c * log2(c)) / w. That sum, the crowding, is
-    kept in fixed point, so that a million updates leave no rounding error behind.
+    kept in fixed point, so that updates leave no rounding error behind. The counts are one byte per ASCII code. The
+    window starts out full of a filler, and each step first judges the window before it and then moves on.
     """
-    unit = 2**40
-    terms = [round(unit * count * math.log2(max(count, 1))) for count in range(chars.window + 1)]
+    unit, window = 2**40, chars.window
+    terms = [round(unit * count * math.log2(max(count, 1))) for count in range(window + 1)]
     gains = F.array(*(F.lit(more - fewer).cast("long") for fewer, more in zip(terms, terms[1:])))
-    most_crowding = round(unit * chars.window * (math.log2(chars.window) - chars.min_bits))
+    as_byte = F.array(*(F.lit(bytes([count])) for count in range(window + 1)))
+    most_crowding = round(unit * window * (math.log2(window) - chars.min_bits))
+
+    def state(counts: Column, crowding: Column, since: Column, ranges: Column) -> Column:
+        fields = {"counts": counts, "crowding": crowding, "since": since, "ranges": ranges}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+    def step(before: Column, move: Column) -> Column:
+        def count(code: Column) -> Column:
+            return F.ascii(F.substring(before.counts, code, 1).cast("string"))
+
+        fewer = F.overlay(before.counts, as_byte[count(move.leaving) - 1], move.leaving)
+        counts = F.overlay(fewer, as_byte[count(move.entering) + 1], move.entering)
+        crowding = before.crowding - gains[count(move.leaving) - 1] + gains[count(move.entering)]
+        is_random = (before.crowding <= most_crowding) & move.is_whole
+        closed = F.array_append(before.ranges, _range(before.since, move.start - 1 + window))
+        return state(
+            F.when(move.entering != move.leaving, counts).otherwise(before.counts),
+            F.when(move.entering != move.leaving, crowding).otherwise(before.crowding),
+            F.when(is_random, F.coalesce(before.since, move.start)),
+            F.when(before.since.isNull() | is_random, before.ranges).otherwise(closed),
+        )
 
-    def state(counts: Column, crowding: Column, ranges: Column) -> Column:
-        return F.struct(counts.alias("counts"), crowding.alias("crowding"), ranges.alias("ranges"))
+    def moves_over(codes: Column) -> Column:
+        def move(n: Column) -> Column:
+            return F.struct(
+                F.get(codes, n).alias("entering"),
+                F.coalesce(F.get(codes, n - window), F.lit(_NO_CHARACTER)).alias("leaving"),
+                (offset + n - window).alias("start"),
+                n.between(window, F.size(codes)).alias("is_whole"),
+            )
 
-    def slide_over(symbols: Column) -> Column:
-        def slide(before: Column, end: Column) -> Column:
-            def exchange(moving: Column) -> Column:
-                entering, leaving = moving[0], moving[1]
-                lost = F.coalesce(F.get(gains, F.get(before.counts, leaving) - 1), F.lit(0))
-                crowding = before.crowding - lost + gains[before.counts[entering] - _same(entering, leaving)]
-                counts = F.transform(before.counts, lambda n, s: n + _same(s, entering) - _same(s, leaving))
-                is_random = (end >= chars.window) & (crowding <= most_crowding)
-                ranges = F.when(is_random, _cover(before.ranges, end - chars.window, end)).otherwise(before.ranges)
-                return state(counts, crowding, ranges)
+        return F.transform(F.sequence(F.lit(0), F.size(codes) + 1), move)
 
-            return bind(F.array(symbols[end - 1], F.get(symbols, end - 1 - chars.window)), exchange)
+    filler = F.lit(bytes(_NO_CHARACTER - 1) + bytes([window]))
+    start = state(filler, F.lit(terms[window]).cast("long"), F.lit(None).cast("int"), F.array().cast(_RANGES))
+    return F.aggregate(bind(F.transform(F.split(piece, ""), F.ascii), moves_over), start, step).ranges
 
-        empty = state(F.array_repeat(F.lit(0), len(chars.alphabet)), F.lit(0).cast("long"), F.array().cast(_RANGES))
-        return F.aggregate(F.sequence(F.lit(1), F.size(symbols)), empty, slide).ranges
 
-    return bind(F.transform(F.split(run, ""), lambda c: F.position(c, F.lit(chars.alphabet)) - 1), slide_over)
+def _joined(ranges: Column) -> Column:
+    """Ranges whose starts and ends both ascend, with those that overlap or touch as one."""
 
+    def join(found: Column) -> Column:
+        firsts = F.filter(found, lambda own, n: F.coalesce(F.get(found, n - 1).end < own.start, F.lit(True)))
+        lasts = F.filter(found, lambda own, n: F.coalesce(own.end < F.get(found, n + 1).start, F.lit(True)))
+        return F.zip_with(firsts, lasts, lambda first, last: _range(first.start, last.end))
 
-def _cover(ranges: Column, start: Column, end: Column) -> Column:
-    """Ascending disjoint ranges with one more that ends after them; it is joined to the last if they touch."""
-    last = F.get(ranges, F.size(ranges) - 1)
-    extended = F.concat(F.slice(ranges, 1, F.size(ranges) - 1), F.array(_range(last.start, end)))
-    return F.when(last.end >= start, extended).otherwise(F.concat(ranges, F.array(_range(start, end))))
+    return bind(ranges, join)
 
 
 def _between(text: Column, spans: Column) -> Column:
@@ -210,16 +253,21 @@ def _between(text: Column, spans: Column) -> Column:
     With starts and ends sorted apart, the text from the i-th end to the next start is uncovered if it is not empty.
     """
 
-    def parts(characters: Column) -> Column:
+    def parts(pieces: Column) -> Column:
+        def part(gap: Column) -> Column:
+            first, last = ((place / PIECE_CHARACTERS).cast("int") for place in (gap.start, gap.end))
+            around = F.array_join(F.slice(pieces, first + 1, last - first + 1), "")
+            return F.substring(around, gap.start % PIECE_CHARACTERS + 1, gap.end - gap.start)
+
         starts = F.concat(F.array(F.lit(0)), F.sort_array(spans.end))
-        ends = F.concat(spans.start, F.array(F.size(characters)))
+        ends = F.concat(spans.start, F.array(F.length(text)))
         gaps = F.filter(
             F.zip_with(starts, ends, _range),
             lambda gap, place: (gap.start < gap.end) | (place == 0) | (place == F.size(spans)),
         )
-        return F.transform(gaps, lambda gap: F.array_join(F.slice(characters, gap.start + 1, gap.end - gap.start), ""))
+        return F.transform(gaps, part)
 
-    return bind(F.split(text, ""), parts)
+    return bind(F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PIECE_CHARACTERS}}}"), 0), parts)
 
 
 def _tagged(ranges: Column, rank: int, shift: Column | int = 0) -> Column:
@@ -232,7 +280,3 @@ def _tagged(ranges: Column, rank: int, shift: Column | int = 0) -> Column:
 
 def _range(start: Column, end: Column) -> Column:
     return F.struct(start.alias("start"), end.alias("end"))
-
-
-def _same(first: Column, second: Column) -> Column:
-    return first.eqNullSafe(second).cast("int")

@@ -1,12 +1,13 @@
 from __future__ import annotations
 
+import base64
 import math
 import random
 import re
 from collections import Counter
 
 from foldwise.llm import jobs
-from foldwise.llm.secrets import ALLOW_LIST, CLASSES, Scanner, find_secrets, redact_secrets
+from foldwise.llm.secrets import ALLOW_LIST, CLASSES, PIECE_CHARACTERS, Scanner, find_secrets, redact_secrets
 from tests.llm.support import (
     CLASHING_NAMES,
     ODD_TEXTS,
@@ -22,6 +23,7 @@ from tests.support.tables import tuples_of
 # Every credential in this file is made up for the tests.
 RANDOM_KEY = "q7Zp2LmX9vRt4KcW8yBn3HdF6sJg1TaE5uVo0Ni"
 ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+CANDIDATE = "[A-Za-z0-9+/_-]{20,}"
 SHAPES = {"assign": (ASSIGNMENT, 2, 6), "access": ("AKIA[A-Z0-9]+", 0, 20), "hex": ("[0-9a-f]+", 0, 24)}
 
 
@@ -29,16 +31,17 @@ def entropy(window: str) -> float:
     return -sum(n / len(window) * math.log2(n / len(window)) for n in Counter(window).values())
 
 
-def expected_spans(text: str | None) -> list[tuple]:
+def expected_spans(text: str | None, values_only: bool = False) -> list[tuple]:
     text = text or ""
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(group if values_only else 0))
         for kind, (pattern, group, least) in SHAPES.items()
         for match in re.finditer(pattern, text)
         if len(match[group]) >= least
     ]
-    allowed = [pattern.replace(r"\p{XDigit}", "[0-9a-fA-F]") for pattern in ALLOW_LIST]
-    strings = [m for m in re.finditer("[A-Za-z0-9+/_-]{20,}", text) if not any(re.search(p, m[0]) for p in allowed)]
+    allowed = "|".join(ALLOW_LIST).replace(r"\p{XDigit}", "[0-9a-fA-F]")
+    text = re.sub(CANDIDATE, lambda found: re.sub(allowed, lambda cleared: " " * len(cleared[0]), found[0]), text)
+    strings = list(re.finditer(CANDIDATE, text))
     for chars in CLASSES:
         covered = bytearray(len(text))
         for start in (start for found in strings for start in range(found.start(), found.end() - chars.window + 1)):
@@ -50,7 +53,7 @@ def expected_spans(text: str | None) -> list[tuple]:
 
 
 def expected_redaction(text: str | None) -> str | None:
-    hidden = {place for _, start, end in expected_spans(text) for place in range(start, end)}
+    hidden = {place for _, start, end in expected_spans(text, values_only=True) for place in range(start, end)}
     return text and "".join("#" * (n - 1 not in hidden) if n in hidden else c for n, c in enumerate(text))
 
 
@@ -64,6 +67,7 @@ def noisy_texts() -> list[str | None]:
 
     texts = ["".join(fragment() for _ in range(draw.randint(1, 25))) for _ in range(500)]
     long_texts = ["é token=abcdef " * 20_000, RANDOM_KEY + "a" * 30_000 + RANDOM_KEY * 100]
+    long_texts += ["a" * (PIECE_CHARACTERS - shift) + RANDOM_KEY for shift in (0, 1, 11, 12, 27, 28, 39)]
     return [*texts, *ODD_TEXTS, *long_texts, "secret=token: abcdefgh", RANDOM_KEY]
 
 
@@ -94,6 +98,22 @@ def test_the_allow_list_clears_random_strings_but_not_rules(spark):
     assert kinds(Scanner(rules=(), allow_list=())) == [["entropy_base64"]] * 3 + [[]]
 
 
+def test_an_allowed_word_does_not_hide_a_key_beside_it(spark):
+    text = f"https://host/examples/v1/{RANDOM_KEY}"
+    ((kind, start, end),) = find_secrets(documents(spark, [(1, text)])).first().secrets
+    assert kind == "entropy_base64" and RANDOM_KEY in text[start:end] and "example" not in text[start:end]
+
+
+def test_a_megabyte_of_base64_is_scanned_whole(spark):
+    draw = random.Random(0)
+    blob = base64.b64encode(b"".join(draw.randbytes(150) + bytes(60) for _ in range(4000))).decode()
+    spans = find_secrets(documents(spark, [(1, blob)]), Scanner(rules=())).first().secrets
+    # Every 280 characters, 200 random ones are followed by 80 equal ones.
+    assert {(span.start + 20) // 280 for span in spans} == set(range(4000))
+    assert max(span.end - span.start for span in spans) < 240
+    assert find_secrets(documents(spark, [])).isEmpty()
+
+
 def test_decimal_digits_never_look_random(spark):
     docs = documents(spark, [(1, "31415926535897932384626433832795028841971")])
     assert find_secrets(docs, Scanner(rules=())).first().secrets == []
