@@ -78,7 +78,11 @@ class TextClassifier(ABC):
         return per_text(spark, lambda texts: shared.value.probabilities(texts), "double", text, SLICE_BYTES)
 
     def score(self, docs: DataFrame, text_column: str = "text") -> DataFrame:
-        """Add the probability to every row as ``score``, in place of any column with that name, without a shuffle."""
+        """Add the probability to every row as ``score``, in place of any column with that name, without a shuffle.
+
+        A null text counts as empty, repeated rows get equal scores, and no rows give no rows. A very long text is read
+        whole, in memory proportional to its length.
+        """
         return docs.withColumn("score", self.probability(docs.sparkSession, text_column))
 
 

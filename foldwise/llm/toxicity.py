@@ -1,8 +1,12 @@
 """A toxicity classifier: logistic regression on character n-grams scaled by naive Bayes log-count ratios.
 
 The scaling (Wang and Manning, 2012) makes it cheap for the regression to rely on n-grams that naive Bayes finds telling
-and costly to rely on the rest. A feature rises from 0 towards 1 with the density of its n-gram in the whole text, so
-repeating one word gains little, and a chance occurrence inside a long harmless text weighs little.
+and costly to rely on the rest. A feature rises from 0 towards 1 with the density of its n-gram, so repeating one word
+gains little.
+
+A text is scored as a whole and in overlapping windows, and the highest score counts. So a toxic passage is found
+however much harmless text surrounds it. Training pools the same way, and thereby learns to keep even the worst window
+of a long harmless text below the line.
 """
 
 from __future__ import annotations
@@ -15,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from foldwise.llm.batches import raw_bytes, slice_bounds
+from foldwise.llm.batches import offsets_of, raw_bytes, slice_bounds
 from foldwise.llm.classifiers import SLICE_BYTES, Adam, LabelledSample, TextClassifier, sigmoid
 
 _MULTIPLIER = np.uint32(0x9E3779B1)
@@ -28,17 +32,19 @@ class NgramClassifier:
     The regression uses at most ``max_features`` n-grams: those whose log-count ratio is at least ``min_evidence``
     standard errors beyond ``min_ratio``. Without that screen, the chance weights of a long text's many rare n-grams
     would add up to a verdict. An n-gram that occurs once per ``half_density`` characters has the value one half.
+    Windows are twice as long as their ``stride``, and a shorter text counts as one window.
     """
 
     shortest: int = 3
     longest: int = 7
     hash_bits: int = 22
-    half_density: int = 1500
+    half_density: int = 250
+    stride: int = 750
     smoothing: float = 1.0
     min_ratio: float = 0.5
     min_evidence: float = 1.0
     max_features: int = 1000
-    penalty: float = 0.05
+    penalty: float = 1.0
     steps: int = 300
     learn_rate: float = 0.05
 
@@ -47,35 +53,46 @@ class NgramClassifier:
             raise ValueError("N-grams need lengths from 1 up, and hashes from 1 to 26 bits.")
 
     def fit(self, sample: LabelledSample) -> ToxicityModel:
-        """Minimise the log loss with a lasso penalty. Unless the sample has both labels, all texts get their mean."""
+        """Minimise the log loss with a ridge penalty. Both labels weigh the same in all, however rare one is.
+
+        Unless the sample has both labels, all texts get their mean.
+        """
         if len(np.unique(sample.labels)) < 2:
             return ToxicityModel(self, np.zeros(0, int), np.zeros(0), sample.log_odds)
         features, ratios = self._telling_ratios(sample)
         naive_bayes = ToxicityModel(self, features, ratios, sample.log_odds)
-        cells = []
+        cells, first_views = [], self.first_views(sample.texts)
         for bounds in slice_bounds(sample.texts, SLICE_BYTES):
-            rows, columns, values = naive_bayes.weighted_cells(sample.texts[bounds])
-            cells.append((rows + bounds.start, columns, values))
+            views, columns, values = naive_bayes.weighted_cells(sample.texts[bounds])
+            cells.append((views + first_views[bounds.start], columns, values))
         weights, bias = self._regress(*map(np.concatenate, zip(*cells)), len(features), sample)
         return ToxicityModel(self, features[weights > 0], (weights * ratios)[weights > 0], bias)
 
     def ngrams(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each length, the text and the hash of every n-gram. Line breaks and the ends of a text read as spaces."""
+        """For each length, the text and the hash of the n-gram at every place; the text is -1 where it ends too soon.
+
+        Places run through all texts, each with a space added at both ends. Line breaks read as spaces.
+        """
         framed = pc.binary_join_element_wise("", pc.utf8_lower(texts).cast(pa.string()), "", " ")
         characters = np.frombuffer(str(raw_bytes(framed)[0], "utf-8").encode("utf-32-le"), "<u4").clip(min=0x20)
-        owners = np.repeat(np.arange(len(texts), dtype=np.int32), pc.utf8_length(framed).to_numpy())
+        owners = np.repeat(np.arange(len(texts), dtype=np.int32), _framed_lengths(texts))
         hashes = np.zeros(len(characters) + 1, np.uint32)
         for length in range(1, self.longest + 1):
             hashes = (hashes[:-1] ^ (hashes[:-1] >> 15) ^ characters[length - 1 :]) * _MULTIPLIER
             if length >= self.shortest:
-                within = owners[: len(hashes)] == owners[length - 1 :]
-                yield owners[: len(hashes)][within], hashes[within] >> (32 - self.hash_bits)
+                starts = owners[: len(hashes)]
+                yield np.where(starts == owners[length - 1 :], starts, -1), hashes >> (32 - self.hash_bits)
+
+    def first_views(self, texts: pa.Array) -> np.ndarray:
+        """Where each text's views start, and the last one's end. The first is all of it, and its windows follow."""
+        return offsets_of(np.maximum(-(-_framed_lengths(texts) // self.stride), 2))
 
     def _telling_ratios(self, sample: LabelledSample) -> tuple[np.ndarray, np.ndarray]:
         """The hashes that pass the screen, with the log ratio of their shares of toxic and of other documents."""
         counts = np.zeros(2 << self.hash_bits, np.int32)
         for bounds in slice_bounds(sample.texts, SLICE_BYTES):
-            owners, hashes, _ = _count_pairs(self.ngrams(sample.texts[bounds]))
+            ngrams = self.ngrams(sample.texts[bounds])
+            owners, hashes, _ = _count_pairs((owners[owners >= 0], hashes[owners >= 0]) for owners, hashes in ngrams)
             np.add.at(counts, (sample.labels[bounds].astype(int)[owners] << self.hash_bits) + hashes, np.int32(1))
         counts = counts.reshape(2, -1)
         seen = np.flatnonzero(counts[0] + counts[1] > 1)
@@ -88,15 +105,21 @@ class NgramClassifier:
         return seen[best], ratios[best].astype(float)
 
     def _regress(
-        self, rows: np.ndarray, columns: np.ndarray, values: np.ndarray, n_features: int, sample: LabelledSample
+        self, views: np.ndarray, columns: np.ndarray, values: np.ndarray, n_features: int, sample: LabelledSample
     ) -> tuple[np.ndarray, float]:
         """Weights of the scaled features, and the bias. A weight may silence a ratio but not reverse it."""
-        weights, bias = np.zeros(n_features), np.array([sample.log_odds])
+        weights, bias = np.zeros(n_features), np.zeros(1)
+        importance = np.where(sample.labels == 1, np.exp(-sample.log_odds), 1)
         optimiser = Adam({"weights": weights, "bias": bias})
+        first_views = self.first_views(sample.texts)
+        n_views = np.diff(first_views)
         for step in range(self.steps):
-            logits = np.bincount(rows, weights[columns] * values, len(sample.labels)) + bias
-            errors = sigmoid(logits) - sample.labels
-            gradient = np.bincount(columns, errors[rows] * values, n_features) + self.penalty
+            scores = np.bincount(views, weights[columns] * values, first_views[-1])
+            highest = np.maximum.reduceat(scores, first_views[:-1])
+            errors = importance * (sigmoid(highest + bias) - sample.labels)
+            is_highest = scores == highest.repeat(n_views)
+            blame = (errors / np.add.reduceat(is_highest, first_views[:-1])).repeat(n_views) * is_highest
+            gradient = np.bincount(columns, blame[views] * values, n_features) + self.penalty * weights
             optimiser.step({"weights": gradient, "bias": errors.sum()}, self.learn_rate * (1 - step / self.steps))
             np.maximum(weights, 0, out=weights)
         return weights, float(bias[0])
@@ -112,21 +135,30 @@ class ToxicityModel(TextClassifier):
     bias: float
 
     def logits(self, texts: pa.Array) -> np.ndarray:
-        rows, _, values = self.weighted_cells(texts)
-        return np.bincount(rows, values, len(texts)) + self.bias
+        views, _, values = self.weighted_cells(texts)
+        first_views = self.classifier.first_views(texts)
+        return np.maximum.reduceat(np.bincount(views, values, first_views[-1]), first_views[:-1]) + self.bias
 
     def weighted_cells(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The sparse matrix of texts by features, each times its weight, as rows, columns and values."""
+        """The sparse matrix of the texts' views by features, each times its weight, as rows, columns and values."""
+        stride = self.classifier.stride
+        first_views, lengths = self.classifier.first_views(texts), _framed_lengths(texts)
 
         def used() -> Iterator[tuple[np.ndarray, np.ndarray]]:
             for owners, hashes in self.classifier.ngrams(texts):
-                columns = self._columns.take(hashes)
-                found = np.flatnonzero(columns >= 0)
-                yield owners[found], columns[found]
-
-        rows, columns, counts = _count_pairs(used())
-        half_counts = pc.utf8_length(texts).to_numpy()[rows] / self.classifier.half_density
-        return rows, columns, self.weights[columns] * counts / (counts + half_counts)
+                places = np.flatnonzero((self._columns.take(hashes) >= 0) & (owners >= 0))
+                owners, columns = owners[places], self._columns.take(hashes[places])
+                whole = first_views[owners]
+                yield whole, columns
+                for view in whole + (places - offsets_of(lengths)[owners]) // stride + [[0], [1]]:
+                    exists = (view > whole) & (view < first_views[owners + 1])
+                    yield view[exists], columns[exists]
+
+        views, columns, counts = _count_pairs(used())
+        view_lengths = np.full(first_views[-1], 2 * stride)
+        view_lengths[first_views[:-1]] = np.maximum(lengths, 2 * stride)
+        half_counts = view_lengths[views] / self.classifier.half_density
+        return views, columns, self.weights[columns] * counts / (counts + half_counts)
 
     @cached_property
     def _columns(self) -> np.ndarray:
@@ -135,6 +167,10 @@ class ToxicityModel(TextClassifier):
         return columns
 
 
+def _framed_lengths(texts: pa.Array) -> np.ndarray:
+    return pc.utf8_length(texts).to_numpy() + 2
+
+
 def _count_pairs(parts: Iterator[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct pairs among those of some pairs of arrays, and how often each occurs."""
     packed = np.sort(np.concatenate([(first.astype(np.int64) << 32) + second for first, second in parts]))

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -77,6 +78,74 @@ def test_chunks_hold_every_window_that_a_filter_could_see():
         assert all(any(text[start : start + 4] in chunk for chunk in chunks) for start in range(len(text)))
 
 
+def test_the_network_equals_plain_loops():
+    network = ByteConvNet(chunk_bytes=16, overlap=4, steps=5)
+    model = network.fit(marked_sample(range(6)))
+    weights = model.weights
+
+    def logit(text: str) -> float:
+        data, last = list(text.encode()), max(len(text.encode()) - 16, 0)
+        outputs = []
+        for start in [*range(0, last, 12), last]:
+            chunk = (data[start : start + 16] + [PADDING] * 16)[:16]
+            responses = [weights["embedding"][chunk[i : i + 4]].ravel() @ weights["filters"] for i in range(13)]
+            pooled = np.max(responses, axis=0) + weights["filter_bias"]
+            outputs.append(np.tanh(pooled @ weights["hidden"] + weights["hidden_bias"]) @ weights["output"])
+        return np.mean(outputs) + weights["output_bias"][0]
+
+    texts = [*filter(None, ODD_TEXTS), "", "x" * 16, "y" * 28, marked_text(9, True)]
+    assert model.logits(pa.array(texts)) == pytest.approx(list(map(logit, texts)), abs=1e-6)
+
+
+def test_ngram_ratios_and_scores_equal_plain_counting():
+    classifier = NgramClassifier(shortest=3, longest=4, hash_bits=26, stride=60, steps=20)
+    sample = marked_sample(range(30))
+
+    def ngrams(text: str) -> list[tuple[int, str]]:
+        framed = f" {text.lower()} "
+        return [(i, framed[i : i + n]) for n in (3, 4) for i in range(len(framed) - n + 1)]
+
+    def hash_of(ngram: str) -> int:
+        state = 0
+        for character in ngram:
+            state = (state ^ (state >> 15) ^ ord(character)) * 0x9E3779B1 % 2**32
+        return state >> 6
+
+    clean, toxic = (
+        Counter(code for text in sample.texts.to_pylist()[label::2] for code in {hash_of(g) for _, g in ngrams(text)})
+        for label in (0, 1)
+    )
+    features, ratios = classifier._telling_ratios(sample)
+    assert hash_of("grø") in features
+    assert ratios == pytest.approx([np.log((toxic[code] + 1) / (clean[code] + 1)) for code in features], abs=1e-5)
+
+    model = classifier.fit(sample)
+
+    def logit(text: str) -> float:
+        length = len(text) + 2
+        scores = []
+        for start, size in [(0, max(length, 120)), *((start, 120) for start in range(0, max(length - 60, 1), 60))]:
+            n = Counter(hash_of(ngram) for place, ngram in ngrams(text) if start <= place < start + size)
+            values = [n[code] / (n[code] + size / classifier.half_density) for code in model.features]
+            scores.append(model.weights @ values)
+        return max(scores) + model.bias
+
+    texts = ["", "#Grøbnak#", marked_text(50, True), marked_text(51, False), f"{prose(90, 1)} #Grøbnak# {prose(30, 2)}"]
+    assert model.logits(pa.array(texts)) == pytest.approx(list(map(logit, texts)))
+
+
+def test_toxic_documents_are_still_caught_inside_much_clean_text(data_root):
+    folder = str(data_root / "sf0.1")
+    docs = read_input(folder, "documents").merge(read_input(folder, "labels"))
+    held_out = docs.doc_id.map(lambda doc_id: zlib.crc32(str(doc_id).encode()) % 3 == 1)
+    train = docs[~held_out]
+    model = NgramClassifier().fit(LabelledSample(pa.array(list(train.text)), train.toxic.to_numpy("f")))
+    clean = " ".join(docs.text[held_out & (docs.toxic == 0)])[:50_000]
+    scores = [model.probabilities(pa.array([f"{text} {clean}"]))[0] for text in docs.text[held_out & (docs.toxic == 1)]]
+    assert np.mean(np.array(scores) >= jobs.TOXICITY_THRESHOLD) >= 0.9
+    assert model.probabilities(pa.array([clean]))[0] < jobs.TOXICITY_THRESHOLD
+
+
 def test_gradients_match_finite_differences():
     sample, network, draw = marked_sample(range(6)), ByteConvNet(steps=3), np.random.default_rng(0)
     weights = {name: values.astype(float) for name, values in network.fit(sample).weights.items()}
