@@ -7,15 +7,19 @@ stage without rows passes on no rows.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foldwise.__main__ import main
 from foldwise.llm import jobs
 from foldwise.llm.exact_dedup import drop_copies
-from foldwise.llm.packing import pack_documents
+from foldwise.llm.packing import assemble_sequences, pack_documents
 from foldwise.llm.secrets import redact_secrets
 from foldwise.llm.simhash import drop_near_copies
 from foldwise.runtime import store
+from foldwise.sources.outputs import Outputs
 from foldwise.sources.tables import read_table
 
 
@@ -42,9 +46,9 @@ def scrub_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     return scrubbed.select(*(changes.get(name, F.col("before")[name]).alias(name) for name in docs.columns))
 
 
-def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str, with_ids: bool = False) -> DataFrame:
     """Tokenize the documents and give each of their pieces a place in a training sequence."""
-    return pack_documents(docs, jobs.default_tokenizer(), jobs.END_OF_DOCUMENT_ID, jobs.SEQUENCE_TOKENS)
+    return pack_documents(docs, jobs.default_tokenizer(), jobs.END_OF_DOCUMENT_ID, jobs.SEQUENCE_TOKENS, with_ids)
 
 
 STAGES = [
@@ -58,7 +62,24 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each result is written as Parquet to the shared folder and reread."""
+    return _apply(spark, sf_dir, STAGES)
+
+
+def publish_corpus(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Run the pipeline, and publish the cleaned documents, their pieces' places and the token sequences to train on."""
+    outputs = Outputs(spark, output_dir, "publish_corpus")
+    outputs.report(documents=_apply(spark, sf_dir, STAGES[:-1]))
+    pieces = store(pack_sequences(spark, outputs.read("documents"), sf_dir, with_ids=True))
+    outputs.report(pieces=pieces.drop("token_ids"), sequences=assemble_sequences(pieces))
+    return outputs.read("sequences")
+
+
+def _apply(spark: SparkSession, sf_dir: str, stages: Sequence[tuple[str, Callable]]) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    for _, stage in stages:
         docs = store(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    main(jobs={"publish_corpus": publish_corpus})

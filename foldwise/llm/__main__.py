@@ -4,4 +4,5 @@ from foldwise.__main__ import main
 from foldwise.llm import jobs
 
 if __name__ == "__main__":
-    main(jobs={name: job for name, job in vars(jobs).items() if name.startswith(("document_", "embedding_"))})
+    tables = ("document_", "embedding_", "conversation_")
+    main(jobs={name: job for name, job in vars(jobs).items() if name.startswith(tables)})

@@ -47,7 +47,8 @@ def find_copies(
     """One row per document: its id, ``keep_id``, ``group_size``, ``kept`` and the normalised ``text_sha256``.
 
     A null text equals the empty text. Exactly one row of each group is kept, also when rows or ids repeat; a row with
-    a null id is kept only if no copy has an id. Other columns are ignored, and no rows give no rows.
+    a null id is kept only if no copy has an id. Other columns are ignored, and no rows give no rows. A very long text
+    is shuffled and compared whole, so a task holds a few copies of it.
     """
     rows = docs.select(as_column(id_column).alias("id"), as_column(text_column).alias("text"))
     marked = _mark_copies(rows, normalise(text_of("text")), keep, sha256("content"))

@@ -98,6 +98,7 @@ def with_fingerprints(docs: DataFrame, sketches: BottomK = BottomK(), text_colum
     """Add ``sketch`` and ``distinct_shingles`` to every row, in place of any columns with those names.
 
     Rows are independent of each other, so repeated rows and equal texts get equal values, and nothing is shuffled.
+    No rows give no rows.
     """
     sketched = docs.withColumn("sketch", sketches.sketch(text_column))
     return sketched.withColumn("distinct_shingles", sketches.distinct_shingles("sketch"))

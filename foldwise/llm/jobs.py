@@ -1,8 +1,9 @@
 """Ready-made jobs over a folder of corpus tables.
 
-The tables are ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality, toxic) and ``embeddings``
-(vec_id, embedding, label). Each job takes a session and the folder, reads every row in full and returns an auditable
-table: verdicts, counts and digests in place of bulky texts and ids, which the operators themselves return.
+The tables are ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality, toxic), ``embeddings`` (vec_id,
+embedding, label) and ``conversations`` (conv_id, turn, role, text). Each job takes a session and the folder, reads
+every row in full and returns an auditable table: verdicts, counts and digests in place of bulky texts and ids, which
+the operators themselves return.
 """
 
 from __future__ import annotations
@@ -16,9 +17,11 @@ from pyspark.sql import functions as F
 from foldwise.functions.sql import aggregate, project, text
 from foldwise.llm import byte_bpe
 from foldwise.llm.bpe import round_trip
+from foldwise.llm.chat import expand_replies
 from foldwise.llm.classifiers import LabelledSample, TextClassifier
 from foldwise.llm.columns import hex64, sha256
 from foldwise.llm.exact_dedup import find_copies
+from foldwise.llm.fingerprints import as_hex, with_fingerprints
 from foldwise.llm.packing import pack_documents
 from foldwise.llm.quality import ByteConvNet, QualityModel
 from foldwise.llm.secrets import RULES, find_secrets
@@ -95,6 +98,23 @@ def document_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_near_copies(_documents(spark, data_dir), NEAR_COPIES).withColumn("fingerprint", hex64("fingerprint"))
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's bottom-k sketch, by which overlaps can be estimated later, and its distinct shingles."""
+    sketched = with_fingerprints(_documents(spark, data_dir))
+    return sketched.select("doc_id", as_hex("sketch").alias("fingerprint"), "distinct_shingles")
+
+
+def conversation_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One training example per assistant turn: its length, how much of it is trained, and a digest of its text."""
+    return project(
+        expand_replies(read_table(spark, data_dir, "conversations")),
+        ["conv_id", "example"],
+        n_chars="bigint(length(text))",
+        loss_chars="bigint(loss_end - loss_start)",
+        text_sha256="sha2(text, 256)",
+    )
+
+
 def document_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in passages that an earlier one has, with a digest of the others."""
     cleaned = remove_repeated_passages(_documents(spark, data_dir), PASSAGE_WORDS)

@@ -54,7 +54,8 @@ def remove_repeated_passages(
     and shorter anchors. Windows are compared by hash, with about one mistake in 10^13 windows at any corpus size.
 
     Null and blank texts have no words. Rows with the same id remove nothing from each other, and a row with a null id
-    neither loses nor removes anything. Other columns are ignored, and no rows give no rows.
+    neither loses nor removes anything. Other columns are ignored, and no rows give no rows. A very long text is hashed
+    whole in one task, in memory proportional to its words.
     """
     if not 1 <= period <= min(window_words, MAX_PERIOD):
         raise ValueError(f"The period must be from 1 to the window length, and at most {MAX_PERIOD}.")

@@ -2,10 +2,11 @@ from __future__ import annotations
 
 import random
 
+from foldwise.llm import jobs
 from foldwise.llm.chat import TURN_END, TURN_START, expand_replies, parse_turns, trained_text
 from foldwise.sources.tables import read_table
 from tests.llm.support import ODD_TEXTS, assert_native, plan_of, table_of, with_clashing_columns
-from tests.support.tables import tuples_of
+from tests.support.tables import assert_same_table, run_sql, tuples_of
 
 
 # All chat turns in this file are made up for the tests.
@@ -60,3 +61,8 @@ def test_formatting_takes_one_shuffle_and_no_python(spark, corpus_dir):
     examples = expand_replies(read_table(spark, corpus_dir, "conversations"))
     assert_native(examples)
     assert plan_of(examples).count("Exchange") == 1
+
+
+def test_the_job_equals_its_sql(spark, corpus_dir):
+    expected = run_sql(corpus_dir, jobs.sql_definition("conversation_examples"))
+    assert_same_table(jobs.conversation_examples(spark, corpus_dir).toArrow(), expected)

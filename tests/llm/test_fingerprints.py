@@ -3,6 +3,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from foldwise.llm import jobs
 from foldwise.llm.fingerprints import BottomK, as_hex, with_fingerprints
 from foldwise.sources.tables import read_table
 from tests.llm.support import (
@@ -11,6 +12,7 @@ from tests.llm.support import (
     documents,
     plan_of,
     prose,
+    read_documents,
     shingles_of,
     table_of,
     with_clashing_columns,
@@ -73,3 +75,13 @@ def test_sketching_needs_no_python_and_no_shuffle(spark, corpus_dir):
     sketched = with_fingerprints(read_table(spark, corpus_dir, "documents"))
     assert_native(sketched)
     assert "Exchange" not in plan_of(sketched)
+
+
+def test_the_job_counts_few_shingles_exactly_and_estimates_many(spark, corpus_dir):
+    found = {row.doc_id: row for row in jobs.document_fingerprints(spark, corpus_dir).collect()}
+    ratios = []
+    for doc_id, text in read_documents(corpus_dir):
+        distinct, row = len(set(shingles_of(text, 5))), found.pop(doc_id)
+        assert len(row.fingerprint) == 16 * min(distinct, 64) and (distinct >= 64 or row.distinct_shingles == distinct)
+        ratios.append(row.distinct_shingles / distinct)
+    assert not found and sum(ratios) / len(ratios) == pytest.approx(1, abs=0.02)

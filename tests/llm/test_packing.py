@@ -90,3 +90,26 @@ def test_no_rows_give_no_rows(spark, tokenizer_file):
 
 def test_job_packs_the_corpus_tightly(spark, corpus_dir, tokenizer):
     assert_packed(jobs.document_packing(spark, corpus_dir).collect(), read_documents(corpus_dir), tokenizer, 4096)
+
+
+def test_plans_are_close_to_the_optimum_and_beat_plain_best_fit():
+    def fewest(lengths: list[int], gaps: tuple[int, ...] = ()) -> int:
+        if not lengths:
+            return len(gaps)
+        first, rest = lengths[0], lengths[1:]
+        fitting = {gaps.index(gap) for gap in gaps if gap >= first}
+        ways = [(*gaps[:place], gaps[place] - first, *gaps[place + 1 :]) for place in fitting]
+        return min(fewest(rest, way) for way in [*ways, (*gaps, 20 - first)])
+
+    def best_fit(lengths: list[int]) -> int:
+        gaps = []
+        for length in lengths:
+            tightest = min((gap for gap in gaps if gap >= length), default=None)
+            gaps.append((20 if tightest is None else gaps.pop(gaps.index(tightest))) - length)
+        return len(gaps)
+
+    draws = np.sort(np.random.default_rng(0).integers(3, 11, (150, 8)))[:, ::-1].tolist()
+    planned = np.array([sum(pattern.copies for pattern in plan_sequences(Counter(lengths), 20)) for lengths in draws])
+    optimal = np.array(list(map(fewest, draws)))
+    assert set(planned - optimal) <= {0, 1} and (planned == optimal).mean() > 0.95
+    assert planned.sum() < sum(map(best_fit, draws))

@@ -3,11 +3,13 @@ from __future__ import annotations
 import re
 from pathlib import Path
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, publish_corpus, run
 from foldwise.runtime import store
 from foldwise.sources.tables import read_table
 from tests.llm.support import ODD_TEXTS, documents, read_documents, with_clashing_columns, write_corpus
@@ -48,6 +50,16 @@ def test_stages_take_odd_rows_and_clashing_columns(spark, tmp_path, stage, n_row
     assert stage == STAGES[-1][0] or result.dtypes == docs.dtypes
 
 
+def test_the_published_sequences_hold_the_tokens_of_the_published_documents(spark, small_dir, tmp_path, tokenizer):
+    sequences = dict(publish_corpus(spark, small_dir, str(tmp_path)).select("sequence_id", "token_ids").collect())
+    docs, pieces = (pd.read_parquet(next(tmp_path.glob(f"*/{name}/v*"))) for name in ("documents", "pieces"))
+    assert sum(map(len, sequences.values())) == 4 * pieces.length.sum() > 0
+    for doc_id, text in zip(docs.doc_id, docs.text):
+        own = pieces[pieces.doc_id == doc_id].sort_values("piece").itertuples()
+        ids = [np.frombuffer(sequences[piece.sequence_id], "<u4")[piece.offset :][: piece.length] for piece in own]
+        assert np.concatenate(ids).tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 1]
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     assert run(spark, write_corpus(tmp_path, [])).count() == 0
 
