@@ -97,6 +97,8 @@ def _tally(stack: Stack, texts: Sequence[str], outcome_kind: str | None) -> dict
         long.where(f"name IS NULL OR ({FITTED} AND level IS NOT NULL)"),
         [RESAMPLE, FITTED, "name", "level", "label"],
         n=f"sum({stack.weight or 1})",
+        low="min(y)",
+        high="max(y)",
         # Single precision hides the order of summation, which would otherwise leak into the fits.
         mean=f"double(float({weights.mean('y', stack.weight)}))",
         sd=f"double(float({weights.deviation('y', stack.weight)}))",
@@ -132,6 +134,8 @@ def _encoding(blank: Encoding, tallies: list[Row], classes: Sequence) -> Encodin
         class_shares=[class_sizes.get(label, 0) / max(n_fitted, 1) for label in classes],
         target_mean=overall[0].mean if overall else 0.0,
         target_scale=(overall[0].sd if overall else 0.0) or 1.0,
+        target_low=overall[0].low if overall else 0.0,
+        target_high=overall[0].high if overall else 0.0,
     )
 
 

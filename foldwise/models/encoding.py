@@ -52,6 +52,8 @@ class Encoding:
     target_scale: float = 1.0
     edges: dict[str, np.ndarray] = field(default_factory=dict)
     ordered_bins: dict[str, np.ndarray] = field(default_factory=dict)
+    target_low: float = 0.0
+    target_high: float = 0.0
 
     @property
     def inputs(self) -> str:

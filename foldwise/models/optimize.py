@@ -27,8 +27,9 @@ def minimise(
     max_passes: np.ndarray,
     tolerance: float,
 ) -> Procedure:
-    """Minimise one problem per row of ``start``, each until a full step gains less than ``tolerance`` of its value.
+    """Minimise one problem per row of ``start``, each until a full step gains less than ``tolerance`` of its first value.
 
+    Gains are not held against the current value, since on separable rows that falls towards zero just as they do.
     ``evaluate(points, problems)`` is a procedure that returns the smooth losses and gradients of those problems.
     The result is the points, and for each whether it converged before its ``max_passes`` were used up.
     """
@@ -38,6 +39,7 @@ def minimise(
     history = _History(start.shape)
     loss, gradient = yield from evaluate(point, active)
     value = loss + _dot(l1, np.abs(point))
+    negligible = tolerance * value
     converged = np.ones(len(start), bool)
     for passes in count():
         slope = _steepest(point, gradient, l1)
@@ -65,7 +67,7 @@ def minimise(
         gradient[moved] = trial_gradient[accepted]
         value[moved] -= gain[accepted]
 
-        settled = accepted & (step[active] == 1) & (gain <= tolerance * value[active])
+        settled = accepted & (step[active] == 1) & (gain <= negligible[active])
         step[active] = np.where(accepted, 1, step[active] * _SHORTENING)
         active = active[~settled & (step[active] > _SHORTEST_STEP)]
     return point, converged

@@ -80,8 +80,10 @@ class ForestTable(Model):
             return array(f"1 - {mean}, {mean}" for mean in means)
         if self.encoding.n_classes:
             return array(means)
-        centre, scale = (self._per_resample(name) for name in ("target_mean", "target_scale"))
-        return array(f"{centre} + {scale} * ({mean})" for mean in means)
+        centre, scale, low, high = (self._per_resample(f"target_{name}") for name in ("mean", "scale", "low", "high"))
+        # Rounding must not carry a mean of outcomes beyond their range.
+        within = f"_mean -> if(_mean < {low}, {low}, if(_mean > {high}, {high}, _mean))"
+        return f"transform({array(f'{centre} + {scale} * ({mean})' for mean in means)}, {within})"
 
     def _per_resample(self, name: str) -> str:
         values = (f"{resample}, {number(getattr(found, name))}" for resample, found in self.encodings.items())

@@ -15,6 +15,8 @@ from foldwise.operators.ordering import Ordered
 from foldwise.operators.regression import least_squares
 from foldwise.runtime import materialize
 
+_PAIRS_AT_ONCE = 2**20
+
 
 def polynomial_trends(
     df: DataFrame, x: str, y: str, by: Sequence[str] = (), degree: int = 1, points: int = 80, level: float = 0.95
@@ -92,17 +94,22 @@ def _reaches(cells: Ordered, grid: list[float], count: int) -> list[float]:
 
 
 def smooth_series(x: np.ndarray, y: np.ndarray, span: float = 0.75) -> np.ndarray:
-    """The local quadratic trend of one short series at each of its distinct ``x``; NaN where under three have weight.
+    """The local quadratic trend of one series at each of its distinct ``x``; NaN where under three have weight.
 
     Weights are tricubes that reach zero at the distance which takes in a share ``span`` of the points.
     """
-    offsets = x - x[:, None]
+    blocks = np.array_split(np.arange(len(x)), len(x) ** 2 // _PAIRS_AT_ONCE + 1)
+    return np.concatenate([_smooth_at(x[block], y[block], x, y, span) for block in blocks])
+
+
+def _smooth_at(own_x: np.ndarray, own_y: np.ndarray, x: np.ndarray, y: np.ndarray, span: float) -> np.ndarray:
+    offsets = x - own_x[:, None]
     reach = np.sort(np.abs(offsets))[:, max(int(span * len(x)) - 1, 0), None]
     defined = (np.abs(offsets) < reach).sum(axis=1) >= 3
     scaled = offsets[defined] / reach[defined]
     powers = scaled[:, :, None] ** np.arange(3)
     weighted = (powers * np.maximum(1 - np.abs(scaled) ** 3, 0)[:, :, None] ** 3).transpose(0, 2, 1)
-    trend = np.full(len(x), np.nan)
-    rises = (y - y[defined, None])[:, :, None]
-    trend[defined] = y[defined] + np.linalg.solve(weighted @ powers, weighted @ rises)[:, 0, 0]
+    trend = np.full(len(own_x), np.nan)
+    rises = (y - own_y[defined, None])[:, :, None]
+    trend[defined] = own_y[defined] + np.linalg.solve(weighted @ powers, weighted @ rises)[:, 0, 0]
     return trend

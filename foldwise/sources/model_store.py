@@ -1,8 +1,8 @@
 """Storing fitted preprocessors and workflows.
 
 A stored model is a JSON description (its name, input schema and learned values) beside Parquet folders for
-numeric arrays and for learned tables such as neighbour donors. Nothing is pickled: loading only rebuilds this
-package's own dataclasses.
+numeric arrays and for learned tables such as neighbour donors or a forest's trees. Executors write and read those
+tables, so they may be of any size. Nothing is pickled: loading only rebuilds this package's own dataclasses.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from foldwise.sources.tables import local_table
 from foldwise.sources.versions import latest_version, marking_writer, next_version
 
-FORMAT = 1
+FORMAT = 2
 _PACKAGE = __name__.partition(".")[0]
 _FINISHED = "description/_SUCCESS"
 _ARRAYS_SCHEMA = "position int, bytes binary"

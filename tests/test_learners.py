@@ -8,6 +8,7 @@ import pytest
 from pyspark.ml.classification import LogisticRegression as SparkLogisticRegression
 from pyspark.ml.feature import VectorAssembler
 
+from foldwise.models import kernel, linear
 from foldwise.models.blocks import BlockTable
 from foldwise.models.hinges import HingeRegression
 from foldwise.models.kernel import KernelRegression
@@ -316,3 +317,12 @@ def test_the_weakest_multinomial_penalty_is_fitted_to_optimality(spark, caplog):
     assert "converge" not in caplog.text
     fit(spark, LogisticRegression(penalty, max_passes=2), "band")
     assert "did not converge" in caplog.text
+
+
+def test_solvers_say_when_they_stop_short(spark, monkeypatch, caplog):
+    monkeypatch.setattr(kernel, "MAX_REWEIGHTINGS", 1)
+    monkeypatch.setattr(linear, "_MAX_SPLITTING_STEPS", 1)
+    for learner in (KernelRegression(), LinearRegression(penalty=0.1)):
+        caplog.clear()
+        fit(spark, learner)
+        assert "did not converge" in caplog.text

@@ -16,7 +16,7 @@ from foldwise.operators.summing import FAN_IN, sum_batches
 from foldwise.plans.crashes import crash_window_extract, recent_crashes
 from foldwise.runtime import CHECKPOINT_SETTING, collect_bounded, materialize, shared_folder
 from foldwise.sources.delimited import read_csv, type_differences, with_checked_numbers, write_csv
-from foldwise.sources.model_store import load_model, save_model
+from foldwise.sources.model_store import FORMAT, load_model, save_model
 from foldwise.sources.tables import SchemaError
 from foldwise.sources.versions import next_version, publish, read_published
 from tests.support.tables import frame, tuples_of
@@ -76,7 +76,7 @@ def test_a_stored_model_cannot_name_foreign_classes(spark, tmp_path):
     forged = Path(next_version(spark, str(tmp_path)))
     shutil.copytree(stored / "arrays", forged / "arrays")
     # A hostile description, made up for the test.
-    hostile = {"format": 1, "name": "forged", "model": {"class": "subprocess.Popen", "fields": {"args": ["true"]}}}
+    hostile = {"format": FORMAT, "name": "forged", "model": {"class": "subprocess.Popen", "fields": {"args": ["true"]}}}
     frame(spark, {"value": [json.dumps(hostile)]}).write.text(str(forged / "description"))
     with pytest.raises(ValueError, match="may not refer"):
         load_model(spark, str(tmp_path))
