@@ -27,7 +27,7 @@ def minimise(
     max_passes: np.ndarray,
     tolerance: float,
 ) -> Procedure:
-    """Minimise one problem per row of ``start``, each until a full step gains less than ``tolerance`` of its first value.
+    """Minimise one problem per row of ``start``, until a full step gains less than ``tolerance`` of its first value.
 
     Gains are not held against the current value, since on separable rows that falls towards zero just as they do.
     ``evaluate(points, problems)`` is a procedure that returns the smooth losses and gradients of those problems.
