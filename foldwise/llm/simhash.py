@@ -118,7 +118,7 @@ def find_near_copies(
 
     Null and blank texts have fingerprint 0 and link like any other. Rows link by their texts alone, so repeated rows
     and ids each get their own row; null ids are passed over unless a group has no other. Other columns are ignored,
-    and no rows give no rows.
+    and no rows give no rows. A very long text is hashed whole in one task, in memory proportional to its words.
     """
     fingerprint = simhash.fingerprint(docs.sparkSession, text_column)
     prints = store(docs.select(as_column(id_column).alias("id"), fingerprint.alias("fingerprint")))
