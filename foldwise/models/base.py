@@ -46,6 +46,8 @@ class Learner:
     takes_one_pass: ClassVar[bool] = False
     # Whether a fit on one training set takes few enough passes to leave its rows spread out, however few they are.
     spreads_single_fit: ClassVar[bool] = False
+    # Up to this many rows, a fit is so ill-determined that it takes many passes whatever its parameters.
+    slow_up_to_rows: ClassVar[int] = 0
 
     @property
     def needs(self) -> Needs:

@@ -38,6 +38,7 @@ class LogisticRegression(Learner):
     penalty: float = 0.0
     mixture: float = 1.0
     max_passes: int = 5000
+    slow_up_to_rows = 64
 
     @property
     def needs(self) -> Needs:

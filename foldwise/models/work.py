@@ -62,7 +62,8 @@ class Work:
 
     @property
     def takes_many_passes(self) -> bool:
-        return self.family.takes_many_passes(self.candidates)
+        few_rows = all(encoding.n_fitted <= self.family.slow_up_to_rows for encoding in self.encodings.values())
+        return few_rows or self.family.takes_many_passes(self.candidates)
 
     @property
     def trains_in_tasks(self) -> bool:
