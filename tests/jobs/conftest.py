@@ -28,10 +28,9 @@ def started_runs(request, spark, tight_spark, data_root, rough_dir, tmp_path_fac
     jobs = all_jobs()
     root = tmp_path_factory.mktemp("outputs")
 
-    def execute(wanted: Request) -> Run:
+    def execute(wanted: Request, output_dir: Path) -> Run:
         (session, data_dir) = places[wanted.tables]
         job = jobs[wanted.job]
-        output_dir = root / wanted.tables
         outputs = {"output_dir": str(output_dir)} if "output_dir" in inspect.signature(job).parameters else {}
         result = job(session, data_dir, **outputs, **dict(wanted.arguments))
         table = result.toArrow()
@@ -45,7 +44,7 @@ def started_runs(request, spark, tight_spark, data_root, rough_dir, tmp_path_fac
         if wanted := getattr(item, "callspec", None) and item.callspec.params.get("run"):
             actual = wanted._replace(tables=CLEAN) if other_tables else wanted
             if actual not in futures:
-                futures[actual] = pool.submit(execute, actual)
+                futures[actual] = pool.submit(execute, actual, root / f"{actual.tables}-{len(futures)}")
             started[wanted] = futures[actual]
     yield started
     pool.shutdown(cancel_futures=True)
