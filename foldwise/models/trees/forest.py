@@ -9,7 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property
+from functools import cached_property, partial
 from typing import ClassVar
 
 import numpy as np
@@ -23,8 +23,11 @@ from foldwise.models.trees.layout import Layout
 from foldwise.models.trees.nodes import Trees
 from foldwise.models.trees.pruning import cut_back
 from foldwise.models.trees.splitting import on_grid
+from foldwise.models.trees.two_classes import grow_from_counts
 
 _ENTRIES_PER_BATCH = 80_000
+# Whole counts take a quarter of the memory of sums.
+_COUNTED_ENTRIES_PER_BATCH = 4 * _ENTRIES_PER_BATCH
 
 
 @dataclass(frozen=True)
@@ -72,15 +75,19 @@ class TreeAverage(Learner):
 
     @classmethod
     def procedures(cls, candidates: Sequence[TreeAverage], share: Share) -> list[Procedure]:
-        return [planting.grow(share) for planting in cls.plantings(candidates, share.encoding)]
+        is_counted = share.in_one_block and share.encoding.n_classes == 2
+        entries = _COUNTED_ENTRIES_PER_BATCH if is_counted else _ENTRIES_PER_BATCH
+        return [planting.grow(share) for planting in cls.plantings(candidates, share.encoding, entries)]
 
     @classmethod
-    def plantings(cls, candidates: Sequence[TreeAverage], encoding: Encoding) -> list[Planting]:
+    def plantings(
+        cls, candidates: Sequence[TreeAverage], encoding: Encoding, entries: int = _ENTRIES_PER_BATCH
+    ) -> list[Planting]:
         layout = Layout.of(encoding)
         return [
             Planting.of(group, numbers, layout, encoding)
             for group in _sharing_trees(candidates, layout)
-            for numbers in _batches(group, encoding)
+            for numbers in _batches(group, encoding, entries)
         ]
 
 
@@ -217,10 +224,10 @@ class TreeBatch:
         return self.targets.predictions(means) * (counts / self.users.sizes)[:, None, None]
 
 
-def _batches(group: dict[int, TreeAverage], encoding: Encoding) -> Iterator[np.ndarray]:
+def _batches(group: dict[int, TreeAverage], encoding: Encoding, entries: int) -> Iterator[np.ndarray]:
     """The numbers of the trees, in batches whose rows stay cache-sized."""
     numbers = np.arange(values_of(group, "trees").max())
-    return iter(np.array_split(numbers, math.ceil(len(numbers) / max(_ENTRIES_PER_BATCH / encoding.n_fitted, 1))))
+    return iter(np.array_split(numbers, math.ceil(len(numbers) / max(entries / encoding.n_fitted, 1))))
 
 
 @dataclass(frozen=True)
@@ -269,8 +276,12 @@ class Planting:
         return cls(users, targets, layout, limits, stream_seeds(seeds, 0), entries)
 
     def grow(self, share: Share) -> Procedure:
-        trees = yield from grow(self.layout, self.seeds, self.limits, self.entries, share.in_one_block)
-        return TreeBatch(self.users, trees, self.targets)
+        return TreeBatch(self.users, (yield from self.grow_trees(share.in_one_block)), self.targets)
+
+    def grow_trees(self, in_one_block: bool) -> Procedure:
+        if in_one_block and len(self.targets.class_shares) == 2:
+            return (yield partial(grow_from_counts, self.layout, self.seeds, self.limits, self.entries))
+        return (yield from grow(self.layout, self.seeds, self.limits, self.entries, in_one_block))
 
     def grow_and_prune(self, share: Share) -> Procedure:
         full = yield from replace(self, limits=replace(self.limits, min_gain=0)).grow(share)

@@ -27,7 +27,7 @@ from foldwise.models.blocks import Block, BlockTable, blocks_in, run_on_block
 from foldwise.models.encoding import Encoding
 from foldwise.models.trees.forest import Planting, TreeAverage
 from foldwise.models.trees.forest_table import ForestTable
-from foldwise.models.trees.growth import Rules, grow, left_sums, roots_of
+from foldwise.models.trees.growth import Rules, left_sums, roots_of
 from foldwise.models.trees.nodes import Trees
 from foldwise.models.trees.pieces import CROWN, PIECE_SCHEMA, Piece, distinct_rows
 from foldwise.models.trees.splitting import from_histograms, on_grid
@@ -136,7 +136,8 @@ class _Crown:
         planting, buds = self.planting, np.flatnonzero(self.links[:, 0] == cell)
         limits = replace(planting.limits, max_depth=planting.limits.max_depth - self.trees.depth[buds])
         seeds, entries = self.trees.node_seeds(planting.seeds)[buds], partial(self._entries_at, buds)
-        trees = run_on_block(grow(planting.layout, seeds, limits, entries, in_one_block=True), block)
+        branches = replace(planting, limits=limits, seeds=seeds, entries=entries)
+        trees = run_on_block(branches.grow_trees(in_one_block=True), block)
         bud = buds[trees.tree]
         stand_ins = zip(self._stand_ins, planting.users.stand_ins(trees, trees.depth + self.trees.depth[bud]))
         # A candidate that stops within the crown takes the value there for the whole branch.

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
 
@@ -70,6 +70,13 @@ class Trees(Splits):
         own = np.arange(first_node - 1, first_node + n - 1)
         return cls(*unsplit, own, tree, np.full(n, depth, np.int16), totals, np.zeros(n, totals.dtype))
 
+    @classmethod
+    def of_levels(cls, levels: Sequence[Trees]) -> Trees:
+        """Join levels that each count their ``child`` numbers from their own first node."""
+        sizes = [len(level.tree) for level in levels]
+        trees = cls(*map(np.concatenate, zip(*(vars(level).values() for level in levels))))
+        return replace(trees, child=trees.child + (np.cumsum(sizes) - sizes).repeat(sizes))
+
     def extended(self, level: Trees) -> Trees:
         return Trees(*map(np.concatenate, zip(vars(self).values(), vars(level).values())))
 

@@ -1,8 +1,8 @@
-"""Choosing the split of each node, from a histogram over all bins or from the node's own sorted rows.
+"""Choosing the split of each node: from a histogram of sums or of whole counts, or from the node's own sorted rows.
 
-Both ways score the same candidates by the same formula and break ties alike, so they give the same trees. Channel 0 of
-a sum is the row weight (the Hessian when boosting). The other channels are weighted targets; for class flags, their
-squared error is the Gini impurity.
+All ways decide by the same formula and break ties alike, so they give the same trees. Channel 0 of a sum is the row
+weight (the Hessian when boosting). The other channels are weighted targets; for class flags, their squared error is the
+Gini impurity.
 """
 
 from __future__ import annotations
@@ -16,6 +16,8 @@ from foldwise.models.trees.layout import Layout
 # Values that reach this share of each other are tied, so that the order in which rows are summed decides nothing.
 TIED = 1 - 1e-9
 GRID_STEPS = 2.0**36
+# Single precision cannot rank a split that is tied with the best one below this share of it.
+_SHORTLISTED = np.float32(1 - 1e-5)
 
 
 class Candidates(NamedTuple):
@@ -59,12 +61,11 @@ def from_rows(layout: Layout, nodes: Candidates, node: np.ndarray, bins: np.ndar
     Only the drawn columns are sorted and only the bins that occur are scored, so a small node costs little however
     many bins there are.
     """
-    choice = Choice(np.zeros(len(nodes.order), np.intp), np.zeros(len(nodes.order)), np.zeros_like(nodes.totals))
     entry_bits, bin_bits = len(node).bit_length(), len(layout.column).bit_length()
     drawn_columns = layout.column_ranks.take(nodes.order, axis=0) < nodes.mtry[:, None]
     cell = np.flatnonzero(drawn_columns.take(node, axis=0))
     if not len(cell):
-        return choice
+        return _no_splits(nodes)
     keys = ((node << (bin_bits + entry_bits)) + np.arange(len(node))).take(cell // bins.shape[1])
     keys += bins.take(cell) << entry_bits
     keys.sort()
@@ -78,16 +79,64 @@ def from_rows(layout: Layout, nodes: Candidates, node: np.ndarray, bins: np.ndar
     running = np.zeros((len(steps), len(last) + 1), np.int64)
     for values, sums in zip(steps, running):
         values.take(entry).cumsum().take(last, out=sums[1:], mode="clip")
-    new_node = _changes(owner)[:-1]
-    restarts = new_node | _changes(layout.run.take(split))[:-1]
+    restarts = _changes(owner)[:-1] | _changes(layout.run.take(split))[:-1]
     left = (running[:, 1:] - running.take(np.maximum.accumulate(np.arange(len(last)) * restarts), axis=1)) / GRID_STEPS
 
-    totals = np.ascontiguousarray(nodes.totals.T)
     drawn = True
     if layout.nominal.any():
         drawn = layout.draw_ranks.take((nodes.order * len(layout.column)).take(owner) + split) < nodes.mtry.take(owner)
+    return _first_best(nodes, owner, split, left, drawn)
+
+
+def packed_counts(channels: np.ndarray, most_cases: float) -> np.ndarray:
+    """Whole numbers of cases and of events as the lower and upper half of one integer, so that one sum adds both."""
+    cases, events = channels.astype(np.uint32 if most_cases < 2**16 else np.uint64)
+    return cases | events << 4 * events.itemsize
+
+
+def unpacked_counts(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    half = 4 * counts.itemsize
+    return counts & (1 << half) - 1, counts >> half
+
+
+def from_counts(layout: Layout, nodes: Candidates, left: np.ndarray) -> Choice:
+    """Choose from left-side ``packed_counts`` shaped (nodes, splits).
+
+    All splits are screened in integers and single precision, and only those that come near the best are scored in full.
+    """
+    cases, events = unpacked_counts(left)
+    all_cases, all_events = nodes.totals.T.astype(left.dtype)[:, :, None]
+    signed = np.dtype(f"i{left.itemsize}")
+    # The products may wrap around, but their difference is at most a quarter of the node's squared cases, and exact.
+    excess = cases * all_events
+    excess -= np.multiply(events, all_cases, out=events)
+    balance = np.multiply(all_cases - cases, cases, out=cases).view(signed)
+    allowed = layout.draw_ranks.take(nodes.order, axis=0) < nodes.mtry[:, None]
+    least = np.ceil(nodes.min_child_weight)
+    if least.max() > 1:
+        allowed &= balance >= ((nodes.totals[:, 0] - least) * least).astype(signed)[:, None]
+    rough = excess.view(signed).astype(np.float32)
+    rough *= rough
+    rough *= allowed
+    rough /= np.maximum(balance, 1, out=balance).astype(np.float32)
+    cell = np.flatnonzero(rough > rough.max(axis=1, keepdims=True) * _SHORTLISTED)
+    return _first_best(nodes, *np.divmod(cell, left.shape[1]), np.array(unpacked_counts(left.take(cell)), float), True)
+
+
+def _no_splits(nodes: Candidates) -> Choice:
+    return Choice(np.zeros(len(nodes.order), np.intp), np.zeros(len(nodes.order)), np.zeros_like(nodes.totals))
+
+
+def _first_best(
+    nodes: Candidates, owner: np.ndarray, split: np.ndarray, left: np.ndarray, drawn: np.ndarray | bool
+) -> Choice:
+    """Choose from a list of splits that is sorted by the node that owns them, and then by their number."""
+    choice = _no_splits(nodes)
+    if not len(owner):
+        return choice
+    totals = np.ascontiguousarray(nodes.totals.T)
     score = _scores(left, totals.take(owner, axis=1), drawn, nodes.min_child_weight.take(owner), 0.0)
-    starts = np.flatnonzero(new_node)
+    starts = np.flatnonzero(_changes(owner)[:-1])
     enough = np.maximum.reduceat(score, starts) * TIED
     tied = np.flatnonzero(score >= enough.repeat(np.diff(starts, append=len(score))))
     best = tied[_changes(owner.take(tied))[:-1]]

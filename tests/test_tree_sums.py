@@ -12,7 +12,7 @@ import pytest
 from foldwise.functions.randomness import stream_seeds
 from foldwise.models.base import Share, predict_all
 from foldwise.models.blocks import Block, Procedure, Update
-from foldwise.models.encoding import Encoding
+from foldwise.models.encoding import CODE_TYPE, Encoding
 from foldwise.models.trees.boosting import BoostedTrees
 from foldwise.models.trees.forest import BaggedTrees, DecisionTree, RandomForest
 from tests.support.brute_force import assert_close
@@ -76,3 +76,22 @@ def test_deep_trees_are_the_same_however_the_rows_are_split(learner, outcome):
     from_histograms = predictions(1)
     assert_close(predictions(3), from_histograms, atol=1e-9)
     assert np.array_equal(predictions(1, from_rows=True), from_histograms)
+
+
+@pytest.mark.parametrize("cases_per_row", [1, 60, 10**6], ids=["few cases", "nearly 16 bits", "over 16 bits"])
+@pytest.mark.parametrize("min_leaf", [1, 70])
+def test_whole_counts_give_the_trees_that_sums_give(cases_per_row, min_leaf):
+    learner = DecisionTree(cost_complexity=0, min_leaf=min_leaf, levels="indicators")
+    draw = np.random.default_rng(0)
+    block = Block(1080, codes=draw.integers(0, [[32], [32], [3]], (3, 1080)).astype(CODE_TYPE))
+    block.target = (block.codes[0] + draw.normal(0, 8, block.size) > 16).astype(float)
+    block.weight = cases_per_row + draw.integers(0, 2, block.size).astype(float)
+    edges = dict.fromkeys("ab", np.arange(31))
+    encoding = Encoding(learner.needs, "ab", {"kind": "pqr"}, {}, int(block.weight.sum()), 0, [0.5, 0.5], edges=edges)
+    summed, counted = (
+        run_on_blocks(learner.procedures([learner], Share(encoding, in_one_block=whole))[0], [block])
+        for whole in (False, True)
+    )
+    assert len(counted.trees.gain) > 20
+    assert sorted(counted.trees.gain) == sorted(summed.trees.gain)
+    assert np.array_equal(counted.predict(block), summed.predict(block))
