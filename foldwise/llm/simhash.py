@@ -22,9 +22,10 @@ from foldwise.llm.batches import enumerate_groups, offsets_of, per_text, raw_byt
 from foldwise.llm.columns import text_of
 from foldwise.llm.components import component_roots, spanning_links
 from foldwise.llm.hot_keys import Slicing
-from foldwise.runtime import store
+from foldwise.runtime import broadcast_bytes, store
 
 BITS = 64
+_BYTES_PER_ROW_KEY = 64
 
 
 @dataclass(frozen=True)
@@ -136,6 +137,9 @@ def drop_near_copies(
     """Exactly one row of each group of ``find_near_copies``, with all its columns, whatever their names.
 
     The smallest id stays, and a null id comes last. Among rows with the same id, a digest of the text decides.
+
+    The keys of the rows that go are counted. If they are few enough to broadcast, the texts are filtered where they
+    lie, and only repeated rows are shuffled. Otherwise all texts are joined by shuffle; the same rows stay.
     """
     doc_id = as_column(id_column)
     row_key = F.unhex(F.md5(F.concat_ws(":", text_of(doc_id), text_of(text_column)))).alias("row_key")
@@ -143,10 +147,26 @@ def drop_near_copies(
     fingerprint = simhash.fingerprint(docs.sparkSession, text_column)
     prints = store(docs.select(preference.alias("preference"), fingerprint.alias("fingerprint")))
     members = _group_fingerprints(prints, F.col("preference"), simhash)
-    staying = members.groupBy("root").agg(F.min("first")["row_key"].alias("row_key"))
+    staying = members.groupBy("root").agg(F.min("first")["row_key"].alias("row_key")).drop("root")
+    keys = prints.select("preference.row_key", F.lit(1).alias("change"))
+    balance = keys.unionByName(staying.withColumn("change", F.lit(-1))).groupBy("row_key")
+    balance = balance.agg(F.sum("change").alias("n_going"), (F.min("change") < 0).alias("one_stays"))
+    going = store(balance.where("n_going > 0"))
+    n_keys, n_repeated = going.agg(F.count("*"), F.count_if("one_stays")).first()
+
+    rows = docs.select(row_key, F.struct("*").alias("document"))
+    if n_keys * _BYTES_PER_ROW_KEY > broadcast_bytes(docs.sparkSession):
+        return _once_per_key(rows).join(staying.hint("merge"), "row_key", "semi").select("document.*")
+    kept = rows.join(F.broadcast(going), "row_key", "anti")
+    if n_repeated:
+        kept = kept.union(_once_per_key(rows.join(F.broadcast(going.where("one_stays")), "row_key", "semi")))
+    return kept.select("document.*")
+
+
+def _once_per_key(rows: DataFrame) -> DataFrame:
+    """Spark applies the limit before the shuffle too, so a much repeated row leaves each partition only once."""
     repeat = F.row_number().over(Window.partitionBy("row_key").orderBy("row_key"))
-    rows = docs.select(row_key, F.struct("*").alias("document")).withColumn("repeat", repeat).where("repeat = 1")
-    return rows.join(staying, "row_key", "semi").select("document.*")
+    return rows.withColumn("repeat", repeat).where("repeat = 1").drop("repeat")
 
 
 def _group_fingerprints(prints: DataFrame, order: Column, simhash: SimHash) -> DataFrame:

@@ -41,8 +41,8 @@ def test_groups_equal_those_from_all_pairs(any_spark):
     assert sorted(((a, bits % 2**64, b) for a, bits, b in found), key=repr) == expected_groups(ROWS)
 
 
-def test_one_row_of_each_group_stays(spark):
-    docs = with_clashing_columns(documents(spark, ROWS))
+def test_one_row_of_each_group_stays(any_spark):
+    docs = with_clashing_columns(documents(any_spark, ROWS))
     kept = drop_near_copies(docs)
     assert kept.columns == docs.columns
     pairs = tuples_of(kept.select("doc_id", "text"))
@@ -51,6 +51,15 @@ def test_one_row_of_each_group_stays(spark):
     assert [pair for pair in pairs if pair[0] in (300, None)] == [(300, "same id"), (300, "twice"), (None, "no id")]
 
 
+def test_texts_are_shuffled_only_if_too_many_rows_go_to_broadcast_their_keys(spark, tight_spark):
+    rows = [(n, prose(50, n % 4)) for n in range(100)]
+    for session, is_shuffled in ((spark, False), (tight_spark, True)):
+        kept = drop_near_copies(documents(session, rows))
+        plan = kept._jdf.queryExecution().executedPlan().toString()
+        assert ("hashpartitioning" in plan, "BroadcastExchange" in plan) == (is_shuffled, not is_shuffled)
+        assert tuples_of(kept) == rows[:4]
+
+
 @pytest.mark.parametrize(("distance", "segments"), [(0, 2), (3, 2), (3, 4), (7, 3)])
 def test_the_index_finds_every_link(spark, distance, segments):
     draw = random.Random(distance)
