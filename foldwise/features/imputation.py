@@ -18,11 +18,13 @@ from foldwise.models.trees.forest import BaggedTrees
 from foldwise.operators.cells import Gower
 from foldwise.operators.columns import ALL, NUMERIC, Columns, kind_of, resolve
 from foldwise.operators.metrics import class_array
-from foldwise.operators.neighbours import nearest
+from foldwise.operators.offer_search import OFFERS, WANTED, nearest_offers
 from foldwise.operators.points import GROUP, POINT
 from foldwise.runtime import concurrently, materialize
 from foldwise.stack import RESAMPLE, SEED, Stack
 
+_FEW_AXES = 4
+
 
 @dataclass(frozen=True)
 class FillMean(Step):
@@ -128,18 +130,45 @@ class Donors:
     def metric(self) -> Gower:
         return Gower([name not in self.ranges for name in self.using])
 
-    def as_points(self, stack: Stack, rows: DataFrame, keep: Sequence[str], columns: Sequence[str]) -> DataFrame:
-        """One point per row and column to fill, grouped by resample and column.
+    def offering(self, stack: Stack, columns: Sequence[str]) -> DataFrame:
+        """The fitting rows as points, once per space, that offer their values of the space's columns."""
+        spaces = self._spaces(columns)
+        copies = (
+            struct(
+                **self._place(stack, spaces, left_out),
+                **{OFFERS: array(self._offer(name) if name in served else "null" for name in columns)},
+            )
+            for left_out, served in spaces.items()
+        )
+        return self.rows.selectExpr(quote(stack.key), rows_of(copies))
+
+    def asking(self, stack: Stack, rows: DataFrame, keep: Sequence[str], columns: Sequence[str]) -> DataFrame:
+        """One point for each missing value of ``rows``, in the space that serves its column."""
+        spaces = self._spaces(columns)
+        gaps = {name: f"if({quote(name)} IS NULL, {place}, null)" for place, name in enumerate(columns)}
+        copies = (
+            struct(**self._place(stack, spaces, left_out), _gaps=array(gaps[name] for name in served))
+            for left_out, served in spaces.items()
+        )
+        placed = rows.selectExpr(*quoted(keep), rows_of(copies))
+        return derive(placed, {WANTED: "explode(array_compact(_gaps))"}).drop("_gaps")
 
-        The point leaves that column out. Its value, if ``_known``, is in ``_number`` or ``_level``.
+    def _spaces(self, columns: Sequence[str]) -> dict[str | None, list[str]]:
+        """The columns to fill, by the axis that their search leaves out. Those under None share one index.
+
+        A query visits every cell along an axis that it lacks. Where numeric axes are few, each is cut often, and a
+        copy of the donors without that axis costs less than those visits.
         """
-        placed = derive(rows, _everything=array(self._coordinate(stack, name) for name in self.using))
-        cells = placed.selectExpr("*", rows_of(self._cell(rows, place, name) for place, name in enumerate(columns)))
-        search = {
-            GROUP: f"{RESAMPLE} * {len(columns)} + _column",
-            POINT: "transform(_everything, (_value, _place) -> if(_place = _axis, null, _value))",
+        spaces = {}
+        for name in columns:
+            spaces.setdefault(name if name in self.ranges and len(self.ranges) <= _FEW_AXES else None, []).append(name)
+        return spaces
+
+    def _place(self, stack: Stack, spaces: dict[str | None, list[str]], left_out: str | None) -> dict[str, str]:
+        return {
+            GROUP: f"{RESAMPLE} * {len(spaces)} + {list(spaces).index(left_out)}",
+            POINT: array("double(null)" if name == left_out else self._coordinate(stack, name) for name in self.using),
         }
-        return project(cells, [*keep, "_known", "_number", "_level"], **search)
 
     def _coordinate(self, stack: Stack, name: str) -> str:
         """A number in units of its range, or a level as a hash that a double holds exactly."""
@@ -149,16 +178,10 @@ class Donors:
         span = stack.per_resample(self.ranges[name], "double")
         return f"if({span} > 0, {column} / {span}, {column} * 0D)"
 
-    def _cell(self, rows: DataFrame, place: int, name: str) -> str:
+    def _offer(self, name: str) -> str:
         column = quote(name)
-        is_number = kind_of(rows, name) == "numeric"
-        return struct(
-            _column=str(place),
-            _axis=str(self.using.index(name) if name in self.using else -1),
-            _known=f"{column} IS NOT NULL",
-            _number=f"double({column if is_number else 'null'})",
-            _level=f"string({'null' if is_number else column})",
-        )
+        amount, level = (column, "null") if kind_of(self.rows, name) == "numeric" else ("null", column)
+        return f"if({column} IS NULL, null, {struct(_number=f'double({amount})', _level=f'string({level})')})"
 
 
 @dataclass(frozen=True)
@@ -182,10 +205,8 @@ class FillNeighbours(Step):
         identity = [stack.key, RESAMPLE, SEED]
         has_gap = " OR ".join(f"{column} IS NULL" for column in quoted(columns))
         gapped = stack.rows.where(has_gap)
-        gaps = learned.as_points(stack, gapped, identity, columns).where("NOT _known")
-        queries = project(gaps, [*identity, GROUP, POINT])
-        donors = learned.as_points(stack, learned.rows, [stack.key], columns).where("_known").drop("_known")
-        found = nearest(queries, donors, stack.key, self.neighbours, learned.metric)
+        queries, donors = learned.asking(stack, gapped, identity, columns), learned.offering(stack, columns)
+        found = nearest_offers(queries, donors, stack.key, self.neighbours, learned.metric, len(columns))
 
         fills = _fills_per_row(found, identity, columns, stack.rows)
         filled = {name: f"coalesce({quote(name)}, _fills.{quote(name)})" for name in columns}
@@ -195,10 +216,10 @@ class FillNeighbours(Step):
 
 def _fills_per_row(found: DataFrame, identity: Sequence[str], columns: Sequence[str], source: DataFrame) -> DataFrame:
     """A struct ``_fills`` with the neighbours' verdict on each column that the row lacks."""
-    mean = "try_divide(aggregate(neighbours, 0D, (total, n) -> total + n._number), size(neighbours))"
-    votes = struct(rarity="-size(filter(neighbours, other -> other._level = n._level))", level="n._level")
-    commonest = f"array_min(transform(neighbours, n -> {votes})).level"
-    verdicts = project(found, identity, _column=f"{GROUP} % {len(columns)}", _number=mean, _level=commonest)
+    mean = "try_divide(aggregate(offers, 0D, (total, n) -> total + n._number), size(offers))"
+    votes = struct(rarity="-size(filter(offers, other -> other._level = n._level))", level="n._level")
+    commonest = f"array_min(transform(offers, n -> {votes})).level"
+    verdicts = project(found, identity, _column=WANTED, _number=mean, _level=commonest)
     types = dict(source.dtypes)
     fills = {}
     for place, name in enumerate(columns):

@@ -136,6 +136,18 @@ class CellTree:
             high[node] = high[children].max(axis=0)
         return replace(self, low=low, high=high)
 
+    def steered_to(self, sizes: dict[int, int], k: int) -> CellTree:
+        """The tree in which every query's home has k of the points counted in ``sizes``, if any cell does."""
+        fullest = np.zeros(len(self.left), np.int64)
+        fullest[list(sizes)] = list(sizes.values())
+        threshold = self.threshold.copy()
+        for node in np.flatnonzero(self.left)[::-1]:
+            left, right = fullest[self.left[node] : self.left[node] + 2]
+            fullest[node] = max(left, right)
+            if min(left, right) < k:
+                threshold[node] = np.inf if left > right else -np.inf
+        return replace(self, threshold=threshold)
+
     def beyond_home(
         self, points: np.ndarray, radius: np.ndarray, metric: Metric, slack: float
     ) -> Iterator[tuple[int, np.ndarray]]:

@@ -53,24 +53,30 @@ def nearest(
     nine decimals and ties go to the smaller ``key``. With ``slack`` above 0, a returned neighbour may be up to
     1 + slack times as far as the true one of its rank.
     """
-    sides = project(queries, [GROUP], _asks="true").union(project(donors, [GROUP], _asks="false"))
-    counts = aggregate(sides, [GROUP], queries="count_if(_asks)", donors="count_if(NOT _asks)")
-    groups = collect_bounded(counts.where("queries > 0"), "groups")
-    loads = {group[GROUP]: group.queries for group in groups}
-
+    loads, n_donors = group_sizes(queries, donors)
     search = Search(key, k + exclude_self, metric)
     donors = search.eligible(donors.where(F.col(GROUP).isin(*loads)))
-    most_donors = cell_rows(donors)
-    most_queries = rows_per_task(queries.sparkSession)
-    if all(group.donors <= most_donors and group.queries <= most_queries for group in groups if group.donors):
-        visits = derive(queries, {CELL: GROUP, _RADIUS: _UNBOUNDED, SLACK: number(slack)})
-        found = search.in_cells(visits, derive(donors, {CELL: GROUP}), loads)
+    if fit_in_tasks(donors, loads, n_donors):
+        found = search.in_whole_groups(queries, donors, loads, slack)
     else:
-        index, donors = search.indexed(donors, most_donors)
+        index, donors = search.indexed(donors, cell_rows(donors))
         found = search.across_cells(queries, index.bounded_by(donors) if index.is_divided else index, donors, slack)
     return project(search.without_self(found) if exclude_self else found, [*queries.columns, "neighbours"])
 
 
+def group_sizes(queries: DataFrame, donors: DataFrame) -> tuple[dict[int, int], dict[int, int]]:
+    """The number of queries and of donors in each group that has any, counted in one job."""
+    sides = project(queries, [GROUP], _asks="true").union(project(donors, [GROUP], _asks="false"))
+    counts = collect_bounded(aggregate(sides, [GROUP, "_asks"], n="count(*)"), "groups")
+    return {group: n for group, asks, n in counts if asks}, {group: n for group, asks, n in counts if not asks}
+
+
+def fit_in_tasks(donors: DataFrame, loads: Mapping[int, int], n_donors: Mapping[int, int]) -> bool:
+    """Whether every group with queries is small enough to be searched as one cell."""
+    most_donors, most_queries = cell_rows(donors), rows_per_task(donors.sparkSession)
+    return all(n_donors[group] <= most_donors and loads[group] <= most_queries for group in loads.keys() & n_donors)
+
+
 def neighbour_graph(df: DataFrame, key: str, columns: Sequence[str], k: int, slack: float = 0.0) -> DataFrame:
     """Each row's k nearest other rows by Euclidean distance: (key, neighbour_rank, neighbour_<key>, distance)."""
     points = project(df, [key], **{GROUP: "0", POINT: as_point(columns)})
@@ -89,9 +95,13 @@ class Search:
     metric: Metric
     division: type = CellTree
 
-    def eligible(self, donors: DataFrame) -> DataFrame:
-        """Of many donors at one point only the first k can be chosen, so a hot point shrinks before the shuffle."""
-        place = f"row_number() OVER (PARTITION BY xxhash64({POINT}), {GROUP}, {POINT} ORDER BY {quote(self.key)})"
+    def eligible(self, donors: DataFrame, alike: Sequence[str] = ()) -> DataFrame:
+        """Of many donors at one point only the first k can be chosen, so a hot point shrinks before the shuffle.
+
+        Donors stand in for each other only if they agree on the SQL expressions ``alike`` too.
+        """
+        same = ", ".join([f"xxhash64({POINT})", GROUP, POINT, *alike])
+        place = f"row_number() OVER (PARTITION BY {same} ORDER BY {quote(self.key)})"
         return derive(donors, _at_point=place).where(f"_at_point <= {self.k}").drop("_at_point")
 
     def without_self(self, found: DataFrame) -> DataFrame:
@@ -99,6 +109,13 @@ class Search:
         key = quote(self.key)
         return derive(found, neighbours=f"slice(filter(neighbours, n -> n.{key} != {key}), 1, {self.k - 1})")
 
+    def in_whole_groups(
+        self, queries: DataFrame, donors: DataFrame, loads: Mapping[int, int], slack: float = 0.0, group: str = GROUP
+    ) -> DataFrame:
+        """Search each query among all donors of the ``group`` that a SQL expression names."""
+        visits = derive(queries, {CELL: group, _RADIUS: _UNBOUNDED, SLACK: number(slack)})
+        return self.in_cells(visits, derive(donors, {CELL: GROUP}), loads)
+
     def indexed(self, donors: DataFrame, rows_per_cell: int) -> tuple[CellIndex, DataFrame]:
         """Cells that are learned from a sample of the donors, and all donors with their ``CELL``."""
         donors = materialize(donors)
@@ -142,7 +159,10 @@ class Search:
     def _search_task(self, task: pa.Table) -> pa.Table:
         visits = pa.Table.from_struct_array(contiguous(task["_visit"].drop_null()))
         donors = contiguous(task["_donor"].drop_null())
-        donors = donors.take(pc.sort_indices(donors.field(self.key)))
+        return self.search_cell(visits, donors.take(pc.sort_indices(donors.field(self.key))))
+
+    def search_cell(self, visits: pa.Table, donors: pa.StructArray) -> pa.Table:
+        """The visits with their ``neighbours`` among donors that are sorted by key."""
         pairs = [(np.zeros(0, int), np.zeros(0, int), np.zeros(0))]
         if len(donors) and len(visits):
             search = CellSearch(to_matrix(donors.field(POINT)), self.k, self.metric, 0.0, self.division)
