@@ -102,7 +102,7 @@ def unpacked_counts(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def from_counts(layout: Layout, nodes: Candidates, left: np.ndarray) -> Choice:
     """Choose from left-side ``packed_counts`` shaped (nodes, splits).
 
-    All splits are screened in integers and single precision, and only those that come near the best are scored in full.
+    All splits are screened in integers and single precision, and only those near the best are scored in full.
     """
     cases, events = unpacked_counts(left)
     all_cases, all_events = nodes.totals.T.astype(left.dtype)[:, :, None]
