@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import chain
 
 import numpy as np
 
 from foldwise.features.preprocessor import Step
-from foldwise.functions.sql import quote
+from foldwise.functions.sql import derive, quote
 from foldwise.stack import Stack
 
 CUBIC = 3
@@ -28,21 +30,29 @@ class _Spline(Step):
     def basis(self, x: str, knot: Callable[[int], str]) -> list[str]:
         raise NotImplementedError
 
+    def shared_terms(self, x: str, knot: Callable[[int], str]) -> list[dict[str, str]]:
+        """Layers of columns for the basis to refer to. Spelt out in place, they make code too long for the JIT."""
+        return []
+
     def learn(self, stack: Stack, columns: Sequence[str]) -> dict:
         if self.n_pieces < 1:
             raise ValueError(f"{type(self).__name__} needs more than {self.deg_free} degrees of freedom.")
         return stack.quantiles(columns, np.linspace(0, 1, self.n_pieces + 1))
 
     def apply(self, stack: Stack, columns: Sequence[str], learned: dict) -> Stack:
-        expressions = {}
         for name in columns:
-            knots = [
-                stack.per_resample({resample: found[i] for resample, found in learned[name].items()}, "double")
+            knots = {
+                self._knot(i): stack.per_resample({r: found[i] for r, found in learned[name].items()}, "double")
                 for i in range(self.n_pieces + 1)
-            ]
-            basis = self.basis(f"double({quote(name)})", lambda i: knots[min(max(i, 0), self.n_pieces)])
-            expressions |= {f"{name}_{i}": f"if({quote(name)} IS NULL, null, {sql})" for i, sql in enumerate(basis, 1)}
-        return stack.derive(expressions, dropping=columns)
+            }
+            x = f"double({quote(name)})"
+            layers, basis = [knots, *self.shared_terms(x, self._knot)], enumerate(self.basis(x, self._knot), 1)
+            expressions = {f"{name}_{i}": f"if({quote(name)} IS NULL, null, {sql})" for i, sql in basis}
+            stack = stack.with_rows(reduce(derive, layers, stack.rows)).derive(expressions, [name, *chain(*layers)])
+        return stack
+
+    def _knot(self, i: int) -> str:
+        return f"_knot_{min(max(i, 0), self.n_pieces)}"
 
 
 def _ratio(numerator: str, denominator: str) -> str:
@@ -58,15 +68,22 @@ class NaturalSpline(_Spline):
     def n_pieces(self) -> int:
         return self.deg_free
 
-    def basis(self, x: str, knot: Callable[[int], str]) -> list[str]:
+    def shared_terms(self, x: str, knot: Callable[[int], str]) -> list[dict[str, str]]:
         last = self.n_pieces
-        width = f"({knot(self.n_pieces)} - {knot(0)})"
+        return [
+            {f"_past_{i}": f"greatest({x} - {knot(i)}, 0)" for i in range(last + 1)},
+            {f"_cube_{i}": f"_past_{i} * _past_{i} * _past_{i}" for i in range(last + 1)},
+            {"_squared_width": f"({knot(last)} - {knot(0)}) * ({knot(last)} - {knot(0)})"},
+            {
+                f"_bend_{i}": _ratio(f"_cube_{i} - _cube_{last}", f"({knot(last)} - {knot(i)}) * _squared_width")
+                for i in range(last)
+            },
+        ]
 
-        def bend(i: int) -> str:
-            cubes = f"pow(greatest({x} - {knot(i)}, 0), 3) - pow(greatest({x} - {knot(last)}, 0), 3)"
-            return _ratio(cubes, f"({knot(last)} - {knot(i)}) * pow({width}, 2)")
-
-        return [_ratio(f"{x} - {knot(0)}", width), *(f"{bend(i)} - {bend(last - 1)}" for i in range(last - 1))]
+    def basis(self, x: str, knot: Callable[[int], str]) -> list[str]:
+        last = self.n_pieces
+        line = _ratio(f"{x} - {knot(0)}", f"({knot(last)} - {knot(0)})")
+        return [line, *(f"_bend_{i} - _bend_{last - 1}" for i in range(last - 1))]
 
 
 @dataclass(frozen=True)
