@@ -12,8 +12,9 @@ models slow to fit:
 from __future__ import annotations
 
 import logging
+import pickle
 from collections import deque
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import accumulate, pairwise
@@ -24,18 +25,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from foldwise.features.level_table import LevelTable
-from foldwise.functions.arrow import batch_call, from_floats, to_floats, to_matrix
+from foldwise.functions.arrow import batch_call, contiguous, from_floats, in_tables_of, to_floats, to_matrix
+from foldwise.functions.compact import compact, restored
 from foldwise.functions.distributions import logistic
 from foldwise.functions.numbers import is_finite, with_finite
 from foldwise.functions.sql import aggregate, array, constant, number, project, quoted, text
 from foldwise.functions.strings import MISSING_LABEL
 from foldwise.operators.summing import sum_batches
-from foldwise.runtime import check_model_size, store
+from foldwise.runtime import check_model_size, materialize, ship_package, store
 from foldwise.sources.tables import local_table
 
 MEMORY = 20
 _VECTORS_HELD = 2 * MEMORY + 8
 _LOSS_NOISE = 1e-13
+_BLOCK_ROWS = 2**18
 
 log = logging.getLogger(__name__)
 
@@ -74,7 +77,9 @@ class WideLogistic:
         if events in (0, n):
             return WideFit(terms, n, np.full(terms.count, np.nan), 0, False)
         check_model_size(df.sparkSession, 8 * terms.count * _VECTORS_HELD)
-        encoded = store(project(terms.levels.with_positions(rows), ["_event"], **terms.inputs))
+        placed = project(terms.levels.with_positions(rows), ["_event"], **terms.inputs)
+        ship_package(df.sparkSession)
+        encoded = materialize(placed.mapInArrow(_in_blocks, "block binary"))
         start = np.append(np.log(events / (n - events)), np.zeros(terms.count - 1))
         objective = partial(self._objective, terms, encoded, encoded.rdd.getNumPartitions())
         first_length = 1 / (len(self.texts) + 1)
@@ -84,10 +89,10 @@ class WideLogistic:
         return WideFit(terms, n, terms.centred(best), passes, converged)
 
     def _objective(self, terms: _Terms, encoded: DataFrame, n_partitions: int, point: np.ndarray) -> _Slope:
-        loss, gradient, curvature = sum_batches(encoded, partial(_loss_sums, point), n_partitions)[0]
         penalised = np.append(0, terms.centred(point)[1:])
-        penalty = self.ridge * penalised @ penalised
-        return _Slope(loss + penalty, gradient + 2 * self.ridge * penalised, curvature + 2 * self.ridge)
+        finish = partial(_with_penalty, self.ridge, penalised)
+        value, vectors = sum_batches(encoded, partial(_loss_sums, point), n_partitions, finish)[0]
+        return _Slope(value, *(vector.astype(float) for vector in restored(vectors)))
 
 
 @dataclass(frozen=True)
@@ -161,20 +166,36 @@ def _chances(point: np.ndarray, dense: pa.Array, places: pa.Array) -> pa.Array:
     return from_floats(logistic(_log_odds(point, to_matrix(dense), places)))
 
 
-def _loss_sums(point: np.ndarray, rows: pa.RecordBatch) -> Iterator[tuple[int, tuple]]:
-    """A batch's log loss, with its gradient and the diagonal of its Hessian."""
-    dense, event = to_matrix(rows["dense"]), to_floats(rows["_event"])
-    places = rows["places"].flatten().to_numpy()
-    log_odds = _log_odds(point, dense, rows["places"])
+def _in_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every block adds a vector of all terms to a pass, so blocks are large."""
+    for rows in in_tables_of(_BLOCK_ROWS, batches):
+        places = contiguous(rows["places"]).flatten().to_numpy().reshape(len(rows), -1)
+        yield pa.record_batch({"block": [pickle.dumps((to_matrix(rows["dense"]), places, to_floats(rows["_event"])))]})
+
+
+def _loss_sums(point: np.ndarray, blocks: pa.RecordBatch) -> Iterator[tuple[int, tuple]]:
+    return ((0, _block_sums(point, *pickle.loads(block.as_buffer()))) for block in blocks["block"])
+
+
+def _block_sums(point: np.ndarray, dense: np.ndarray, places: np.ndarray, event: np.ndarray) -> tuple:
+    """A block's log loss, with its gradient and the diagonal of its Hessian."""
+    log_odds = dense @ point[: dense.shape[1]] + point.take(places).sum(axis=1)
     chance = logistic(log_odds)
 
     def by_term(weights: np.ndarray, dense_values: np.ndarray) -> np.ndarray:
-        sums = np.bincount(places, weights.repeat(len(places) // len(rows)), len(point)).astype(float, copy=False)
+        sums = np.bincount(places.ravel(), weights.repeat(places.shape[1]), len(point)).astype(float, copy=False)
         sums[: dense.shape[1]] = weights @ dense_values
         return sums
 
     loss = np.logaddexp(0, np.where(event > 0, -log_odds, log_odds)).sum()
-    yield 0, (loss, by_term(chance - event, dense), by_term(chance * (1 - chance), dense**2))
+    return loss, by_term(chance - event, dense), by_term(chance * (1 - chance), dense**2)
+
+
+def _with_penalty(ridge: float, penalised: np.ndarray, key: int, sums: tuple) -> tuple[float, bytes]:
+    """With the penalty added, the gradient vanishes at the minimum, so single precision does not move that."""
+    loss, gradient, curvature = sums
+    vectors = gradient + 2 * ridge * penalised, curvature + 2 * ridge
+    return loss + ridge * penalised @ penalised, compact(*(vector.astype(np.float32) for vector in vectors))
 
 
 class _Slope(NamedTuple):
