@@ -2,29 +2,34 @@
 
 The matrix stays a table of its non-zero cells and is never centred, since that would fill it. A random block of
 vectors, one entry per row, is improved by subspace iteration. Each round multiplies by the matrix and its transpose,
-which are a join and a grouped sum each, and picks the best block from the span of the last two and their residuals
-(LOBPCG; Knyazev 2001). That takes far fewer rounds than plain powers where variances lie close together, as in text.
-Only the cross-products of those few vectors reach the driver.
+and picks the best block from the span of the last two and their residuals (LOBPCG; Knyazev 2001). That takes far fewer
+rounds than plain powers where variances lie close together, as in text.
+
+As many of the commonest columns as can be broadcast have their entries sent to the rows. A row that has no others is
+*packed*: it holds its cells beside its entries and is never shuffled. The rest are *loose*, and multiplied by a join
+and a grouped sum. Only those columns' entries and the cross-products of the few vectors reach the driver.
 """
 
 from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from foldwise.functions.arrow import batch_call, from_matrix, to_matrix
+from foldwise.functions.arrow import batch_call, from_matrix, to_floats, to_matrix
 from foldwise.functions.randomness import DEFAULT_SEED, uniform
 from foldwise.functions.sql import aggregate, array, derive, number, project, quote
 from foldwise.operators.joins import join, sized_lookup, table_bytes
 from foldwise.operators.summing import Moments, sum_batches
-from foldwise.runtime import materialize, store
+from foldwise.runtime import broadcast_bytes, materialize, materialize_spread, store
 
 SPARE_VECTORS = 11
 
@@ -33,6 +38,7 @@ _NO_VARIANCE = 1e-12
 # A direction counts as none below this share of a unit vector's length.
 _NO_DIRECTION = 1e-5
 _TIE_BREAKER = 1e-6
+_ROUNDS_PER_CHECKPOINT = 10
 
 log = logging.getLogger(__name__)
 
@@ -73,15 +79,16 @@ class SparseComponents:
         ``column`` and a finite ``value``.
         """
         (row,) = rows.columns
-        matrix = _Matrix.of(project(cells, [row, column, value]).toDF("row", "column", "value"), rows.toDF("row"))
+        cells = project(cells, [row, column, value]).toDF("row", "column", "value")
+        matrix = _Matrix.of(cells, rows.toDF("row"), count + SPARE_VECTORS)
         floor = _NO_VARIANCE * matrix.squares
         draws = array(uniform(str(seed), str(place), "row") for place in range(count + SPARE_VECTORS))
-        space = _Space.of(derive(matrix.rows, vector=draws))
+        space = _Space.of(matrix.rows.with_vector(F.expr(draws)))
         ritz = _Ritz.at_start(space)
-        for _ in range(max_rounds):
+        for done in range(1, max_rounds + 1):
             if not ritz.fresh.size:
                 break
-            space = space.advanced(matrix, ritz)
+            space = space.advanced(matrix, ritz, done % _ROUNDS_PER_CHECKPOINT == 0)
             ritz = _Ritz.of(space, len(ritz.values), count + SPARE_VECTORS, floor)
             if (ritz.residuals[:count] <= tolerance).all():
                 break
@@ -89,8 +96,9 @@ class SparseComponents:
             log.warning("The components did not converge; their residuals are %s.", ritz.residuals[:count])
 
         axes, squares = ritz.settled(space, count, seed)
-        with_ones = derive(space.mapped(axes / np.sqrt(squares)), vector="array_append(vector, 1D)")
+        with_ones = space.mapped(axes / np.sqrt(squares)).with_vector(F.expr("array_append(vector, 1D)"))
         columns = store(matrix.transposed_times(with_ones, len(squares) + 1))
+        space.rows.packed.unpersist()
         means = array(f"sum(vector[{i}] * vector[{len(squares)}]) / {matrix.n_rows}" for i in range(len(squares)))
         return cls(
             row,
@@ -117,67 +125,117 @@ class SparseComponents:
         return project(summed, rows.columns, scores=f"cast({scores} AS array<double>)")
 
 
+@dataclass(frozen=True)
+class _Rows:
+    """The ``packed`` rows, each with its cells' ``places`` among the common columns and ``amounts``, and the others."""
+
+    packed: DataFrame
+    loose: DataFrame
+
+    def with_vector(self, vector: Column) -> _Rows:
+        return _Rows(self.packed.withColumn("vector", vector), self.loose.withColumn("vector", vector))
+
+
 @dataclass(frozen=True)
 class _Matrix:
-    """Stored cells and rows with their sizes. A block of vectors is a table of a row or column and its ``vector``."""
+    """Stored rows, the ``cells`` of the loose ones, and the ``common`` columns with their ``place``.
+
+    A block of vectors gives each row or each column a ``vector``.
+    """
 
     cells: DataFrame
-    rows: DataFrame
+    rows: _Rows
+    common: DataFrame
     squares: float
     n_rows: int
+    n_loose: int
     n_columns: int
-    row_key_bytes: int
+    n_common: int
+    loose_key_bytes: int
     column_key_bytes: int
 
     @classmethod
-    def of(cls, cells: DataFrame, rows: DataFrame) -> _Matrix:
+    def of(cls, cells: DataFrame, rows: DataFrame, width: int) -> _Matrix:
         cells, rows = store(cells), store(rows)
-        columns = materialize(aggregate(cells, ["column"], squares="sum(double(value) * value)"))
+        columns = materialize(aggregate(cells, ["column"], squares="sum(double(value) * value)", n="count(*)"))
         squares, n_columns = aggregate(columns, squares="coalesce(sum(squares), 0)", n="count(*)").first()
-        return cls(cells, rows, squares, rows.count(), n_columns, table_bytes(rows), table_bytes(columns))
+        n_common = min(broadcast_bytes(cells.sparkSession) // (8 * width), n_columns)
+        commonest = columns.orderBy(F.desc("n"), "column").limit(n_common)
+        common = F.broadcast(store(project(commonest, ["column"], place="row_number() OVER (ORDER BY column) - 1")))
+        placed = join(cells, common, ["column"])
+        with_rare = placed.where("place IS NULL").select("row").distinct()
+        with_rare = store(with_rare) if n_common < n_columns else rows.limit(0)
+
+        own = "collect_list(struct(place, coalesce(double(value), 0) AS value))"
+        listed = join(rows, aggregate(placed.where("place IS NOT NULL"), ["row"], own=own).hint("merge"), ["row"])
+        lists = {"places": "coalesce(own.place, array())", "amounts": "coalesce(own.value, array())"}
+        packed = materialize_spread(project(join(listed, with_rare, ["row"], "anti"), ["row"], **lists))
+        loose_cells, loose = (
+            store(join(table, with_rare, ["row"], "semi")) if n_common < n_columns else table.limit(0)
+            for table in (cells, rows)
+        )
+        sizes = rows.count(), loose.count(), n_columns, n_common, table_bytes(loose), table_bytes(columns.drop("n"))
+        return cls(loose_cells, _Rows(packed, loose), common, squares, *sizes)
 
     def column_bytes(self, width: int) -> int:
         return self.column_key_bytes + 8 * width * self.n_columns
 
-    def transposed_times(self, block: DataFrame, width: int) -> DataFrame:
-        return self._product(block, width, "row", "column", self.row_key_bytes + 8 * width * self.n_rows)
+    def transposed_times(self, block: _Rows, width: int) -> DataFrame:
+        packed = block.packed.select("places", "amounts", "vector")
+        sums = packed.mapInArrow(partial(_column_sums, self.n_common, width), "place long, vector array<double>")
+        loose = sized_lookup(self.cells, block.loose, ["row"], self.loose_key_bytes + 8 * width * self.n_loose)
+        subtotals = project(sums.join(self.common, "place"), ["column", "vector"], value="1D")
+        return _summed(subtotals.unionByName(loose.drop("row")), "column", width)
 
-    def times(self, block: DataFrame, width: int) -> DataFrame:
-        return self._product(block, width, "column", "row", self.column_bytes(width))
+    def loose_times(self, block: DataFrame, width: int) -> DataFrame:
+        return _summed(sized_lookup(self.cells, block, ["column"], self.column_bytes(width)), "row", width)
 
-    def _product(self, block: DataFrame, width: int, inner: str, outer: str, n_bytes: int) -> DataFrame:
-        sums = array(f"coalesce(sum(value * vector[{place}]), 0)" for place in range(width))
-        return aggregate(sized_lookup(self.cells, block, [inner], n_bytes), [outer], vector=sums)
+    def common_entries(self, block: DataFrame, width: int) -> Broadcast:
+        """The block's vectors, as far as the common columns go."""
+        found = join(block, self.common, ["column"], "inner").select("place", "vector").toArrow()
+        entries = np.zeros((width, self.n_common))
+        entries[:, found["place"].to_numpy()] = to_matrix(found["vector"]).reshape(-1, width).T
+        return block.sparkSession.sparkContext.broadcast(entries)
 
 
 @dataclass(frozen=True)
 class _Space:
     """Per row, a ``vector`` of its entries in some basis vectors and then in their images under XX', uncentred."""
 
-    table: DataFrame
+    rows: _Rows
     mean: np.ndarray
     products: np.ndarray
 
     @classmethod
-    def of(cls, table: DataFrame) -> _Space:
-        moments = sum_batches(table.select("vector"), _moments_of).get(0)
-        return cls(table, moments.mean, moments.products) if moments else cls(table, np.zeros(0), np.zeros((0, 0)))
+    def of(cls, rows: _Rows) -> _Space:
+        moments = sum_batches(rows.packed.select("vector").union(rows.loose.select("vector")), _moments_of).get(0)
+        return cls(rows, moments.mean, moments.products) if moments else cls(rows, np.zeros(0), np.zeros((0, 0)))
 
-    def mapped(self, mixture: np.ndarray) -> DataFrame:
+    def mapped(self, mixture: np.ndarray) -> _Rows:
         """The block of the given linear combinations of the centred vectors."""
-        return self.table.select("row", self._mixed(mixture).alias("vector"))
+        mix = partial(_mix, self.mean, mixture)
+        return self.rows.with_vector(batch_call(self.rows.packed.sparkSession, mix, "array<double>", "vector"))
+
+    def advanced(self, matrix: _Matrix, ritz: _Ritz, checkpoint: bool) -> _Space:
+        """The kept vectors, whose images are known, beside fresh ones, whose images take one product each way.
 
-    def advanced(self, matrix: _Matrix, ritz: _Ritz) -> _Space:
-        """The kept vectors, whose images are known, beside fresh ones, whose images take one product each way."""
-        n_kept, width = ritz.kept.shape[1], ritz.fresh.shape[1]
-        images = matrix.times(matrix.transposed_times(self.mapped(ritz.fresh), width), width)
+        The new packed rows take the place of the old ones in the cache.
+        """
+        spark, width = self.rows.packed.sparkSession, ritz.fresh.shape[1]
+        columns = materialize(matrix.transposed_times(self.mapped(ritz.fresh), width))
         mixture = np.hstack([ritz.kept, ritz.fresh, np.roll(ritz.kept, len(ritz.kept) // 2, axis=0)])
-        both = join(self.mapped(mixture), images.toDF("row", "image").hint("merge"), ["row"])
-        vector = f"concat(vector, coalesce(image, array_repeat(0D, {width})))"
-        return _Space.of(materialize(project(both, ["row"], vector=vector)))
 
-    def _mixed(self, mixture: np.ndarray) -> Column:
-        return batch_call(self.table.sparkSession, partial(_mix, self.mean, mixture), "array<double>", "vector")
+        extend = partial(_mix_beside_images, self.mean, mixture, matrix.common_entries(columns, width))
+        extended = batch_call(spark, extend, "array<double>", "vector", "places", "amounts")
+        packed, loose = self.rows.packed.withColumn("vector", extended), self.rows.loose
+        if matrix.n_loose:
+            images = matrix.loose_times(columns, width).toDF("row", "image")
+            both = join(self.mapped(mixture).loose, images.hint("merge"), ["row"])
+            vector = f"concat(vector, coalesce(image, array_repeat(0D, {width})))"
+            loose = materialize(project(both, ["row"], vector=vector))
+        space = _Space.of(_Rows((materialize(packed) if checkpoint else packed).persist(), loose))
+        self.rows.packed.unpersist()
+        return space
 
 
 @dataclass(frozen=True)
@@ -220,9 +278,9 @@ class _Ritz:
         size = len(self.values)
         if not size:
             return self.vectors, self.values
-        weighed = derive(space.mapped(self.vectors), weight=uniform(str(seed), "-1", "row"))
-        side_by_side = "vector || transform(vector, x -> x * weight) || array(weight)"
-        products = _Space.of(derive(weighed, vector=side_by_side)).products
+        weight = uniform(str(seed), "-1", "row")
+        side_by_side = f"vector || transform(vector, x -> x * {weight}) || array({weight})"
+        products = _Space.of(space.mapped(self.vectors).with_vector(F.expr(side_by_side))).products
         nudge = _TIE_BREAKER * np.sqrt(np.outer(self.values, self.values)) * products[:size, size:-1]
         turn = np.linalg.eigh(np.diag(self.values) + nudge)[1][:, ::-1][:, :count]
         turn = turn * np.where(products[-1, :size] @ turn < 0, -1, 1)
@@ -236,6 +294,33 @@ def _orthonormal(products: np.ndarray) -> np.ndarray:
     return axes[:, real] / np.sqrt(squares[real])
 
 
+def _summed(terms: DataFrame, by: str, width: int) -> DataFrame:
+    return aggregate(terms, [by], vector=array(f"coalesce(sum(value * vector[{i}]), 0)" for i in range(width)))
+
+
+def _cells_of(places: pa.ListArray, amounts: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    row = np.arange(len(places)).repeat(places.value_lengths().to_numpy())
+    return row, places.flatten().to_numpy().astype(np.intp), to_floats(amounts.flatten())
+
+
+def _column_sums(n_common: int, width: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    sums, occurs = np.zeros((width, n_common)), np.zeros(n_common, bool)
+    for batch in batches:
+        row, place, amount = _cells_of(batch["places"], batch["amounts"])
+        occurs[place] = True
+        for total, entries in zip(sums, to_matrix(batch["vector"]).T):
+            total += np.bincount(place, entries.take(row) * amount, n_common)
+    yield pa.record_batch({"place": np.flatnonzero(occurs), "vector": from_matrix(sums.T[occurs])})
+
+
+def _mix_beside_images(
+    mean: np.ndarray, mixture: np.ndarray, block: Broadcast, vectors: pa.Array, places: pa.Array, amounts: pa.Array
+) -> pa.Array:
+    row, place, amount = _cells_of(places, amounts)
+    images = (np.bincount(row, entries.take(place) * amount, len(vectors)) for entries in block.value)
+    return from_matrix(np.column_stack([(to_matrix(vectors) - mean) @ mixture, *images]))
+
+
 def _moments_of(rows: pa.RecordBatch) -> Iterator[tuple[int, Moments]]:
     yield 0, Moments.of(to_matrix(rows["vector"]))
 
