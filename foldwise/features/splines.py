@@ -94,16 +94,23 @@ class BSpline(_Spline):
     def n_pieces(self) -> int:
         return self.deg_free - CUBIC + 1
 
+    def shared_terms(self, x: str, knot: Callable[[int], str]) -> list[dict[str, str]]:
+        return [
+            {self._term(i, degree): self._spline(i, degree, x, knot) for i in range(-degree, self.n_pieces)}
+            for degree in range(CUBIC)
+        ]
+
     def basis(self, x: str, knot: Callable[[int], str]) -> list[str]:
-        def spline(i: int, degree: int) -> str:
-            if i + degree < 0 or i >= self.n_pieces:
-                return "0"
-            if degree == 0:
-                starts = "true" if i == 0 else f"{x} >= {knot(i)}"
-                ends = f"({x} < {knot(i + 1)} OR {knot(i + 1)} = {knot(self.n_pieces)})"
-                return f"double({starts} AND {ends})"
-            rising = _ratio(f"{x} - {knot(i)}", f"{knot(i + degree)} - {knot(i)}")
-            falling = _ratio(f"{knot(i + degree + 1)} - {x}", f"{knot(i + degree + 1)} - {knot(i + 1)}")
-            return f"({rising} * {spline(i, degree - 1)} + {falling} * {spline(i + 1, degree - 1)})"
-
-        return [spline(i, CUBIC) for i in range(1 - CUBIC, self.n_pieces)]
+        return [self._spline(i, CUBIC, x, knot) for i in range(1 - CUBIC, self.n_pieces)]
+
+    def _term(self, i: int, degree: int) -> str:
+        return f"_spline_{degree}_{i + degree}" if -degree <= i < self.n_pieces else "0"
+
+    def _spline(self, i: int, degree: int, x: str, knot: Callable[[int], str]) -> str:
+        if degree == 0:
+            starts = "true" if i == 0 else f"{x} >= {knot(i)}"
+            ends = f"({x} < {knot(i + 1)} OR {knot(i + 1)} = {knot(self.n_pieces)})"
+            return f"double({starts} AND {ends})"
+        rising = _ratio(f"{x} - {knot(i)}", f"{knot(i + degree)} - {knot(i)}")
+        falling = _ratio(f"{knot(i + degree + 1)} - {x}", f"{knot(i + degree + 1)} - {knot(i + 1)}")
+        return f"({rising} * {self._term(i, degree - 1)} + {falling} * {self._term(i + 1, degree - 1)})"
